@@ -1,0 +1,338 @@
+"""The command line: one subcommand per job. The exit code is 1 when input or a check fails."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from roadflow.functions.clock import duration_seconds
+from roadflow.functions.trend import TREND_THRESHOLD
+from roadflow.functions.validity import LIVE_MINIMUM
+from roadflow.jobs import gated, history, incremental, loading, metrics, preparation, reruns
+from roadflow.operators import serving
+from roadflow.operators.cleaning import cast_readings
+from roadflow.operators.overlay import VIRTUAL_SENSORS, Period
+from roadflow.plans.catalogue import all_queries
+from roadflow.schemas import AUDIT_LOG, FEED, QUARANTINE, READINGS
+from roadflow.session import build_session
+from roadflow.sources.catalog import DEFAULT_DATABASE, Warehouse
+from roadflow.sources.csv import CHUNK_ROWS
+from roadflow.sources.jdbc import JdbcTable
+from roadflow.sources.lines import stream_lines
+from roadflow.sources.parquet import MonthlyTable, ParquetTable, write_parquet
+from roadflow.streaming import alerts, ingest, monitoring, windows
+from roadflow.streaming.feed import read_feed
+
+log = logging.getLogger("roadflow")
+
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], None]
+
+FEED_JOBS = {
+    "ingest": ingest.IngestReadings,
+    "window-metrics": windows.LiveWindowMetrics,
+    "closed-windows": windows.ClosedWindows,
+    "quality-checks": monitoring.HourlyQualityChecks,
+    "outage-sessions": monitoring.OutageSessions,
+    "status-board": monitoring.StatusBoard,
+    "reversal-alerts": alerts.ReversalAlerts,
+    "baseline-alerts": alerts.BaselineAlerts,
+}
+
+
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+_OPTIONS = {
+    "--input": {"required": True, "help": "CSV file or folder"},
+    "--output": {"required": True, "help": "folder to write"},
+    "--source": {"required": True, "help": "Parquet file or folder of readings"},
+    "--feed": {"required": True, "help": "folder of Parquet files with arriving readings"},
+    "--results": {"required": True, "help": "folder of the two result tables"},
+    "--store": {"required": True, "help": "folder in which the job keeps its tables"},
+    "--database": {"default": DEFAULT_DATABASE, "help": "database in Spark's catalog"},
+    "--location": {"help": "folder of the database, if it has to be created"},
+    "--start-date": {"required": True, "type": date.fromisoformat, "help": "a day of month one"},
+    "--months": {"type": int, "default": VIRTUAL_SENSORS, "help": "length of the period"},
+    "--month": {"required": True, "type": date.fromisoformat, "help": "a day of the month"},
+    "--cutoff": {"required": True, "type": date.fromisoformat, "help": "first day kept raw"},
+    "--min-value": {"type": float, "default": LIVE_MINIMUM, "help": "least value to keep"},
+    "--rows-per-file": {"type": int, "default": CHUNK_ROWS, "help": "most rows in one chunk"},
+    "--multiline": {"action": "store_true", "help": "allow line breaks in quoted cells"},
+    "--same-header": {"action": "store_true", "help": "all files share a header; saves a pass"},
+    "--window": {"type": duration_seconds, "default": "1 hour", "help": "window size"},
+    "--threshold": {"type": float, "default": TREND_THRESHOLD, "help": "least slope of a trend"},
+    "--replace": {"action": "store_true", "help": "replace earlier rows instead of appending"},
+    "--gated": {"action": "store_true", "help": "run and log the quality checks too"},
+    "--run-folder": {"required": True, "help": "new for each run, the same for its retries"},
+    "--sensors": {"type": int, "nargs": "+", "default": serving.DEFAULT_SENSORS, "help": "ids"},
+    "--time-from": {"type": _utc_time, "default": serving.DEFAULT_FROM, "help": "first hour"},
+    "--time-to": {"type": _utc_time, "default": serving.DEFAULT_TO, "help": "last hour"},
+    "--every": {"help": "keep running at this interval, such as '1 minute'"},
+    "--files-per-batch": {"type": int, "default": loading.FILES_PER_BATCH, "help": "at most"},
+    "--data": {"required": True, "help": "dataset folder"},
+    "--save": {"help": "new Parquet folder for the result, which is otherwise shown"},
+    "job": {"choices": FEED_JOBS},
+    "name": {"help": "one of the names that list-queries prints"},
+}
+
+_COMMANDS: dict[Command, tuple[str, ...]] = {}
+
+
+def _command(*options: str) -> Callable[[Command], Command]:
+    def register(function: Command) -> Command:
+        _COMMANDS[function] = options
+        return function
+
+    return register
+
+
+_CSV = ("--multiline", "--same-header")
+_PERIOD = ("--start-date", "--months", "--min-value")
+_SETTINGS = ("--window", "--threshold")
+
+
+@_command("--input", "--output", *_PERIOD, "--rows-per-file", *_CSV)
+def prepare(spark: SparkSession, args: Arguments) -> None:
+    """Turn a raw CSV export into one outage-free virtual sensor per month."""
+    period = Period(args.start_date, args.months)
+    preparation.prepare_export(
+        spark, args.input, args.output, period, args.min_value, args.rows_per_file, **_csv(args)
+    )
+
+
+@_command("--input", "--output", "--rows-per-file", *_CSV)
+def split(spark: SparkSession, args: Arguments) -> None:
+    """Split CSV into headered chunk files and report the rows in each."""
+    report = preparation.split_csv(spark, args.input, args.output, args.rows_per_file, **_csv(args))
+    for chunk_file, row_count in report.toLocalIterator():
+        log.info("%s has %d rows", chunk_file, row_count)
+
+
+@_command("--database", "--location")
+def bootstrap(spark: SparkSession, args: Arguments) -> None:
+    """Create the database and its four tables where they are missing."""
+    Warehouse(spark, args.database, args.location).bootstrap()
+
+
+@_command("--input", "--store", "--files-per-batch")
+def load_chunks(spark: SparkSession, args: Arguments) -> None:
+    """Load each new CSV chunk of a folder once, setting bad files and lines aside."""
+    loaded = loading.ChunkLoader(spark, args.store).load(args.input, args.files_per_batch)
+    log.info("Loaded %d files", loaded)
+
+
+@_command("--source", "--results", *_SETTINGS, "--replace", "--gated")
+def window_metrics(spark: SparkSession, args: Arguments) -> None:
+    """Publish statistics and a local trend for every sensor and window."""
+    results = metrics.ResultTables.in_folder(spark, args.results)
+    if args.gated:
+        audit_log = ParquetTable(spark, f"{args.results}/{AUDIT_LOG.name}", AUDIT_LOG)
+        gated.GatedRun(results, audit_log, _settings(args)).run(_source(spark, args), args.replace)
+    else:
+        metrics.run_metrics_job(_source(spark, args), results, _settings(args), args.replace)
+
+
+@_command("--source", "--results", "--run-folder", *_SETTINGS)
+def restartable_metrics(spark: SparkSession, args: Arguments) -> None:
+    """Replace the published metrics in a run that resumes where it stopped."""
+    results = metrics.ResultTables.in_folder(spark, args.results)
+    run = metrics.RestartableRun(spark, results, args.run_folder)
+    run.complete(_source(spark, args), _settings(args))
+
+
+@_command(*_SETTINGS, "--replace", "--gated")
+def database_metrics(spark: SparkSession, args: Arguments) -> None:
+    """Publish the metrics within the JDBC database that the ROADFLOW_* variables describe."""
+    if args.gated:
+        source, results = metrics.database_tables(spark)
+        audit_log = JdbcTable(spark, source.database, AUDIT_LOG.name, AUDIT_LOG)
+        gated.GatedRun(results, audit_log, _settings(args)).run_in_database(source, args.replace)
+    else:
+        metrics.run_database_job(spark, settings=_settings(args), replace=args.replace)
+
+
+@_command("--input", "--output", "--database", "--location", *_PERIOD, *_SETTINGS, "--replace", *_CSV)
+def export_to_results(spark: SparkSession, args: Arguments) -> None:
+    """Run the whole chain from a raw CSV export, through chunk files, to audited results."""
+    preparation.export_to_results(
+        args.input,
+        args.output,
+        Warehouse(spark, args.database, args.location),
+        Period(args.start_date, args.months),
+        args.min_value,
+        _settings(args),
+        args.replace,
+        **_csv(args),
+    )
+
+
+@_command("--source", "--results", "--threshold")
+def publish_by_day(spark: SparkSession, args: Arguments) -> None:
+    """Publish hourly metrics for the sensor-days that pass the quality check."""
+    gated.publish_by_sensor_day(
+        _source(spark, args),
+        metrics.ResultTables.in_folder(spark, args.results),
+        ParquetTable(spark, f"{args.results}/{gated.SENSOR_DAY_AUDIT.name}", gated.SENSOR_DAY_AUDIT),
+        ParquetTable(spark, f"{args.results}/{QUARANTINE.name}", QUARANTINE),
+        args.threshold,
+    )
+
+
+@_command("--source", "--results", "--month", "--min-value", "--threshold")
+def backfill(spark: SparkSession, args: Arguments) -> None:
+    """Recompute one month of the published hourly results."""
+    results = metrics.ResultTables.in_folder(spark, args.results)
+    reruns.backfill_month(_source(spark, args), results, args.month, args.min_value, args.threshold)
+
+
+@_command("--results")
+def keep_latest(spark: SparkSession, args: Arguments) -> None:
+    """Leave only the newest row of each sensor and window in the result tables."""
+    for table in metrics.ResultTables.in_folder(spark, args.results).tables:
+        reruns.keep_latest_rows(table)
+
+
+@_command("--source", "--feed", "--store", "--threshold")
+def refresh(spark: SparkSession, args: Arguments) -> None:
+    """Bring stored hourly results up to date with each finished day of the feed."""
+    results = incremental.HourlyResults(spark, args.store, args.threshold)
+    results.load_history(_source(spark, args))
+    days = incremental.refresh_from_feed(results, _feed(spark, args), datetime.now(UTC).date())
+    log.info("Applied %d days", len(days))
+
+
+@_command("--source", "--output")
+def quarantine(spark: SparkSession, args: Arguments) -> None:
+    """Split readings into a clean table and a quarantine with reasons."""
+    tables = (ParquetTable(spark, f"{args.output}/{t.name}", t) for t in (READINGS, QUARANTINE))
+    valid, invalid = history.split_valid_from_invalid(_source(spark, args), *tables)
+    log.info("%d rows are valid and %d are not", valid, invalid)
+
+
+@_command("--source", "--output")
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite readings by month, sensor and time, without exact repeats."""
+    target = MonthlyTable(spark, args.output, READINGS)
+    _show(history.compact_history(_source(spark, args), target).orderBy("utc_month"))
+
+
+@_command("--source", "--feed", "--store")
+def upsert_feed(spark: SparkSession, args: Arguments) -> None:
+    """Merge the feed into a history with one value per sensor and time."""
+    table = history.CurrentReadings(spark, args.store)
+    table.load_history(_source(spark, args))
+    table.merge(_feed(spark, args))
+
+
+@_command("--store", "--cutoff")
+def roll_up(spark: SparkSession, args: Arguments) -> None:
+    """Replace the store's raw readings from before the cutoff with hourly summaries."""
+    history.TieredHistory(spark, args.store).roll_up(args.cutoff)
+
+
+@_command("--results", "--sensors", "--time-from", "--time-to")
+def dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Answer the dashboard's five panels from the published results."""
+    aggregates, regression = metrics.ResultTables.in_folder(spark, args.results).tables
+    charts = {"avg_cars_per_hour": aggregates, "slope_per_second": regression, "r2_score": regression}
+    for column, table in charts.items():
+        months = table.read_months(args.time_from, args.time_to)
+        print(column)
+        _show(serving.time_series(months, column, args.sensors, args.time_from, args.time_to))
+    _show(serving.trend_distribution(regression.read(), args.sensors))
+    _show(serving.windows_processed(regression.read(), args.sensors))
+
+
+@_command("job", "--feed", "--store", "--every", "--files-per-batch")
+def stream(spark: SparkSession, args: Arguments) -> None:
+    """Run a streaming job on the feed until it has caught up, or for good."""
+    job = FEED_JOBS[args.job](spark, args.store)
+    job.start(read_feed(spark, args.feed, args.files_per_batch), args.every).awaitTermination()
+
+
+@_command("--source", "--store")
+def learn_baseline(spark: SparkSession, args: Arguments) -> None:
+    """Store the usual flows that the baseline-alerts stream compares the feed with."""
+    alerts.BaselineAlerts(spark, args.store).learn_baseline(_source(spark, args))
+
+
+@_command("--input", "--store", "--every", "--files-per-batch")
+def watch_chunks(spark: SparkSession, args: Arguments) -> None:
+    """Keep hourly statistics current from a folder in which CSV chunks land."""
+    lines = stream_lines(spark, args.input, args.files_per_batch)
+    ingest.ChunkFolderStatistics(spark, args.store).start(lines, args.every).awaitTermination()
+
+
+@_command()
+def list_queries(spark: SparkSession, args: Arguments) -> None:
+    """Print the name and purpose of every ready-made query."""
+    for name, function in all_queries().items():
+        print(f"{name}: {inspect.getdoc(function)}")
+
+
+@_command("name", "--data", "--save")
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query over a dataset folder."""
+    queries = all_queries()
+    if args.name not in queries:
+        raise ValueError(f"There is no query named {args.name}")
+    result = queries[args.name](spark, args.data)
+    if args.save:
+        write_parquet(result, args.save)
+    else:
+        _show(result)
+
+
+def _source(spark: SparkSession, args: Arguments) -> DataFrame:
+    return cast_readings(spark.read.parquet(args.source))
+
+
+def _feed(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.read.schema(FEED.ddl).parquet(args.feed)
+
+
+def _settings(args: Arguments) -> metrics.MetricSettings:
+    return metrics.MetricSettings(args.window, args.threshold)
+
+
+def _csv(args: Arguments) -> dict[str, bool]:
+    return {"multiline": args.multiline, "same_header": args.same_header}
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(1000, truncate=False)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("roadflow", description="Spark jobs for road-sensor readings.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for function, options in _COMMANDS.items():
+        command = commands.add_parser(
+            function.__name__.replace("_", "-"),
+            help=function.__doc__,
+            description=function.__doc__,
+            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+        )
+        command.set_defaults(run=function)
+        for option in options:
+            command.add_argument(option, **_OPTIONS[option])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(f"roadflow {args.run.__name__}")
+    try:
+        args.run(spark, args)
+    except (ValueError, FileExistsError) as problem:
+        log.error("%s", problem)
+        return 1
+    return 0

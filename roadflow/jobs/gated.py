@@ -1,6 +1,5 @@
 """The metrics job behind quality checks, each of which leaves a row in an audit log."""
 
-from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row
@@ -15,22 +14,22 @@ from roadflow.operators import quality
 from roadflow.operators.cleaning import cast_readings
 from roadflow.operators.metrics import describe_windows
 from roadflow.operators.moments import assign_windows, moment_aggregates
-from roadflow.schemas import AUDIT_LOG, WINDOW_KEY
+from roadflow.schemas import AUDIT_LOG, WINDOW_KEY, TableSpec
+from roadflow.sources.jdbc import JdbcReadings
 from roadflow.sources.table import Table, literal_rows
 from roadflow.sources.workspace import materialize
 
 SENSOR_DAY = ("sensor_id", "utc_date")
 
-SENSOR_DAY_AUDIT = replace(
-    AUDIT_LOG,
-    name="sensor_day_checks",
-    columns={
+SENSOR_DAY_AUDIT = TableSpec(
+    "sensor_day_checks",
+    {
         "sensor_id": "bigint",
         "utc_date": "date",
         **dict.fromkeys(quality.SOURCE_COUNTS, "bigint"),
         **AUDIT_LOG.columns,
     },
-    sort_key=SENSOR_DAY,
+    SENSOR_DAY,
 )
 
 
@@ -55,12 +54,13 @@ class GatedRun:
     def run(self, source: DataFrame, replace: bool = False) -> datetime:
         """Return the results' stamp, or raise :class:`CheckFailedError` at the first failure."""
         readings = cast_readings(source)
-        self._enforce(quality.check_source(readings))
-        stamp = self.results.publish(self.settings.metrics(readings), replace)
-        of_this_run = F.col("calculated_at") == stamp
-        stored = [table.read().where(of_this_run) for table in self.results.tables]
-        self._enforce(quality.check_results_written(*stored))
-        return stamp
+        self._enforce(quality.check_source(quality.source_counts(readings)))
+        return self._publish(readings, replace)
+
+    def run_in_database(self, source: JdbcReadings, replace: bool = False) -> datetime:
+        """Like :meth:`run`, but the database counts the source, so a bad one is never fetched."""
+        self._enforce(quality.check_source(source.counts()))
+        return self._publish(source.read(), replace)
 
     def logged_checks(self) -> DataFrame:
         """The audit rows that this run has stored, each with its ``step`` from 1."""
@@ -71,6 +71,13 @@ class GatedRun:
             .select(step.cast("int").alias("step"), "check_name", "check_status", "details")
         )
 
+    def _publish(self, readings: DataFrame, replace: bool) -> datetime:
+        stamp = self.results.publish(self.settings.metrics(readings), replace)
+        of_this_run = F.col("calculated_at") == stamp
+        stored = [table.read().where(of_this_run) for table in self.results.tables]
+        self._enforce(quality.check_results_written(*stored))
+        return stamp
+
     def _enforce(self, checks: DataFrame) -> None:
         """Log the outcomes up to and including the first failure, then raise that failure."""
         outcomes: list[Row] = checks.collect()

@@ -1,5 +1,6 @@
 """Hourly results that absorb new and late readings without rereading the old ones."""
 
+from dataclasses import replace
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,20 +10,13 @@ from roadflow.functions.clock import utc_date
 from roadflow.functions.trend import TREND_THRESHOLD
 from roadflow.operators.metrics import describe_windows
 from roadflow.operators.moments import MOMENT_COLUMNS, merge_moments, window_moments
-from roadflow.schemas import AGGREGATES, REGRESSION, WINDOW_KEY, TableSpec
+from roadflow.schemas import METRICS, WINDOW_KEY
 from roadflow.sources.batches import KeyedTable
 from roadflow.sources.workspace import cached
 
-_METRIC_COLUMNS = {
-    name: kind
-    for name, kind in (AGGREGATES.columns | REGRESSION.columns).items()
-    if name != "calculated_at"
-}
 _STATE_COLUMNS = {**MOMENT_COLUMNS, "refreshes": "bigint"}
 
-HOURLY_RESULTS = TableSpec(
-    "hourly_results", _METRIC_COLUMNS | _STATE_COLUMNS, WINDOW_KEY, "window_start"
-)
+HOURLY_RESULTS = replace(METRICS, name="hourly_results", columns=METRICS.columns | _STATE_COLUMNS)
 
 
 class HourlyResults(KeyedTable):
@@ -43,8 +37,8 @@ class HourlyResults(KeyedTable):
             raise ValueError("The history must be loaded before any increment")
         self._store(window_moments(readings, refreshes="0L"), 0, "history")
 
-    def add(self, readings: DataFrame, number: int, label: str | None = None) -> DataFrame:
-        """Merge ``readings`` in as batch ``number`` and return the windows that they changed."""
+    def add(self, readings: DataFrame, number: int, label: str | None = None) -> None:
+        """Merge ``readings`` in as batch ``number``, rewriting only the hours that they touch."""
         moments = window_moments(readings, refreshes="1L")
         if number == 0:
             self._store(moments, number, label)
@@ -53,10 +47,9 @@ class HourlyResults(KeyedTable):
                 stored = self.lookup(moments.select(*WINDOW_KEY), before=number)
                 parts = moments.unionByName(stored.select(moments.columns))
                 self._store(merge_moments(parts, refreshes="sum(refreshes)"), number, label)
-        return self.changes(number)
 
     def _store(self, moments: DataFrame, number: int, label: str | None) -> None:
-        state = [name for name in _STATE_COLUMNS if name not in _METRIC_COLUMNS]
+        state = [name for name in _STATE_COLUMNS if name not in METRICS.columns]
         self.upsert(describe_windows(moments, threshold=self.threshold, keep=state), number, label)
 
 

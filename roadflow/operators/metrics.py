@@ -64,7 +64,7 @@ def regression_table(metrics: DataFrame, calculated_at: datetime) -> DataFrame:
 
 def join_result_tables(aggregates: DataFrame, regression: DataFrame) -> DataFrame:
     """The two result tables side by side. A window that only one of them holds still shows."""
-    shared = [name for name in AGGREGATES.columns if name in REGRESSION.columns]
+    shared = [name for name in aggregates.columns if name in regression.columns]
     return aggregates.join(regression, shared, "full")
 
 

@@ -23,20 +23,24 @@ SOURCE_COUNTS = {
 }
 
 
+def source_counts(readings: DataFrame) -> DataFrame:
+    return readings.agg(*named(**SOURCE_COUNTS))
+
+
 def check_source_exists(readings: DataFrame) -> DataFrame:
     """Fails if the source has no row."""
-    return _counts(readings).select(*_exists_outcome())
+    return source_counts(readings).select(*_exists_outcome())
 
 
 def check_source_quality(readings: DataFrame) -> DataFrame:
     """Fails if any value is negative or any time is null."""
-    return _counts(readings).select(*quality_outcome())
+    return source_counts(readings).select(*quality_outcome())
 
 
-def check_source(readings: DataFrame) -> DataFrame:
-    """Both source checks, in their order, from a single scan."""
+def check_source(counts: DataFrame) -> DataFrame:
+    """Both source checks, in their order, from the one row of :func:`source_counts`."""
     outcomes = F.array(F.struct(*_exists_outcome()), F.struct(*quality_outcome()))
-    return _counts(readings).select(F.inline(outcomes))
+    return counts.select(F.inline(outcomes))
 
 
 def check_results_written(aggregates: DataFrame, regression: DataFrame) -> DataFrame:
@@ -53,10 +57,6 @@ def quality_outcome(also_required: str = "true") -> list[Column]:
     return _outcome(SOURCE_QUALITY, passes, _pairs(*SOURCE_COUNTS))
 
 
-def _counts(readings: DataFrame) -> DataFrame:
-    return readings.agg(*named(**SOURCE_COUNTS))
-
-
 def _exists_outcome() -> list[Column]:
     details = f"if(total_rows > 0, 'rows_count=' || total_rows, '{EMPTY_SOURCE_DETAILS}')"
     return _outcome(SOURCE_EXISTS, "total_rows > 0", details)

@@ -19,10 +19,11 @@ from roadflow.operators.moments import (
     with_line,
 )
 from roadflow.operators.runs import find_runs, first_value, last_value
-from roadflow.operators.series import HOURS_PER_WEEK, hours_earlier, look_back
+from roadflow.operators.series import HOURS_PER_WEEK, hours_earlier, look_back, over_hours
 from roadflow.schemas import WINDOW_KEY
 
 CANDIDATE_THRESHOLDS = ("0.001", "0.005", "0.01", "0.02", "0.05", "0.1")
+REVERSAL_HOURS = 3
 
 
 def slope_significance(
@@ -92,6 +93,30 @@ def trend_transitions(hourly_metrics: DataFrame) -> DataFrame:
     )
 
 
+def trend_reversals(hourly_metrics: DataFrame, within_hours: int = REVERSAL_HOURS) -> DataFrame:
+    """The hours in which traffic turned: a ``peak`` after growth, a ``trough`` after decline.
+
+    Stable and empty hours may lie between the two trends, up to ``within_hours`` start to start.
+    """
+    recent = over_hours(within_hours)
+    previous = {
+        "previous_start": f"last(window_start) {recent}",
+        "previous_slope": f"last(slope_per_second) {recent}",
+        "previous_label": f"last(trend_label) {recent}",
+    }
+    return (
+        look_back(hourly_metrics.where("trend_label != 'stable'"), within_hours, **previous)
+        .where("previous_label != trend_label")
+        .select(
+            *WINDOW_KEY,
+            "previous_start",
+            *named(turn_kind="if(trend_label = 'falling', 'peak', 'trough')"),
+            "previous_slope",
+            "slope_per_second",
+        )
+    )
+
+
 def threshold_sweep(
     metrics: DataFrame, thresholds: Sequence[str] = CANDIDATE_THRESHOLDS
 ) -> DataFrame:

@@ -70,6 +70,18 @@ REGRESSION = TableSpec(
     stamp_column="calculated_at",
 )
 
+# Everything that the two result tables say about a window.
+METRICS = TableSpec(
+    "window_metrics",
+    {
+        name: kind
+        for name, kind in (AGGREGATES.columns | REGRESSION.columns).items()
+        if name != "calculated_at"
+    },
+    WINDOW_KEY,
+    time_column="window_start",
+)
+
 AUDIT_LOG = TableSpec(
     "quality_checks",
     {**CHECK_COLUMNS, "checked_at": "timestamp"},

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ from roadflow.sources.parquet import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names; only a one-machine session may go without one."""
@@ -34,14 +37,31 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, uniquely named folder that lasts until the application ends."""
+    """Make a new, uniquely named folder that lasts to the end of the application or scope."""
     folder = f"{shared_folder(spark)}/roadflow-{purpose}-{uuid.uuid4().hex}"
     file_system, location = files.locate(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    scope = _made_in_scope.get()
+    if scope is None:
+        file_system.deleteOnExit(location)
+    else:
+        scope.append((file_system, location))
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, as endless jobs must."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for file_system, location in made:
+            file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them back.
 
