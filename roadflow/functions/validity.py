@@ -4,6 +4,8 @@ A *valid* reading has no null and a finite value of at least 0. A sensor in outa
 than 1, so a *live* reading is a valid one with a value of at least 1.
 """
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,11 +15,12 @@ LIVE_MINIMUM = 1.0
 def is_valid(min_value: float = 0.0) -> Column:
     """True for a complete reading with a finite value of at least ``min_value``; never null.
 
-    Spark orders NaN above infinity, so plain comparisons, which reach the scan, exclude both.
+    Spark orders NaN above infinity, so a comparison with the largest double excludes both, and
+    any file format or database can apply it during the scan.
     """
     return F.expr(
         "sensor_id IS NOT NULL AND measured_at IS NOT NULL AND value IS NOT NULL"
-        f" AND value >= double('{float(min_value)}') AND value < double('Infinity')"
+        f" AND value >= double('{float(min_value)}') AND value <= {sys.float_info.max}D"
     )
 
 

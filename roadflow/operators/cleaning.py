@@ -1,5 +1,6 @@
 """From raw rows to typed, usable readings. Nothing here shuffles."""
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -78,5 +79,4 @@ def invalid_readings(readings: DataFrame) -> DataFrame:
 
 def drop_outages(readings: DataFrame, min_value: float = LIVE_MINIMUM) -> DataFrame:
     """Keep finite values of at least ``min_value``, without examining the other columns."""
-    value = F.col("value")
-    return readings.where((value >= float(min_value)) & (value < float("inf")))
+    return readings.where(F.col("value").between(float(min_value), sys.float_info.max))

@@ -22,6 +22,9 @@ MOMENT_COLUMNS = {
     ),
 }
 
+# An unexplained share of the variation below this is rounding: the points lie exactly on the line.
+_ROUNDING = 1e-14
+
 
 def assign_windows(readings: DataFrame, window_seconds: int = HOUR) -> DataFrame:
     """Add each reading's tumbling ``window_start`` and ``window_end``, and its ``x``."""
@@ -137,11 +140,12 @@ def with_line(moments: DataFrame) -> DataFrame:
     If time or value is constant, the line is flat at the mean and explains nothing.
     """
     slope = "if(min_x < max_x AND min_y < max_y, try_divide(sxy, sxx), 0D)"
+    unexplained = "syy - slope_per_second * sxy"
     return moments.select("*", *named(slope_per_second=slope)).select(
         "*",
         *named(
             intercept="mean_y - slope_per_second * mean_x",
             r2_score="least(coalesce(try_divide(abs(slope_per_second * sxy), syy), 0D), 1D)",
-            sse="greatest(syy - slope_per_second * sxy, 0D)",
+            sse=f"if({unexplained} > syy * {_ROUNDING}, {unexplained}, 0D)",
         ),
     )

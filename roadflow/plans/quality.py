@@ -75,7 +75,7 @@ SPARK_RESULTS_WRITTEN_SQL = _check_sql(3)
 def audit_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes in the audit log after the archive's two source checks are appended."""
     stored = _stored_audit_log(spark, data_dir)
-    outcomes = quality.check_source(dataset.history(spark, data_dir))
+    outcomes = quality.check_source(quality.source_counts(dataset.history(spark, data_dir)))
     stored.write(outcomes.withColumn("checked_at", F.current_timestamp()))
     return stored.read().drop("checked_at")
 

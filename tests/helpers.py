@@ -2,8 +2,11 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +52,24 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+class Stop(Exception):
+    """Stands for the loss of the whole application."""
+
+
+def stop_at(owner, method: str, call: int = 1, after: bool = False) -> AbstractContextManager:
+    """While active, the given call of a method raises :class:`Stop`, before or after its work."""
+    original, calls = getattr(owner, method), count(1)
+
+    def failing(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stop
+
+    return patch.object(owner, method, failing)
+
+
 def run_sql(statement: str, data_dir: Path | str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB statement over a dataset folder."""
     with duckdb.connect() as connection:
