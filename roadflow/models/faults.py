@@ -28,12 +28,15 @@ FAULT_MODEL = Learner(
 def hourly_symptoms(readings: DataFrame) -> DataFrame:
     """Signs of each kind of fault for every sensor-hour, from one aggregation.
 
-    Live values are taken as logarithms, so that busy and quiet roads look alike. ``level`` is
-    their mean and ``tilt`` their slope per second. ``scatter`` is their spread about that line,
-    ``inner_scatter`` their spread without the two extremes, and ``span`` their range. ``variety``
-    is near 1 when no value repeats. ``flow`` is the plain mean of all valid values.
+    Live values are taken as logarithms, so that busy and quiet roads look alike. ``tilt`` is
+    their slope per second, ``scatter`` their spread about that line, ``inner_scatter`` their
+    spread without the two extremes, and ``span`` their range. ``variety`` is near 1 when no value
+    repeats. ``flow`` is the plain mean of all valid values.
     """
     is_live = ~is_outage()
+    # Each value sets one of 64 bits; distinct values would be expected to set this many.
+    bits = "bit_count(bit_or(shiftleft(1L, hash(value) & 63)))"
+    variety = f"least({bits} / (64 * (1 - pow(63 / 64, count(*)))), 1)"
     live = named(live_x=F.when(is_live, F.col("x")), log_value=F.when(is_live, F.ln("value")))
     hours = (
         assign_windows(valid_readings(readings))
@@ -41,7 +44,7 @@ def hourly_symptoms(readings: DataFrame) -> DataFrame:
         .groupBy(*WINDOW_KEY)
         .agg(
             *moment_aggregates("live_x", "log_value"),
-            *named(total="count(*)", flow="avg(value)", values="approx_count_distinct(value, 0.1)"),
+            *named(total="count(*)", flow="avg(value)", variety=variety),
         )
     )
     high, low, inner = "(max_y - mean_y)", "(min_y - mean_y)", "(records_count - 2)"
@@ -49,10 +52,9 @@ def hourly_symptoms(readings: DataFrame) -> DataFrame:
     return with_line(hours).select(
         *WINDOW_KEY,
         "flow",
+        "variety",
         *named(
             outage_share="1 - records_count / total",
-            variety="least(values / total, 1)",
-            level="mean_y",
             tilt="slope_per_second",
             scatter=f"if({inner} > 0, sqrt(sse / {inner}), 0)",
             inner_scatter=f"if({inner} > 1, sqrt(greatest({inner_squares}, 0) / ({inner} - 1)), 0)",

@@ -13,9 +13,16 @@ made for every observed hour, and the errors found there give the uncertainty ba
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import DAY, HOUR, hour_of_day, is_weekend, window_number
+from roadflow.functions.clock import (
+    DAY,
+    HOUR,
+    hour_of_day,
+    is_weekend,
+    seconds_after,
+    window_number,
+)
 from roadflow.functions.expressions import named
-from roadflow.operators.runs import find_runs
+from roadflow.operators.runs import find_hourly_runs
 from roadflow.operators.series import HOURS_PER_DAY, HOURS_PER_WEEK
 from roadflow.operators.similarity import daily_shapes, nearest_sensors
 from roadflow.schemas import WINDOW_KEY
@@ -80,20 +87,14 @@ def impute_outages(
 
 
 def _missing_hours(hours: DataFrame, min_gap_hours: int, max_gap_hours: int) -> DataFrame:
-    points = hours.select("sensor_id", *named(position=window_number("window_start"), state="true"))
+    gap_hours = f"(unix_seconds(next_start) - unix_seconds(run_end)) div {HOUR}"
     return (
-        find_runs(points, "sensor_id", 4 * HOURS_PER_WEEK, max_step=1)
-        .withColumn("outage_hours", F.expr("next_position - last_position - 1"))
+        find_hourly_runs(hours, state="true")
+        .select("sensor_id", *named(outage_start="run_end", outage_hours=gap_hours))
         .where(f"outage_hours BETWEEN {min_gap_hours} AND {max_gap_hours}")
-        .withColumn("hour", F.expr("explode(sequence(last_position + 1, next_position - 1))"))
-        .select(
-            "sensor_id",
-            "outage_hours",
-            *named(
-                window_start=f"timestamp_seconds(hour * {HOUR})",
-                outage_start=f"timestamp_seconds((last_position + 1) * {HOUR})",
-            ),
-        )
+        .withColumn("elapsed", F.expr("explode(sequence(0, outage_hours - 1))"))
+        .withColumn("window_start", seconds_after("outage_start", f"elapsed * {HOUR}"))
+        .drop("elapsed")
     )
 
 

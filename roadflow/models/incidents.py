@@ -11,13 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import HOUR, hour_of_day, is_weekend, utc_date, window_number
+from roadflow.functions.clock import HOUR, hour_of_day, is_weekend, utc_date
 from roadflow.functions.expressions import named
 from roadflow.models.faults import evident_fault, hourly_symptoms
 from roadflow.operators.cleaning import live_readings
 from roadflow.operators.moments import assign_windows
-from roadflow.operators.runs import find_runs
-from roadflow.operators.series import HOURS_PER_WEEK
+from roadflow.operators.runs import find_hourly_runs
 from roadflow.schemas import WINDOW_KEY
 from roadflow.sources.workspace import materialize
 
@@ -117,27 +116,14 @@ def _low_hours(readings: DataFrame, rules: DropRules) -> DataFrame:
 
 
 def _drops(low_hours: DataFrame, rules: DropRules, **carry) -> DataFrame:
-    points = low_hours.select(
-        "*",
-        *named(
-            position=window_number("window_start"),
-            state="cause",
-            lowest_ratio="flow / expected_flow",
-            lost_vehicles="expected_flow - flow",
-        ),
-    )
+    shortfall = named(lowest_ratio="flow / expected_flow", lost_vehicles="expected_flow - flow")
     carry |= {"lowest_ratio": F.min, "lost_vehicles": F.sum}
     return (
-        find_runs(points, "sensor_id", 4 * HOURS_PER_WEEK, max_step=1, carry=carry)
+        find_hourly_runs(low_hours.select("*", *shortfall), "cause", carry)
         .where(f"lowest_ratio < {rules.alarm_ratio}")
         .select(
             "sensor_id",
-            *named(
-                drop_start=f"timestamp_seconds(first_position * {HOUR})",
-                drop_end=f"timestamp_seconds((last_position + 1) * {HOUR})",
-                cause="state",
-                hours_count="length",
-            ),
+            *named(drop_start="run_start", drop_end="run_end", cause="state", hours_count="length"),
             *carry,
         )
     )

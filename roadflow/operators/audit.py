@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import DAY, MICROS, utc_date
+from roadflow.functions.clock import utc_date
 from roadflow.functions.expressions import named
 from roadflow.operators.quality import FAILED, SUCCESS
 from roadflow.operators.runs import find_runs
@@ -46,6 +46,7 @@ def failure_episodes(audit_log: DataFrame) -> DataFrame:
             "check_name",
             *named(
                 position=f"unix_micros(checked_at) * 2 + int(check_status = '{FAILED}')",
+                block=utc_date("checked_at"),
                 state=f"check_status = '{FAILED}'",
             ),
         )
@@ -57,7 +58,7 @@ def failure_episodes(audit_log: DataFrame) -> DataFrame:
         )
     )
     carry = {"failures": F.sum, "max_negative_values": F.max}
-    episodes = find_runs(points, "check_name", 2 * DAY * MICROS, wanted="state", carry=carry)
+    episodes = find_runs(points, "check_name", wanted="state", carry=carry)
     return episodes.select(
         "check_name",
         *named(

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import DAY, HOUR, MICROS, MINUTE
+from roadflow.functions.clock import DAY, HOUR, MICROS, MINUTE, window_number
 from roadflow.functions.expressions import named
 from roadflow.functions.validity import LIVE_MINIMUM, is_outage, is_valid
 from roadflow.operators.cleaning import require_sensors, valid_readings
 from roadflow.operators.ordering import running_maximum, values_at_ranks
 from roadflow.operators.runs import find_runs
 
+_SECOND_BIT = "shiftleft(1L, int(unix_seconds(measured_at) & 63))"
 _RUN_SPAN = {
     "first_at": "timestamp_micros(first_position)",
     "last_at": "timestamp_micros(last_position)",
@@ -20,36 +21,22 @@ _RUN_SPAN = {
 def sensor_inventory(readings: DataFrame) -> DataFrame:
     """Each sensor with how much usable data it holds and for what period, in id order.
 
-    Distinct times are counted exactly as bits in masks of 64 seconds each, so per-second data
-    shrinks 64-fold before it is shuffled. Raises ``NoSensorsError`` if there is no sensor.
+    Raises ``NoSensorsError`` if there is no sensor.
     """
-    counts = ("total_rows", "valid_rows", "outage_rows")
+    counts = {
+        "total_rows": "count(*)",
+        "valid_rows": "count(measured_at)",
+        "outage_rows": f"count(measured_at) FILTER (WHERE value < {LIVE_MINIMUM})",
+    }
+    of_sensors = require_sensors(readings).where("sensor_id IS NOT NULL")
+    valid_times = of_sensors.withColumn("measured_at", F.when(is_valid(), F.col("measured_at")))
     return (
-        require_sensors(readings)
-        .where("sensor_id IS NOT NULL")
-        .select("sensor_id", *named(at=F.when(is_valid(), F.col("measured_at")), is_outage=is_outage()))
-        .groupBy(
-            "sensor_id",
-            *named(
-                stretch="shiftright(unix_seconds(at), 6)",
-                fraction=f"pmod(unix_micros(at), {MICROS})",
-            ),
-        )
-        .agg(
-            *named(
-                total_rows="count(*)",
-                valid_rows="count(at)",
-                outage_rows="count(at) FILTER (WHERE is_outage)",
-                mask="bit_or(shiftleft(1L, int(unix_seconds(at) & 63)))",
-                first_at="min(at)",
-                last_at="max(at)",
-            )
-        )
+        _time_masks(valid_times, **counts, last_at="max(measured_at)")
         .groupBy("sensor_id")
         .agg(
             *named(
                 **{count: f"sum({count})" for count in counts},
-                distinct_times="coalesce(sum(bit_count(mask)), 0)",
+                distinct_times="coalesce(sum(bit_count(seen)), 0)",
                 first_at="min(first_at)",
                 last_at="max(last_at)",
             )
@@ -59,24 +46,62 @@ def sensor_inventory(readings: DataFrame) -> DataFrame:
 
 
 def outage_episodes(readings: DataFrame) -> DataFrame:
-    """Each stretch in which a sensor reported nothing but outage values, and when it recovered."""
-    points = _greatest_per_time(readings).withColumn("state", is_outage("state"))
-    return find_runs(points, "sensor_id", DAY * MICROS, wanted="state").select(
+    """Each stretch in which a sensor reported nothing but outage values, and when it recovered.
+
+    Only masks are shuffled. Where there was no outage, a mask's first time stands for all of it.
+    """
+    live = f"bit_or(if(value >= {LIVE_MINIMUM}, {_SECOND_BIT}, 0L))"
+    has_outage = "bool_or(live != seen) OVER (PARTITION BY sensor_id, block, stretch)"
+    set_bits = "filter(sequence(0L, 63L), bit -> getbit(seen, int(bit)) = 1)"
+    bits = f"if(has_outage, {set_bits}, array(unix_seconds(first_at) & 63))"
+    points = (
+        _time_masks(valid_readings(readings), live=live)
+        .withColumn("block", window_number("first_at", DAY))
+        .repartition("sensor_id", "block")
+        .withColumn("has_outage", F.expr(has_outage))
+        .withColumn("bit", F.expr(f"explode({bits})"))
+        .select(
+            "sensor_id",
+            "block",
+            *named(
+                position=f"(stretch * 64 + bit) * {MICROS} + fraction",
+                state="getbit(live, int(bit)) = 0",
+            ),
+        )
+    )
+    return find_runs(points, "sensor_id", wanted="state").select(
         "sensor_id", *named(**_RUN_SPAN, recovered_at="timestamp_micros(next_position)")
     )
 
 
-def stuck_runs(readings: DataFrame, min_times: int = 5) -> DataFrame:
-    """Each stretch in which a sensor repeated one live value, which would pass for steady flow."""
-    runs = find_runs(
-        _greatest_per_time(readings), "sensor_id", DAY * MICROS, f"state >= {LIVE_MINIMUM}", min_times
+def _time_masks(readings: DataFrame, **aggregates: str) -> DataFrame:
+    """Each sensor's times as the bits ``seen`` in stretches of 64 seconds.
+
+    This keeps every distinct time, yet per-second data shrinks 64-fold before the shuffle. Times
+    with a different ``fraction`` of a second get masks of their own.
+    """
+    stretch = named(
+        stretch="shiftright(unix_seconds(measured_at), 6)",
+        fraction=f"pmod(unix_micros(measured_at), {MICROS})",
     )
-    return runs.select("sensor_id", *named(**_RUN_SPAN, stuck_value="state"))
+    return readings.groupBy("sensor_id", *stretch).agg(
+        *named(seen=f"bit_or({_SECOND_BIT})", first_at="min(measured_at)", **aggregates)
+    )
+
 
+def stuck_runs(readings: DataFrame, min_times: int = 5) -> DataFrame:
+    """Each stretch in which a sensor repeated one live value, which would pass for steady flow.
 
-def _greatest_per_time(readings: DataFrame) -> DataFrame:
-    position = named(position="unix_micros(measured_at)")
-    return valid_readings(readings).groupBy("sensor_id", *position).agg(*named(state="max(value)"))
+    Of several values at one time, the greatest counts.
+    """
+    points = (
+        valid_readings(readings)
+        .groupBy("sensor_id", *named(position="unix_micros(measured_at)"))
+        .agg(*named(state="max(value)"))
+        .withColumn("block", window_number("timestamp_micros(position)", DAY))
+    )
+    runs = find_runs(points, "sensor_id", f"state >= {LIVE_MINIMUM}", min_times)
+    return runs.select("sensor_id", *named(**_RUN_SPAN, stuck_value="state"))
 
 
 def reporting_gaps(readings: DataFrame, max_silence: int = 30 * MINUTE) -> DataFrame:

@@ -11,7 +11,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import DAY, HOUR, MINUTE, WEEK, seconds_after, window_start
+from roadflow.functions.clock import (
+    DAY,
+    HOUR,
+    MINUTE,
+    WEEK,
+    seconds_after,
+    window_number,
+    window_start,
+)
 from roadflow.functions.trend import TREND_THRESHOLD, trend_label
 from roadflow.operators.moments import (
     flow_statistics,
@@ -71,14 +79,19 @@ def join_result_tables(aggregates: DataFrame, regression: DataFrame) -> DataFram
 def multi_resolution_metrics(
     readings: DataFrame, sizes: Sequence[int] = ZOOM_LEVELS, threshold: float = TREND_THRESHOLD
 ) -> DataFrame:
-    """Window metrics at several sizes in seconds, merged from one pass over the readings."""
-    panes = window_moments(readings, math.gcd(*sizes))
-    each_size = F.explode(F.lit(sorted(set(sizes))).cast("array<bigint>"))
-    parts = move_to_window(
-        panes.withColumn("window_seconds", each_size),
-        window_start("window_start", "window_seconds"),
+    """Window metrics at several sizes in seconds, merged from one pass over the readings.
+
+    The finest summaries are shuffled once, into blocks that no window crosses, and are copied
+    for each size only after that.
+    """
+    panes = (
+        window_moments(readings, math.gcd(*sizes))
+        .withColumn("block", window_number("window_start", math.lcm(*sizes)))
+        .repartition("sensor_id", "block")
+        .withColumn("window_seconds", F.explode(F.lit(sorted(set(sizes))).cast("array<bigint>")))
     )
-    merged = merge_moments(parts, ("window_seconds", *WINDOW_KEY))
+    parts = move_to_window(panes, window_start("window_start", "window_seconds"))
+    merged = merge_moments(parts, ("block", "window_seconds", *WINDOW_KEY))
     return describe_windows(merged, "window_seconds", threshold, keep=["window_seconds"])
 
 
@@ -88,12 +101,23 @@ def sliding_window_metrics(
     slide_seconds: int = 15 * MINUTE,
     threshold: float = TREND_THRESHOLD,
 ) -> DataFrame:
-    """Metrics of overlapping windows. Summaries of one slide each are shared, not readings."""
+    """Metrics of overlapping windows, which share summaries of one slide each, not readings.
+
+    A summary is sent to each block in which one of its windows starts, nearly always just one,
+    and is copied for those windows only after the shuffle.
+    """
     overlap, rest = divmod(window_seconds, slide_seconds)
     if rest:
         raise ValueError("The window must be a whole number of slides long")
-    panes = window_moments(readings, slide_seconds).withColumn(
-        "slides_back", F.expr(f"explode(sequence(0, {overlap - 1}))")
+    per_block, earliest = 64 * overlap, f"(slide - {overlap - 1})"
+    blocks = f"sequence(floor({earliest} / {per_block}), floor(slide / {per_block}))"
+    panes = (
+        window_moments(readings, slide_seconds)
+        .withColumn("slide", window_number("window_start", slide_seconds))
+        .withColumn("block", F.expr(f"explode({blocks})"))
+        .repartition("sensor_id", "block")
+        .withColumn("first_slide", F.expr(f"explode(sequence({earliest}, slide))"))
+        .where(f"floor(first_slide / {per_block}) = block")
     )
-    parts = move_to_window(panes, seconds_after("window_start", f"-slides_back * {slide_seconds}L"))
-    return describe_windows(merge_moments(parts), window_seconds, threshold)
+    parts = move_to_window(panes, F.expr(f"timestamp_seconds(first_slide * {slide_seconds})"))
+    return describe_windows(merge_moments(parts, ("block", *WINDOW_KEY)), window_seconds, threshold)

@@ -95,26 +95,27 @@ def merge_moments(
 ) -> DataFrame:
     """Combine the moments of disjoint sets of readings that share ``key`` and an origin of ``x``.
 
-    A group's centred sum is that of its parts plus the spread of their means about the common
-    mean. Finding that mean and summing take a single shuffle between them.
+    A group's centred sum is that of its parts plus the weighted spread of their means.
     """
-    group = f"OVER (PARTITION BY {', '.join(key)})"
-    count = f"sum(records_count) {group}"
-    centred = parts.select(
-        "*",
-        *named(
-            dx=f"mean_x - sum(records_count * mean_x) {group} / {count}",
-            dy=f"mean_y - sum(records_count * mean_y) {group} / {count}",
-        ),
-    )
-    return centred.groupBy(*key).agg(
+    mean_x, mean_y = (f"sum(records_count * mean_{axis}) / sum(records_count)" for axis in "xy")
+
+    def spread(a: str, overall_a: str, b: str) -> str:
+        """The sum of ``n * (a - overall_a) * (b - overall_b)`` over the parts, in one pass.
+
+        The first two factors sum to 0, so ``b`` may be centred anywhere, and Spark's unweighted
+        covariance does that without ever squaring a large value.
+        """
+        weighted = f"covar_pop(records_count * {a}, {b})"
+        return f"count(*) * ({weighted} - {overall_a} * covar_pop(records_count, {b}))"
+
+    return parts.groupBy(*key).agg(
         *named(
             records_count="sum(records_count)",
-            mean_x="sum(records_count * mean_x) / sum(records_count)",
-            mean_y="sum(records_count * mean_y) / sum(records_count)",
-            sxx="sum(sxx + records_count * dx * dx)",
-            sxy="sum(sxy + records_count * dx * dy)",
-            syy="sum(syy + records_count * dy * dy)",
+            mean_x=mean_x,
+            mean_y=mean_y,
+            sxx=f"sum(sxx) + abs({spread('mean_x', mean_x, 'mean_x')})",
+            sxy=f"sum(sxy) + {spread('mean_x', mean_x, 'mean_y')}",
+            syy=f"sum(syy) + abs({spread('mean_y', mean_y, 'mean_y')})",
             min_x="min(min_x)",
             max_x="max(max_x)",
             min_y="min(min_y)",

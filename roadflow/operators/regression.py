@@ -24,46 +24,42 @@ def rolling_regression(readings: DataFrame, frame_seconds: int = HOUR) -> DataFr
         .groupBy("sensor_id", *named(second="unix_seconds(measured_at)"))
         .agg(*named(copies="count(*)", mean="if(min(value) = max(value), min(value), avg(value))"))
     )
-    block = "PARTITION BY sensor_id, block"
-    everything = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    whole = f"OVER ({block} ORDER BY offset {everything})"
-    head = f"OVER ({block} ORDER BY offset RANGE UNBOUNDED PRECEDING)"
-    tail = f"OVER ({block} ORDER BY offset DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    # Values are measured from the block's first, which is in all its frames, to keep sums small.
-    points = (
-        seconds.withColumn("is_own", F.expr("explode(array(true, false))"))
+    in_block = "PARTITION BY sensor_id, block ORDER BY offset"
+    whole = f"OVER ({in_block} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    tail = f"OVER ({in_block} DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    head = f"OVER ({in_block} ROWS UNBOUNDED PRECEDING)"
+    own_block = f"floor(second / {frame_seconds})"
+    is_own = f"second >= block * {frame_seconds}"
+    # Points are measured from the block's first, which is in all its frames, to keep sums small.
+    x, y = "double(second - first_second)", "(mean - first_mean)"
+    terms = {"n": "1", "sum_x": x, "sum_y": y, "sum_xx": f"{x} * {x}", "sum_xy": f"{x} * {y}"}
+    tails = {name: f"sum(if({is_own}, 0, copies * {term})) {tail}" for name, term in terms.items()}
+    frames = {name: f"sum(copies * {term}) {head} + coalesce({name}, 0)" for name, term in terms.items()}
+    slope = "coalesce(try_divide(n * sum_xy - sum_x * sum_y, n * sum_xx - sum_x * sum_x), 0D)"
+    return (
+        seconds.withColumn("block", F.expr(f"explode(array({own_block}, {own_block} + 1))"))
+        .repartition("sensor_id", "block")
+        .withColumn("offset", F.expr(f"pmod(second, {frame_seconds})"))
         .select(
             "*",
             *named(
-                block=f"floor(second / {frame_seconds}) + int(NOT is_own)",
-                offset=f"pmod(second, {frame_seconds})",
+                first_second=f"min(if({is_own}, second, NULL)) {whole}",
+                first_mean=f"min_by(mean, if({is_own}, second, NULL)) {whole}",
+            ),
+        )
+        .select("*", *named(**tails))
+        .where(is_own)
+        .withColumns({name: F.expr(formula) for name, formula in frames.items()})
+        .select(
+            "sensor_id",
+            *named(
+                measured_at="timestamp_seconds(second)",
+                records_count="n",
+                rolling_avg="first_mean + sum_y / n",
+                slope_per_second=slope,
+                fitted_value=f"first_mean + sum_y / n + {slope} * ({x} - sum_x / n)",
             ),
         )
-        .withColumn("base", F.expr(f"min_by(mean, if(is_own, offset, NULL)) {whole}"))
-        .select("*", *named(x=f"double(second - block * {frame_seconds})", y="mean - base"))
-    )
-    terms = {"n": "1", "sum_x": "x", "sum_y": "y", "sum_xx": "x * x", "sum_xy": "x * y"}
-    frames = points.select(
-        "*",
-        *named(
-            **{
-                name: f"sum(if(is_own, copies * {term}, 0)) {head}"
-                f" + coalesce(sum(if(is_own, 0, copies * {term})) {tail}, 0)"
-                for name, term in terms.items()
-            },
-            seconds=f"count_if(is_own) {head} + count_if(NOT is_own) {tail}",
-        ),
-    )
-    slope = "if(seconds > 1, try_divide(n * sum_xy - sum_x * sum_y, n * sum_xx - sum_x * sum_x), 0D)"
-    return frames.where("is_own").select(
-        "sensor_id",
-        *named(
-            measured_at="timestamp_seconds(second)",
-            records_count="n",
-            rolling_avg="base + sum_y / n",
-            slope_per_second=slope,
-            fitted_value=f"base + sum_y / n + {slope} * (x - sum_x / n)",
-        ),
     )
 
 

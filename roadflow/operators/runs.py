@@ -5,13 +5,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadflow.functions.clock import HOUR, WEEK, window_number
 from roadflow.functions.expressions import named
 
 
 def find_runs(
     points: DataFrame,
     series: str,
-    block_size: int,
     wanted: str = "true",
     min_length: int = 1,
     max_step: int | None = None,
@@ -25,33 +25,66 @@ def find_runs(
     that have ``min_length`` points are returned. A step longer than ``max_step`` ends a run.
     ``carry`` maps columns to aggregates that can be applied to their own results, such as sums.
 
-    Runs are found within blocks of ``block_size`` positions. Only the first and the last piece of
-    a block can belong to a longer run, so just those two travel on to be joined across blocks.
+    Points also name their ``block``, a range of positions of bounded length such as a day. Runs
+    are found within blocks. Only the first and the last piece of a block can belong to a longer
+    run, so just those two travel on to be joined across blocks.
     """
     carried = {name: aggregate(name) for name, aggregate in (carry or {}).items()}
     is_reported = f"({wanted}) AND length >= {min_length}"
-    singles = points.select(
+    # Shuffled before they are widened, so that only the bare points cross the network.
+    singles = points.repartition(series, "block").select(
         series,
+        "block",
         "state",
         *carried,
         *named(
-            block=f"position - pmod(position, {block_size})",
             first_position="position",
             last_position="position",
             length="1L",
             next_position="bigint(NULL)",
         ),
     )
-    in_blocks = _join_pieces(singles, series, max_step, carried)
     at_edge = "is_first OR next_position IS NULL"
+    may_count = f"({wanted}) AND (length >= {min_length} OR NOT starts_run OR next_state = state)"
+    candidates = _with_neighbours(singles, series, max_step).where(f"{at_edge} OR ({may_count})")
+    in_blocks = _joined(candidates, series, carried)
     # Edge pieces of a series meet in one group; finished runs each keep a group to themselves.
     regrouped = in_blocks.where(f"{at_edge} OR ({is_reported})").withColumn(
         "block", F.expr(f"if({at_edge}, NULL, first_position)")
     )
-    runs = _join_pieces(regrouped, series, max_step, carried)
+    runs = _joined(_with_neighbours(regrouped, series, max_step), series, carried)
     return runs.where(is_reported).drop("block", "is_first")
 
 
+def find_hourly_runs(
+    hours: DataFrame, state: str, carry: Mapping[str, Callable[[str], Column]] | None = None
+) -> DataFrame:
+    """Each sensor's runs of hours with the same ``state``, which an empty hour ends.
+
+    A run covers ``length`` hours from ``run_start`` to ``run_end``; ``next_start`` is the
+    sensor's next non-empty hour.
+    """
+    points = hours.select(
+        "*",
+        *named(
+            position=window_number("window_start"),
+            block=window_number("window_start", 4 * WEEK),
+            state=state,
+        ),
+    )
+    return find_runs(points, "sensor_id", max_step=1, carry=carry).select(
+        "sensor_id",
+        *named(
+            run_start=f"timestamp_seconds(first_position * {HOUR})",
+            run_end=f"timestamp_seconds((last_position + 1) * {HOUR})",
+            next_start=f"timestamp_seconds(next_position * {HOUR})",
+        ),
+        "state",
+        "length",
+        *(carry or ()),
+    )
+
+
 def first_value(column: str) -> Column:
     """For ``carry``: the value at a run's first point."""
     return F.min_by(column, "first_position")
@@ -62,10 +95,8 @@ def last_value(column: str) -> Column:
     return F.max_by(column, "first_position")
 
 
-def _join_pieces(
-    pieces: DataFrame, series: str, max_step: int | None, carried: Mapping[str, Column]
-) -> DataFrame:
-    """Within each block, join a piece to the one before it if that is open and in equal state.
+def _with_neighbours(pieces: DataFrame, series: str, max_step: int | None) -> DataFrame:
+    """Mark where runs start: a piece continues the one before it if that is open and alike.
 
     A piece is open as long as the point that follows it is unknown.
     """
@@ -73,25 +104,27 @@ def _join_pieces(
     continues = f"lag(state) {order} = state AND lag(next_position) {order} IS NULL"
     if max_step is not None:
         continues += f" AND first_position - lag(last_position) {order} <= {max_step}"
+    formulas = {
+        "starts_run": f"({continues}) IS NOT TRUE",
+        "is_first": f"lag(state) {order} IS NULL",
+        "next_state": f"lead(state) {order}",
+        "next_position": f"coalesce(next_position, lead(first_position) {order})",
+    }
+    return pieces.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
+
+
+def _joined(pieces: DataFrame, series: str, carried: Mapping[str, Column]) -> DataFrame:
     so_far = Window.partitionBy(series, "block").orderBy("first_position")
     return (
-        pieces.select(
-            "*",
-            *named(
-                starts_run=f"({continues}) IS NOT TRUE",
-                opens_block=f"lag(state) {order} IS NULL",
-                following=f"coalesce(next_position, lead(first_position) {order})",
-            ),
-        )
-        .withColumn("run", F.count_if("starts_run").over(so_far))
+        pieces.withColumn("run", F.count_if("starts_run").over(so_far))
         .groupBy(series, "block", "run", "state")
         .agg(
             *named(
                 first_position="min(first_position)",
                 last_position="max(last_position)",
                 length="sum(length)",
-                next_position="max_by(following, first_position)",
-                is_first="bool_or(opens_block)",
+                next_position="max_by(next_position, first_position)",
+                is_first="bool_or(is_first)",
                 **carried,
             )
         )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import DAY, HOUR, hour_of_day, utc_date, window_number, window_start
+from roadflow.functions.clock import DAY, HOUR, hour_of_day, utc_date, window_start
 from roadflow.functions.expressions import named
 from roadflow.functions.trend import TREND_THRESHOLD, trend_label
 from roadflow.functions.validity import is_outage
@@ -18,8 +18,8 @@ from roadflow.operators.moments import (
     window_moments,
     with_line,
 )
-from roadflow.operators.runs import find_runs, first_value, last_value
-from roadflow.operators.series import HOURS_PER_WEEK, hours_earlier, look_back, over_hours
+from roadflow.operators.runs import find_hourly_runs, first_value, last_value
+from roadflow.operators.series import hours_earlier, look_back, over_hours
 from roadflow.schemas import WINDOW_KEY
 
 CANDIDATE_THRESHOLDS = ("0.001", "0.005", "0.01", "0.02", "0.05", "0.1")
@@ -51,25 +51,12 @@ def slope_significance(
 
 def trend_runs(hourly_metrics: DataFrame) -> DataFrame:
     """Join a sensor's consecutive hours of one label into build-ups, declines and plateaus."""
-    points = hourly_metrics.select(
-        "sensor_id",
-        *named(
-            position=window_number("window_start"),
-            state="trend_label",
-            first_avg="avg_cars_per_hour",
-            last_avg="avg_cars_per_hour",
-        ),
-    )
+    means = named(first_avg="avg_cars_per_hour", last_avg="avg_cars_per_hour")
     carry = {"first_avg": first_value, "last_avg": last_value}
-    return find_runs(points, "sensor_id", 4 * HOURS_PER_WEEK, max_step=1, carry=carry).select(
-        "sensor_id",
-        *named(
-            run_start=f"timestamp_seconds(first_position * {HOUR})",
-            run_end=f"timestamp_seconds((last_position + 1) * {HOUR})",
-            trend_label="state",
-            windows_count="length",
-        ),
-        *carry,
+    return (
+        find_hourly_runs(hourly_metrics.select("*", *means), "trend_label", carry)
+        .withColumnsRenamed({"state": "trend_label", "length": "windows_count"})
+        .drop("next_start")
     )
 
 
@@ -149,7 +136,7 @@ def steepest_windows(
     """
     span = "unix_micros(max(measured_at)) - unix_micros(min(measured_at))"
     steepest_first = Window.partitionBy("utc_date", "trend_label").orderBy(
-        F.expr("round(abs(slope_per_second), 6)").desc(), *WINDOW_KEY
+        F.expr("floor(abs(slope_per_second) * 1e6 + 0.5)").desc(), *WINDOW_KEY
     )
     return (
         with_line(window_moments(readings, span_seconds=f"({span}) / 1e6"))

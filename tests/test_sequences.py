@@ -77,5 +77,6 @@ def test_runs_do_not_depend_on_the_block_size(spark, block_size, max_step):
                 expected.append((series, state, first, last, len(run), following, 2 * len(run)))
 
     frame = literal_rows(spark, points, "series int, position bigint, state int, load bigint")
-    runs = find_runs(frame, "series", block_size, "state > 0", 2, max_step, {"load": F.sum})
+    blocks = frame.withColumn("block", F.floor(F.col("position") / block_size))
+    runs = find_runs(blocks, "series", "state > 0", 2, max_step, {"load": F.sum})
     assert_rows(runs, expected)
