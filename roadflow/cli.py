@@ -16,7 +16,7 @@ from roadflow.operators import serving
 from roadflow.operators.cleaning import cast_readings
 from roadflow.operators.overlay import VIRTUAL_SENSORS, Period
 from roadflow.plans.catalogue import all_queries
-from roadflow.schemas import AUDIT_LOG, FEED, QUARANTINE, READINGS
+from roadflow.schemas import AGGREGATES, AUDIT_LOG, FEED, QUARANTINE, READINGS, REGRESSION
 from roadflow.session import build_session
 from roadflow.sources.catalog import DEFAULT_DATABASE, Warehouse
 from roadflow.sources.csv import CHUNK_ROWS
@@ -54,6 +54,8 @@ _OPTIONS = {
     "--source": {"required": True, "help": "Parquet file or folder of readings"},
     "--feed": {"required": True, "help": "folder of Parquet files with arriving readings"},
     "--results": {"required": True, "help": "folder of the two result tables"},
+    "--aggregates-table": {"default": AGGREGATES.name, "help": "name of the statistics table"},
+    "--regression-table": {"default": REGRESSION.name, "help": "name of the trend table"},
     "--store": {"required": True, "help": "folder in which the job keeps its tables"},
     "--database": {"default": DEFAULT_DATABASE, "help": "database in Spark's catalog"},
     "--location": {"help": "folder of the database, if it has to be created"},
@@ -94,6 +96,8 @@ def _command(*options: str) -> Callable[[Command], Command]:
 
 _CSV = ("--multiline", "--same-header")
 _PERIOD = ("--start-date", "--months", "--min-value")
+_RESULTS = ("--results", "--aggregates-table", "--regression-table")
+_WAREHOUSE = ("--database", "--location")
 _SETTINGS = ("--window", "--threshold")
 
 
@@ -109,12 +113,10 @@ def prepare(spark: SparkSession, args: Arguments) -> None:
 @_command("--input", "--output", "--rows-per-file", *_CSV)
 def split(spark: SparkSession, args: Arguments) -> None:
     """Split CSV into headered chunk files and report the rows in each."""
-    report = preparation.split_csv(spark, args.input, args.output, args.rows_per_file, **_csv(args))
-    for chunk_file, row_count in report.toLocalIterator():
-        log.info("%s has %d rows", chunk_file, row_count)
+    preparation.split_csv(spark, args.input, args.output, args.rows_per_file, **_csv(args))
 
 
-@_command("--database", "--location")
+@_command(*_WAREHOUSE)
 def bootstrap(spark: SparkSession, args: Arguments) -> None:
     """Create the database and its four tables where they are missing."""
     Warehouse(spark, args.database, args.location).bootstrap()
@@ -127,21 +129,21 @@ def load_chunks(spark: SparkSession, args: Arguments) -> None:
     log.info("Loaded %d files", loaded)
 
 
-@_command("--source", "--results", *_SETTINGS, "--replace", "--gated")
+@_command("--source", *_RESULTS, *_SETTINGS, "--replace", "--gated")
 def window_metrics(spark: SparkSession, args: Arguments) -> None:
     """Publish statistics and a local trend for every sensor and window."""
-    results = metrics.ResultTables.in_folder(spark, args.results)
+    results = _results(spark, args)
     if args.gated:
-        audit_log = ParquetTable(spark, f"{args.results}/{AUDIT_LOG.name}", AUDIT_LOG)
+        audit_log = ParquetTable.under(spark, args.results, AUDIT_LOG)
         gated.GatedRun(results, audit_log, _settings(args)).run(_source(spark, args), args.replace)
     else:
         metrics.run_metrics_job(_source(spark, args), results, _settings(args), args.replace)
 
 
-@_command("--source", "--results", "--run-folder", *_SETTINGS)
+@_command("--source", *_RESULTS, "--run-folder", *_SETTINGS)
 def restartable_metrics(spark: SparkSession, args: Arguments) -> None:
     """Replace the published metrics in a run that resumes where it stopped."""
-    results = metrics.ResultTables.in_folder(spark, args.results)
+    results = _results(spark, args)
     run = metrics.RestartableRun(spark, results, args.run_folder)
     run.complete(_source(spark, args), _settings(args))
 
@@ -157,7 +159,7 @@ def database_metrics(spark: SparkSession, args: Arguments) -> None:
         metrics.run_database_job(spark, settings=_settings(args), replace=args.replace)
 
 
-@_command("--input", "--output", "--database", "--location", *_PERIOD, *_SETTINGS, "--replace", *_CSV)
+@_command("--input", "--output", *_WAREHOUSE, *_PERIOD, *_SETTINGS, "--replace", *_CSV)
 def export_to_results(spark: SparkSession, args: Arguments) -> None:
     """Run the whole chain from a raw CSV export, through chunk files, to audited results."""
     preparation.export_to_results(
@@ -172,29 +174,29 @@ def export_to_results(spark: SparkSession, args: Arguments) -> None:
     )
 
 
-@_command("--source", "--results", "--threshold")
+@_command("--source", *_RESULTS, "--threshold")
 def publish_by_day(spark: SparkSession, args: Arguments) -> None:
     """Publish hourly metrics for the sensor-days that pass the quality check."""
     gated.publish_by_sensor_day(
         _source(spark, args),
-        metrics.ResultTables.in_folder(spark, args.results),
-        ParquetTable(spark, f"{args.results}/{gated.SENSOR_DAY_AUDIT.name}", gated.SENSOR_DAY_AUDIT),
-        ParquetTable(spark, f"{args.results}/{QUARANTINE.name}", QUARANTINE),
+        _results(spark, args),
+        ParquetTable.under(spark, args.results, gated.SENSOR_DAY_AUDIT),
+        ParquetTable.under(spark, args.results, QUARANTINE),
         args.threshold,
     )
 
 
-@_command("--source", "--results", "--month", "--min-value", "--threshold")
+@_command("--source", *_RESULTS, "--month", "--min-value", "--threshold")
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Recompute one month of the published hourly results."""
-    results = metrics.ResultTables.in_folder(spark, args.results)
+    results = _results(spark, args)
     reruns.backfill_month(_source(spark, args), results, args.month, args.min_value, args.threshold)
 
 
-@_command("--results")
+@_command(*_RESULTS)
 def keep_latest(spark: SparkSession, args: Arguments) -> None:
     """Leave only the newest row of each sensor and window in the result tables."""
-    for table in metrics.ResultTables.in_folder(spark, args.results).tables:
+    for table in _results(spark, args).tables:
         reruns.keep_latest_rows(table)
 
 
@@ -210,7 +212,7 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
 @_command("--source", "--output")
 def quarantine(spark: SparkSession, args: Arguments) -> None:
     """Split readings into a clean table and a quarantine with reasons."""
-    tables = (ParquetTable(spark, f"{args.output}/{t.name}", t) for t in (READINGS, QUARANTINE))
+    tables = (ParquetTable.under(spark, args.output, spec) for spec in (READINGS, QUARANTINE))
     valid, invalid = history.split_valid_from_invalid(_source(spark, args), *tables)
     log.info("%d rows are valid and %d are not", valid, invalid)
 
@@ -236,12 +238,15 @@ def roll_up(spark: SparkSession, args: Arguments) -> None:
     history.TieredHistory(spark, args.store).roll_up(args.cutoff)
 
 
-@_command("--results", "--sensors", "--time-from", "--time-to")
+@_command(*_RESULTS, "--sensors", "--time-from", "--time-to")
 def dashboard(spark: SparkSession, args: Arguments) -> None:
     """Answer the dashboard's five panels from the published results."""
-    aggregates, regression = metrics.ResultTables.in_folder(spark, args.results).tables
-    charts = {"avg_cars_per_hour": aggregates, "slope_per_second": regression, "r2_score": regression}
-    for column, table in charts.items():
+    aggregates, regression = _results(spark, args).tables
+    for column, table in (
+        ("avg_cars_per_hour", aggregates),
+        ("slope_per_second", regression),
+        ("r2_score", regression),
+    ):
         months = table.read_months(args.time_from, args.time_to)
         print(column)
         _show(serving.time_series(months, column, args.sensors, args.time_from, args.time_to))
@@ -297,6 +302,11 @@ def _feed(spark: SparkSession, args: Arguments) -> DataFrame:
     return spark.read.schema(FEED.ddl).parquet(args.feed)
 
 
+def _results(spark: SparkSession, args: Arguments) -> metrics.ResultTables:
+    names = (args.aggregates_table, args.regression_table)
+    return metrics.ResultTables.in_folder(spark, args.results, *names)
+
+
 def _settings(args: Arguments) -> metrics.MetricSettings:
     return metrics.MetricSettings(args.window, args.threshold)
 

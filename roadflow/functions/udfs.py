@@ -19,7 +19,7 @@ def ship_with_tasks() -> None:
 
 
 def array_udf(function: Callable, returns: str) -> Callable[..., Column]:
-    """An Arrow-batched UDF that calls ``function`` with each row's array columns as NumPy arrays."""
+    """An Arrow-batched UDF that calls ``function`` with each row's columns as NumPy arrays."""
     ship_with_tasks()
     result_type = to_arrow_type(DataType.fromDDL(returns))
 

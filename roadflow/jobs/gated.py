@@ -119,12 +119,11 @@ def publish_by_sensor_day(
 
 def _checked_hours(readings: DataFrame) -> DataFrame:
     """Hourly moments together with the outcome of their day's check, from one scan."""
-    usable = is_valid()
     hours = (
         assign_windows(readings)
-        .select("*", *named(valid_x=F.when(usable, F.col("x")), valid_y=F.when(usable, F.col("value"))))
+        .withColumn("is_valid", is_valid())
         .groupBy(*WINDOW_KEY)
-        .agg(*moment_aggregates("valid_x", "valid_y"), *named(**quality.SOURCE_COUNTS))
+        .agg(*moment_aggregates(only="is_valid"), *named(**quality.SOURCE_COUNTS))
         .withColumn("utc_date", utc_date("window_start"))
     )
     day = f"OVER (PARTITION BY {', '.join(SENSOR_DAY)})"

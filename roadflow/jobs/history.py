@@ -30,7 +30,9 @@ CURRENT_READINGS = replace(
 )
 
 
-def split_valid_from_invalid(readings: DataFrame, clean: Table, quarantine: Table) -> tuple[int, int]:
+def split_valid_from_invalid(
+    readings: DataFrame, clean: Table, quarantine: Table
+) -> tuple[int, int]:
     """Fill both tables afresh, verify that no row went missing and return their row counts."""
     clean.write(valid_readings(readings), replace=True)
     quarantine.write(invalid_readings(readings), replace=True)
@@ -122,7 +124,7 @@ class TieredHistory:
     _CUTOFF_LABEL = "before-"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.raw = MonthlyTable(spark, f"{folder}/{READINGS.name}", READINGS)
+        self.raw = MonthlyTable.under(spark, folder, READINGS)
         self.summaries = HourlyResults(spark, folder)
 
     def cutoff(self) -> date | None:

@@ -62,7 +62,8 @@ class ChunkLoader:
         return len(taken)
 
     def _new_files(self, folder: str, max_files: int) -> list[tuple[str, str]]:
-        listing = [(uri.rpartition("/")[2], uri) for uri in read_lines(self.spark, folder).inputFiles()]
+        uris = read_lines(self.spark, folder).inputFiles()
+        listing = [(uri.rpartition("/")[2], uri) for uri in uris]
         present = literal_rows(self.spark, listing, LOADED_FILES.ddl)
         new = present.join(self.loaded_files.read(), "file_name", "left_anti")
         return new.orderBy("file_name").take(max_files)

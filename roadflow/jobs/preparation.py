@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Observation, SparkSession
 
 from roadflow.functions.expressions import named
 from roadflow.functions.validity import LIVE_MINIMUM
@@ -43,7 +43,7 @@ def prepare_export(
     ``read_options`` are those of :func:`roadflow.sources.csv.read_csv`.
     """
     if period.months != period.max_sensors:
-        log.warning("%d months do not match the %d virtual sensors", period.months, period.max_sensors)
+        log.warning("Got %d months for %d virtual sensors", period.months, period.max_sensors)
     read, kept = Observation(), Observation()
     per_sensor = {str(n): f"count_if(sensor_id = {n})" for n in range(1, period.max_sensors + 1)}
     cells = read_csv(spark, input_path, list(READING_COLUMNS), **read_options)
@@ -66,11 +66,12 @@ def split_csv(
     output_folder: str,
     rows_per_file: int = CHUNK_ROWS,
     **read_options: bool,
-) -> DataFrame:
-    """Rewrite CSV, cell for cell, as headered chunks. Returns the rows per written file."""
+) -> None:
+    """Rewrite CSV, cell for cell, as headered chunks, and log the rows in each written file."""
     write_csv(read_csv(spark, input_path, **read_options), output_folder, rows_per_file)
     written = read_chunks(spark, output_folder, read_options.get("multiline", False))
-    return written.groupBy("chunk_file").agg(*named(row_count="count(*)")).orderBy("chunk_file")
+    for chunk_file, rows in written.groupBy("chunk_file").count().toLocalIterator():
+        log.info("%s has %d rows", chunk_file, rows)
 
 
 def export_to_results(
@@ -90,7 +91,7 @@ def export_to_results(
     """
     spark = warehouse.spark
     warehouse.bootstrap()
-    if not replace and not warehouse.readings.read().isEmpty():
+    if not replace and warehouse.readings.read().take(1):
         raise ValueError(f"{warehouse.readings.name} already holds readings")
     prepare_export(spark, input_path, chunk_folder, period, min_value, **read_options)
     warehouse.readings.write(parse_cells(read_chunks(spark, chunk_folder)), replace)

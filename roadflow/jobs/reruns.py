@@ -9,10 +9,10 @@ from roadflow.functions.expressions import named
 from roadflow.functions.trend import TREND_THRESHOLD
 from roadflow.jobs.metrics import ResultTables
 from roadflow.operators.cleaning import valid_readings
-from roadflow.operators.metrics import window_metrics
+from roadflow.operators.metrics import stamped, window_metrics
 from roadflow.operators.overlay import Period, within_period
 from roadflow.schemas import WINDOW_KEY
-from roadflow.sources.parquet import MonthlyTable
+from roadflow.sources.parquet import MonthlyTable, gathered_by_month
 from roadflow.sources.workspace import materialize
 
 
@@ -32,7 +32,7 @@ def backfill_month(
     stamp = results.next_stamp()
     metrics = materialize(window_metrics(kept, threshold=threshold))
     for table in results.tables:
-        table.replace_month(month, metrics.withColumn("calculated_at", F.lit(stamp)))
+        table.replace_month(month, stamped(metrics, stamp))
     return stamp
 
 
@@ -42,7 +42,8 @@ def compare_runs(regression: DataFrame, old_run: datetime, new_run: datetime) ->
 
     def rows_of(stamp: datetime, prefix: str) -> DataFrame:
         renamed = {f"{prefix}_{short}": column for short, column in compared.items()}
-        return regression.where(F.col("calculated_at") == stamp).select(*WINDOW_KEY, *named(**renamed))
+        of_run = regression.where(F.col("calculated_at") == stamp)
+        return of_run.select(*WINDOW_KEY, *named(**renamed))
 
     change_kind = """CASE WHEN old_count IS NULL THEN 'added'
                           WHEN old_label != new_label THEN 'relabelled' ELSE 'revised' END"""
@@ -61,4 +62,5 @@ def compare_runs(regression: DataFrame, old_run: datetime, new_run: datetime) ->
 def keep_latest_rows(table: MonthlyTable) -> None:
     """Leave only the most recently calculated row of each sensor and window in a result table."""
     newest_first = Window.partitionBy(*WINDOW_KEY, "window_end").orderBy(F.desc("calculated_at"))
-    table.rewrite(table.read().withColumn("age", F.row_number().over(newest_first)).where("age = 1"))
+    latest = table.read().withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+    table.rewrite(gathered_by_month(latest, "window_start"))

@@ -33,17 +33,15 @@ def hourly_symptoms(readings: DataFrame) -> DataFrame:
     spread without the two extremes, and ``span`` their range. ``variety`` is near 1 when no value
     repeats. ``flow`` is the plain mean of all valid values.
     """
-    is_live = ~is_outage()
     # Each value sets one of 64 bits; distinct values would be expected to set this many.
     bits = "bit_count(bit_or(shiftleft(1L, hash(value) & 63)))"
     variety = f"least({bits} / (64 * (1 - pow(63 / 64, count(*)))), 1)"
-    live = named(live_x=F.when(is_live, F.col("x")), log_value=F.when(is_live, F.ln("value")))
     hours = (
         assign_windows(valid_readings(readings))
-        .select("*", *live)
+        .select("*", *named(is_live=~is_outage(), log_value="ln(value)"))
         .groupBy(*WINDOW_KEY)
         .agg(
-            *moment_aggregates("live_x", "log_value"),
+            *moment_aggregates("log_value", only="is_live"),
             *named(total="count(*)", flow="avg(value)", variety=variety),
         )
     )

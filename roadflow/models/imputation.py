@@ -120,7 +120,8 @@ def _with_profile(grid: DataFrame) -> DataFrame:
         .select("*", *calendar)
         .withColumn("any_day", F.expr(_mean_of_others("level", same_time)))
         .withColumn("same_kind", F.expr(_mean_of_others("level", f"{same_time}, is_weekend")))
-        .select(*grid.columns, "day", *named(profile="coalesce(same_kind, any_day, mean)", basis=basis))
+        .withColumn("profile", F.coalesce("same_kind", "any_day", "mean"))
+        .select(*grid.columns, "day", "profile", *named(basis=basis))
     )
 
 
@@ -128,14 +129,17 @@ def _day_adjustments(grid: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Per sensor-day, the day effect plus the offset, and how many similar sensors reported."""
     excess = "median(level - profile) FILTER (WHERE basis = 'same_kind_of_day')"
     days = materialize(grid.groupBy(_SENSOR_DAY).agg(*named(excess=excess)))
-    network = days.groupBy("day").agg(*named(network_sum="sum(excess)", network_count="count(excess)"))
+    network = days.groupBy("day").agg(
+        *named(network_sum="sum(excess)", network_count="count(excess)")
+    )
     similar = (
         neighbours.join(days.withColumnRenamed("sensor_id", "neighbour_id"), "neighbour_id")
         .groupBy(_SENSOR_DAY)
         .agg(*named(similar_sum="sum(excess)", similar_sensors="count(excess)"))
     )
     rest = "(network_sum - coalesce(excess, 0)) / (network_count - int(excess IS NOT NULL) + 1)"
-    day_effect = f"(similar_sum + {_NETWORK_WEIGHT} * {rest}) / (similar_sensors + {_NETWORK_WEIGHT})"
+    evidence = f"similar_sum + {_NETWORK_WEIGHT} * {rest}"
+    day_effect = f"({evidence}) / (similar_sensors + {_NETWORK_WEIGHT})"
     nearby = f"RANGE BETWEEN {_OFFSET_DAYS} PRECEDING AND {_OFFSET_DAYS} FOLLOWING"
     offset = _mean_of_others("own", f"PARTITION BY sensor_id ORDER BY day {nearby}", shrinkage=1)
     return (
@@ -144,5 +148,6 @@ def _day_adjustments(grid: DataFrame, neighbours: DataFrame) -> DataFrame:
         .fillna(0, ["network_sum", "similar_sum", "similar_sensors"])
         .withColumn("day_effect", F.expr(day_effect))
         .withColumn("own", F.expr("excess - day_effect"))
-        .select(*_SENSOR_DAY, "similar_sensors", *named(adjustment=f"day_effect + coalesce({offset}, 0)"))
+        .withColumn("adjustment", F.expr(f"day_effect + coalesce({offset}, 0)"))
+        .select(*_SENSOR_DAY, "similar_sensors", "adjustment")
     )

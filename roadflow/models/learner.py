@@ -1,5 +1,6 @@
 """Fitting an MLlib model, storing it, and scoring with what was stored."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from roadflow.schemas import WINDOW_KEY
 from roadflow.sources import files
 from roadflow.sources.workspace import cached
 
+_CASES_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class Learner:
@@ -33,7 +36,9 @@ class Learner:
 
         Cases are arranged by key first, so that the same ones always give the same model.
         """
-        partitions = int(cases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = math.ceil(cases.count() / _CASES_PER_TASK)
+        if not partitions:
+            return
         examples = (
             cases.select(*WINDOW_KEY, self._label(), self._feature_array().alias("features"))
             .repartition(partitions, *WINDOW_KEY)
@@ -41,15 +46,14 @@ class Learner:
             .select("label", array_to_vector(F.col("features")).alias("features"))
         )
         with cached(examples):
-            if examples.count():
-                self.make_estimator().fit(examples).save(model_path)
+            self.make_estimator().fit(examples).save(model_path)
 
     def score(self, cases: DataFrame, model_path: str) -> DataFrame:
         """Add the stored model's ``prediction``, which is null if no model was stored."""
         if not files.exists(cases.sparkSession, model_path):
             return cases.withColumn("prediction", F.lit(None))
-        model = self.model_type.load(model_path)
-        scored = model.transform(cases.withColumn("features", array_to_vector(self._feature_array())))
+        with_features = cases.withColumn("features", array_to_vector(self._feature_array()))
+        scored = self.model_type.load(model_path).transform(with_features)
         prediction = F.col("prediction")
         if self.classes:
             prediction = F.lit(list(self.classes))[prediction.cast("int")]

@@ -67,13 +67,13 @@ TREND_MODEL = Learner(
 
 def flow_cases(readings: DataFrame) -> DataFrame:
     """Each hour with live readings that directly follows another, with the flow model's inputs."""
-    without_highest = "(avg_cars_per_hour * records_count - max_cars_per_hour) / (records_count - 1)"
+    mean_of_rest = "(avg_cars_per_hour * records_count - max_cars_per_hour) / (records_count - 1)"
     hours = window_metrics(live_readings(readings)).select(
         *WINDOW_KEY,
         *named(
             actual_flow="avg_cars_per_hour",
             rise=f"slope_per_second * {HOUR} / avg_cars_per_hour",
-            spike=f"if(records_count > 2, ln({without_highest} / avg_cars_per_hour), 0)",
+            spike=f"if(records_count > 2, ln({mean_of_rest} / avg_cars_per_hour), 0)",
         ),
     )
     last_hour = named(

@@ -76,9 +76,9 @@ def _with_roles(members: DataFrame, min_shared: int) -> DataFrame:
     sensor = "PARTITION BY sensor_id"
     largest_clique = f"max(if(weight >= {min_shared}, struct(size, cohort), NULL)) OVER ({sensor})"
     weight_so_far = f"sum(if(cohort = home, 0, weight)) OVER ({sensor} ORDER BY size DESC, cohort)"
-    return members.withColumn("home", F.expr(f"coalesce(({largest_clique}).cohort, '')")).withColumn(
-        "is_searched", F.expr(f"cohort != home AND {weight_so_far} >= {min_shared}")
-    )
+    home = F.expr(f"coalesce(({largest_clique}).cohort, '')")
+    is_searched = F.expr(f"cohort != home AND {weight_so_far} >= {min_shared}")
+    return members.withColumn("home", home).withColumn("is_searched", is_searched)
 
 
 def _links_outside_home(members: DataFrame, min_shared: int) -> DataFrame:

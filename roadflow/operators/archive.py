@@ -28,7 +28,8 @@ def daily_volume(readings: DataFrame, max_hold: int = 30 * MINUTE) -> DataFrame:
         }
 
     step = "lead(second) OVER (PARTITION BY sensor_id, day ORDER BY second) - second"
-    inside = totals(f"CASE WHEN step <= {max_hold} THEN step WHEN step > 0 THEN 1 ELSE 0 END", "rate")
+    held = f"CASE WHEN step IS NULL THEN 0 WHEN step <= {max_hold} THEN step ELSE 1 END"
+    inside = totals(held, "rate")
     days = (
         valid_readings(readings)
         .groupBy("sensor_id", *named(second="unix_seconds(measured_at)"))

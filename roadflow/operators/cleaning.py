@@ -26,7 +26,7 @@ def require_columns(rows: DataFrame, columns: Sequence[str] = tuple(READING_COLU
 
 def require_sensors(readings: DataFrame) -> DataFrame:
     """Return ``readings`` if any has a sensor. The search stops at the first one it finds."""
-    if readings.where("sensor_id IS NOT NULL").isEmpty():
+    if not readings.select("sensor_id").where("sensor_id IS NOT NULL").take(1):
         raise NoSensorsError("The source has no sensor")
     return readings
 

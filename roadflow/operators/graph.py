@@ -23,13 +23,14 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
     smallest = _smallest_neighbour(links).withColumnRenamed("node", "root")
-    return links.join(smallest, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root")
+    joined = links.join(smallest, "root", "left")
+    return joined.selectExpr("node", "coalesce(smallest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours over to the smallest of them."""
     joined = links.join(_smallest_neighbour(links), "node")
-    return joined.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    return joined.select(*named(node="if(root = smallest, node, root)", root="smallest")).distinct()
 
 
 def _smallest_neighbour(links: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.clock import DAY, HOUR, MICROS, MINUTE, window_number
 from roadflow.functions.expressions import named
-from roadflow.functions.validity import LIVE_MINIMUM, is_outage, is_valid
+from roadflow.functions.validity import LIVE_MINIMUM, is_valid
 from roadflow.operators.cleaning import require_sensors, valid_readings
 from roadflow.operators.ordering import running_maximum, values_at_ranks
 from roadflow.operators.runs import find_runs

@@ -60,14 +60,18 @@ def describe_windows(
     )
 
 
+def stamped(metrics: DataFrame, calculated_at: datetime) -> DataFrame:
+    return metrics.withColumn("calculated_at", F.lit(calculated_at))
+
+
 def aggregates_table(metrics: DataFrame, calculated_at: datetime) -> DataFrame:
     """The rows of ``traffic_window_aggregates``."""
-    return metrics.withColumn("calculated_at", F.lit(calculated_at)).select(*AGGREGATES.columns)
+    return stamped(metrics, calculated_at).select(*AGGREGATES.columns)
 
 
 def regression_table(metrics: DataFrame, calculated_at: datetime) -> DataFrame:
     """The rows of ``traffic_local_regression``."""
-    return metrics.withColumn("calculated_at", F.lit(calculated_at)).select(*REGRESSION.columns)
+    return stamped(metrics, calculated_at).select(*REGRESSION.columns)
 
 
 def join_result_tables(aggregates: DataFrame, regression: DataFrame) -> DataFrame:

@@ -37,8 +37,11 @@ def assign_windows(readings: DataFrame, window_seconds: int = HOUR) -> DataFrame
     )
 
 
-def moment_aggregates(x: str = "x", y: str = "value") -> list[Column]:
-    """The moments of a group's points. A row is skipped if both ``x`` and ``y`` are null."""
+def moment_aggregates(y: str = "value", only: str | None = None) -> list[Column]:
+    """The moments of a group's points, or of ``only`` those that meet an SQL condition."""
+    x = "x"
+    if only:
+        x, y = (f"if({only}, {axis}, NULL)" for axis in (x, y))
     return named(
         records_count=f"count({y})",
         mean_x=f"avg({x})",

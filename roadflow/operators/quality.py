@@ -46,7 +46,10 @@ def check_source(counts: DataFrame) -> DataFrame:
 def check_results_written(aggregates: DataFrame, regression: DataFrame) -> DataFrame:
     """Fails if either result table has no row."""
     rows = aggregates.selectExpr("true AS is_aggregate").union(regression.selectExpr("false"))
-    counts = {"aggregates": "count_if(is_aggregate)", "regression_rows": "count_if(NOT is_aggregate)"}
+    counts = {
+        "aggregates": "count_if(is_aggregate)",
+        "regression_rows": "count_if(NOT is_aggregate)",
+    }
     passes = "aggregates > 0 AND regression_rows > 0"
     return rows.agg(*named(**counts)).select(*_outcome(RESULTS_WRITTEN, passes, _pairs(*counts)))
 

@@ -34,7 +34,10 @@ def rolling_regression(readings: DataFrame, frame_seconds: int = HOUR) -> DataFr
     x, y = "double(second - first_second)", "(mean - first_mean)"
     terms = {"n": "1", "sum_x": x, "sum_y": y, "sum_xx": f"{x} * {x}", "sum_xy": f"{x} * {y}"}
     tails = {name: f"sum(if({is_own}, 0, copies * {term})) {tail}" for name, term in terms.items()}
-    frames = {name: f"sum(copies * {term}) {head} + coalesce({name}, 0)" for name, term in terms.items()}
+    frames = {
+        name: F.expr(f"coalesce({name}, 0) + sum(copies * {term}) {head}")
+        for name, term in terms.items()
+    }
     slope = "coalesce(try_divide(n * sum_xy - sum_x * sum_y, n * sum_xx - sum_x * sum_x), 0D)"
     return (
         seconds.withColumn("block", F.expr(f"explode(array({own_block}, {own_block} + 1))"))
@@ -49,7 +52,7 @@ def rolling_regression(readings: DataFrame, frame_seconds: int = HOUR) -> DataFr
         )
         .select("*", *named(**tails))
         .where(is_own)
-        .withColumns({name: F.expr(formula) for name, formula in frames.items()})
+        .withColumns(frames)
         .select(
             "sensor_id",
             *named(

@@ -82,7 +82,8 @@ def _fit_batch(hours: pa.ListArray, refits: int) -> pa.StructArray:
     limit = np.maximum(LIMIT_IN_MEDIANS * median, MIN_LIMIT)[hour]
     slope = plain_slope
     for _ in range(refits):
-        slope, intercept, misses = fit(np.where(is_sloped[hour], limit / np.maximum(misses, limit), 1))
+        weights = np.where(is_sloped[hour], limit / np.maximum(misses, limit), 1.0)
+        slope, intercept, misses = fit(weights)
     return pa.StructArray.from_arrays([sizes, plain_slope, slope, intercept], _FIT_COLUMNS)
 
 
@@ -115,7 +116,8 @@ def _fit_distributed(points: DataFrame, refits: int) -> DataFrame:
     covariance = f"({mean('dx * r')} - {mean('dx')} * {mean('r')})"
     tilt = f"try_divide({covariance}, {mean('dx * dx')} - {mean('dx')} * {mean('dx')})"
     lift = f"{mean('r')} - {tilt} * (mean_x + {mean('dx')})"
-    weighted = named(dx="x - mean_x", r=residual, weight=f"limit / greatest(abs({residual}), limit)")
+    weight = f"limit / greatest(abs({residual}), limit)"
+    weighted = named(dx="x - mean_x", r=residual, weight=weight)
     moved = {
         "robust_slope": F.expr("robust_slope + if(is_sloped, tilt, 0)"),
         "robust_intercept": F.expr("robust_intercept + if(is_sloped, lift, 0)"),

@@ -35,11 +35,11 @@ def weekly_profile(hours: DataFrame) -> DataFrame:
             *named(
                 hours_count="count(*)",
                 avg_flow="avg(flow)",
-                quantiles="sort_array(percentile(flow, array(0.15, 0.5, 0.85)))",
+                flows="sort_array(percentile(flow, array(0.15, 0.5, 0.85)))",
             )
         )
-        .select("*", *named(p15_flow="quantiles[0]", median_flow="quantiles[1]", p85_flow="quantiles[2]"))
-        .drop("quantiles")
+        .select("*", *named(p15_flow="flows[0]", median_flow="flows[1]", p85_flow="flows[2]"))
+        .drop("flows")
     )
 
 
@@ -192,8 +192,10 @@ def network_index(hours: DataFrame, iterations: int = 10) -> DataFrame:
     per_day = named(sensors="count(*)", day_effect="avg(log_flow - sensor_effect)")
 
     def refit(with_day_effect: DataFrame) -> DataFrame:
-        return with_day_effect.withColumn("sensor_effect", sensor_effect).groupBy("utc_date").agg(*per_day)
+        with_both = with_day_effect.withColumn("sensor_effect", sensor_effect)
+        return with_both.groupBy("utc_date").agg(*per_day)
 
+    # The later joins imply this filter; stating it lets all passes share one shuffle.
     effects = refit(days.where("utc_date IS NOT NULL").withColumn("day_effect", F.lit(0.0)))
     for _ in range(iterations - 1):
         effects = refit(days.join(F.broadcast(effects.drop("sensors")), "utc_date"))

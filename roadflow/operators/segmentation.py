@@ -1,58 +1,97 @@
-"""Cutting series where their behaviour changes. ``hours`` comes from :func:`series.hourly_flow`.
+"""Cutting series where their behaviour changes. ``hours`` comes from :func:`series.hourly_flow`."""
 
-Where the first cut falls depends on the whole series, so Spark reduces each series to a compact
-array and cuts many of them side by side. The calendar, not the volume of readings, bounds these
-arrays: ten years without one missing hour take 700 kB, and their working days 21 kB.
-"""
-
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import HOUR, is_weekend, seconds_after, window_number
+from roadflow.functions.clock import HOUR, is_weekend, window_number
 from roadflow.functions.expressions import named
-from roadflow.functions.udfs import array_udf, collect_in_order
-from roadflow.operators.series import complete_days
+from roadflow.functions.udfs import array_udf
+from roadflow.operators.runs import find_hourly_runs, first_value, last_value
+from roadflow.operators.series import HOURS_PER_WEEK, complete_days
+from roadflow.sources.workspace import materialize
 
 # Distances that differ by no more than this count as equal.
 _TIE = 1e-9
 
-_CHORDS_TYPE = (
-    "array<struct<first int, last int, first_flow double, last_flow double, max_deviation double>>"
-)
+_CHORD = ["sensor_id", "first", "last", "first_flow", "last_flow"]
+_CHORDS_TYPE = """array<struct<
+    first bigint, last bigint, first_flow double, last_flow double, max_deviation double>>"""
 _LEVELS_TYPE = "array<struct<first_day int, last_day int, days_count bigint, typical_flow double>>"
 
 
-def straight_segments(hours: DataFrame, tolerance: float = 36.0) -> DataFrame:
+def straight_segments(
+    hours: DataFrame, tolerance: float = 36.0, max_collected: int = 100_000
+) -> DataFrame:
     """Describe each unbroken series of hours by chords that miss no hour by over ``tolerance``.
 
     As in the Douglas-Peucker method, a chord that misses by more is split at its farthest hour.
+    Up to ``max_collected`` hours are split within one task. Longer series are first split by
+    joins and aggregations until their parts are that short.
     """
-    chords = array_udf(partial(_chords, tolerance=tolerance), _CHORDS_TYPE)
-    place = F.expr("row_number() OVER (PARTITION BY sensor_id ORDER BY window_start)")
-    return (
-        hours.withColumn("series", window_number("window_start") - place)
-        .groupBy("sensor_id", "series")
-        .agg(*named(start="min(window_start)", flows=collect_in_order("flow", "window_start")))
-        .where("size(flows) >= 2")
-        .select("sensor_id", "start", F.inline(chords("flows")))
-        .select(
-            "sensor_id",
-            *named(
-                first_hour=seconds_after("start", f"first * {HOUR}L"),
-                last_hour=seconds_after("start", f"last * {HOUR}L"),
-            ),
-            "first_flow",
-            "last_flow",
-            "max_deviation",
+    hours = materialize(hours.withColumn("hour", window_number("window_start")))
+    long_lived = hours.groupBy("sensor_id").count().where(f"count > {max_collected}")
+    if long_lived.isEmpty():
+        chords = _split_in_tasks(hours, ["sensor_id"], tolerance)
+    else:
+        short, long = (hours.join(long_lived, "sensor_id", how) for how in ("anti", "semi"))
+        chords = _split_in_tasks(short, ["sensor_id"], tolerance).unionByName(
+            _split_long_series(long, tolerance, max_collected)
         )
+    ends = {f"{end}_hour": f"timestamp_seconds({end} * {HOUR})" for end in ("first", "last")}
+    return chords.select("sensor_id", *named(**ends), "first_flow", "last_flow", "max_deviation")
+
+
+def _split_long_series(hours: DataFrame, tolerance: float, max_collected: int) -> DataFrame:
+    carry = {"first_flow": first_value, "last_flow": last_value}
+    flows = hours.select("*", *named(first_flow="flow", last_flow="flow"))
+    ends = {"first": window_number("run_start"), "last": window_number("run_end") - 1}
+    chords = materialize(find_hourly_runs(flows, "true", carry).withColumns(ends).select(_CHORD))
+
+    is_long, must_split = f"last - first >= {max_collected}", f"max_deviation > {tolerance + _TIE}D"
+    halves = "stack(2, first, cut, first_flow, cut_flow, cut, last, cut_flow, last_flow)"
+    short, final = [chords.where(f"NOT {is_long}")], []
+    while not chords.where(is_long).isEmpty():
+        judged = materialize(_farthest_hours(_hours_under(chords.where(is_long), hours)))
+        chords = judged.where(must_split).selectExpr("sensor_id", halves).toDF(*_CHORD)
+        final.append(judged.where(f"NOT {must_split}").drop("cut", "cut_flow"))
+        short.append(chords.where(f"NOT {is_long}"))
+    rest = _hours_under(reduce(DataFrame.union, short), hours)
+    return reduce(DataFrame.unionByName, final, _split_in_tasks(rest, _CHORD, tolerance))
+
+
+def _hours_under(chords: DataFrame, hours: DataFrame) -> DataFrame:
+    """Join chords to the hours that they span, week by week so that no key is large."""
+    weeks = f"sequence(floor(first / {HOURS_PER_WEEK}), floor(last / {HOURS_PER_WEEK}))"
+    by_week = hours.withColumn("week", F.expr(f"floor(hour / {HOURS_PER_WEEK})"))
+    spans = chords.withColumn("week", F.expr(f"explode({weeks})"))
+    return by_week.join(spans, ["sensor_id", "week"]).where("hour BETWEEN first AND last")
+
+
+def _farthest_hours(points: DataFrame) -> DataFrame:
+    on_chord = "first_flow + (last_flow - first_flow) / (last - first) * (hour - first)"
+    misses = points.withColumn("miss", F.expr(f"if(hour < last, abs(flow - ({on_chord})), 0)"))
+    worst = misses.groupBy(_CHORD).agg(*named(max_deviation="max(miss)"))
+    return (
+        misses.join(materialize(worst), _CHORD)
+        .where(f"miss >= max_deviation - {_TIE}")
+        .groupBy(worst.columns)
+        .agg(*named(cut="min(hour)", cut_flow="min_by(flow, hour)"))
     )
 
 
-def _chords(flows: np.ndarray, tolerance: float) -> list[tuple]:
-    final, pending = [], [(0, len(flows) - 1)]
+def _split_in_tasks(hours: DataFrame, group: list[str], tolerance: float) -> DataFrame:
+    chords = array_udf(partial(_chords, tolerance=tolerance), _CHORDS_TYPE)
+    series = hours.groupBy(group).agg(*named(points="sort_array(collect_list(struct(hour, flow)))"))
+    return series.select("sensor_id", F.inline(chords("points.hour", "points.flow")))
+
+
+def _chords(hours: np.ndarray, flows: np.ndarray, tolerance: float) -> list[tuple]:
+    breaks = np.flatnonzero(np.diff(hours) > 1)
+    unbroken = zip([0, *(breaks + 1)], [*breaks, len(hours) - 1])
+    final, pending = [], [(first, last) for first, last in unbroken if first < last]
     while pending:
         first, last = pending.pop()
         rise = (flows[last] - flows[first]) / (last - first)
@@ -62,7 +101,7 @@ def _chords(flows: np.ndarray, tolerance: float) -> list[tuple]:
             cut = first + 1 + int((misses >= worst - _TIE).argmax())
             pending += [(first, cut), (cut, last)]
         else:
-            final.append((first, last, flows[first], flows[last], worst))
+            final.append((hours[first], hours[last], flows[first], flows[last], worst))
     return final
 
 
@@ -71,6 +110,8 @@ def level_segments(hours: DataFrame, min_days: int = 3, min_gain: float = 0.05)
 
     Binary segmentation of the log daily flow: a stretch is cut where that lowers the squared
     deviations most, if it lowers them by over ``min_gain`` and leaves ``min_days`` on each side.
+    Spark reduces a sensor to one number per working day, some 2 kB a year however many readings
+    it sends, and cuts the sensors side by side.
     """
     levels = array_udf(partial(_levels, min_days=min_days, min_gain=min_gain), _LEVELS_TYPE)
     return (

@@ -44,10 +44,10 @@ def in_blocks(hours: DataFrame, reach: int) -> DataFrame:
     and ``is_own`` is false for the rows that a block borrows from the one before.
     """
     length = 4 * max(reach, HOURS_PER_WEEK)
-    own = f"floor(hour / {length})"
+    own, last = f"floor(hour / {length})", f"floor((hour + {reach}) / {length})"
     return (
         hours.withColumn("hour", window_number("window_start"))
-        .withColumn("block", F.expr(f"explode(sequence({own}, floor((hour + {reach}) / {length})))"))
+        .withColumn("block", F.expr(f"explode(sequence({own}, {last}))"))
         .withColumn("is_own", F.expr(f"block = {own}"))
     )
 
@@ -59,7 +59,7 @@ def look_back(hours: DataFrame, reach: int, **formulas: str) -> DataFrame:
 
 
 def hours_earlier(column: str, hours: int) -> str:
-    """For :func:`look_back`: ``column`` exactly so many hours ago, or null if that hour is empty."""
+    """For :func:`look_back`: ``column`` exactly so many hours ago, null if that hour is empty."""
     return f"first({column}) {over_hours(hours, hours)}"
 
 

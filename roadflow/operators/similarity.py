@@ -61,7 +61,8 @@ def nearest_sensors(shapes: DataFrame, count: int = 5, cell_size: int = 256) ->
     )
     nearest = _first(found, count + 1, ["visitor"], ["distance", "neighbour_id"]).drop("place")
     stand_ins = shapes.groupBy("shape").agg(*named(visitor="min(sensor_id)"))
-    others = shapes.join(stand_ins, "shape").join(nearest, "visitor").where("neighbour_id != sensor_id")
+    candidates = shapes.join(stand_ins, "shape").join(nearest, "visitor")
+    others = candidates.where("neighbour_id != sensor_id")
     ranked = _first(others, count, ["sensor_id"], ["distance", "neighbour_id"])
     return ranked.select("sensor_id", "place", "neighbour_id", "distance")
 

@@ -145,7 +145,9 @@ def steepest_windows(
         .withColumn("utc_date", utc_date("window_start"))
         .withColumn("place", F.row_number().over(steepest_first))
         .where(f"place <= {per_day}")
-        .select("utc_date", "trend_label", "place", *WINDOW_KEY, "records_count", "slope_per_second")
+        .select(
+            "utc_date", "trend_label", "place", *WINDOW_KEY, "records_count", "slope_per_second"
+        )
     )
 
 
@@ -208,12 +210,11 @@ def forecast_backtest(hourly_metrics: DataFrame) -> DataFrame:
 
 def outage_effect(readings: DataFrame, threshold: float = TREND_THRESHOLD) -> DataFrame:
     """For each hour with an outage reading, its mean and trend with and without such readings."""
-    is_live = ~is_outage()
     hours = (
         assign_windows(valid_readings(readings))
-        .select("*", *named(live_x=F.when(is_live, F.col("x")), live_y=F.when(is_live, F.col("value"))))
+        .withColumn("is_live", ~is_outage())
         .groupBy(*WINDOW_KEY)
-        .agg(*moment_aggregates(), F.struct(*moment_aggregates("live_x", "live_y")).alias("live"))
+        .agg(*moment_aggregates(), F.struct(*moment_aggregates(only="is_live")).alias("live"))
         .where("live.records_count < records_count")
     )
     label = trend_label("slope_per_second", threshold)

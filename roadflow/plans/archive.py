@@ -26,7 +26,8 @@ DAILY_VEHICLE_VOLUME_SQL = f"""
     pieces AS (
         SELECT *, least(until, (day + 1) * 86400) - greatest(t, day * 86400) AS held
         FROM (SELECT *, floor(t / 86400)::BIGINT + unnest([0, 1]) AS day FROM holds))
-    SELECT sensor_id, DATE '1970-01-01' + day::INT AS utc_date, sum(held)::BIGINT AS covered_seconds,
+    SELECT sensor_id, DATE '1970-01-01' + day::INT AS utc_date,
+           sum(held)::BIGINT AS covered_seconds,
            sum(if(rate < 1, held, 0))::BIGINT AS outage_seconds, sum(rate * held / 3600) AS vehicles
     FROM pieces WHERE held > 0 GROUP BY ALL"""
 
@@ -47,7 +48,8 @@ CHART_DOWNSAMPLE_SQL = f"WITH {HISTORY}" + " UNION ALL ".join(
     f"""
     SELECT sensor_id, time_bucket(INTERVAL 6 HOUR, measured_at) AS bucket_start,
            '{role}' AS point_role, measured_at, value
-    FROM valid QUALIFY row_number() OVER (PARTITION BY sensor_id, bucket_start ORDER BY {order}) = 1"""
+    FROM valid
+    QUALIFY row_number() OVER (PARTITION BY sensor_id, bucket_start ORDER BY {order}) = 1"""
     for role, order in _POINT_ORDERS.items()
 )
 
@@ -94,6 +96,6 @@ def approx_network_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored(rows: DataFrame, spec: TableSpec) -> DataFrame:
     spark = rows.sparkSession
-    table = ParquetTable(spark, f"{scratch_folder(spark, 'sketches')}/{spec.name}", spec)
+    table = ParquetTable.under(spark, scratch_folder(spark, "sketches"), spec)
     table.write(rows)
     return table.read()

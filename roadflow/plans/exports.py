@@ -199,9 +199,9 @@ def export_to_results_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly trends published by the whole chain from raw CSV to audited result tables."""
     folder = scratch_folder(spark, "chain")
     warehouse = Warehouse(spark, f"traffic_{uuid.uuid4().hex}", f"{folder}/warehouse")
-    export = _export_as_csv(spark, data_dir)
+    export, chunks = _export_as_csv(spark, data_dir), f"{folder}/chunks"
     try:
-        preparation.export_to_results(export, f"{folder}/chunks", warehouse, PERIOD, **_READ_OPTIONS)
+        preparation.export_to_results(export, chunks, warehouse, PERIOD, **_READ_OPTIONS)
     except CheckFailedError as failure:
         log.warning("Nothing was published: %s", failure)
     return ResultTables(warehouse.aggregates, warehouse.regression).read().select(*_CHAIN_COLUMNS)
@@ -239,7 +239,8 @@ def month_overlay_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 MONTH_OVERLAY_COMPARISON_SQL = f"""
     WITH {shared_sql.HOURLY_FLOW}
     SELECT sensor_id,
-           TIMESTAMP '2022-09-01' + (window_start - date_trunc('month', window_start)) AS shared_hour,
+           TIMESTAMP '2022-09-01' + (window_start - date_trunc('month', window_start))
+               AS shared_hour,
            max(flow) FILTER (month(window_start) = 9) AS avg_month_1,
            max(flow) FILTER (month(window_start) = 10) AS avg_month_2,
            max(flow) FILTER (month(window_start) = 11) AS avg_month_3,

@@ -105,7 +105,8 @@ SENSOR_ALIAS_GROUPS_SQL = f"""
     WITH RECURSIVE {HISTORY},
     live AS (SELECT DISTINCT * FROM valid WHERE value >= 1),
     links AS (
-        SELECT a.sensor_id, b.sensor_id AS partner FROM live a JOIN live b USING (measured_at, value)
+        SELECT a.sensor_id, b.sensor_id AS partner
+        FROM live a JOIN live b USING (measured_at, value)
         WHERE a.sensor_id != b.sensor_id GROUP BY ALL HAVING count(*) >= 20),
     reached AS (
         SELECT DISTINCT sensor_id, sensor_id AS other FROM live

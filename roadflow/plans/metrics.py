@@ -10,6 +10,7 @@ from roadflow.operators import cleaning, metrics, moments, serving
 from roadflow.plans.shared_sql import HISTORY, HISTORY_METRICS, METRIC_COLUMNS
 from roadflow.schemas import WINDOW_KEY
 from roadflow.sources import dataset
+from roadflow.sources.table import Table
 from roadflow.sources.workspace import scratch_folder
 
 
@@ -43,13 +44,12 @@ def metrics_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     RestartableRun(spark, results, f"{folder}/run-1").complete(history)
     RestartableRun(spark, results, f"{folder}/run-2").complete(history)
 
-    aggregates, regression = (
-        table.read().selectExpr(
-            f"'{table.spec.name}' AS table_name", *WINDOW_KEY, "records_count", f"{measure} AS measure"
-        )
-        for table, measure in zip(results.tables, ("avg_cars_per_hour", "slope_per_second"))
-    )
-    return aggregates.union(regression)
+    def stored(table: Table, measure: str) -> DataFrame:
+        name = f"'{table.spec.name}' AS table_name"
+        return table.read().selectExpr(name, *WINDOW_KEY, "records_count", f"{measure} AS measure")
+
+    means = stored(results.aggregates, "avg_cars_per_hour")
+    return means.union(stored(results.regression, "slope_per_second"))
 
 
 METRICS_JOB_RESTART_SQL = f"""

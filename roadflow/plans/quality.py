@@ -22,7 +22,8 @@ _CHECKS = """
     counts AS (
         SELECT count(*) AS total, count(*) FILTER (value < 0) AS negative,
                count(*) FILTER (measured_at IS NULL) AS undated,
-               (SELECT count(DISTINCT (sensor_id, date_trunc('hour', measured_at))) FROM valid) AS hours
+               (SELECT count(DISTINCT (sensor_id, date_trunc('hour', measured_at)))
+                FROM valid) AS hours
         FROM readings),
     checks AS (
         SELECT 1 AS step, 'source_data_exists' AS check_name,
@@ -31,7 +32,8 @@ _CHECKS = """
         FROM counts
         UNION ALL
         SELECT 2, 'source_data_quality', if(negative + undated = 0, 'success', 'failed'),
-               format('total_rows={}, negative_values={}, null_timestamps={}', total, negative, undated)
+               format('total_rows={}, negative_values={}, null_timestamps={}',
+                      total, negative, undated)
         FROM counts
         UNION ALL
         SELECT 3, 'spark_results_written', if(hours > 0, 'success', 'failed'),
@@ -100,7 +102,7 @@ def gated_run_dirty_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit rows of a guarded run over the uncleaned archive, and how much it published."""
     folder = scratch_folder(spark, "gated")
     results = ResultTables.in_folder(spark, folder)
-    run = gated.GatedRun(results, ParquetTable(spark, f"{folder}/{AUDIT_LOG.name}", AUDIT_LOG))
+    run = gated.GatedRun(results, ParquetTable.under(spark, folder, AUDIT_LOG))
     checks = _checks_of(run, dataset.history(spark, data_dir))
     published = sum(table.read().count() for table in results.tables)
     return checks.withColumn("published_rows", F.lit(published).cast("bigint"))
@@ -113,7 +115,7 @@ GATED_RUN_DIRTY_SOURCE_SQL = f"""
 
 
 def _stored_audit_log(spark: SparkSession, data_dir: str) -> ParquetTable:
-    stored = ParquetTable(spark, f"{scratch_folder(spark, 'audit')}/{AUDIT_LOG.name}", AUDIT_LOG)
+    stored = ParquetTable.under(spark, scratch_folder(spark, "audit"), AUDIT_LOG)
     stored.write(dataset.audit_log(spark, data_dir))
     return stored
 
@@ -130,8 +132,8 @@ def sensor_day_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor-day's check, and how many of its hours were published."""
     folder = scratch_folder(spark, "sensor-days")
     results = ResultTables.in_folder(spark, folder)
-    checks = ParquetTable(spark, f"{folder}/checks", gated.SENSOR_DAY_AUDIT)
-    quarantine = ParquetTable(spark, f"{folder}/quarantine", QUARANTINE)
+    checks = ParquetTable.under(spark, folder, gated.SENSOR_DAY_AUDIT)
+    quarantine = ParquetTable.under(spark, folder, QUARANTINE)
     gated.publish_by_sensor_day(dataset.history(spark, data_dir), results, checks, quarantine)
 
     published = (

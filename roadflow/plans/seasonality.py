@@ -32,8 +32,10 @@ def seasonal_anomaly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SEASONAL_ANOMALY_HOURS_SQL = f"""
     WITH {HOURLY_FLOW},
-    slotted AS (SELECT *, (sensor_id, hour(window_start), isodow(window_start) > 5) AS slot FROM hourly),
-    usual AS (SELECT slot, median(flow) AS usual_flow FROM slotted GROUP BY slot HAVING count(*) >= 5)
+    slotted AS (
+        SELECT *, (sensor_id, hour(window_start), isodow(window_start) > 5) AS slot FROM hourly),
+    usual AS (
+        SELECT slot, median(flow) AS usual_flow FROM slotted GROUP BY slot HAVING count(*) >= 5)
     SELECT sensor_id, window_start, flow AS avg_cars_per_hour, usual_flow,
            median(abs(flow - usual_flow)) OVER (PARTITION BY slot) AS mad,
            if(flow > usual_flow, 'high', 'low') AS direction
@@ -155,10 +157,13 @@ APPROX_SIMILAR_SENSORS_SQL = f"""
     WITH {HOURLY_FLOW},
     shapes AS (
         SELECT sensor_id, hour, flow / avg(flow) OVER sensor AS share
-        FROM (SELECT sensor_id, hour(window_start) AS hour, avg(flow) AS flow FROM hourly GROUP BY ALL)
+        FROM (
+            SELECT sensor_id, hour(window_start) AS hour, avg(flow) AS flow
+            FROM hourly GROUP BY ALL)
         WINDOW sensor AS (PARTITION BY sensor_id) QUALIFY count(*) OVER sensor = 24),
     distances AS (
-        SELECT a.sensor_id, b.sensor_id AS neighbour_id, sqrt(sum((a.share - b.share) ^ 2)) AS distance
+        SELECT a.sensor_id, b.sensor_id AS neighbour_id,
+               sqrt(sum((a.share - b.share) ^ 2)) AS distance
         FROM shapes a JOIN shapes b ON a.hour = b.hour AND a.sensor_id != b.sensor_id GROUP BY ALL)
     SELECT sensor_id,
            row_number() OVER (

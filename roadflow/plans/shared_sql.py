@@ -1,10 +1,10 @@
 """Common table expressions, in DuckDB's dialect, from which the queries' SQL is put together."""
 
+from roadflow.schemas import METRICS, READING_COLUMNS
+
 IS_VALID = "sensor_id IS NOT NULL AND measured_at IS NOT NULL AND isfinite(value) AND value >= 0"
 
-METRIC_COLUMNS = """sensor_id, window_start, window_end, records_count, avg_cars_per_hour,
-    min_cars_per_hour, max_cars_per_hour, stddev_cars_per_hour, slope_per_second, intercept,
-    r2_score, trend_label"""
+METRIC_COLUMNS = ", ".join(METRICS.columns)
 
 
 def utc(time: str) -> str:
@@ -53,11 +53,11 @@ def metrics(
             GROUP BY sensor_id, window_start, window_seconds))"""
 
 
-def parsed(sensor_id: str, measured_at: str, value: str) -> str:
-    """Three text cells as typed columns, null where a cell does not have the expected form."""
+def parsed(*cells: str) -> str:
+    """The three text cells of a reading as typed columns, null where a cell is malformed."""
     time = r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
     number = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
-    sensor_id, measured_at, value = (f"trim({cell}, ' ')" for cell in (sensor_id, measured_at, value))
+    sensor_id, measured_at, value = (f"trim({cell}, ' ')" for cell in cells)
     return f"""
         CASE WHEN regexp_full_match({sensor_id}, '[0-9]+')
              THEN try_cast({sensor_id} AS UINTEGER)::BIGINT END AS sensor_id,
@@ -79,14 +79,15 @@ HOURLY_FLOW = f"""
                avg(value) AS flow, count(*) AS records_count
         FROM measurements_history WHERE {IS_VALID} AND value >= 1 GROUP BY ALL)"""
 
-EXPORT = f"exported AS (SELECT {parsed('sensor_id', 'measured_at', 'value')} FROM export_rows)"
+EXPORT = f"exported AS (SELECT {parsed(*READING_COLUMNS)} FROM export_rows)"
 
 # Commas inside quotes are masked so that a plain split finds the cells.
 CHUNK_LINES = r"""
     chunk_lines AS (
         SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY place) AS line_number,
                CASE WHEN len(pieces) % 2 = 1 THEN string_split(array_to_string(list_transform(
-                   pieces, lambda piece, i: if(i % 2 = 0, replace(piece, ',', ';'), piece)), ''), ',')
+                   pieces, lambda piece, i: if(i % 2 = 0, replace(piece, ',', ';'), piece)),
+                   ''), ',')
                END AS cells
         FROM (
             SELECT file_id, place, string_split(line, '"') AS pieces
@@ -99,7 +100,7 @@ CHUNK_LINES = r"""
             WHERE line != '')),
     headers AS (SELECT file_id, cells AS names FROM chunk_lines WHERE line_number = 1)"""
 
-_CHUNK_CELLS = (f"cells[list_position(names, '{name}')]" for name in ("sensor_id", "measured_at", "value"))
+_CHUNK_CELLS = [f"cells[list_position(names, '{name}')]" for name in READING_COLUMNS]
 
 CHUNK_READINGS = f"""{CHUNK_LINES},
     chunk_readings AS (

@@ -69,7 +69,8 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_CLOSED_WINDOWS_SQL = f"""
     WITH {FEED}, {metrics()},
-    punctual AS (FROM valid WHERE received_at < date_trunc('hour', measured_at) + INTERVAL 75 MINUTE),
+    punctual AS (
+        FROM valid WHERE received_at < date_trunc('hour', measured_at) + INTERVAL 75 MINUTE),
     {metrics("on_time", "punctual")}
     SELECT sensor_id, window_start, coalesce(on_time.records_count, 0) AS on_time_count,
            metrics.records_count - on_time_count AS late_count, on_time.avg_cars_per_hour,
@@ -105,7 +106,8 @@ STREAM_OUTAGE_SESSIONS_SQL = f"""
         SELECT *, measured_at - lag(measured_at) OVER (PARTITION BY sensor_id ORDER BY measured_at)
                   AS step
         FROM valid WHERE value < 1)
-    SELECT sensor_id, min(measured_at) AS first_at, max(measured_at) AS last_at, count(*) AS readings
+    SELECT sensor_id, min(measured_at) AS first_at, max(measured_at) AS last_at,
+           count(*) AS readings
     FROM (
         SELECT *, count(*) FILTER (step >= INTERVAL 30 MINUTE)
                       OVER (PARTITION BY sensor_id ORDER BY measured_at) AS session

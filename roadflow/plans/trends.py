@@ -46,7 +46,8 @@ _SLIDING_COLUMNS = (
 
 def sliding_window_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour-long trends renewed every 15 minutes, which catch a rise across the turn of an hour."""
-    return metrics.sliding_window_metrics(dataset.history(spark, data_dir)).select(*_SLIDING_COLUMNS)
+    windows = metrics.sliding_window_metrics(dataset.history(spark, data_dir))
+    return windows.select(*_SLIDING_COLUMNS)
 
 
 _SLIDE_START = "time_bucket(INTERVAL 15 MINUTE, measured_at) - to_minutes(back)"
@@ -68,7 +69,8 @@ ROLLING_LOCAL_REGRESSION_SQL = f"""
     points AS (SELECT sensor_id, floor(epoch(measured_at))::BIGINT AS t, value FROM valid),
     frames AS (
         SELECT ends.sensor_id, ends.t, points.t - ends.t AS x, value
-        FROM (SELECT DISTINCT sensor_id, t, floor(t / 3600) - unnest([0, 1]) AS hour FROM points) ends
+        FROM (
+            SELECT DISTINCT sensor_id, t, floor(t / 3600) - unnest([0, 1]) AS hour FROM points) ends
         JOIN points ON points.sensor_id = ends.sensor_id AND floor(points.t / 3600) = ends.hour
          AND points.t > ends.t - 3600 AND points.t <= ends.t)
     SELECT sensor_id, make_timestamp(t * 1000000) AS measured_at, count(*) AS records_count,
@@ -92,7 +94,8 @@ TREND_SIGNIFICANCE_SQL = f"""
     SELECT *, if({_LOW_LABEL} = {_HIGH_LABEL}, {_LOW_LABEL}, 'uncertain') AS firm_label
     FROM (
         SELECT sensor_id, window_start, records_count, slope_per_second,
-               sqrt(sum(residual ^ 2) / ((records_count - 2) * sum((x - mean_x) ^ 2))) AS slope_stderr
+               sqrt(sum(residual ^ 2) / ((records_count - 2) * sum((x - mean_x) ^ 2)))
+                   AS slope_stderr
         FROM residuals GROUP BY sensor_id, window_start, records_count, slope_per_second
         HAVING records_count >= 3 AND min(x) < max(x))"""
 
@@ -108,8 +111,8 @@ TREND_RUNS_SQL = f"""
            count(*) AS windows_count, arg_min(avg_cars_per_hour, window_start) AS first_avg,
            arg_max(avg_cars_per_hour, window_start) AS last_avg
     FROM (
-        SELECT *, epoch(window_start) / 3600
-                  - row_number() OVER (PARTITION BY sensor_id, trend_label ORDER BY window_start) AS run
+        SELECT *, epoch(window_start) / 3600 - row_number() OVER (
+                      PARTITION BY sensor_id, trend_label ORDER BY window_start) AS run
         FROM metrics)
     GROUP BY sensor_id, trend_label, run"""
 
@@ -155,7 +158,8 @@ STEEPEST_WINDOWS_PER_DAY_SQL = f"""
     SELECT window_start::DATE AS utc_date, trend_label,
            row_number() OVER (
                PARTITION BY utc_date, trend_label
-               ORDER BY round(abs(slope_per_second), 6) DESC, sensor_id, window_start)::INT AS place,
+               ORDER BY round(abs(slope_per_second), 6) DESC, sensor_id, window_start
+           )::INT AS place,
            sensor_id, window_start, records_count, slope_per_second
     FROM metrics WHERE trend_label != 'stable' AND last_at - first_at >= INTERVAL 30 MINUTE
     QUALIFY place <= 10"""
@@ -173,7 +177,8 @@ LOCAL_VERSUS_GLOBAL_FIT_SQL = f"""
         FROM valid),
     lines AS (
         SELECT sensor_id, size, count(*) AS n, regr_syy(value, x) AS sst,
-               sst * (1 - if(min(x) < max(x) AND min(value) < max(value), regr_r2(value, x), 0)) AS sse
+               sst * (1 - if(min(x) < max(x) AND min(value) < max(value), regr_r2(value, x), 0))
+                   AS sse
         FROM (
             SELECT *, t - min(t) OVER (PARTITION BY sensor_id, size, part) AS x
             FROM (SELECT *, if(size = 0, 0, floor(t / size)) AS part FROM points))
@@ -236,7 +241,8 @@ ROBUST_WINDOW_REGRESSION_SQL = f"""
     WITH RECURSIVE {_RESIDUALS},
     points AS (
         SELECT sensor_id, window_start, x, value,
-               greatest(2 * median(abs(residual)) OVER (PARTITION BY sensor_id, window_start), 1) AS k
+               greatest(2 * median(abs(residual)) OVER (PARTITION BY sensor_id, window_start), 1)
+                   AS k
         FROM residuals),
     fits AS (
         SELECT 0 AS refit, sensor_id, window_start, slope_per_second AS b, intercept AS a

@@ -15,11 +15,18 @@ from roadflow.sources import dataset
 from roadflow.sources.parquet import MonthlyTable, ParquetTable
 from roadflow.sources.workspace import materialize, scratch_folder
 
-_TREND_COLUMNS = (*WINDOW_KEY, "records_count", "avg_cars_per_hour", "slope_per_second", "trend_label")
+_TREND_COLUMNS = (
+    *WINDOW_KEY,
+    "records_count",
+    "avg_cars_per_hour",
+    "slope_per_second",
+    "trend_label",
+)
 
 _ARRIVALS = f"""
     arrivals AS (
-        SELECT sensor_id, {utc("measured_at")} AS measured_at, value, {utc("received_at")} AS received_at
+        SELECT sensor_id, {utc("measured_at")} AS measured_at, value,
+               {utc("received_at")} AS received_at
         FROM measurements_feed WHERE {IS_VALID})"""
 
 _COMBINED = f"""{_ARRIVALS},
@@ -29,15 +36,16 @@ _COMBINED = f"""{_ARRIVALS},
 def quarantine_invalid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine left by splitting the archive, with the number of rows that were valid."""
     folder = scratch_folder(spark, "quarantine")
-    clean = ParquetTable(spark, f"{folder}/{READINGS.name}", READINGS)
-    quarantine = ParquetTable(spark, f"{folder}/{QUARANTINE.name}", QUARANTINE)
+    clean = ParquetTable.under(spark, folder, READINGS)
+    quarantine = ParquetTable.under(spark, folder, QUARANTINE)
     valid, _ = history.split_valid_from_invalid(dataset.history(spark, data_dir), clean, quarantine)
     return quarantine.read().withColumn("valid_rows", F.lit(valid).cast("bigint"))
 
 
 QUARANTINE_INVALID_READINGS_SQL = f"""
     WITH {HISTORY}
-    SELECT *, CASE WHEN sensor_id IS NULL THEN 'null_sensor' WHEN measured_at IS NULL THEN 'null_time'
+    SELECT *, CASE WHEN sensor_id IS NULL THEN 'null_sensor'
+                   WHEN measured_at IS NULL THEN 'null_time'
                    WHEN value IS NULL THEN 'null_value' WHEN NOT isfinite(value) THEN 'not_finite'
                    WHEN value < 0 THEN 'negative' END AS reason,
            (SELECT count(*) FROM valid) AS valid_rows
@@ -46,7 +54,7 @@ QUARANTINE_INVALID_READINGS_SQL = f"""
 
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the archive by month without exact repeats, and report on each month."""
-    target = MonthlyTable(spark, f"{scratch_folder(spark, 'compaction')}/{READINGS.name}", READINGS)
+    target = MonthlyTable.under(spark, scratch_folder(spark, "compaction"), READINGS)
     return history.compact_history(dataset.history(spark, data_dir), target)
 
 

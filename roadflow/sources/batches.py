@@ -6,6 +6,7 @@ Finished files are never changed, so readers are undisturbed. A table has one wr
 """
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -18,7 +19,7 @@ from roadflow.sources import files
 from roadflow.sources.parquet import write_parquet
 from roadflow.sources.table import literal_rows
 
-_FOLDER_NAME = re.compile(r"(batch|snapshot)-(\d+)(?:-([\w-]+))?")
+_FOLDER_NAME = re.compile(r"batch-(\d+)(?:-([\w-]+))?")
 _MAX_TIME_RANGES = 32
 
 
@@ -37,23 +38,29 @@ class BatchTable:
         self.spec = spec
         self.folder = f"{parent}/{spec.name}"
 
-    def batches(self, before: int | None = None, kind: str = "batch") -> list[Batch]:
-        """The finished batches, oldest first, optionally only those numbered below ``before``."""
-        names = map(_FOLDER_NAME.fullmatch, files.complete_subfolders(self.spark, self.folder))
-        return [
-            Batch(int(name[2]), name[3], f"{self.folder}/{name[0]}")
-            for name in names
-            if name and name[1] == kind and (before is None or int(name[2]) < before)
-        ]
+    def batches(self, before: int | None = None) -> list[Batch]:
+        """The finished batches, oldest first, optionally only those numbered below ``before``.
+
+        A number is begun only when all lower ones are finished. So just the last folder, and
+        rival attempts at one number, have to be examined.
+        """
+        names = map(_FOLDER_NAME.fullmatch, files.entry_names(self.spark, self.folder, "batch-*"))
+        found = [Batch(int(name[1]), name[2], f"{self.folder}/{name[0]}") for name in names if name]
+        attempts = Counter(batch.number for batch in found)
+
+        def is_finished(batch: Batch) -> bool:
+            is_certain = batch is not found[-1] and attempts[batch.number] == 1
+            return is_certain or files.is_complete(self.spark, batch.folder)
+
+        earlier = (batch for batch in found if before is None or batch.number < before)
+        return list(filter(is_finished, earlier))
 
     def next_number(self) -> int:
         return max((batch.number + 1 for batch in self.batches()), default=0)
 
-    def write(
-        self, rows: DataFrame, number: int, label: str | None = None, kind: str = "batch"
-    ) -> None:
+    def write(self, rows: DataFrame, number: int, label: str | None = None) -> None:
         """Store ``rows`` as batch ``number``, unless that batch is already finished."""
-        name = f"{kind}-{number:010d}" + (f"-{label}" if label else "")
+        name = f"batch-{number:010d}" + (f"-{label}" if label else "")
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"{label!r} cannot label a batch")
         folder = f"{self.folder}/{name}"
@@ -90,6 +97,9 @@ class KeyedTable:
         self.spec = spec
         self.key = list(spec.sort_key)
         self.versions = BatchTable(spark, parent, replace(spec, columns=columns))
+        self.snapshots = BatchTable(
+            spark, self.versions.folder, replace(self.versions.spec, name="snapshots")
+        )
         self.snapshot_every = snapshot_every
 
     def next_number(self) -> int:
@@ -144,12 +154,15 @@ class KeyedTable:
         """Store the current rows in one folder, from which readers start from now on."""
         number = self.next_number() - 1
         rows = self.read().selectExpr("*", f"{number}L AS batch_number", "false AS is_withdrawn")
-        self.versions.write(rows, number, kind="snapshot")
+        self.snapshots.write(rows, number)
 
     def _parts(self, before: int | None) -> list[Batch]:
-        snapshot = self.versions.batches(before, kind="snapshot")[-1:]
-        covered = snapshot[0].number if snapshot else -1
-        return snapshot + [part for part in self.versions.batches(before) if part.number > covered]
+        """The newest finished snapshot, if there is one, and the batches since."""
+        batches = self.versions.batches(before)
+        for snapshot in reversed(self.snapshots.batches(before)):
+            if files.is_complete(self.snapshots.spark, snapshot.folder):
+                return [snapshot, *(batch for batch in batches if batch.number > snapshot.number)]
+        return batches
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch_number"))

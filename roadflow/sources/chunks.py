@@ -110,7 +110,9 @@ def _layouts(lines: DataFrame) -> DataFrame:
     Only lines that could be a usable header are split, and only numbers are aggregated, so this
     pass is a plain hash aggregation without a sort.
     """
-    indexes = {f"{name}_index": f"int(array_position(cells, '{name}')) - 1" for name in READING_COLUMNS}
+    indexes = {
+        f"{name}_index": f"int(array_position(cells, '{name}')) - 1" for name in READING_COLUMNS
+    }
     layout = {"width": "array_size(cells)", **indexes}
     has_all_columns = " AND ".join(f"{index} >= 0" for index in indexes)
     reason = f"""CASE WHEN header_position IS NULL THEN 'empty_file'

@@ -38,7 +38,7 @@ def read_csv(
 
 
 def read_chunks(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
-    """The rows that :func:`write_csv` left in a folder, after the ``chunk_file`` that holds each."""
+    """The rows that :func:`write_csv` left in a folder, each with its ``chunk_file``."""
     return _scan(spark, folder, multiline).selectExpr("_metadata.file_name AS chunk_file", "*")
 
 

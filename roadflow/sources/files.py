@@ -31,15 +31,15 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def entry_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+def entry_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Names of the files and subfolders that match a glob; none if ``folder`` is missing."""
-    return sorted(entry.getPath().getName() for entry in _matches(spark, folder, pattern))
-
-
-def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the subfolders whose write ran to its end."""
-    markers = _matches(spark, folder, "*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+    entries = _matches(spark, folder, pattern)
+    if not entries:
+        return []
+    # Joined inside the JVM, because fetching the names one by one is slow for large folders.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    in_braces = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{in_braces[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
 
 def literal_path(uri: str) -> str:

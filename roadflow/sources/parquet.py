@@ -2,6 +2,7 @@
 
 from contextlib import AbstractContextManager
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,14 @@ def write_parquet(
         writer.parquet(folder, mode=mode, partitionBy=partition_by)
 
 
+def gathered_by_month(rows: DataFrame, time_column: str) -> DataFrame:
+    """Bring rows that a shuffle has scattered together by month, in evenly sized tasks.
+
+    Otherwise every task would write a small file into every month.
+    """
+    return rows.withColumn(MONTH, utc_month(time_column)).hint("rebalance", MONTH).drop(MONTH)
+
+
 class ParquetTable(Table):
     """A folder of Parquet files, each in the table's sort order."""
 
@@ -42,6 +51,11 @@ class ParquetTable(Table):
         super().__init__(spark, spec)
         self.folder = folder
 
+    @classmethod
+    def under(cls, spark: SparkSession, parent: str, spec: TableSpec) -> Self:
+        """The table in the subfolder of ``parent`` that carries its name."""
+        return cls(spark, f"{parent}/{spec.name}", spec)
+
     def read(self) -> DataFrame:
         return self._scan(self.spec.ddl).select(*self.spec.columns)
 
@@ -60,15 +74,7 @@ class ParquetTable(Table):
 
 
 class MonthlyTable(ParquetTable):
-    """A Parquet table with one subfolder per UTC month, which can be read or replaced alone.
-
-    With ``rebalance``, rows are first gathered by month into evenly sized tasks. That suits rows
-    that an aggregation has scattered; readings already come in stretches of time.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec, rebalance: bool = False):
-        super().__init__(spark, folder, spec)
-        self.rebalance = rebalance
+    """A Parquet table with one subfolder per UTC month, which can be read or replaced alone."""
 
     def months(self) -> list[date]:
         """The first days of the months that have a subfolder."""
@@ -105,8 +111,6 @@ class MonthlyTable(ParquetTable):
 
     def _by_month(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.spec.columns, utc_month(self.spec.time_column).alias(MONTH))
-        if self.rebalance:
-            rows = rows.hint("rebalance", MONTH)
         return rows.sortWithinPartitions(MONTH, *self.spec.sort_key)
 
 

@@ -27,12 +27,16 @@ class Table(ABC):
 
     def latest_stamp(self) -> datetime | None:
         """When the newest rows were stamped, to the second; None for an empty table."""
-        stamps = self._stamps().selectExpr(f"max(unix_seconds({self.spec.stamp_column}))")
-        (second,) = stamps.first()
+        rows = self._stamped_rows()
+        if rows is None:
+            return None
+        (second,) = rows.selectExpr(f"max(unix_seconds({self.spec.stamp_column}))").first()
         return None if second is None else datetime.fromtimestamp(second, UTC)
 
-    def _stamps(self) -> DataFrame:
-        return self.read()
+    def _stamped_rows(self) -> DataFrame | None:
+        """Rows among which the latest stamp is found, or None if nothing was ever written."""
+        rows = self.read()
+        return rows if rows.inputFiles() else None
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

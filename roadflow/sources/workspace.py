@@ -12,6 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadflow.session import session_setting
 from roadflow.sources import files
 from roadflow.sources.parquet import write_parquet
 
@@ -78,7 +79,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share ``rows`` between the actions of a block. A part that is lost gets recomputed."""
-    rows.persist()
+    # Without this setting, small cached rows would stay spread over every shuffle partition.
+    may_coalesce = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with session_setting(rows.sparkSession, may_coalesce, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

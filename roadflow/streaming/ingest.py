@@ -28,7 +28,9 @@ class IngestReadings(StreamJob):
         new = arrived.distinct()
         if number > 0:
             stored = self.readings.read(before=number).where(on_days_of(arrived, "measured_at"))
-            new = new.join(stored, list(READING_COLUMNS), "left_anti")
+            # Matching from the stored side lets a small batch be broadcast to the large table.
+            known = stored.join(new, arrived.columns, "left_semi")
+            new = new.join(known, arrived.columns, "left_anti")
         self.readings.write(new, number)
         self.quarantine.write(invalid_readings(batch), number)
 

@@ -14,6 +14,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from roadflow.session import session_setting
 from roadflow.sources import files
 from roadflow.sources.workspace import materialize, scratch_scope
 
@@ -65,7 +66,10 @@ class AggregatingJob(StreamJob):
         """Write the aggregate's rows that one micro-batch changed."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        return super().start(self.aggregate(stream), every)
+        """The state is small, so it gets a partition per core instead of the session's number."""
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with session_setting(self.spark, "spark.sql.shuffle.partitions", cores):
+            return super().start(self.aggregate(stream), every)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         # Spark commits its state only if the batch is consumed, even one that is already stored.

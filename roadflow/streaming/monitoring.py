@@ -60,12 +60,13 @@ class StatusBoard(AggregatingJob):
         return stream.groupBy("sensor_id").agg(*newest)
 
     def store(self, changed: DataFrame, number: int) -> None:
-        self.latest.upsert(changed.where("newest IS NOT NULL").select("sensor_id", "newest.*"), number)
+        newest = changed.where("newest IS NOT NULL").select("sensor_id", "newest.*")
+        self.latest.upsert(newest, number)
         heard = changed.select("heard_at").union(self._clock(before=number))
         self.clock.write(heard.agg(*named(heard_at="max(heard_at)")), number)
 
     def read(self) -> DataFrame:
-        """The board, with each sensor ``silent``, in ``outage`` or ``live`` as of the last arrival."""
+        """Each sensor as ``silent``, in ``outage`` or ``live``, as of the last arrival."""
         age = F.unix_micros(self._clock().scalar()) - F.unix_micros("measured_at")
         status = F.when(age > self.silent_after * MICROS, "silent").when(is_outage(), "outage")
         return self.latest.read().withColumn("sensor_status", status.otherwise("live"))
@@ -86,12 +87,13 @@ class OutageSessions(StreamJob):
         self.sessions = KeyedTable(spark, folder, OUTAGE_SESSIONS)
 
     def apply(self, batch: DataFrame, number: int) -> None:
+        span = named(first_at="min(measured_at)", last_at="max(measured_at)", readings="count(*)")
         # Readings within one slot of the gap's length always share a session.
         arrived = (
             valid_readings(batch)
             .where(is_outage())
             .groupBy("sensor_id", window_number("measured_at", self.gap_seconds))
-            .agg(*named(first_at="min(measured_at)", last_at="max(measured_at)", readings="count(*)"))
+            .agg(*span)
             .select(*OUTAGE_SESSIONS.columns, F.lit(True).alias("is_new"))
         )
         stored = self.sessions.lookup(arrived.select("sensor_id"), before=number)
@@ -102,7 +104,7 @@ class OutageSessions(StreamJob):
         return self.sessions.read()
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
-        """The sessions that gained readings, under their start and every stored start they absorb."""
+        """Sessions that gained readings, under their start and each stored start they absorb."""
         order = "PARTITION BY sensor_id ORDER BY first_at, is_new"
         reached = f"max(last_at) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         follows_on = f"unix_micros(first_at) - unix_micros({reached}) < {self.gap_seconds * MICROS}"

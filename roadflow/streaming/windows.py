@@ -11,7 +11,7 @@ from roadflow.functions.expressions import named
 from roadflow.functions.trend import TREND_THRESHOLD
 from roadflow.jobs.incremental import HourlyResults
 from roadflow.operators.cleaning import valid_readings
-from roadflow.operators.metrics import describe_windows, join_result_tables
+from roadflow.operators.metrics import describe_windows, join_result_tables, stamped
 from roadflow.operators.moments import MOMENT_COLUMNS, assign_windows, merge_moments, window_moments
 from roadflow.schemas import (
     AGGREGATES,
@@ -32,7 +32,7 @@ CLOSED_WINDOWS = replace(METRICS, name="closed_windows")
 LATE_READINGS = replace(READINGS, name="late_readings", columns=FEED.columns)
 
 _BEFORE_ALL_TIME = -(2**63) + 1
-_AFTER_ALL_TIME = 2**63 - 1
+_END_LABEL = "end"
 
 
 class LiveWindowMetrics(StreamJob):
@@ -46,7 +46,7 @@ class LiveWindowMetrics(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self.hours.add(batch, number)
-        changed = self.hours.changes(number).withColumn("calculated_at", F.lit(datetime.now(UTC)))
+        changed = stamped(self.hours.changes(number), datetime.now(UTC))
         self.aggregates.upsert(changed, number)
         self.regression.upsert(changed, number)
 
@@ -94,11 +94,13 @@ class ClosedWindows(StreamJob):
 
     def close_all(self) -> None:
         """Publish the hours that are still open, once the feed has ended for good."""
-        if not self._has_ended():
-            number = self.open.next_number()
-            still_open, _ = self._state(before=number)
-            self._publish(still_open, number)
-            self.open.write(still_open.limit(0), number, label=str(_AFTER_ALL_TIME))
+        if self._has_ended():
+            return
+        number = self.open.next_number()
+        if self.late.next_number() > number:
+            raise RuntimeError("A batch is unfinished; catch up with the feed first")
+        still_open, _ = self._state(before=number)
+        self._publish(still_open, number, _END_LABEL)
 
     def read(self) -> DataFrame:
         """Each closed hour's on-time metrics, with the number of readings that came too late."""
@@ -115,8 +117,8 @@ class ClosedWindows(StreamJob):
             )
         )
 
-    def _publish(self, moments: DataFrame, number: int) -> None:
-        self.closed.write(describe_windows(moments, threshold=self.threshold), number)
+    def _publish(self, moments: DataFrame, number: int, label: str | None = None) -> None:
+        self.closed.write(describe_windows(moments, threshold=self.threshold), number, label)
 
     def _state(self, before: int) -> tuple[DataFrame, int]:
         """The open hours, and the receiver's clock in microseconds, before a batch."""
@@ -124,4 +126,4 @@ class ClosedWindows(StreamJob):
         return self.open.scan(last), int(last[0].label) if last else _BEFORE_ALL_TIME
 
     def _has_ended(self) -> bool:
-        return any(batch.label == str(_AFTER_ALL_TIME) for batch in self.open.batches())
+        return any(batch.label == _END_LABEL for batch in self.closed.batches())

@@ -99,7 +99,10 @@ _EXPORT_ROWS = [
     ("3", "2022-8-1 00:00:00", "5", None),
     ("3", "2022-08-01 00:00:00\n", "5", None),
     ("3", "0000-01-01 00:00:00", "5", None),
-    *(("3", "2022-08-01 00:00:00", text, None) for text in ("5d", "0x10", "Infinity", "\t5", "1_0")),
+    *(
+        ("3", "2022-08-01 00:00:00", no_number, None)
+        for no_number in ("5d", "0x10", "Infinity", "\t5", "1_0")
+    ),
 ]
 
 _HEADER = "sensor_id,measured_at,value"
@@ -109,9 +112,9 @@ _LONG_NOTE = 'a,""b""' * 20_000
 _CHUNK_CONTENTS = [
     None,
     "",
-    "﻿",
+    "\ufeff",
     "\r\n\n",
-    f"﻿\n\r\n{_HEADER}\r\n\r\n{_LINE}",
+    f"\ufeff\n\r\n{_HEADER}\r\n\r\n{_LINE}",
     f"{_HEADER}\n{_HEADER}\n{_LINE}\n{_LINE},\n \n7,2022-08-01 00:00:00,\"5\n{_LINE}\n",
     f"{_LINE}\n{_HEADER}\n{_LINE}\n",
     f"sensor_id, measured_at,value\n{_LINE}\n",
@@ -135,7 +138,7 @@ AWKWARD_ROWS = {
     "measurements_demo": _COMPLETE_READINGS,
     "measurements_feed": _ARRIVALS,
     "export_rows": _EXPORT_ROWS,
-    "chunk_files": list(enumerate(_CHUNK_CONTENTS, start=1_000_000)) + [(-1, f"{_HEADER}\n{_LINE}")],
+    "chunk_files": [*enumerate(_CHUNK_CONTENTS, start=1_000_000), (-1, f"{_HEADER}\n{_LINE}")],
     "window_reviews": [(-1, 9001, _august(0), "OK"), (-2, 9001, _august(1), "stuck")],
     "quality_checks": _AUDIT_ROWS,
 }

@@ -21,7 +21,7 @@ NAN = float("nan")
 INF = float("inf")
 
 # Rows that every operator on valid readings must ignore.
-INVALID_ROWS = [(None, 5, 1.0), (1, None, 1.0), (1, 5, None), (1, 5, NAN), (1, 5, INF), (1, 5, -1.0)]
+INVALID_ROWS = [(None, 5, 1.0), (1, None, 1.0), *((1, 5, bad) for bad in (None, NAN, INF, -1.0))]
 
 
 def at(seconds: float | None) -> datetime | None:
@@ -80,7 +80,9 @@ def run_sql(statement: str, data_dir: Path | str) -> tuple[list[str], list[tuple
 
 
 def assert_rows(
-    actual: DataFrame | Sequence[tuple], expected: DataFrame | Iterable[tuple], tolerance: float = 1e-7
+    actual: DataFrame | Sequence[tuple],
+    expected: DataFrame | Iterable[tuple],
+    tolerance: float = 1e-7,
 ) -> None:
     """The two hold the same rows in any order, floats being equal within the tolerance."""
     left, right = (

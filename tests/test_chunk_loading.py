@@ -36,7 +36,9 @@ def test_bad_files_and_lines_are_quarantined_with_reasons(spark, inbox, tmp_path
         f"1,{TIME},NaN": "bad_value",
     }
     (inbox / "a.csv").write_text("\n".join([HEADER, f"1,{TIME},-5", *bad_lines]))
-    (inbox / "b.csv").write_text(f'﻿\r\n"value",x,sensor_id,measured_at\r\n0,"a,""b""", 2 ,{TIME}\r\n')
+    (inbox / "b.csv").write_text(
+        f'\ufeff\r\n"value",x,sensor_id,measured_at\r\n0,"a,""b""", 2 ,{TIME}\r\n'
+    )
     (inbox / "c.csv").write_text(f"{HEADER.upper()}\n1,{TIME},5\n")
     (inbox / "d.csv").write_text("\n")
     (inbox / "e.csv").touch()
@@ -71,8 +73,8 @@ def test_no_file_is_loaded_twice_wherever_the_stop_falls(spark, inbox, tmp_path,
 
 
 def test_a_large_file_is_parsed_by_many_tasks(spark, inbox):
-    lines = [f"{value},7,{TIME}" for value in range(2000)]
-    (inbox / "large.csv").write_text("\n" * 9000 + "\n".join(["value,sensor_id,measured_at", *lines]))
+    lines = ["value,sensor_id,measured_at", *(f"{value},7,{TIME}" for value in range(2000))]
+    (inbox / "large.csv").write_text("\n" * 9000 + "\n".join(lines))
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
         readings = parse_chunks(read_lines(spark, str(inbox))).readings()
         loaded = rows_of(readings.select("value", F.spark_partition_id()))

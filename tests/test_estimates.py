@@ -56,8 +56,8 @@ def test_a_sample_is_drawn_without_replacement_and_repeatably(spark):
     readings = readings_of(spark, rows + INVALID_ROWS)
     sample = sample_sensor_days(readings)
 
-    per_day = sample.groupBy("sensor_id", "utc_date").agg(F.count("*"), F.sum("weight")).drop("utc_date")
-    assert_rows(per_day, [(1, 20, 100.0), (1, 3, 3.0), (2, 20, 500.0)])
+    per_day = sample.groupBy("sensor_id", "utc_date").agg(F.count("*"), F.sum("weight"))
+    assert_rows(per_day.drop("utc_date"), [(1, 20, 100.0), (1, 3, 3.0), (2, 20, 500.0)])
     drawn = Counter(rows_of(sample.select(readings.columns)))
     assert drawn <= Counter(rows_of(readings_of(spark, rows)))
     assert_rows(sample_sensor_days(readings.repartition(5)), sample)

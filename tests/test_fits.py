@@ -42,17 +42,21 @@ def test_smoothing_of_a_series_that_spans_several_blocks(spark, level_weight, tr
             for h in rest:
                 forecast = level + trend
                 smoothed = level_weight * flows[h] + (1 - level_weight) * forecast
-                level, trend = smoothed, trend_weight * (smoothed - level) + (1 - trend_weight) * trend
+                trend = trend_weight * (smoothed - level) + (1 - trend_weight) * trend
+                level = smoothed
                 expected.append((sensor, hour(h), flows[h], forecast, level, trend))
-    assert_rows(smooth_level_and_trend(hours_of(spark, sensors), level_weight, trend_weight), expected)
+    hours = hours_of(spark, sensors)
+    assert_rows(smooth_level_and_trend(hours, level_weight, trend_weight), expected)
 
 
-def test_straight_segments(spark):
+@pytest.mark.parametrize("max_collected", [100_000, 60], ids=["within tasks", "distributed"])
+def test_straight_segments(spark, max_collected):
     walk = 2000 + np.random.default_rng(2).normal(0, 30, 300).cumsum()
     sensors = {
         1: {h: flow for h, flow in enumerate(walk) if h not in (50, 52, 200)},
         2: dict(enumerate([100, 136, 100])),
         3: dict(enumerate([100, 200, 200, 100])),
+        4: {h: 100 + h + h % 3 for h in range(90)},
     }
 
     def split(flows, first, last):
@@ -71,7 +75,7 @@ def test_straight_segments(spark):
         if len(series) > 1
         for segment in split(flows, series[0], series[-1])
     ]
-    assert_rows(straight_segments(hours_of(spark, sensors)), expected)
+    assert_rows(straight_segments(hours_of(spark, sensors), max_collected=max_collected), expected)
 
 
 def test_level_segments(spark):
@@ -101,7 +105,8 @@ def test_level_segments(spark):
         for part in split(days)
     ]
     assert len(expected) >= 3
-    assert_rows(level_segments(hours_of(spark, sensors)), [*expected, (2, date_of(0), date_of(1), 2, 5.0)])
+    expected.append((2, date_of(0), date_of(1), 2, 5.0))
+    assert_rows(level_segments(hours_of(spark, sensors)), expected)
 
 
 def test_harmonic_model(spark):

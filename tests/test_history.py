@@ -41,7 +41,8 @@ def test_compaction_sorts_each_month_and_is_idempotent(spark, tmp_path):
     rows = [(sensor, second, 1.0) for second in (9, 31 * DAY, 2) for sensor in (3, 1, 2)]
     first, second = (MonthlyTable(spark, str(tmp_path / name), READINGS) for name in "ab")
     report = compact_history(readings_of(spark, (rows + INVALID_ROWS) * 2), first)
-    assert_rows(report, [("2024-01", 22, 11, 3, 1), ("2024-02", 6, 3, 3, 0), ("undated", 2, 1, 1, 0)])
+    expected = [("2024-01", 22, 11, 3, 1), ("2024-02", 6, 3, 3, 0), ("undated", 2, 1, 1, 0)]
+    assert_rows(report, expected)
     assert compact_history(first.read(), second).where("rows_before != rows_after").isEmpty()
 
     assert first.read_months(date(2024, 2, 1), date(2024, 2, 1)).count() == 3
@@ -53,7 +54,8 @@ def test_compaction_sorts_each_month_and_is_idempotent(spark, tmp_path):
 
 def test_the_latest_arrival_wins_however_often_feeds_are_merged(spark, tmp_path):
     table = CurrentReadings(spark, str(tmp_path))
-    history = readings_of(spark, [(1, 0, 5.0), (1, 0, 7.0), (1, 1, 2.0), (1, 2, 3.0), *INVALID_ROWS])
+    archived = [(1, 0, 5.0), (1, 0, 7.0), (1, 1, 2.0), (1, 2, 3.0)]
+    history = readings_of(spark, archived + INVALID_ROWS)
     arrivals = [(1, 0, 9.0, 10), (1, 0, 1.0, 20), (1, 0, 4.0, 20), (1, 1, 2.0, 10), (2, 0, 6.0, 10)]
     feed = feed_of(spark, [*arrivals, (1, 2, -1.0, 30)])
     table.load_history(history)

@@ -115,6 +115,7 @@ def test_dashboard_counts(worked):
 
 
 def test_series_include_both_ends_in_time_order(spark):
-    readings = readings_of(spark, [(s, h * 3600 + 5, float(h)) for h in (3, 2, 1, 0) for s in (4, 9)])
-    series = serving.time_series(window_metrics(readings), "avg_cars_per_hour", [4], hour(1), hour(2))
+    rows = [(sensor, h * 3600 + 5, float(h)) for h in (3, 2, 1, 0) for sensor in (4, 9)]
+    metrics = window_metrics(readings_of(spark, rows))
+    series = serving.time_series(metrics, "avg_cars_per_hour", [4], hour(1), hour(2))
     assert rows_of(series) == [(hour(1), "sensor_4", 1.0), (hour(2), "sensor_4", 2.0)]

@@ -15,6 +15,7 @@ from roadflow.sources.table import literal_rows
 from roadflow.sources.workspace import materialize
 from tests.helpers import INVALID_ROWS, assert_rows, at, hour, readings_of, rows_of
 
+KEY = ["sensor_id", "window_start"]
 DAYS = 28
 SECONDS = np.arange(0, DAYS * 86400, 600)
 CUTOFF = hour(21 * 24)
@@ -27,7 +28,8 @@ def simulate(sensors: int = 6) -> np.ndarray:
     peaks = np.where(np.arange(sensors) % 2, 8, 17)[:, None]
     rhythm = 1 + np.where(day % 7 < 5, 6, 2) * np.exp(-(((time_of_day - peaks) / 3) ** 2))
     sizes = 100 * np.arange(1, sensors + 1)[:, None]
-    return sizes * rhythm * draw.lognormal(0, 0.15, DAYS)[day] * draw.lognormal(0, 0.04, rhythm.shape)
+    day_effects = draw.lognormal(0, 0.15, DAYS)[day]
+    return sizes * rhythm * day_effects * draw.lognormal(0, 0.04, rhythm.shape)
 
 
 def during(day: int, start_hour: float, end_hour: float) -> np.ndarray:
@@ -50,7 +52,8 @@ def mean_of(frame, formula: str) -> float:
 
 def test_the_flow_forecast_beats_no_change_and_never_sees_the_future(spark, tmp_path):
     def forecast(values, name):
-        earlier, later = next_hour.split_at(next_hour.flow_cases(as_readings(spark, values)), CUTOFF)
+        cases = next_hour.flow_cases(as_readings(spark, values))
+        earlier, later = next_hour.split_at(cases, CUTOFF)
         next_hour.FLOW_MODEL.train(earlier, str(tmp_path / name))
         return materialize(next_hour.predict_flow(later, str(tmp_path / name)))
 
@@ -85,19 +88,22 @@ def test_a_single_training_case_is_enough(spark, tmp_path):
     next_hour.FLOW_MODEL.train(flows, str(tmp_path / "flow"))
     next_hour.TREND_MODEL.train(trends, str(tmp_path / "trend"))
     assert_rows(next_hour.predict_flow(flows, str(tmp_path / "flow")), [(1, hour(1), *[5.0] * 3)])
-    assert_rows(next_hour.predict_trend(trends, str(tmp_path / "trend")), [(1, hour(1), *["stable"] * 3)])
+    predicted = next_hour.predict_trend(trends, str(tmp_path / "trend"))
+    assert_rows(predicted, [(1, hour(1), "stable", "stable", "stable")])
 
 
 def test_the_trend_classifier_beats_no_change_on_the_sample(spark, data_root):
     cases = models.next_hour_trend_classifier(spark, str(data_root / "sf0.01"))
     assert cases.count() >= 1000
-    assert mean_of(cases, "predicted_label = actual_label") > mean_of(cases, "previous_label = actual_label")
+    accuracy = mean_of(cases, "predicted_label = actual_label")
+    assert accuracy > mean_of(cases, "previous_label = actual_label")
 
 
 def test_fault_verdicts_agree_with_later_technicians_on_the_sample(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    later = dataset.window_reviews(spark, data_dir).where(F.col("window_start") >= models.TRAINING_END)
-    judged = models.window_fault_classifier(spark, data_dir).join(later.dropna(), ["sensor_id", "window_start"])
+    verdicts = dataset.window_reviews(spark, data_dir).dropna()
+    later = verdicts.where(F.col("window_start") >= models.TRAINING_END)
+    judged = models.window_fault_classifier(spark, data_dir).join(later, KEY)
     assert judged.count() >= 100
     assert mean_of(judged, "predicted_verdict = verdict") >= 0.85
 
@@ -112,10 +118,10 @@ def test_faults_learned_on_one_sensor_are_found_on_another(spark, tmp_path):
     reviews = [(0, hour(h), verdict) for h, verdict in enumerate(truth)]
     reviews += [(0, hour(0), "stuck"), (0, hour(1), None), (0, hour(2), "OK"), (9, hour(0), "ok")]
     symptoms = faults.hourly_symptoms(as_readings(spark, values))
-    reviews = literal_rows(spark, reviews, "sensor_id bigint, window_start timestamp, verdict string")
-    faults.train_fault_model(symptoms, reviews, str(tmp_path / "model"))
+    columns, path = "sensor_id long, window_start timestamp, verdict string", str(tmp_path / "m")
+    faults.train_fault_model(symptoms, literal_rows(spark, reviews, columns), path)
 
-    found = sorted(rows_of(faults.predict_verdicts(symptoms.where("sensor_id = 1"), str(tmp_path / "model"))))
+    found = sorted(rows_of(faults.predict_verdicts(symptoms.where("sensor_id = 1"), path)))
     assert np.mean([row[-1] == verdict for row, verdict in zip(found, truth, strict=True)]) > 0.97
 
 
@@ -142,7 +148,7 @@ def test_hidden_days_are_reconstructed_within_their_bands(spark):
     values[0, during(20, 3, 9)] = 0
     reset_clock = readings_of(spark, [(0, -50 * 365 * 86400, 500.0)])
     imputed = impute_outages(hourly_flow(as_readings(spark, values).union(reset_clock)))
-    judged = materialize(imputed.join(hourly_flow(as_readings(spark, truth)), ["sensor_id", "window_start"], "left"))
+    judged = materialize(imputed.join(hourly_flow(as_readings(spark, truth)), KEY, "left"))
 
     assert judged.count() == 6 * 60
     # Days differ by about 12%, so the seasonal profile alone could not come this close.
@@ -170,5 +176,11 @@ def test_jams_are_incidents_and_faults_holidays_and_evenings_are_not(spark):
     )
     assert_rows(
         flow_drops(readings).select("sensor_id", "cause", "hours_count"),
-        [(0, "incident", 3), (1, "incident", 1), (2, "outage", 3), (3, "stuck", 4), (4, "noisy", 1)],
+        [
+            (0, "incident", 3),
+            (1, "incident", 1),
+            (2, "outage", 3),
+            (3, "stuck", 4),
+            (4, "noisy", 1),
+        ],
     )

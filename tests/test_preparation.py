@@ -61,7 +61,8 @@ def test_a_sixth_month_gets_no_sensor_and_a_warning(spark, export, tmp_path, cap
     prepare_export(spark, export, str(tmp_path / "out"), period)
     assert data_lines(tmp_path / "out") == PREPARED_LINES
     assert "6 months" in caplog.text
-    assert ("no_sensor_left", 0, 1, 11, 4) in rows_of(preparation_report(read_csv(spark, export), period))
+    report = preparation_report(read_csv(spark, export), period)
+    assert ("no_sensor_left", 0, 1, 11, 4) in rows_of(report)
 
 
 def test_an_empty_result_replaces_the_earlier_one_with_a_warning(spark, export, tmp_path, caplog):
@@ -75,10 +76,13 @@ def test_an_empty_result_replaces_the_earlier_one_with_a_warning(spark, export,
 def test_each_file_is_read_by_its_own_column_names(spark, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()
-    (folder / "a [1].csv").write_text(f"﻿{HEADER}\r\n1,2023-02-01 00:00:00,5\r\n")
-    (folder / "b 100%.csv").write_text('value,note,measured_at,sensor_id\n6,"x,y",2023-03-01 00:00:00,1')
+    (folder / "a [1].csv").write_text(f"\ufeff{HEADER}\r\n1,2023-02-01 00:00:00,5\r\n")
+    (folder / "b 100%.csv").write_text(
+        'value,note,measured_at,sensor_id\n6,"x,y",2023-03-01 00:00:00,1'
+    )
     prepare_export(spark, str(folder), str(tmp_path / "out"), FEBRUARY)
-    assert data_lines(tmp_path / "out") == ["1,2023-02-01 00:00:00,5.0", "2,2023-02-01 00:00:00,6.0"]
+    expected = ["1,2023-02-01 00:00:00,5.0", "2,2023-02-01 00:00:00,6.0"]
+    assert data_lines(tmp_path / "out") == expected
 
 
 def test_missing_columns_are_named_and_earlier_output_survives(spark, export, tmp_path):
@@ -89,10 +93,13 @@ def test_missing_columns_are_named_and_earlier_output_survives(spark, export, tm
     assert data_lines(tmp_path / "out") == PREPARED_LINES
 
 
-def test_chunks_are_bounded_headered_and_replace_earlier_ones(spark, export, tmp_path):
+def test_chunks_are_bounded_headered_and_replace_earlier_ones(spark, export, tmp_path, caplog):
     chunks = tmp_path / "chunks"
     split_csv(spark, export, str(chunks), rows_per_file=2)
-    report = rows_of(split_csv(spark, export, str(chunks), rows_per_file=3))
+    caplog.clear()
+    with caplog.at_level("INFO", "roadflow"):
+        split_csv(spark, export, str(chunks), rows_per_file=3)
+    report = [record.args for record in caplog.records]
     assert sorted(rows for _, rows in report) == [2, 3, 3, 3]
     assert {name for name, _ in report} == {path.name for path in chunks.glob("*.csv")}
     assert data_lines(chunks) == sorted(EXPORT_LINES)
@@ -118,7 +125,9 @@ def test_casting_is_lenient_and_takes_zoneless_times_as_utc(spark):
     text = literal_rows(spark, cells, "sensor_id string, measured_at string, value string")
     expected = [(4294967295, noon, 10.0), (7, noon, NAN), (None, noon.replace(hour=0), None)]
     assert_rows(cast_readings(text), [*expected, (None, None, None)])
-    zoneless = spark.sql("SELECT 1 sensor_id, TIMESTAMP_NTZ '2023-02-01 12:00' measured_at, 2 value")
+    zoneless = spark.sql(
+        "SELECT 1 AS sensor_id, TIMESTAMP_NTZ '2023-02-01 12:00' AS measured_at, 2 AS value"
+    )
     assert_rows(cast_readings(zoneless), [(1, noon, 2.0)])
 
 

@@ -15,7 +15,8 @@ from tests.helpers import INVALID_ROWS, assert_rows, readings_of
 
 def test_a_long_shuffled_chain_is_one_component(spark):
     chain = random.Random(1).sample(range(100, 160), 60)
-    edges = literal_rows(spark, [*zip(chain, chain[1:]), (1, 2), (2, 1), (5, 5)], "a bigint, b bigint")
+    pairs = [*zip(chain, chain[1:]), (1, 2), (2, 1), (5, 5)]
+    edges = literal_rows(spark, pairs, "a bigint, b bigint")
     assert_rows(smallest_connected(edges), [(node, 100) for node in range(101, 160)] + [(2, 1)])
 
 
@@ -28,7 +29,9 @@ def test_alias_groups_equal_a_comparison_of_all_pairs(spark):
     rows = [(sensor, second, 9.0) for sensor in seconds for second in seconds[sensor]]
     outages = [(sensor, second, 0.0) for sensor in (*seconds, 99) for second in range(10)]
 
-    links = {a: {b for b in seconds if b != a and len(seconds[a] & seconds[b]) >= 5} for a in seconds}
+    links = {
+        a: {b for b in seconds if b != a and len(seconds[a] & seconds[b]) >= 5} for a in seconds
+    }
     expected = []
     for sensor in seconds:
         group = {sensor}
@@ -47,21 +50,21 @@ def test_thousands_of_copies_and_a_universal_reading_are_never_paired(spark):
     copies = spark.range(20_000 * 25).selectExpr("id div 25", f"{time}(id % 25 + 1)", "5D")
     universal = spark.range(100_000).selectExpr("id", f"{time}(0)", "9999D")
     groups = alias_groups(copies.union(universal).toDF("sensor_id", "measured_at", "value"))
-    assert_rows(groups.groupBy("group_size", "direct_links").count(), [(20_000, 19_999, 20_000), (1, 0, 80_000)])
+    kinds = groups.groupBy("group_size", "direct_links").count()
+    assert_rows(kinds, [(20_000, 19_999, 20_000), (1, 0, 80_000)])
 
 
 @pytest.mark.parametrize(("sensors", "cell_size"), [(3, 256), (300, 4), (300, 30)])
 def test_nearest_sensors_are_the_true_ones(spark, sensors, cell_size):
     draw = np.random.default_rng(3)
-    points = draw.normal(size=(8, 24))[draw.integers(0, 8, sensors)] + draw.normal(0, 0.3, (sensors, 24))
+    points = draw.normal(size=(8, 24))[draw.integers(0, 8, sensors)]
+    points += draw.normal(0, 0.3, (sensors, 24))
     points[::3] = points[0]
     shapes = dict(enumerate(points.tolist()))
-    expected = [
-        (sensor, place, other, distance)
-        for sensor, shape in shapes.items()
-        for place, (distance, other) in enumerate(
-            sorted((math.dist(shape, shapes[other]), other) for other in shapes if other != sensor)[:5], 1
-        )
-    ]
+    expected = []
+    for sensor, shape in shapes.items():
+        others = sorted((math.dist(shape, shapes[s]), s) for s in shapes if s != sensor)
+        for place, (distance, other) in enumerate(others[:5], start=1):
+            expected.append((sensor, place, other, distance))
     frame = literal_rows(spark, shapes.items(), "sensor_id bigint, shape array<double>")
     assert_rows(nearest_sensors(frame, 5, cell_size), expected)

@@ -31,7 +31,8 @@ def results(spark, tmp_path):
 
 
 def stamps(results):
-    return {row for table in results.tables for (row,) in rows_of(table.read().select("calculated_at"))}
+    columns = (table.read().select("calculated_at") for table in results.tables)
+    return {stamp for column in columns for (stamp,) in rows_of(column)}
 
 
 def test_reruns_append_with_rising_stamps_until_pruned(spark, results):
@@ -84,4 +85,5 @@ def test_a_restarted_refresh_applies_no_day_twice(spark, tmp_path):
     assert refresh_from_feed(table, feed) == []
     everything = history.union(feed.drop("received_at"))
     assert_rows(table.read().select(*METRICS.columns), window_metrics(everything))
-    assert_rows(table.changes(2).select("sensor_id", "window_start", "refreshes"), [(1, hour(0), 2)])
+    second_day = table.changes(2).select("sensor_id", "window_start", "refreshes")
+    assert_rows(second_day, [(1, hour(0), 2)])

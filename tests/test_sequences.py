@@ -23,11 +23,12 @@ def many_slices(spark):
 def groups():
     """Weights at rising places, with most of the rows in one group."""
     draw = random.Random(1)
-    return {group: [draw.randint(1, 1000) for _ in range(size)] for group, size in enumerate([1, 300, 2, 20])}
+    sizes = enumerate([1, 300, 2, 20])
+    return {group: [draw.randint(1, 1000) for _ in range(size)] for group, size in sizes}
 
 
 def frame_of(spark, groups):
-    rows = [(group, place, w) for group, weights in groups.items() for place, w in enumerate(weights)]
+    rows = [(group, *row) for group, weights in groups.items() for row in enumerate(weights)]
     return literal_rows(spark, rows, "name int, place int, weight bigint")
 
 
@@ -63,17 +64,22 @@ def test_values_at_ranks(spark, groups):
 @pytest.mark.parametrize(("block_size", "max_step"), [(1, None), (7, None), (7, 2), (10_000, 2)])
 def test_runs_do_not_depend_on_the_block_size(spark, block_size, max_step):
     draw = random.Random(2)
+
+    def mostly_the_same(state, _):
+        return state if draw.random() < 0.7 else draw.randrange(3)
+
     points, expected = [], []
     for series in range(4):
         positions = sorted(draw.sample(range(-100, 100), 120))
-        states = list(accumulate(positions, lambda state, _: state if draw.random() < 0.7 else draw.randrange(3), initial=1))[1:]
+        states = list(accumulate(positions, mostly_the_same, initial=1))[1:]
         points += [(series, position, state, 2) for position, state in zip(positions, states)]
         steps = [0] + [later - earlier for earlier, later in zip(positions, positions[1:])]
         stretches = list(accumulate(max_step is not None and step > max_step for step in steps))
         for (state, _), run in groupby(range(120), key=lambda i: (states[i], stretches[i])):
             run = list(run)
             if state > 0 and len(run) >= 2:
-                first, last, following = positions[run[0]], positions[run[-1]], [*positions, None][run[-1] + 1]
+                first, last = positions[run[0]], positions[run[-1]]
+                following = [*positions, None][run[-1] + 1]
                 expected.append((series, state, first, last, len(run), following, 2 * len(run)))
 
     frame = literal_rows(spark, points, "series int, position bigint, state int, load bigint")

@@ -92,7 +92,8 @@ def test_any_arrival_moves_the_boards_clock_but_only_a_newer_reading_shows(spark
 
 def test_late_readings_extend_and_join_outage_sessions(spark, store, deliver):
     job = OutageSessions(spark, store)
-    deliver(job, [(1, second, 0.0, 9000) for second in (1000, 2800, 2800, 8000)] + [(1, 2000, 1.0, 9000)])
+    outages = [(1, second, 0.0, 9000) for second in (1000, 2800, 2800, 8000)]
+    deliver(job, [*outages, (1, 2000, 1.0, 9000)])
     assert job.read().count() == 3
     deliver(job, [(1, second, 0.0, YEAR) for second in (500, 2000, 8000)], fail_after_write=1)
     assert_rows(job.read(), [(1, at(500), at(2800), 5), (1, at(8000), at(8000), 2)])
@@ -100,7 +101,8 @@ def test_late_readings_extend_and_join_outage_sessions(spark, store, deliver):
 
 def test_late_readings_move_a_reversal_alert(spark, store, deliver):
     def trend(number, change, received):
-        return [(1, number * 3600, 50.0, received), (1, number * 3600 + 10, 50.0 + change, received)]
+        start = number * 3600
+        return [(1, start, 50.0, received), (1, start + 10, 50.0 + change, received)]
 
     job = ReversalAlerts(spark, store)
     deliver(job, trend(0, 10, 20000) + trend(1, 0, 20000) + trend(3, -10, 20000))

@@ -38,13 +38,18 @@ def test_a_finished_batch_is_kept_and_an_unfinished_one_is_redone(spark, tmp_pat
 @pytest.mark.parametrize("snapshot_every", [2, 100])
 def test_the_newest_version_of_each_key_counts(spark, tmp_path, snapshot_every):
     table = KeyedTable(spark, str(tmp_path), PAIRS, snapshot_every)
-    batches = [[(1, "a"), (2, "a"), (3, "a")], [(1, "b"), (2, None), (4, None)], [(2, "c"), (3, None)]]
+    batches = [
+        [(1, "a"), (2, "a"), (3, "a")],
+        [(1, "b"), (2, None), (4, None)],
+        [(2, "c"), (3, None)],
+    ]
     for number, rows in enumerate(batches):
         table.upsert(pairs(spark, *rows), number, withdraw=F.isnull("text"))
     assert_rows(table.read(), [(1, "b"), (2, "c")])
     assert_rows(table.read(before=2), [(1, "b"), (3, "a")])
     assert_rows(table.lookup(pairs(spark, (2, ""), (3, "")).select("key")), [(2, "c")])
-    assert any("batch-0000000000" in path for path in table.read().inputFiles()) == (snapshot_every > 2)
+    reads_first_batch = any("batch-0000000000" in path for path in table.read().inputFiles())
+    assert reads_first_batch == (snapshot_every > 2)
 
 
 def test_a_day_filter_covers_all_touched_days_and_skips_the_long_gaps(spark):
@@ -59,8 +64,10 @@ def test_bootstrap_keeps_rows_sorts_files_and_stamps_by_default(spark, tmp_path)
     started = datetime.now(UTC)
     warehouse = Warehouse(spark, "bootstrap_test", str(tmp_path / "it's here"))
     warehouse.bootstrap()
-    warehouse.readings.write(readings_of(spark, [(2, 1, 3.0), (1, 9, 2.0), (1, 3, 1.0)]).coalesce(1))
-    warehouse.audit_log.write(spark.sql("SELECT 'a' check_name, 'success' check_status, '' details"))
+    unsorted = readings_of(spark, [(2, 1, 3.0), (1, 9, 2.0), (1, 3, 1.0)])
+    unstamped = spark.sql("SELECT 'a' AS check_name, 'success' AS check_status, '' AS details")
+    warehouse.readings.write(unsorted.coalesce(1))
+    warehouse.audit_log.write(unstamped)
     spark.sql(f"INSERT INTO {warehouse.audit_log.name} (check_name) VALUES ('b')")
     warehouse.bootstrap()
 
