@@ -33,9 +33,10 @@ def hourly_symptoms(readings: DataFrame) -> DataFrame:
     spread without the two extremes, and ``span`` their range. ``variety`` is near 1 when no value
     repeats. ``flow`` is the plain mean of all valid values.
     """
-    # Each value sets one of 64 bits; distinct values would be expected to set this many.
-    bits = "bit_count(bit_or(shiftleft(1L, hash(value) & 63)))"
-    variety = f"least({bits} / (64 * (1 - pow(63 / 64, count(*)))), 1)"
+    # Each value sets one of 64 bits, under three hashes so that a collision rarely passes for a
+    # repeat. The count is compared with what distinct values would be expected to set.
+    bits = ", ".join(f"bit_count(bit_or(shiftleft(1L, hash(value, {k}) & 63)))" for k in range(3))
+    variety = f"least(greatest({bits}) / (64 * (1 - pow(63 / 64, count(*)))), 1)"
     hours = (
         assign_windows(valid_readings(readings))
         .select("*", *named(is_live=~is_outage(), log_value="ln(value)"))
@@ -70,7 +71,7 @@ def evident_fault() -> Column:
     """
     return F.expr(
         """CASE WHEN outage_share > 0.02 THEN 'outage'
-                WHEN records_count >= 3 AND span = 0 THEN 'stuck'
+                WHEN records_count >= 3 AND variety < 0.55 THEN 'stuck'
                 WHEN scatter > 0.5 AND inner_scatter > 0.25 THEN 'noisy' END"""
     )
 

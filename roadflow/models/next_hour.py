@@ -59,6 +59,16 @@ TREND_MODEL = Learner(
         "last_slope_without_history": _in_thresholds("if(usual_slope IS NULL, last_slope, 0)"),
         "has_no_history": "int(usual_slope IS NULL)",
         "last_level": "log1p(last_flow)",
+        "last_change": _in_thresholds("last_change"),
+        "last_change_size": _in_thresholds("abs(last_change)"),
+        "change_yesterday": _in_thresholds("change_yesterday"),
+        "change_size_yesterday": _in_thresholds("abs(change_yesterday)"),
+        # The network's common rhythm is all there is to go by on a sensor's first day.
+        **{
+            f"{wave}_{k}": f"if(any_day_slope IS NULL, {wave}({k} * hour_of_day * pi() / 12), 0)"
+            for wave in ("sin", "cos")
+            for k in (1, 2)
+        },
     },
     target="actual_label",
     classes=TREND_LABELS,
@@ -102,6 +112,8 @@ def trend_cases(readings: DataFrame) -> DataFrame:
         previous_label=hours_earlier("actual_label", 1),
         last_slope=hours_earlier("slope_per_second", 1),
         last_flow=hours_earlier("avg_cars_per_hour", 1),
+        last_change=_change_per_second(2, 1),
+        change_yesterday=_change_per_second(25, 23),
     )
     return (
         _with_calendar(hours)
@@ -137,6 +149,12 @@ def predict_trend(cases: DataFrame, model_path: str) -> DataFrame:
     )
 
 
+def _change_per_second(farther: int, nearer: int) -> str:
+    """The slope between the means of two earlier hours, which is steadier than that within one."""
+    start, end = (hours_earlier("avg_cars_per_hour", hours) for hours in (farther, nearer))
+    return f"({end} - {start}) / {(farther - nearer) * HOUR}"
+
+
 def _with_calendar(hours: DataFrame) -> DataFrame:
     calendar = named(hour_of_day=hour_of_day("window_start"), is_weekend=is_weekend("window_start"))
     return in_blocks(hours, MEMORY_HOURS + max(_SURPRISE_LAGS) + 1).select("*", *calendar)

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.expressions import named
-from roadflow.operators.cleaning import live_readings
+from roadflow.operators.cleaning import live_readings, valid_readings
 from roadflow.operators.graph import smallest_connected
 from roadflow.schemas import READING_COLUMNS
 from roadflow.sources.workspace import materialize
 
 MIN_SHARED_READINGS = 20
+_COPIES_AT_ONCE = 1_000_000
 
 
 def alias_groups(readings: DataFrame, min_shared: int = MIN_SHARED_READINGS) -> DataFrame:
@@ -51,6 +52,28 @@ def alias_groups(readings: DataFrame, min_shared: int = MIN_SHARED_READINGS) ->
     )
 
 
+def merge_aliases(readings: DataFrame, groups: DataFrame) -> DataFrame:
+    """The valid readings with each group of :func:`alias_groups` as one sensor, its ``group_id``.
+
+    A reading that several ids reported counts as often as the id with the most copies has it.
+    Only the readings of such groups are regrouped; all others pass straight through.
+    """
+    aliased = materialize(groups.where("group_size > 1").select("sensor_id", "group_id"))
+    valid = valid_readings(readings).select(*READING_COLUMNS)
+    merged = (
+        valid.join(aliased, "sensor_id")
+        .groupBy("group_id", *READING_COLUMNS)
+        .count()
+        .groupBy("group_id", "measured_at", "value")
+        .agg(*named(copies="max(count)"))
+        # Copies are restored in two steps, so that no array grows with their number.
+        .withColumn("left", F.expr(f"explode(sequence(copies, 1, -{_COPIES_AT_ONCE}))"))
+        .withColumn("copy", F.expr(f"explode(sequence(1, least(left, {_COPIES_AT_ONCE})))"))
+        .select("group_id", "measured_at", "value")
+    )
+    return valid.join(aliased, "sensor_id", "left_anti").union(merged)
+
+
 def _cohort_members(live: DataFrame) -> DataFrame:
     """One row per cohort and member. A 128-bit fingerprint stands for a set of senders."""
     per_reading = named(

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import DAY, HOUR, MICROS, MINUTE, window_number
+from roadflow.functions.clock import (
+    DAY,
+    HOUR,
+    MICROS,
+    MINUTE,
+    utc_date,
+    window_number,
+    window_start,
+)
 from roadflow.functions.expressions import named
 from roadflow.functions.validity import LIVE_MINIMUM, is_valid
 from roadflow.operators.cleaning import require_sensors, valid_readings
@@ -137,6 +145,29 @@ def reporting_gaps(readings: DataFrame, max_silence: int = 30 * MINUTE) -> DataF
     )
 
 
+def monthly_availability(readings: DataFrame) -> DataFrame:
+    """Per sensor and month, how its hours divide between live, in outage and silent.
+
+    A sensor is expected to report from its first to its last valid reading of the month. An hour
+    is live if it has any live reading, and in outage if it has only outage values.
+    """
+    expected = f"(unix_seconds(max(hour)) - unix_seconds(min(hour))) div {HOUR} + 1"
+    return (
+        valid_readings(readings)
+        .groupBy("sensor_id", window_start("measured_at").alias("hour"))
+        .agg(*named(is_live=f"max(value) >= {LIVE_MINIMUM}"))
+        .groupBy("sensor_id", F.trunc(utc_date("hour"), "month").alias("month"))
+        .agg(
+            *named(
+                live_hours="count_if(is_live)",
+                outage_hours="count_if(NOT is_live)",
+                silent_hours=f"{expected} - count(*)",
+                availability=f"count_if(is_live) / ({expected})",
+            )
+        )
+    )
+
+
 def lateness_profile(feed: DataFrame) -> DataFrame:
     """Per sensor, how late and how far out of order its rows arrive. Delays are in seconds.
 

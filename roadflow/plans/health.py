@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import aliases, health
-from roadflow.plans.shared_sql import FEED, HISTORY, IS_VALID
+from roadflow.operators import aliases, health, metrics
+from roadflow.plans import shared_sql
+from roadflow.plans.shared_sql import FEED, HISTORY, IS_VALID, METRIC_COLUMNS
 from roadflow.sources import dataset
 
 _TIMES = f"""{HISTORY},
@@ -73,6 +74,22 @@ REPORTING_GAPS_SQL = f"""
     FROM times WHERE gap_seconds > 1800"""
 
 
+def sensor_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and month, the hours that it was live, in outage and silent."""
+    return health.monthly_availability(dataset.history(spark, data_dir))
+
+
+SENSOR_AVAILABILITY_SQL = f"""
+    WITH {HISTORY}
+    SELECT sensor_id, date_trunc('month', measured_at)::DATE AS month,
+           count(DISTINCT hour) FILTER (value >= 1) AS live_hours,
+           count(DISTINCT hour) - live_hours AS outage_hours,
+           max(hour) - min(hour) + 1 - count(DISTINCT hour) AS silent_hours,
+           live_hours / (live_hours + outage_hours + silent_hours) AS availability
+    FROM (SELECT *, floor(epoch(measured_at) / 3600)::BIGINT AS hour FROM valid)
+    GROUP BY sensor_id, month"""
+
+
 def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and out of order each sensor's readings arrive."""
     return health.lateness_profile(dataset.feed(spark, data_dir))
@@ -115,3 +132,19 @@ SENSOR_ALIAS_GROUPS_SQL = f"""
     SELECT sensor_id, min(other) AS group_id, count(*) AS group_size,
            (SELECT count(*) FROM links WHERE links.sensor_id = reached.sensor_id) AS direct_links
     FROM reached GROUP BY sensor_id"""
+
+
+def physical_sensor_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly statistics and trends in which a renumbered sensor is one series, counted once."""
+    history = dataset.history(spark, data_dir)
+    return metrics.window_metrics(aliases.merge_aliases(history, aliases.alias_groups(history)))
+
+
+PHYSICAL_SENSOR_METRICS_SQL = f"""
+    WITH {HISTORY},
+    merged AS (
+        SELECT DISTINCT group_id AS sensor_id, measured_at, value,
+               row_number() OVER (PARTITION BY valid.sensor_id, measured_at, value)
+        FROM valid JOIN ({SENSOR_ALIAS_GROUPS_SQL}) USING (sensor_id)),
+    {shared_sql.metrics(source="merged")}
+    SELECT {METRIC_COLUMNS} FROM metrics"""
