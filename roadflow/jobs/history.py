@@ -18,6 +18,7 @@ from roadflow.operators.moments import (
     window_moments,
 )
 from roadflow.schemas import READING_COLUMNS, READING_KEY, READINGS
+from roadflow.sources import files
 from roadflow.sources.batches import KeyedTable
 from roadflow.sources.parquet import MONTH, MonthlyTable
 from roadflow.sources.table import Table
@@ -132,8 +133,13 @@ class TieredHistory:
         days = [label.removeprefix(self._CUTOFF_LABEL) for label in self.summaries.labels()]
         return date.fromisoformat(max(days)) if days else None
 
+    def load_history(self, readings: DataFrame) -> None:
+        """Start with the valid readings of the archive, unless they are stored already."""
+        if not files.is_complete(self.raw.spark, self.raw.folder):
+            self.raw.write(valid_readings(readings), replace=True)
+
     def add(self, readings: DataFrame) -> None:
-        """Store valid readings. Those from before the cutoff go straight into the summaries."""
+        """Append valid readings. Those from before the cutoff go straight into the summaries."""
         readings = valid_readings(readings)
         if cutoff := self.cutoff():
             is_old = F.col("measured_at") < first_of_month(cutoff)

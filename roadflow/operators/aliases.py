@@ -76,22 +76,23 @@ def merge_aliases(readings: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _cohort_members(live: DataFrame) -> DataFrame:
     """One row per cohort and member. A 128-bit fingerprint stands for a set of senders."""
+    reading = ["measured_at", "value"]
+    has_several_senders = named(is_shared="min(sensor_id) < max(sensor_id)")
+    shared = live.groupBy(reading).agg(*has_several_senders).where("is_shared")
+    senders = materialize(live.join(materialize(shared), reading, "left_semi").distinct())
     per_reading = named(
         size="count(*)",
         smallest="min(sensor_id)",
         cohort="bit_xor(xxhash64(1, sensor_id)) || ':' || bit_xor(xxhash64(2, sensor_id))",
     )
     cohorts = (
-        live.distinct()
-        .groupBy("measured_at", "value")
+        senders.groupBy(reading)
         .agg(*per_reading)
-        .where("size > 1")
         .groupBy("cohort", "size", "smallest")
         .agg(*named(weight="count(*)", example="min(struct(measured_at, value))"))
         .select("cohort", "size", "smallest", "weight", "example.*")
     )
-    senders = live.join(materialize(cohorts), ["measured_at", "value"])
-    return senders.drop("measured_at", "value").distinct()
+    return senders.join(cohorts, reading).drop(*reading)
 
 
 def _with_roles(members: DataFrame, min_shared: int) -> DataFrame:

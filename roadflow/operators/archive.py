@@ -62,24 +62,23 @@ def chart_points(readings: DataFrame, bucket_seconds: int = 6 * HOUR) -> DataFra
     These four draw the same line as all readings when a bucket is one pixel wide (the M4 method).
     Ties in time go to the greater value, and ties in value to the earlier time.
     """
-    least_first = {
-        "first": "unix_micros(measured_at), -value",
-        "last": "-unix_micros(measured_at), -value",
-        "lowest": "value, unix_micros(measured_at)",
-        "highest": "-value, unix_micros(measured_at)",
-    }
+    # A negated value reverses the order of values; abs restores it, as valid ones are not negative.
     picks = {
-        role: f"min_by(struct(measured_at, value), struct({order}))"
-        for role, order in least_first.items()
+        "first": "min(struct(measured_at, -value AS value))",
+        "last": "max(struct(measured_at, value))",
+        "lowest": "min(struct(value, measured_at))",
+        "highest": "min(struct(-value AS value, measured_at))",
     }
-    bucket = ["sensor_id", "bucket_start"]
+    points = ", ".join(f"'{role}', {role}.measured_at, abs({role}.value)" for role in picks)
     return (
         valid_readings(readings)
-        .withColumn("bucket_start", window_start("measured_at", bucket_seconds))
-        .groupBy(bucket)
+        .groupBy("sensor_id", window_start("measured_at", bucket_seconds).alias("bucket_start"))
         .agg(*named(**picks))
-        .unpivot(bucket, list(picks), "point_role", "point")
-        .select(*bucket, "point_role", "point.*")
+        .selectExpr(
+            "sensor_id",
+            "bucket_start",
+            f"stack({len(picks)}, {points}) AS (point_role, measured_at, value)",
+        )
     )
 
 

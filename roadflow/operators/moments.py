@@ -1,8 +1,8 @@
 """Mergeable summaries of readings, from which statistics and least-squares lines follow.
 
 For a set of points, with ``x`` the whole seconds since the window's start and ``y`` the value,
-the *moments* are the count, the means, the extremes and the centred sums ``sxx``, ``sxy`` and
-``syy``. Centred sums keep their precision on large, nearly constant values, where raw sums of
+the *moments* are the count, the means, the extreme values and the centred sums ``sxx``, ``sxy``
+and ``syy``. Centred sums keep their precision on large, nearly constant values, where raw sums of
 squares cancel. Each task summarises its own readings, so only summaries are ever shuffled.
 """
 
@@ -17,9 +17,7 @@ from roadflow.schemas import WINDOW_KEY
 
 MOMENT_COLUMNS = {
     "records_count": "bigint",
-    **dict.fromkeys(
-        ("mean_x", "mean_y", "sxx", "sxy", "syy", "min_x", "max_x", "min_y", "max_y"), "double"
-    ),
+    **dict.fromkeys(("mean_x", "mean_y", "sxx", "sxy", "syy", "min_y", "max_y"), "double"),
 }
 
 # An unexplained share of the variation below this is rounding: the points lie exactly on the line.
@@ -44,13 +42,11 @@ def moment_aggregates(y: str = "value", only: str | None = None) -> list[Column]
         x, y = (f"if({only}, {axis}, NULL)" for axis in (x, y))
     return named(
         records_count=f"count({y})",
-        mean_x=f"avg({x})",
-        mean_y=f"avg({y})",
+        mean_x=f"sum({x}) / nullif(count({y}), 0)",
+        mean_y=f"sum({y}) / nullif(count({y}), 0)",
         sxx=f"var_pop({x}) * count({y})",
         sxy=f"covar_pop({x}, {y}) * count({y})",
         syy=f"var_pop({y}) * count({y})",
-        min_x=f"min({x})",
-        max_x=f"max({x})",
         min_y=f"min({y})",
         max_y=f"max({y})",
     )
@@ -85,9 +81,7 @@ def additive_sums(readings: DataFrame, window_seconds: int = HOUR) -> DataFrame:
 def move_to_window(moments: DataFrame, new_start: Column) -> DataFrame:
     """Restate moments as part of a wider window: ``x`` then counts from ``new_start``."""
     shift = "(unix_seconds(window_start) - unix_seconds(new_start))"
-    moved = {"window_start": "new_start"} | {
-        name: f"{name} + {shift}" for name in ("mean_x", "min_x", "max_x")
-    }
+    moved = {"window_start": "new_start", "mean_x": f"mean_x + {shift}"}
     return moments.withColumn("new_start", new_start).select(
         *named(**{name: moved.get(name, name) for name in moments.columns})
     )
@@ -119,8 +113,6 @@ def merge_moments(
             sxx=f"sum(sxx) + abs({spread('mean_x', mean_x, 'mean_x')})",
             sxy=f"sum(sxy) + {spread('mean_x', mean_x, 'mean_y')}",
             syy=f"sum(syy) + abs({spread('mean_y', mean_y, 'mean_y')})",
-            min_x="min(min_x)",
-            max_x="max(max_x)",
             min_y="min(min_y)",
             max_y="max(max_y)",
             **extra,
@@ -141,9 +133,10 @@ def flow_statistics() -> list[Column]:
 def with_line(moments: DataFrame) -> DataFrame:
     """Add the least-squares line, its ``r2_score`` and its sum of squared residuals ``sse``.
 
-    If time or value is constant, the line is flat at the mean and explains nothing.
+    If time or value is constant, the line is flat at the mean and explains nothing. Seconds are
+    whole numbers, so constant time gives an ``sxx`` of exactly 0.
     """
-    slope = "if(min_x < max_x AND min_y < max_y, try_divide(sxy, sxx), 0D)"
+    slope = "if(sxx > 0 AND min_y < max_y, try_divide(sxy, sxx), 0D)"
     unexplained = "syy - slope_per_second * sxy"
     return moments.select("*", *named(slope_per_second=slope)).select(
         "*",

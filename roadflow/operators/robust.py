@@ -95,7 +95,7 @@ def _fit_distributed(points: DataFrame, refits: int) -> DataFrame:
             "records_count",
             "mean_x",
             *named(
-                is_sloped="min_x < max_x AND min_y < max_y",
+                is_sloped="sxx > 0 AND min_y < max_y",
                 plain_slope="slope_per_second",
                 robust_slope="slope_per_second",
                 robust_intercept="intercept",

@@ -38,7 +38,7 @@ def slope_significance(
     high = trend_label(f"(slope_per_second + {margin})", threshold)
     return (
         with_line(window_moments(readings))
-        .where("records_count >= 3 AND min_x < max_x")
+        .where("records_count >= 3 AND sxx > 0")
         .select(
             *WINDOW_KEY,
             "records_count",

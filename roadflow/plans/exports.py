@@ -1,7 +1,6 @@
 """The raw CSV export: reading, parsing, splitting, and the overlay of months as virtual sensors."""
 
 import logging
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +13,9 @@ from roadflow.plans import shared_sql
 from roadflow.plans.shared_sql import EXPORT, HISTORY
 from roadflow.schemas import WINDOW_KEY
 from roadflow.sources import dataset
-from roadflow.sources.catalog import Warehouse
+from roadflow.sources.catalog import scratch_warehouse
 from roadflow.sources.csv import read_chunks, read_csv, write_csv
-from roadflow.sources.workspace import scratch_folder
+from roadflow.sources.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -197,14 +196,14 @@ _CHAIN_COLUMNS = (
 
 def export_to_results_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly trends published by the whole chain from raw CSV to audited result tables."""
-    folder = scratch_folder(spark, "chain")
-    warehouse = Warehouse(spark, f"traffic_{uuid.uuid4().hex}", f"{folder}/warehouse")
-    export, chunks = _export_as_csv(spark, data_dir), f"{folder}/chunks"
-    try:
-        preparation.export_to_results(export, chunks, warehouse, PERIOD, **_READ_OPTIONS)
-    except CheckFailedError as failure:
-        log.warning("Nothing was published: %s", failure)
-    return ResultTables(warehouse.aggregates, warehouse.regression).read().select(*_CHAIN_COLUMNS)
+    export, chunks = _export_as_csv(spark, data_dir), f"{scratch_folder(spark, 'chunks')}/csv"
+    with scratch_warehouse(spark) as warehouse:
+        try:
+            preparation.export_to_results(export, chunks, warehouse, PERIOD, **_READ_OPTIONS)
+        except CheckFailedError as failure:
+            log.warning("Nothing was published: %s", failure)
+        results = ResultTables(warehouse.aggregates, warehouse.regression)
+        return materialize(results.read().select(*_CHAIN_COLUMNS))
 
 
 EXPORT_TO_RESULTS_RUN_SQL = f"""

@@ -1,42 +1,39 @@
 """Getting data in: setting up the tables, and checking and loading CSV chunks."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.jobs.loading import ChunkLoader
 from roadflow.operators.chunk_checks import validate_chunk_files
-from roadflow.plans.shared_sql import CHUNK_LINES, CHUNK_READINGS
+from roadflow.plans.shared_sql import CHUNK_LINES, CHUNK_READINGS, DEMO
 from roadflow.schemas import READING_COLUMNS
 from roadflow.sources import dataset
-from roadflow.sources.catalog import Warehouse
+from roadflow.sources.catalog import Warehouse, scratch_warehouse
 from roadflow.sources.chunks import unpack_chunk_files
-from roadflow.sources.workspace import scratch_folder
+from roadflow.sources.workspace import materialize, scratch_folder
 
 
 def table_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that a filled warehouse holds after it has been set up a second time."""
-    return _filled_warehouse(spark, data_dir).readings.read()
+    with scratch_warehouse(spark) as warehouse:
+        _fill_between_set_ups(warehouse, data_dir)
+        return materialize(warehouse.readings.read())
 
 
-TABLE_BOOTSTRAP_SQL = """
-    SELECT sensor_id, make_timestamp(epoch_us(measured_at)) AS measured_at, value
-    FROM measurements_demo"""
+TABLE_BOOTSTRAP_SQL = f"WITH {DEMO} SELECT * FROM readings"
 
 
 def bootstrap_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns, sort keys and sizes of a filled warehouse that was set up a second time."""
-    return _filled_warehouse(spark, data_dir).describe()
+    with scratch_warehouse(spark) as warehouse:
+        _fill_between_set_ups(warehouse, data_dir)
+        return materialize(warehouse.describe())
 
 
-def _filled_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    location = f"{scratch_folder(spark, 'bootstrap')}/warehouse"
-    warehouse = Warehouse(spark, f"traffic_{uuid.uuid4().hex}", location)
+def _fill_between_set_ups(warehouse: Warehouse, data_dir: str) -> None:
     warehouse.bootstrap()
-    warehouse.readings.write(dataset.demo(spark, data_dir))
-    warehouse.audit_log.write(dataset.audit_log(spark, data_dir))
+    warehouse.readings.write(dataset.demo(warehouse.spark, data_dir))
+    warehouse.audit_log.write(dataset.audit_log(warehouse.spark, data_dir))
     warehouse.bootstrap()
-    return warehouse
 
 
 def chunk_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,7 @@ HISTORY_UPSERT_FEED_SQL = f"""
 def history_retention_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily statistics after readings from before November are replaced by hourly summaries."""
     tiers = history.TieredHistory(spark, scratch_folder(spark, "retention"))
-    tiers.add(dataset.history(spark, data_dir))
+    tiers.load_history(dataset.history(spark, data_dir))
     tiers.roll_up(date(2022, 11, 1))
     return tiers.daily_statistics()
 

@@ -1,6 +1,9 @@
 """The four core tables as a database in Spark's catalog."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 from roadflow.schemas import AGGREGATES, AUDIT_LOG, READINGS, REGRESSION, TableSpec
 from roadflow.sources.parquet import microsecond_times
 from roadflow.sources.table import Table, literal_rows
+from roadflow.sources.workspace import scratch_folder
 
 DEFAULT_DATABASE = "traffic_db"
 
@@ -90,3 +94,13 @@ class Warehouse:
             for table in self.tables
         ]
         return columns.join(reduce(DataFrame.union, counts), "table_name")
+
+
+@contextmanager
+def scratch_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
+    """A warehouse under a name never used before, which leaves the catalog when the block ends."""
+    name = f"scratch_{uuid.uuid4().hex}"
+    try:
+        yield Warehouse(spark, name, f"{scratch_folder(spark, 'warehouse')}/{name}")
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
