@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.functions.clock import duration_seconds
@@ -13,7 +14,6 @@ from roadflow.functions.trend import TREND_THRESHOLD
 from roadflow.functions.validity import LIVE_MINIMUM
 from roadflow.jobs import gated, history, incremental, loading, metrics, preparation, reruns
 from roadflow.operators import serving
-from roadflow.operators.cleaning import cast_readings
 from roadflow.operators.overlay import VIRTUAL_SENSORS, Period
 from roadflow.plans.catalogue import all_queries
 from roadflow.schemas import AGGREGATES, AUDIT_LOG, FEED, QUARANTINE, READINGS, REGRESSION
@@ -51,7 +51,7 @@ def _utc_time(text: str) -> datetime:
 _OPTIONS = {
     "--input": {"required": True, "help": "CSV file or folder"},
     "--output": {"required": True, "help": "folder to write"},
-    "--source": {"required": True, "help": "Parquet file or folder of readings"},
+    "--source": {"required": True, "help": "Parquet files, or a table of loaded readings"},
     "--feed": {"required": True, "help": "folder of Parquet files with arriving readings"},
     "--results": {"required": True, "help": "folder of the two result tables"},
     "--aggregates-table": {"default": AGGREGATES.name, "help": "name of the statistics table"},
@@ -98,6 +98,7 @@ _CSV = ("--multiline", "--same-header")
 _PERIOD = ("--start-date", "--months", "--min-value")
 _RESULTS = ("--results", "--aggregates-table", "--regression-table")
 _WAREHOUSE = ("--database", "--location")
+_VIEW = ("--sensors", "--time-from", "--time-to")
 _SETTINGS = ("--window", "--threshold")
 
 
@@ -148,6 +149,13 @@ def restartable_metrics(spark: SparkSession, args: Arguments) -> None:
     run.complete(_source(spark, args), _settings(args))
 
 
+@_command("--source", "--replace")
+def load_database(spark: SparkSession, args: Arguments) -> None:
+    """Copy readings into the JDBC database that the ROADFLOW_* variables describe."""
+    table, _ = metrics.database_tables(spark)
+    table.write(_source(spark, args), args.replace)
+
+
 @_command(*_SETTINGS, "--replace", "--gated")
 def database_metrics(spark: SparkSession, args: Arguments) -> None:
     """Publish the metrics within the JDBC database that the ROADFLOW_* variables describe."""
@@ -238,20 +246,20 @@ def roll_up(spark: SparkSession, args: Arguments) -> None:
     history.TieredHistory(spark, args.store).roll_up(args.cutoff)
 
 
-@_command(*_RESULTS, "--sensors", "--time-from", "--time-to")
+@_command(*_RESULTS, *_VIEW)
 def dashboard(spark: SparkSession, args: Arguments) -> None:
     """Answer the dashboard's five panels from the published results."""
-    aggregates, regression = _results(spark, args).tables
-    for column, table in (
-        ("avg_cars_per_hour", aggregates),
-        ("slope_per_second", regression),
-        ("r2_score", regression),
-    ):
-        months = table.read_months(args.time_from, args.time_to)
-        print(column)
-        _show(serving.time_series(months, column, args.sensors, args.time_from, args.time_to))
-    _show(serving.trend_distribution(regression.read(), args.sensors))
-    _show(serving.windows_processed(regression.read(), args.sensors))
+    results = _results(spark, args)
+    in_range = [table.read_months(args.time_from, args.time_to) for table in results.tables]
+    _show_panels(args, *in_range, results.regression.read())
+
+
+@_command(*_VIEW)
+def database_dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Answer the dashboard's five panels from the results in the JDBC database."""
+    _, results = metrics.database_tables(spark)
+    regression = results.regression.read()
+    _show_panels(args, results.aggregates.read(), regression, regression)
 
 
 @_command("job", "--feed", "--store", "--every", "--files-per-batch")
@@ -295,7 +303,7 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 
 def _source(spark: SparkSession, args: Arguments) -> DataFrame:
-    return cast_readings(spark.read.parquet(args.source))
+    return history.read_readings(spark, args.source)
 
 
 def _feed(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -315,6 +323,20 @@ def _csv(args: Arguments) -> dict[str, bool]:
     return {"multiline": args.multiline, "same_header": args.same_header}
 
 
+def _show_panels(
+    args: Arguments, aggregates: DataFrame, regression: DataFrame, all_trends: DataFrame
+) -> None:
+    for column, table in (
+        ("avg_cars_per_hour", aggregates),
+        ("slope_per_second", regression),
+        ("r2_score", regression),
+    ):
+        print(column)
+        _show(serving.time_series(table, column, args.sensors, args.time_from, args.time_to))
+    _show(serving.trend_distribution(all_trends, args.sensors))
+    _show(serving.windows_processed(all_trends, args.sensors))
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(1000, truncate=False)
 
@@ -342,7 +364,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"roadflow {args.run.__name__}")
     try:
         args.run(spark, args)
-    except (ValueError, FileExistsError) as problem:
+    except (AnalysisException, FileExistsError, ValueError) as problem:
         log.error("%s", problem)
         return 1
     return 0

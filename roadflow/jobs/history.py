@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.clock import DAY, first_of_month, utc_date, utc_month, window_start
 from roadflow.functions.expressions import named
 from roadflow.jobs.incremental import HourlyResults
-from roadflow.operators.cleaning import invalid_readings, valid_readings
+from roadflow.operators.cleaning import cast_readings, invalid_readings, valid_readings
 from roadflow.operators.moments import (
     flow_statistics,
     merge_moments,
@@ -19,7 +19,7 @@ from roadflow.operators.moments import (
 )
 from roadflow.schemas import READING_COLUMNS, READING_KEY, READINGS
 from roadflow.sources import files
-from roadflow.sources.batches import KeyedTable
+from roadflow.sources.batches import BatchTable, KeyedTable
 from roadflow.sources.parquet import MONTH, MonthlyTable
 from roadflow.sources.table import Table
 from roadflow.sources.workspace import cached
@@ -27,7 +27,9 @@ from roadflow.sources.workspace import cached
 log = logging.getLogger(__name__)
 
 CURRENT_READINGS = replace(
-    READINGS, columns={**READING_COLUMNS, "received_at": "timestamp", "origin": "string"}
+    READINGS,
+    name="current_readings",
+    columns={**READING_COLUMNS, "received_at": "timestamp", "origin": "string"},
 )
 
 
@@ -115,6 +117,16 @@ class CurrentReadings(KeyedTable):
         return summary
 
 
+def read_readings(spark: SparkSession, path: str) -> DataFrame:
+    """Typed readings from Parquet files, or from a table that a load, stream or upsert keeps."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    in_batches = BatchTable(spark, parent or ".", replace(READINGS, name=name))
+    if not in_batches.batches():
+        return cast_readings(spark.read.parquet(path))
+    table = CurrentReadings(spark, parent or ".") if name == CURRENT_READINGS.name else in_batches
+    return cast_readings(table.read())
+
+
 class TieredHistory:
     """Valid readings kept raw for recent months and as hourly summaries before a cutoff.
 

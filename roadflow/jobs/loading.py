@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.schemas import READING_COLUMNS, READINGS, TableSpec
@@ -11,7 +11,7 @@ from roadflow.sources.batches import BatchTable
 from roadflow.sources.chunks import REJECTED_LINES, parse_chunks
 from roadflow.sources.lines import read_lines
 from roadflow.sources.table import literal_rows
-from roadflow.sources.workspace import cached
+from roadflow.sources.workspace import cached, scratch_scope
 
 FILES_PER_BATCH = 10_000
 
@@ -32,38 +32,40 @@ class ChunkLoader:
         self.quarantine = BatchTable(spark, store, REJECTED_LINES)
         self.loaded_files = BatchTable(spark, store, LOADED_FILES)
 
-    def load(self, folder: str, files_per_batch: int = FILES_PER_BATCH) -> int:
-        """Load every file of ``folder`` that is not loaded yet, and return their number."""
-        total = 0
-        while count := self.load_batch(folder, files_per_batch):
-            total += count
-        return total
+    def load(
+        self, folder: str, files_per_batch: int = FILES_PER_BATCH, max_files: int | None = None
+    ) -> int:
+        """Finish an interrupted batch, then load the folder's new files. Returns their number.
 
-    def load_batch(self, folder: str, max_files: int = FILES_PER_BATCH) -> int:
-        """Finish an interrupted batch, or load the next new files. Returns their number."""
+        With ``max_files`` the run ends early and leaves the other files to the next one.
+        """
         number = self.readings.next_number()
         if self.loaded_files.next_number() > number:
-            taken = self.loaded_files.read_batch(number).collect()
-        else:
-            taken = self._new_files(folder, max_files)
-        if not taken:
-            return 0
-        names = literal_rows(self.spark, taken, LOADED_FILES.ddl)
-        self.loaded_files.write(names, number)
-
-        chunks = parse_chunks(read_lines(self.spark, [files.literal_path(uri) for _, uri in taken]))
-        without_bytes = names.join(chunks.files, "file_name", "left_anti").select(
-            "file_name", F.lit("empty_file").alias("reason")
-        )
-        with cached(chunks.lines):
-            rejects = chunks.rejects().unionByName(without_bytes, allowMissingColumns=True)
-            self.quarantine.write(rejects, number)
-            self.readings.write(chunks.readings(), number)
-        return len(taken)
+            self._load_batch(self.loaded_files.read_batch(number).collect())
+        new = self._new_files(folder)[:max_files]
+        for start in range(0, len(new), files_per_batch):
+            self._load_batch(new[start : start + files_per_batch])
+        return len(new)
 
-    def _new_files(self, folder: str, max_files: int) -> list[tuple[str, str]]:
+    def _new_files(self, folder: str) -> list[Row]:
+        """Names and URIs of the files not loaded yet: a part of the listing that Spark holds."""
         uris = read_lines(self.spark, folder).inputFiles()
         listing = [(uri.rpartition("/")[2], uri) for uri in uris]
         present = literal_rows(self.spark, listing, LOADED_FILES.ddl)
-        new = present.join(self.loaded_files.read(), "file_name", "left_anti")
-        return new.orderBy("file_name").take(max_files)
+        return sorted(present.join(self.loaded_files.read(), "file_name", "left_anti").collect())
+
+    def _load_batch(self, taken: list[Row]) -> None:
+        number = self.readings.next_number()
+        names = literal_rows(self.spark, taken, LOADED_FILES.ddl)
+        self.loaded_files.write(names.coalesce(1), number)
+
+        with scratch_scope():
+            paths = [files.literal_path(file.uri) for file in taken]
+            chunks = parse_chunks(read_lines(self.spark, paths))
+            without_bytes = names.join(chunks.files, "file_name", "left_anti").select(
+                "file_name", F.lit("empty_file").alias("reason")
+            )
+            with cached(chunks.lines):
+                rejects = chunks.rejects().unionByName(without_bytes, allowMissingColumns=True)
+                self.quarantine.write(rejects.hint("rebalance"), number)
+                self.readings.write(chunks.readings(), number)

@@ -74,7 +74,7 @@ def live_readings(readings: DataFrame) -> DataFrame:
 
 def invalid_readings(readings: DataFrame) -> DataFrame:
     """The rows that :func:`valid_readings` drops, each with its ``reason``."""
-    return readings.withColumn("reason", invalid_reason()).where("reason IS NOT NULL")
+    return readings.where(~is_valid()).withColumn("reason", invalid_reason())
 
 
 def drop_outages(readings: DataFrame, min_value: float = LIVE_MINIMUM) -> DataFrame:

@@ -67,7 +67,7 @@ def load_chunk_files(spark: SparkSession, data_dir: str) -> DataFrame:
     incoming, store = f"{folder}/incoming", f"{folder}/store"
     unpack_chunk_files(dataset.chunk_files(spark, data_dir), incoming)
 
-    ChunkLoader(spark, store).load_batch(incoming, max_files=3)
+    ChunkLoader(spark, store).load(incoming, max_files=3)
     loader = ChunkLoader(spark, store)
     loader.load(incoming)
     file_id = "bigint(regexp_extract(file_name, '-?[0-9]+', 0)) AS file_id"

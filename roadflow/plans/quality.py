@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from roadflow.functions.clock import utc_date
 from roadflow.functions.expressions import named
 from roadflow.jobs import gated
-from roadflow.jobs.metrics import ResultTables, run_metrics_job
+from roadflow.jobs.metrics import ResultTables
 from roadflow.operators import audit, quality
+from roadflow.plans.metrics import hourly_metrics
 from roadflow.plans.shared_sql import DEMO, HISTORY, IS_VALID, utc
 from roadflow.schemas import AUDIT_LOG, QUARANTINE
 from roadflow.sources import dataset
@@ -67,7 +68,7 @@ SOURCE_DATA_QUALITY_SQL = _check_sql(2)
 def spark_results_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether both result tables hold rows after a run over the archive."""
     results = ResultTables.in_folder(spark, scratch_folder(spark, "results"))
-    run_metrics_job(dataset.history(spark, data_dir), results)
+    results.publish(hourly_metrics(spark, data_dir))
     return quality.check_results_written(results.aggregates.read(), results.regression.read())
 
 

@@ -129,7 +129,7 @@ class KeyedTable:
         """The current rows, or the rows as they were before a given batch.
 
         The oldest folder holds the bulk of the table. It is only filtered by the keys of the
-        later ones and never sorted.
+        later ones, which takes no shuffle of it as long as those are few.
         """
         parts = self._parts(before)
         rows = self.versions.scan(parts[:1])

@@ -1,7 +1,5 @@
 """The live feed: a folder in which Parquet files of readings appear in order of arrival."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +23,12 @@ def replay(recorded: DataFrame, job: StreamJob, deliveries: int = 3) -> None:
     The job is stopped after each part and resumed from its checkpoint for the next.
     """
     inbox = scratch_folder(job.spark, "feed")
+    shares = [part / deliveries for part in range(1, deliveries + 1)]
     arrival = F.unix_micros("received_at")
-    shares = [part / deliveries for part in range(deliveries)]
-    (starts,) = recorded.select(F.percentile_approx(arrival, shares, 1000)).first()
-    cuts = sorted(set((starts or [])[1:]))
-    for start, end in pairwise([-(2**63), *cuts, 2**63 - 1]):
-        write_parquet(recorded.where((arrival >= start) & (arrival < end)), inbox, "append")
+    ends, last = recorded.select(F.percentile_approx(arrival, shares, 1000), F.max(arrival)).first()
+    remaining = recorded
+    for end in sorted({*ends, last} if ends else ()):
+        has_arrived = F.expr(f"received_at <= timestamp_micros({end})")
+        write_parquet(remaining.where(has_arrived), inbox, "append")
         job.catch_up(read_feed(job.spark, inbox))
+        remaining = recorded.where(~has_arrived)

@@ -52,7 +52,7 @@ class ChunkFolderStatistics(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         chunks = parse_chunks(batch, allow_negative=False)
         with cached(chunks.lines):
-            self.quarantine.write(chunks.rejects(), number)
+            self.quarantine.write(chunks.rejects().hint("rebalance"), number)
             self.hours.add(chunks.readings(), number)
 
     def read(self) -> DataFrame:

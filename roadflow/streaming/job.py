@@ -38,10 +38,16 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process new input at an interval such as ``1 minute``, or only what is there now."""
+        checkpoint, marker = f"{self.folder}/checkpoint", f"{self.folder}/_STARTED"
+        if files.exists(self.spark, marker) and not files.exists(self.spark, checkpoint):
+            # Batches would be numbered from 0 again, and the tables would skip them as known.
+            raise ValueError(f"{checkpoint} is gone; restore it or start in a new folder")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self._process)
         with files.listing_in_few_tasks(self.spark):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+            query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+        files.touch(self.spark, marker)
+        return query
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process whatever has arrived since the last run, then return."""

@@ -1,5 +1,7 @@
 """Streaming jobs between deliveries, with late data, and across failures."""
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -133,3 +135,26 @@ def test_a_watched_chunk_is_counted_once_across_a_failure(spark, store, tmp_path
     job.catch_up(stream_lines(spark, str(inbox), files_per_batch=1))
     assert_rows(job.read().select("records_count", "avg_cars_per_hour"), [(2, 5.0)])
     assert_rows(job.quarantine.read().select("file_name", "reason"), [("b.csv", "negative")])
+
+
+def test_a_running_job_picks_up_new_files(spark, store, tmp_path):
+    inbox = str(tmp_path / "feed")
+    feed_of(spark, [(1, 0, 5.0, 1)]).write.parquet(inbox)
+    job = IngestReadings(spark, store)
+    query = job.start(read_feed(spark, inbox), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        feed_of(spark, [(1, 1, 6.0, 2)]).write.parquet(inbox, mode="append")
+        # The first call may be answered by a look at the folder that began before the write.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.read().count() == 2
+
+
+def test_tables_are_not_resumed_without_their_checkpoint(spark, store, tmp_path, deliver):
+    deliver(IngestReadings(spark, store), [(1, 0, 5.0, 1)])
+    shutil.copytree(store, tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(ValueError, match="checkpoint is gone"):
+        deliver(IngestReadings(spark, str(tmp_path / "copy")), [(1, 1, 6.0, 2)])
