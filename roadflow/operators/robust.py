@@ -23,6 +23,7 @@ LIMIT_IN_MEDIANS = 2.0
 MIN_LIMIT = 1.0
 
 _KEY = list(WINDOW_KEY)
+_RESIDUAL = "value - robust_intercept - robust_slope * x"
 _FIT_COLUMNS = ["records_count", "plain_slope", "robust_slope", "robust_intercept"]
 _FIT_TYPE = "records_count bigint, plain_slope double, robust_slope double, robust_intercept double"
 
@@ -40,7 +41,7 @@ def robust_regression(
     if crowded.isEmpty():
         return _fit_collected(points, refits)
     return _fit_collected(points.join(crowded, _KEY, "left_anti"), refits).unionByName(
-        _fit_distributed(materialize(points.join(crowded, _KEY, "left_semi")), refits)
+        _fit_distributed(points.join(crowded, _KEY, "left_semi"), refits)
     )
 
 
@@ -88,8 +89,7 @@ def _fit_batch(hours: pa.ListArray, refits: int) -> pa.StructArray:
 
 
 def _fit_distributed(points: DataFrame, refits: int) -> DataFrame:
-    """Each refit is one pass that fits the weighted residuals and adds that to the line."""
-    lines = materialize(
+    plain = materialize(
         with_line(points.groupBy(_KEY).agg(*moment_aggregates())).select(
             *_KEY,
             "records_count",
@@ -102,28 +102,40 @@ def _fit_distributed(points: DataFrame, refits: int) -> DataFrame:
             ),
         )
     )
-    residual = "(value - robust_intercept - robust_slope * x)"
-    misses = points.join(lines, _KEY).select(*_KEY, *named(miss=f"abs({residual})", copies="1"))
-    middle = values_at_ranks(
-        misses, _KEY, "miss", "copies", low="(total + 1) div 2", high="total div 2 + 1"
-    )
+    lines, flat = plain.where("is_sloped"), plain.where("NOT is_sloped")
+    if not lines.isEmpty():
+        sloped = points.join(lines, _KEY, "left_semi")
+        distinct = materialize(sloped.groupBy(points.columns).agg(*named(copies="count(*)")))
+        lines = materialize(lines.join(_limits(distinct, lines), _KEY))
+        for _ in range(refits):
+            lines = materialize(_refit(distinct, lines))
+    return lines.select(*_KEY, *_FIT_COLUMNS).union(flat.select(*_KEY, *_FIT_COLUMNS))
+
+
+def _limits(points: DataFrame, lines: DataFrame) -> DataFrame:
+    misses = points.join(lines, _KEY).withColumn("miss", F.expr(f"abs({_RESIDUAL})"))
+    middle_ranks = {"low": "(total + 1) div 2", "high": "total div 2 + 1"}
+    middle = values_at_ranks(misses, _KEY, "miss", "copies", **middle_ranks)
     limit = f"greatest({LIMIT_IN_MEDIANS} * (low + high) / 2, {MIN_LIMIT})"
-    lines = materialize(lines.join(middle.select(*_KEY, *named(limit=limit)), _KEY))
+    return middle.select(*_KEY, *named(limit=limit))
 
-    def mean(term: str) -> str:
-        return f"(sum(weight * {term}) / sum(weight))"
 
-    covariance = f"({mean('dx * r')} - {mean('dx')} * {mean('r')})"
-    tilt = f"try_divide({covariance}, {mean('dx * dx')} - {mean('dx')} * {mean('dx')})"
-    lift = f"{mean('r')} - {tilt} * (mean_x + {mean('dx')})"
-    weight = f"limit / greatest(abs({residual}), limit)"
-    weighted = named(dx="x - mean_x", r=residual, weight=weight)
+def _refit(points: DataFrame, lines: DataFrame) -> DataFrame:
+    """One pass that fits a weighted line to the residuals ``r`` and adds it to the last line."""
+    weight = f"copies * limit / greatest(abs({_RESIDUAL}), limit)"
+    terms = {"mean_dx": "dx", "mean_r": "r", "mean_dx_dx": "dx * dx", "mean_dx_r": "dx * r"}
+    means = {name: f"sum(weight * {term}) / sum(weight)" for name, term in terms.items()}
+    tilt = "try_divide(mean_dx_r - mean_dx * mean_r, mean_dx_dx - mean_dx * mean_dx)"
     moved = {
-        "robust_slope": F.expr("robust_slope + if(is_sloped, tilt, 0)"),
-        "robust_intercept": F.expr("robust_intercept + if(is_sloped, lift, 0)"),
+        "robust_slope": F.expr("robust_slope + tilt"),
+        "robust_intercept": F.expr("robust_intercept + mean_r - tilt * (mean_x + mean_dx)"),
     }
-    for _ in range(refits):
-        per_hour = points.join(lines, _KEY).select("*", *weighted).groupBy(lines.columns)
-        steps = per_hour.agg(*named(tilt=tilt, lift=lift))
-        lines = materialize(steps.withColumns(moved).select(lines.columns))
-    return lines.select(*_KEY, *_FIT_COLUMNS)
+    return (
+        points.join(lines, _KEY)
+        .select("*", *named(dx="x - mean_x", r=_RESIDUAL, weight=weight))
+        .groupBy(lines.columns)
+        .agg(*named(**means))
+        .withColumn("tilt", F.expr(tilt))
+        .withColumns(moved)
+        .select(lines.columns)
+    )

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.helpers import readings_of
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -29,3 +31,15 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample datasets at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def archive_of(spark, tmp_path_factory):
+    """Makes a dataset folder whose archive holds the given ``(sensor, second, value)`` rows."""
+
+    def write(rows) -> str:
+        folder = tmp_path_factory.mktemp("dataset")
+        readings_of(spark, rows).write.parquet(str(folder / "measurements_history.parquet"))
+        return str(folder)
+
+    return write

@@ -6,19 +6,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadflow.operators import sketches
 from roadflow.operators.archive import sample_sensor_days
+from roadflow.plans import archive
 from tests.helpers import INVALID_ROWS, assert_rows, readings_of, rows_of
 
 DAY = 86400
 
 
-def test_quantiles_from_daily_sketches_are_within_two_percent_of_rank(spark):
+def test_quantiles_from_daily_sketches_are_within_two_percent_of_rank(spark, archive_of):
     values = np.random.default_rng(1).lognormal(5, 1, 60_000).round(1) + np.arange(60_000) / 100
     rows = [(1, i * 60, value) for i, value in enumerate(values.tolist())]
     rows += [(2, 0, value) for value in (0.0, 0.0, 3.0, 4.0)]
-    daily = sketches.daily_flow_sketches(readings_of(spark, rows + INVALID_ROWS))
-    found = {row[:2]: row[2:] for row in rows_of(sketches.flow_quantiles(daily))}
+    quantiles = archive.approx_flow_quantiles(spark, archive_of(rows + INVALID_ROWS))
+    found = {row[:2]: row[2:] for row in rows_of(quantiles)}
 
     assert found.pop((2, "2024-01")) == found.pop((2, "all")) == (4, 0.0, 4.0, 4.0)
     periods = {"2024-01": values[: 31 * 1440], "2024-02": values[31 * 1440 :], "all": values}
@@ -31,30 +31,25 @@ def test_quantiles_from_daily_sketches_are_within_two_percent_of_rank(spark):
             assert low <= estimate <= high
 
 
-def test_coverage_is_within_five_percent_and_ignores_repeats(spark):
+def test_coverage_is_within_five_percent_and_ignores_repeats(spark, archive_of):
     rows = [(i % 7, (i % 3 + 30) * DAY + i // 3, 2.0) for i in range(150_000)]
-    not_counted = [(50, 30 * DAY, 0.5), *INVALID_ROWS]
-    readings = readings_of(spark, [*rows, (0, 30 * DAY + 0.5, 3.0), *not_counted])
-
-    def coverage(frame):
-        return sketches.network_coverage(sketches.daily_coverage_sketches(frame))
-
+    rows += [(0, 30 * DAY + 0.5, 3.0), (50, 30 * DAY, 0.5), *INVALID_ROWS]
     exact = dict.fromkeys(["2024-01-31", "2024-02-01", "2024-02-02", "2024-01"], 50_000)
     exact |= {"2024-02": 100_000, "all": 150_000}
-    found = rows_of(coverage(readings))
+    found = rows_of(archive.approx_network_coverage(spark, archive_of(rows)))
     assert {row[0] for row in found} == set(exact)
     for period, count, sensors, sensor_seconds in found:
         assert (count, sensors) == (exact[period] + (not period.startswith("2024-02")), 7)
         assert sensor_seconds == pytest.approx(exact[period], rel=0.05)
-    repeated = coverage(readings.union(readings).repartition(3)).drop("readings")
+    repeated = archive.approx_network_coverage(spark, archive_of(rows[::-1] * 2)).drop("readings")
     assert_rows(repeated, [(period, *estimates) for period, _, *estimates in found])
 
 
-def test_a_sample_is_drawn_without_replacement_and_repeatably(spark):
+def test_a_sample_is_drawn_without_replacement_and_repeatably(spark, archive_of):
     rows = [(1, second, float(second)) for second in range(100)] + [(2, 0, 4.0)] * 500
     rows += [(1, DAY, 0.0)] * 2 + [(1, DAY + 1, 5.0)]
     readings = readings_of(spark, rows + INVALID_ROWS)
-    sample = sample_sensor_days(readings)
+    sample = archive.sensor_day_sample(spark, archive_of(rows + INVALID_ROWS))
 
     per_day = sample.groupBy("sensor_id", "utc_date").agg(F.count("*"), F.sum("weight"))
     assert_rows(per_day.drop("utc_date"), [(1, 20, 100.0), (1, 3, 3.0), (2, 20, 500.0)])

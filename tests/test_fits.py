@@ -7,22 +7,25 @@ import numpy as np
 import pytest
 
 from roadflow.operators.robust import robust_regression
-from roadflow.operators.seasonality import harmonic_model
-from roadflow.operators.segmentation import level_segments, straight_segments
+from roadflow.operators.segmentation import straight_segments
 from roadflow.operators.series import hourly_flow
 from roadflow.operators.smoothing import smooth_level_and_trend
+from roadflow.plans import seasonality
 from tests.helpers import INVALID_ROWS, T0, assert_rows, hour, readings_of
 
 
-def hours_of(spark, flows_by_sensor):
-    """Hourly flows, made from repeated readings among which lie outages and invalid rows."""
-    rows = [
+def rows_for(flows_by_sensor):
+    """Repeated readings with the given hourly flows, among outages and invalid rows."""
+    return INVALID_ROWS + [
         row
         for sensor, flows in flows_by_sensor.items()
         for h, flow in flows.items()
         for row in [(sensor, h * 3600 + 9, float(flow))] * 2 + [(sensor, h * 3600 + 3601, 0.0)]
     ]
-    return hourly_flow(readings_of(spark, rows + INVALID_ROWS))
+
+
+def hours_of(spark, flows_by_sensor):
+    return hourly_flow(readings_of(spark, rows_for(flows_by_sensor)))
 
 
 def unbroken_series(flows):
@@ -30,10 +33,7 @@ def unbroken_series(flows):
     return [[h for _, h in run] for _, run in groupby(ordered, key=lambda item: item[1] - item[0])]
 
 
-@pytest.mark.parametrize(("level_weight", "trend_weight"), [(0.5, 0.3), (0.9, 1.0)])
-def test_smoothing_of_a_series_that_spans_several_blocks(spark, level_weight, trend_weight):
-    noise = np.random.default_rng(1).uniform(1, 900, 20_000)
-    sensors = {1: {h: flow for h, flow in enumerate(noise) if h not in (3, 5, 6)}, 2: {7: 4.0}}
+def smoothed_by_loop(sensors, level_weight, trend_weight):
     expected = []
     for sensor, flows in sensors.items():
         for first, *rest in unbroken_series(flows):
@@ -45,12 +45,19 @@ def test_smoothing_of_a_series_that_spans_several_blocks(spark, level_weight, tr
                 trend = trend_weight * (smoothed - level) + (1 - trend_weight) * trend
                 level = smoothed
                 expected.append((sensor, hour(h), flows[h], forecast, level, trend))
-    hours = hours_of(spark, sensors)
-    assert_rows(smooth_level_and_trend(hours, level_weight, trend_weight), expected)
+    return expected
+
+
+def test_smoothing_of_a_series_that_spans_several_blocks(spark, archive_of):
+    noise = np.random.default_rng(1).uniform(1, 900, 20_000)
+    sensors = {1: {h: flow for h, flow in enumerate(noise) if h not in (3, 5, 6)}, 2: {7: 4.0}}
+    by_default = seasonality.smoothed_level_and_trend(spark, archive_of(rows_for(sensors)))
+    assert_rows(by_default, smoothed_by_loop(sensors, 0.5, 0.3))
+    responsive = smooth_level_and_trend(hours_of(spark, sensors), 0.9, 1.0)
+    assert_rows(responsive, smoothed_by_loop(sensors, 0.9, 1.0))
 
 
-@pytest.mark.parametrize("max_collected", [100_000, 60], ids=["within tasks", "distributed"])
-def test_straight_segments(spark, max_collected):
+def test_straight_segments_within_tasks_and_distributed(spark, archive_of):
     walk = 2000 + np.random.default_rng(2).normal(0, 30, 300).cumsum()
     sensors = {
         1: {h: flow for h, flow in enumerate(walk) if h not in (50, 52, 200)},
@@ -75,10 +82,12 @@ def test_straight_segments(spark, max_collected):
         if len(series) > 1
         for segment in split(flows, series[0], series[-1])
     ]
-    assert_rows(straight_segments(hours_of(spark, sensors), max_collected=max_collected), expected)
+    data_dir = archive_of(rows_for(sensors))
+    assert_rows(seasonality.piecewise_trend_segments(spark, data_dir), expected)
+    assert_rows(straight_segments(hours_of(spark, sensors), max_collected=60), expected)
 
 
-def test_level_segments(spark):
+def test_level_segments(spark, archive_of):
     daily = np.repeat([100, 160, 160, 90], 15) * np.random.default_rng(3).lognormal(0, 0.08, 60)
     sensors = {
         1: {h: daily[h // 24] for h in range(60 * 24) if h != 30},
@@ -106,10 +115,10 @@ def test_level_segments(spark):
     ]
     assert len(expected) >= 3
     expected.append((2, date_of(0), date_of(1), 2, 5.0))
-    assert_rows(level_segments(hours_of(spark, sensors)), expected)
+    assert_rows(seasonality.level_shift_detection(spark, archive_of(rows_for(sensors))), expected)
 
 
-def test_harmonic_model(spark):
+def test_harmonic_model(spark, archive_of):
     draw = np.random.default_rng(4)
     hours = np.union1d(np.arange(24), draw.choice(400, 150))
     flows = 500 + 200 * np.sin(hours * np.pi / 12) + draw.normal(0, 40, len(hours))
@@ -121,7 +130,7 @@ def test_harmonic_model(spark):
     waves = [wave(k * hours * np.pi / 12) for k in (1, 2, 3) for wave in (np.cos, np.sin)]
     fit, (squares,), *_ = np.linalg.lstsq(np.column_stack([np.ones(len(hours)), *waves]), flows)
     expected = [(1, len(hours), *fit, np.sqrt(squares / len(hours))), (2, 30, 7.0, *[0.0] * 7)]
-    assert_rows(harmonic_model(hours_of(spark, sensors)), expected)
+    assert_rows(seasonality.daily_harmonic_model(spark, archive_of(rows_for(sensors))), expected)
 
 
 @pytest.mark.parametrize("max_collected", [50_000, 3], ids=["within tasks", "distributed"])
@@ -130,6 +139,7 @@ def test_robust_regression(spark, max_collected):
     x = draw.integers(0, 3600, 60)
     y = 300 + 0.02 * x + draw.normal(0, 3, 60)
     y[:4], y[4:8] = 9999, 0
+    x, y = np.append(x, x[:10]), np.append(y, y[:10])
     plain = line = np.polyfit(x, y, 1)
     limit = max(2 * np.median(abs(y - np.polyval(plain, x))), 1)
     for _ in range(10):
@@ -141,7 +151,7 @@ def test_robust_regression(spark, max_collected):
     assert_rows(
         robust_regression(readings_of(spark, rows + INVALID_ROWS), max_collected=max_collected),
         [
-            (1, T0, 60, plain[0], *line),
+            (1, T0, 70, plain[0], *line),
             (2, T0, 5, 1.0, 1.0, 10.0),
             (3, T0, 4, 0.0, 0.0, 25.0),
             (4, T0, 1, 0.0, 0.0, 8.0),

@@ -5,20 +5,18 @@ from pyspark.sql import functions as F
 
 from roadflow.models import faults, next_hour
 from roadflow.models.day_shapes import CENTRES, cluster_days, day_shapes
-from roadflow.models.imputation import impute_outages
-from roadflow.models.incidents import flow_drops, traffic_incidents
 from roadflow.operators.series import hourly_flow
 from roadflow.plans import models
 from roadflow.sources import dataset
 from roadflow.sources.parquet import ParquetTable
 from roadflow.sources.table import literal_rows
 from roadflow.sources.workspace import materialize
-from tests.helpers import INVALID_ROWS, assert_rows, at, hour, readings_of, rows_of
+from tests.helpers import INVALID_ROWS, T0, assert_rows, at, hour, readings_of, rows_of
 
 KEY = ["sensor_id", "window_start"]
 DAYS = 28
 SECONDS = np.arange(0, DAYS * 86400, 600)
-CUTOFF = hour(21 * 24)
+THREE_WEEKS_OF_TRAINING = int((models.TRAINING_END - T0).total_seconds()) - 20 * 86400
 
 
 def simulate(sensors: int = 6) -> np.ndarray:
@@ -37,36 +35,35 @@ def during(day: int, start_hour: float, end_hour: float) -> np.ndarray:
     return (hours >= start_hour) & (hours < end_hour)
 
 
-def as_readings(spark, values: np.ndarray):
+def as_rows(values: np.ndarray, start: int = 0) -> list[tuple]:
+    """Readings from ``start`` seconds after T0 on, with repeated and invalid rows among them."""
     rows = [
-        (sensor, second, value)
+        (sensor, start + second, value)
         for sensor, series in enumerate(values.tolist())
         for second, value in zip(SECONDS.tolist(), series)
     ]
-    return materialize(readings_of(spark, rows + rows[::97] + INVALID_ROWS))
+    return rows + rows[::97] + INVALID_ROWS
 
 
 def mean_of(frame, formula: str) -> float:
     return frame.selectExpr(f"avg(double({formula}))").first()[0]
 
 
-def test_the_flow_forecast_beats_no_change_and_never_sees_the_future(spark, tmp_path):
-    def forecast(values, name):
-        cases = next_hour.flow_cases(as_readings(spark, values))
-        earlier, later = next_hour.split_at(cases, CUTOFF)
-        next_hour.FLOW_MODEL.train(earlier, str(tmp_path / name))
-        return materialize(next_hour.predict_flow(later, str(tmp_path / name)))
+def test_the_flow_forecast_beats_no_change_and_never_sees_the_future(spark, archive_of):
+    def forecast(values):
+        data_dir = archive_of(as_rows(values, THREE_WEEKS_OF_TRAINING))
+        return materialize(models.next_hour_flow_forecast(spark, data_dir))
 
     values = simulate()
     values[5, during(0, 0, 23 * 24)] = np.nan
-    honest = forecast(values, "honest")
+    honest = forecast(values)
     error = mean_of(honest, "abs(predicted_flow - actual_flow)")
     assert error < 0.5 * mean_of(honest, "abs(previous_flow - actual_flow)")
     assert honest.where("sensor_id = 5").count() == 5 * 24 - 1
 
     values[:, during(24, 12, 999)] *= 3
-    known = F.col("window_start") <= hour(24 * 24 + 12)
-    altered = forecast(values, "altered")
+    known = F.col("window_start") <= at(THREE_WEEKS_OF_TRAINING + (24 * 24 + 12) * 3600)
+    altered = forecast(values)
     assert_rows(altered.where(known).drop("actual_flow"), honest.where(known).drop("actual_flow"))
 
 
@@ -92,6 +89,13 @@ def test_a_single_training_case_is_enough(spark, tmp_path):
     assert_rows(predicted, [(1, hour(1), "stable", "stable", "stable")])
 
 
+def test_the_trend_classifier_foresees_the_daily_turns(spark, archive_of):
+    data_dir = archive_of(as_rows(simulate(), THREE_WEEKS_OF_TRAINING))
+    cases = models.next_hour_trend_classifier(spark, data_dir)
+    accuracy = mean_of(cases, "predicted_label = actual_label")
+    assert accuracy > mean_of(cases, "previous_label = actual_label") + 0.1
+
+
 def test_the_trend_classifier_beats_no_change_on_the_sample(spark, data_root):
     cases = models.next_hour_trend_classifier(spark, str(data_root / "sf0.01"))
     assert cases.count() >= 1000
@@ -117,7 +121,7 @@ def test_faults_learned_on_one_sensor_are_found_on_another(spark, tmp_path):
     values[:, kind == "noisy"] *= draw.lognormal(0, 0.7, (2, (kind == "noisy").sum()))
     reviews = [(0, hour(h), verdict) for h, verdict in enumerate(truth)]
     reviews += [(0, hour(0), "stuck"), (0, hour(1), None), (0, hour(2), "OK"), (9, hour(0), "ok")]
-    symptoms = faults.hourly_symptoms(as_readings(spark, values))
+    symptoms = faults.hourly_symptoms(readings_of(spark, as_rows(values)))
     columns, path = "sensor_id long, window_start timestamp, verdict string", str(tmp_path / "m")
     faults.train_fault_model(symptoms, literal_rows(spark, reviews, columns), path)
 
@@ -125,10 +129,11 @@ def test_faults_learned_on_one_sensor_are_found_on_another(spark, tmp_path):
     assert np.mean([row[-1] == verdict for row, verdict in zip(found, truth, strict=True)]) > 0.97
 
 
-def test_days_lie_nearest_to_the_stored_mean_of_their_own_cluster(spark, tmp_path):
+def test_days_lie_nearest_to_the_stored_mean_of_their_own_cluster(spark, tmp_path, archive_of):
     values = simulate()
     values[0, during(3, 5, 6)] = 0
-    hours = hourly_flow(as_readings(spark, values))
+    data_dir = archive_of(as_rows(values))
+    hours = hourly_flow(dataset.history(spark, data_dir))
     table = ParquetTable(spark, str(tmp_path / "centres"), CENTRES)
     days = rows_of(cluster_days(hours, table).join(day_shapes(hours), ["sensor_id", "utc_date"]))
     _, _, clusters, distances, shapes = map(np.array, zip(*days))
@@ -138,17 +143,19 @@ def test_days_lie_nearest_to_the_stored_mean_of_their_own_cluster(spark, tmp_pat
     assert np.allclose(centres, [shapes[clusters == cluster].mean(axis=0) for cluster in ids])
     assert np.allclose(distances, np.linalg.norm(shapes[:, None] - centres, axis=2).min(axis=1))
     assert (distances**2).sum() < 0.1 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
+    repeated = models.day_shape_clusters(spark, data_dir).drop("cluster_id")
+    assert_rows(repeated, [(sensor, day, distance) for sensor, day, _, distance, _ in days])
 
 
-def test_hidden_days_are_reconstructed_within_their_bands(spark):
+def test_hidden_days_are_reconstructed_within_their_bands(spark, archive_of):
     truth = simulate()
     values = truth.copy()
     for sensor in range(6):
         values[sensor, during(2 + 4 * sensor, 5, 65)] = (0, np.nan)[sensor % 2]
     values[0, during(20, 3, 9)] = 0
-    reset_clock = readings_of(spark, [(0, -50 * 365 * 86400, 500.0)])
-    imputed = impute_outages(hourly_flow(as_readings(spark, values).union(reset_clock)))
-    judged = materialize(imputed.join(hourly_flow(as_readings(spark, truth)), KEY, "left"))
+    reset_clock = (0, -50 * 365 * 86400, 500.0)
+    imputed = models.long_outage_imputation(spark, archive_of([*as_rows(values), reset_clock]))
+    judged = materialize(imputed.join(hourly_flow(readings_of(spark, as_rows(truth))), KEY, "left"))
 
     assert judged.count() == 6 * 60
     # Days differ by about 12%, so the seasonal profile alone could not come this close.
@@ -156,7 +163,7 @@ def test_hidden_days_are_reconstructed_within_their_bands(spark):
     assert 0.75 < mean_of(judged, "flow BETWEEN lower_flow AND upper_flow") < 0.99
 
 
-def test_jams_are_incidents_and_faults_holidays_and_evenings_are_not(spark):
+def test_jams_are_incidents_and_faults_holidays_and_evenings_are_not(spark, archive_of):
     values = simulate()
     values[0, during(9, 16.5, 18.5)] *= 0.3
     values[1, during(10, 2, 3)] *= 0.62
@@ -165,17 +172,18 @@ def test_jams_are_incidents_and_faults_holidays_and_evenings_are_not(spark):
     values[4, during(16, 17, 18)] *= [0.1, 1.2, 0.2, 0.9, 0.15, 0.6]
     values[5, during(14, 0, 999)] *= 0.6
     values[:, during(17, 0, 24)] *= 0.5
-    readings = as_readings(spark, values)
+    data_dir = archive_of(as_rows(values))
+    incidents = models.traffic_incident_detection(spark, data_dir)
 
     assert_rows(
-        traffic_incidents(readings).select("sensor_id", "started_at", "ended_at", "severity"),
+        incidents.select("sensor_id", "started_at", "ended_at", "severity"),
         [
             (0, hour(9 * 24 + 16.5), at((9 * 24 + 18.5) * 3600 - 600), "severe"),
             (1, hour(10 * 24 + 2), at((10 * 24 + 3) * 3600 - 600), "minor"),
         ],
     )
     assert_rows(
-        flow_drops(readings).select("sensor_id", "cause", "hours_count"),
+        models.flow_drop_causes(spark, data_dir).select("sensor_id", "cause", "hours_count"),
         [
             (0, "incident", 3),
             (1, "incident", 1),
