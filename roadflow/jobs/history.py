@@ -48,6 +48,9 @@ def split_valid_from_invalid(
 def compact_history(readings: DataFrame, target: MonthlyTable) -> DataFrame:
     """Rewrite readings by month, sensor and time without exact repeats; returns a monthly report.
 
+    Nothing else is dropped, not even invalid rows. The report gives each month's rows before and
+    after, its sensors, and the ``conflicting_keys`` that still have several values for one time.
+
     Each file covers one range of that order, so a busy sensor simply fills more files.
     """
     month = utc_month("measured_at").alias(MONTH)

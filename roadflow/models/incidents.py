@@ -44,7 +44,11 @@ def flow_drops(readings: DataFrame, rules: DropRules = DEFAULT_RULES) -> DataFra
 
 
 def traffic_incidents(readings: DataFrame, rules: DropRules = DEFAULT_RULES) -> DataFrame:
-    """The drops that are real, from their first to their last low reading, with a severity."""
+    """The drops that are real, from their first to their last low reading, with a severity.
+
+    ``lowest_ratio`` is the worst hour's share of its expected flow, which makes an incident minor,
+    major or severe. ``lost_vehicles`` sums the shortfall over all its hours.
+    """
     low_hours = materialize(_low_hours(readings, rules).where("cause = 'incident'"))
     expected_then = f"expected_flow * exp(usual_tilt * (x - {HOUR // 2}))"
     spans = (

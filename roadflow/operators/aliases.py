@@ -26,6 +26,9 @@ _COPIES_AT_ONCE = 1_000_000
 def alias_groups(readings: DataFrame, min_shared: int = MIN_SHARED_READINGS) -> DataFrame:
     """Each sensor with a live reading, with the group of ids that it is connected to.
 
+    ``group_id`` is the group's smallest id, and ``direct_links`` counts the ids linked to this one.
+    Links connect through chains of any length.
+
     Two ids are linked if they share ``min_shared`` distinct pairs of time and value.
     """
     live = live_readings(readings).select(*READING_COLUMNS)

@@ -113,6 +113,9 @@ def sample_sensor_days(readings: DataFrame, per_day: int = 20, seed: int = 0) ->
 def reconcile_export(export_cells: DataFrame, history: DataFrame) -> DataFrame:
     """Per sensor and UTC day, how many valid readings the export and the history share.
 
+    Readings match if sensor, time and value are equal, as often as the side with fewer copies has
+    them. ``day_status`` is equal, differs, export_only or history_only.
+
     Both sides are counted in one aggregation instead of a join, so repeats never multiply.
     """
     exported = valid_readings(parse_cells(export_cells)).withColumn("is_export", F.lit(True))

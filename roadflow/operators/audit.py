@@ -10,7 +10,11 @@ from roadflow.operators.runs import find_runs
 
 
 def daily_summary(audit_log: DataFrame) -> DataFrame:
-    """Per UTC day and check: its runs and failures, and the status and row count of the last."""
+    """Per UTC day and check: its runs and failures, and the status and row count of the last.
+
+    The row count is the number after the first ``=`` in the details. Of checks at the same time,
+    the one whose status and details sort first counts as the last, so a failure is not hidden.
+    """
     latest_first = "struct(-unix_micros(checked_at), check_status, details)"
     return (
         audit_log.distinct()
@@ -36,8 +40,11 @@ def daily_summary(audit_log: DataFrame) -> DataFrame:
 def failure_episodes(audit_log: DataFrame) -> DataFrame:
     """Each stretch of failures of one check, up to the next strictly later success.
 
-    Every microsecond gets two positions, so that a success sorts before a failure at the same
-    time and does not end that failure's episode.
+    ``recovered_at`` is null while the check keeps failing. ``max_negative_values`` is the worst
+    count of negative values that the episode's details report.
+
+    Every microsecond gets two positions, so that a success sorts before a failure at the same time
+    and does not end that failure's episode.
     """
     points = (
         audit_log.where(F.col("check_status").isin(FAILED, SUCCESS))

@@ -12,6 +12,10 @@ from roadflow.sources.workspace import materialize
 def validate_chunk_files(chunk_files: DataFrame) -> DataFrame:
     """Per ``(file_id, content)``: missing columns, malformed lines and an earlier identical file.
 
+    The first non-empty line is the header, and its names must match exactly. A later line is ragged
+    if it has another number of cells or an unclosed quote. ``file_status`` is empty,
+    missing_columns or ok, and ``same_as`` is the smallest lower id with the same content.
+
     Each file is examined where it is read; only its counts and a SHA-256 digest move on.
     """
     text = F.regexp_replace("content", "\\A\ufeff", "")

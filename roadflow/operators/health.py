@@ -29,6 +29,9 @@ _RUN_SPAN = {
 def sensor_inventory(readings: DataFrame) -> DataFrame:
     """Each sensor with how much usable data it holds and for what period, in id order.
 
+    ``total_rows`` counts all its rows. The other counts and the first and last time are those of
+    its valid readings.
+
     Raises ``NoSensorsError`` if there is no sensor.
     """
     counts = {
@@ -56,6 +59,9 @@ def sensor_inventory(readings: DataFrame) -> DataFrame:
 def outage_episodes(readings: DataFrame) -> DataFrame:
     """Each stretch in which a sensor reported nothing but outage values, and when it recovered.
 
+    A time is in outage if even its greatest value is. Only a live time ends an episode, a silence
+    does not; ``recovered_at`` is that time, or null while the outage lasts.
+
     Only masks are shuffled. Where there was no outage, a mask's first time stands for all of it.
     """
     live = f"bit_or(if(value >= {LIVE_MINIMUM}, {_SECOND_BIT}, 0L))"
@@ -115,8 +121,10 @@ def stuck_runs(readings: DataFrame, min_times: int = 5) -> DataFrame:
 def reporting_gaps(readings: DataFrame, max_silence: int = 30 * MINUTE) -> DataFrame:
     """Each silence of over ``max_silence`` seconds between two of a sensor's valid readings.
 
-    No such silence fits inside a slot of that length, so only each slot's first and last second
-    is shuffled. Slots are compared in blocks; of those, only the edges and the finds move on.
+    ``empty_hours`` counts the clock hours that lie wholly inside it and so have no window.
+
+    No such silence fits inside a slot of that length, so only each slot's first and last second is
+    shuffled. Slots are compared in blocks; of those, only the edges and the finds move on.
     """
     slots = (
         valid_readings(readings)
@@ -171,6 +179,9 @@ def monthly_availability(readings: DataFrame) -> DataFrame:
 def lateness_profile(feed: DataFrame) -> DataFrame:
     """Per sensor, how late and how far out of order its rows arrive. Delays are in seconds.
 
+    This tells how long a window must stay open. Rows count whatever their value, and ``early_rows``
+    were received before they were measured, which points to a clock running ahead.
+
     A row is out of order if a row measured later was received before it. The quantiles are exact.
     """
     arrivals = (

@@ -100,6 +100,10 @@ def preparation_report(
 ) -> DataFrame:
     """Count the rows by what preparation does with them: keep them, or drop them and why.
 
+    A row's ``outcome`` is the first that applies of bad_time, bad_value, before_period,
+    after_period, outage, no_sensor_left and kept. ``virtual_sensor`` is the month's number for
+    outages and kept rows, and 0 otherwise.
+
     The totals are taken over the few grouped rows, at most two per month and five more.
     """
     return (
@@ -117,7 +121,11 @@ def preparation_report(
 
 
 def compare_months(readings: DataFrame, period: Period) -> DataFrame:
-    """Each real sensor's mean live flow per shared hour, with one column per month."""
+    """Each real sensor's mean live flow per shared hour, with one column per month.
+
+    A month without readings at that hour is null. ``spread`` is the range of the other means, and
+    shows where the months disagree.
+    """
     means = {
         f"avg_month_{month}": f"avg(value) FILTER (WHERE month = {month})"
         for month in range(1, period.months + 1)
@@ -142,6 +150,8 @@ def compare_months(readings: DataFrame, period: Period) -> DataFrame:
 def rank_periods(readings: DataFrame, months: int = VIRTUAL_SENSORS) -> DataFrame:
     """Rank every stretch of ``months`` months with data by its share of outage readings.
 
+    Place 1 is the cleanest period to prepare a dataset from; of equals, the earlier comes first.
+
     The final ranking sorts one row per calendar month.
     """
     sensor_months = (

@@ -26,6 +26,9 @@ SEASONAL_LAGS = (*range(1, HOURS_PER_DAY + 1), HOURS_PER_WEEK)
 def weekly_profile(hours: DataFrame) -> DataFrame:
     """Each sensor's usual flow and its range per weekday and hour.
 
+    Every hour weighs the same, however many readings it has. The range runs from the 15th to the
+    85th percentile, interpolated linearly, and ``day_of_week`` from 1 for Monday.
+
     The quantiles are exact; a group gains only one value a week.
     """
     slot = named(day_of_week=day_of_week("window_start"), hour_of_day=hour_of_day("window_start"))
@@ -101,7 +104,10 @@ def autocorrelation(
 
 
 def week_over_week(hours: DataFrame) -> DataFrame:
-    """Each sensor-day against the same day a week earlier, over the hours that both have."""
+    """Each sensor-day against the same day a week earlier, over the hours that both have.
+
+    An outage in either week thus cannot pass for a change. ``flow_ratio`` is above 1 for growth.
+    """
     return (
         look_back(hours, HOURS_PER_WEEK, previous=hours_earlier("flow", HOURS_PER_WEEK))
         .where("previous IS NOT NULL")
@@ -118,7 +124,10 @@ def week_over_week(hours: DataFrame) -> DataFrame:
 
 
 def peak_hours(hours: DataFrame) -> DataFrame:
-    """The busiest hour before and after noon of each sensor-day; of equals, the earliest."""
+    """The busiest hour before and after noon of each sensor-day; of equals, the earliest.
+
+    ``peak_ratio`` compares the peak with the mean of all that day's hours.
+    """
     half_day = F.when(hour_of_day("window_start") < 12, "am").otherwise("pm")
     day = "PARTITION BY sensor_id, utc_date"
     among_peaks = "FILTER (WHERE flow >= highest - 1e-9)"

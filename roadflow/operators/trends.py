@@ -50,7 +50,10 @@ def slope_significance(
 
 
 def trend_runs(hourly_metrics: DataFrame) -> DataFrame:
-    """Join a sensor's consecutive hours of one label into build-ups, declines and plateaus."""
+    """Join a sensor's consecutive hours of one label into build-ups, declines and plateaus.
+
+    An empty hour ends a run. ``first_avg`` and ``last_avg`` are the means of its outer hours.
+    """
     means = named(first_avg="avg_cars_per_hour", last_avg="avg_cars_per_hour")
     carry = {"first_avg": first_value, "last_avg": last_value}
     return (
@@ -61,7 +64,10 @@ def trend_runs(hourly_metrics: DataFrame) -> DataFrame:
 
 
 def trend_transitions(hourly_metrics: DataFrame) -> DataFrame:
-    """How often one label follows another in the next hour, by the earlier hour of the day."""
+    """How often one label follows another in the next hour, by the earlier hour of the day.
+
+    ``share`` is the chance of ``to_label``, given that hour of the day and ``from_label``.
+    """
     return (
         look_back(hourly_metrics, 1, from_label=hours_earlier("trend_label", 1))
         .where("from_label IS NOT NULL")
@@ -209,7 +215,11 @@ def forecast_backtest(hourly_metrics: DataFrame) -> DataFrame:
 
 
 def outage_effect(readings: DataFrame, threshold: float = TREND_THRESHOLD) -> DataFrame:
-    """For each hour with an outage reading, its mean and trend with and without such readings."""
+    """For each hour with an outage reading, its mean and trend with and without such readings.
+
+    The metrics keep outage zeros, so an outage can look like a steep trend. The ``_live`` columns
+    are null for an hour with nothing else.
+    """
     hours = (
         assign_windows(valid_readings(readings))
         .withColumn("is_live", ~is_outage())

@@ -51,7 +51,7 @@ class ReversalAlerts(StreamJob):
         self.alerts = KeyedTable(spark, folder, REVERSAL_ALERTS)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        """Judge afresh the changed hours and those that may look back on them."""
+        """Re-examine the changed hours and those that may look back on them."""
         self.hours.add(batch, number)
         changed = self.hours.changes(number)
         affected = _hours_around(changed, 0, REVERSAL_HOURS).distinct()

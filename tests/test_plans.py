@@ -1,5 +1,8 @@
 """The ready-made queries against their SQL, on a sample dataset with awkward rows added."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from roadflow.operators.cleaning import NoSensorsError
@@ -81,3 +84,8 @@ def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
 def test_a_source_without_sensors_is_an_error(spark, empty_dir, name):
     with pytest.raises(NoSensorsError):
         QUERIES[name](spark, empty_dir)
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == sorted(QUERIES)
