@@ -2,15 +2,14 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.schemas import READING_COLUMNS, READINGS, TableSpec
 from roadflow.sources import files
 from roadflow.sources.batches import BatchTable
 from roadflow.sources.chunks import REJECTED_LINES, parse_chunks
-from roadflow.sources.lines import read_lines
-from roadflow.sources.table import literal_rows
+from roadflow.sources.lines import files_of, only_from, read_lines
 from roadflow.sources.workspace import cached, scratch_scope
 
 FILES_PER_BATCH = 10_000
@@ -22,7 +21,7 @@ LOADED_FILES = TableSpec("loaded_files", {"file_name": "string", "uri": "string"
 class ChunkLoader:
     """Keeps the readings, a quarantine and the record of loaded files under ``store``.
 
-    A batch first records which files it takes and stores their readings last. After a stop, the
+    A batch first records which files it claims and stores their readings last. After a stop, the
     same files are taken up again, so none is loaded twice and none is skipped.
     """
 
@@ -37,33 +36,42 @@ class ChunkLoader:
     ) -> int:
         """Finish an interrupted batch, then load the folder's new files. Returns their number.
 
-        With ``max_files`` the run ends early and leaves the other files to the next one.
+        With ``max_files`` the run ends early and leaves the other files to the next one. The
+        folder is listed once, and files that are already loaded are not opened.
         """
-        number = self.readings.next_number()
-        if self.loaded_files.next_number() > number:
-            self._load_batch(self.loaded_files.read_batch(number).collect())
-        new = self._new_files(folder)[:max_files]
-        for start in range(0, len(new), files_per_batch):
-            self._load_batch(new[start : start + files_per_batch])
-        return len(new)
+        with files.tuned_for_many_files(self.spark):
+            lines = read_lines(self.spark, folder)
+            present = files_of(lines)
+            self._finish_interrupted_batch(lines, present)
+
+            due = self._unclaimed(present).count()
+            if max_files is not None:
+                due = min(due, max_files)
+            for remaining in range(due, 0, -files_per_batch):
+                number = self.readings.next_number()
+                by_name = self._unclaimed(present).orderBy("file_name")
+                self.loaded_files.write(by_name.limit(min(remaining, files_per_batch)), number)
+                self._load_claimed(lines, number)
+        return due
 
-    def _new_files(self, folder: str) -> list[Row]:
-        """Names and URIs of the files not loaded yet: a part of the listing that Spark holds."""
-        uris = read_lines(self.spark, folder).inputFiles()
-        listing = [(uri.rpartition("/")[2], uri) for uri in uris]
-        present = literal_rows(self.spark, listing, LOADED_FILES.ddl)
-        return sorted(present.join(self.loaded_files.read(), "file_name", "left_anti").collect())
+    def _unclaimed(self, present: DataFrame) -> DataFrame:
+        return present.join(self.loaded_files.read(), "file_name", "left_anti")
 
-    def _load_batch(self, taken: list[Row]) -> None:
+    def _finish_interrupted_batch(self, lines: DataFrame, present: DataFrame) -> None:
         number = self.readings.next_number()
-        names = literal_rows(self.spark, taken, LOADED_FILES.ddl)
-        self.loaded_files.write(names.coalesce(1), number)
+        if self.loaded_files.next_number() == number:
+            return
+        gone = self.loaded_files.read_batch(number).join(present, "file_name", "left_anti").first()
+        if gone:
+            raise ValueError(f"An interrupted load still needs {gone.uri}, which the input lacks")
+        self._load_claimed(lines, number)
 
+    def _load_claimed(self, lines: DataFrame, number: int) -> None:
+        claimed = self.loaded_files.read_batch(number).select("file_name")
         with scratch_scope():
-            paths = [files.literal_path(file.uri) for file in taken]
-            chunks = parse_chunks(read_lines(self.spark, paths))
-            without_bytes = names.join(chunks.files, "file_name", "left_anti").select(
-                "file_name", F.lit("empty_file").alias("reason")
+            chunks = parse_chunks(only_from(lines, [name for (name,) in claimed.collect()]))
+            without_bytes = claimed.join(chunks.files, "file_name", "left_anti").withColumn(
+                "reason", F.lit("empty_file")
             )
             with cached(chunks.lines):
                 rejects = chunks.rejects().unionByName(without_bytes, allowMissingColumns=True)

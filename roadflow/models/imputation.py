@@ -24,7 +24,7 @@ from roadflow.functions.clock import (
 from roadflow.functions.expressions import named
 from roadflow.operators.runs import find_hourly_runs
 from roadflow.operators.series import HOURS_PER_DAY, HOURS_PER_WEEK
-from roadflow.operators.similarity import daily_shapes, nearest_sensors
+from roadflow.operators.similarity import QUICK_REACH_SHARE, daily_shapes, nearest_sensors
 from roadflow.schemas import WINDOW_KEY
 from roadflow.sources.workspace import materialize
 
@@ -53,7 +53,8 @@ def impute_outages(
     observed = hours.select(*WINDOW_KEY, *named(level="ln(flow)"))
     missing = _missing_hours(hours, min_gap_hours, max_gap_hours)
     grid = materialize(_with_profile(observed.unionByName(missing, allowMissingColumns=True)))
-    neighbours = nearest_sensors(daily_shapes(hours), _SIMILAR_SENSORS)
+    shapes = daily_shapes(hours)
+    neighbours = nearest_sensors(shapes, _SIMILAR_SENSORS, reach_share=QUICK_REACH_SHARE)
     estimates = grid.join(materialize(_day_adjustments(grid, neighbours)), _SENSOR_DAY).withColumn(
         "estimate", F.expr("profile + adjustment")
     )

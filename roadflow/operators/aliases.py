@@ -1,9 +1,10 @@
 """Finding ids that belong to one physical sensor, because they reported the same readings.
 
 Pairing up all senders of each reading would explode on a reading that many sensors share, such
-as a default value at a reset clock. Three exact reductions avoid that:
+as a default value at a reset clock. Four exact reductions avoid that:
 
 * Readings with the same set of senders merge into one *cohort*, weighted by their number.
+* Sensors that are in the very same cohorts are *twins*. The first of them acts for all.
 * A cohort heavy enough to link its members is a clique. Each sensor's largest such cohort is its
   *home*: links within it are counted from its size and never listed.
 * A sensor's largest other cohorts, as long as they weigh too little to make a link by themselves,
@@ -32,26 +33,32 @@ def alias_groups(readings: DataFrame, min_shared: int = MIN_SHARED_READINGS) ->
     Two ids are linked if they share ``min_shared`` distinct pairs of time and value.
     """
     live = live_readings(readings).select(*READING_COLUMNS)
-    members = materialize(_with_roles(_cohort_members(live), min_shared))
-    at_home = members.where("cohort = home").selectExpr(
-        "sensor_id", "smallest AS partner", "size - 1 AS links"
-    )
-    outside = _links_outside_home(members, min_shared).withColumn("links", F.lit(1))
-    links = materialize(at_home.unionByName(outside))
+    members = materialize(_cohort_members(live))
+    twins = materialize(_twins(members))
+    acting = members.join(twins.where("sensor_id = first_twin").drop("first_twin"), "sensor_id")
+    links = materialize(_links(materialize(_with_roles(acting, min_shared)), min_shared))
     roots = smallest_connected(links.selectExpr("sensor_id AS a", "partner AS b"))
 
-    sensors = (
-        live.selectExpr("sensor_id", "sensor_id AS root", "0L AS links")
-        .union(links.select("sensor_id", "sensor_id", "links"))
+    per_twins = (
+        links.selectExpr("sensor_id AS first_twin", "sensor_id AS root", "links")
         .union(roots.selectExpr("node", "root", "0L"))
-        .groupBy("sensor_id")
+        .groupBy("first_twin")
         .agg(*named(group_id="min(root)", direct_links="sum(links)"))
     )
-    sizes = roots.groupBy(*named(group_id="root")).agg(*named(group_size="count(*) + 1"))
+    linked = twins.join(materialize(per_twins), "first_twin")
+    sizes = materialize(linked.groupBy("group_id").agg(*named(group_size="count(*)")))
     return (
-        sensors.join(sizes, "group_id", "left")
-        .fillna(1, "group_size")
-        .select("sensor_id", "group_id", "group_size", "direct_links")
+        live.select("sensor_id")
+        .distinct()
+        .join(linked.join(sizes, "group_id"), "sensor_id", "left")
+        .select(
+            "sensor_id",
+            *named(
+                group_id="coalesce(group_id, sensor_id)",
+                group_size="coalesce(group_size, 1)",
+                direct_links="coalesce(direct_links, 0)",
+            ),
+        )
     )
 
 
@@ -78,24 +85,33 @@ def merge_aliases(readings: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _cohort_members(live: DataFrame) -> DataFrame:
-    """One row per cohort and member. A 128-bit fingerprint stands for a set of senders."""
+    """One row per cohort and member, with the cohort's size, smallest member and weight."""
     reading = ["measured_at", "value"]
     has_several_senders = named(is_shared="min(sensor_id) < max(sensor_id)")
     shared = live.groupBy(reading).agg(*has_several_senders).where("is_shared")
     senders = materialize(live.join(materialize(shared), reading, "left_semi").distinct())
-    per_reading = named(
-        size="count(*)",
-        smallest="min(sensor_id)",
-        cohort="bit_xor(xxhash64(1, sensor_id)) || ':' || bit_xor(xxhash64(2, sensor_id))",
-    )
+    per_reading = named(size="count(*)", smallest="min(sensor_id)", cohort=_set_key("sensor_id"))
+    # Any one of a cohort's readings leads back to its members.
+    example = {name: f"min_by({name}, xxhash64({', '.join(reading)}))" for name in reading}
     cohorts = (
         senders.groupBy(reading)
         .agg(*per_reading)
         .groupBy("cohort", "size", "smallest")
-        .agg(*named(weight="count(*)", example="min(struct(measured_at, value))"))
-        .select("cohort", "size", "smallest", "weight", "example.*")
+        .agg(*named(weight="count(*)", **example))
     )
-    return senders.join(cohorts, reading).drop(*reading)
+    return senders.join(materialize(cohorts), reading).drop(*reading)
+
+
+def _twins(members: DataFrame) -> DataFrame:
+    """Each sensor's ``first_twin`` and its number of ``twins``, itself included."""
+    sensors = members.groupBy("sensor_id").agg(*named(cohorts=_set_key("cohort")))
+    alike = sensors.groupBy("cohorts").agg(*named(first_twin="min(sensor_id)", twins="count(*)"))
+    return sensors.join(alike, "cohorts").drop("cohorts")
+
+
+def _set_key(item: str) -> str:
+    """An aggregate: a 128-bit fingerprint of a group's distinct items, whatever their order."""
+    return f"bit_xor(xxhash64(1, {item})) || ':' || bit_xor(xxhash64(2, {item}))"
 
 
 def _with_roles(members: DataFrame, min_shared: int) -> DataFrame:
@@ -108,27 +124,36 @@ def _with_roles(members: DataFrame, min_shared: int) -> DataFrame:
     return members.withColumn("home", home).withColumn("is_searched", is_searched)
 
 
+def _links(members: DataFrame, min_shared: int) -> DataFrame:
+    """Rows of ``sensor_id``, a ``partner`` and the number of ``links`` that the row stands for."""
+    at_home = members.where("cohort = home").selectExpr(
+        "sensor_id", "smallest AS partner", "size - 1 AS links"
+    )
+    return at_home.unionByName(_links_outside_home(members, min_shared))
+
+
 def _links_outside_home(members: DataFrame, min_shared: int) -> DataFrame:
-    """Every ``partner`` that is linked to a sensor without being in the sensor's home."""
-    partners = members.selectExpr("cohort", "sensor_id AS partner")
+    """A sensor is its own partner here if it is linked to its twins."""
+    belongs = members.selectExpr("cohort", "sensor_id AS partner")
     searched = members.where("is_searched")
     outsiders = (
         searched.select("home", "cohort")
         .distinct()
-        .join(partners, "cohort")
-        .join(partners.withColumnRenamed("cohort", "home"), ["home", "partner"], "left_anti")
+        .join(members.selectExpr("cohort", "sensor_id AS partner", "twins AS partners"), "cohort")
+        .join(belongs.withColumnRenamed("cohort", "home"), ["home", "partner"], "left_anti")
     )
-    pair = ["sensor_id", "partner"]
+    pair = ["sensor_id", "partner", "links"]
     found = (
         searched.join(outsiders, ["home", "cohort"])
-        .where("partner != sensor_id")
+        .withColumn("links", F.expr("partners - int(partner = sensor_id)"))
+        .where("links > 0")
         .groupBy(pair)
         .agg(*named(weight="sum(weight)"))
     )
     checked = (
         found.select(pair)
         .join(members.where("NOT is_searched"), "sensor_id")
-        .join(partners, ["cohort", "partner"], "left_semi")
+        .join(belongs, ["cohort", "partner"], "left_semi")
         .select(*pair, "weight")
     )
     shared = found.union(checked).groupBy(pair).agg(*named(weight="sum(weight)"))

@@ -150,7 +150,8 @@ def level_shift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every sensor, the five with the most similar daily rhythm, as stand-ins."""
-    return similarity.nearest_sensors(similarity.daily_shapes(_hours(spark, data_dir)))
+    shapes = similarity.daily_shapes(_hours(spark, data_dir))
+    return similarity.nearest_sensors(shapes, reach_share=similarity.QUICK_REACH_SHARE)
 
 
 APPROX_SIMILAR_SENSORS_SQL = f"""

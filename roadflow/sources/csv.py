@@ -1,6 +1,5 @@
 """Headered CSV files, read by column name and written without altering a cell."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
@@ -11,6 +10,7 @@ from roadflow.functions.clock import utc_text
 from roadflow.operators.cleaning import require_columns
 from roadflow.sources import files
 from roadflow.sources.lines import read_lines, with_position
+from roadflow.sources.workspace import materialize
 
 CHUNK_ROWS = 500_000
 
@@ -63,24 +63,29 @@ def write_csv(rows: DataFrame, folder: str, rows_per_file: int = CHUNK_ROWS) ->
 
 
 def _scan(spark: SparkSession, paths: str | list[str], multiline: bool) -> DataFrame:
-    with files.listing_in_few_tasks(spark):
+    with files.tuned_for_many_files(spark):
         return spark.read.csv(
             paths, header=True, escape='"', enforceSchema=False, multiLine=multiline
         )
 
 
 def _files_by_header(spark: SparkSession, path: str) -> list[str | list[str]]:
-    """Group the files by their first line; Spark reads one group's columns by position."""
+    """Group the files by their first line; Spark reads one group's columns by position.
+
+    Files are named one by one only if their headers turn out to differ.
+    """
     lines = read_lines(spark, path)
-    if len(lines.inputFiles()) <= 1:
+    if len(files.input_files(lines)) <= 1:
         return [path]
-    headers = (
+    headers = materialize(
         with_position(lines)
         .where("line != ''")
         .groupBy("file_path")
-        .agg(F.expr("min_by(xxhash64(line), position)"))
+        .agg(F.expr("min_by(xxhash64(line), position) AS header"))
     )
-    groups = defaultdict(list)
-    for file_path, header in sorted(headers.collect()):
-        groups[header].append(files.literal_path(file_path))
-    return list(groups.values()) if len(groups) > 1 else [path]
+    if len(headers.select("header").distinct().take(2)) < 2:
+        return [path]
+    groups: dict[int, list[str]] = {}
+    for file_path, header in headers.orderBy("file_path").toLocalIterator():
+        groups.setdefault(header, []).append(files.literal_path(file_path))
+    return list(groups.values())

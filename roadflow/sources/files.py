@@ -1,13 +1,17 @@
 """Questions about paths, answered by whichever file system Spark would use for them."""
 
 import re
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.session import session_setting
 
+# For streams, which otherwise ignore a file that lands with a modification time over a week old.
+ANY_AGE = "36500d"
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the fully qualified path within it."""
@@ -36,10 +40,13 @@ def entry_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     entries = _matches(spark, folder, pattern)
     if not entries:
         return []
-    # Joined inside the JVM, because fetching the names one by one is slow for large folders.
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-    in_braces = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    return sorted(f",{in_braces[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
+    return sorted(path.rpartition("/")[2] for path in _as_texts(spark, paths))
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The URIs of the files that Spark has listed for ``rows``."""
+    return _as_texts(rows.sparkSession, rows._jdf.inputFiles())
 
 
 def literal_path(uri: str) -> str:
@@ -61,15 +68,29 @@ def require_replaceable(rows: DataFrame, folder: str, own_entries: str) -> None:
     if len(_matches(spark, folder, expected)) != len(file_system.listStatus(location)):
         raise FileExistsError(f"{folder} holds something other than earlier output of this job")
     target = urlsplit(location.toUri().toString())
-    for source in map(urlsplit, rows.inputFiles()):
+    for source in map(urlsplit, input_files(rows)):
         if source.netloc == target.netloc and source.path.startswith(f"{target.path}/"):
             raise FileExistsError(f"The output folder {folder} holds the input")
 
 
-def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
-    """While active, Spark lists many named files with one task per core, not one per file."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+@contextmanager
+def tuned_for_many_files(spark: SparkSession) -> Iterator[None]:
+    """While active, thousands of small files do not turn into thousands of tiny tasks.
+
+    By default Spark lists each named file in a task of its own and reads at most 32 in one.
+    """
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with (
+        session_setting(spark, listing_tasks, str(spark.sparkContext.defaultParallelism)),
+        session_setting(spark, "spark.sql.files.openCostInBytes", "32k"),
+    ):
+        yield
+
+
+def _as_texts(spark: SparkSession, java_array) -> list[str]:
+    """Fetch a listing from the JVM in one call; item by item it takes seconds per 10,000 files."""
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(java_array).mkString("\0")
+    return joined.split("\0") if joined else []
 
 
 def _matches(spark: SparkSession, folder: str, pattern: str):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.schemas import FEED
+from roadflow.sources import files
 from roadflow.sources.parquet import write_parquet
 from roadflow.sources.workspace import scratch_folder
 from roadflow.streaming.job import StreamJob
@@ -11,7 +12,7 @@ from roadflow.streaming.job import StreamJob
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The feed as a stream, oldest files first."""
-    reader = spark.readStream.schema(FEED.ddl)
+    reader = spark.readStream.schema(FEED.ddl).option("maxFileAge", files.ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

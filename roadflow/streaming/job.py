@@ -44,14 +44,19 @@ class StreamJob(ABC):
             raise ValueError(f"{checkpoint} is gone; restore it or start in a new folder")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self._process)
-        with files.listing_in_few_tasks(self.spark):
-            query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+        query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
         files.touch(self.spark, marker)
         return query
 
+    def run(self, stream: DataFrame, every: str | None = None) -> None:
+        """Start the job and wait for it to end, which with an interval it never does by itself."""
+        # A file source consults its session before every batch, so the settings must stay on.
+        with files.tuned_for_many_files(self.spark):
+            self.start(stream, every).awaitTermination()
+
     def catch_up(self, stream: DataFrame) -> None:
         """Process whatever has arrived since the last run, then return."""
-        self.start(stream).awaitTermination()
+        self.run(stream)
 
     def _process(self, batch: DataFrame, number: int) -> None:
         with scratch_scope():

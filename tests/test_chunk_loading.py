@@ -13,7 +13,7 @@ from roadflow.jobs.loading import ChunkLoader
 from roadflow.session import session_setting
 from roadflow.sources.batches import BatchTable
 from roadflow.sources.chunks import parse_chunks
-from roadflow.sources.lines import read_lines
+from roadflow.sources.lines import only_from, read_lines, with_position
 from roadflow.sources.table import literal_rows
 from tests.helpers import T0, Stop, assert_rows, rows_of, stop_at
 
@@ -57,7 +57,7 @@ def test_bad_files_and_lines_are_quarantined_with_reasons(spark, inbox, tmp_path
 @pytest.mark.parametrize("failing_write", [2, 3, 4])
 def test_no_file_is_loaded_twice_wherever_the_stop_falls(spark, inbox, tmp_path, failing_write):
     def deliver(sensor):
-        (inbox / f"part {sensor} [100%].csv").write_text(f"{HEADER}\n{sensor},{TIME},1\nbad\n")
+        (inbox / f"it's {sensor} [100%].csv").write_text(f"{HEADER}\n{sensor},{TIME},1\nbad\n")
 
     for sensor in (1, 2, 3):
         deliver(sensor)
@@ -72,6 +72,23 @@ def test_no_file_is_loaded_twice_wherever_the_stop_falls(spark, inbox, tmp_path,
     assert_rows(loader.quarantine.read().select("line"), [("bad",)] * 4)
 
 
+def test_an_interrupted_load_is_not_finished_without_its_files(spark, inbox, tmp_path):
+    (inbox / "a.csv").write_text(f"{HEADER}\n1,{TIME},1\n")
+    (tmp_path / "elsewhere").mkdir()
+    loader = ChunkLoader(spark, str(tmp_path / "store"))
+    with stop_at(BatchTable, "write", 2), pytest.raises(Stop):
+        loader.load(str(inbox))
+    with pytest.raises(ValueError, match="still needs .*a.csv"):
+        loader.load(str(tmp_path / "elsewhere"))
+
+
+def test_only_the_named_files_are_opened(spark, inbox):
+    (inbox / "new.csv").write_text(HEADER)
+    (inbox / "old.csv.gz").write_text("Opening this as gzip would fail.")
+    lines = only_from(read_lines(spark, str(inbox)), ["new.csv"])
+    assert rows_of(with_position(lines).select("line")) == [(HEADER,)]
+
+
 def test_a_large_file_is_parsed_by_many_tasks(spark, inbox):
     lines = ["value,sensor_id,measured_at", *(f"{value},7,{TIME}" for value in range(2000))]
     (inbox / "large.csv").write_text("\n" * 9000 + "\n".join(lines))

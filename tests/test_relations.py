@@ -6,11 +6,12 @@ import random
 import numpy as np
 import pytest
 
+from roadflow.operators import similarity
 from roadflow.operators.aliases import alias_groups
 from roadflow.operators.graph import smallest_connected
 from roadflow.operators.similarity import nearest_sensors
 from roadflow.sources.table import literal_rows
-from tests.helpers import INVALID_ROWS, assert_rows, readings_of
+from tests.helpers import INVALID_ROWS, assert_rows, readings_of, rows_of
 
 
 def test_a_long_shuffled_chain_is_one_component(spark):
@@ -26,6 +27,9 @@ def test_alias_groups_equal_a_comparison_of_all_pairs(spark):
     for clique, shared in [(range(5), 2000), (range(4, 7), 3000), (range(30, 32), 4000)]:
         for sensor in clique:
             seconds[sensor] |= set(range(shared, shared + 6))
+    for twin, original in [(50, 4), (51, 4), (52, 20), (-1, 21)]:
+        seconds[twin] = seconds[original]
+    seconds[60] = seconds[61] = {1000, 5000, 5001}
     rows = [(sensor, second, 9.0) for sensor in seconds for second in seconds[sensor]]
     outages = [(sensor, second, 0.0) for sensor in (*seconds, 99) for second in range(10)]
 
@@ -54,6 +58,15 @@ def test_thousands_of_copies_and_a_universal_reading_are_never_paired(spark):
     assert_rows(kinds, [(20_000, 19_999, 20_000), (1, 0, 80_000)])
 
 
+def test_large_groups_of_copies_that_overlap_are_never_paired(spark):
+    """Three groups in a chain: the middle one shares 20 readings with each of the others."""
+    sensor, second = "id div 40", "(id div 40) % 3 * 20 + id % 40"
+    chain = spark.range(30_000 * 40).selectExpr(sensor, f"timestamp_seconds({second})", "5D")
+    groups = alias_groups(chain.toDF("sensor_id", "measured_at", "value"))
+    kinds = groups.groupBy("group_id", "group_size", "direct_links").count()
+    assert_rows(kinds, [(0, 30_000, 19_999, 20_000), (0, 30_000, 29_999, 10_000)])
+
+
 @pytest.mark.parametrize(("sensors", "cell_size"), [(3, 256), (300, 4), (300, 30)])
 def test_nearest_sensors_are_the_true_ones(spark, sensors, cell_size):
     draw = np.random.default_rng(3)
@@ -68,3 +81,27 @@ def test_nearest_sensors_are_the_true_ones(spark, sensors, cell_size):
             expected.append((sensor, place, other, distance))
     frame = literal_rows(spark, shapes.items(), "sensor_id bigint, shape array<double>")
     assert_rows(nearest_sensors(frame, 5, cell_size), expected)
+
+
+def random_shapes(spark, sensors: int):
+    """Pure noise, the hardest case for the search, with each sensor's five true distances."""
+    points = np.random.default_rng(4).normal(size=(sensors, 24))
+    distances = np.array([np.sort(np.linalg.norm(points - own, axis=1))[1:6] for own in points])
+    ddl = "sensor_id bigint, shape array<double>"
+    return literal_rows(spark, enumerate(points.tolist()), ddl), distances
+
+
+def found_distances(nearest) -> np.ndarray:
+    return np.array([distance for *_, distance in sorted(rows_of(nearest))]).reshape(-1, 5)
+
+
+def test_the_search_stays_exact_when_the_cells_outgrow_the_pivots(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "MAX_PIVOTS", 3)
+    shapes, distances = random_shapes(spark, 400)
+    assert np.allclose(found_distances(nearest_sensors(shapes, cell_size=8)), distances)
+
+
+def test_the_quick_search_finds_nearly_all_true_neighbours(spark):
+    shapes, distances = random_shapes(spark, 5000)
+    found = found_distances(nearest_sensors(shapes, reach_share=similarity.QUICK_REACH_SHARE))
+    assert np.mean(found <= distances[:, [-1]] + 1e-9) > 0.95
