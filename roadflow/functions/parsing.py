@@ -1,12 +1,18 @@
 """Strict parsing of CSV text. Whatever does not have the expected form becomes null."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_SENSOR_ID = 4294967295
 
+# The time format that stands for all of ISO 8601, with or without fractions and zones.
+ANY_ISO_TIME = "iso"
+
 _DIGITS = r"\A[0-9]++\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_ZONE = r":[0-9.]+\s*[A-Z+-]"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 # A quote opens only at the start of a cell, and "" inside it stands for one quote. Possessive
@@ -21,10 +27,22 @@ def parse_sensor_id(cell: str | Column) -> Column:
     return F.when(text.rlike(_DIGITS) & (number <= MAX_SENSOR_ID), number)
 
 
-def parse_time(cell: str | Column) -> Column:
-    """A real ``YYYY-MM-DD hh:mm:ss`` in UTC; ``T`` may replace the space."""
+def parse_time(cell: str | Column, time_format: str | None = None) -> Column:
+    """A real ``YYYY-MM-DD hh:mm:ss``, in which ``T`` may replace the space.
+
+    Other forms need a ``time_format``: ``iso``, or one of Spark's datetime patterns such as
+    ``dd.MM.yyyy HH:mm``. A time that names no zone is in UTC.
+    """
     text = F.trim(cell)
-    return F.when(text.rlike(_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    if time_format is None:
+        return F.when(text.rlike(_TIME), _in_utc(text))
+    if time_format == ANY_ISO_TIME:
+        wall_clock = text.try_cast("timestamp_ntz").cast("string")
+        return F.when(text.rlike(_ZONE), text.try_cast("timestamp")).otherwise(_in_utc(wall_clock))
+    pattern_letters = re.sub("'[^']*'", "", time_format)
+    if not re.search("[VzOXxZ]", pattern_letters):
+        text, time_format = F.concat(text, F.lit(" Z")), f"{time_format} X"
+    return F.try_to_timestamp(text, F.lit(time_format))
 
 
 def parse_value(cell: str | Column) -> Column:
@@ -34,6 +52,12 @@ def parse_value(cell: str | Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def split_lines(content: str) -> Column:
+    """The non-empty lines of a file's text, without a leading byte-order mark; none for null."""
+    text = F.regexp_replace(F.concat_ws("", content, F.lit("\n")), "\\A\ufeff", "")
+    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+
+
 def split_cells(line: Column) -> Column:
     """The unquoted cells of one CSV line, or null if a quote is never closed."""
     cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
@@ -47,6 +71,10 @@ def without_carriage_return(line: str) -> Column:
     return F.expr(rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})")
 
 
+def _in_utc(wall_clock: Column) -> Column:
+    return F.concat(wall_clock, F.lit("Z")).try_cast("timestamp")
+
+
 def _unquoted(cell: Column) -> Column:
     inner = F.regexp_replace(cell, r'(?s)\A"(.*)"([^"]*)\z', "$1$2")
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)

@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from roadflow.schemas import READING_COLUMNS, READINGS, TableSpec
 from roadflow.sources import files
 from roadflow.sources.batches import BatchTable
-from roadflow.sources.chunks import REJECTED_LINES, parse_chunks
-from roadflow.sources.lines import files_of, only_from, read_lines
+from roadflow.sources.chunks import FILES_PER_BATCH, REJECTED_LINES, ChunkFolder
 from roadflow.sources.workspace import cached, scratch_scope
 
-FILES_PER_BATCH = 10_000
-
 LOADED_READINGS = replace(READINGS, columns={"file_name": "string", **READING_COLUMNS})
 LOADED_FILES = TableSpec("loaded_files", {"file_name": "string", "uri": "string"}, ("file_name",))
 
@@ -36,44 +33,46 @@ class ChunkLoader:
     ) -> int:
         """Finish an interrupted batch, then load the folder's new files. Returns their number.
 
-        With ``max_files`` the run ends early and leaves the other files to the next one. The
-        folder is listed once, and files that are already loaded are not opened.
+        With ``max_files`` the run ends early and leaves the other files to the next one. Files
+        that are already loaded are not opened.
         """
-        with files.tuned_for_many_files(self.spark):
-            lines = read_lines(self.spark, folder)
-            present = files_of(lines)
-            self._finish_interrupted_batch(lines, present)
+        chunks = ChunkFolder(self.spark, folder)
+        present = chunks.listing()
+        self._finish_interrupted_batch(chunks, present)
 
-            due = self._unclaimed(present).count()
-            if max_files is not None:
-                due = min(due, max_files)
-            for remaining in range(due, 0, -files_per_batch):
-                number = self.readings.next_number()
-                by_name = self._unclaimed(present).orderBy("file_name")
-                self.loaded_files.write(by_name.limit(min(remaining, files_per_batch)), number)
-                self._load_claimed(lines, number)
+        due = self._unclaimed(present).count()
+        if max_files is not None:
+            due = min(due, max_files)
+        for remaining in range(due, 0, -files_per_batch):
+            number = self.readings.next_number()
+            by_name = self._unclaimed(present).orderBy("file_name")
+            self.loaded_files.write(by_name.limit(min(remaining, files_per_batch)), number)
+            self._load_claimed(chunks, number)
         return due
 
     def _unclaimed(self, present: DataFrame) -> DataFrame:
         return present.join(self.loaded_files.read(), "file_name", "left_anti")
 
-    def _finish_interrupted_batch(self, lines: DataFrame, present: DataFrame) -> None:
+    def _finish_interrupted_batch(self, chunks: ChunkFolder, present: DataFrame) -> None:
         number = self.readings.next_number()
-        if self.loaded_files.next_number() == number:
+        if self.loaded_files.next_number() <= number:
             return
         gone = self.loaded_files.read_batch(number).join(present, "file_name", "left_anti").first()
         if gone:
             raise ValueError(f"An interrupted load still needs {gone.uri}, which the input lacks")
-        self._load_claimed(lines, number)
+        self._load_claimed(chunks, number)
 
-    def _load_claimed(self, lines: DataFrame, number: int) -> None:
+    def _load_claimed(self, chunks: ChunkFolder, number: int) -> None:
         claimed = self.loaded_files.read_batch(number).select("file_name")
-        with scratch_scope():
-            chunks = parse_chunks(only_from(lines, [name for (name,) in claimed.collect()]))
-            without_bytes = claimed.join(chunks.files, "file_name", "left_anti").withColumn(
-                "reason", F.lit("empty_file")
+        names = [name for (name,) in claimed.collect()]
+        without_bytes = claimed.join(chunks.contents(names), "file_name", "left_anti")
+        with (
+            scratch_scope(),
+            files.tuned_for_many_files(self.spark),
+            cached(chunks.parse(names)) as lines,
+        ):
+            rejects = lines.where("reason IS NOT NULL").unionByName(
+                without_bytes.withColumn("reason", F.lit("empty_file")), allowMissingColumns=True
             )
-            with cached(chunks.lines):
-                rejects = chunks.rejects().unionByName(without_bytes, allowMissingColumns=True)
-                self.quarantine.write(rejects.hint("rebalance"), number)
-                self.readings.write(chunks.readings(), number)
+            self.quarantine.write(rejects.hint("rebalance"), number)
+            self.readings.write(lines.where("reason IS NULL"), number)

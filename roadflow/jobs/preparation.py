@@ -9,11 +9,10 @@ from roadflow.functions.expressions import named
 from roadflow.functions.validity import LIVE_MINIMUM
 from roadflow.jobs.gated import GatedRun
 from roadflow.jobs.metrics import HOURLY, MetricSettings, ResultTables
-from roadflow.operators.cleaning import parse_cells
 from roadflow.operators.overlay import Period, virtual_sensors
 from roadflow.schemas import READING_COLUMNS
 from roadflow.sources.catalog import Warehouse
-from roadflow.sources.csv import CHUNK_ROWS, read_chunks, read_csv, write_csv
+from roadflow.sources.csv import CHUNK_ROWS, read_chunks, read_csv, read_typed_chunks, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -35,19 +34,22 @@ def prepare_export(
     period: Period,
     min_value: float = LIVE_MINIMUM,
     rows_per_file: int = CHUNK_ROWS,
+    time_format: str | None = None,
     **read_options: bool,
 ) -> PreparationSummary:
     """Write one outage-free virtual sensor per month of ``period`` as headered CSV chunks.
 
     Rows are counted as they pass, so reporting costs neither a shuffle nor a second scan.
-    ``read_options`` are those of :func:`roadflow.sources.csv.read_csv`.
+    ``time_format`` is that of :func:`roadflow.functions.parsing.parse_time`, and ``read_options``
+    are those of :func:`roadflow.sources.csv.read_csv`.
     """
     if period.months != period.max_sensors:
         log.warning("Got %d months for %d virtual sensors", period.months, period.max_sensors)
     read, kept = Observation(), Observation()
     per_sensor = {str(n): f"count_if(sensor_id = {n})" for n in range(1, period.max_sensors + 1)}
     cells = read_csv(spark, input_path, list(READING_COLUMNS), **read_options)
-    prepared = virtual_sensors(cells.observe(read, *named(rows="count(*)")), period, min_value)
+    counted = cells.observe(read, *named(rows="count(*)"))
+    prepared = virtual_sensors(counted, period, min_value, time_format)
     write_csv(prepared.observe(kept, *named(**per_sensor)), output_folder, rows_per_file)
 
     summary = PreparationSummary(
@@ -82,6 +84,7 @@ def export_to_results(
     min_value: float = LIVE_MINIMUM,
     settings: MetricSettings = HOURLY,
     replace: bool = False,
+    time_format: str | None = None,
     **read_options: bool,
 ) -> None:
     """Prepare an export, load its chunks into the warehouse and run the audited metrics job.
@@ -93,7 +96,9 @@ def export_to_results(
     warehouse.bootstrap()
     if not replace and warehouse.readings.read().take(1):
         raise ValueError(f"{warehouse.readings.name} already holds readings")
-    prepare_export(spark, input_path, chunk_folder, period, min_value, **read_options)
-    warehouse.readings.write(parse_cells(read_chunks(spark, chunk_folder)), replace)
+    prepare_export(
+        spark, input_path, chunk_folder, period, min_value, time_format=time_format, **read_options
+    )
+    warehouse.readings.write(read_typed_chunks(spark, chunk_folder, READING_COLUMNS), replace)
     results = ResultTables(warehouse.aggregates, warehouse.regression)
     GatedRun(results, warehouse.audit_log, settings).run(warehouse.readings.read(), replace)

@@ -1,6 +1,6 @@
 """Revising published results: recomputing a month, and comparing and pruning appended runs."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,6 +59,16 @@ def compare_runs(regression: DataFrame, old_run: datetime, new_run: datetime) ->
     )
 
 
+def compare_latest_runs(regression: DataFrame) -> DataFrame:
+    """:func:`compare_runs` for the last two runs that a result table holds."""
+    stamps = regression.selectExpr("unix_seconds(calculated_at) AS second").distinct()
+    latest = stamps.orderBy(F.desc("second")).take(2)
+    if len(latest) < 2:
+        raise ValueError("The table holds fewer than two runs")
+    new_run, old_run = (datetime.fromtimestamp(second, UTC) for (second,) in latest)
+    return compare_runs(regression, old_run, new_run)
+
+
 def keep_latest_rows(table: MonthlyTable) -> None:
     """Leave only the most recently calculated row of each sensor and window in a result table."""
     newest_first = Window.partitionBy(*WINDOW_KEY, "window_end").orderBy(F.desc("calculated_at"))

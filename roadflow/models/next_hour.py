@@ -5,7 +5,7 @@ features that describe its own past four weeks. Every frame ends before the hour
 no reading from that hour onwards can influence its prediction.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -20,9 +20,12 @@ from roadflow.operators.cleaning import live_readings
 from roadflow.operators.metrics import window_metrics
 from roadflow.operators.series import HOURS_PER_WEEK, hours_earlier, in_blocks
 from roadflow.schemas import WINDOW_KEY
+from roadflow.sources.workspace import materialize
 
 MEMORY_HOURS = 4 * HOURS_PER_WEEK
 _SURPRISE_LAGS = (1, 2, 3)
+# The oldest hour that any feature depends on.
+_REACH_HOURS = MEMORY_HOURS + max(_SURPRISE_LAGS) + 1
 
 # The flow model predicts a *step*, the logarithm of the ratio of an hour's flow to the one before.
 # A *surprise* is how far a step strayed from the usual one; jams and spikes tend to be undone.
@@ -51,12 +54,12 @@ TREND_MODEL = Learner(
     lambda: LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30, tol=1e-4),
     LogisticRegressionModel,
     features={
-        "usual_slope": _in_thresholds("usual_slope"),
-        "usual_steepness": _in_thresholds("abs(usual_slope)"),
-        "slope_on_any_day": _in_thresholds("any_day_slope"),
-        "last_slope": _in_thresholds("last_slope"),
-        "last_steepness": _in_thresholds("abs(last_slope)"),
-        "last_slope_without_history": _in_thresholds("if(usual_slope IS NULL, last_slope, 0)"),
+        "usual_slope": "usual_slope",
+        "usual_steepness": "abs(usual_slope)",
+        "slope_on_any_day": "any_day_slope",
+        "last_slope": "last_slope",
+        "last_steepness": "abs(last_slope)",
+        "last_slope_without_history": "if(usual_slope IS NULL, last_slope, 0)",
         "has_no_history": "int(usual_slope IS NULL)",
         "last_level": "log1p(last_flow)",
         "last_change": _in_thresholds("last_change"),
@@ -75,8 +78,11 @@ TREND_MODEL = Learner(
 )
 
 
-def flow_cases(readings: DataFrame) -> DataFrame:
-    """Each hour with live readings that directly follows another, with the flow model's inputs."""
+def flow_cases(readings: DataFrame, coming_hour: datetime | None = None) -> DataFrame:
+    """Each hour with live readings that directly follows another, with the flow model's inputs.
+
+    The ``coming_hour``, which begins where the readings end, is a case too, with no actual flow.
+    """
     mean_of_rest = "(avg_cars_per_hour * records_count - max_cars_per_hour) / (records_count - 1)"
     hours = window_metrics(live_readings(readings)).select(
         *WINDOW_KEY,
@@ -94,31 +100,33 @@ def flow_cases(readings: DataFrame) -> DataFrame:
     surprise = "step - coalesce(usual_step, any_day_step)"
     surprises = {f"surprise_{lag}": hours_earlier(surprise, lag) for lag in _SURPRISE_LAGS}
     return (
-        _with_calendar(hours)
+        _with_calendar(hours, coming_hour)
         .select("*", *last_hour)
         .withColumn("step", F.expr("ln(actual_flow / previous_flow)"))
-        .select("*", *named(**_on_earlier_days("step", "step")))
+        .select("*", *named(**_on_earlier_days("step")))
         .select("*", *named(last_step=hours_earlier("step", 1), **surprises))
         .where("is_own AND previous_flow IS NOT NULL")
     )
 
 
-def trend_cases(readings: DataFrame) -> DataFrame:
-    """Each non-empty hour that directly follows another, with the trend model's inputs."""
-    hours = window_metrics(readings).selectExpr(
-        *WINDOW_KEY, "trend_label AS actual_label", "slope_per_second", "avg_cars_per_hour"
+def trend_cases(readings: DataFrame, coming_hour: datetime | None = None) -> DataFrame:
+    """Like :func:`flow_cases`, for all non-empty hours and with the trend model's inputs."""
+    hours = window_metrics(readings).select(
+        *WINDOW_KEY,
+        "avg_cars_per_hour",
+        *named(actual_label="trend_label", slope=_in_thresholds("slope_per_second")),
     )
     last_hour = named(
         previous_label=hours_earlier("actual_label", 1),
-        last_slope=hours_earlier("slope_per_second", 1),
+        last_slope=hours_earlier("slope", 1),
         last_flow=hours_earlier("avg_cars_per_hour", 1),
         last_change=_change_per_second(2, 1),
         change_yesterday=_change_per_second(25, 23),
     )
     return (
-        _with_calendar(hours)
+        _with_calendar(hours, coming_hour)
         .select("*", *last_hour)
-        .select("*", *named(**_on_earlier_days("slope", "slope_per_second")))
+        .select("*", *named(**_on_earlier_days("slope")))
         .where("is_own AND previous_label IS NOT NULL")
     )
 
@@ -129,6 +137,16 @@ def split_at(cases: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     return cases.where(is_earlier), cases.where(~is_earlier)
 
 
+def train_flow_model(readings: DataFrame, model_path: str) -> None:
+    """Learn from all of ``readings`` and store the model at a new path."""
+    FLOW_MODEL.train(materialize(flow_cases(readings)), model_path)
+
+
+def train_trend_model(readings: DataFrame, model_path: str) -> None:
+    """Learn from all of ``readings`` and store the model at a new path."""
+    TREND_MODEL.train(materialize(trend_cases(readings)), model_path)
+
+
 def predict_flow(cases: DataFrame, model_path: str) -> DataFrame:
     """Forecast each case's flow with the stored model; without one, expect no change."""
     return FLOW_MODEL.score(cases, model_path).select(
@@ -149,22 +167,52 @@ def predict_trend(cases: DataFrame, model_path: str) -> DataFrame:
     )
 
 
+def outlook(
+    readings: DataFrame, coming_hour: datetime, flow_model_path: str, trend_model_path: str
+) -> DataFrame:
+    """The expected flow and trend in ``coming_hour`` of each sensor heard in the hour before it.
+
+    Only the last four weeks are read. A sensor in outage gets a trend but no flow.
+    """
+    if coming_hour.timestamp() % HOUR:
+        raise ValueError(f"{coming_hour} is not the start of an hour")
+    time, since = F.col("measured_at"), coming_hour - timedelta(hours=_REACH_HOURS)
+    recent = readings.where((time >= since) & (time < coming_hour))
+    is_coming = F.col("window_start") == coming_hour
+    flows = predict_flow(flow_cases(recent, coming_hour).where(is_coming), flow_model_path)
+    trends = predict_trend(trend_cases(recent, coming_hour).where(is_coming), trend_model_path)
+    return trends.join(flows, list(WINDOW_KEY), "left").select(
+        *WINDOW_KEY, "previous_flow", "predicted_flow", "previous_label", "predicted_label"
+    )
+
+
 def _change_per_second(farther: int, nearer: int) -> str:
     """The slope between the means of two earlier hours, which is steadier than that within one."""
     start, end = (hours_earlier("avg_cars_per_hour", hours) for hours in (farther, nearer))
     return f"({end} - {start}) / {(farther - nearer) * HOUR}"
 
 
-def _with_calendar(hours: DataFrame) -> DataFrame:
+def _with_calendar(hours: DataFrame, coming_hour: datetime | None) -> DataFrame:
+    if coming_hour:
+        heard = hours.where(F.col("window_start") == coming_hour - timedelta(hours=1))
+        blank = heard.select("sensor_id", F.lit(coming_hour).alias("window_start"))
+        hours = hours.unionByName(blank, allowMissingColumns=True)
     calendar = named(hour_of_day=hour_of_day("window_start"), is_weekend=is_weekend("window_start"))
-    return in_blocks(hours, MEMORY_HOURS + max(_SURPRISE_LAGS) + 1).select("*", *calendar)
+    return in_blocks(hours, _REACH_HOURS).select("*", *calendar)
 
 
-def _on_earlier_days(name: str, column: str) -> dict[str, str]:
-    """The median of ``column`` at this time of day: on days of the same kind, and on any day."""
+def _on_earlier_days(column: str) -> dict[str, str]:
+    """The typical ``column`` at this time of day: on days of the same kind, and on any day."""
     same_time = "PARTITION BY sensor_id, block, hour_of_day"
     before = f"ORDER BY hour RANGE BETWEEN {MEMORY_HOURS} PRECEDING AND 1 PRECEDING"
     return {
-        f"usual_{name}": f"percentile({column}, 0.5) OVER ({same_time}, is_weekend {before})",
-        f"any_day_{name}": f"percentile({column}, 0.5) OVER ({same_time} {before})",
+        f"usual_{column}": _trimmed_mean(column, f"OVER ({same_time}, is_weekend {before})"),
+        f"any_day_{column}": _trimmed_mean(column, f"OVER ({same_time} {before})"),
     }
+
+
+def _trimmed_mean(column: str, frame: str) -> str:
+    """The mean without the two extremes: it resists a jam like a median, at less cost."""
+    count, total, low, high = (f"{of}({column}) {frame}" for of in ("count", "sum", "min", "max"))
+    inner_mean = f"({total} - {low} - {high}) / ({count} - 2)"
+    return f"if({count} > 2, {inner_mean}, try_divide({total}, {count}))"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.expressions import evaluated_once, named
-from roadflow.functions.parsing import split_cells
+from roadflow.functions.parsing import split_cells, split_lines
 from roadflow.schemas import READING_COLUMNS
 from roadflow.sources.workspace import materialize
 
@@ -18,7 +18,6 @@ def validate_chunk_files(chunk_files: DataFrame) -> DataFrame:
 
     Each file is examined where it is read; only its counts and a SHA-256 digest move on.
     """
-    text = F.regexp_replace("content", "\\A\ufeff", "")
     required = F.lit(sorted(READING_COLUMNS))
     width = F.array_size("header")
 
@@ -28,10 +27,7 @@ def validate_chunk_files(chunk_files: DataFrame) -> DataFrame:
     checked = materialize(
         chunk_files.select(
             "file_id",
-            evaluated_once(
-                digest="unhex(sha2(content, 256))",
-                lines=F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\r?\n|\r\z"), ""),
-            ),
+            evaluated_once(digest="unhex(sha2(content, 256))", lines=split_lines("content")),
         )
         .select(
             "*",

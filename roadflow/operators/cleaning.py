@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.expressions import evaluated_once
-from roadflow.functions.parsing import parse_sensor_id, parse_time, parse_value
+from roadflow.functions.expressions import evaluated_once, named
+from roadflow.functions.parsing import ANY_ISO_TIME, parse_sensor_id, parse_time, parse_value
 from roadflow.functions.validity import LIVE_MINIMUM, invalid_reason, is_valid
 from roadflow.schemas import READING_COLUMNS
 
@@ -31,17 +31,18 @@ def require_sensors(readings: DataFrame) -> DataFrame:
     return readings
 
 
-def parse_cells(cells: DataFrame) -> DataFrame:
+def parse_cells(cells: DataFrame, time_format: str | None = None) -> DataFrame:
     """Turn text cells into typed readings, with null for each cell that cannot be parsed."""
+    time, value = parse_time("measured_at", time_format), parse_value("value")
     return cells.select(
         parse_sensor_id("sensor_id").alias("sensor_id"),
-        evaluated_once(measured_at=parse_time("measured_at"), value=parse_value("value")),
+        evaluated_once(measured_at=time, value=value),
     )
 
 
-def parse_readings(cells: DataFrame) -> DataFrame:
+def parse_readings(cells: DataFrame, time_format: str | None = None) -> DataFrame:
     """The rows whose time and value can be parsed, whatever their sensor id."""
-    return parse_cells(cells).where("measured_at IS NOT NULL AND value IS NOT NULL")
+    return parse_cells(cells, time_format).where("measured_at IS NOT NULL AND value IS NOT NULL")
 
 
 def cast_readings(rows: DataFrame) -> DataFrame:
@@ -50,15 +51,15 @@ def cast_readings(rows: DataFrame) -> DataFrame:
     Times that carry no zone are taken as UTC.
     """
     rows = require_columns(rows)
-    time = "try_cast(measured_at AS timestamp)"
+    time = F.col("measured_at").try_cast("timestamp")
     if dict(rows.dtypes)["measured_at"] in ("string", "date", "timestamp_ntz"):
-        wall_clock = "string(try_cast(measured_at AS timestamp_ntz))"
-        has_zone = r"string(measured_at) RLIKE ':[0-9.]+\\s*[A-Z+-]'"
-        time = f"if({has_zone}, {time}, try_cast({wall_clock} || 'Z' AS timestamp))"
-    return rows.selectExpr(
-        "try_cast(sensor_id AS bigint) AS sensor_id",
-        f"{time} AS measured_at",
-        "try_cast(value AS double) AS value",
+        time = parse_time(F.col("measured_at").cast("string"), ANY_ISO_TIME)
+    return rows.select(
+        *named(
+            sensor_id="try_cast(sensor_id AS bigint)",
+            measured_at=time,
+            value="try_cast(value AS double)",
+        )
     )
 
 

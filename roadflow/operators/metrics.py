@@ -4,27 +4,19 @@ Traffic follows the clock, so one line through a whole series says little. Withi
 a line is a fair description, and its slope tells whether traffic is building up or easing.
 """
 
-import math
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import (
-    DAY,
-    HOUR,
-    MINUTE,
-    WEEK,
-    seconds_after,
-    window_number,
-    window_start,
-)
+from roadflow.functions.clock import DAY, HOUR, MINUTE, WEEK, seconds_after, window_number
 from roadflow.functions.trend import TREND_THRESHOLD, trend_label
 from roadflow.operators.moments import (
     flow_statistics,
     merge_moments,
     move_to_window,
+    multi_resolution_moments,
     window_moments,
     with_line,
 )
@@ -83,20 +75,9 @@ def join_result_tables(aggregates: DataFrame, regression: DataFrame) -> DataFram
 def multi_resolution_metrics(
     readings: DataFrame, sizes: Sequence[int] = ZOOM_LEVELS, threshold: float = TREND_THRESHOLD
 ) -> DataFrame:
-    """Window metrics at several sizes in seconds, merged from one pass over the readings.
-
-    The finest summaries are shuffled once, into blocks that no window crosses, and are copied
-    for each size only after that.
-    """
-    panes = (
-        window_moments(readings, math.gcd(*sizes))
-        .withColumn("block", window_number("window_start", math.lcm(*sizes)))
-        .repartition("sensor_id", "block")
-        .withColumn("window_seconds", F.explode(F.lit(sorted(set(sizes))).cast("array<bigint>")))
-    )
-    parts = move_to_window(panes, window_start("window_start", "window_seconds"))
-    merged = merge_moments(parts, ("block", "window_seconds", *WINDOW_KEY))
-    return describe_windows(merged, "window_seconds", threshold, keep=["window_seconds"])
+    """Window metrics at several sizes in seconds, merged from one pass over the readings."""
+    moments = multi_resolution_moments(readings, sizes)
+    return describe_windows(moments, "window_seconds", threshold, keep=["window_seconds"])
 
 
 def sliding_window_metrics(

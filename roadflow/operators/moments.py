@@ -6,11 +6,19 @@ and ``syy``. Centred sums keep their precision on large, nearly constant values,
 squares cancel. Each task summarises its own readings, so only summaries are ever shuffled.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-
-from roadflow.functions.clock import HOUR, seconds_after, seconds_into_window, window_start
+from pyspark.sql import functions as F
+
+from roadflow.functions.clock import (
+    HOUR,
+    seconds_after,
+    seconds_into_window,
+    window_number,
+    window_start,
+)
 from roadflow.functions.expressions import named
 from roadflow.operators.cleaning import valid_readings
 from roadflow.schemas import WINDOW_KEY
@@ -120,6 +128,22 @@ def merge_moments(
     )
 
 
+def multi_resolution_moments(readings: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """The moments per sensor and window for several ``window_seconds``, from one scan.
+
+    The finest summaries are shuffled once, into blocks that no window crosses, and are copied
+    for each size only after that.
+    """
+    panes = (
+        window_moments(readings, math.gcd(*sizes))
+        .withColumn("block", window_number("window_start", math.lcm(*sizes)))
+        .repartition("sensor_id", "block")
+        .withColumn("window_seconds", F.explode(F.lit(sorted(set(sizes))).cast("array<bigint>")))
+    )
+    parts = move_to_window(panes, window_start("window_start", "window_seconds"))
+    return merge_moments(parts, ("block", "window_seconds", *WINDOW_KEY)).drop("block")
+
+
 def flow_statistics() -> list[Column]:
     """Mean, extremes and sample standard deviation (0 for one reading), from the moments."""
     return named(
@@ -130,15 +154,23 @@ def flow_statistics() -> list[Column]:
     )
 
 
+def slope_of(struct: str | None = None) -> str:
+    """SQL for the least-squares slope of a row's moments, or of those in a ``struct`` column.
+
+    It is 0 if time or value is constant. Seconds are whole numbers, so constant time gives an
+    ``sxx`` of exactly 0.
+    """
+    of = f"{struct}." if struct else ""
+    return f"if({of}sxx > 0 AND {of}min_y < {of}max_y, try_divide({of}sxy, {of}sxx), 0D)"
+
+
 def with_line(moments: DataFrame) -> DataFrame:
     """Add the least-squares line, its ``r2_score`` and its sum of squared residuals ``sse``.
 
-    If time or value is constant, the line is flat at the mean and explains nothing. Seconds are
-    whole numbers, so constant time gives an ``sxx`` of exactly 0.
+    If time or value is constant, the line is flat at the mean and explains nothing.
     """
-    slope = "if(sxx > 0 AND min_y < max_y, try_divide(sxy, sxx), 0D)"
     unexplained = "syy - slope_per_second * sxy"
-    return moments.select("*", *named(slope_per_second=slope)).select(
+    return moments.select("*", *named(slope_per_second=slope_of())).select(
         "*",
         *named(
             intercept="mean_y - slope_per_second * mean_x",

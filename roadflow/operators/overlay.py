@@ -31,6 +31,10 @@ class Period:
     months: int = VIRTUAL_SENSORS
     max_sensors: int = VIRTUAL_SENSORS
 
+    def __post_init__(self):
+        if min(self.months, self.max_sensors) < 1:
+            raise ValueError("A period needs at least one month and one virtual sensor")
+
     @property
     def start(self) -> datetime:
         return first_of_month(self.start_date)
@@ -71,10 +75,15 @@ def rebase_months(readings: DataFrame, period: Period) -> DataFrame:
     return readings.withColumn("measured_at", period.shared_time())
 
 
-def virtual_sensors(cells: DataFrame, period: Period, min_value: float = LIVE_MINIMUM) -> DataFrame:
+def virtual_sensors(
+    cells: DataFrame,
+    period: Period,
+    min_value: float = LIVE_MINIMUM,
+    time_format: str | None = None,
+) -> DataFrame:
     """From the text of an export to one outage-free virtual sensor per month. No shuffle."""
     return (
-        parse_readings(cells)
+        parse_readings(cells, time_format)
         .transform(within_period, period)
         .transform(drop_outages, min_value)
         .transform(assign_virtual_sensors, period)

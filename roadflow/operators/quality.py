@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.functions.clock import HOUR, utc_date, window_start
 from roadflow.functions.expressions import named
+from roadflow.operators.cleaning import valid_readings
+from roadflow.schemas import WINDOW_KEY
 
 SOURCE_EXISTS = "source_data_exists"
 SOURCE_QUALITY = "source_data_quality"
@@ -54,6 +57,40 @@ def check_results_written(aggregates: DataFrame, regression: DataFrame) -> DataF
     return rows.agg(*named(**counts)).select(*_outcome(RESULTS_WRITTEN, passes, _pairs(*counts)))
 
 
+def result_discrepancies(
+    readings: DataFrame, stored: DataFrame, window_seconds: int = HOUR
+) -> DataFrame:
+    """The sensor-days on which a stored result table disagrees with the valid readings.
+
+    A window is ``missing`` if it has readings but no row, ``surplus`` if it has a row but no
+    readings, ``repeated`` if it has several rows, and ``stale`` if its newest row counts another
+    number of readings than there are now.
+    """
+    start = window_start("measured_at", window_seconds).alias("window_start")
+    expected = valid_readings(readings).select("sensor_id", start)
+    published = stored.select(*WINDOW_KEY, "records_count", "calculated_at")
+    faults = {
+        "missing_windows": "stored_rows = 0",
+        "surplus_windows": "readings = 0",
+        "repeated_windows": "stored_rows > 1",
+        "stale_windows": "readings > 0 AND readings != stored_count",
+    }
+    return (
+        expected.unionByName(published, allowMissingColumns=True)
+        .groupBy(*WINDOW_KEY)
+        .agg(
+            *named(
+                readings="count(*) - count(records_count)",
+                stored_rows="count(records_count)",
+                stored_count="max_by(records_count, calculated_at)",
+            )
+        )
+        .where(" OR ".join(faults.values()))
+        .groupBy("sensor_id", utc_date("window_start").alias("utc_date"))
+        .agg(*named(**{name: f"count_if({applies})" for name, applies in faults.items()}))
+    )
+
+
 def quality_outcome(also_required: str = "true") -> list[Column]:
     """The quality check's outcome for any group of rows that has been given ``SOURCE_COUNTS``."""
     passes = f"negative_values = 0 AND null_timestamps = 0 AND ({also_required})"

@@ -1,11 +1,11 @@
-"""Local lines at the level of single readings: rolling fits and outlying readings."""
+"""Local lines at the level of single readings: rolling and weighted fits, and outliers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import HOUR
+from roadflow.functions.clock import HOUR, MINUTE
 from roadflow.functions.expressions import named
-from roadflow.operators.cleaning import valid_readings
+from roadflow.operators.cleaning import live_readings, valid_readings
 from roadflow.operators.moments import assign_windows, window_moments, with_line
 from roadflow.schemas import READING_COLUMNS, WINDOW_KEY
 from roadflow.sources.workspace import materialize
@@ -66,6 +66,47 @@ def rolling_regression(readings: DataFrame, frame_seconds: int = HOUR) -> DataFr
     )
 
 
+def loess_curve(
+    readings: DataFrame, step_seconds: int = 15 * MINUTE, bandwidth_seconds: int = HOUR
+) -> DataFrame:
+    """Each sensor's live flow and its slope as a smooth curve, at every ``step_seconds``.
+
+    Each point comes from a line through the readings within the bandwidth, in which nearer ones
+    weigh more (Cleveland's tricube weights), so the curve has no jumps where windows would end.
+    A point needs a reading within half the bandwidth on either side, and is never extrapolated.
+
+    Readings are added to their points where they are read; only the sums are shuffled.
+    """
+    first = f"floor((second - {bandwidth_seconds}) / {step_seconds})"
+    last = f"floor((second + {bandwidth_seconds}) / {step_seconds})"
+    closeness = f"(1 - abs(x * x * x) / {bandwidth_seconds**3})"
+    terms = {"mean_x": "x", "mean_y": "value", "mean_xx": "x * x", "mean_xy": "x * value"}
+    means = {name: f"sum(weight * {term}) / sum(weight)" for name, term in terms.items()}
+    half = f"{bandwidth_seconds / 2}D"
+    is_enclosed = f"bool_or(x BETWEEN -{half} AND 0) AND bool_or(x BETWEEN 0 AND {half})"
+    slope = "coalesce(try_divide(mean_xy - mean_x * mean_y, mean_xx - mean_x * mean_x), 0D)"
+    return (
+        live_readings(readings)
+        .withColumn("second", F.unix_seconds("measured_at"))
+        .withColumn("point", F.expr(f"explode(sequence({first}, {last}))"))
+        .withColumn("x", F.expr(f"double(second - point * {step_seconds})"))
+        .where(f"abs(x) < {bandwidth_seconds}")
+        .withColumn("weight", F.expr(f"{closeness} * {closeness} * {closeness}"))
+        .groupBy("sensor_id", "point")
+        .agg(*named(records_count="count(*)", is_enclosed=is_enclosed, **means))
+        .where("is_enclosed")
+        .select(
+            "sensor_id",
+            *named(
+                curve_time=f"timestamp_seconds(point * {step_seconds})",
+                records_count="records_count",
+                smoothed_flow=f"mean_y - {slope} * mean_x",
+                slope_per_second=slope,
+            ),
+        )
+    )
+
+
 def residual_outliers(
     readings: DataFrame, rmse_multiple: float = 3.0, min_residual: float = 1.0
 ) -> DataFrame:

@@ -1,7 +1,5 @@
 """What the hourly lines say: how firm they are, how they follow each other and what they miss."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from roadflow.operators.moments import (
     merge_moments,
     moment_aggregates,
     move_to_window,
+    slope_of,
     window_moments,
     with_line,
 )
@@ -22,7 +21,6 @@ from roadflow.operators.runs import find_hourly_runs, first_value, last_value
 from roadflow.operators.series import hours_earlier, look_back, over_hours
 from roadflow.schemas import WINDOW_KEY
 
-CANDIDATE_THRESHOLDS = ("0.001", "0.005", "0.01", "0.02", "0.05", "0.1")
 REVERSAL_HOURS = 3
 
 
@@ -110,25 +108,6 @@ def trend_reversals(hourly_metrics: DataFrame, within_hours: int = REVERSAL_HOUR
     )
 
 
-def threshold_sweep(
-    metrics: DataFrame, thresholds: Sequence[str] = CANDIDATE_THRESHOLDS
-) -> DataFrame:
-    """How many of each sensor's windows would get each label under each threshold."""
-    counts = {
-        f"{label}_windows": f"count_if(label = '{label}')"
-        for label in ("growing", "falling", "stable")
-    }
-    candidates = ", ".join(f"struct('{text}', {float(text)}D)" for text in thresholds)
-    return (
-        metrics.selectExpr(
-            "sensor_id", "slope_per_second", f"inline(array({candidates})) AS (threshold, bound)"
-        )
-        .withColumn("label", trend_label("slope_per_second", "bound"))
-        .groupBy("sensor_id", "threshold")
-        .agg(*named(**counts))
-    )
-
-
 def steepest_windows(
     readings: DataFrame,
     per_day: int = 10,
@@ -220,26 +199,24 @@ def outage_effect(readings: DataFrame, threshold: float = TREND_THRESHOLD) -> Da
     The metrics keep outage zeros, so an outage can look like a steep trend. The ``_live`` columns
     are null for an hour with nothing else.
     """
-    hours = (
+    live_slope = f"if(live.records_count > 0, {slope_of('live')}, NULL)"
+    return (
         assign_windows(valid_readings(readings))
         .withColumn("is_live", ~is_outage())
         .groupBy(*WINDOW_KEY)
         .agg(*moment_aggregates(), F.struct(*moment_aggregates(only="is_live")).alias("live"))
         .where("live.records_count < records_count")
-    )
-    label = trend_label("slope_per_second", threshold)
-    of_all = F.struct(
-        *named(
-            records_count="records_count",
-            outage_count="records_count - live.records_count",
-            avg_all="mean_y",
-            slope_all="slope_per_second",
-            label_all=label,
+        .select(
+            *WINDOW_KEY,
+            "records_count",
+            *named(
+                outage_count="records_count - live.records_count",
+                avg_all="mean_y",
+                slope_all=slope_of(),
+                label_all=trend_label(slope_of(), threshold),
+                avg_live="live.mean_y",
+                slope_live=live_slope,
+                label_live=trend_label(live_slope, threshold),
+            ),
         )
     )
-    live = with_line(with_line(hours).select(*WINDOW_KEY, of_all.alias("of_all"), "live.*"))
-    return live.select(
-        *WINDOW_KEY,
-        "of_all.*",
-        *named(avg_live="mean_y", slope_live="if(records_count > 0, slope_per_second, NULL)"),
-    ).withColumn("label_live", trend_label("slope_live", threshold))

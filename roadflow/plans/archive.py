@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import archive, sketches
+from roadflow.jobs import sketches
+from roadflow.operators import archive
 from roadflow.plans.shared_sql import EXPORT, HISTORY, IS_VALID
-from roadflow.schemas import TableSpec
 from roadflow.sources import dataset
-from roadflow.sources.parquet import ParquetTable
 from roadflow.sources.workspace import scratch_folder
 
 
@@ -84,18 +83,13 @@ EXPORT_HISTORY_RECONCILIATION_SQL = f"""
 
 def approx_flow_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's median and high flows by month and overall, from stored daily sketches."""
-    daily = sketches.daily_flow_sketches(dataset.history(spark, data_dir))
-    return sketches.flow_quantiles(_stored(daily, sketches.FLOW_SKETCHES))
+    store = sketches.flow_sketches(spark, scratch_folder(spark, "sketches"))
+    store.add(dataset.history(spark, data_dir), "history")
+    return store.estimates()
 
 
 def approx_network_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sensors and sensor-seconds delivered live data, from stored daily sketches."""
-    daily = sketches.daily_coverage_sketches(dataset.history(spark, data_dir))
-    return sketches.network_coverage(_stored(daily, sketches.COVERAGE_SKETCHES))
-
-
-def _stored(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    spark = rows.sparkSession
-    table = ParquetTable.under(spark, scratch_folder(spark, "sketches"), spec)
-    table.write(rows)
-    return table.read()
+    store = sketches.coverage_sketches(spark, scratch_folder(spark, "sketches"))
+    store.add(dataset.history(spark, data_dir), "history")
+    return store.estimates()

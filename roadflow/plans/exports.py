@@ -11,10 +11,10 @@ from roadflow.jobs.metrics import ResultTables
 from roadflow.operators import cleaning, overlay
 from roadflow.plans import shared_sql
 from roadflow.plans.shared_sql import EXPORT, HISTORY
-from roadflow.schemas import WINDOW_KEY
+from roadflow.schemas import READING_COLUMNS, WINDOW_KEY
 from roadflow.sources import dataset
 from roadflow.sources.catalog import scratch_warehouse
-from roadflow.sources.csv import read_chunks, read_csv, write_csv
+from roadflow.sources.csv import read_chunks, read_csv, read_typed_chunks, write_csv
 from roadflow.sources.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,7 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after being written as CSV and typed again."""
     folder = f"{scratch_folder(spark, 'archive')}/csv"
     write_csv(dataset.history(spark, data_dir), folder)
-    return cleaning.cast_readings(read_csv(spark, folder, same_header=True))
+    return read_typed_chunks(spark, folder, READING_COLUMNS)
 
 
 CSV_SINK_SQL = f"WITH {HISTORY} SELECT * FROM readings"
@@ -62,7 +62,7 @@ def csv_chunked_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-second readings after being written in chunks of 10,000 rows and typed again."""
     folder = f"{scratch_folder(spark, 'chunks')}/csv"
     write_csv(dataset.demo(spark, data_dir), folder, rows_per_file=10_000)
-    return cleaning.cast_readings(read_chunks(spark, folder))
+    return read_typed_chunks(spark, folder, READING_COLUMNS)
 
 
 CSV_CHUNKED_SINK_SQL = f"WITH {shared_sql.DEMO} SELECT * FROM readings"
@@ -135,7 +135,7 @@ def prepare_virtual_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = f"{scratch_folder(spark, 'prepared')}/csv"
     export = _export_as_csv(spark, data_dir)
     preparation.prepare_export(spark, export, prepared, PERIOD, **_READ_OPTIONS)
-    return cleaning.parse_cells(read_chunks(spark, prepared))
+    return read_typed_chunks(spark, prepared, READING_COLUMNS)
 
 
 PREPARE_VIRTUAL_SENSORS_SQL = f"""

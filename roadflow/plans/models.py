@@ -12,6 +12,7 @@ from roadflow.sources.parquet import ParquetTable
 from roadflow.sources.workspace import materialize, scratch_folder
 
 TRAINING_END = datetime(2023, 1, 1, tzinfo=UTC)
+ARCHIVE_END = datetime(2023, 2, 1, tzinfo=UTC)
 
 
 def _new_model_path(spark: SparkSession) -> str:
@@ -36,6 +37,16 @@ def next_hour_trend_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return next_hour.predict_trend(later, model_path)
 
 
+def coming_hour_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active sensor's expected flow and trend in the first hour after the archive ends."""
+    history = dataset.history(spark, data_dir)
+    flow_model, trend_model = _new_model_path(spark), _new_model_path(spark)
+    earlier = history.where(F.col("measured_at") < TRAINING_END)
+    next_hour.train_flow_model(earlier, flow_model)
+    next_hour.train_trend_model(earlier, trend_model)
+    return next_hour.outlook(history, ARCHIVE_END, flow_model, trend_model)
+
+
 def window_fault_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every sensor-hour, learned from technicians, so false trends can be hidden."""
     symptoms = materialize(faults.hourly_symptoms(dataset.history(spark, data_dir)))

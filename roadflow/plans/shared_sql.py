@@ -53,6 +53,13 @@ def metrics(
             GROUP BY sensor_id, window_start, window_seconds))"""
 
 
+def metrics_by_size(*sizes: int) -> str:
+    """``metrics`` of the valid readings, for windows of each size in seconds."""
+    start = "make_timestamp((floor(epoch(measured_at) / size) * size)::BIGINT * 1000000)"
+    copies = f"(SELECT *, unnest({list(sizes)}) AS size FROM valid)"
+    return metrics(source=copies, start=start, seconds="size")
+
+
 def parsed(*cells: str) -> str:
     """The three text cells of a reading as typed columns, null where a cell is malformed."""
     time = r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d"

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.jobs.loading import FILES_PER_BATCH
 from roadflow.plans.shared_sql import CHUNK_READINGS, FEED, HOURLY_FLOW, METRIC_COLUMNS, metrics
 from roadflow.sources import dataset
-from roadflow.sources.chunks import unpack_chunk_files
-from roadflow.sources.lines import stream_lines
+from roadflow.sources.chunks import arriving_chunks, unpack_chunk_files
 from roadflow.sources.workspace import scratch_folder
 from roadflow.streaming.alerts import BaselineAlerts, ReversalAlerts
 from roadflow.streaming.feed import replay
@@ -35,12 +33,12 @@ def stream_chunk_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly statistics kept while the chunks land in a folder, in two deliveries."""
     chunks = dataset.chunk_files(spark, data_dir)
     inbox = scratch_folder(spark, "inbox")
-    job = ChunkFolderStatistics(spark, scratch_folder(spark, "stream"))
+    job = ChunkFolderStatistics(spark, scratch_folder(spark, "stream"), inbox)
     (middle,) = chunks.select(F.percentile_approx("file_id", 0.5)).first()
     comes_first = F.col("file_id") <= F.lit(middle)
     for delivery in (chunks.where(comes_first), chunks.where(~comes_first)):
         unpack_chunk_files(delivery, inbox)
-        job.catch_up(stream_lines(spark, inbox, FILES_PER_BATCH))
+        job.catch_up(arriving_chunks(spark, inbox))
     return job.read().drop("window_end", "stddev_cars_per_hour")
 
 

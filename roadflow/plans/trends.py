@@ -24,12 +24,8 @@ def multi_resolution_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.multi_resolution_metrics(dataset.history(spark, data_dir))
 
 
-_ZOOM_START = "make_timestamp((floor(epoch(measured_at) / size) * size)::BIGINT * 1000000)"
-
 MULTI_RESOLUTION_METRICS_SQL = f"""
-    WITH {HISTORY},
-    sized AS (SELECT *, unnest([900, 3600, 86400, 604800]) AS size FROM valid),
-    {shared_sql.metrics(source="sized", start=_ZOOM_START, seconds="size")}
+    WITH {HISTORY}, {shared_sql.metrics_by_size(900, 3600, 86400, 604800)}
     SELECT window_seconds, {METRIC_COLUMNS} FROM metrics"""
 
 _SLIDING_COLUMNS = (
@@ -81,6 +77,32 @@ ROLLING_LOCAL_REGRESSION_SQL = f"""
     FROM frames GROUP BY sensor_id, t"""
 
 
+def loess_flow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's flow as a smooth curve with a point every 15 minutes, by weighted lines."""
+    return regression.loess_curve(dataset.history(spark, data_dir))
+
+
+LOESS_FLOW_CURVE_SQL = f"""
+    WITH {HISTORY},
+    weighted AS (
+        SELECT *, time_bucket(INTERVAL 15 MINUTE, measured_at) + to_minutes(shift) AS curve_time,
+               floor(epoch(measured_at)) - epoch(curve_time) AS x, (1 - abs(x / 3600) ^ 3) ^ 3 AS w
+        FROM (SELECT *, unnest(range(-60, 61, 15)) AS shift FROM valid WHERE value >= 1)
+        WHERE abs(x) < 3600),
+    centred AS (
+        SELECT *, sum(w * x) OVER point / sum(w) OVER point AS mean_x,
+               sum(w * value) OVER point / sum(w) OVER point AS mean_y
+        FROM weighted WINDOW point AS (PARTITION BY sensor_id, curve_time))
+    SELECT sensor_id, curve_time, records_count, mean_y - slope * mean_x AS smoothed_flow,
+           slope AS slope_per_second
+    FROM (
+        SELECT sensor_id, curve_time, mean_x, mean_y, count(*) AS records_count,
+               if(min(x) < max(x),
+                  sum(w * (x - mean_x) * (value - mean_y)) / sum(w * (x - mean_x) ^ 2), 0) AS slope
+        FROM centred GROUP BY ALL
+        HAVING max(x) FILTER (x <= 0) >= -1800 AND min(x) FILTER (x >= 0) <= 1800)"""
+
+
 def trend_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hourly slope with its standard error and a label that allows for it."""
     return trends.slope_significance(dataset.history(spark, data_dir))
@@ -131,23 +153,6 @@ TREND_TRANSITIONS_SQL = f"""
         FROM {_HOUR_PAIRS} GROUP BY ALL)"""
 
 
-def trend_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's labels under six candidate thresholds, to help choose one."""
-    return trends.threshold_sweep(hourly_metrics(spark, data_dir))
-
-
-TREND_THRESHOLD_SWEEP_SQL = f"""
-    WITH {HISTORY_METRICS}
-    SELECT sensor_id, threshold, count(*) FILTER (slope > threshold::DOUBLE) AS growing_windows,
-           count(*) FILTER (slope < -threshold::DOUBLE) AS falling_windows,
-           count(*) FILTER (abs(slope) <= threshold::DOUBLE) AS stable_windows
-    FROM (
-        SELECT sensor_id, round(slope_per_second, 13) AS slope,
-               unnest(['0.001', '0.005', '0.01', '0.02', '0.05', '0.1']) AS threshold
-        FROM metrics)
-    GROUP BY ALL"""
-
-
 def steepest_windows_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten fastest build-ups and ten fastest declines."""
     return trends.steepest_windows(dataset.history(spark, data_dir))

@@ -9,6 +9,7 @@ from roadflow.functions.validity import LIVE_MINIMUM
 from roadflow.jobs import history, incremental, reruns
 from roadflow.jobs.metrics import ResultTables
 from roadflow.operators.metrics import join_result_tables, window_metrics
+from roadflow.operators.quality import result_discrepancies
 from roadflow.plans.shared_sql import HISTORY, HISTORY_METRICS, IS_VALID, metrics, utc
 from roadflow.schemas import QUARANTINE, READING_COLUMNS, READINGS, WINDOW_KEY
 from roadflow.sources import dataset
@@ -143,13 +144,34 @@ BACKFILL_MONTH_SQL = f"""
     FROM metrics"""
 
 
+def _history_and_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    arrived = dataset.feed(spark, data_dir).select(*READING_COLUMNS)
+    return dataset.history(spark, data_dir).union(arrived)
+
+
+def outdated_result_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensor-days whose published hours no longer match the readings once the feed is in."""
+    results = ResultTables.in_folder(spark, scratch_folder(spark, "results"))
+    results.publish(window_metrics(dataset.history(spark, data_dir)))
+    return result_discrepancies(_history_and_feed(spark, data_dir), results.aggregates.read())
+
+
+OUTDATED_RESULT_DAYS_SQL = f"""
+    WITH {HISTORY_METRICS}, {_COMBINED}
+    SELECT sensor_id, window_start::DATE AS utc_date,
+           count(*) - count(metrics.records_count) AS missing_windows,
+           0::BIGINT AS surplus_windows, 0::BIGINT AS repeated_windows,
+           count(metrics.records_count) AS stale_windows
+    FROM combined LEFT JOIN metrics USING (sensor_id, window_start)
+    WHERE metrics.records_count IS DISTINCT FROM combined.records_count GROUP BY ALL"""
+
+
 def results_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a second run that includes the feed changes; afterwards only its rows are kept."""
     readings = dataset.history(spark, data_dir)
-    with_feed = readings.union(dataset.feed(spark, data_dir).select(*READING_COLUMNS))
     results = ResultTables.in_folder(spark, scratch_folder(spark, "reruns"))
     old_run = results.publish(window_metrics(readings))
-    new_run = results.publish(window_metrics(with_feed))
+    new_run = results.publish(window_metrics(_history_and_feed(spark, data_dir)))
     changes = materialize(reruns.compare_runs(results.regression.read(), old_run, new_run))
     for table in results.tables:
         reruns.keep_latest_rows(table)

@@ -6,12 +6,12 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str = "roadflow") -> SparkSession:
+def build_session(app_name: str = "roadflow", web_ui: bool = False) -> SparkSession:
     """A session for the command line. Master, memory and partitions come from spark-submit.
 
     Results never depend on the session's time zone; UTC only makes printed times match them.
     """
-    builder = SparkSession.builder.appName(app_name)
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", web_ui)
     return builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
 
 

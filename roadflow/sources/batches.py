@@ -58,6 +58,10 @@ class BatchTable:
     def next_number(self) -> int:
         return max((batch.number + 1 for batch in self.batches()), default=0)
 
+    def labels(self) -> list[str]:
+        """The labels of the finished batches: a record of what the table already contains."""
+        return [batch.label for batch in self.batches() if batch.label]
+
     def write(self, rows: DataFrame, number: int, label: str | None = None) -> None:
         """Store ``rows`` as batch ``number``, unless that batch is already finished."""
         name = f"batch-{number:010d}" + (f"-{label}" if label else "")
@@ -106,8 +110,7 @@ class KeyedTable:
         return self.versions.next_number()
 
     def labels(self) -> list[str]:
-        """The labels of the applied batches: a record of what the table already contains."""
-        return [batch.label for batch in self.versions.batches() if batch.label]
+        return self.versions.labels()
 
     def upsert(
         self,
@@ -144,7 +147,8 @@ class KeyedTable:
         rows = self.versions.scan(parts)
         if parts and self.spec.time_column in wanted.columns:
             rows = rows.where(on_days_of(wanted, self.spec.time_column))
-        return self._present(self._newest(rows.join(wanted, wanted.columns, "left_semi")))
+        matches = rows.join(wanted, wanted.columns, "left_semi")
+        return self._present(self._newest(matches) if parts[1:] else matches)
 
     def changes(self, number: int) -> DataFrame:
         """The rows that one batch inserted or replaced."""

@@ -1,26 +1,54 @@
-"""Folders of CSV chunks from many senders, in which each file is read by its own header."""
+"""Folders of CSV chunks from many senders, in which each file is read by its own header.
+
+A file's first non-empty line is its header. The file is refused unless that names the three
+reading columns, in any order.
+"""
 
 import re
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import pyarrow.fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.expressions import evaluated_once, named
-from roadflow.functions.parsing import parse_sensor_id, parse_time, parse_value, split_cells
+from roadflow.functions.parsing import (
+    parse_sensor_id,
+    parse_time,
+    parse_value,
+    split_cells,
+    split_lines,
+)
 from roadflow.schemas import READING_COLUMNS, TableSpec
 from roadflow.sources import files
-from roadflow.sources.lines import with_position
+from roadflow.sources.lines import read_lines, with_position
+from roadflow.sources.table import literal_rows
 from roadflow.sources.workspace import materialize
 
+FILES_PER_BATCH = 10_000
+
+# Twice the size of a chunk of 500,000 readings.
+MAX_WHOLE_BYTES = 32 * 2**20
+
 REJECTED_LINES = TableSpec(
     "quarantined_lines",
     {"file_name": "string", "line": "string", "reason": "string"},
     ("file_name",),
 )
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
+# What a file's lines need to know about the cells of its ``header``.
+_LAYOUT = {
+    "width": "array_size(header)",
+    **{f"{name}_index": f"int(array_position(header, '{name}')) - 1" for name in READING_COLUMNS},
+}
+_HAS_ALL_COLUMNS = " AND ".join(f"{name}_index >= 0" for name in READING_COLUMNS)
+
+_FILE_FAULT = f"""CASE WHEN is_empty THEN 'empty_file'
+                       WHEN ({_HAS_ALL_COLUMNS}) IS NOT TRUE THEN 'missing_columns' END"""
 _LINE_FAULT = """CASE WHEN cell_count IS NULL THEN 'unclosed_quote'
                       WHEN cell_count != width THEN 'wrong_cell_count'
                       WHEN sensor_id IS NULL THEN 'bad_sensor'
@@ -28,58 +56,58 @@ _LINE_FAULT = """CASE WHEN cell_count IS NULL THEN 'unclosed_quote'
                       WHEN value IS NULL THEN 'bad_value' END"""
 
 
-@dataclass(frozen=True)
-class ParsedChunks:
-    """The verdicts on some files and on the data lines of those that were accepted.
+class ChunkFolder:
+    """The files that a folder holds now. Their names are URL-encoded, as Spark reports them.
 
-    Both frames have a ``file_name`` and a ``reason``, which is null where nothing is wrong.
+    A file of up to ``max_whole_bytes`` is read once, by one task. A larger or compressed one is
+    read line by line, by as many tasks as it can be split for, after a pass that finds its header.
     """
 
-    files: DataFrame
-    lines: DataFrame
-
-    def readings(self) -> DataFrame:
-        return self.lines.where("reason IS NULL").select("file_name", *READING_COLUMNS)
-
-    def rejects(self) -> DataFrame:
-        """One row per bad line, and one without a line per refused file."""
-        lines = self.lines.select(*REJECTED_LINES.columns)
-        return lines.unionByName(self.files, allowMissingColumns=True).where("reason IS NOT NULL")
-
-
-def parse_chunks(lines: DataFrame, allow_negative: bool = True) -> ParsedChunks:
-    """Parse the lines of CSV files, whose first non-empty line is the header.
-
-    A file is refused unless its header names the three reading columns, in any order. Headers
-    are found in a pass of their own and joined to the lines, so no task needs a whole file.
-    """
-    lines = with_position(lines).select("file_name", "position", "line")
-    layouts = materialize(_layouts(lines))
-    fault = _LINE_FAULT
-    if not allow_negative:
-        fault = f"coalesce({fault}, if(value < 0, 'negative', NULL))"
-    parsed = (
-        lines.where("line != ''")
-        .join(layouts.where("reason IS NULL").drop("reason"), "file_name")
-        .where("position != header_position")
-        .withColumn("cells", split_cells(F.col("line")))
-        .select(
-            "file_name",
-            "line",
-            "width",
-            evaluated_once(
-                cell_count="array_size(cells)",
-                sensor_id=parse_sensor_id(F.expr("get(cells, sensor_id_index)")),
-                measured_at=parse_time(F.expr("get(cells, measured_at_index)")),
-                value=parse_value(F.expr("get(cells, value_index)")),
-            ),
-        )
-        .withColumn("reason", F.expr(fault))
-        .select(
-            "file_name", *READING_COLUMNS, "reason", *named(line="if(reason IS NULL, NULL, line)")
+    def __init__(self, spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_BYTES):
+        self.spark = spark
+        self.folder = folder
+        self.max_whole_bytes = max_whole_bytes
+        self._files = spark.read.load(folder, "binaryFile").select(
+            *named(
+                file_name="_metadata.file_name",
+                file_size="_metadata.file_size",
+                content="string(content)",
+            )
         )
-    )
-    return ParsedChunks(layouts.select("file_name", "reason"), parsed)
+
+    def listing(self) -> DataFrame:
+        """The ``file_name`` and ``uri`` of every file, even one without a single byte."""
+        listed = ((uri.rpartition("/")[2], uri) for uri in files.input_files(self._files))
+        return literal_rows(self.spark, listed, "file_name string, uri string")
+
+    def contents(self, file_names: Sequence[str] | None = None) -> DataFrame:
+        """``file_name`` and ``content`` of the named files, or of all, unless they have no byte."""
+        chosen = self._files if file_names is None else _only(self._files, file_names)
+        return chosen.drop("file_size")
+
+    def parse(self, file_names: Sequence[str], allow_negative: bool = True) -> DataFrame:
+        """A row for each data line of the named files, and one without a line per refused file.
+
+        Rows have a ``file_name`` and the typed reading columns. Those that must not be loaded
+        also have a ``reason`` and the text of their ``line``.
+        """
+        chosen = _only(self._files, file_names)
+        is_large = (chosen.file_size > self.max_whole_bytes) | chosen.file_name.rlike(_COMPRESSED)
+        lines = _lines_of_whole_files(chosen.where(~is_large))
+        large = chosen.where(is_large).select("file_name")
+        if large_names := [name for (name,) in large.collect()]:
+            in_splits = _only(read_lines(self.spark, self.folder), large_names)
+            lines = lines.unionByName(_lines_of_split_files(large, in_splits))
+        return _parsed(lines, allow_negative)
+
+
+def arriving_chunks(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A stream with the ``file_name`` of each file that appears in a folder."""
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": files.ANY_AGE}
+    arrivals = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options)
+    return arrivals.select("_metadata.file_name")
 
 
 def unpack_chunk_files(chunk_files: DataFrame, folder: str) -> None:
@@ -104,31 +132,63 @@ def unpack_chunk_files(chunk_files: DataFrame, folder: str) -> None:
     chunk_files.select("file_id", "content").foreachPartition(write_files)
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file: where its header is, how wide it is and where it has each reading column.
+def _only(rows: DataFrame, file_names: Sequence[str]) -> DataFrame:
+    """The rows of the named files. Spark applies this to its listing and opens no other file."""
+    # URL-encoding leaves the apostrophe as the only character that is special in an SQL literal.
+    literals = ", ".join("'" + name.replace("'", "\\'") + "'" for name in file_names)
+    return rows.where(f"file_name IN ({literals})" if literals else "false")
 
-    Only lines that could be a usable header are split, and only numbers are aggregated, so this
-    pass is a plain hash aggregation without a sort.
-    """
-    indexes = {
-        f"{name}_index": f"int(array_position(cells, '{name}')) - 1" for name in READING_COLUMNS
-    }
-    layout = {"width": "array_size(cells)", **indexes}
-    has_all_columns = " AND ".join(f"{index} >= 0" for index in indexes)
-    reason = f"""CASE WHEN header_position IS NULL THEN 'empty_file'
-                      WHEN ({has_all_columns}) IS NOT TRUE THEN 'missing_columns' END"""
+
+def _lines_of_whole_files(contents: DataFrame) -> DataFrame:
+    """Each data ``line`` with its file's layout; a file without any gets one null line."""
+    data_lines = "if(file_fault IS NULL, slice(lines, 2, size(lines)), NULL)"
     return (
-        lines.select(
-            "file_name",
-            *named(
-                position="if(line != '', position, NULL)",
-                cells=F.when(F.col("line").contains("measured_at"), split_cells(F.col("line"))),
-            ),
-        )
+        contents.select("file_name", evaluated_once(lines=split_lines("content")))
+        .withColumn("header", split_cells(F.get("lines", 0)))
+        .select("*", *named(**_LAYOUT, is_empty="size(lines) = 0"))
+        .withColumn("file_fault", F.expr(_FILE_FAULT))
+        .selectExpr("file_name", *_LAYOUT, "file_fault", f"explode_outer({data_lines}) AS line")
+    )
+
+
+def _lines_of_split_files(file_names: DataFrame, lines: DataFrame) -> DataFrame:
+    """Like :func:`_lines_of_whole_files`, but layouts are found first and joined to the lines.
+
+    Only lines that could be a usable header are split for that, and only numbers are aggregated,
+    so the first pass is a plain hash aggregation without a sort.
+    """
+    lines = with_position(lines).select("file_name", "position", "line")
+    header = F.when(F.col("line").contains("measured_at"), split_cells(F.col("line")))
+    of_first_line = {name: f"min_by({formula}, position)" for name, formula in _LAYOUT.items()}
+    layouts = materialize(
+        lines.select("file_name", *named(position="if(line != '', position, NULL)", header=header))
+        .unionByName(file_names, allowMissingColumns=True)
         .groupBy("file_name")
-        .agg(
-            *named(header_position="min(position)"),
-            *named(**{name: f"min_by({value}, position)" for name, value in layout.items()}),
-        )
-        .withColumn("reason", F.expr(reason))
+        .agg(*named(header_at="min(position)", is_empty="count(position) = 0", **of_first_line))
+        .withColumn("file_fault", F.expr(_FILE_FAULT))
+    )
+    return (
+        lines.join(layouts.where("file_fault IS NULL"), "file_name")
+        .where("line != '' AND position != header_at")
+        .unionByName(layouts, allowMissingColumns=True)
+        .select("file_name", *_LAYOUT, "file_fault", "line")
+    )
+
+
+def _parsed(lines: DataFrame, allow_negative: bool) -> DataFrame:
+    faults = ["file_fault", _LINE_FAULT]
+    if not allow_negative:
+        faults.append("if(value < 0, 'negative', NULL)")
+    typed = evaluated_once(
+        cell_count="array_size(cells)",
+        sensor_id=parse_sensor_id(F.expr("get(cells, sensor_id_index)")),
+        measured_at=parse_time(F.expr("get(cells, measured_at_index)")),
+        value=parse_value(F.expr("get(cells, value_index)")),
+    )
+    return (
+        lines.where("line IS NOT NULL OR file_fault IS NOT NULL")
+        .withColumn("cells", split_cells(F.col("line")))
+        .select("file_name", "file_fault", "line", "width", typed)
+        .withColumn("reason", F.expr(f"coalesce({', '.join(faults)})"))
+        .selectExpr("file_name", *READING_COLUMNS, "reason", "nvl2(reason, line, NULL) AS line")
     )

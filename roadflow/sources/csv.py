@@ -1,12 +1,13 @@
 """Headered CSV files, read by column name and written without altering a cell."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.clock import utc_text
+from roadflow.functions.expressions import named
 from roadflow.operators.cleaning import require_columns
 from roadflow.sources import files
 from roadflow.sources.lines import read_lines, with_position
@@ -42,6 +43,19 @@ def read_chunks(spark: SparkSession, folder: str, multiline: bool = False) -> Da
     return _scan(spark, folder, multiline).selectExpr("_metadata.file_name AS chunk_file", "*")
 
 
+def read_typed_chunks(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> DataFrame:
+    """Get back the typed rows that :func:`write_csv` wrote, given each column's name and type.
+
+    Such text is known to be well formed, so plain casts do instead of the strict parsers.
+    """
+    cells = _scan(spark, folder, False, schema=", ".join(f"{name} string" for name in columns))
+    casts = {
+        name: f"timestamp({name} || 'Z')" if kind == "timestamp" else f"cast({name} AS {kind})"
+        for name, kind in columns.items()
+    }
+    return cells.select(*named(**casts))
+
+
 def write_csv(rows: DataFrame, folder: str, rows_per_file: int = CHUNK_ROWS) -> None:
     """Replace earlier output in ``folder`` with files that each have a header. No shuffle."""
     if rows_per_file < 1:
@@ -62,10 +76,12 @@ def write_csv(rows: DataFrame, folder: str, rows_per_file: int = CHUNK_ROWS) ->
     )
 
 
-def _scan(spark: SparkSession, paths: str | list[str], multiline: bool) -> DataFrame:
+def _scan(
+    spark: SparkSession, paths: str | list[str], multiline: bool, schema: str | None = None
+) -> DataFrame:
     with files.tuned_for_many_files(spark):
         return spark.read.csv(
-            paths, header=True, escape='"', enforceSchema=False, multiLine=multiline
+            paths, schema, header=True, escape='"', enforceSchema=False, multiLine=multiline
         )
 
 

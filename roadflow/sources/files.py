@@ -82,7 +82,7 @@ def tuned_for_many_files(spark: SparkSession) -> Iterator[None]:
     listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     with (
         session_setting(spark, listing_tasks, str(spark.sparkContext.defaultParallelism)),
-        session_setting(spark, "spark.sql.files.openCostInBytes", "32k"),
+        session_setting(spark, "spark.sql.files.openCostInBytes", "8k"),
     ):
         yield
 

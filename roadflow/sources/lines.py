@@ -1,37 +1,21 @@
 """Text files as lines that remember where they came from. A large file is read by many tasks."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.functions.expressions import named
 from roadflow.functions.parsing import without_carriage_return
-from roadflow.sources import files
-from roadflow.sources.table import literal_rows
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines ending in LF or CRLF, without a leading byte-order mark."""
-    return _with_origin(spark.read.text(path, lineSep="\n"))
-
-
-def files_of(lines: DataFrame) -> DataFrame:
-    """``file_name`` and ``uri`` of the files that Spark has listed for ``lines``, empty ones too."""
-    listing = ((uri.rpartition("/")[2], uri) for uri in files.input_files(lines))
-    return literal_rows(lines.sparkSession, listing, "file_name string, uri string")
-
-
-def only_from(lines: DataFrame, file_names: Iterable[str]) -> DataFrame:
-    """The lines of the named files. Spark applies this to its listing and opens no other file."""
-    # Names are URL-encoded, which leaves the apostrophe as their only special character in SQL.
-    literals = ("'" + name.replace("'", "\\'") + "'" for name in file_names)
-    return lines.where(f"file_name IN ({', '.join(literals)})")
-
-
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Like :func:`read_lines`, for the files that appear in a folder."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.option("maxFileAge", files.ANY_AGE).text(folder, lineSep="\n"))
+    return spark.read.text(path, lineSep="\n").select(
+        *named(
+            file_path="_metadata.file_path",
+            file_name="_metadata.file_name",
+            split_start="_metadata.file_block_start",
+            line=without_carriage_return("value"),
+        )
+    )
 
 
 def with_position(lines: DataFrame) -> DataFrame:
@@ -43,14 +27,3 @@ def with_position(lines: DataFrame) -> DataFrame:
     line_in_task = "monotonically_increasing_id() & (shiftleft(1L, 33) - 1)"
     position = f"shiftleft(split_start div 1024, 33) + ({line_in_task})"
     return lines.select("*", *named(position=position))
-
-
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.select(
-        *named(
-            file_path="_metadata.file_path",
-            file_name="_metadata.file_name",
-            split_start="_metadata.file_block_start",
-            line=without_carriage_return("value"),
-        )
-    )

@@ -6,7 +6,7 @@ from roadflow.jobs.incremental import HourlyResults
 from roadflow.operators.cleaning import invalid_readings, valid_readings
 from roadflow.schemas import AGGREGATES, QUARANTINE, READING_COLUMNS, READINGS
 from roadflow.sources.batches import BatchTable, on_days_of
-from roadflow.sources.chunks import REJECTED_LINES, parse_chunks
+from roadflow.sources.chunks import REJECTED_LINES, ChunkFolder
 from roadflow.sources.workspace import cached
 from roadflow.streaming.job import StreamJob
 
@@ -39,21 +39,25 @@ class IngestReadings(StreamJob):
 
 
 class ChunkFolderStatistics(StreamJob):
-    """Keep hourly flow statistics current from the lines of :func:`sources.lines.stream_lines`.
+    """Keep hourly flow statistics current as CSV chunks land in ``inbox``.
 
-    Refused files and bad lines, negative values among them, go to a quarantine.
+    Its stream is :func:`roadflow.sources.chunks.arriving_chunks` of that folder. Refused files and
+    bad lines, negative values among them, go to a quarantine.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, inbox: str):
         super().__init__(spark, folder)
+        self.inbox = inbox
         self.hours = HourlyResults(spark, folder)
         self.quarantine = BatchTable(spark, folder, REJECTED_LINES)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        chunks = parse_chunks(batch, allow_negative=False)
-        with cached(chunks.lines):
-            self.quarantine.write(chunks.rejects().hint("rebalance"), number)
-            self.hours.add(chunks.readings(), number)
+        # The stream's limit of files per batch bounds this list.
+        names = [name for (name,) in batch.collect()]
+        chunks = ChunkFolder(self.spark, self.inbox)
+        with cached(chunks.parse(names, allow_negative=False)) as lines:
+            self.quarantine.write(lines.where("reason IS NOT NULL").hint("rebalance"), number)
+            self.hours.add(lines.where("reason IS NULL"), number)
 
     def read(self) -> DataFrame:
         return self.hours.read().select([c for c in AGGREGATES.columns if c != "calculated_at"])

@@ -1,6 +1,7 @@
 """Loading CSV chunks. The damaged files below are made up for the tests."""
 
 import csv
+import gzip
 import io
 
 import pytest
@@ -12,9 +13,9 @@ from roadflow.functions.parsing import split_cells
 from roadflow.jobs.loading import ChunkLoader
 from roadflow.session import session_setting
 from roadflow.sources.batches import BatchTable
-from roadflow.sources.chunks import parse_chunks
-from roadflow.sources.lines import only_from, read_lines, with_position
+from roadflow.sources.chunks import ChunkFolder
 from roadflow.sources.table import literal_rows
+from tests.awkward import AWKWARD_ROWS
 from tests.helpers import T0, Stop, assert_rows, rows_of, stop_at
 
 HEADER = "sensor_id,measured_at,value"
@@ -82,18 +83,27 @@ def test_an_interrupted_load_is_not_finished_without_its_files(spark, inbox, tmp
         loader.load(str(tmp_path / "elsewhere"))
 
 
-def test_only_the_named_files_are_opened(spark, inbox):
-    (inbox / "new.csv").write_text(HEADER)
+def test_compressed_files_are_read_and_only_the_named_ones_opened(spark, inbox):
+    (inbox / "new.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n1,{TIME},5\n".encode()))
     (inbox / "old.csv.gz").write_text("Opening this as gzip would fail.")
-    lines = only_from(read_lines(spark, str(inbox)), ["new.csv"])
-    assert rows_of(with_position(lines).select("line")) == [(HEADER,)]
+    parsed = ChunkFolder(spark, str(inbox)).parse(["new.csv.gz"])
+    assert rows_of(parsed) == [("new.csv.gz", 1, T0, 5.0, None, None)]
+
+
+def test_a_file_gives_the_same_rows_whether_read_whole_or_in_splits(spark, inbox):
+    for file_id, content in AWKWARD_ROWS["chunk_files"]:
+        (inbox / f"{file_id}.csv").write_bytes((content or "").encode())
+    names = [path.name for path in inbox.iterdir()]
+    whole = rows_of(ChunkFolder(spark, str(inbox)).parse(names))
+    assert {None, "empty_file", "missing_columns", "unclosed_quote"} < {row[4] for row in whole}
+    assert_rows(ChunkFolder(spark, str(inbox), max_whole_bytes=0).parse(names), whole)
 
 
 def test_a_large_file_is_parsed_by_many_tasks(spark, inbox):
     lines = ["value,sensor_id,measured_at", *(f"{value},7,{TIME}" for value in range(2000))]
     (inbox / "large.csv").write_text("\n" * 9000 + "\n".join(lines))
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
-        readings = parse_chunks(read_lines(spark, str(inbox))).readings()
+        readings = ChunkFolder(spark, str(inbox), max_whole_bytes=4096).parse(["large.csv"])
         loaded = rows_of(readings.select("value", F.spark_partition_id()))
     assert sorted(value for value, _ in loaded) == list(range(2000))
     assert len({task for _, task in loaded}) > 10

@@ -67,6 +67,29 @@ def test_the_flow_forecast_beats_no_change_and_never_sees_the_future(spark, arch
     assert_rows(altered.where(known).drop("actual_flow"), honest.where(known).drop("actual_flow"))
 
 
+def test_the_flow_forecast_beats_no_change_on_the_sample(spark, data_root):
+    cases = materialize(models.next_hour_flow_forecast(spark, str(data_root / "sf0.01")))
+    assert cases.count() >= 1000
+    error = mean_of(cases, "abs(predicted_flow - actual_flow)")
+    assert error <= 0.8 * mean_of(cases, "abs(previous_flow - actual_flow)")
+
+
+def test_the_outlook_for_an_unseen_hour_is_what_the_backtest_predicts_for_it(spark, archive_of):
+    values = simulate()
+    values[0, during(27, 15, 16)] = 0
+    values[1, during(27, 15, 16)] = np.nan
+    training = as_rows(values, THREE_WEEKS_OF_TRAINING - 8 * 86400)
+    last_weeks = as_rows(values, int((models.ARCHIVE_END - hour(27 * 24 + 16)).total_seconds()))
+    data_dir = archive_of(training + last_weeks)
+
+    is_coming = F.col("window_start") == models.ARCHIVE_END
+    flows = models.next_hour_flow_forecast(spark, data_dir).where(is_coming)
+    trends = models.next_hour_trend_classifier(spark, data_dir).where(is_coming)
+    outlook = materialize(models.coming_hour_outlook(spark, data_dir))
+    assert_rows(outlook, trends.join(flows, KEY, "left").select(outlook.columns))
+    assert (outlook.count(), outlook.dropna().count()) == (5, 4)
+
+
 def test_without_training_cases_nothing_is_expected_to_change(spark, tmp_path):
     readings = readings_of(spark, [(1, 0, 5.0), (1, 100, 9.0), (1, 3600, 2.0), *INVALID_ROWS])
     path = str(tmp_path / "model")

@@ -32,6 +32,8 @@ def plan(spark, data_dir):
         ("outage_effect_on_trends", 1),
         ("chart_downsample", 1),
         ("month_overlay_comparison", 1),
+        ("loess_flow_curve", 1),
+        ("grace_period_sweep", 2),
         ("multi_resolution_metrics", 2),
         ("sliding_window_trends", 2),
         ("rolling_local_regression", 2),

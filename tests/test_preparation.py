@@ -131,6 +131,25 @@ def test_casting_is_lenient_and_takes_zoneless_times_as_utc(spark):
     assert_rows(cast_readings(zoneless), [(1, noon, 2.0)])
 
 
+@pytest.mark.parametrize(
+    ("time_format", "time", "prepared"),
+    [
+        ("iso", "2023-03-01 02:00:00.25+02", "2023-02-01 00:00:00.25"),
+        ("iso", "2023-03-12T02:30", "2023-02-12 02:30:00"),
+        ("dd.MM.yyyy HH:mm", " 12.03.2023 02:30", "2023-02-12 02:30:00"),
+        ("yyyyMMdd'T'HHmm'Z'", "20230301T0500Z", "2023-02-01 05:00:00"),
+        ("yyyy/MM/dd HH XXX", "2023/03/01 05 +03:00", "2023-02-01 02:00:00"),
+    ],
+)
+def test_other_forms_of_time_are_read_given_their_format(
+    spark, tmp_path, time_format, time, prepared
+):
+    export, output = tmp_path / "export.csv", tmp_path / "out"
+    export.write_text(f"{HEADER}\n7,{time},5\n7,junk,5\n7,,5\n")
+    prepare_export(spark, str(export), str(output), FEBRUARY, time_format=time_format)
+    assert data_lines(output) == [f"2,{prepared},5.0"]
+
+
 def test_the_whole_chain_is_audited_and_never_loads_twice(spark, export, tmp_path):
     warehouse = Warehouse(spark, "chain_test", str(tmp_path / "warehouse"))
     export_to_results(export, str(tmp_path / "chunks"), warehouse, FEBRUARY)

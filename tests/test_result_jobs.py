@@ -71,6 +71,17 @@ def test_a_backfill_can_empty_its_month_and_leaves_other_files_alone(spark, resu
     assert january and sorted(tmp_path.glob("results/*/utc_month=2024-01/*")) == january
 
 
+def test_every_kind_of_discrepancy_is_found(spark, results):
+    published = [(1, 0, 5.0), (2, 0, 5.0), (3, 0, 5.0), (4, 0, 5.0), *INVALID_ROWS]
+    run_metrics_job(readings_of(spark, published), results)
+    assert results.discrepancies(readings_of(spark, published)).isEmpty()
+
+    run_metrics_job(readings_of(spark, [(1, 0, 5.0), (1, 9, 5.0)]), results)
+    now = [(1, 0, 5.0), (1, 9, 5.0), (2, 0, 5.0), (2, 0, 5.0), (4, 0, 5.0), (5, 0, 5.0)]
+    found = results.discrepancies(readings_of(spark, now)).drop("table_name", "utc_date")
+    assert_rows(found, [(1, 0, 0, 1, 0), (2, 0, 0, 0, 1), (3, 0, 1, 0, 0), (5, 1, 0, 0, 0)] * 2)
+
+
 def test_a_restarted_refresh_applies_no_day_twice(spark, tmp_path):
     history = readings_of(spark, ROWS)
     feed = feed_of(spark, [(1, 30, 8.0, DAY), (1, 30, 8.0, 2 * DAY), (3, 0, 1.0, 3 * DAY)])

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from roadflow.operators.metrics import window_metrics
 from roadflow.sources.batches import BatchTable
-from roadflow.sources.lines import stream_lines
+from roadflow.sources.chunks import arriving_chunks
 from roadflow.streaming.alerts import BaselineAlerts, ReversalAlerts
 from roadflow.streaming.feed import read_feed
 from roadflow.streaming.ingest import ChunkFolderStatistics, IngestReadings
@@ -125,14 +125,14 @@ def test_a_baseline_alert_is_withdrawn_when_the_hour_turns_out_usual(spark, stor
 def test_a_watched_chunk_is_counted_once_across_a_failure(spark, store, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    job = ChunkFolderStatistics(spark, store)
+    job = ChunkFolderStatistics(spark, store, str(inbox))
     (inbox / "a.csv").write_text("sensor_id,measured_at,value\n1,2024-01-01 00:00:00,4\n")
     (inbox / "b.csv").write_text(
         "value,sensor_id,measured_at\n6,1,2024-01-01 00:00:01\n-6,1,2024-01-01 00:00:01\n"
     )
     with stop_at(BatchTable, "write", call=4, after=True), pytest.raises(StreamingQueryException):
-        job.catch_up(stream_lines(spark, str(inbox), files_per_batch=1))
-    job.catch_up(stream_lines(spark, str(inbox), files_per_batch=1))
+        job.catch_up(arriving_chunks(spark, str(inbox), files_per_batch=1))
+    job.catch_up(arriving_chunks(spark, str(inbox), files_per_batch=1))
     assert_rows(job.read().select("records_count", "avg_cars_per_hour"), [(2, 5.0)])
     assert_rows(job.quarantine.read().select("file_name", "reason"), [("b.csv", "negative")])
 
