@@ -1,7 +1,7 @@
 """Learning from technicians' verdicts which hours come from a faulty sensor."""
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.expressions import named
@@ -28,10 +28,9 @@ FAULT_MODEL = Learner(
 def hourly_symptoms(readings: DataFrame) -> DataFrame:
     """Signs of each kind of fault for every sensor-hour, from one aggregation.
 
-    Live values are taken as logarithms, so that busy and quiet roads look alike. ``tilt`` is
-    their slope per second, ``scatter`` their spread about that line, ``inner_scatter`` their
-    spread without the two extremes, and ``span`` their range. ``variety`` is near 1 when no value
-    repeats. ``flow`` is the plain mean of all valid values.
+    Live values are taken as logarithms, so that busy and quiet roads look alike. ``scatter`` is
+    their spread about the hour's line, ``inner_scatter`` their spread without the two extremes,
+    and ``span`` their range. ``variety`` is near 1 when no value repeats.
     """
     # Each value sets one of 64 bits, under three hashes so that a collision rarely passes for a
     # repeat. The count is compared with what distinct values would be expected to set.
@@ -43,18 +42,16 @@ def hourly_symptoms(readings: DataFrame) -> DataFrame:
         .groupBy(*WINDOW_KEY)
         .agg(
             *moment_aggregates("log_value", only="is_live"),
-            *named(total="count(*)", flow="avg(value)", variety=variety),
+            *named(total="count(*)", variety=variety),
         )
     )
     high, low, inner = "(max_y - mean_y)", "(min_y - mean_y)", "(records_count - 2)"
     inner_squares = f"syy - pow({high}, 2) - pow({low}, 2) - pow({high} + {low}, 2) / {inner}"
     return with_line(hours).select(
         *WINDOW_KEY,
-        "flow",
         "variety",
         *named(
             outage_share="1 - records_count / total",
-            tilt="slope_per_second",
             scatter=f"if({inner} > 0, sqrt(sse / {inner}), 0)",
             inner_scatter=f"if({inner} > 1, sqrt(greatest({inner_squares}, 0) / ({inner} - 1)), 0)",
             span="max_y - min_y",
@@ -63,19 +60,6 @@ def hourly_symptoms(readings: DataFrame) -> DataFrame:
     )
 
 
-def evident_fault() -> Column:
-    """The fault that an hour's symptoms show without any training, or null for a sound hour.
-
-    Scatter alone does not make an hour noisy, since the onset of a jam scatters too; its readings
-    must also disagree once the two extremes are set aside.
-    """
-    return F.expr(
-        """CASE WHEN outage_share > 0.02 THEN 'outage'
-                WHEN records_count >= 3 AND variety < 0.55 THEN 'stuck'
-                WHEN scatter > 0.5 AND inner_scatter > 0.25 THEN 'noisy' END"""
-    )
-
-
 def train_fault_model(symptoms: DataFrame, reviews: DataFrame, model_path: str) -> None:
     """Learn from every review with a known verdict on a non-empty hour, conflicting ones too."""
     usable = reviews.where(F.col("verdict").isin(*VERDICTS)).select(*WINDOW_KEY, "verdict")

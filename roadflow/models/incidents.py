@@ -1,36 +1,60 @@
 """Drops in traffic, and whether the road or the sensor is to blame.
 
-An hour is *low* if its flow falls well short of what the sensor usually sees at that time on that
-kind of day, allowing for how busy the rest of the day is. The evening's ordinary decline, a
-holiday and a lasting change of level are all expected, so none of them is a drop. A low hour
-with the symptoms of a fault is put down to that fault. The other low hours are real incidents.
+A sensor's *expected* flow is what it usually sees at that time on that kind of day, allowing for
+how busy the rest of the day is. The evening's ordinary decline, a holiday and a lasting change of
+level are all expected, so none of them is a drop.
+
+Hourly means show where to look, and there the readings are followed minute by minute. A drop is a
+run of minutes well short of the expectation. Its cause is
+
+* ``outage`` if the sensor reports outage values;
+* ``stuck`` if it repeats one value;
+* ``noisy`` if the readings in and around the drop jump about;
+* ``incident`` if traffic steps down, stays down and steps up again.
+
+A run that merely fades in or out shows a flaw in the expectation, and is not reported.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import HOUR, hour_of_day, is_weekend, utc_date
+from roadflow.functions.clock import HOUR, MINUTE, hour_of_day, is_weekend, utc_date, window_number
 from roadflow.functions.expressions import named
-from roadflow.models.faults import evident_fault, hourly_symptoms
-from roadflow.operators.cleaning import live_readings
+from roadflow.functions.validity import LIVE_MINIMUM
+from roadflow.operators.cleaning import valid_readings
 from roadflow.operators.moments import assign_windows
-from roadflow.operators.runs import find_hourly_runs
+from roadflow.operators.runs import find_runs, first_value, last_value
+from roadflow.operators.series import hours_around
 from roadflow.schemas import WINDOW_KEY
 from roadflow.sources.workspace import materialize
 
+_LIVE_VALUE = f"if(value >= {LIVE_MINIMUM}D, value, NULL)"
+_BLOCK_MINUTES = 10_000
+_ALONG_MINUTES = "PARTITION BY sensor_id, block ORDER BY position"
+
+# No single reading, such as a spike, adds more than this to the unrest around it.
+_MAX_MISFIT = 0.5
+
 
 @dataclass(frozen=True)
 class DropRules:
-    """Ratios compare an hour's flow with its expected flow."""
+    """Ratios compare a flow with its expected flow."""
 
-    # A drop lasts while the ratio is under low_ratio, and counts if it ever gets under alarm_ratio.
+    # An hour under this ratio is examined, together with the hour on either side.
+    suspect_ratio: float = 0.85
+    # A drop lasts while minutes are under low_ratio, and counts if it is under alarm_ratio overall.
     low_ratio: float = 0.8
     alarm_ratio: float = 0.7
     major_ratio: float = 0.55
     severe_ratio: float = 0.4
-    # An hour is judged only with this many comparable hours, and sound hours on its own day.
+    min_minutes: int = 10
+    max_silent_minutes: int = 45
+    # Readings that stray from their level by more than this share, on average, are noisy.
+    max_unrest: float = 0.17
+    # An hour is judged only with this many comparable hours, and live hours on its own day.
     min_peers: int = 3
     min_day_hours: int = 8
 
@@ -39,95 +63,160 @@ DEFAULT_RULES = DropRules()
 
 
 def flow_drops(readings: DataFrame, rules: DropRules = DEFAULT_RULES) -> DataFrame:
-    """Each run of low hours with one ``cause``: incident, outage, stuck or noisy."""
-    return _drops(_low_hours(readings, rules), rules)
-
+    """Each drop from its first to its last low reading, with its ``cause``.
 
-def traffic_incidents(readings: DataFrame, rules: DropRules = DEFAULT_RULES) -> DataFrame:
-    """The drops that are real, from their first to their last low reading, with a severity.
-
-    ``lowest_ratio`` is the worst hour's share of its expected flow, which makes an incident minor,
-    major or severe. ``lost_vehicles`` sums the shortfall over all its hours.
+    ``flow_ratio`` is the share of the expected flow that remained, ``lost_vehicles`` the shortfall,
+    and ``hours_count`` the number of hourly windows that the drop touches.
     """
-    low_hours = materialize(_low_hours(readings, rules).where("cause = 'incident'"))
-    expected_then = f"expected_flow * exp(usual_tilt * (x - {HOUR // 2}))"
-    spans = (
-        assign_windows(live_readings(readings))
-        .join(low_hours, list(WINDOW_KEY))
-        .where(f"value < {rules.low_ratio} * {expected_then}")
-        .groupBy(low_hours.columns)
-        .agg(*named(started_at="min(measured_at)", ended_at="max(measured_at)"))
-    )
-    severity = f"""CASE WHEN lowest_ratio < {rules.severe_ratio} THEN 'severe'
-                        WHEN lowest_ratio < {rules.major_ratio} THEN 'major' ELSE 'minor' END"""
-    return _drops(spans, rules, started_at=F.min, ended_at=F.max).select(
+    minutes = _minutes(readings).join(_suspect_hours(readings, rules), list(WINDOW_KEY))
+    sums = dict.fromkeys(("low_minutes", "remaining", "expected", "unrest"), F.sum)
+    edges = {"fades_in": first_value, "fades_out": last_value}
+    runs = find_runs(
+        _with_state(minutes, rules),
         "sensor_id",
-        "started_at",
-        "ended_at",
-        "hours_count",
-        "lowest_ratio",
-        "lost_vehicles",
-        *named(severity=severity),
+        wanted="state != 'normal'",
+        min_length=2,
+        max_step=rules.max_silent_minutes,
+        carry={"started_at": F.min, "ended_at": F.max, **edges, **sums},
     )
-
-
-def _low_hours(readings: DataFrame, rules: DropRules) -> DataFrame:
-    """Medians over the sound hours give the expectation, so that drops do not pull it down."""
-    peers = "OVER (PARTITION BY sensor_id, hour_of_day, is_weekend)"
-    day = "OVER (PARTITION BY sensor_id, utc_date)"
+    cause = f"""CASE WHEN state != 'low' THEN state
+                     WHEN unrest / length > {rules.max_unrest} THEN 'noisy'
+                     WHEN NOT (fades_in OR fades_out) THEN 'incident' END"""
+    # Each minute with readings stands for the time up to the next one.
+    hours_long = "(last_position - first_position) * length / (length - 1) / 60"
     return (
-        hourly_symptoms(readings)
+        runs.where(f"last_position - first_position >= {rules.min_minutes}")
+        .where(f"remaining < {rules.alarm_ratio} * expected")
         .select(
-            *WINDOW_KEY,
-            "flow",
-            *named(
-                fault=evident_fault(),
-                sound_level=F.when(evident_fault().isNull(), F.ln("flow")),
-                sound_tilt=F.when(evident_fault().isNull(), F.col("tilt")),
-                hour_of_day=hour_of_day("window_start"),
-                is_weekend=is_weekend("window_start"),
-                utc_date=utc_date("window_start"),
-            ),
-        )
-        .select(
-            "*",
+            "sensor_id",
+            "started_at",
+            "ended_at",
             *named(
-                usual_level=f"median(sound_level) {peers}",
-                usual_tilt=f"median(sound_tilt) {peers}",
-                peer_count=f"count(sound_level) {peers}",
+                hours_count=window_number("ended_at") - window_number("started_at") + 1,
+                flow_ratio="remaining / expected",
+                lost_vehicles=f"(expected - remaining) / low_minutes * {hours_long}",
+                cause=cause,
             ),
         )
+        .where("cause IS NOT NULL")
+    )
+
+
+def traffic_incidents(readings: DataFrame, rules: DropRules = DEFAULT_RULES) -> DataFrame:
+    """The drops that are real, each ``minor``, ``major`` or ``severe`` by its ``flow_ratio``."""
+    severity = f"""CASE WHEN flow_ratio < {rules.severe_ratio} THEN 'severe'
+                        WHEN flow_ratio < {rules.major_ratio} THEN 'major' ELSE 'minor' END"""
+    incidents = flow_drops(readings, rules).where("cause = 'incident'").drop("cause")
+    return incidents.withColumn("severity", F.expr(severity))
+
+
+def _expected_hours(readings: DataFrame, rules: DropRules) -> DataFrame:
+    """Each hour's ``flow`` and the line that its logarithm is expected to follow.
+
+    Medians give the expectation, so that drops and faults do not pull it down.
+    """
+    peers = "OVER (PARTITION BY sensor_id, hour_of_day, is_weekend)"
+    day = "OVER (PARTITION BY sensor_id, utc_date)"
+    calendar = named(
+        hour_of_day=hour_of_day("window_start"),
+        is_weekend=is_weekend("window_start"),
+        utc_date=utc_date("window_start"),
+    )
+    usual = named(
+        usual_level=f"median(level) {peers}",
+        usual_tilt=f"coalesce(median(tilt) {peers}, 0)",
+        peer_count=f"count(level) {peers}",
+    )
+    on_this_day = named(
+        day_effect=f"median(level - usual_level) {day}", day_hours=f"count(level) {day}"
+    )
+    has_day_effect = f"day_hours >= {rules.min_day_hours}"
+    tilt = f"if(max(x) - min(x) >= {HOUR // 3}, regr_slope(log_value, x), NULL)"
+    return (
+        assign_windows(valid_readings(readings))
+        .withColumn("log_value", F.expr(f"ln({_LIVE_VALUE})"))
+        .groupBy(*WINDOW_KEY)
+        .agg(*named(flow="avg(value)", level="avg(log_value)", tilt=tilt))
+        .select("*", *calendar)
+        .select("*", *usual)
         .where(f"peer_count >= {rules.min_peers}")
-        .select(
-            "*",
-            *named(
-                expected_flow=f"exp(usual_level + median(sound_level - usual_level) {day})",
-                day_hours=f"count(sound_level) {day}",
-            ),
-        )
-        .where(f"day_hours >= {rules.min_day_hours} OR fault IS NOT NULL")
-        .select(
-            *WINDOW_KEY,
-            "flow",
-            "usual_tilt",
+        .select("*", *on_this_day)
+        .where(f"{has_day_effect} OR level IS NULL")
+        .withColumn("expected_level", F.expr(f"usual_level + if({has_day_effect}, day_effect, 0)"))
+        .select(*WINDOW_KEY, "flow", "expected_level", "usual_tilt")
+    )
+
+
+def _suspect_hours(readings: DataFrame, rules: DropRules) -> DataFrame:
+    hours = materialize(_expected_hours(readings, rules))
+    low = hours.where(f"flow < {rules.suspect_ratio} * exp(expected_level)")
+    return hours.drop("flow").join(hours_around(low, -1, 1), list(WINDOW_KEY), "left_semi")
+
+
+def _minutes(readings: DataFrame) -> DataFrame:
+    """Each minute with readings. Its ``flow`` is 0 if all of them are outage values."""
+    return (
+        assign_windows(valid_readings(readings))
+        .groupBy(*WINDOW_KEY, window_number("measured_at", MINUTE).alias("position"))
+        .agg(
             *named(
-                expected_flow="coalesce(expected_flow, exp(usual_level))",
-                cause="coalesce(fault, 'incident')",
-            ),
+                started_at="min(measured_at)",
+                ended_at="max(measured_at)",
+                flow=f"coalesce(avg({_LIVE_VALUE}), 0)",
+                sole_value="if(min(value) = max(value), min(value), NULL)",
+            )
         )
-        .where(f"flow < {rules.low_ratio} * expected_flow")
     )
 
 
-def _drops(low_hours: DataFrame, rules: DropRules, **carry) -> DataFrame:
-    shortfall = named(lowest_ratio="flow / expected_flow", lost_vehicles="expected_flow - flow")
-    carry |= {"lowest_ratio": F.min, "lost_vehicles": F.sum}
+def _with_state(minutes: DataFrame, rules: DropRules) -> DataFrame:
+    """Minutes as points for :func:`find_runs`: ``normal``, ``outage``, ``stuck`` or just ``low``.
+
+    A single odd minute, such as a spike or a zero, does not interrupt a drop. A minute's *misfit*
+    is how far it lies from its low neighbours, or else from the expectation.
+    """
+
+    def before(formula: str) -> str:
+        return f"lag({formula}) OVER ({_ALONG_MINUTES})"
+
+    def after(formula: str) -> str:
+        return f"lead({formula}) OVER ({_ALONG_MINUTES})"
+
+    def is_level_with(neighbour: Callable[[str], str]) -> str:
+        is_near = f"abs(position - {neighbour('position')}) <= {rules.max_silent_minutes}"
+        share = f"try_divide(flow, {neighbour('flow')})"
+        return f"({is_near} AND {share} >= {rules.low_ratio}D) IS TRUE"
+
+    from_mid_hour = f"(pmod(position, 60) - 29.5D) * {MINUTE}"
+    expected = f"exp(expected_level + usual_tilt * {from_mid_hour})"
+    is_low = f"flow < {rules.low_ratio}D * expected"
+    state = f"""CASE WHEN NOT is_low AND ({before("is_low")} AND {after("is_low")}) IS NOT TRUE
+                         THEN 'normal'
+                     WHEN flow = 0 AND 0 IN ({before("flow")}, {after("flow")}) THEN 'outage'
+                     WHEN sole_value IN ({before("sole_value")}, {after("sole_value")}) THEN 'stuck'
+                     ELSE 'low' END"""
+    depth = "if(is_low, excess, NULL)"
+    level = f"if(is_low, coalesce({before(depth)}, {after(depth)}, 0), 0)"
+    misfit = f"least(abs(excess - {level}), {_MAX_MISFIT}D)"
+    nearby = f"{_ALONG_MINUTES} ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING"
+    edges = {"fades_in": is_level_with(before), "fades_out": is_level_with(after)}
     return (
-        find_hourly_runs(low_hours.select("*", *shortfall), "cause", carry)
-        .where(f"lowest_ratio < {rules.alarm_ratio}")
+        minutes.select("*", *named(block=f"floor(position / {_BLOCK_MINUTES})", expected=expected))
+        .select("*", *named(is_low=is_low, excess="ln(try_divide(flow, expected))"))
+        .select("*", *named(state=state, misfit=misfit, **edges))
         .select(
             "sensor_id",
-            *named(drop_start="run_start", drop_end="run_end", cause="state", hours_count="length"),
-            *carry,
+            "block",
+            "position",
+            "state",
+            "started_at",
+            "ended_at",
+            *edges,
+            *named(
+                low_minutes="int(is_low)",
+                remaining="if(is_low, flow, 0)",
+                expected="if(is_low, expected, 0)",
+                unrest=f"avg(misfit) OVER ({nearby})",
+            ),
         )
     )

@@ -28,8 +28,8 @@ MOMENT_COLUMNS = {
     **dict.fromkeys(("mean_x", "mean_y", "sxx", "sxy", "syy", "min_y", "max_y"), "double"),
 }
 
-# An unexplained share of the variation below this is rounding: the points lie exactly on the line.
-_ROUNDING = 1e-14
+# The rounding error of ``syy``. If no more than this is unexplained, the points lie on the line.
+_ROUNDING = "1e-14 * syy + 1e-15 * abs(mean_y) * sqrt(records_count * syy)"
 
 
 def assign_windows(readings: DataFrame, window_seconds: int = HOUR) -> DataFrame:
@@ -175,6 +175,6 @@ def with_line(moments: DataFrame) -> DataFrame:
         *named(
             intercept="mean_y - slope_per_second * mean_x",
             r2_score="least(coalesce(try_divide(abs(slope_per_second * sxy), syy), 0D), 1D)",
-            sse=f"if({unexplained} > syy * {_ROUNDING}, {unexplained}, 0D)",
+            sse=f"if({unexplained} > {_ROUNDING}, {unexplained}, 0D)",
         ),
     )

@@ -7,7 +7,7 @@ beyond this point.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import utc_date, window_number, window_start
+from roadflow.functions.clock import HOUR, seconds_after, utc_date, window_number, window_start
 from roadflow.functions.expressions import named
 from roadflow.operators.cleaning import live_readings
 
@@ -37,6 +37,13 @@ def complete_days(hours: DataFrame, **aggregates: str | Column) -> DataFrame:
     )
 
 
+def hours_around(hours: DataFrame, first: int, last: int) -> DataFrame:
+    """The keys of the hours from ``first`` to ``last`` hours after each given one."""
+    offsets = hours.withColumn("offset", F.expr(f"explode(sequence({first}, {last}))"))
+    moved = seconds_after("window_start", f"offset * {HOUR}")
+    return offsets.select("sensor_id", moved.alias("window_start"))
+
+
 def in_blocks(hours: DataFrame, reach: int) -> DataFrame:
     """Cut hourly series into numbered ``block``s that also hold the ``reach`` hours before them.
 

@@ -35,7 +35,7 @@ WINDOW_SIZE_SWEEP_SQL = f"""
     totals AS (
         SELECT sensor_id, window_seconds, count(*) AS windows_count, sum(records_count) AS n,
                sum(if(floor(epoch(first_at)) < floor(epoch(last_at)), 2, 1)) AS parameters,
-               sum(round(1 - r2_score, 14) * stddev_cars_per_hour ^ 2 * (records_count - 1)) AS sse
+               sum(round(1 - r2_score, 12) * stddev_cars_per_hour ^ 2 * (records_count - 1)) AS sse
         FROM metrics GROUP BY ALL)
     SELECT sensor_id, window_seconds, windows_count, sqrt(sse / n) AS fit_rmse,
            if(n >= 2 * parameters, fit_rmse / (1 - parameters / n), NULL) AS expected_rmse,

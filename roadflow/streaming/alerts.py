@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import HOUR, hour_of_day, seconds_after
+from roadflow.functions.clock import hour_of_day
 from roadflow.functions.trend import TREND_THRESHOLD
 from roadflow.jobs.incremental import HourlyResults
 from roadflow.operators.seasonality import usual_flow_by_hour_of_day
-from roadflow.operators.series import hourly_flow
+from roadflow.operators.series import hourly_flow, hours_around
 from roadflow.operators.trends import REVERSAL_HOURS, trend_reversals
 from roadflow.schemas import WINDOW_KEY, WINDOW_KEY_COLUMNS, TableSpec
 from roadflow.sources.batches import BatchTable, KeyedTable
@@ -54,8 +54,8 @@ class ReversalAlerts(StreamJob):
         """Re-examine the changed hours and those that may look back on them."""
         self.hours.add(batch, number)
         changed = self.hours.changes(number)
-        affected = _hours_around(changed, 0, REVERSAL_HOURS).distinct()
-        context = self.hours.lookup(_hours_around(changed, -REVERSAL_HOURS, REVERSAL_HOURS))
+        affected = hours_around(changed, 0, REVERSAL_HOURS).distinct()
+        context = self.hours.lookup(hours_around(changed, -REVERSAL_HOURS, REVERSAL_HOURS))
         verdicts = affected.join(trend_reversals(context), list(WINDOW_KEY), "left")
         self.alerts.upsert(verdicts, number, withdraw=F.isnull("turn_kind"))
 
@@ -95,10 +95,3 @@ class BaselineAlerts(StreamJob):
 
     def read(self) -> DataFrame:
         return self.alerts.read()
-
-
-def _hours_around(windows: DataFrame, first: int, last: int) -> DataFrame:
-    """The keys of the hours from ``first`` to ``last`` hours after each window."""
-    offsets = windows.withColumn("offset", F.expr(f"explode(sequence({first}, {last}))"))
-    moved = seconds_after("window_start", f"offset * {HOUR}")
-    return offsets.select("sensor_id", moved.alias("window_start"))

@@ -1,10 +1,12 @@
 """Learned models, judged on held-out parts of a simulated network whose truth is known."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from roadflow.models import faults, next_hour
 from roadflow.models.day_shapes import CENTRES, cluster_days, day_shapes
+from roadflow.models.imputation import impute_outages
 from roadflow.operators.series import hourly_flow
 from roadflow.plans import models
 from roadflow.sources import dataset
@@ -215,3 +217,32 @@ def test_jams_are_incidents_and_faults_holidays_and_evenings_are_not(spark, arch
             (4, "noisy", 1),
         ],
     )
+
+
+def test_an_incident_is_measured_alike_wherever_it_falls_on_the_clock(spark, archive_of):
+    truth = simulate()
+    values = truth.copy()
+    # Across the turn of an hour, across midnight, and with a spike and a zero inside.
+    jams = {0: (9, 12.6, 13.3), 1: (10, 23.8, 25.1), 2: (11, 12, 15)}
+    for sensor, span in jams.items():
+        values[sensor, during(*span)] *= 0.35
+    values[2, during(11, 13, 13.1)], values[2, during(11, 14, 14.1)] = 9999, 0
+    # A lasting change of level in the middle of a day.
+    values[3, during(14, 17, 999)] *= 0.5
+
+    found = sorted(rows_of(models.traffic_incident_detection(spark, archive_of(as_rows(values)))))
+    assert [sensor for sensor, *_ in found] == list(jams)
+    for sensor, started_at, ended_at, _, flow_ratio, lost_vehicles, _ in found:
+        jammed = during(*jams[sensor])
+        assert [started_at, ended_at] == [at(int(second)) for second in SECONDS[jammed][[0, -1]]]
+        assert flow_ratio == pytest.approx(0.35, abs=0.04)
+        assert lost_vehicles == pytest.approx(0.65 * truth[sensor, jammed].sum() / 6, rel=0.1)
+
+
+def test_days_hidden_from_the_sample_are_reconstructed_within_their_bands(spark, data_root):
+    hours = materialize(hourly_flow(dataset.history(spark, str(data_root / "sf0.1"))))
+    is_shown = "pmod(hash(sensor_id, unix_seconds(window_start) div (60 * 3600)), 10) > 0"
+    judged = materialize(impute_outages(hours.where(is_shown)).join(hours, KEY))
+    assert judged.count() > 5000
+    assert mean_of(judged, "abs(imputed_flow - flow)") < 0.1 * mean_of(judged, "flow")
+    assert 0.85 < mean_of(judged, "flow BETWEEN lower_flow AND upper_flow") < 0.95
