@@ -63,6 +63,12 @@ def utc_date(time: str) -> Column:
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({time}) / {DAY})))")
 
 
+def on_days(time: str, first: int, end: int) -> str:
+    """SQL, which a scan can skip by, for the UTC days numbered ``first`` to before ``end``."""
+    start, stop = (f"timestamp_seconds({day * DAY})" for day in (first, end))
+    return f"({time} >= {start} AND {time} < {stop})"
+
+
 def utc_month(time: str) -> Column:
     """The month as ``YYYY-MM``, or ``undated`` for a null time."""
     return F.coalesce(F.date_format(utc_date(time), "yyyy-MM"), F.lit(UNDATED))

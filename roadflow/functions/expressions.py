@@ -1,4 +1,4 @@
-"""Shorthands for lists of named expressions."""
+"""Shorthands for building expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,3 +19,12 @@ def evaluated_once(**formulas: str | Column) -> Column:
     through a generator, so text is parsed once however many conditions follow.
     """
     return F.inline(F.array(F.struct(*named(**formulas))))
+
+
+def in_millionths(formula: str) -> Column:
+    """A number of at least 0 in whole millionths, so that rounding errors cannot decide a rank.
+
+    The result stays a double; ``floor`` would give all very large numbers the same bigint.
+    """
+    halves_up = f"(({formula}) * 1e6 + 0.5D)"
+    return F.expr(f"{halves_up} - {halves_up} % 1")

@@ -12,6 +12,7 @@ ANY_ISO_TIME = "iso"
 
 _DIGITS = r"\A[0-9]++\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_DATE = r"\A\s*(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]"
 _ZONE = r":[0-9.]+\s*[A-Z+-]"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -38,7 +39,9 @@ def parse_time(cell: str | Column, time_format: str | None = None) -> Column:
         return F.when(text.rlike(_TIME), _in_utc(text))
     if time_format == ANY_ISO_TIME:
         wall_clock = text.try_cast("timestamp_ntz").cast("string")
-        return F.when(text.rlike(_ZONE), text.try_cast("timestamp")).otherwise(_in_utc(wall_clock))
+        time = F.when(text.rlike(_ZONE), text.try_cast("timestamp")).otherwise(_in_utc(wall_clock))
+        # Spark would put a time without a date on the present day.
+        return F.when(text.rlike(_DATE), time)
     pattern_letters = re.sub("'[^']*'", "", time_format)
     if not re.search("[VzOXxZ]", pattern_letters):
         text, time_format = F.concat(text, F.lit(" Z")), f"{time_format} X"

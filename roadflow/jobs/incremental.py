@@ -1,12 +1,11 @@
 """Hourly results that absorb new and late readings without rereading the old ones."""
 
 from dataclasses import replace
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roadflow.functions.clock import utc_date
+from roadflow.functions.clock import on_days, utc_date
 from roadflow.functions.trend import TREND_THRESHOLD
 from roadflow.operators.metrics import describe_windows
 from roadflow.operators.moments import MOMENT_COLUMNS, merge_moments, window_moments
@@ -64,9 +63,8 @@ def refresh_from_feed(
     applied = set(results.labels())
     arrival_days = feed.select(utc_date("received_at")).distinct().collect()
     due = sorted(day for (day,) in arrival_days if day < before and day.isoformat() not in applied)
-    received_at = F.col("received_at")
     for day in due:
-        start = datetime.combine(day, time.min, UTC)
-        increment = feed.where((received_at >= start) & (received_at < start + timedelta(days=1)))
+        number = (day - date(1970, 1, 1)).days
+        increment = feed.where(on_days("received_at", number, number + 1))
         results.add(increment, results.next_number(), day.isoformat())
     return due

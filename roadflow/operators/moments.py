@@ -174,7 +174,7 @@ def with_line(moments: DataFrame) -> DataFrame:
         "*",
         *named(
             intercept="mean_y - slope_per_second * mean_x",
-            r2_score="least(coalesce(try_divide(abs(slope_per_second * sxy), syy), 0D), 1D)",
+            r2_score="if(syy > 0, least(nanvl(abs(slope_per_second * sxy) / syy, 0D), 1D), 0D)",
             sse=f"if({unexplained} > {_ROUNDING}, {unexplained}, 0D)",
         ),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.clock import HOUR, MINUTE, day_of_week, hour_of_day, utc_date, window_start
-from roadflow.functions.expressions import named
+from roadflow.functions.expressions import in_millionths, named
 from roadflow.operators.cleaning import live_readings
 from roadflow.operators.series import HOURS_PER_DAY, HOURS_PER_WEEK
 
@@ -53,7 +53,7 @@ def design_hours(hours: DataFrame, rank: int = 30) -> DataFrame:
     ranks first, and a year with too few hours has no row.
     """
     sensor_year = Window.partitionBy("sensor_id", "year")
-    busiest_first = sensor_year.orderBy(F.expr("floor(flow * 1e6 + 0.5)").desc(), "window_start")
+    busiest_first = sensor_year.orderBy(in_millionths("flow").desc(), "window_start")
     return (
         hours.withColumn("year", F.year(utc_date("window_start")))
         .select(
@@ -81,7 +81,7 @@ def peak_hour_factors(readings: DataFrame) -> DataFrame:
     this_hour = f"""OVER (PARTITION BY sensor_id, utc_date ORDER BY unix_seconds(peak_start)
                           RANGE BETWEEN CURRENT ROW AND {HOUR - _QUARTER} FOLLOWING)"""
     busiest_first = Window.partitionBy("sensor_id", "utc_date").orderBy(
-        F.expr("floor(peak_flow * 1e6 + 0.5)").desc(), "peak_start"
+        in_millionths("peak_flow").desc(), "peak_start"
     )
     return (
         live_readings(readings)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.clock import DAY, HOUR, hour_of_day, utc_date, window_start
-from roadflow.functions.expressions import named
+from roadflow.functions.expressions import in_millionths, named
 from roadflow.functions.trend import TREND_THRESHOLD, trend_label
 from roadflow.functions.validity import is_outage
 from roadflow.operators.cleaning import valid_readings
@@ -121,7 +121,7 @@ def steepest_windows(
     """
     span = "unix_micros(max(measured_at)) - unix_micros(min(measured_at))"
     steepest_first = Window.partitionBy("utc_date", "trend_label").orderBy(
-        F.expr("floor(abs(slope_per_second) * 1e6 + 0.5)").desc(), *WINDOW_KEY
+        in_millionths("abs(slope_per_second)").desc(), *WINDOW_KEY
     )
     return (
         with_line(window_moments(readings, span_seconds=f"({span}) / 1e6"))
@@ -155,7 +155,7 @@ def local_versus_global_fit(readings: DataFrame) -> DataFrame:
 
     def explained(*sums: str) -> str:
         """Finer lines never fit worse; taking the least keeps that true under rounding."""
-        return f"if(min_y < max_y, 1 - try_divide(least(syy, {', '.join(sums)}), syy), 0D)"
+        return f"if(min_y < max_y AND syy > 0, 1 - least(syy, {', '.join(sums)}) / syy, 0D)"
 
     return with_line(sensors).select(
         "sensor_id",

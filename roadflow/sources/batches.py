@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import DAY, window_number
+from roadflow.functions.clock import DAY, on_days, window_number
 from roadflow.schemas import TableSpec
 from roadflow.sources import files
 from roadflow.sources.parquet import write_parquet
@@ -189,10 +189,5 @@ def on_days_of(rows: DataFrame, time_column: str) -> Column:
     gaps = [(earlier + 1, later) for earlier, later in zip(days, days[1:]) if later > earlier + 1]
     longest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_TIME_RANGES - 1]
     edges = sorted([days[0], *(edge for gap in longest for edge in gap), days[-1] + 1])
-    return F.expr(
-        " OR ".join(
-            f"({time_column} >= timestamp_seconds({start * DAY})"
-            f" AND {time_column} < timestamp_seconds({end * DAY}))"
-            for start, end in zip(edges[::2], edges[1::2])
-        )
-    )
+    ranges = zip(edges[::2], edges[1::2])
+    return F.expr(" OR ".join(on_days(time_column, first, end) for first, end in ranges))

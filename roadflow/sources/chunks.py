@@ -6,9 +6,10 @@ reading columns, in any order.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-import pyarrow.fs
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,15 +122,18 @@ def unpack_chunk_files(chunk_files: DataFrame, folder: str) -> None:
     file_system.mkdirs(location)
     uri = re.sub(r"^s3[an]:", "s3:", location.toUri().toASCIIString())
 
-    def write_files(rows):
-        target, root = pyarrow.fs.FileSystem.from_uri(uri)
-        for file_id, content in rows:
-            hidden = f"{root}/.{uuid.uuid4().hex}"
-            with target.open_output_stream(hidden) as stream:
-                stream.write((content or "\n").encode())
-            target.move(hidden, f"{root}/chunk_{file_id}.csv")
-
-    chunk_files.select("file_id", "content").foreachPartition(write_files)
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        target, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            for file_id, content in zip(*batch.columns):
+                hidden = f"{root}/.{uuid.uuid4().hex}"
+                with target.open_output_stream(hidden) as stream:
+                    stream.write(content.as_buffer() or b"\n")
+                target.move(hidden, f"{root}/chunk_{file_id}.csv")
+            yield batch.select(["file_id"])
+
+    written = chunk_files.select("file_id", "content").mapInArrow(write_files, "file_id bigint")
+    written.write.save(format="noop", mode="append")
 
 
 def _only(rows: DataFrame, file_names: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = No
     return reader.parquet(folder)
 
 
-def replay(recorded: DataFrame, job: StreamJob, deliveries: int = 3) -> None:
+def replay(recorded: DataFrame, job: StreamJob, deliveries: int = 2) -> None:
     """Play a recorded feed to a new job in order of arrival, in parts of about equal size.
 
     The job is stopped after each part and resumed from its checkpoint for the next.

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import write_with_awkward_rows
 from tests.helpers import readings_of
 
 
@@ -33,6 +34,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(data_root, tmp_path_factory) -> str:
+    """A sample dataset with awkward rows added to every table."""
+    return str(write_with_awkward_rows(data_root / "sf0.01", tmp_path_factory.mktemp("awkward")))
+
+
 @pytest.fixture
 def archive_of(spark, tmp_path_factory):
     """Makes a dataset folder whose archive holds the given ``(sensor, second, value)`` rows."""

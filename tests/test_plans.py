@@ -7,18 +7,13 @@ import pytest
 
 from roadflow.operators.cleaning import NoSensorsError
 from roadflow.plans.catalogue import all_queries, sql_of
-from tests.awkward import write_with_awkward_rows, write_without_rows
+from tests.awkward import write_without_rows
 from tests.helpers import assert_rows, plan_of, rows_of, run_sql
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(data_root, tmp_path_factory):
-    return str(write_with_awkward_rows(data_root / "sf0.01", tmp_path_factory.mktemp("awkward")))
-
-
 @pytest.fixture(scope="module")
 def empty_dir(data_root, tmp_path_factory):
     return str(write_without_rows(data_root / "sf0.001", tmp_path_factory.mktemp("empty")))

@@ -121,10 +121,11 @@ def test_casting_is_lenient_and_takes_zoneless_times_as_utc(spark):
         (" 7 ", "2023-02-01T14:00:00+02:00", "NaN"),
         ("S-17", "2023-02-01", "4,5"),
         (None, "2023-02-30 00:00:00", ""),
+        (None, "12:00:00Z", None),
     ]
     text = literal_rows(spark, cells, "sensor_id string, measured_at string, value string")
     expected = [(4294967295, noon, 10.0), (7, noon, NAN), (None, noon.replace(hour=0), None)]
-    assert_rows(cast_readings(text), [*expected, (None, None, None)])
+    assert_rows(cast_readings(text), expected + [(None, None, None)] * 2)
     zoneless = spark.sql(
         "SELECT 1 AS sensor_id, TIMESTAMP_NTZ '2023-02-01 12:00' AS measured_at, 2 AS value"
     )

@@ -6,14 +6,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadflow.operators.metrics import window_metrics
+from roadflow.plans import streams
+from roadflow.sources import dataset
 from roadflow.sources.batches import BatchTable
 from roadflow.sources.chunks import arriving_chunks
 from roadflow.streaming.alerts import BaselineAlerts, ReversalAlerts
-from roadflow.streaming.feed import read_feed
+from roadflow.streaming.feed import read_feed, replay
 from roadflow.streaming.ingest import ChunkFolderStatistics, IngestReadings
 from roadflow.streaming.monitoring import HourlyQualityChecks, OutageSessions, StatusBoard
 from roadflow.streaming.windows import ClosedWindows, LiveWindowMetrics
-from tests.helpers import NAN, T0, assert_rows, at, feed_of, hour, readings_of, stop_at
+from tests.helpers import NAN, T0, assert_rows, at, feed_of, hour, readings_of, run_sql, stop_at
 
 YEAR = 365 * 86400
 
@@ -39,6 +41,30 @@ def deliver(spark, tmp_path):
     return run
 
 
+@pytest.mark.parametrize(
+    ("job_type", "statement"),
+    [
+        (IngestReadings, streams.STREAM_INGEST_READINGS_SQL),
+        (LiveWindowMetrics, streams.STREAM_WINDOW_METRICS_SQL),
+        (ClosedWindows, streams.STREAM_CLOSED_WINDOWS_SQL),
+        (HourlyQualityChecks, streams.STREAM_QUALITY_CHECKS_SQL),
+        (OutageSessions, streams.STREAM_OUTAGE_SESSIONS_SQL),
+        (StatusBoard, streams.STREAM_LATEST_READING_SQL),
+        (ReversalAlerts, streams.STREAM_TREND_REVERSALS_SQL),
+        (BaselineAlerts, streams.STREAM_BASELINE_ALERTS_SQL),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_more_batches_and_restarts_change_no_result(spark, store, awkward_dir, job_type, statement):
+    job = job_type(spark, store)
+    if job_type is BaselineAlerts:
+        job.learn_baseline(dataset.history(spark, awkward_dir))
+    replay(dataset.feed(spark, awkward_dir), job, deliveries=3)
+    if job_type is ClosedWindows:
+        job.close_all()
+    assert_rows(job.read(), run_sql(statement, awkward_dir)[1])
+
+
 def test_a_redelivery_is_dropped_even_a_year_later(spark, store, deliver):
     job = IngestReadings(spark, store)
     deliver(job, [(1, 0, 5.0, 1), (1, 0, 5.0, 2), (1, 0, NAN, 3)])
