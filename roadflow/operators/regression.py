@@ -10,25 +10,29 @@ from roadflow.operators.moments import assign_windows, window_moments, with_line
 from roadflow.schemas import READING_COLUMNS, WINDOW_KEY
 from roadflow.sources.workspace import materialize
 
+_BLOCKS_PER_STRETCH = 24
+
 
 def rolling_regression(readings: DataFrame, frame_seconds: int = HOUR) -> DataFrame:
     """At each second with a reading, the mean and the line of the frame that ends there.
 
     Time is cut into blocks as long as the frame. A frame is then a head of its own block plus a
     tail of the block before, and both are running sums. That takes constant work per row where
-    a sliding frame would revisit every row in it, nothing is ever subtracted, and a task needs
-    only two blocks of a sensor at a time.
+    a sliding frame would revisit every row in it, and nothing is ever subtracted. Blocks are
+    shuffled in stretches, so nearly all rows are copied for the next block only afterwards.
     """
     seconds = (
         valid_readings(readings)
         .groupBy("sensor_id", *named(second="unix_seconds(measured_at)"))
         .agg(*named(copies="count(*)", mean="if(min(value) = max(value), min(value), avg(value))"))
     )
-    in_block = "PARTITION BY sensor_id, block ORDER BY offset"
+    in_block = "PARTITION BY block, sensor_id, stretch ORDER BY offset"
     whole = f"OVER ({in_block} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     tail = f"OVER ({in_block} DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     head = f"OVER ({in_block} ROWS UNBOUNDED PRECEDING)"
     own_block = f"floor(second / {frame_seconds})"
+    blocks = (own_block, f"({own_block} + 1)")
+    stretches = (f"floor({block} / {_BLOCKS_PER_STRETCH})" for block in blocks)
     is_own = f"second >= block * {frame_seconds}"
     # Points are measured from the block's first, which is in all its frames, to keep sums small.
     x, y = "double(second - first_second)", "(mean - first_mean)"
@@ -40,8 +44,10 @@ def rolling_regression(readings: DataFrame, frame_seconds: int = HOUR) -> DataFr
     }
     slope = "coalesce(try_divide(n * sum_xy - sum_x * sum_y, n * sum_xx - sum_x * sum_x), 0D)"
     return (
-        seconds.withColumn("block", F.expr(f"explode(array({own_block}, {own_block} + 1))"))
-        .repartition("sensor_id", "block")
+        seconds.withColumn("stretch", F.expr(f"explode(sequence({', '.join(stretches)}))"))
+        .repartition("sensor_id", "stretch")
+        .withColumn("block", F.expr(f"explode(array({', '.join(blocks)}))"))
+        .where(f"floor(block / {_BLOCKS_PER_STRETCH}) = stretch")
         .withColumn("offset", F.expr(f"pmod(second, {frame_seconds})"))
         .select(
             "*",

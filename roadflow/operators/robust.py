@@ -61,7 +61,6 @@ def _fit_batch(hours: pa.ListArray, refits: int) -> pa.StructArray:
     sizes = hours.value_lengths().to_numpy().astype(np.int64)
     x, y = (field.to_numpy() for field in hours.flatten().flatten())
     starts = np.cumsum(sizes) - sizes
-    hour = np.repeat(np.arange(len(sizes)), sizes)
 
     def varies(values):
         return np.maximum.reduceat(values, starts) > np.minimum.reduceat(values, starts)
@@ -69,21 +68,24 @@ def _fit_batch(hours: pa.ListArray, refits: int) -> pa.StructArray:
     is_sloped = varies(x) & varies(y)
 
     def fit(weights):
+        total = np.add.reduceat(weights, starts)
+
         def mean(values):
-            return np.add.reduceat(weights * values, starts) / np.add.reduceat(weights, starts)
+            return np.add.reduceat(weights * values, starts) / total
 
         mean_x, mean_y = mean(x), mean(y)
-        dx, dy = x - mean_x[hour], y - mean_y[hour]
+        dx, dy = x - mean_x.repeat(sizes), y - mean_y.repeat(sizes)
         slope = np.divide(mean(dx * dy), mean(dx * dx), out=np.zeros(len(sizes)), where=is_sloped)
-        return slope, mean_y - slope * mean_x, np.abs(dy - slope[hour] * dx)
+        return slope, mean_y - slope * mean_x, np.abs(dy - slope.repeat(sizes) * dx)
 
     plain_slope, intercept, misses = fit(np.ones_like(x))
-    ordered = misses[np.lexsort((misses, hour))]
+    ordered = np.concatenate([np.sort(hour) for hour in np.split(misses, starts[1:])])
     median = (ordered[starts + (sizes - 1) // 2] + ordered[starts + sizes // 2]) / 2
-    limit = np.maximum(LIMIT_IN_MEDIANS * median, MIN_LIMIT)[hour]
+    limit = np.maximum(LIMIT_IN_MEDIANS * median, MIN_LIMIT).repeat(sizes)
+    is_refitted = is_sloped.repeat(sizes)
     slope = plain_slope
     for _ in range(refits):
-        weights = np.where(is_sloped[hour], limit / np.maximum(misses, limit), 1.0)
+        weights = np.where(is_refitted, limit / np.maximum(misses, limit), 1.0)
         slope, intercept, misses = fit(weights)
     return pa.StructArray.from_arrays([sizes, plain_slope, slope, intercept], _FIT_COLUMNS)
 

@@ -91,12 +91,13 @@ def _pick_pivots(distinct_shapes: DataFrame, cell_size: int) -> np.ndarray:
     """Shapes drawn by hash, so that cells are smaller where shapes are denser."""
     wanted = min(math.ceil(distinct_shapes.count() / cell_size), MAX_PIVOTS)
     drawn = distinct_shapes.select("shape").orderBy(F.xxhash64("shape")).take(wanted)
-    return np.array([shape for (shape,) in drawn])
+    return np.array([shape for (shape,) in drawn]).reshape(-1, HOURS_PER_DAY)
 
 
 def _cell_pieces(points: DataFrame, pivots: np.ndarray, piece_size: int) -> DataFrame:
     """The cells in rows of up to ``piece_size`` members: their ids and their shapes end to end."""
-    own_cell = array_udf(lambda shape: ((pivots - shape) ** 2).sum(axis=1).argmin(), "int")
+    half_squares = (pivots**2).sum(axis=1) / 2
+    own_cell = array_udf(lambda shape: (half_squares - pivots @ shape).argmin(), "int")
     piece = f"(row_number() OVER (PARTITION BY cell ORDER BY shape) - 1) div {piece_size}"
     return (
         points.withColumn("cell", own_cell("shape"))

@@ -58,7 +58,7 @@ _LINE_FAULT = """CASE WHEN cell_count IS NULL THEN 'unclosed_quote'
 
 
 class ChunkFolder:
-    """The files that a folder holds now. Their names are URL-encoded, as Spark reports them.
+    """The files that a folder holds now, each known by its name, URL-encoded as Spark reports it.
 
     A file of up to ``max_whole_bytes`` is read once, by one task. A larger or compressed one is
     read line by line, by as many tasks as it can be split for, after a pass that finds its header.
@@ -75,11 +75,14 @@ class ChunkFolder:
                 content="string(content)",
             )
         )
+        uris = files.input_files(self._files)
+        self._uris = {uri.rpartition("/")[2]: uri for uri in uris}
+        if len(self._uris) < len(uris):
+            raise ValueError(f"Several files under {folder} have the same name")
 
     def listing(self) -> DataFrame:
         """The ``file_name`` and ``uri`` of every file, even one without a single byte."""
-        listed = ((uri.rpartition("/")[2], uri) for uri in files.input_files(self._files))
-        return literal_rows(self.spark, listed, "file_name string, uri string")
+        return literal_rows(self.spark, self._uris.items(), "file_name string, uri string")
 
     def contents(self, file_names: Sequence[str] | None = None) -> DataFrame:
         """``file_name`` and ``content`` of the named files, or of all, unless they have no byte."""

@@ -50,8 +50,8 @@ _COMPLETE_READINGS = [
     *_series(9005, [(400000 + day * 50000, 7.5) for day in range(8)]),
     # Silences of exactly and just over half an hour, one of them across midnight.
     *_series(-7, [(85000, 10), (86800, 20), (88601, 30)]),
-    # Two hours that end in absurdly large values, the later one more steeply.
-    *_series(9009, [(0, 1), (2048, 2.0**70), (90000, 1), (92048, 2.0**71)]),
+    # Two hours of one day with absurdly large values, the later one rising more steeply.
+    *_series(9009, [(0, 2**69), (2048, 2**70), (3600, 2**71), (5648, 2**73)]),
     *_series(2**62, [(60, 33.3)] * 300),
     (3, _august(50), NAN),
     (9006, datetime(2099, 12, 31, 23, 59, 59, tzinfo=UTC), 4.0),

@@ -83,6 +83,14 @@ def test_an_interrupted_load_is_not_finished_without_its_files(spark, inbox, tmp
         loader.load(str(tmp_path / "elsewhere"))
 
 
+def test_files_that_only_their_subfolder_tells_apart_are_refused(spark, inbox):
+    for day in ("monday", "tuesday"):
+        (inbox / day).mkdir()
+        (inbox / day / "chunk.csv").write_text(HEADER)
+    with pytest.raises(ValueError, match="same name"):
+        ChunkFolder(spark, f"{inbox}/*")
+
+
 def test_compressed_files_are_read_and_only_the_named_ones_opened(spark, inbox):
     (inbox / "new.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n1,{TIME},5\n".encode()))
     (inbox / "old.csv.gz").write_text("Opening this as gzip would fail.")

@@ -49,6 +49,15 @@ def test_reruns_append_with_rising_stamps_until_pruned(spark, results):
         )
 
 
+def test_a_replacing_run_that_fails_to_compute_leaves_the_old_results(spark, results):
+    metrics = window_metrics(readings_of(spark, ROWS))
+    results.publish(metrics)
+    failing = metrics.where("assert_true(records_count > 1, 'unreadable') IS NULL")
+    with pytest.raises(Exception, match="unreadable"):
+        results.publish(failing, replace=True)
+    assert_rows(results.read(), metrics)
+
+
 def test_a_stopped_run_is_finished_without_reading_the_source_again(spark, results, tmp_path):
     readings = readings_of(spark, ROWS)
     run_metrics_job(readings_of(spark, [(9, 90 * DAY, 1.0)]), results)
