@@ -7,8 +7,8 @@ as a default value at a reset clock. Four exact reductions avoid that:
 * Sensors that are in the very same cohorts are *twins*. The first of them acts for all.
 * A cohort heavy enough to link its members is a clique. Each sensor's largest such cohort is its
   *home*: links within it are counted from its size and never listed.
-* A sensor's largest other cohorts, as long as they weigh too little to make a link by themselves,
-  are not searched for partners. They are only checked against partners found elsewhere.
+* A sensor's other large cohorts are *spared* the search for partners, as long as they weigh too
+  little to make a link by themselves. They are only checked against partners found elsewhere.
 """
 
 from pyspark.sql import DataFrame
@@ -24,19 +24,23 @@ MIN_SHARED_READINGS = 20
 _COPIES_AT_ONCE = 1_000_000
 
 
-def alias_groups(readings: DataFrame, min_shared: int = MIN_SHARED_READINGS) -> DataFrame:
+def alias_groups(
+    readings: DataFrame, min_shared: int = MIN_SHARED_READINGS, large_cohort: int = 32
+) -> DataFrame:
     """Each sensor with a live reading, with the group of ids that it is connected to.
 
     ``group_id`` is the group's smallest id, and ``direct_links`` counts the ids linked to this one.
     Links connect through chains of any length.
 
-    Two ids are linked if they share ``min_shared`` distinct pairs of time and value.
+    Two ids are linked if they share ``min_shared`` distinct pairs of time and value. The size
+    from which a cohort is spared, ``large_cohort``, changes the cost but never the result.
     """
     live = live_readings(readings).select(*READING_COLUMNS)
     members = materialize(_cohort_members(live))
     twins = materialize(_twins(members))
     acting = members.join(twins.where("sensor_id = first_twin").drop("first_twin"), "sensor_id")
-    links = materialize(_links(materialize(_with_roles(acting, min_shared)), min_shared))
+    with_roles = materialize(_with_roles(acting, min_shared, large_cohort))
+    links = materialize(_links(with_roles, min_shared))
     roots = smallest_connected(links.selectExpr("sensor_id AS a", "partner AS b"))
 
     per_twins = (
@@ -114,14 +118,31 @@ def _set_key(item: str) -> str:
     return f"bit_xor(xxhash64(1, {item})) || ':' || bit_xor(xxhash64(2, {item}))"
 
 
-def _with_roles(members: DataFrame, min_shared: int) -> DataFrame:
-    """Add the sensor's ``home`` (empty if it has none) and whether a cohort ``is_searched``."""
-    sensor = "PARTITION BY sensor_id"
-    largest_clique = f"max(if(weight >= {min_shared}, struct(size, cohort), NULL)) OVER ({sensor})"
-    weight_so_far = f"sum(if(cohort = home, 0, weight)) OVER ({sensor} ORDER BY size DESC, cohort)"
-    home = F.expr(f"coalesce(({largest_clique}).cohort, '')")
-    is_searched = F.expr(f"cohort != home AND {weight_so_far} >= {min_shared}")
-    return members.withColumn("home", home).withColumn("is_searched", is_searched)
+def _with_roles(members: DataFrame, min_shared: int, large_cohort: int) -> DataFrame:
+    """Add the sensor's ``home`` (empty if it has none) and whether a cohort ``is_spared``.
+
+    A busy sensor may be in very many cohorts, so each task passes on only its largest few: the
+    largest clique, and as many light cohorts as could ever be spared.
+    """
+    largest_first = "OVER (PARTITION BY sensor_id, is_clique ORDER BY size DESC, cohort)"
+    roles = (
+        members.withColumn("is_clique", F.expr(f"weight >= {min_shared}"))
+        .where(f"is_clique OR size >= {large_cohort}")
+        .withColumn("place", F.expr(f"row_number() {largest_first}"))
+        .where(f"place <= {min_shared}")
+        .withColumn("is_spared", F.expr(f"sum(weight) {largest_first} < {min_shared}"))
+        .groupBy("sensor_id")
+        .agg(
+            *named(
+                home="max(cohort) FILTER (WHERE is_clique AND place = 1)",
+                spared="collect_list(cohort) FILTER (WHERE is_spared)",
+            )
+        )
+    )
+    return members.join(materialize(roles), "sensor_id", "left").select(
+        *members.columns,
+        *named(home="coalesce(home, '')", is_spared="array_contains(spared, cohort) IS TRUE"),
+    )
 
 
 def _links(members: DataFrame, min_shared: int) -> DataFrame:
@@ -135,7 +156,7 @@ def _links(members: DataFrame, min_shared: int) -> DataFrame:
 def _links_outside_home(members: DataFrame, min_shared: int) -> DataFrame:
     """A sensor is its own partner here if it is linked to its twins."""
     belongs = members.selectExpr("cohort", "sensor_id AS partner")
-    searched = members.where("is_searched")
+    searched = members.where("cohort != home AND NOT is_spared")
     outsiders = (
         searched.select("home", "cohort")
         .distinct()
@@ -152,7 +173,7 @@ def _links_outside_home(members: DataFrame, min_shared: int) -> DataFrame:
     )
     checked = (
         found.select(pair)
-        .join(members.where("NOT is_searched"), "sensor_id")
+        .join(members.where("is_spared"), "sensor_id")
         .join(belongs, ["cohort", "partner"], "left_semi")
         .select(*pair, "weight")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.clock import DAY, on_days, window_number
 from roadflow.schemas import TableSpec
 from roadflow.sources import files
-from roadflow.sources.parquet import write_parquet
+from roadflow.sources.parquet import replace_parquet
 from roadflow.sources.table import literal_rows
 
 _FOLDER_NAME = re.compile(r"batch-(\d+)(?:-([\w-]+))?")
@@ -71,7 +71,7 @@ class BatchTable:
         if not files.is_complete(self.spark, folder):
             order = filter(None, (self.spec.time_column, *self.spec.sort_key))
             ordered = rows.select(*self.spec.columns).sortWithinPartitions(*dict.fromkeys(order))
-            write_parquet(ordered, folder, "overwrite")
+            replace_parquet(ordered, folder)
 
     def read(self, before: int | None = None) -> DataFrame:
         return self.scan(self.batches(before))

@@ -36,6 +36,12 @@ def write_parquet(
         writer.parquet(folder, mode=mode, partitionBy=partition_by)
 
 
+def replace_parquet(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` in place of the folder's earlier output, finished or not."""
+    files.require_replaceable(rows, folder, "part-*.parquet")
+    write_parquet(rows, folder, "overwrite")
+
+
 def gathered_by_month(rows: DataFrame, time_column: str) -> DataFrame:
     """Bring rows that a shuffle has scattered together by month, in evenly sized tasks.
 
@@ -61,8 +67,9 @@ class ParquetTable(Table):
 
     def write(self, rows: DataFrame, replace: bool = False) -> None:
         if replace:
-            files.require_replaceable(rows, self.folder, "part-*.parquet")
-        write_parquet(self._sorted(rows), self.folder, "overwrite" if replace else "append")
+            replace_parquet(self._sorted(rows), self.folder)
+        else:
+            write_parquet(self._sorted(rows), self.folder, "append")
 
     def _scan(self, ddl: str) -> DataFrame:
         if not files.exists(self.spark, self.folder):

@@ -21,7 +21,8 @@ def test_a_long_shuffled_chain_is_one_component(spark):
     assert_rows(smallest_connected(edges), [(node, 100) for node in range(101, 160)] + [(2, 1)])
 
 
-def test_alias_groups_equal_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("large_cohort", [2, 32])
+def test_alias_groups_equal_a_comparison_of_all_pairs(spark, large_cohort):
     draw = random.Random(2)
     seconds = {sensor: {1000, *draw.sample(range(70), 8)} for sensor in range(40)}
     for clique, shared in [(range(5), 2000), (range(4, 7), 3000), (range(30, 32), 4000)]:
@@ -45,7 +46,7 @@ def test_alias_groups_equal_a_comparison_of_all_pairs(spark):
     assert len({group_size for _, _, group_size, _ in expected}) >= 3
 
     readings = readings_of(spark, rows + rows[::3] + outages + INVALID_ROWS)
-    assert_rows(alias_groups(readings, min_shared=5), expected)
+    assert_rows(alias_groups(readings, min_shared=5, large_cohort=large_cohort), expected)
 
 
 def test_thousands_of_copies_and_a_universal_reading_are_never_paired(spark):
