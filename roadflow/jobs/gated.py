@@ -108,9 +108,8 @@ def publish_by_sensor_day(
 
     failed_days = materialize(days.where(f"check_status = '{quality.FAILED}'").select(*SENSOR_DAY))
     dated = readings.withColumn("utc_date", utc_date("measured_at"))
-    held_back = dated.join(failed_days, list(SENSOR_DAY), "left_semi").unionByName(
-        dated.where("sensor_id IS NULL OR measured_at IS NULL")
-    )
+    same_day = [dated[name].eqNullSafe(failed_days[name]) for name in SENSOR_DAY]
+    held_back = dated.join(failed_days, same_day, "left_semi")
     quarantine.write(held_back.withColumn("reason", F.lit("failed_sensor_day")))
 
     passed = hours.where(f"check_status = '{quality.SUCCESS}' AND records_count > 0")

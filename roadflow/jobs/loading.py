@@ -37,9 +37,11 @@ class ChunkLoader:
         that are already loaded are not opened.
         """
         chunks = ChunkFolder(self.spark, folder)
-        present = chunks.listing()
-        self._finish_interrupted_batch(chunks, present)
+        number = self.readings.next_number()
+        if self.loaded_files.next_number() > number:
+            self._load_claimed(chunks, number)
 
+        present = chunks.listing()
         due = self._unclaimed(present).count()
         if max_files is not None:
             due = min(due, max_files)
@@ -53,17 +55,9 @@ class ChunkLoader:
     def _unclaimed(self, present: DataFrame) -> DataFrame:
         return present.join(self.loaded_files.read(), "file_name", "left_anti")
 
-    def _finish_interrupted_batch(self, chunks: ChunkFolder, present: DataFrame) -> None:
-        number = self.readings.next_number()
-        if self.loaded_files.next_number() <= number:
-            return
-        gone = self.loaded_files.read_batch(number).join(present, "file_name", "left_anti").first()
-        if gone:
-            raise ValueError(f"An interrupted load still needs {gone.uri}, which the input lacks")
-        self._load_claimed(chunks, number)
-
     def _load_claimed(self, chunks: ChunkFolder, number: int) -> None:
         claimed = self.loaded_files.read_batch(number).select("file_name")
+        # One batch's names, so at most files_per_batch of them.
         names = [name for (name,) in claimed.collect()]
         without_bytes = claimed.join(chunks.contents(names), "file_name", "left_anti")
         with (

@@ -95,6 +95,8 @@ class ChunkFolder:
         Rows have a ``file_name`` and the typed reading columns. Those that must not be loaded
         also have a ``reason`` and the text of their ``line``.
         """
+        if gone := sorted(set(file_names) - set(self._uris)):
+            raise ValueError(f"The job still needs {gone[0]}, which is not in {self.folder}")
         chosen = _only(self._files, file_names)
         is_large = (chosen.file_size > self.max_whole_bytes) | chosen.file_name.rlike(_COMPRESSED)
         lines = _lines_of_whole_files(chosen.where(~is_large))
