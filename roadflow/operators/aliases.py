@@ -1,12 +1,14 @@
 """Finding ids that belong to one physical sensor, because they reported the same readings.
 
 Pairing up all senders of each reading would explode on a reading that many sensors share, such
-as a default value at a reset clock. Four exact reductions avoid that:
+as a default value at a reset clock. These exact reductions avoid that:
 
 * Readings with the same set of senders merge into one *cohort*, weighted by their number.
 * Sensors that are in the very same cohorts are *twins*. The first of them acts for all.
 * A cohort heavy enough to link its members is a clique. Each sensor's largest such cohort is its
   *home*: links within it are counted from its size and never listed.
+* Copies that each lack different readings share no heavy cohort. But sensors that all hold well
+  over half of one pool of readings must overlap, so they are entered as a clique too.
 * A sensor's other large cohorts are *spared* the search for partners, as long as they weigh too
   little to make a link by themselves. They are only checked against partners found elsewhere.
 """
@@ -22,10 +24,12 @@ from roadflow.sources.workspace import materialize
 
 MIN_SHARED_READINGS = 20
 _COPIES_AT_ONCE = 1_000_000
+# Cohorts are numbered from 0, and evident cliques from -2 downwards.
+_NO_HOME = -1
 
 
 def alias_groups(
-    readings: DataFrame, min_shared: int = MIN_SHARED_READINGS, large_cohort: int = 32
+    readings: DataFrame, min_shared: int = MIN_SHARED_READINGS, large_cohort: int = 8
 ) -> DataFrame:
     """Each sensor with a live reading, with the group of ids that it is connected to.
 
@@ -33,13 +37,14 @@ def alias_groups(
     Links connect through chains of any length.
 
     Two ids are linked if they share ``min_shared`` distinct pairs of time and value. The size
-    from which a cohort is spared, ``large_cohort``, changes the cost but never the result.
+    from which a cohort counts as large changes the cost but never the result.
     """
     live = live_readings(readings).select(*READING_COLUMNS)
     members = materialize(_cohort_members(live))
     twins = materialize(_twins(members))
     acting = members.join(twins.where("sensor_id = first_twin").drop("first_twin"), "sensor_id")
-    with_roles = materialize(_with_roles(acting, min_shared, large_cohort))
+    cliques = _evident_cliques(acting.where(f"size >= {large_cohort}"), min_shared)
+    with_roles = materialize(_with_roles(acting.unionByName(cliques), min_shared, large_cohort))
     links = materialize(_links(with_roles, min_shared))
     roots = smallest_connected(links.selectExpr("sensor_id AS a", "partner AS b"))
 
@@ -89,19 +94,29 @@ def merge_aliases(readings: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _cohort_members(live: DataFrame) -> DataFrame:
-    """One row per cohort and member, with the cohort's size, smallest member and weight."""
+    """One row per cohort and member, with the cohort's size, smallest member and weight.
+
+    Its ``anchor`` is a member drawn by hash, which similar cohorts are likely to have in common.
+    """
     reading = ["measured_at", "value"]
     has_several_senders = named(is_shared="min(sensor_id) < max(sensor_id)")
     shared = live.groupBy(reading).agg(*has_several_senders).where("is_shared")
     senders = materialize(live.join(materialize(shared), reading, "left_semi").distinct())
-    per_reading = named(size="count(*)", smallest="min(sensor_id)", cohort=_set_key("sensor_id"))
+    per_reading = {
+        "senders": _set_key("sensor_id"),
+        "size": "count(*)",
+        "smallest": "min(sensor_id)",
+        "anchor": "min_by(sensor_id, xxhash64(sensor_id))",
+    }
     # Any one of a cohort's readings leads back to its members.
     example = {name: f"min_by({name}, xxhash64({', '.join(reading)}))" for name in reading}
     cohorts = (
         senders.groupBy(reading)
-        .agg(*per_reading)
-        .groupBy("cohort", "size", "smallest")
+        .agg(*named(**per_reading))
+        .groupBy(*per_reading)
         .agg(*named(weight="count(*)", **example))
+        .withColumn("cohort", F.monotonically_increasing_id())
+        .drop("senders")
     )
     return senders.join(materialize(cohorts), reading).drop(*reading)
 
@@ -118,8 +133,29 @@ def _set_key(item: str) -> str:
     return f"bit_xor(xxhash64(1, {item})) || ':' || bit_xor(xxhash64(2, {item}))"
 
 
+def _evident_cliques(members: DataFrame, min_shared: int) -> DataFrame:
+    """Further cohorts, each just heavy enough, of sensors that are certain to be linked.
+
+    The cohorts with one anchor form a pool. Two sensors that hold ``a`` and ``b`` of its readings
+    share at least ``a + b - pool`` of them, so no two have to be compared.
+    """
+    holders = materialize(
+        members.groupBy("anchor", "sensor_id", "twins")
+        .agg(*named(held="sum(weight)", first_cohort="min(cohort)"))
+        .where(f"held >= {min_shared}")
+    )
+    if holders.isEmpty():
+        return members.limit(0)
+    pools = holders.groupBy("anchor").agg(*named(pool="max(held)", cohort="-2 - min(first_cohort)"))
+    inside = holders.join(pools, "anchor").where(f"2 * held - pool >= {min_shared}")
+    cliques = inside.groupBy("cohort").agg(
+        *named(size="sum(twins)", smallest="min(sensor_id)", weight=f"{min_shared}L")
+    )
+    return inside.join(cliques.where("size > 1"), "cohort").select(members.columns)
+
+
 def _with_roles(members: DataFrame, min_shared: int, large_cohort: int) -> DataFrame:
-    """Add the sensor's ``home`` (empty if it has none) and whether a cohort ``is_spared``.
+    """Add the sensor's ``home`` and whether a cohort ``is_spared``.
 
     A busy sensor may be in very many cohorts, so each task passes on only its largest few: the
     largest clique, and as many light cohorts as could ever be spared.
@@ -141,7 +177,9 @@ def _with_roles(members: DataFrame, min_shared: int, large_cohort: int) -> DataF
     )
     return members.join(materialize(roles), "sensor_id", "left").select(
         *members.columns,
-        *named(home="coalesce(home, '')", is_spared="array_contains(spared, cohort) IS TRUE"),
+        *named(
+            home=f"coalesce(home, {_NO_HOME})", is_spared="array_contains(spared, cohort) IS TRUE"
+        ),
     )
 
 
@@ -172,7 +210,8 @@ def _links_outside_home(members: DataFrame, min_shared: int) -> DataFrame:
         .agg(*named(weight="sum(weight)"))
     )
     checked = (
-        found.select(pair)
+        found.where(f"weight < {min_shared}")
+        .select(pair)
         .join(members.where("is_spared"), "sensor_id")
         .join(belongs, ["cohort", "partner"], "left_semi")
         .select(*pair, "weight")

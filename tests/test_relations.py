@@ -21,7 +21,7 @@ def test_a_long_shuffled_chain_is_one_component(spark):
     assert_rows(smallest_connected(edges), [(node, 100) for node in range(101, 160)] + [(2, 1)])
 
 
-@pytest.mark.parametrize("large_cohort", [2, 32])
+@pytest.mark.parametrize("large_cohort", [2, 8])
 def test_alias_groups_equal_a_comparison_of_all_pairs(spark, large_cohort):
     draw = random.Random(2)
     seconds = {sensor: {1000, *draw.sample(range(70), 8)} for sensor in range(40)}
@@ -30,6 +30,8 @@ def test_alias_groups_equal_a_comparison_of_all_pairs(spark, large_cohort):
             seconds[sensor] |= set(range(shared, shared + 6))
     for twin, original in [(50, 4), (51, 4), (52, 20), (-1, 21)]:
         seconds[twin] = seconds[original]
+    for near_copy in range(70, 85):
+        seconds[near_copy] = set(draw.sample(range(6000, 6030), draw.randint(3, 28)))
     seconds[60] = seconds[61] = {1000, 5000, 5001}
     rows = [(sensor, second, 9.0) for sensor in seconds for second in seconds[sensor]]
     outages = [(sensor, second, 0.0) for sensor in (*seconds, 99) for second in range(10)]
@@ -68,6 +70,15 @@ def test_large_groups_of_copies_that_overlap_are_never_paired(spark):
     assert_rows(kinds, [(0, 30_000, 19_999, 20_000), (0, 30_000, 29_999, 10_000)])
 
 
+def test_copies_that_each_lack_other_readings_are_never_paired(spark):
+    """Each holds 140 of 150 readings, so any two share at least 130."""
+    place = "row_number() OVER (PARTITION BY id div 150 ORDER BY xxhash64(id)) AS place"
+    kept = spark.range(10_000 * 150).selectExpr("id", place).where("place <= 140")
+    copies = kept.selectExpr("id div 150", "timestamp_seconds(id % 150)", "5D")
+    groups = alias_groups(copies.toDF("sensor_id", "measured_at", "value"))
+    assert_rows(groups.groupBy("group_size", "direct_links").count(), [(10_000, 9_999, 10_000)])
+
+
 @pytest.mark.parametrize(("sensors", "cell_size"), [(3, 256), (300, 4), (300, 30)])
 def test_nearest_sensors_are_the_true_ones(spark, sensors, cell_size):
     draw = np.random.default_rng(3)
