@@ -1,5 +1,6 @@
 """Running small NumPy functions inside tasks."""
 
+import importlib
 from collections.abc import Callable
 
 import numpy as np
@@ -10,12 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-import roadflow
-
 
 def ship_with_tasks() -> None:
     """Send this package's functions along with the tasks, so executors need not install it."""
-    cloudpickle.register_pickle_by_value(roadflow)
+    cloudpickle.register_pickle_by_value(importlib.import_module("roadflow"))
 
 
 def array_udf(function: Callable, returns: str) -> Callable[..., Column]:

@@ -22,19 +22,25 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
-    smallest = _smallest_neighbour(links).withColumnRenamed("node", "root")
-    joined = links.join(smallest, "root", "left")
+    joined = _with_smallest_neighbour(links, of="root")
     return joined.selectExpr("node", "coalesce(smallest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours over to the smallest of them."""
-    joined = links.join(_smallest_neighbour(links), "node")
+    joined = _with_smallest_neighbour(links, of="node")
     return joined.select(*named(node="if(root = smallest, node, root)", root="smallest")).distinct()
 
 
-def _smallest_neighbour(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(*named(smallest="min(root)"))
+def _with_smallest_neighbour(links: DataFrame, of: str) -> DataFrame:
+    """Add the ``smallest`` neighbour of one end of each link, if it has a smaller one.
+
+    The ids are joined inverted. That gives the aggregated side a shuffle of its own, without which
+    Spark could not split the links of a hub among several tasks.
+    """
+    smallest = links.groupBy("node").agg(*named(smallest="min(root)"))
+    inverted = smallest.selectExpr("~node AS inverted", "smallest")
+    return links.selectExpr("*", f"~{of} AS inverted").join(inverted, "inverted", "left")
 
 
 def _are_stars(links: DataFrame) -> bool:
