@@ -124,8 +124,9 @@ def cut_at_quantile(
 ) -> QualityClassifier:
     """Reject the weakest ``rejected_share`` of all documents, or less where strengths tie.
 
-    By default the share is the one that contradicts the fewest ``labels``. Quantiles are read from
-    a histogram of every document's strength, whose size does not depend on the corpus.
+    By default the share is the one that contradicts the fewest ``labels``, and of several such, the
+    one at the widest gap between strengths. Quantiles are read from a histogram of every document's
+    strength, whose size does not depend on the corpus.
     """
     if labels is None and rejected_share is None:
         raise ValueError("Give labels or the share of documents to reject")
@@ -146,7 +147,8 @@ def cut_at_quantile(
     cutoffs = np.concatenate([centres[:1] - 1, (centres[:-1] + centres[1:]) / 2, centres[-1:] + 1])
     below = np.cumsum([0, *histogram["count"].to_numpy()])
     if rejected_share is None:
-        cut = np.argmin(np.cumsum([0, *histogram["vote"].to_numpy()]))
+        gaps = np.pad(np.diff(centres), 1)
+        cut = np.lexsort((-gaps, np.cumsum([0, *histogram["vote"].to_numpy()])))[0]
     else:
         cut = np.searchsorted(below, math.floor(rejected_share * below[-1] + 1e-9), "right") - 1
     return QualityClassifier(ranker, float(cutoffs[cut]), float(below[cut] / below[-1]))
