@@ -1,7 +1,7 @@
 """Running small NumPy functions inside tasks."""
 
 import importlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType
+
+from roadflow.functions.segments import offsets_of
 
 
 def ship_with_tasks() -> None:
@@ -17,17 +19,25 @@ def ship_with_tasks() -> None:
     cloudpickle.register_pickle_by_value(importlib.import_module("roadflow"))
 
 
-def array_udf(function: Callable, returns: str) -> Callable[..., Column]:
-    """An Arrow-batched UDF that calls ``function`` with each row's columns as NumPy arrays."""
+def series_udf(function: Callable[..., Sequence], returns: str) -> Callable[[str], Column]:
+    """An Arrow UDF from an array of structs to an array of structs with the fields ``returns``.
+
+    ``function`` gets all series of a batch at once: their offsets, then each field laid end to end.
+    It returns the series that each of its results belongs to, then each of the results' fields.
+    """
     ship_with_tasks()
-    result_type = to_arrow_type(DataType.fromDDL(returns))
+    result_type = ArrayType(DataType.fromDDL(returns))
+    fields = list(to_arrow_type(result_type.elementType))
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        rows = zip(*(column.to_numpy(zero_copy_only=False) for column in columns))
+    def apply(series: pa.Array) -> pa.Array:
+        columns = (field.to_numpy(zero_copy_only=False) for field in series.flatten().flatten())
         with np.errstate(all="ignore"):
-            return pa.array([function(*row) for row in rows], result_type)
+            owner, *results = function(offsets_of(series.value_lengths().to_numpy()), *columns)
+        arrays = [pa.array(values, field.type) for values, field in zip(results, fields)]
+        rows = pa.StructArray.from_arrays(arrays, fields=fields).take(np.argsort(owner, kind="stable"))
+        return pa.ListArray.from_arrays(offsets_of(np.bincount(owner, minlength=len(series))), rows)
 
-    return F.arrow_udf(apply, returns)
+    return F.arrow_udf(apply, result_type)
 
 
 def collect_in_order(value: str, order: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.clock import day_of_week, hour_of_day, is_weekend, utc_date
 from roadflow.functions.expressions import named
-from roadflow.functions.udfs import array_udf, collect_in_order
+from roadflow.functions.udfs import collect_in_order, series_udf
 from roadflow.operators.series import (
     HOURS_PER_DAY,
     HOURS_PER_WEEK,
@@ -155,7 +155,8 @@ def harmonic_model(hours: DataFrame, harmonics: int = 3) -> DataFrame:
     """
     waves = (f"{wave}_{k}" for k in range(1, harmonics + 1) for wave in ("cos", "sin"))
     terms = ["base_flow", *waves]
-    fit = array_udf(partial(_fit_waves, harmonics=harmonics), "array<double>")
+    fields = ", ".join(f"{name} double" for name in (*terms, "misfit"))
+    fit = series_udf(partial(_fit_waves, harmonics=harmonics), fields)
     return (
         hours.groupBy("sensor_id", hour_of_day("window_start").alias("hour_of_day"))
         .agg(*named(n="count(*)", mean="avg(flow)", spread="var_pop(flow) * count(*)"))
@@ -164,29 +165,24 @@ def harmonic_model(hours: DataFrame, harmonics: int = 3) -> DataFrame:
             *named(
                 hours_count="sum(n)",
                 spread="sum(spread)",
-                counts=collect_in_order("n", "hour_of_day"),
-                means=collect_in_order("mean", "hour_of_day"),
+                means=collect_in_order("struct(n, mean)", "hour_of_day"),
             )
         )
         .where(f"size(means) = {HOURS_PER_DAY}")
-        .withColumn("fit", fit("counts", "means"))
-        .select(
-            "sensor_id",
-            "hours_count",
-            *named(**{term: f"fit[{index}]" for index, term in enumerate(terms)}),
-            *named(rmse=f"sqrt((spread + fit[{len(terms)}]) / hours_count)"),
-        )
+        .select("*", F.inline(fit("means")))
+        .selectExpr("sensor_id", "hours_count", *terms, "sqrt((spread + misfit) / hours_count) AS rmse")
     )
 
 
-def _fit_waves(counts: np.ndarray, means: np.ndarray, harmonics: int) -> list[float]:
-    """The coefficients, followed by the weighted sum of squared misses of the 24 means."""
-    angles = 2 * np.pi * np.arange(len(means)) / len(means)
+def _fit_waves(offsets: np.ndarray, counts: np.ndarray, means: np.ndarray, harmonics: int) -> tuple:
+    """Each sensor's coefficients, followed by the weighted sum of squared misses of its means."""
+    angles = 2 * np.pi * np.arange(HOURS_PER_DAY) / HOURS_PER_DAY
     waves = [wave(k * angles) for k in range(1, harmonics + 1) for wave in (np.cos, np.sin)]
-    design = np.column_stack([np.ones(len(means)), *waves])
-    scale = np.sqrt(counts)
-    coefficients = np.linalg.lstsq(design * scale[:, None], means * scale, rcond=None)[0]
-    return [*coefficients, counts @ (means - design @ coefficients) ** 2]
+    design = np.column_stack([np.ones(HOURS_PER_DAY), *waves])
+    scale, means = (column.reshape(-1, HOURS_PER_DAY, 1) for column in (np.sqrt(counts), means))
+    coefficients = np.linalg.pinv(design * scale) @ (means * scale)
+    misfit = np.square((means - design @ coefficients) * scale).sum(axis=(1, 2))
+    return np.arange(len(offsets) - 1), *coefficients[:, :, 0].T, misfit
 
 
 def network_index(hours: DataFrame, iterations: int = 10) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.clock import HOUR, is_weekend, window_number
 from roadflow.functions.expressions import named
-from roadflow.functions.udfs import array_udf
+from roadflow.functions.segments import first_true, offsets_of, owners, per_segment, places_within
+from roadflow.functions.udfs import series_udf
 from roadflow.operators.runs import find_hourly_runs, first_value, last_value
 from roadflow.operators.series import HOURS_PER_WEEK, complete_days
 from roadflow.sources.workspace import materialize
@@ -17,9 +18,8 @@ from roadflow.sources.workspace import materialize
 _TIE = 1e-9
 
 _CHORD = ["sensor_id", "first", "last", "first_flow", "last_flow"]
-_CHORDS_TYPE = """array<struct<
-    first bigint, last bigint, first_flow double, last_flow double, max_deviation double>>"""
-_LEVELS_TYPE = "array<struct<first_day int, last_day int, days_count bigint, typical_flow double>>"
+_CHORDS = "first bigint, last bigint, first_flow double, last_flow double, max_deviation double"
+_LEVELS = "first_day int, last_day int, days_count bigint, typical_flow double"
 
 
 def straight_segments(
@@ -83,26 +83,31 @@ def _farthest_hours(points: DataFrame) -> DataFrame:
 
 
 def _split_in_tasks(hours: DataFrame, group: list[str], tolerance: float) -> DataFrame:
-    chords = array_udf(partial(_chords, tolerance=tolerance), _CHORDS_TYPE)
+    chords = series_udf(partial(_chords, tolerance=tolerance), _CHORDS)
     series = hours.groupBy(group).agg(*named(points="sort_array(collect_list(struct(hour, flow)))"))
-    return series.select("sensor_id", F.inline(chords("points.hour", "points.flow")))
-
-
-def _chords(hours: np.ndarray, flows: np.ndarray, tolerance: float) -> list[tuple]:
-    breaks = np.flatnonzero(np.diff(hours) > 1)
-    unbroken = zip([0, *(breaks + 1)], [*breaks, len(hours) - 1])
-    final, pending = [], [(first, last) for first, last in unbroken if first < last]
-    while pending:
-        first, last = pending.pop()
+    return series.select("sensor_id", F.inline(chords("points")))
+
+
+def _chords(offsets: np.ndarray, hours: np.ndarray, flows: np.ndarray, tolerance: float) -> tuple:
+    """All chords of a batch are measured together, and those that miss are split together."""
+    series = owners(offsets)
+    breaks = np.flatnonzero((np.diff(hours) != 1) | (np.diff(series) != 0))
+    first, last = np.append(0, breaks + 1), np.append(breaks, len(hours) - 1)
+    first, last = first[first < last], last[first < last]
+    final_last, deviation = np.zeros(len(hours), int), np.zeros(len(hours))
+    while len(first):
+        inner = offsets_of(last - first - 1)
+        chord, step = owners(inner), places_within(inner) + 1
         rise = (flows[last] - flows[first]) / (last - first)
-        misses = np.abs(flows[first + 1 : last] - flows[first] - rise * np.arange(1, last - first))
-        worst = misses.max(initial=0.0)
-        if worst > tolerance + _TIE:
-            cut = first + 1 + int((misses >= worst - _TIE).argmax())
-            pending += [(first, cut), (cut, last)]
-        else:
-            final.append((hours[first], hours[last], flows[first], flows[last], worst))
-    return final
+        misses = np.abs(flows[first[chord] + step] - flows[first[chord]] - rise[chord] * step)
+        worst = per_segment(misses, inner, np.maximum)
+        final_last[first], deviation[first] = last, worst
+        is_split = worst > tolerance + _TIE
+        cut = (first + 1 + first_true(misses >= worst[chord] - _TIE, inner))[is_split]
+        first, last = np.append(first[is_split], cut), np.append(cut, last[is_split])
+    first = np.flatnonzero(final_last)
+    last = final_last[first]
+    return series[first], hours[first], hours[last], flows[first], flows[last], deviation[first]
 
 
 def level_segments(hours: DataFrame, min_days: int = 3, min_gain: float = 0.05) -> DataFrame:
@@ -113,12 +118,12 @@ def level_segments(hours: DataFrame, min_days: int = 3, min_gain: float = 0.05)
     Spark reduces a sensor to one number per working day, some 2 kB a year however many readings
     it sends, and cuts the sensors side by side.
     """
-    levels = array_udf(partial(_levels, min_days=min_days, min_gain=min_gain), _LEVELS_TYPE)
+    levels = series_udf(partial(_levels, min_days=min_days, min_gain=min_gain), _LEVELS)
     return (
         complete_days(hours.where(~is_weekend("window_start")), level="ln(avg(flow))")
         .groupBy("sensor_id")
         .agg(*named(days="sort_array(collect_list(struct(unix_date(utc_date) AS day, level)))"))
-        .select("sensor_id", F.inline(levels("days.day", "days.level")))
+        .select("sensor_id", F.inline(levels("days")))
         .select(
             "sensor_id",
             *named(
@@ -131,18 +136,25 @@ def level_segments(hours: DataFrame, min_days: int = 3, min_gain: float = 0.05)
     )
 
 
-def _levels(days: np.ndarray, levels: np.ndarray, min_days: int, min_gain: float) -> list[tuple]:
-    final, pending = [], [(0, len(levels))]
-    while pending:
-        start, end = pending.pop()
-        count, mean = end - start, levels[start:end].mean()
-        left = np.arange(min_days, count - min_days + 1)
-        left_excess = np.cumsum(levels[start:end] - mean)[left - 1]
-        gains = left_excess**2 * count / (left * (count - left))
-        best = gains.max(initial=0.0)
-        if best > min_gain:
-            cut = start + int(left[(gains >= best * (1 - 1e-12)).argmax()])
-            pending += [(start, cut), (cut, end)]
-        else:
-            final.append((days[start], days[end - 1], count, np.exp(mean)))
-    return final
+def _levels(
+    offsets: np.ndarray, days: np.ndarray, levels: np.ndarray, min_days: int, min_gain: float
+) -> tuple:
+    """All stretches of a batch are examined together, and those that gain are cut together."""
+    edges, start, end = [offsets], offsets[:-1], offsets[1:]
+    while len(start):
+        inner = offsets_of(end - start)
+        stretch, left = owners(inner), places_within(inner) + 1
+        own, count = levels[start[stretch] + left - 1], (end - start)[stretch]
+        # Each stretch's excesses add up to 0, so one running sum serves all of them.
+        excess = np.nan_to_num(own - per_segment(own, inner)[stretch] / count, neginf=0)
+        gains = np.cumsum(excess) ** 2 * count / (left * (count - left))
+        gains[(left < min_days) | (count - left < min_days)] = 0
+        best = per_segment(gains, inner, np.maximum)
+        is_cut = best > min_gain
+        cut = (start + 1 + first_true(gains >= best[stretch] * (1 - 1e-12), inner))[is_cut]
+        edges.append(cut)
+        start, end = np.append(start[is_cut], cut), np.append(cut, end[is_cut])
+    edges = np.unique(np.concatenate(edges))
+    first, last, count = edges[:-1], edges[1:] - 1, np.diff(edges)
+    typical_flow = np.exp(per_segment(levels, edges) / count)
+    return owners(offsets)[first], days[first], days[last], count, typical_flow

@@ -50,13 +50,20 @@ def in_blocks(hours: DataFrame, reach: int) -> DataFrame:
     Blocks can be processed independently, however long a series is. ``hour`` numbers the hours,
     and ``is_own`` is false for the rows that a block borrows from the one before.
     """
-    length = 4 * max(reach, HOURS_PER_WEEK)
-    own, last = f"floor(hour / {length})", f"floor((hour + {reach}) / {length})"
-    return (
-        hours.withColumn("hour", window_number("window_start"))
-        .withColumn("block", F.expr(f"explode(sequence({own}, {last}))"))
-        .withColumn("is_own", F.expr(f"block = {own}"))
-    )
+    numbered = hours.withColumn("hour", window_number("window_start"))
+    return with_overlapping_blocks(numbered, "hour", 4 * max(reach, HOURS_PER_WEEK), reach, 0)
+
+
+def with_overlapping_blocks(
+    rows: DataFrame, position: str, length: int, before: int, after: int
+) -> DataFrame:
+    """Put rows in ``block``s of ``length`` positions, which borrow so many from either side.
+
+    A borrowed row is a copy whose ``is_own`` is false.
+    """
+    own, first, last = (f"floor(({position} + {shift}) / {length})" for shift in (0, -after, before))
+    blocks = rows.withColumn("block", F.expr(f"explode(sequence({first}, {last}))"))
+    return blocks.withColumn("is_own", F.expr(f"block = {own}"))
 
 
 def look_back(hours: DataFrame, reach: int, **formulas: str) -> DataFrame:

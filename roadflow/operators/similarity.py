@@ -1,40 +1,40 @@
 """Sensors with a similar daily rhythm.
 
-The search follows Lu et al., "Efficient Processing of k Nearest Neighbor Joins using MapReduce"
-(2012). Shapes are divided into Voronoi cells around a few of them, the pivots. A shape's own cell
-bounds the distance to its neighbours, its *reach*, and it then visits only the cells whose border
-lies within that reach.
+Several random-projection trees (Dasgupta and Freund, 2008) each cut the shapes into cells of equal
+size, within which all are compared. What they miss is found by nearest-neighbour descent (Dong et
+al., 2011): the neighbours of a shape are introduced to each other, until hardly any list improves.
+Both steps compare each shape with a fixed number of others, so work grows with the number of
+sensors and not with its square.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.clock import hour_of_day
 from roadflow.functions.expressions import named
-from roadflow.functions.udfs import array_udf, collect_in_order
+from roadflow.functions.udfs import collect_in_order, ship_with_tasks
 from roadflow.operators.series import HOURS_PER_DAY
 from roadflow.sources.workspace import materialize
 
-# Pivots travel with every task. This many shapes take under 1 MB.
-MAX_PIVOTS = 4096
-
-# A neighbour seldom lies straight across a border. Searching this share of the reach finds about
-# 97% of the true neighbours, and visits several times fewer cells than the exact search.
-QUICK_REACH_SHARE = 0.4
-
 # Shapes that differ only by the order of summation count as one.
 _SHAPE_DECIMALS = 10
-# Exceeds the rounding error of a squared distance that is taken from dot products.
-_ROUNDING = 1e-11
+# The top levels of each tree are fitted on a sample and travel with every task, in under 1 MB.
+# They make regions, which the tasks that receive them cut further.
+_MAX_SHARED_LEVELS = 12
+_LOCAL_LEVELS = 3
+_SAMPLE_PER_REGION = 16
+# Lists are kept this much longer than asked for, since the surplus leads on to true neighbours.
+_SPARE_NEIGHBOURS = 15
+# The descent ends with a pass that changes no more than this share of the wanted neighbours.
+_SETTLED_SHARE = 0.03
+_CIRCLES_AT_ONCE = 512
 
-_VISITS = "cell int, visitors array<bigint>, visitor_shapes array<double>, reaches array<double>"
-_FINDS = "visitor bigint, neighbour_id bigint, distance double"
+_LINKS = "sensor_id bigint, neighbour_id bigint, distance double"
 
 
 def daily_shapes(hours: DataFrame) -> DataFrame:
@@ -51,35 +51,30 @@ def daily_shapes(hours: DataFrame) -> DataFrame:
 
 
 def nearest_sensors(
-    shapes: DataFrame, count: int = 5, cell_size: int = 256, reach_share: float = 1.0
+    shapes: DataFrame, count: int = 5, cell_size: int = 1024, trees: int = 6
 ) -> DataFrame:
     """For each sensor, the ``count`` others with the nearest shape; ties go to the smaller id.
 
-    With a ``reach_share`` of 1 no neighbour can be missed. With less, a few are replaced by
-    slightly farther ones. The reported distances are always the true ones.
+    Among more than ``cell_size`` distinct shapes, a few neighbours may be replaced by slightly
+    farther ones. The reported distances are always the true ones.
     """
+    ship_with_tasks()
     shapes = materialize(shapes)
-    # Of sensors with the very same shape, only the first few can be anyone's neighbour, and the
-    # first one searches on behalf of all.
-    points = _first(shapes, count + 1, ["shape"], ["sensor_id"])
-    stand_ins = shapes.groupBy("shape").agg(*named(visitor="min(sensor_id)"))
-
-    pivots = _pick_pivots(stand_ins, cell_size)
-    pieces = materialize(_cell_pieces(points, pivots, 4 * cell_size))
-    plan = partial(_plan_visits, pivots=pivots, count=count, reach_share=reach_share)
-    # Few bytes cause much work here, so the number of tasks is not left to their size.
-    tasks = shapes.sparkSession.sparkContext.defaultParallelism
-    found = (
-        pieces.mapInPandas(plan, _VISITS)
-        .repartition(min(tasks, max(len(pivots), 1) ** 2), "cell", F.get("visitors", 0))
-        .join(pieces, "cell")
-        .mapInPandas(partial(_search_pieces, count=count), _FINDS)
+    # Of sensors with the very same shape, the first searches on behalf of all, and only the first
+    # few can be anyone's neighbour.
+    points = materialize(shapes.groupBy("shape").agg(*named(sensor_id="min(sensor_id)")))
+    stand_ins = points.withColumnRenamed("sensor_id", "stand_in")
+    members = materialize(shapes.join(stand_ins, "shape").drop("shape"))
+    eligible = _first(members, count + 1, ["stand_in"], ["sensor_id"])
+
+    itself = points.selectExpr("sensor_id", "sensor_id", "0D")
+    between_shapes = _nearest_shapes(points, count, cell_size, trees).union(itself)
+    offered = between_shapes.toDF("stand_in", "other", "distance").join(
+        eligible.selectExpr("stand_in AS other", "sensor_id AS neighbour_id"), "other"
     )
-    nearest = _first(found, count + 1, ["visitor"], ["distance", "neighbour_id"]).drop("place")
-    by_shape = materialize(stand_ins.join(nearest, "visitor"))
-    others = shapes.join(by_shape, "shape").where("neighbour_id != sensor_id")
-    ranked = _first(others, count, ["sensor_id"], ["distance", "neighbour_id"])
-    return ranked.select("sensor_id", "place", "neighbour_id", "distance")
+    best = materialize(_first(offered, count + 1, ["stand_in"], ["distance", "neighbour_id"]))
+    others = members.join(best.drop("place"), "stand_in").where("neighbour_id != sensor_id")
+    return _nearest(others, count).select("sensor_id", "place", "neighbour_id", "distance")
 
 
 def _first(rows: DataFrame, count: int, group: list[str], order: list[str]) -> DataFrame:
@@ -87,68 +82,162 @@ def _first(rows: DataFrame, count: int, group: list[str], order: list[str]) -> D
     return rows.withColumn("place", place).where(f"place <= {count}")
 
 
-def _pick_pivots(distinct_shapes: DataFrame, cell_size: int) -> np.ndarray:
-    """Shapes drawn by hash, so that cells are smaller where shapes are denser."""
-    wanted = min(math.ceil(distinct_shapes.count() / cell_size), MAX_PIVOTS)
-    drawn = distinct_shapes.select("shape").orderBy(F.xxhash64("shape")).take(wanted)
-    return np.array([shape for (shape,) in drawn]).reshape(-1, HOURS_PER_DAY)
-
-
-def _cell_pieces(points: DataFrame, pivots: np.ndarray, piece_size: int) -> DataFrame:
-    """The cells in rows of up to ``piece_size`` members: their ids and their shapes end to end."""
-    half_squares = (pivots**2).sum(axis=1) / 2
-    own_cell = array_udf(lambda shape: (half_squares - pivots @ shape).argmin(), "int")
-    piece = f"(row_number() OVER (PARTITION BY cell ORDER BY shape) - 1) div {piece_size}"
-    return (
-        points.withColumn("cell", own_cell("shape"))
-        .withColumn("piece", F.expr(piece))
-        .groupBy("cell", "piece")
-        .agg(*named(members="collect_list(struct(sensor_id, shape))"))
-        .select("cell", *named(ids="members.sensor_id", shapes="flatten(members.shape)"))
+def _nearest(links: DataFrame, count: int) -> DataFrame:
+    return _first(links, count, ["sensor_id"], ["distance", "neighbour_id"])
+
+
+def _nearest_shapes(points: DataFrame, count: int, cell_size: int, trees: int) -> DataFrame:
+    """Links from each distinct shape to the ``count`` nearest that are found."""
+    size, kept = points.count(), count + _SPARE_NEIGHBOURS
+    levels = _levels(size, cell_size)
+    found = _cell_mates(points, levels, cell_size, trees if levels else 1, kept)
+    links = _shortlists(found.withColumn("is_new", F.lit(True)), kept)
+    wanted = f"place <= {count}"
+    while levels and links.where(f"is_new AND {wanted}").count() > _SETTLED_SHARE * count * size:
+        known = links.drop("place").withColumn("is_new", F.lit(False))
+        found = _introductions(links, points, kept).withColumn("is_new", F.lit(True))
+        links = _shortlists(known.unionByName(found), kept)
+    return links.where(wanted).select("sensor_id", "neighbour_id", "distance")
+
+
+def _shortlists(links: DataFrame, kept: int) -> DataFrame:
+    """Each shape's nearest distinct neighbours. One ``is_new`` unless it was already listed."""
+    pairs = links.repartition("sensor_id").groupBy("sensor_id", "neighbour_id")
+    once = pairs.agg(*named(distance="min(distance)", is_new="bool_and(is_new)"))
+    return materialize(_nearest(once, kept))
+
+
+def _levels(size: int, cell_size: int) -> int:
+    """How often so many shapes must be halved to fit into cells."""
+    return math.ceil(math.log2(max(size / cell_size, 1)))
+
+
+class _ProjectionTree:
+    """Halves some points ``levels`` times, each time across the line through two of them."""
+
+    def __init__(self, points: np.ndarray, levels: int, seed: int):
+        random = np.random.default_rng(seed)
+        self._levels = levels
+        self._directions = np.zeros((1 << levels, points.shape[1]))
+        self._medians = np.zeros(1 << levels)
+        parts = {1: points}
+        for node in range(1, 1 << levels):
+            part = parts.pop(node)
+            if len(part) > 1:
+                one, other = random.choice(part, 2, replace=False)
+                # The tilt keeps points on a grid from tying.
+                tilt = random.normal(0, 0.01 * np.abs(one - other).max(), len(one))
+                self._directions[node] = one - other + tilt
+                self._medians[node] = np.median(part @ self._directions[node])
+            is_beyond = part @ self._directions[node] > self._medians[node]
+            parts |= {2 * node: part[~is_beyond], 2 * node + 1: part[is_beyond]}
+
+    def leaves(self, points: np.ndarray) -> np.ndarray:
+        node = np.ones(len(points), np.int32)
+        for _ in range(self._levels):
+            along = np.einsum("ij,ij->i", points, self._directions[node])
+            node = 2 * node + (along > self._medians[node])
+        return node
+
+
+def _cell_mates(points: DataFrame, levels: int, cell_size: int, trees: int, kept: int) -> DataFrame:
+    """Links to the ``kept`` nearest shapes in each shape's cell of each tree."""
+    shared_levels = min(max(levels - _LOCAL_LEVELS, 0), _MAX_SHARED_LEVELS)
+    drawn = points.orderBy(F.xxhash64("shape")).limit(_SAMPLE_PER_REGION << shared_levels)
+    sample = _matrix(drawn.toArrow()["shape"].combine_chunks())
+    tops = [_ProjectionTree(sample, shared_levels, seed) for seed in range(trees)]
+
+    def regions(shapes: pa.Array) -> pa.Array:
+        leaves = np.column_stack([top.leaves(_matrix(shapes)) for top in tops])
+        return pa.ListArray.from_arrays(np.arange(len(shapes) + 1) * trees, leaves.ravel())
+
+    def search(key: tuple, region: pa.Table) -> pa.Table:
+        return _search_region(region.sort_by("sensor_id"), key[0].as_py(), cell_size, kept)
+
+    in_trees = F.posexplode(F.arrow_udf(regions, "array<int>")("shape")).alias("tree", "region")
+    # Few bytes cause much work here, so the number of tasks is not left to their size.
+    tasks = min(trees << shared_levels, 4 * points.sparkSession.sparkContext.defaultParallelism)
+    dealt = points.select("*", in_trees).repartition(tasks, "tree", "region")
+    return dealt.groupBy("tree", "region").applyInArrow(search, _LINKS)
+
+
+def _search_region(region: pa.Table, seed: int, cell_size: int, kept: int) -> pa.Table:
+    ids, shapes = region["sensor_id"].to_numpy(), _matrix(region["shape"].combine_chunks())
+    cells = _ProjectionTree(shapes, _levels(len(ids), cell_size), seed).leaves(shapes)
+    order = np.argsort(cells, kind="stable")
+    found = []
+    for members in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1):
+        squares = _squared_distances(shapes[members])
+        np.fill_diagonal(squares, np.inf)
+        others = min(kept, len(members) - 1)
+        who = np.repeat(members, others)
+        whom = members[np.argpartition(squares, others)[:, :others].ravel()]
+        found.append(_links(ids[who], ids[whom], shapes[who], shapes[whom]))
+    return pa.Table.from_batches(found)
+
+
+def _introductions(links: DataFrame, points: DataFrame, kept: int) -> DataFrame:
+    """Closer links within each shape's *circle*: those that it lists, and those that list it.
+
+    A shape that very many list has several circles, each with its own list and a share of them.
+    """
+    listers = links.groupBy(F.col("neighbour_id").alias("centre"))
+    shares = materialize(listers.agg(*named(circles=f"ceil(count(*) / {kept})")))
+    listed = (
+        links.selectExpr("sensor_id AS centre", "neighbour_id AS sensor_id", "is_new")
+        .join(shares, "centre", "left")
+        .withColumn("circle", F.expr("explode(sequence(0, coalesce(circles, 1) - 1))"))
+    )
+    listing = (
+        links.selectExpr("neighbour_id AS centre", "sensor_id", "is_new")
+        .join(shares, "centre")
+        .withColumn("circle", F.expr("pmod(hash(sensor_id), circles)"))
     )
+    reach = f"if(count(*) < {kept}, double('Infinity'), max(distance))"
+    reaches = links.groupBy("sensor_id").agg(*named(reach=reach))
+    described = points.join(reaches, "sensor_id", "left").fillna(math.inf, "reach")
+    circles = (
+        listed.union(listing)
+        .groupBy("centre", "circle", "sensor_id")
+        .agg(*named(is_new="bool_or(is_new)"))
+        .join(materialize(described), "sensor_id")
+        .groupBy("centre", "circle")
+        .agg(*named(members="collect_list(struct(sensor_id, is_new, reach, shape))"))
+    )
+    return circles.select("members").mapInArrow(_introduce, _LINKS)
 
 
-def _plan_visits(
-    batches: Iterator[pd.DataFrame], pivots: np.ndarray, count: int, reach_share: float
-) -> Iterator[pd.DataFrame]:
-    """For each piece, yield one row per cell that some of its members have to visit."""
-    for batch in batches:
-        for cell, ids, shapes in batch.itertuples(index=False):
-            members = shapes.reshape(len(ids), -1)
-            reaches = np.sqrt(_nth_smallest(_squared_distances(members, members), count))
-            to_pivots = _squared_distances(members, pivots)
-            between_pivots = np.maximum(np.linalg.norm(pivots - pivots[cell], axis=1), _ROUNDING)
-            to_borders = (to_pivots - to_pivots[:, [cell]] - _ROUNDING) / (2 * between_pivots)
-            must_visit = to_borders <= reach_share * reaches[:, None]
-            yield pd.DataFrame(
-                (visited, ids[who], members[who].ravel(), reaches[who])
-                for visited, who in enumerate(must_visit.T)
-                if who.any()
-            )
-
-
-def _search_pieces(batches: Iterator[pd.DataFrame], count: int) -> Iterator[pd.DataFrame]:
-    """Yield each visitor's nearest members within its reach, one more for the visitor itself."""
+def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Circles are padded to one size, so that many are compared in a single matrix product."""
     for batch in batches:
-        finds = []
-        for visit in batch.itertuples():
-            visitors = visit.visitor_shapes.reshape(len(visit.visitors), -1)
-            members = visit.shapes.reshape(len(visit.ids), -1)
-            squares = _squared_distances(visitors, members)
-            limits = np.minimum(visit.reaches**2, _nth_smallest(squares, count))
-            who, whom = np.nonzero(squares <= limits[:, None])
-            distances = np.linalg.norm(visitors[who] - members[whom], axis=1)
-            finds.append((visit.visitors[who], visit.ids[whom], distances))
-        yield pd.DataFrame(dict(enumerate(map(np.concatenate, zip(*finds)))))
-
-
-def _nth_smallest(squares: np.ndarray, n: int) -> np.ndarray:
-    """A safe upper bound on each row's value at index ``n`` in sorted order; infinite if none."""
-    if squares.shape[1] <= n:
-        return np.full(len(squares), np.inf)
-    return np.partition(squares, n)[:, n] + _ROUNDING
-
-
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    squares = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
-    return np.maximum(squares, 0)
+        for first in range(0, len(batch), _CIRCLES_AT_ONCE):
+            circles = batch["members"][first : first + _CIRCLES_AT_ONCE]
+            *scalars, shapes = circles.flatten().flatten()
+            ids, is_new, reach = (column.to_numpy(zero_copy_only=False) for column in scalars)
+            shapes, sizes = _matrix(shapes), circles.value_lengths().to_numpy()
+            is_member = np.arange(sizes.max()) < sizes[:, None]
+            seats = np.cumsum(is_member).reshape(is_member.shape) - 1
+            is_closer = _squared_distances(shapes[seats]) <= np.square(reach[seats])[:, :, None]
+            is_closer &= is_new[seats][:, :, None] | is_new[seats][:, None, :]
+            is_closer &= is_member[:, :, None] & is_member[:, None, :] & ~np.eye(sizes.max(), dtype=bool)
+            circle, one, other = np.nonzero(is_closer)
+            who, whom = seats[circle, one], seats[circle, other]
+            yield _links(ids[who], ids[whom], shapes[who], shapes[whom])
+
+
+def _links(
+    ids: np.ndarray, other_ids: np.ndarray, shapes: np.ndarray, other_shapes: np.ndarray
+) -> pa.RecordBatch:
+    distances = np.linalg.norm(shapes - other_shapes, axis=1)
+    return pa.record_batch({"sensor_id": ids, "neighbour_id": other_ids, "distance": distances})
+
+
+def _matrix(shapes: pa.ListArray) -> np.ndarray:
+    return shapes.flatten().to_numpy().reshape(-1, HOURS_PER_DAY)
+
+
+def _squared_distances(shapes: np.ndarray) -> np.ndarray:
+    """Between all shapes along the last axis but one. Centring keeps close shapes apart."""
+    centred = shapes - shapes[..., :1, :]
+    lengths = np.square(centred).sum(axis=-1)
+    return lengths[..., :, None] + lengths[..., None, :] - 2 * centred @ centred.swapaxes(-1, -2)

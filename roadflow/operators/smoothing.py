@@ -5,15 +5,17 @@ import sys
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.clock import HOUR
 from roadflow.functions.expressions import named
-from roadflow.functions.udfs import array_udf
+from roadflow.functions.segments import owners
+from roadflow.functions.udfs import series_udf
 from roadflow.operators.series import ALONG_HOURS, in_blocks, look_back
 
-_SMOOTHED_TYPE = "array<struct<expected_flow double, smoothed_level double, smoothed_trend double>>"
+_SMOOTHED = "expected_flow double, smoothed_level double, smoothed_trend double"
 
 
 def fill_short_gaps(hours: DataFrame, max_gap_hours: int = 6) -> DataFrame:
@@ -47,7 +49,7 @@ def smooth_level_and_trend(
     rounding.
     """
     smooth = partial(_holt, level_weight=level_weight, trend_weight=trend_weight)
-    smoothed = array_udf(smooth, _SMOOTHED_TYPE)("points.hour", "points.flow")
+    smoothed = series_udf(smooth, _SMOOTHED)("points")
     return (
         in_blocks(hours, _hours_to_forget(level_weight, trend_weight))
         .groupBy("sensor_id", "block")
@@ -68,20 +70,23 @@ def smooth_level_and_trend(
 
 
 def _holt(
-    hours: np.ndarray, flows: np.ndarray, level_weight: float, trend_weight: float
-) -> list[tuple[float | None, float, float]]:
-    states = []
-    level = trend = 0.0
-    follows_on = np.diff(hours, prepend=hours[0]) == 1
-    for continues, flow in zip(follows_on.tolist(), flows.tolist()):
-        if continues:
-            expected = level + trend
-            correction = level_weight * (flow - expected)
-            level, trend = expected + correction, trend + trend_weight * correction
-        else:
-            expected, level, trend = None, flow, 0.0
-        states.append((expected, level, trend))
-    return states
+    offsets: np.ndarray,
+    hours: np.ndarray,
+    flows: np.ndarray,
+    *_: np.ndarray,
+    level_weight: float,
+    trend_weight: float,
+) -> tuple:
+    """All unbroken runs of hours in a batch take each step of the recurrence together."""
+    follows_on = np.append(np.diff(hours, prepend=0) == 1, False)
+    follows_on[offsets] = False
+    expected, level, trend = np.zeros(len(flows)), flows.copy(), np.zeros(len(flows))
+    at = np.flatnonzero(~follows_on[:-1])
+    while len(at := at[follows_on[at + 1]] + 1):
+        expected[at] = level[at - 1] + trend[at - 1]
+        correction = level_weight * (flows[at] - expected[at])
+        level[at], trend[at] = expected[at] + correction, trend[at - 1] + trend_weight * correction
+    return owners(offsets), pa.array(expected, mask=~follows_on[:-1]), level, trend
 
 
 def _hours_to_forget(level_weight: float, trend_weight: float) -> int:

@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import seasonality, segmentation, series, similarity, smoothing
+from roadflow.operators import (
+    decomposition,
+    seasonality,
+    segmentation,
+    series,
+    similarity,
+    smoothing,
+)
 from roadflow.plans.shared_sql import HOURLY_FLOW
 from roadflow.sources import dataset
 
@@ -150,8 +157,7 @@ def level_shift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every sensor, the five with the most similar daily rhythm, as stand-ins."""
-    shapes = similarity.daily_shapes(_hours(spark, data_dir))
-    return similarity.nearest_sensors(shapes, reach_share=similarity.QUICK_REACH_SHARE)
+    return similarity.nearest_sensors(similarity.daily_shapes(_hours(spark, data_dir)))
 
 
 APPROX_SIMILAR_SENSORS_SQL = f"""
@@ -171,3 +177,29 @@ APPROX_SIMILAR_SENSORS_SQL = f"""
                PARTITION BY sensor_id ORDER BY round(distance, 12), neighbour_id)::INT AS place,
            neighbour_id, distance
     FROM distances QUALIFY place <= 5"""
+
+
+def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's hourly flow as a slow trend, a weekly cycle and a remainder."""
+    return decomposition.decompose_weekly(_hours(spark, data_dir))
+
+
+_DECOMPOSITION_PASSES = ",".join(
+    f"""
+    pass_{number + 1} AS (
+        SELECT *, avg(ln(flow) - trend) OVER (
+                      PARTITION BY sensor_id, isodow(window_start), hour(window_start)) AS season
+        FROM (
+            SELECT sensor_id, window_start, flow, avg(ln(flow) - season) OVER (
+                       PARTITION BY sensor_id ORDER BY window_start RANGE BETWEEN
+                       INTERVAL 84 HOUR PRECEDING AND INTERVAL 84 HOUR FOLLOWING) AS trend
+            FROM pass_{number}))"""
+    for number in range(5)
+)
+
+SEASONAL_DECOMPOSITION_SQL = f"""
+    WITH {HOURLY_FLOW}, pass_0 AS (SELECT *, 0 AS season FROM hourly), {_DECOMPOSITION_PASSES}
+    SELECT sensor_id, window_start, flow AS avg_cars_per_hour, exp(trend) AS trend_flow,
+           exp(season) AS seasonal_factor, flow / exp(season) AS adjusted_flow,
+           adjusted_flow / trend_flow AS remainder_factor
+    FROM pass_5"""
