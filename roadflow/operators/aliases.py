@@ -5,12 +5,7 @@ as a default value at a reset clock. These exact reductions avoid that:
 
 * Readings with the same set of senders merge into one *cohort*, weighted by their number.
 * Sensors that are in the very same cohorts are *twins*. The first of them acts for all.
-* A cohort heavy enough to link its members is a clique. Each sensor's largest such cohort is its
-  *home*: links within it are counted from its size and never listed.
-* Copies that each lack different readings share no heavy cohort. But sensors that all hold well
-  over half of one pool of readings must overlap, so they are entered as a clique too.
-* A sensor's other large cohorts are *spared* the search for partners, as long as they weigh too
-  little to make a link by themselves. They are only checked against partners found elsewhere.
+* The remaining overlaps are counted on bitmaps, many sensors at a time (see :mod:`overlaps`).
 """
 
 from pyspark.sql import DataFrame
@@ -19,40 +14,37 @@ from pyspark.sql import functions as F
 from roadflow.functions.expressions import named
 from roadflow.operators.cleaning import live_readings, valid_readings
 from roadflow.operators.graph import smallest_connected
+from roadflow.operators.overlaps import TILE_SENSORS, spanning_links
 from roadflow.schemas import READING_COLUMNS
 from roadflow.sources.workspace import materialize
 
 MIN_SHARED_READINGS = 20
 _COPIES_AT_ONCE = 1_000_000
-# Cohorts are numbered from 0, and evident cliques from -2 downwards.
-_NO_HOME = -1
 
 
 def alias_groups(
-    readings: DataFrame, min_shared: int = MIN_SHARED_READINGS, large_cohort: int = 8
+    readings: DataFrame, min_shared: int = MIN_SHARED_READINGS, tile_size: int = TILE_SENSORS
 ) -> DataFrame:
     """Each sensor with a live reading, with the group of ids that it is connected to.
 
     ``group_id`` is the group's smallest id, and ``direct_links`` counts the ids linked to this one.
     Links connect through chains of any length.
 
-    Two ids are linked if they share ``min_shared`` distinct pairs of time and value. The size
-    from which a cohort counts as large changes the cost but never the result.
+    Two ids are linked if they share ``min_shared`` distinct pairs of time and value.
+    ``tile_size`` changes the cost but never the result.
     """
     live = live_readings(readings).select(*READING_COLUMNS)
     members = materialize(_cohort_members(live))
     twins = materialize(_twins(members))
     acting = members.join(twins.where("sensor_id = first_twin").drop("first_twin"), "sensor_id")
-    cliques = _evident_cliques(acting.where(f"size >= {large_cohort}"), min_shared)
-    with_roles = materialize(_with_roles(acting.unionByName(cliques), min_shared, large_cohort))
-    links = materialize(_links(with_roles, min_shared))
+    links = materialize(spanning_links(materialize(acting), min_shared, tile_size))
     roots = smallest_connected(links.selectExpr("sensor_id AS a", "partner AS b"))
 
     per_twins = (
         links.selectExpr("sensor_id AS first_twin", "sensor_id AS root", "links")
         .union(roots.selectExpr("node", "root", "0L"))
         .groupBy("first_twin")
-        .agg(*named(group_id="min(root)", direct_links="sum(links)"))
+        .agg(*named(group_id="min(root)", direct_links="sum(links) - 1"))
     )
     linked = twins.join(materialize(per_twins), "first_twin")
     sizes = materialize(linked.groupBy("group_id").agg(*named(group_size="count(*)")))
@@ -94,26 +86,17 @@ def merge_aliases(readings: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _cohort_members(live: DataFrame) -> DataFrame:
-    """One row per cohort and member, with the cohort's size, smallest member and weight.
-
-    Its ``anchor`` is a member drawn by hash, which similar cohorts are likely to have in common.
-    """
+    """One row per ``cohort`` and member, with the cohort's ``weight``."""
     reading = ["measured_at", "value"]
     has_several_senders = named(is_shared="min(sensor_id) < max(sensor_id)")
     shared = live.groupBy(reading).agg(*has_several_senders).where("is_shared")
     senders = materialize(live.join(materialize(shared), reading, "left_semi").distinct())
-    per_reading = {
-        "senders": _set_key("sensor_id"),
-        "size": "count(*)",
-        "smallest": "min(sensor_id)",
-        "anchor": "min_by(sensor_id, xxhash64(sensor_id))",
-    }
     # Any one of a cohort's readings leads back to its members.
     example = {name: f"min_by({name}, xxhash64({', '.join(reading)}))" for name in reading}
     cohorts = (
         senders.groupBy(reading)
-        .agg(*named(**per_reading))
-        .groupBy(*per_reading)
+        .agg(*named(senders=_set_key("sensor_id")))
+        .groupBy("senders")
         .agg(*named(weight="count(*)", **example))
         .withColumn("cohort", F.monotonically_increasing_id())
         .drop("senders")
@@ -131,90 +114,3 @@ def _twins(members: DataFrame) -> DataFrame:
 def _set_key(item: str) -> str:
     """An aggregate: a 128-bit fingerprint of a group's distinct items, whatever their order."""
     return f"bit_xor(xxhash64(1, {item})) || ':' || bit_xor(xxhash64(2, {item}))"
-
-
-def _evident_cliques(members: DataFrame, min_shared: int) -> DataFrame:
-    """Further cohorts, each just heavy enough, of sensors that are certain to be linked.
-
-    The cohorts with one anchor form a pool. Two sensors that hold ``a`` and ``b`` of its readings
-    share at least ``a + b - pool`` of them, so no two have to be compared.
-    """
-    holders = materialize(
-        members.groupBy("anchor", "sensor_id", "twins")
-        .agg(*named(held="sum(weight)", first_cohort="min(cohort)"))
-        .where(f"held >= {min_shared}")
-    )
-    if holders.isEmpty():
-        return members.limit(0)
-    pools = holders.groupBy("anchor").agg(*named(pool="max(held)", cohort="-2 - min(first_cohort)"))
-    inside = holders.join(pools, "anchor").where(f"2 * held - pool >= {min_shared}")
-    cliques = inside.groupBy("cohort").agg(
-        *named(size="sum(twins)", smallest="min(sensor_id)", weight=f"{min_shared}L")
-    )
-    return inside.join(cliques.where("size > 1"), "cohort").select(members.columns)
-
-
-def _with_roles(members: DataFrame, min_shared: int, large_cohort: int) -> DataFrame:
-    """Add the sensor's ``home`` and whether a cohort ``is_spared``.
-
-    A busy sensor may be in very many cohorts, so each task passes on only its largest few: the
-    largest clique, and as many light cohorts as could ever be spared.
-    """
-    largest_first = "OVER (PARTITION BY sensor_id, is_clique ORDER BY size DESC, cohort)"
-    roles = (
-        members.withColumn("is_clique", F.expr(f"weight >= {min_shared}"))
-        .where(f"is_clique OR size >= {large_cohort}")
-        .withColumn("place", F.expr(f"row_number() {largest_first}"))
-        .where(f"place <= {min_shared}")
-        .withColumn("is_spared", F.expr(f"sum(weight) {largest_first} < {min_shared}"))
-        .groupBy("sensor_id")
-        .agg(
-            *named(
-                home="max(cohort) FILTER (WHERE is_clique AND place = 1)",
-                spared="collect_list(cohort) FILTER (WHERE is_spared)",
-            )
-        )
-    )
-    return members.join(materialize(roles), "sensor_id", "left").select(
-        *members.columns,
-        *named(
-            home=f"coalesce(home, {_NO_HOME})", is_spared="array_contains(spared, cohort) IS TRUE"
-        ),
-    )
-
-
-def _links(members: DataFrame, min_shared: int) -> DataFrame:
-    """Rows of ``sensor_id``, a ``partner`` and the number of ``links`` that the row stands for."""
-    at_home = members.where("cohort = home").selectExpr(
-        "sensor_id", "smallest AS partner", "size - 1 AS links"
-    )
-    return at_home.unionByName(_links_outside_home(members, min_shared))
-
-
-def _links_outside_home(members: DataFrame, min_shared: int) -> DataFrame:
-    """A sensor is its own partner here if it is linked to its twins."""
-    belongs = members.selectExpr("cohort", "sensor_id AS partner")
-    searched = members.where("cohort != home AND NOT is_spared")
-    outsiders = (
-        searched.select("home", "cohort")
-        .distinct()
-        .join(members.selectExpr("cohort", "sensor_id AS partner", "twins AS partners"), "cohort")
-        .join(belongs.withColumnRenamed("cohort", "home"), ["home", "partner"], "left_anti")
-    )
-    pair = ["sensor_id", "partner", "links"]
-    found = (
-        searched.join(outsiders, ["home", "cohort"])
-        .withColumn("links", F.expr("partners - int(partner = sensor_id)"))
-        .where("links > 0")
-        .groupBy(pair)
-        .agg(*named(weight="sum(weight)"))
-    )
-    checked = (
-        found.where(f"weight < {min_shared}")
-        .select(pair)
-        .join(members.where("is_spared"), "sensor_id")
-        .join(belongs, ["cohort", "partner"], "left_semi")
-        .select(*pair, "weight")
-    )
-    shared = found.union(checked).groupBy(pair).agg(*named(weight="sum(weight)"))
-    return shared.where(f"weight >= {min_shared}").select(pair)

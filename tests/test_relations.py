@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from roadflow.operators import similarity
+from roadflow.operators import overlaps, similarity
 from roadflow.operators.aliases import alias_groups
 from roadflow.operators.graph import smallest_connected
 from roadflow.operators.similarity import nearest_sensors
@@ -21,8 +21,9 @@ def test_a_long_shuffled_chain_is_one_component(spark):
     assert_rows(smallest_connected(edges), [(node, 100) for node in range(101, 160)] + [(2, 1)])
 
 
-@pytest.mark.parametrize("large_cohort", [2, 8])
-def test_alias_groups_equal_a_comparison_of_all_pairs(spark, large_cohort):
+@pytest.mark.parametrize("tile_size", [2, 8, 512])
+def test_alias_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, tile_size):
+    monkeypatch.setattr(overlaps, "_COHORTS_PER_TASK", 10)
     draw = random.Random(2)
     seconds = {sensor: {1000, *draw.sample(range(70), 8)} for sensor in range(40)}
     for clique, shared in [(range(5), 2000), (range(4, 7), 3000), (range(30, 32), 4000)]:
@@ -48,7 +49,7 @@ def test_alias_groups_equal_a_comparison_of_all_pairs(spark, large_cohort):
     assert len({group_size for _, _, group_size, _ in expected}) >= 3
 
     readings = readings_of(spark, rows + rows[::3] + outages + INVALID_ROWS)
-    assert_rows(alias_groups(readings, min_shared=5, large_cohort=large_cohort), expected)
+    assert_rows(alias_groups(readings, min_shared=5, tile_size=tile_size), expected)
 
 
 def test_thousands_of_copies_and_a_universal_reading_are_never_paired(spark):
@@ -79,6 +80,18 @@ def test_copies_that_each_lack_other_readings_are_never_paired(spark):
     assert_rows(groups.groupBy("group_size", "direct_links").count(), [(10_000, 9_999, 10_000)])
 
 
+def test_sensors_that_each_hold_a_third_of_the_same_readings_are_counted_exactly(spark):
+    """A row per pair and shared reading would make three hundred million."""
+    holds = np.random.default_rng(5).random((5000, 100)) < 0.35
+    linked = holds.astype(np.float32) @ holds.T >= 20
+    np.fill_diagonal(linked, False)
+    readings = readings_of(spark, [(*held, 5.0) for held in np.argwhere(holds).tolist()])
+    found = np.array(sorted(rows_of(alias_groups(readings))))
+    assert found[:, 3].tolist() == linked.sum(axis=1).tolist()
+    assert all(len(set(found[[sensor, *np.flatnonzero(linked[sensor])], 1])) == 1 for sensor in range(5000))
+    assert ((found[:, 2] > 1) == linked.any(axis=1)).all()
+
+
 @pytest.mark.parametrize(("sensors", "cell_size"), [(3, 256), (300, 4), (300, 30)])
 def test_nearest_sensors_are_the_true_ones(spark, sensors, cell_size):
     draw = np.random.default_rng(3)
@@ -95,25 +108,24 @@ def test_nearest_sensors_are_the_true_ones(spark, sensors, cell_size):
     assert_rows(nearest_sensors(frame, 5, cell_size), expected)
 
 
-def random_shapes(spark, sensors: int):
-    """Pure noise, the hardest case for the search, with each sensor's five true distances."""
-    points = np.random.default_rng(4).normal(size=(sensors, 24))
-    distances = np.array([np.sort(np.linalg.norm(points - own, axis=1))[1:6] for own in points])
-    ddl = "sensor_id bigint, shape array<double>"
-    return literal_rows(spark, enumerate(points.tolist()), ddl), distances
-
-
-def found_distances(nearest) -> np.ndarray:
-    return np.array([distance for *_, distance in sorted(rows_of(nearest))]).reshape(-1, 5)
+def share_of_true_neighbours(spark, points: np.ndarray, **settings) -> float:
+    """Of 1,000 sensors' neighbours, the share no farther than their true fifth nearest."""
+    shapes = literal_rows(spark, enumerate(points.tolist()), "sensor_id bigint, shape array<double>")
+    found = np.array(sorted(rows_of(nearest_sensors(shapes, **settings))))[:, 3].reshape(-1, 5)
+    assert len(found) == len(points)
+    fifth = [np.partition(np.linalg.norm(points - own, axis=1), 5)[5] for own in points[:1000]]
+    return np.mean(found[:1000].T <= np.array(fifth) + 1e-9)
 
 
-def test_the_search_stays_exact_when_the_cells_outgrow_the_pivots(spark, monkeypatch):
-    monkeypatch.setattr(similarity, "MAX_PIVOTS", 3)
-    shapes, distances = random_shapes(spark, 400)
-    assert np.allclose(found_distances(nearest_sensors(shapes, cell_size=8)), distances)
+def test_the_search_stays_exact_when_the_cells_outgrow_the_shared_levels(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_MAX_SHARED_LEVELS", 1)
+    points = np.random.default_rng(4).normal(size=(400, 24))
+    assert share_of_true_neighbours(spark, points, cell_size=8) == 1
 
 
-def test_the_quick_search_finds_nearly_all_true_neighbours(spark):
-    shapes, distances = random_shapes(spark, 5000)
-    found = found_distances(nearest_sensors(shapes, reach_share=similarity.QUICK_REACH_SHARE))
-    assert np.mean(found <= distances[:, [-1]] + 1e-9) > 0.95
+@pytest.mark.parametrize("spread_of_clusters", [3, 0], ids=["clusters", "noise"])
+def test_nearly_all_true_neighbours_are_found_among_fifty_thousand(spark, spread_of_clusters):
+    draw = np.random.default_rng(4)
+    centres = draw.normal(0, spread_of_clusters, (20, 24))
+    points = centres[draw.integers(0, 20, 50_000)] + draw.normal(size=(50_000, 24))
+    assert share_of_true_neighbours(spark, points) > 0.95
