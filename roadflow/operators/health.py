@@ -1,6 +1,6 @@
 """The state of the sensors themselves: what they delivered, and when they failed or fell silent."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.clock import (
@@ -15,8 +15,10 @@ from roadflow.functions.clock import (
 from roadflow.functions.expressions import named
 from roadflow.functions.validity import LIVE_MINIMUM, is_valid
 from roadflow.operators.cleaning import require_sensors, valid_readings
+from roadflow.operators.eras import with_era
 from roadflow.operators.ordering import running_maximum, values_at_ranks
 from roadflow.operators.runs import find_runs
+from roadflow.sources.workspace import materialize
 
 _SECOND_BIT = "shiftleft(1L, int(unix_seconds(measured_at) & 63))"
 _RUN_SPAN = {
@@ -156,22 +158,37 @@ def reporting_gaps(readings: DataFrame, max_silence: int = 30 * MINUTE) -> DataF
 def monthly_availability(readings: DataFrame) -> DataFrame:
     """Per sensor and month, how its hours divide between live, in outage and silent.
 
-    A sensor is expected to report from its first to its last valid reading of the month. An hour
-    is live if it has any live reading, and in outage if it has only outage values.
+    A sensor is expected to report in every hour from its first to its last valid reading of an era
+    (see :mod:`eras`), so silences count across month ends and a wholly silent month has a row. An
+    hour is live if it has any live reading, and in outage if it has only outage values.
     """
-    expected = f"(unix_seconds(max(hour)) - unix_seconds(min(hour))) div {HOUR} + 1"
+
+    def month_of(time: str) -> Column:
+        return F.trunc(utc_date(time), "month")
+
+    heard = valid_readings(readings).groupBy(
+        "sensor_id", window_start("measured_at").alias("window_start")
+    )
+    hours = with_era(materialize(heard.agg(*named(is_live=f"max(value) >= {LIVE_MINIMUM}"))))
+    months = F.sequence(month_of("first"), month_of("last"), F.expr("INTERVAL 1 MONTH"))
+    start = f"greatest(unix_seconds(first), unix_date(month) * {DAY}L)"
+    end = f"least(unix_seconds(last) + {HOUR}, unix_date(add_months(month, 1)) * {DAY}L)"
+    expected = (
+        hours.groupBy("sensor_id", "era")
+        .agg(*named(first="min(window_start)", last="max(window_start)"))
+        .withColumn("month", F.explode(months))
+        .select("sensor_id", "month", *named(expected=f"({end} - {start}) div {HOUR}"))
+    )
+    counted = hours.groupBy("sensor_id", month_of("window_start").alias("month")).agg(
+        *named(live_hours="count_if(is_live)", outage_hours="count_if(NOT is_live)")
+    )
     return (
-        valid_readings(readings)
-        .groupBy("sensor_id", window_start("measured_at").alias("hour"))
-        .agg(*named(is_live=f"max(value) >= {LIVE_MINIMUM}"))
-        .groupBy("sensor_id", F.trunc(utc_date("hour"), "month").alias("month"))
-        .agg(
-            *named(
-                live_hours="count_if(is_live)",
-                outage_hours="count_if(NOT is_live)",
-                silent_hours=f"{expected} - count(*)",
-                availability=f"count_if(is_live) / ({expected})",
-            )
+        expected.join(counted, ["sensor_id", "month"], "left")
+        .fillna(0, ["live_hours", "outage_hours"])
+        .selectExpr(
+            *counted.columns,
+            "expected - live_hours - outage_hours AS silent_hours",
+            "live_hours / expected AS availability",
         )
     )
 

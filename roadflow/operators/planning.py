@@ -15,60 +15,73 @@ def average_daily_traffic(hours: DataFrame) -> DataFrame:
     """Each sensor's vehicles per day in each month, unbiased by which hours are missing.
 
     Flows from :func:`series.hourly_flow` are averaged per weekday and hour, and each weekday
-    counts as often as the month has it. A month needs every hour of the week at least once.
+    counts as often as the month has it. ``week_coverage`` is the share of the week's hours that
+    were seen. One that was not takes the mean of that hour on the other days of its kind, working
+    or weekend. A figure is null if it needs an hour that no day of its kind has.
     """
     slot = named(
         month=F.trunc(utc_date("window_start"), "month"),
         weekday=day_of_week("window_start"),
         hour_of_day=hour_of_day("window_start"),
     )
-    occurrences = "((day(last_day(month)) + 6 - pmod(weekday - 1 - weekday(month), 7)) div 7)"
 
-    def per_day(days: str) -> str:
-        weight = f"if({days}, {occurrences}, 0)"
-        return f"{HOURS_PER_DAY} * try_divide(sum({weight} * flow), sum({weight}))"
+    def occurrences(weekday: int | str) -> str:
+        return f"((day(last_day(month)) + 6 - pmod({weekday} - 1 - weekday(month), 7)) div 7)"
 
+    def per_day(kind: str) -> str:
+        return f"if(count_if({kind}) = {HOURS_PER_DAY}, sum(flow) FILTER (WHERE {kind}), NULL)"
+
+    days, weekend_days = "day(last_day(month))", f"({occurrences(6)} + {occurrences(7)})"
+    days_of_kind = f"if(is_weekend, {weekend_days}, {days} - {weekend_days})"
+    seen_days = occurrences("weekday")
+    vehicles = f"sum({seen_days} * flow) + ({days_of_kind} - sum({seen_days})) * avg(flow)"
+    in_month = f"working_day_traffic * ({days} - {weekend_days}) + weekend_traffic * {weekend_days}"
     return (
         hours.groupBy("sensor_id", *slot)
         .agg(*named(flow="avg(flow)", observed="count(*)"))
+        .withColumn("is_weekend", F.expr("weekday > 5"))
+        .groupBy("sensor_id", "month", "is_weekend", "hour_of_day")
+        .agg(*named(flow=f"({vehicles}) / {days_of_kind}", observed="sum(observed)", slots="count(*)"))
         .groupBy("sensor_id", "month")
         .agg(
             *named(
-                slots="count(*)",
                 hours_observed="sum(observed)",
-                daily_traffic=per_day("true"),
-                working_day_traffic=per_day("weekday <= 5"),
-                weekend_traffic=per_day("weekday > 5"),
+                week_coverage=f"sum(slots) / {HOURS_PER_WEEK}",
+                working_day_traffic=per_day("NOT is_weekend"),
+                weekend_traffic=per_day("is_weekend"),
             )
         )
-        .where(f"slots = {HOURS_PER_WEEK}")
-        .drop("slots")
+        .withColumn("daily_traffic", F.expr(f"({in_month}) / {days}"))
     )
 
 
-def design_hours(hours: DataFrame, rank: int = 30) -> DataFrame:
+def design_hours(hours: DataFrame, rank: int = 30, min_coverage: float = 0.75) -> DataFrame:
     """Each sensor's ``rank``-th busiest hour of each year, the load that a road is built for.
 
     ``k_factor`` is that hour's share of an average day's traffic. Of equal hours the earlier
-    ranks first, and a year with too few hours has no row.
+    ranks first, and a year with fewer than ``rank`` hours has none. Unseen hours can only have been
+    busier, so the flow is a lower bound. It ``is_reliable`` if ``year_coverage``, the share of the
+    year's hours that were seen, reaches ``min_coverage``.
     """
-    sensor_year = Window.partitionBy("sensor_id", "year")
-    busiest_first = sensor_year.orderBy(in_millionths("flow").desc(), "window_start")
+    busiest_first = Window.partitionBy("sensor_id", "year").orderBy(
+        in_millionths("flow").desc(), "window_start"
+    )
+    at_rank = f"FILTER (WHERE place = {rank})"
+    coverage = f"count(*) / {HOURS_PER_DAY} / dayofyear(make_date(year, 12, 31))"
     return (
         hours.withColumn("year", F.year(utc_date("window_start")))
-        .select(
-            "sensor_id",
-            "year",
+        .withColumn("place", F.row_number().over(busiest_first))
+        .groupBy("sensor_id", "year")
+        .agg(
             *named(
-                place=F.row_number().over(busiest_first),
-                hours_observed=F.count("*").over(sensor_year),
-                design_hour="window_start",
-                design_flow="flow",
-                k_factor=F.col("flow") / F.avg("flow").over(sensor_year) / HOURS_PER_DAY,
-            ),
+                hours_observed="count(*)",
+                year_coverage=coverage,
+                is_reliable=f"{coverage} >= {min_coverage}",
+                design_hour=f"max(window_start) {at_rank}",
+                design_flow=f"max(flow) {at_rank}",
+                k_factor=f"max(flow) {at_rank} / avg(flow) / {HOURS_PER_DAY}",
+            )
         )
-        .where(f"place = {rank}")
-        .drop("place")
     )
 
 

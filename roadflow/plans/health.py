@@ -80,14 +80,24 @@ def sensor_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SENSOR_AVAILABILITY_SQL = f"""
-    WITH {HISTORY}
-    SELECT sensor_id, date_trunc('month', measured_at)::DATE AS month,
-           count(DISTINCT hour) FILTER (value >= 1) AS live_hours,
-           count(DISTINCT hour) - live_hours AS outage_hours,
-           max(hour) - min(hour) + 1 - count(DISTINCT hour) AS silent_hours,
-           live_hours / (live_hours + outage_hours + silent_hours) AS availability
-    FROM (SELECT *, floor(epoch(measured_at) / 3600)::BIGINT AS hour FROM valid)
-    GROUP BY sensor_id, month"""
+    WITH {HISTORY},
+    heard AS (
+        SELECT sensor_id, date_trunc('hour', measured_at) AS hour, max(value) >= 1 AS is_live,
+               floor(epoch(measured_at) / (28 * 86400)) AS period
+        FROM valid GROUP BY ALL),
+    eras AS (
+        SELECT period, count(*) FILTER (step > 13) OVER (ORDER BY period) AS era
+        FROM (
+            SELECT period, period - lag(period) OVER (ORDER BY period) AS step
+            FROM heard GROUP BY period)),
+    expected AS (
+        SELECT sensor_id, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour
+        FROM heard JOIN eras USING (period)
+        WHERE era NOT IN (SELECT era FROM eras WHERE abs(period) < 13) GROUP BY sensor_id, era)
+    SELECT sensor_id, date_trunc('month', hour)::DATE AS month,
+           count(*) FILTER (is_live) AS live_hours, count(*) FILTER (NOT is_live) AS outage_hours,
+           count(*) - count(is_live) AS silent_hours, live_hours / count(*) AS availability
+    FROM expected LEFT JOIN heard USING (sensor_id, hour) GROUP BY sensor_id, month"""
 
 
 def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,21 +16,27 @@ def monthly_average_daily_traffic(spark: SparkSession, data_dir: str) -> DataFra
 MONTHLY_AVERAGE_DAILY_TRAFFIC_SQL = f"""
     WITH {HOURLY_FLOW},
     slots AS (
-        SELECT *, sum(n) OVER months AS hours_observed
-        FROM (
-            SELECT sensor_id, date_trunc('month', window_start)::DATE AS month,
-                   isodow(window_start) AS weekday, hour(window_start), avg(flow) AS flow,
-                   count(*) AS n
-            FROM hourly GROUP BY ALL)
-        WINDOW months AS (PARTITION BY sensor_id, month) QUALIFY count(*) OVER months = 168),
+        SELECT sensor_id, date_trunc('month', window_start)::DATE AS month,
+               isodow(window_start) AS weekday, weekday > 5 AS is_weekend,
+               hour(window_start) AS hour, avg(flow) AS flow, count(*) AS n
+        FROM hourly GROUP BY ALL),
+    months AS (
+        SELECT sensor_id, month, sum(n)::BIGINT AS hours_observed, count(*) / 168 AS week_coverage
+        FROM slots GROUP BY ALL),
+    kinds AS (SELECT sensor_id, month, is_weekend, hour, avg(flow) AS usual FROM slots GROUP BY ALL),
+    calendar AS (
+        SELECT *, isodow(month + elapsed) AS weekday, weekday > 5 AS is_weekend,
+               unnest(range(24)) AS hour
+        FROM (SELECT *, unnest(range(day(last_day(month))))::INT AS elapsed FROM months)),
     days AS (
-        SELECT sensor_id, month, hours_observed, weekday, elapsed, sum(flow) AS vehicles
-        FROM (SELECT *, unnest(range(day(last_day(month))))::INT AS elapsed FROM slots)
-        WHERE isodow(month + elapsed) = weekday GROUP BY ALL)
-    SELECT sensor_id, month, hours_observed::BIGINT AS hours_observed,
-           avg(vehicles) AS daily_traffic,
-           avg(vehicles) FILTER (weekday <= 5) AS working_day_traffic,
-           avg(vehicles) FILTER (weekday > 5) AS weekend_traffic
+        SELECT sensor_id, month, hours_observed, week_coverage, is_weekend, elapsed,
+               if(count(usual) = 24, sum(coalesce(flow, usual)), NULL) AS vehicles
+        FROM calendar LEFT JOIN kinds USING (sensor_id, month, is_weekend, hour)
+        LEFT JOIN slots USING (sensor_id, month, is_weekend, weekday, hour) GROUP BY ALL)
+    SELECT sensor_id, month, hours_observed, week_coverage,
+           avg(vehicles) FILTER (NOT is_weekend) AS working_day_traffic,
+           avg(vehicles) FILTER (is_weekend) AS weekend_traffic,
+           if(count(vehicles) = count(*), avg(vehicles), NULL) AS daily_traffic
     FROM days GROUP BY ALL"""
 
 
@@ -42,10 +48,12 @@ def design_hour_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 DESIGN_HOUR_VOLUME_SQL = f"""
     WITH {HOURLY_FLOW}
     SELECT sensor_id, year(window_start)::INT AS year, count(*) AS hours_observed,
+           count(*) / 24 / dayofyear(make_date(year, 12, 31)) AS year_coverage,
+           year_coverage >= 0.75 AS is_reliable,
            list(window_start ORDER BY round(flow, 6) DESC, window_start)[30] AS design_hour,
            list(flow ORDER BY round(flow, 6) DESC, window_start)[30] AS design_flow,
            design_flow / (24 * avg(flow)) AS k_factor
-    FROM hourly GROUP BY sensor_id, year HAVING hours_observed >= 30"""
+    FROM hourly GROUP BY sensor_id, year"""
 
 
 def peak_hour_factor(spark: SparkSession, data_dir: str) -> DataFrame:
