@@ -20,11 +20,15 @@ from roadflow.functions.clock import (
     is_weekend,
     seconds_after,
     window_number,
+    window_start,
 )
 from roadflow.functions.expressions import named
-from roadflow.operators.runs import find_hourly_runs
-from roadflow.operators.series import HOURS_PER_DAY, HOURS_PER_WEEK
-from roadflow.operators.similarity import QUICK_REACH_SHARE, daily_shapes, nearest_sensors
+from roadflow.functions.validity import LIVE_MINIMUM
+from roadflow.operators.cleaning import valid_readings
+from roadflow.operators.eras import with_era
+from roadflow.operators.runs import find_runs
+from roadflow.operators.series import HOURS_PER_WEEK
+from roadflow.operators.similarity import daily_shapes, nearest_sensors
 from roadflow.schemas import WINDOW_KEY
 from roadflow.sources.workspace import materialize
 
@@ -37,24 +41,25 @@ _OFFSET_DAYS = 7
 _MIN_OWN_ERRORS = 2 * HOURS_PER_WEEK
 
 
-def impute_outages(
-    hours: DataFrame,
-    min_gap_hours: int = 7,
-    max_gap_hours: int = 90 * HOURS_PER_DAY,
-    coverage: float = 0.9,
-) -> DataFrame:
-    """An estimate and a band for each hour of each long gap in :func:`series.hourly_flow`.
+def impute_outages(readings: DataFrame, min_gap_hours: int = 7, coverage: float = 0.9) -> DataFrame:
+    """An estimate and a band for each hour of each long stretch without a live reading.
 
-    A gap of over ``max_gap_hours`` is no outage: the sensor was out of service or its clock was
-    reset. The band is meant to hold the true flow with probability ``coverage``. ``basis`` tells
-    what the profile rests on: the ``same_kind_of_day``, ``any_day``, or just the sensor's ``mean``.
+    A sensor is in service from its first to its last valid reading of an era, outage values
+    included, so an outage counts however long it lasts and even while it is still open. The band is
+    meant to hold the true flow with probability ``coverage``. ``basis`` tells what the profile rests
+    on: the ``same_kind_of_day``, ``any_day``, just the sensor's ``mean``, or ``nothing`` if it was
+    never live, in which case the three flows are null.
     """
-    hours = materialize(hours)
+    heard = valid_readings(readings).groupBy(
+        "sensor_id", window_start("measured_at").alias("window_start")
+    )
+    live_flow = named(flow=f"avg(value) FILTER (WHERE value >= {LIVE_MINIMUM})")
+    in_service = with_era(materialize(heard.agg(*live_flow)))
+    hours = in_service.where("flow IS NOT NULL")
     observed = hours.select(*WINDOW_KEY, *named(level="ln(flow)"))
-    missing = _missing_hours(hours, min_gap_hours, max_gap_hours)
+    missing = _missing_hours(in_service, min_gap_hours)
     grid = materialize(_with_profile(observed.unionByName(missing, allowMissingColumns=True)))
-    shapes = daily_shapes(hours)
-    neighbours = nearest_sensors(shapes, _SIMILAR_SENSORS, reach_share=QUICK_REACH_SHARE)
+    neighbours = nearest_sensors(daily_shapes(hours), _SIMILAR_SENSORS)
     estimates = grid.join(materialize(_day_adjustments(grid, neighbours)), _SENSOR_DAY).withColumn(
         "estimate", F.expr("profile + adjustment")
     )
@@ -87,12 +92,26 @@ def impute_outages(
     )
 
 
-def _missing_hours(hours: DataFrame, min_gap_hours: int, max_gap_hours: int) -> DataFrame:
-    gap_hours = f"(unix_seconds(next_start) - unix_seconds(run_end)) div {HOUR}"
+def _missing_hours(in_service: DataFrame, min_gap_hours: int) -> DataFrame:
+    """The gaps between live hours, with the hour on either side of a service counted as live."""
+    hours = in_service.select(
+        "flow", *named(service="struct(sensor_id, era)", position=window_number("window_start"))
+    )
+    ends = hours.groupBy("service").agg(*named(ends="array(min(position) - 1, max(position) + 1)"))
+    points = (
+        hours.where("flow IS NOT NULL")
+        .select("service", "position")
+        .union(ends.select("service", F.explode("ends")))
+        .select("*", *named(state="true", block=f"floor(position / {4 * HOURS_PER_WEEK})"))
+    )
+    gap = named(
+        outage_start=f"timestamp_seconds((last_position + 1) * {HOUR})",
+        outage_hours="next_position - last_position - 1",
+    )
     return (
-        find_hourly_runs(hours, state="true")
-        .select("sensor_id", *named(outage_start="run_end", outage_hours=gap_hours))
-        .where(f"outage_hours BETWEEN {min_gap_hours} AND {max_gap_hours}")
+        find_runs(points, "service", max_step=1)
+        .select("service.sensor_id", *gap)
+        .where(f"outage_hours >= {min_gap_hours}")
         .withColumn("elapsed", F.expr("explode(sequence(0, outage_hours - 1))"))
         .withColumn("window_start", seconds_after("outage_start", f"elapsed * {HOUR}"))
         .drop("elapsed")
@@ -114,10 +133,11 @@ def _with_profile(grid: DataFrame) -> DataFrame:
         is_weekend=is_weekend("window_start"),
     )
     basis = """CASE WHEN same_kind IS NOT NULL THEN 'same_kind_of_day'
-                    WHEN any_day IS NOT NULL THEN 'any_day' ELSE 'mean' END"""
+                    WHEN any_day IS NOT NULL THEN 'any_day'
+                    WHEN mean IS NOT NULL THEN 'mean' ELSE 'nothing' END"""
     means = grid.where("level IS NOT NULL").groupBy("sensor_id").agg(*named(mean="avg(level)"))
     return (
-        grid.join(means, "sensor_id")
+        grid.join(means, "sensor_id", "left")
         .select("*", *calendar)
         .withColumn("any_day", F.expr(_mean_of_others("level", same_time)))
         .withColumn("same_kind", F.expr(_mean_of_others("level", f"{same_time}, is_weekend")))

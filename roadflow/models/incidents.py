@@ -4,18 +4,18 @@ A sensor's *expected* flow is what it usually sees at that time on that kind of
 how busy the rest of the day is. The evening's ordinary decline, a holiday and a lasting change of
 level are all expected, so none of them is a drop.
 
-Hourly means show where to look, and there the readings are followed minute by minute. A drop is a
-run of minutes well short of the expectation. Its cause is
+All readings are followed minute by minute. A drop is a run of minutes well short of the
+expectation. Its cause is
 
 * ``outage`` if the sensor reports outage values;
 * ``stuck`` if it repeats one value;
 * ``noisy`` if the readings in and around the drop jump about;
-* ``incident`` if traffic steps down, stays down and steps up again.
+* ``incident`` if traffic steps down, stays down and steps up again;
+* ``gradual`` if it fades in or out: a jam that clears slowly, or a flaw in the expectation.
 
-A run that merely fades in or out shows a flaw in the expectation, and is not reported.
+Where a sensor has too little history for any expectation, that stretch is listed as ``unjudged``.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,7 +27,7 @@ from roadflow.functions.validity import LIVE_MINIMUM
 from roadflow.operators.cleaning import valid_readings
 from roadflow.operators.moments import assign_windows
 from roadflow.operators.runs import find_runs, first_value, last_value
-from roadflow.operators.series import hours_around
+from roadflow.operators.series import with_overlapping_blocks
 from roadflow.schemas import WINDOW_KEY
 from roadflow.sources.workspace import materialize
 
@@ -35,6 +35,8 @@ _LIVE_VALUE = f"if(value >= {LIVE_MINIMUM}D, value, NULL)"
 _BLOCK_MINUTES = 10_000
 _ALONG_MINUTES = "PARTITION BY sensor_id, block ORDER BY position"
 
+# Unrest is averaged over this many minutes with readings on either side.
+_UNREST_NEIGHBOURS = 3
 # No single reading, such as a spike, adds more than this to the unrest around it.
 _MAX_MISFIT = 0.5
 
@@ -43,8 +45,6 @@ _MAX_MISFIT = 0.5
 class DropRules:
     """Ratios compare a flow with its expected flow."""
 
-    # An hour under this ratio is examined, together with the hour on either side.
-    suspect_ratio: float = 0.85
     # A drop lasts while minutes are under low_ratio, and counts if it is under alarm_ratio overall.
     low_ratio: float = 0.8
     alarm_ratio: float = 0.7
@@ -54,8 +54,9 @@ class DropRules:
     max_silent_minutes: int = 45
     # Readings that stray from their level by more than this share, on average, are noisy.
     max_unrest: float = 0.17
-    # An hour is judged only with this many comparable hours, and live hours on its own day.
+    # An expectation rests on this many comparable hours.
     min_peers: int = 3
+    # A day with fewer live hours is taken to be as busy as the fuller day next to it.
     min_day_hours: int = 8
 
 
@@ -66,91 +67,95 @@ def flow_drops(readings: DataFrame, rules: DropRules = DEFAULT_RULES) -> DataFra
     """Each drop from its first to its last low reading, with its ``cause``.
 
     ``flow_ratio`` is the share of the expected flow that remained, ``lost_vehicles`` the shortfall,
-    and ``hours_count`` the number of hourly windows that the drop touches.
+    and ``hours_count`` the number of hourly windows that the drop touches. The first two are null
+    for an ``unjudged`` stretch.
     """
-    minutes = _minutes(readings).join(_suspect_hours(readings, rules), list(WINDOW_KEY))
+    minutes = _minutes(readings).join(_expected_hours(readings, rules), list(WINDOW_KEY))
     sums = dict.fromkeys(("low_minutes", "remaining", "expected", "unrest"), F.sum)
     edges = {"fades_in": first_value, "fades_out": last_value}
     runs = find_runs(
         _with_state(minutes, rules),
         "sensor_id",
         wanted="state != 'normal'",
-        min_length=2,
         max_step=rules.max_silent_minutes,
         carry={"started_at": F.min, "ended_at": F.max, **edges, **sums},
     )
+    is_drop = f"""length > 1 AND last_position - first_position >= {rules.min_minutes}
+                  AND remaining < {rules.alarm_ratio} * expected"""
     cause = f"""CASE WHEN state != 'low' THEN state
                      WHEN unrest / length > {rules.max_unrest} THEN 'noisy'
-                     WHEN NOT (fades_in OR fades_out) THEN 'incident' END"""
+                     WHEN fades_in OR fades_out THEN 'gradual' ELSE 'incident' END"""
     # Each minute with readings stands for the time up to the next one.
-    hours_long = "(last_position - first_position) * length / (length - 1) / 60"
-    return (
-        runs.where(f"last_position - first_position >= {rules.min_minutes}")
-        .where(f"remaining < {rules.alarm_ratio} * expected")
-        .select(
-            "sensor_id",
-            "started_at",
-            "ended_at",
-            *named(
-                hours_count=window_number("ended_at") - window_number("started_at") + 1,
-                flow_ratio="remaining / expected",
-                lost_vehicles=f"(expected - remaining) / low_minutes * {hours_long}",
-                cause=cause,
-            ),
-        )
-        .where("cause IS NOT NULL")
+    hours_long = "try_divide((last_position - first_position) * length, length - 1) / 60"
+    return runs.where(f"state = 'unjudged' OR ({is_drop})").select(
+        "sensor_id",
+        "started_at",
+        "ended_at",
+        *named(
+            hours_count=window_number("ended_at") - window_number("started_at") + 1,
+            flow_ratio="try_divide(remaining, expected)",
+            lost_vehicles=f"try_divide(expected - remaining, low_minutes) * {hours_long}",
+            cause=cause,
+        ),
     )
 
 
 def traffic_incidents(readings: DataFrame, rules: DropRules = DEFAULT_RULES) -> DataFrame:
-    """The drops that are real, each ``minor``, ``major`` or ``severe`` by its ``flow_ratio``."""
+    """The drops that are real, each ``minor``, ``major`` or ``severe`` by its ``flow_ratio``.
+
+    ``unjudged_stretches`` counts those in which further incidents at the sensor would have gone
+    unseen; :func:`flow_drops` lists them.
+    """
     severity = f"""CASE WHEN flow_ratio < {rules.severe_ratio} THEN 'severe'
                         WHEN flow_ratio < {rules.major_ratio} THEN 'major' ELSE 'minor' END"""
-    incidents = flow_drops(readings, rules).where("cause = 'incident'").drop("cause")
-    return incidents.withColumn("severity", F.expr(severity))
+    drops = materialize(flow_drops(readings, rules))
+    unjudged = drops.groupBy("sensor_id").agg(
+        *named(unjudged_stretches="count_if(cause = 'unjudged')")
+    )
+    incidents = drops.where("cause = 'incident'").drop("cause")
+    return incidents.withColumn("severity", F.expr(severity)).join(unjudged, "sensor_id")
 
 
 def _expected_hours(readings: DataFrame, rules: DropRules) -> DataFrame:
-    """Each hour's ``flow`` and the line that its logarithm is expected to follow.
+    """The line that the logarithm of each hour's flow is expected to follow, if there is one.
 
     Medians give the expectation, so that drops and faults do not pull it down.
     """
     peers = "OVER (PARTITION BY sensor_id, hour_of_day, is_weekend)"
-    day = "OVER (PARTITION BY sensor_id, utc_date)"
     calendar = named(
         hour_of_day=hour_of_day("window_start"),
         is_weekend=is_weekend("window_start"),
         utc_date=utc_date("window_start"),
     )
     usual = named(
-        usual_level=f"median(level) {peers}",
+        usual_level=f"if(count(level) {peers} >= {rules.min_peers}, median(level) {peers}, NULL)",
         usual_tilt=f"coalesce(median(tilt) {peers}, 0)",
-        peer_count=f"count(level) {peers}",
     )
-    on_this_day = named(
-        day_effect=f"median(level - usual_level) {day}", day_hours=f"count(level) {day}"
-    )
-    has_day_effect = f"day_hours >= {rules.min_day_hours}"
     tilt = f"if(max(x) - min(x) >= {HOUR // 3}, regr_slope(log_value, x), NULL)"
-    return (
+    hours = (
         assign_windows(valid_readings(readings))
         .withColumn("log_value", F.expr(f"ln({_LIVE_VALUE})"))
         .groupBy(*WINDOW_KEY)
-        .agg(*named(flow="avg(value)", level="avg(log_value)", tilt=tilt))
+        .agg(*named(level="avg(log_value)", tilt=tilt))
         .select("*", *calendar)
         .select("*", *usual)
-        .where(f"peer_count >= {rules.min_peers}")
-        .select("*", *on_this_day)
-        .where(f"{has_day_effect} OR level IS NULL")
-        .withColumn("expected_level", F.expr(f"usual_level + if({has_day_effect}, day_effect, 0)"))
-        .select(*WINDOW_KEY, "flow", "expected_level", "usual_tilt")
+    )
+    hours = materialize(hours)
+    return hours.join(_day_effects(hours, rules), ["sensor_id", "utc_date"]).selectExpr(
+        *WINDOW_KEY, "usual_level + day_effect AS expected_level", "usual_tilt"
     )
 
 
-def _suspect_hours(readings: DataFrame, rules: DropRules) -> DataFrame:
-    hours = materialize(_expected_hours(readings, rules))
-    low = hours.where(f"flow < {rules.suspect_ratio} * exp(expected_level)")
-    return hours.drop("flow").join(hours_around(low, -1, 1), list(WINDOW_KEY), "left_semi")
+def _day_effects(hours: DataFrame, rules: DropRules) -> DataFrame:
+    """How far each sensor-day lies above the sensor's usual level."""
+    excess = "level - usual_level"
+    own = f"if(count({excess}) >= {rules.min_day_hours}, median({excess}), NULL)"
+    earlier, later = (
+        f"last(own, true) OVER (PARTITION BY sensor_id ORDER BY utc_date {way})"
+        for way in ("ASC", "DESC")
+    )
+    days = hours.groupBy("sensor_id", "utc_date").agg(*named(own=own))
+    return days.withColumn("day_effect", F.expr(f"coalesce({earlier}, {later}, 0)"))
 
 
 def _minutes(readings: DataFrame) -> DataFrame:
@@ -170,40 +175,46 @@ def _minutes(readings: DataFrame) -> DataFrame:
 
 
 def _with_state(minutes: DataFrame, rules: DropRules) -> DataFrame:
-    """Minutes as points for :func:`find_runs`: ``normal``, ``outage``, ``stuck`` or just ``low``.
+    """Minutes as points for :func:`find_runs`: ``normal``, just ``low``, or of a known cause.
 
     A single odd minute, such as a spike or a zero, does not interrupt a drop. A minute's *misfit*
-    is how far it lies from its low neighbours, or else from the expectation.
+    is how far it lies from its low neighbours, or else from the expectation. Neighbours count only
+    within a bounded time, and blocks borrow that much from each other, so their edges do not show.
     """
 
-    def before(formula: str) -> str:
-        return f"lag({formula}) OVER ({_ALONG_MINUTES})"
+    def beside(formula: str, rows: int) -> str:
+        """``formula`` so many minutes with readings later, or null across a long silence."""
+        there, value = (f"lead({of}, {rows}) OVER ({_ALONG_MINUTES})" for of in ("position", formula))
+        return f"if(abs({there} - position) <= {abs(rows) * rules.max_silent_minutes}, {value}, NULL)"
 
-    def after(formula: str) -> str:
-        return f"lead({formula}) OVER ({_ALONG_MINUTES})"
-
-    def is_level_with(neighbour: Callable[[str], str]) -> str:
-        is_near = f"abs(position - {neighbour('position')}) <= {rules.max_silent_minutes}"
-        share = f"try_divide(flow, {neighbour('flow')})"
-        return f"({is_near} AND {share} >= {rules.low_ratio}D) IS TRUE"
+    def is_level_with(neighbour: str) -> str:
+        return f"(try_divide(flow, {neighbour}.flow) >= {rules.low_ratio}D) IS TRUE"
 
     from_mid_hour = f"(pmod(position, 60) - 29.5D) * {MINUTE}"
-    expected = f"exp(expected_level + usual_tilt * {from_mid_hour})"
-    is_low = f"flow < {rules.low_ratio}D * expected"
-    state = f"""CASE WHEN NOT is_low AND ({before("is_low")} AND {after("is_low")}) IS NOT TRUE
-                         THEN 'normal'
-                     WHEN flow = 0 AND 0 IN ({before("flow")}, {after("flow")}) THEN 'outage'
-                     WHEN sole_value IN ({before("sole_value")}, {after("sole_value")}) THEN 'stuck'
-                     ELSE 'low' END"""
-    depth = "if(is_low, excess, NULL)"
-    level = f"if(is_low, coalesce({before(depth)}, {after(depth)}, 0), 0)"
-    misfit = f"least(abs(excess - {level}), {_MAX_MISFIT}D)"
-    nearby = f"{_ALONG_MINUTES} ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING"
-    edges = {"fades_in": is_level_with(before), "fades_out": is_level_with(after)}
+    is_low = f"(flow < {rules.low_ratio}D * expected) IS TRUE"
+    minute = "struct(flow, sole_value, is_low, if(is_low, excess, NULL) AS depth)"
+    state = """CASE WHEN expected IS NULL THEN 'unjudged'
+                    WHEN NOT is_low AND (before.is_low AND after.is_low) IS NOT TRUE THEN 'normal'
+                    WHEN flow = 0 AND 0 IN (before.flow, after.flow) THEN 'outage'
+                    WHEN sole_value IN (before.sole_value, after.sole_value) THEN 'stuck'
+                    ELSE 'low' END"""
+    level = "if(is_low, coalesce(before.depth, after.depth, 0), 0)"
+    misfit = f"nvl2(expected, least(abs(excess - {level}), {_MAX_MISFIT}D), NULL)"
+    nearby = [beside("misfit", rows) for rows in range(-_UNREST_NEIGHBOURS, _UNREST_NEIGHBOURS + 1)]
+    total = " + ".join(f"coalesce({one}, 0)" for one in nearby)
+    count = " + ".join(f"int({one} IS NOT NULL)" for one in nearby)
+    edges = {"fades_in": is_level_with("before"), "fades_out": is_level_with("after")}
+    reach = (_UNREST_NEIGHBOURS + 1) * rules.max_silent_minutes
+    judged = minutes.withColumn(
+        "expected", F.expr(f"exp(expected_level + usual_tilt * {from_mid_hour})")
+    )
     return (
-        minutes.select("*", *named(block=f"floor(position / {_BLOCK_MINUTES})", expected=expected))
+        with_overlapping_blocks(judged, "position", _BLOCK_MINUTES, reach, reach)
         .select("*", *named(is_low=is_low, excess="ln(try_divide(flow, expected))"))
+        .select("*", *named(before=beside(minute, -1), after=beside(minute, 1)))
         .select("*", *named(state=state, misfit=misfit, **edges))
+        .withColumn("unrest", F.expr(f"try_divide({total}, {count})"))
+        .where("is_own")
         .select(
             "sensor_id",
             "block",
@@ -211,12 +222,12 @@ def _with_state(minutes: DataFrame, rules: DropRules) -> DataFrame:
             "state",
             "started_at",
             "ended_at",
+            "unrest",
             *edges,
             *named(
                 low_minutes="int(is_low)",
                 remaining="if(is_low, flow, 0)",
                 expected="if(is_low, expected, 0)",
-                unrest=f"avg(misfit) OVER ({nearby})",
             ),
         )
     )

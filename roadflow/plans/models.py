@@ -1,4 +1,4 @@
-"""Learned models. Those that predict are trained on the time before 2023 only."""
+"""Learned models, and incidents. Backtests are trained on the time before 2023 only."""
 
 from datetime import UTC, datetime
 
@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.models import day_shapes, faults, imputation, incidents, next_hour
+from roadflow.operators import impact
+from roadflow.operators.eras import archive_end
+from roadflow.operators.moments import window_moments
 from roadflow.operators.series import hourly_flow
+from roadflow.plans.shared_sql import HISTORY, HOURLY_FLOW, utc
 from roadflow.sources import dataset
 from roadflow.sources.parquet import ParquetTable
 from roadflow.sources.workspace import materialize, scratch_folder
 
 TRAINING_END = datetime(2023, 1, 1, tzinfo=UTC)
-ARCHIVE_END = datetime(2023, 2, 1, tzinfo=UTC)
 
 
 def _new_model_path(spark: SparkSession) -> str:
@@ -40,11 +43,13 @@ def next_hour_trend_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def coming_hour_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active sensor's expected flow and trend in the first hour after the archive ends."""
     history = dataset.history(spark, data_dir)
+    # An archive without readings has no active sensor at any time.
+    coming_hour = archive_end(window_moments(history)) or datetime.fromtimestamp(0, UTC)
     flow_model, trend_model = _new_model_path(spark), _new_model_path(spark)
-    earlier = history.where(F.col("measured_at") < TRAINING_END)
+    earlier = history.where(F.col("measured_at") < coming_hour)
     next_hour.train_flow_model(earlier, flow_model)
     next_hour.train_trend_model(earlier, trend_model)
-    return next_hour.outlook(history, ARCHIVE_END, flow_model, trend_model)
+    return next_hour.outlook(history, coming_hour, flow_model, trend_model)
 
 
 def window_fault_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +69,7 @@ def day_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_outage_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reconstructed flow, with a 90% band, for every hour of outages of over six hours."""
-    return imputation.impute_outages(hourly_flow(dataset.history(spark, data_dir)))
+    return imputation.impute_outages(dataset.history(spark, data_dir))
 
 
 def traffic_incident_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +78,41 @@ def traffic_incident_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_drop_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every unexpected drop in flow, put down to an incident or to a kind of sensor fault."""
+    """Every unexpected drop in flow with its cause, and every stretch that cannot be judged."""
     return incidents.flow_drops(dataset.history(spark, data_dir))
+
+
+def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every confirmed incident, the vehicles that passed and how many fewer than usual."""
+    logged = dataset.confirmed_incidents(spark, data_dir)
+    return impact.incident_impact(logged, dataset.history(spark, data_dir))
+
+
+INCIDENT_IMPACT_SQL = f"""
+    WITH {HISTORY}, {HOURLY_FLOW},
+    incidents AS (
+        SELECT * REPLACE ({utc("started_at")} AS started_at, {utc("ended_at")} AS ended_at)
+        FROM confirmed_incidents WHERE sensor_id IS NOT NULL AND started_at < ended_at),
+    usual AS (
+        SELECT sensor_id, hour(window_start) AS hour_of_day, isodow(window_start) > 5 AS is_weekend,
+               median(flow) AS usual_flow
+        FROM hourly
+        WHERE NOT EXISTS (
+            FROM incidents WHERE sensor_id = hourly.sensor_id
+              AND started_at < window_start + INTERVAL 1 HOUR AND ended_at > window_start)
+        GROUP BY ALL),
+    pieces AS (
+        SELECT incident_id, sensor_id, start, hour(start) AS hour_of_day,
+               isodow(start) > 5 AS is_weekend, avg(value) AS flow,
+               epoch(least(ended_at, start + INTERVAL 1 HOUR) - greatest(started_at, start)) / 3600
+                   AS length
+        FROM incidents
+        JOIN (SELECT *, date_trunc('hour', measured_at) AS start FROM valid) USING (sensor_id)
+        WHERE value >= 1 AND measured_at >= started_at AND measured_at < ended_at GROUP BY ALL)
+    SELECT incident_id, sensor_id, severity, coalesce(sum(length), 0) AS covered_hours,
+           sum(length * usual_flow) AS expected_vehicles, sum(length * flow) AS observed_vehicles,
+           expected_vehicles - observed_vehicles AS lost_vehicles
+    FROM incidents
+    LEFT JOIN (FROM pieces JOIN usual USING (sensor_id, hour_of_day, is_weekend))
+        USING (incident_id, sensor_id)
+    GROUP BY incident_id, sensor_id, severity"""

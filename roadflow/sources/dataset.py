@@ -37,6 +37,13 @@ def window_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table(spark, data_dir, "window_reviews", ddl)
 
 
+def confirmed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The control room's log of traffic incidents."""
+    ddl = """incident_id bigint, sensor_id bigint, started_at timestamp, ended_at timestamp,
+             severity string"""
+    return _table(spark, data_dir, "confirmed_incidents", ddl)
+
+
 def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes of the quality checks of earlier runs."""
     return _table(spark, data_dir, "quality_checks", AUDIT_LOG.ddl)

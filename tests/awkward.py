@@ -8,16 +8,6 @@ import pyarrow.parquet as pq
 
 from tests.helpers import INF, NAN
 
-TABLES = (
-    "measurements_history",
-    "measurements_demo",
-    "measurements_feed",
-    "export_rows",
-    "chunk_files",
-    "window_reviews",
-    "quality_checks",
-)
-
 
 def _august(seconds: float) -> datetime:
     return datetime(2022, 8, 3, tzinfo=UTC) + timedelta(seconds=seconds)
@@ -137,6 +127,13 @@ _AUDIT_ROWS = [
     ("other", "failed", "negative_values=x negative_values=3", _august(600000)),
 ]
 
+_INCIDENTS = [
+    (-1, 3, _august(0.5), _august(7200), None),
+    (-2, 3, _august(0.5), _august(7200), "minor"),
+    (-3, 3, _august(60), _august(60), "minor"),
+    (-4, 9001, datetime(1969, 12, 31, tzinfo=UTC), datetime(2099, 1, 1, tzinfo=UTC), "severe"),
+]
+
 AWKWARD_ROWS = {
     "measurements_history": _COMPLETE_READINGS + _INVALID_READINGS,
     "measurements_demo": _COMPLETE_READINGS,
@@ -144,13 +141,14 @@ AWKWARD_ROWS = {
     "export_rows": _EXPORT_ROWS,
     "chunk_files": [*enumerate(_CHUNK_CONTENTS, start=1_000_000), (-1, f"{_HEADER}\n{_LINE}")],
     "window_reviews": [(-1, 9001, _august(0), "OK"), (-2, 9001, _august(1), "stuck")],
+    "confirmed_incidents": _INCIDENTS,
     "quality_checks": _AUDIT_ROWS,
 }
 
 
 def write_with_awkward_rows(sample: Path, target: Path) -> Path:
     """Copy a dataset, adding the awkward rows to each table."""
-    for name in TABLES:
+    for name in AWKWARD_ROWS:
         table = pq.read_table(sample / f"{name}.parquet")
         records = [dict(zip(table.column_names, row)) for row in AWKWARD_ROWS[name]]
         extended = pa.concat_tables([table, pa.Table.from_pylist(records, table.schema)])
@@ -160,7 +158,7 @@ def write_with_awkward_rows(sample: Path, target: Path) -> Path:
 
 def write_without_rows(sample: Path, target: Path) -> Path:
     """A dataset with the sample's columns and no rows."""
-    for name in TABLES:
+    for name in AWKWARD_ROWS:
         schema = pq.read_schema(sample / f"{name}.parquet")
         pq.write_table(schema.empty_table(), target / f"{name}.parquet")
     return target

@@ -1,10 +1,12 @@
 """Learned models, judged on held-out parts of a simulated network whose truth is known."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadflow.models import faults, next_hour
+from roadflow.models import faults, incidents, next_hour
 from roadflow.models.day_shapes import CENTRES, cluster_days, day_shapes
 from roadflow.models.imputation import impute_outages
 from roadflow.operators.series import hourly_flow
@@ -76,18 +78,22 @@ def test_the_flow_forecast_beats_no_change_on_the_sample(spark, data_root):
     assert error <= 0.8 * mean_of(cases, "abs(previous_flow - actual_flow)")
 
 
-def test_the_outlook_for_an_unseen_hour_is_what_the_backtest_predicts_for_it(spark, archive_of):
+@pytest.mark.parametrize("end_hour", [18 * 24 + 5, 27 * 24 + 16])
+def test_the_outlook_for_an_unseen_hour_is_what_the_backtest_predicts_for_it(
+    spark, archive_of, monkeypatch, end_hour
+):
     values = simulate()
-    values[0, during(27, 15, 16)] = 0
-    values[1, during(27, 15, 16)] = np.nan
-    training = as_rows(values, THREE_WEEKS_OF_TRAINING - 8 * 86400)
-    last_weeks = as_rows(values, int((models.ARCHIVE_END - hour(27 * 24 + 16)).total_seconds()))
-    data_dir = archive_of(training + last_weeks)
-
-    is_coming = F.col("window_start") == models.ARCHIVE_END
+    values[0, during(0, end_hour - 1, end_hour)] = 0
+    values[1, during(0, end_hour - 1, end_hour)] = np.nan
+    rows = as_rows(values)
+    clocks_ahead = [(2, (end_hour + hours) * 3600, 50.0) for hours in (0, 70, 71, 72, 500_000)]
+    archived = [row for row in rows if (row[1] or 0) < end_hour * 3600] + clocks_ahead
+    outlook = materialize(models.coming_hour_outlook(spark, archive_of(archived)))
+
+    monkeypatch.setattr(models, "TRAINING_END", hour(end_hour))
+    data_dir, is_coming = archive_of(rows), F.col("window_start") == hour(end_hour)
     flows = models.next_hour_flow_forecast(spark, data_dir).where(is_coming)
     trends = models.next_hour_trend_classifier(spark, data_dir).where(is_coming)
-    outlook = materialize(models.coming_hour_outlook(spark, data_dir))
     assert_rows(outlook, trends.join(flows, KEY, "left").select(outlook.columns))
     assert (outlook.count(), outlook.dropna().count()) == (5, 4)
 
@@ -137,6 +143,18 @@ def test_fault_verdicts_agree_with_later_technicians_on_the_sample(spark, data_r
     assert mean_of(judged, "predicted_verdict = verdict") >= 0.85
 
 
+def test_later_reviews_never_influence_a_verdict(spark, data_root, tmp_path):
+    data_dir = str(data_root / "sf0.001")
+    is_later = F.col("window_start") >= models.TRAINING_END
+    reviews = dataset.window_reviews(spark, data_dir)
+    misleading = reviews.where(is_later).withColumn("verdict", F.explode(F.lit(["stuck"] * 200)))
+    assert not misleading.isEmpty()
+    reviews.where(~is_later).union(misleading).write.parquet(str(tmp_path / "window_reviews.parquet"))
+    dataset.history(spark, data_dir).write.parquet(str(tmp_path / "measurements_history.parquet"))
+    verdicts = models.window_fault_classifier(spark, data_dir)
+    assert_rows(models.window_fault_classifier(spark, str(tmp_path)), verdicts)
+
+
 def test_faults_learned_on_one_sensor_are_found_on_another(spark, tmp_path):
     values, draw = simulate(2), np.random.default_rng(2)
     truth = [faults.VERDICTS[h % 4] for h in range(DAYS * 24)]
@@ -188,6 +206,32 @@ def test_hidden_days_are_reconstructed_within_their_bands(spark, archive_of):
     assert 0.75 < mean_of(judged, "flow BETWEEN lower_flow AND upper_flow") < 0.99
 
 
+def test_long_and_open_outages_are_imputed_and_wrong_clocks_add_none(spark, archive_of):
+    def hours(sensor: int, first_day: int, end_day: int, value: float) -> list[tuple]:
+        return [(sensor, h * 3600, value) for h in range(first_day * 24, end_day * 24)]
+
+    reset = -int(T0.timestamp())
+    rows = [
+        *hours(1, 0, 7, 100.0) + hours(1, 7, 98, 0.0) + hours(1, 98, 105, 100.0),
+        *hours(2, 0, 7, 200.0) + hours(2, 7, 10, 0.0),
+        *hours(3, 0, 1, 0.0) + hours(3, 1, 7, 300.0) + hours(3, 100, 105, 300.0),
+        *hours(4, 0, 2, 0.0),
+        *((1, second, 100.0) for second in (reset, reset + 20 * 3600, 70 * 365 * 86400)),
+    ]
+    imputed = models.long_outage_imputation(spark, archive_of(rows))
+    outages = imputed.groupBy("sensor_id", "outage_start", "outage_hours")
+    assert_rows(
+        outages.agg(F.count_distinct("window_start"), F.avg("imputed_flow")),
+        [
+            (1, hour(7 * 24), 91 * 24, 91 * 24, 100.0),
+            (2, hour(7 * 24), 72, 72, 200.0),
+            (3, hour(0), 24, 24, 300.0),
+            (3, hour(7 * 24), 93 * 24, 93 * 24, 300.0),
+            (4, hour(0), 48, 48, None),
+        ],
+    )
+
+
 def test_jams_are_incidents_and_faults_holidays_and_evenings_are_not(spark, archive_of):
     values = simulate()
     values[0, during(9, 16.5, 18.5)] *= 0.3
@@ -198,10 +242,10 @@ def test_jams_are_incidents_and_faults_holidays_and_evenings_are_not(spark, arch
     values[5, during(14, 0, 999)] *= 0.6
     values[:, during(17, 0, 24)] *= 0.5
     data_dir = archive_of(as_rows(values))
-    incidents = models.traffic_incident_detection(spark, data_dir)
+    found = models.traffic_incident_detection(spark, data_dir)
 
     assert_rows(
-        incidents.select("sensor_id", "started_at", "ended_at", "severity"),
+        found.select("sensor_id", "started_at", "ended_at", "severity"),
         [
             (0, hour(9 * 24 + 16.5), at((9 * 24 + 18.5) * 3600 - 600), "severe"),
             (1, hour(10 * 24 + 2), at((10 * 24 + 3) * 3600 - 600), "minor"),
@@ -232,17 +276,56 @@ def test_an_incident_is_measured_alike_wherever_it_falls_on_the_clock(spark, arc
 
     found = sorted(rows_of(models.traffic_incident_detection(spark, archive_of(as_rows(values)))))
     assert [sensor for sensor, *_ in found] == list(jams)
-    for sensor, started_at, ended_at, _, flow_ratio, lost_vehicles, _ in found:
+    for sensor, started_at, ended_at, _, flow_ratio, lost_vehicles, *_ in found:
         jammed = during(*jams[sensor])
         assert [started_at, ended_at] == [at(int(second)) for second in SECONDS[jammed][[0, -1]]]
         assert flow_ratio == pytest.approx(0.35, abs=0.04)
         assert lost_vehicles == pytest.approx(0.65 * truth[sensor, jammed].sum() / 6, rel=0.1)
 
 
+def minute_by_minute(spark, sensors: int, first_minute: int, share: str):
+    """Three weeks of slightly uneven flow, times the SQL ``share`` of ``sensor_id`` and ``minute``."""
+    minutes = 21 * 1440
+    grid = spark.range(sensors * minutes).selectExpr(
+        f"id div {minutes} AS sensor_id", f"id % {minutes} + {first_minute} AS minute"
+    )
+    flow = f"(500 + pmod(hash(sensor_id, minute), 100000) / 1e4) * ({share})"
+    return grid.selectExpr("sensor_id", "timestamp_seconds(minute * 60) AS measured_at", f"{flow} AS value")
+
+
+@pytest.mark.parametrize(
+    ("length", "share", "severity"), [(24, "0.3", "severe"), (20, "if(minute = edge, 1, 0.6)", "minor")]
+)
+def test_a_short_jam_is_found_exactly_once_at_every_offset(spark, length, share, severity):
+    """Each sensor's jam starts a minute later, across a midnight at which a block also ends."""
+    edge = 158 * math.lcm(incidents._BLOCK_MINUTES, 1440)
+    start = f"{edge - 30} + sensor_id"
+    jam = f"if(minute - ({start}) BETWEEN 0 AND {length - 1}, {share.replace('edge', str(edge))}, 1)"
+    found = incidents.traffic_incidents(minute_by_minute(spark, 36, edge - 10 * 1440, jam))
+    expected = []
+    for sensor in range(36):
+        low = [m for m in range(sensor - 30, sensor - 30 + length) if m or "edge" not in share]
+        expected.append((sensor, edge + low[0], edge + low[-1], severity))
+    minutes = (f"unix_seconds({time}) div 60" for time in ("started_at", "ended_at"))
+    assert_rows(found.selectExpr("sensor_id", *minutes, "severity"), expected)
+
+
+def test_gradual_drops_and_stretches_without_history_are_reported(spark):
+    first = int(T0.timestamp()) // 60
+    since_jam = f"(minute - {first + 9 * 1440 + 600})"
+    clearing = f"if(sensor_id = 0 AND {since_jam} >= 0, least(0.3 + {since_jam} / 100, 1), 1)"
+    readings = minute_by_minute(spark, 2, first, clearing)
+    drops = incidents.flow_drops(readings.where((readings.sensor_id == 0) | (readings.measured_at < hour(48))))
+    assert_rows(
+        drops.selectExpr("sensor_id", "started_at", "hours_count", "cause", "flow_ratio IS NULL"),
+        [(0, hour(9 * 24 + 10), 1, "gradual", False), (1, T0, 48, "unjudged", True)],
+    )
+
+
 def test_days_hidden_from_the_sample_are_reconstructed_within_their_bands(spark, data_root):
-    hours = materialize(hourly_flow(dataset.history(spark, str(data_root / "sf0.1"))))
-    is_shown = "pmod(hash(sensor_id, unix_seconds(window_start) div (60 * 3600)), 10) > 0"
-    judged = materialize(impute_outages(hours.where(is_shown)).join(hours, KEY))
+    history = dataset.history(spark, str(data_root / "sf0.1"))
+    is_shown = "pmod(hash(sensor_id, unix_seconds(measured_at) div (60 * 3600)), 10) > 0"
+    judged = materialize(impute_outages(history.where(is_shown)).join(hourly_flow(history), KEY))
     assert judged.count() > 5000
     assert mean_of(judged, "abs(imputed_flow - flow)") < 0.1 * mean_of(judged, "flow")
     assert 0.85 < mean_of(judged, "flow BETWEEN lower_flow AND upper_flow") < 0.95
