@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import SparkSession
 
 from roadflow.cli.options import Arguments, CommandGroup, feed_of, save_or_show, show, source_of
-from roadflow.jobs import history, sketches
+from roadflow.jobs import history, retention, sketches
 from roadflow.schemas import QUARANTINE, READINGS
 from roadflow.sources.parquet import MonthlyTable, ParquetTable
 
@@ -39,16 +39,22 @@ def upsert_feed(spark: SparkSession, args: Arguments) -> None:
     table.merge(feed_of(spark, args))
 
 
-@command("--store", "--cutoff")
+@command("--source", "--store", "--label")
+def add_readings(spark: SparkSession, args: Arguments) -> None:
+    """Add a delivery to a store that gets rolled up, even for hours whose raw rows are gone."""
+    retention.TieredHistory(spark, args.store).add(source_of(spark, args), args.label)
+
+
+@command("--store", "--cutoff", "--restate")
 def roll_up(spark: SparkSession, args: Arguments) -> None:
     """Replace the store's raw readings from before the cutoff with hourly summaries."""
-    history.TieredHistory(spark, args.store).roll_up(args.cutoff)
+    retention.TieredHistory(spark, args.store).roll_up(args.cutoff, args.restate)
 
 
 @command("--store", "--save")
 def daily_statistics(spark: SparkSession, args: Arguments) -> None:
     """Give each sensor's flow per day from a rolled-up store, over raw and summarised days."""
-    save_or_show(history.TieredHistory(spark, args.store).daily_statistics(), args)
+    save_or_show(retention.TieredHistory(spark, args.store).daily_statistics(), args)
 
 
 @command(_SKETCH_KIND, "--source", "--store", "--label")

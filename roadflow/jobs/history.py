@@ -1,25 +1,15 @@
-"""Upkeep of the archive of readings: quarantine, compaction, corrections and retention."""
+"""Upkeep of the archive of readings: quarantine, compaction and corrections."""
 
 import logging
 from dataclasses import dataclass, replace
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roadflow.functions.clock import DAY, first_of_month, utc_date, utc_month, window_start
+from roadflow.functions.clock import utc_month
 from roadflow.functions.expressions import named
-from roadflow.jobs.incremental import HourlyResults
 from roadflow.operators.cleaning import cast_readings, invalid_readings, valid_readings
-from roadflow.operators.moments import (
-    flow_statistics,
-    merge_moments,
-    move_to_window,
-    window_moments,
-)
 from roadflow.schemas import READING_COLUMNS, READING_KEY, READINGS
-from roadflow.sources import files
-from roadflow.sources.batches import BatchTable, KeyedTable
+from roadflow.sources.growing import GrowingTable, KeyedTable
 from roadflow.sources.parquet import MONTH, MonthlyTable
 from roadflow.sources.table import Table
 from roadflow.sources.workspace import cached
@@ -123,69 +113,9 @@ class CurrentReadings(KeyedTable):
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
     """Typed readings from Parquet files, or from a table that a load, stream or upsert keeps."""
     parent, _, name = path.rstrip("/").rpartition("/")
-    in_batches = BatchTable(spark, parent or ".", replace(READINGS, name=name))
-    if not in_batches.batches():
+    growing = GrowingTable(spark, parent or ".", replace(READINGS, name=name))
+    if not growing.next_number():
         return cast_readings(spark.read.parquet(path))
-    table = CurrentReadings(spark, parent or ".") if name == CURRENT_READINGS.name else in_batches
-    return cast_readings(table.read())
-
-
-class TieredHistory:
-    """Valid readings kept raw for recent months and as hourly summaries before a cutoff.
-
-    The cutoff is recorded by the very write that stores its summaries. Readers therefore count
-    each reading once at every moment, even if a roll-up stops before its raw rows are gone.
-    """
-
-    _CUTOFF_LABEL = "before-"
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.raw = MonthlyTable.under(spark, folder, READINGS)
-        self.summaries = HourlyResults(spark, folder)
-
-    def cutoff(self) -> date | None:
-        """The first day that is still kept raw; None before the first roll-up."""
-        days = [label.removeprefix(self._CUTOFF_LABEL) for label in self.summaries.labels()]
-        return date.fromisoformat(max(days)) if days else None
-
-    def load_history(self, readings: DataFrame) -> None:
-        """Start with the valid readings of the archive, unless they are stored already."""
-        if not files.is_complete(self.raw.spark, self.raw.folder):
-            self.raw.write(valid_readings(readings), replace=True)
-
-    def add(self, readings: DataFrame) -> None:
-        """Append valid readings. Those from before the cutoff go straight into the summaries."""
-        readings = valid_readings(readings)
-        if cutoff := self.cutoff():
-            is_old = F.col("measured_at") < first_of_month(cutoff)
-            self.summaries.add(readings.where(is_old), self.summaries.next_number())
-            readings = readings.where(~is_old)
-        self.raw.write(readings)
-
-    def roll_up(self, cutoff: date) -> None:
-        """Summarise the raw months before ``cutoff``, and only then empty them."""
-        if cutoff.day != 1:
-            raise ValueError("The cutoff must be the first day of a month")
-        previous = self.cutoff()
-        if previous is None or previous < cutoff:
-            expiring = self.raw.read_months(previous, first_of_month(cutoff, -1))
-            label = f"{self._CUTOFF_LABEL}{cutoff.isoformat()}"
-            self.summaries.add(expiring, self.summaries.next_number(), label)
-        for month in self.raw.months():
-            if month < cutoff:
-                self.raw.clear_month(month)
-
-    def daily_statistics(self) -> DataFrame:
-        """Each sensor's flow per UTC day, the same whichever ``tier`` holds the day."""
-        hours = move_to_window(self.summaries.read(), window_start("window_start", DAY))
-        summarised = merge_moments(hours, tier="'summary'", stored_rows="count(*)")
-        recent = self.raw.read_months(self.cutoff())
-        raw = window_moments(recent, DAY, tier="'raw'", stored_rows="count(*)")
-        return summarised.unionByName(raw).select(
-            "sensor_id",
-            utc_date("window_start").alias("utc_date"),
-            "tier",
-            "stored_rows",
-            "records_count",
-            *flow_statistics(),
-        )
+    if name == CURRENT_READINGS.name:
+        return cast_readings(CurrentReadings(spark, parent or ".").read())
+    return cast_readings(growing.read() if growing.snapshots.batches() else growing.recent.read())

@@ -10,7 +10,7 @@ from roadflow.functions.trend import TREND_THRESHOLD
 from roadflow.operators.metrics import describe_windows
 from roadflow.operators.moments import MOMENT_COLUMNS, merge_moments, window_moments
 from roadflow.schemas import METRICS, WINDOW_KEY
-from roadflow.sources.batches import KeyedTable
+from roadflow.sources.growing import KeyedTable
 from roadflow.sources.workspace import cached
 
 _STATE_COLUMNS = {**MOMENT_COLUMNS, "refreshes": "bigint"}
@@ -47,6 +47,10 @@ class HourlyResults(KeyedTable):
                 parts = moments.unionByName(stored.select(moments.columns))
                 self._store(merge_moments(parts, refreshes="sum(refreshes)"), number, label)
 
+    def restate(self, readings: DataFrame, number: int, label: str | None = None) -> None:
+        """Replace the hours that ``readings`` touch with their results from these readings alone."""
+        self._store(window_moments(readings, refreshes="0L"), number, label)
+
     def _store(self, moments: DataFrame, number: int, label: str | None) -> None:
         state = [name for name in _STATE_COLUMNS if name not in METRICS.columns]
         self.upsert(describe_windows(moments, threshold=self.threshold, keep=state), number, label)

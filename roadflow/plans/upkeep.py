@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.validity import LIVE_MINIMUM
-from roadflow.jobs import history, incremental, reruns
+from roadflow.jobs import history, incremental, reruns, retention
 from roadflow.jobs.metrics import ResultTables
 from roadflow.operators.metrics import join_result_tables, window_metrics
 from roadflow.operators.quality import result_discrepancies
@@ -93,7 +93,7 @@ HISTORY_UPSERT_FEED_SQL = f"""
 
 def history_retention_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily statistics after readings from before November are replaced by hourly summaries."""
-    tiers = history.TieredHistory(spark, scratch_folder(spark, "retention"))
+    tiers = retention.TieredHistory(spark, scratch_folder(spark, "retention"))
     tiers.load_history(dataset.history(spark, data_dir))
     tiers.roll_up(date(2022, 11, 1))
     return tiers.daily_statistics()
@@ -109,6 +109,24 @@ HISTORY_RETENTION_ROLLUP_SQL = f"""
     FROM (SELECT *, measured_at::DATE AS utc_date FROM valid) GROUP BY sensor_id, utc_date"""
 
 
+def archive_maintenance_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored hours after a roll-up, then the feed's late readings, then a later cutoff."""
+    tiers = retention.TieredHistory(spark, scratch_folder(spark, "retention"))
+    tiers.load_history(dataset.history(spark, data_dir))
+    tiers.roll_up(date(2022, 11, 1))
+    tiers.add(dataset.feed(spark, data_dir), label="feed")
+    tiers.roll_up(date(2023, 2, 1))
+    return tiers.hourly_trends()
+
+
+ARCHIVE_MAINTENANCE_RUN_SQL = f"""
+    WITH {HISTORY}, {_COMBINED}
+    SELECT sensor_id, window_start, if(window_start < '2023-02-01', 'summary', 'raw') AS tier,
+           if(tier = 'raw', records_count, 1) AS stored_rows, records_count, avg_cars_per_hour,
+           slope_per_second
+    FROM combined"""
+
+
 def incremental_window_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly results after each day of the feed has refreshed the hours it touches."""
     results = incremental.HourlyResults(spark, scratch_folder(spark, "refresh"))

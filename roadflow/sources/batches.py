@@ -8,35 +8,42 @@ Finished files are never changed, so readers are undisturbed. A table has one wr
 import re
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import DAY, on_days, window_number
+from roadflow.functions.clock import UNDATED, utc_month
 from roadflow.schemas import TableSpec
 from roadflow.sources import files
-from roadflow.sources.parquet import replace_parquet
+from roadflow.sources.parquet import MONTH, replace_parquet
 from roadflow.sources.table import literal_rows
 
 _FOLDER_NAME = re.compile(r"batch-(\d+)(?:-([\w-]+))?")
-_MAX_TIME_RANGES = 32
 
 
 @dataclass(frozen=True)
 class Batch:
+    """A finished batch, or just one ``month`` of it."""
+
     number: int
     label: str | None
     folder: str
+    month: str | None = None
 
 
 class BatchTable:
-    """An append-only table in the subfolder of ``parent`` that carries its name."""
+    """An append-only table in the subfolder of ``parent`` that carries its name.
+
+    With ``by_month``, each batch has a subfolder for every UTC month that it has rows of.
+    """
 
-    def __init__(self, spark: SparkSession, parent: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, parent: str, spec: TableSpec, by_month: bool = False):
         self.spark = spark
         self.spec = spec
         self.folder = f"{parent}/{spec.name}"
+        self.by_month = by_month
+        self._made_in_this_run: set[str] = set()
 
     def batches(self, before: int | None = None) -> list[Batch]:
         """The finished batches, oldest first, optionally only those numbered below ``before``.
@@ -69,9 +76,39 @@ class BatchTable:
             raise ValueError(f"{label!r} cannot label a batch")
         folder = f"{self.folder}/{name}"
         if not files.is_complete(self.spark, folder):
-            order = filter(None, (self.spec.time_column, *self.spec.sort_key))
-            ordered = rows.select(*self.spec.columns).sortWithinPartitions(*dict.fromkeys(order))
-            replace_parquet(ordered, folder)
+            order = dict.fromkeys(filter(None, (self.spec.time_column, *self.spec.sort_key)))
+            rows = rows.select(*self.spec.columns)
+            if self.by_month:
+                month = utc_month(self.spec.time_column) if self.spec.time_column else F.lit(UNDATED)
+                ordered = rows.withColumn(MONTH, month).sortWithinPartitions(MONTH, *order)
+                replace_parquet(ordered, folder, MONTH)
+                self._made_in_this_run.add(folder)
+            else:
+                replace_parquet(rows.sortWithinPartitions(*order), folder)
+
+    def months_of(self, batches: Sequence[Batch]) -> list[Batch]:
+        """Each month of each of these batches."""
+        return [
+            Batch(batch.number, batch.label, f"{batch.folder}/{name}", name.partition("=")[2])
+            for batch in batches
+            for name in files.entry_names(self.spark, batch.folder, f"{MONTH}=*")
+        ]
+
+    def expire(self, needed: Sequence[Batch]) -> None:
+        """Remove the months that this object itself wrote and that are no longer ``needed``.
+
+        An emptied batch goes too, unless its name is a record: of a label, or of the latest number.
+        """
+        batches = self.batches()
+        for batch in (batch for batch in batches if batch.folder in self._made_in_this_run):
+            months = self.months_of([batch])
+            unneeded = [month for month in months if month not in needed]
+            is_record = batch.label or batch is batches[-1]
+            if unneeded == months:
+                self._made_in_this_run.remove(batch.folder)
+            for part in [batch] if unneeded == months and not is_record else unneeded:
+                file_system, location = files.locate(self.spark, part.folder)
+                file_system.delete(location, True)
 
     def read(self, before: int | None = None) -> DataFrame:
         return self.scan(self.batches(before))
@@ -82,112 +119,6 @@ class BatchTable:
     def scan(self, batches: Sequence[Batch]) -> DataFrame:
         if not batches:
             return literal_rows(self.spark, [], self.spec.ddl)
-        return self.spark.read.schema(self.spec.ddl).parquet(*(batch.folder for batch in batches))
-
-
-class KeyedTable:
-    """A table with one row per sort key, changed by batches of upserts and withdrawals.
-
-    An upsert writes only the changed rows, and readers take each key's newest version. Late data
-    is spread thinly over the whole history, so rewriting the partitions that it touches would
-    rewrite nearly everything each time. A snapshot after every ``snapshot_every`` batches bounds
-    the number of versions that a reader has to merge.
-    """
-
-    def __init__(
-        self, spark: SparkSession, parent: str, spec: TableSpec, snapshot_every: int = 100
-    ):
-        columns = {**spec.columns, "batch_number": "bigint", "is_withdrawn": "boolean"}
-        self.spec = spec
-        self.key = list(spec.sort_key)
-        self.versions = BatchTable(spark, parent, replace(spec, columns=columns))
-        self.snapshots = BatchTable(
-            spark, self.versions.folder, replace(self.versions.spec, name="snapshots")
-        )
-        self.snapshot_every = snapshot_every
-
-    def next_number(self) -> int:
-        return self.versions.next_number()
-
-    def labels(self) -> list[str]:
-        return self.versions.labels()
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        number: int,
-        label: str | None = None,
-        withdraw: Column | None = None,
-    ) -> None:
-        """Apply one batch of rows with distinct keys; those matching ``withdraw`` are removed."""
-        is_withdrawn = F.lit(False) if withdraw is None else withdraw
-        changes = rows.withColumns(
-            {"batch_number": F.expr(f"{number}L"), "is_withdrawn": is_withdrawn}
-        )
-        self.versions.write(changes, number, label)
-        if (number + 1) % self.snapshot_every == 0:
-            self.snapshot()
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a given batch.
-
-        The oldest folder holds the bulk of the table. It is only filtered by the keys of the
-        later ones, which takes no shuffle of it as long as those are few.
-        """
-        parts = self._parts(before)
-        rows = self.versions.scan(parts[:1])
-        if parts[1:]:
-            later = self.versions.scan(parts[1:])
-            rows = rows.join(later, self.key, "left_anti").unionByName(self._newest(later))
-        return self._present(rows)
-
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that match ``wanted``, which holds the whole key or some of its columns."""
-        parts = self._parts(before)
-        rows = self.versions.scan(parts)
-        if parts and self.spec.time_column in wanted.columns:
-            rows = rows.where(on_days_of(wanted, self.spec.time_column))
-        matches = rows.join(wanted, wanted.columns, "left_semi")
-        return self._present(self._newest(matches) if parts[1:] else matches)
-
-    def changes(self, number: int) -> DataFrame:
-        """The rows that one batch inserted or replaced."""
-        return self._present(self.versions.read_batch(number))
-
-    def snapshot(self) -> None:
-        """Store the current rows in one folder, from which readers start from now on."""
-        number = self.next_number() - 1
-        rows = self.read().selectExpr("*", f"{number}L AS batch_number", "false AS is_withdrawn")
-        self.snapshots.write(rows, number)
-
-    def _parts(self, before: int | None) -> list[Batch]:
-        """The newest finished snapshot, if there is one, and the batches since."""
-        batches = self.versions.batches(before)
-        for snapshot in reversed(self.snapshots.batches(before)):
-            if files.is_complete(self.snapshots.spark, snapshot.folder):
-                return [snapshot, *(batch for batch in batches if batch.number > snapshot.number)]
-        return batches
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch_number"))
-        ranked = versions.withColumn("age", F.row_number().over(newest_first))
-        return ranked.where("age = 1").drop("age")
-
-    def _present(self, versions: DataFrame) -> DataFrame:
-        return versions.where("NOT is_withdrawn").select(*self.spec.columns)
-
-
-def on_days_of(rows: DataFrame, time_column: str) -> Column:
-    """A filter that Parquet can skip by and that covers every UTC day occurring in ``rows``.
-
-    Days are joined into a few ranges, which leave out the longest untouched stretches.
-    """
-    distinct_days = rows.select(window_number(time_column, DAY)).dropna().distinct()
-    days = sorted(day for (day,) in distinct_days.collect())
-    if not days:
-        return F.lit(False)
-    gaps = [(earlier + 1, later) for earlier, later in zip(days, days[1:]) if later > earlier + 1]
-    longest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_TIME_RANGES - 1]
-    edges = sorted([days[0], *(edge for gap in longest for edge in gap), days[-1] + 1])
-    ranges = zip(edges[::2], edges[1::2])
-    return F.expr(" OR ".join(on_days(time_column, first, end) for first, end in ranges))
+        reader = self.spark.read.schema(self.spec.ddl).option("recursiveFileLookup", True)
+        with files.tuned_for_many_files(self.spark):
+            return reader.parquet(*(batch.folder for batch in batches))

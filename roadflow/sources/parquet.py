@@ -36,10 +36,10 @@ def write_parquet(
         writer.parquet(folder, mode=mode, partitionBy=partition_by)
 
 
-def replace_parquet(rows: DataFrame, folder: str) -> None:
+def replace_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Write ``rows`` in place of the folder's earlier output, finished or not."""
-    files.require_replaceable(rows, folder, "part-*.parquet")
-    write_parquet(rows, folder, "overwrite")
+    files.require_replaceable(rows, folder, f"{partition_by}=*" if partition_by else "part-*.parquet")
+    write_parquet(rows, folder, "overwrite", partition_by)
 
 
 def gathered_by_month(rows: DataFrame, time_column: str) -> DataFrame:
@@ -88,6 +88,9 @@ class MonthlyTable(ParquetTable):
         names = files.entry_names(self.spark, self.folder, f"{MONTH}=????-??")
         return [date.fromisoformat(f"{name.partition('=')[2]}-01") for name in names]
 
+    def month_folder(self, month: date) -> str:
+        return f"{self.folder}/{MONTH}={_label(month)}"
+
     def read_months(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """Rows from the month of ``first`` to that of ``last``; other months are not opened."""
         month = F.col(MONTH)
@@ -96,9 +99,9 @@ class MonthlyTable(ParquetTable):
 
     def write(self, rows: DataFrame, replace: bool = False) -> None:
         if replace:
-            files.require_replaceable(rows, self.folder, f"{MONTH}=*")
-        mode = "overwrite" if replace else "append"
-        write_parquet(self._by_month(rows), self.folder, mode, MONTH)
+            replace_parquet(self._by_month(rows), self.folder, MONTH)
+        else:
+            write_parquet(self._by_month(rows), self.folder, "append", MONTH)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the months that occur in ``rows``, which may be read from this very table.
@@ -110,8 +113,7 @@ class MonthlyTable(ParquetTable):
     def replace_month(self, month: date, rows: DataFrame) -> None:
         """Make one month hold just its share of ``rows``, even if that is nothing."""
         inside = rows.where(utc_month(self.spec.time_column) == _label(month))
-        folder = f"{self.folder}/{MONTH}={_label(month)}"
-        ParquetTable(self.spark, folder, self.spec).write(inside, replace=True)
+        ParquetTable(self.spark, self.month_folder(month), self.spec).write(inside, replace=True)
 
     def clear_month(self, month: date) -> None:
         self.replace_month(month, literal_rows(self.spark, [], self.spec.ddl))

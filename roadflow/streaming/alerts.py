@@ -10,7 +10,8 @@ from roadflow.operators.seasonality import usual_flow_by_hour_of_day
 from roadflow.operators.series import hourly_flow, hours_around
 from roadflow.operators.trends import REVERSAL_HOURS, trend_reversals
 from roadflow.schemas import WINDOW_KEY, WINDOW_KEY_COLUMNS, TableSpec
-from roadflow.sources.batches import BatchTable, KeyedTable
+from roadflow.sources.batches import BatchTable
+from roadflow.sources.growing import KeyedTable
 from roadflow.streaming.job import StreamJob
 
 REVERSAL_ALERTS = TableSpec(
@@ -23,6 +24,7 @@ REVERSAL_ALERTS = TableSpec(
         "slope_per_second": "double",
     },
     WINDOW_KEY,
+    time_column="window_start",
 )
 BASELINE = TableSpec(
     "baseline",
@@ -39,6 +41,7 @@ BASELINE_ALERTS = TableSpec(
         "direction": "string",
     },
     WINDOW_KEY,
+    time_column="window_start",
 )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.session import session_setting
 from roadflow.sources import files
+from roadflow.sources.growing import GrowingTable
 from roadflow.sources.workspace import materialize, scratch_scope
 
 
@@ -27,6 +28,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.checkpoint = f"{folder}/checkpoint"
 
     @abstractmethod
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -38,7 +40,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process new input at an interval such as ``1 minute``, or only what is there now."""
-        checkpoint, marker = f"{self.folder}/checkpoint", f"{self.folder}/_STARTED"
+        checkpoint, marker = self.checkpoint, f"{self.folder}/_STARTED"
         if files.exists(self.spark, marker) and not files.exists(self.spark, checkpoint):
             # Batches would be numbered from 0 again, and the tables would skip them as known.
             raise ValueError(f"{checkpoint} is gone; restore it or start in a new folder")
@@ -58,6 +60,11 @@ class StreamJob(ABC):
         """Process whatever has arrived since the last run, then return."""
         self.run(stream)
 
+    def superseded(self) -> list[str]:
+        """The folders that earlier runs left in the job's tables and that nothing reads any more."""
+        tables = (table for table in vars(self).values() if isinstance(table, GrowingTable))
+        return [folder for table in tables for folder in table.superseded()]
+
     def _process(self, batch: DataFrame, number: int) -> None:
         with scratch_scope():
             self.apply(batch, number)

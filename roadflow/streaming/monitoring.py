@@ -5,22 +5,27 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import HOUR, MICROS, MINUTE, window_number, window_start
+from roadflow.functions.clock import DAY, HOUR, MICROS, MINUTE, window_number, window_start
 from roadflow.functions.expressions import named
 from roadflow.functions.validity import is_outage, is_valid
 from roadflow.operators.cleaning import valid_readings
 from roadflow.operators.quality import SOURCE_COUNTS, quality_outcome
 from roadflow.schemas import AUDIT_LOG, FEED, TableSpec
-from roadflow.sources.batches import BatchTable, KeyedTable
+from roadflow.sources.batches import BatchTable
+from roadflow.sources.growing import KeyedTable
 from roadflow.streaming.job import AggregatingJob, StreamJob
 
 HOURLY_CHECKS = TableSpec(
-    "hourly_quality_checks", {"arrival_hour": "timestamp", **AUDIT_LOG.columns}, ("arrival_hour",)
+    "hourly_quality_checks",
+    {"arrival_hour": "timestamp", **AUDIT_LOG.columns},
+    ("arrival_hour",),
+    time_column="arrival_hour",
 )
 OUTAGE_SESSIONS = TableSpec(
     "outage_sessions",
     {"sensor_id": "bigint", "first_at": "timestamp", "last_at": "timestamp", "readings": "bigint"},
     ("sensor_id", "first_at"),
+    time_column="first_at",
 )
 LATEST_READINGS = replace(FEED, name="latest_readings", sort_key=("sensor_id",))
 RECEIVER_CLOCK = TableSpec("receiver_clock", {"heard_at": "timestamp"}, ("heard_at",))
@@ -96,13 +101,24 @@ class OutageSessions(StreamJob):
             .agg(*span)
             .select(*OUTAGE_SESSIONS.columns, F.lit(True).alias("is_new"))
         )
-        stored = self.sessions.lookup(arrived.select("sensor_id"), before=number)
+        stored = self._within_reach(self.sessions.lookup(arrived.select("sensor_id"), number), arrived)
         changes = self._merged(arrived.union(stored.withColumn("is_new", F.lit(False))))
         self.sessions.upsert(changes, number, withdraw=F.expr("first_at != session_start"))
 
     def read(self) -> DataFrame:
         return self.sessions.read()
 
+    def _within_reach(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The stored sessions that touch a day on which an arrival could join them."""
+
+        def on_days(sessions: DataFrame, margin: int) -> DataFrame:
+            first, last = f"unix_seconds(first_at) - {margin}", f"unix_seconds(last_at) + {margin}"
+            days = f"sequence(floor(({first}) / {DAY}), floor(({last}) / {DAY}))"
+            return sessions.selectExpr("*", f"explode({days}) AS day")
+
+        near = on_days(arrived, self.gap_seconds)
+        return on_days(stored, 0).join(near, ["sensor_id", "day"], "left_semi").drop("day").distinct()
+
     def _merged(self, pieces: DataFrame) -> DataFrame:
         """Sessions that gained readings, under their start and each stored start they absorb."""
         order = "PARTITION BY sensor_id ORDER BY first_at, is_new"

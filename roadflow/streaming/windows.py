@@ -23,7 +23,8 @@ from roadflow.schemas import (
     WINDOW_KEY_COLUMNS,
     TableSpec,
 )
-from roadflow.sources.batches import BatchTable, KeyedTable
+from roadflow.sources.batches import BatchTable
+from roadflow.sources.growing import KeyedTable
 from roadflow.sources.workspace import cached
 from roadflow.streaming.job import StreamJob
 

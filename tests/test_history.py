@@ -8,11 +8,13 @@ import pytest
 from roadflow.jobs.history import (
     CurrentReadings,
     MergeSummary,
-    TieredHistory,
     compact_history,
     split_valid_from_invalid,
 )
+from roadflow.jobs.retention import TieredHistory
+from roadflow.operators.metrics import window_metrics
 from roadflow.schemas import QUARANTINE, READINGS
+from roadflow.sources.batches import BatchTable
 from roadflow.sources.parquet import MonthlyTable, ParquetTable
 from tests.helpers import (
     INVALID_ROWS,
@@ -90,11 +92,39 @@ def test_daily_statistics_hold_at_every_point_of_a_roll_up(spark, tmp_path):
     tiers.load_history(readings_of(spark, rows + INVALID_ROWS))
     tiers.roll_up(date(2024, 3, 1))
     assert_rows(statistics(), from_raw)
-    assert tiers.raw.read().count() == 6
+    assert tiers.archive.read().count() == 6
 
-    tiers.add(readings_of(spark, [(1, 10, 1.0), (1, 60 * DAY, 1.0)]))
+    tiers.add(readings_of(spark, [(1, 10, 1.0), (1, 60 * DAY, 1.0)]), "late")
     tiers.roll_up(date(2024, 4, 1))
     counts = tiers.daily_statistics().select("tier", "records_count")
     assert_rows(counts, [("summary", 7), ("summary", 6), ("summary", 7)])
     with pytest.raises(ValueError, match="first day of a month"):
         tiers.roll_up(date(2024, 4, 2))
+
+
+@pytest.mark.parametrize("writes_before_the_stop", [1, 2, 3, 4])
+def test_a_delivery_counts_once_wherever_it_stops(spark, tmp_path, writes_before_the_stop):
+    history = [(1, day * DAY + x, float(x)) for day in (0, 31, 60) for x in (0, 100)]
+    late = [(1, day * DAY + 50, 7.0) for day in (0, 0, 31, 60)]
+    expected = window_metrics(readings_of(spark, history + late))
+
+    def new_run() -> TieredHistory:
+        return TieredHistory(spark, str(tmp_path))
+
+    def assert_each_reading_counts_once():
+        stored = new_run().hourly_trends().drop("tier", "stored_rows")
+        assert_rows(stored, expected.select(stored.columns))
+
+    new_run().load_history(readings_of(spark, history))
+    new_run().roll_up(date(2024, 2, 1))
+    march = set(tmp_path.glob("measurements_history/utc_month=2024-03/*"))
+    with stop_at(BatchTable, "write", writes_before_the_stop, after=True), pytest.raises(Stop):
+        new_run().add(readings_of(spark, late), "late")
+    assert_each_reading_counts_once()
+    new_run().roll_up(date(2024, 3, 1))
+    new_run().add(readings_of(spark, late), "late")
+    assert_each_reading_counts_once()
+    tiers = new_run().hourly_trends().select("tier", "stored_rows")
+    assert_rows(tiers, [("summary", 1), ("summary", 1), ("raw", 3)])
+    assert (new_run().archive.read().count(), new_run().deliveries.read().count()) == (2, 1)
+    assert set(tmp_path.glob("measurements_history/utc_month=2024-03/*")) == march

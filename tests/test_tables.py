@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.conf import RuntimeConfig
 
-from roadflow.schemas import TableSpec
+from roadflow.schemas import READINGS, TableSpec
 from roadflow.sources import workspace
-from roadflow.sources.batches import BatchTable, KeyedTable, on_days_of
+from roadflow.sources.batches import BatchTable
 from roadflow.sources.catalog import Warehouse
+from roadflow.sources.growing import GrowingTable, KeyedTable
 from roadflow.sources.table import literal_rows
-from tests.helpers import assert_rows, readings_of, rows_of
+from tests.helpers import Stop, assert_rows, readings_of, rows_of, stop_at
 
 PAIRS = TableSpec("pairs", {"key": "int", "text": "string"}, ("key",))
 
@@ -52,14 +53,68 @@ def test_the_newest_version_of_each_key_counts(spark, tmp_path, snapshot_every):
     assert reads_first_batch == (snapshot_every > 2)
 
 
-def test_a_day_filter_covers_all_touched_days_and_skips_the_long_gaps(spark):
+def test_a_day_filter_covers_all_touched_days_and_skips_the_long_gaps(spark, tmp_path):
     touched = [*range(0, 200, 2), 1000]
     batch = readings_of(spark, [(1, day * 86400 + 5, 1.0) for day in touched] + [(1, None, 1.0)])
     calendar = readings_of(spark, [(day, day * 86400 + 86399, 1.0) for day in range(-5, 1100)])
-    covered = {row[0] for row in rows_of(calendar.where(on_days_of(batch, "measured_at")))}
+    table = GrowingTable(spark, str(tmp_path), READINGS)
+    table.write(calendar, 0)
+    covered = {row[0] for row in rows_of(table.read_days_of(batch))}
     assert set(touched) <= covered <= {*range(199), 1000}
 
 
+def in_months(spark, months, value: float):
+    """Readings of twenty sensors in each of some months, counted from January."""
+    rows = [(sensor, month * 31 * 86400, value) for month in months for sensor in range(20)]
+    return readings_of(spark, rows).coalesce(1)
+
+
+def months_opened(rows) -> set[str]:
+    return {Path(uri).parent.name.partition("=")[2] for uri in rows.inputFiles()}
+
+
+def test_a_batch_opens_and_rewrites_only_its_months_and_storage_stays_bounded(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), READINGS, snapshot_every=3)
+    table.upsert(in_months(spark, range(4), 0.0), 0, "history")
+    untouched = set(tmp_path.rglob("utc_month=2024-0[124]/*.parquet"))
+    sizes = []
+    for number in range(1, 13):
+        changes = in_months(spark, [2], float(number))
+        assert months_opened(table.lookup(changes.drop("value"))) == {"2024-03"}
+        table.upsert(changes, number)
+        sizes.append(sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")))
+    assert set(tmp_path.rglob("utc_month=2024-0[124]/*.parquet")) == untouched
+    assert max(sizes[6:]) <= 1.01 * max(sizes[:6])
+    assert (table.labels(), table.superseded()) == (["history"], [])
+    assert len(table.recent.batches()) == 2
+    assert_rows(table.read(), in_months(spark, [0, 1, 3], 0.0).union(in_months(spark, [2], 12.0)))
+
+
+def test_what_an_earlier_run_wrote_is_listed_but_never_removed(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), READINGS).upsert(in_months(spark, [0, 1], 1.0), 0)
+    earlier = set(tmp_path.rglob("*.parquet"))
+    table = KeyedTable(spark, str(tmp_path), READINGS)
+    table.upsert(in_months(spark, [1], 2.0), 1, withdraw=F.lit(True))
+    table.snapshot()
+    assert earlier < set(tmp_path.rglob("*.parquet"))
+    assert table.superseded() == [f"{table.recent.folder}/batch-0000000000/utc_month=2024-02"]
+    assert_rows(table.read(), in_months(spark, [0], 1.0))
+    assert table.next_number() == 2
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_appended_batches_are_packed_once_wherever_a_snapshot_stops(spark, tmp_path, after):
+    table = GrowingTable(spark, str(tmp_path), READINGS, snapshot_every=3)
+    for number in range(7):
+        rows = in_months(spark, [0], float(number))
+        if number == 3:
+            with stop_at(BatchTable, "write", 2, after), pytest.raises(Stop):
+                table.write(rows, number)
+        table.write(rows, number)
+    assert_rows(table.read().groupBy("value").count(), [(float(n), 20) for n in range(7)])
+    assert len(table.read().inputFiles()) == len(list(tmp_path.rglob("*.parquet"))) == 3
+
+
 def test_bootstrap_keeps_rows_sorts_files_and_stamps_by_default(spark, tmp_path):
     started = datetime.now(UTC)
     warehouse = Warehouse(spark, "bootstrap_test", str(tmp_path / "it's here"))
