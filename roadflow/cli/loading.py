@@ -13,17 +13,15 @@ from roadflow.cli.options import (
     source_of,
 )
 from roadflow.jobs import metrics, preparation
-from roadflow.jobs.loading import ChunkLoader
-from roadflow.operators.chunk_checks import validate_chunk_files
+from roadflow.jobs.loading import ChunkLoader, validate_chunk_folder
 from roadflow.operators.overlay import Period
 from roadflow.sources.catalog import Warehouse
-from roadflow.sources.chunks import ChunkFolder
 
 log = logging.getLogger(__name__)
 command = CommandGroup()
 
-_CSV = ("--multiline", "--same-header")
-_PREPARATION = ("--start-date", "--months", "--max-sensors", "--min-value", "--time-format", *_CSV)
+_PERIOD = ("--start-date", "--months", "--max-sensors")
+_PREPARATION = (*_PERIOD, "--min-value", "--time-format", "--multiline")
 _WAREHOUSE = ("--database", "--location")
 
 
@@ -38,14 +36,14 @@ def prepare(spark: SparkSession, args: Arguments) -> None:
         args.min_value,
         args.rows_per_file,
         args.time_format,
-        **_read_options(args),
+        args.multiline,
     )
 
 
-@command("--input", "--output", "--rows-per-file", *_CSV)
+@command("--input", "--output", "--rows-per-file", "--multiline")
 def split(spark: SparkSession, args: Arguments) -> None:
     """Split CSV into headered chunk files and report the rows in each."""
-    preparation.split_csv(spark, args.input, args.output, args.rows_per_file, **_read_options(args))
+    preparation.split_csv(spark, args.input, args.output, args.rows_per_file, args.multiline)
 
 
 @command(*_WAREHOUSE)
@@ -57,16 +55,13 @@ def bootstrap(spark: SparkSession, args: Arguments) -> None:
 @command()
 def bootstrap_database(spark: SparkSession, args: Arguments) -> None:
     """Create the missing tables in the JDBC database that the ROADFLOW_* variables describe."""
-    source, results = metrics.database_tables(spark)
-    for table in (source, *results.tables, metrics.database_audit_log(spark)):
-        table.create_if_missing()
+    metrics.set_up_database(spark)
 
 
 @command("--input", "--save")
 def validate_chunks(spark: SparkSession, args: Arguments) -> None:
     """Check a folder of CSV chunks for missing columns, malformed lines and files sent twice."""
-    contents = ChunkFolder(spark, args.input).contents()
-    save_or_show(validate_chunk_files(contents.withColumnRenamed("file_name", "file_id")), args)
+    save_or_show(validate_chunk_folder(spark, args.input), args)
 
 
 @command("--input", "--store", "--files-per-batch")
@@ -95,13 +90,9 @@ def export_to_results(spark: SparkSession, args: Arguments) -> None:
         settings_of(args),
         args.replace,
         args.time_format,
-        **_read_options(args),
+        args.multiline,
     )
 
 
 def _period(args: Arguments) -> Period:
     return Period(args.start_date, args.months, args.max_sensors)
-
-
-def _read_options(args: Arguments) -> dict[str, bool]:
-    return {"multiline": args.multiline, "same_header": args.same_header}

@@ -48,8 +48,10 @@ OPTIONS = {
     "--save": {"help": "new Parquet folder for the result, which is otherwise shown"},
     # Reading and writing CSV.
     "--rows-per-file": {"type": int, "default": CHUNK_ROWS, "help": "most rows in one chunk"},
-    "--multiline": {"action": "store_true", "help": "allow line breaks in quoted cells"},
-    "--same-header": {"action": "store_true", "help": "all files share a header; saves a pass"},
+    "--multiline": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "say whether quoted cells hold line breaks, which saves searching large files",
+    },
     "--time-format": {"help": "'iso' or a pattern, for times other than YYYY-MM-DD hh:mm:ss"},
     # What is computed.
     "--start-date": {"required": True, "type": date.fromisoformat, "help": "a day of month one"},
@@ -66,6 +68,7 @@ OPTIONS = {
     "--hour": {"required": True, "type": _utc_time, "help": "start of the hour to predict"},
     # How a job runs.
     "--replace": {"action": "store_true", "help": "replace earlier rows instead of appending"},
+    "--restate": {"action": "store_true", "help": "let rewritten months replace their summaries"},
     "--gated": {"action": "store_true", "help": "run and log the quality checks too"},
     "--run-folder": {"required": True, "help": "new for each run, the same for its retries"},
     "--label": {"required": True, "help": "name of the delivery, which is applied only once"},

@@ -18,14 +18,14 @@ from roadflow.cli.options import (
 from roadflow.jobs import gated, incremental, metrics, reruns
 from roadflow.operators import serving
 from roadflow.schemas import AUDIT_LOG, QUARANTINE
-from roadflow.sources.parquet import ParquetTable
+from roadflow.sources.parquet import ParquetTable, write_parquet
 from roadflow.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 command = CommandGroup()
 
 _RESULTS = ("--results", "--aggregates-table", "--regression-table")
-_VIEW = ("--sensors", "--time-from", "--time-to")
+_VIEW = ("--sensors", "--time-from", "--time-to", "--save")
 
 
 @command("--source", *_RESULTS, *METRIC_OPTIONS, "--replace", "--gated")
@@ -138,12 +138,17 @@ def _results(spark: SparkSession, args: Arguments) -> metrics.ResultTables:
 def _show_panels(
     args: Arguments, aggregates: DataFrame, regression: DataFrame, all_trends: DataFrame
 ) -> None:
-    for column, table in (
-        ("avg_cars_per_hour", aggregates),
-        ("slope_per_second", regression),
-        ("r2_score", regression),
-    ):
-        print(column)
-        show(serving.time_series(table, column, args.sensors, args.time_from, args.time_to))
-    show(serving.trend_distribution(all_trends, args.sensors))
-    show(serving.windows_processed(all_trends, args.sensors))
+    """Print each panel, or with ``--save`` write it in full to a subfolder of its name."""
+    charts = {"avg_cars_per_hour": aggregates, "slope_per_second": regression, "r2_score": regression}
+    panels = {
+        column: serving.time_series(table, column, args.sensors, args.time_from, args.time_to)
+        for column, table in charts.items()
+    }
+    panels["trend_distribution"] = serving.trend_distribution(all_trends, args.sensors)
+    panels["windows_processed"] = serving.windows_processed(all_trends, args.sensors)
+    for name, rows in panels.items():
+        if args.save:
+            write_parquet(rows, f"{args.save}/{name}")
+        else:
+            print(name)
+            show(rows)

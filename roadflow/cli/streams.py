@@ -35,6 +35,13 @@ def stream_result(spark: SparkSession, args: Arguments) -> None:
     save_or_show(FEED_JOBS[args.job](spark, args.store).read(), args)
 
 
+@command(_JOB, "--store")
+def list_superseded(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders of earlier runs that a streaming job no longer reads."""
+    for folder in FEED_JOBS[args.job](spark, args.store).superseded():
+        print(folder)
+
+
 @command("--source", "--store")
 def learn_baseline(spark: SparkSession, args: Arguments) -> None:
     """Store the usual flows that the baseline-alerts stream compares the feed with."""
@@ -50,5 +57,5 @@ def close_windows(spark: SparkSession, args: Arguments) -> None:
 @command("--input", "--store", "--every", "--files-per-batch")
 def watch_chunks(spark: SparkSession, args: Arguments) -> None:
     """Keep hourly statistics current from a folder in which CSV chunks land."""
-    job = ingest.ChunkFolderStatistics(spark, args.store, args.input)
+    job = ingest.ChunkFolderStatistics(spark, args.store)
     job.run(arriving_chunks(spark, args.input, args.files_per_batch), args.every)

@@ -65,10 +65,15 @@ def split_cells(line: Column) -> Column:
     """The unquoted cells of one CSV line, or null if a quote is never closed."""
     cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z"), F.transform(cells, _unquoted)
+        ~has_open_quote(line), F.transform(cells, _unquoted)
     )
 
 
+def has_open_quote(line: Column) -> Column:
+    """Whether a CSV line ends inside a quoted cell."""
+    return line.contains('"') & ~line.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z")
+
+
 def without_carriage_return(line: str) -> Column:
     """A line cut at LF, without the CR that a CRLF ending leaves behind."""
     return F.expr(rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})")

@@ -1,15 +1,18 @@
-"""Loading a folder of CSV chunks into a typed table, each file exactly once."""
+"""Checking a folder of CSV chunks, and loading it into a typed table, each file exactly once."""
 
+from collections.abc import Iterator
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from roadflow.operators.chunk_checks import examine_contents, examine_lines, validation_report
 from roadflow.schemas import READING_COLUMNS, READINGS, TableSpec
 from roadflow.sources import files
 from roadflow.sources.batches import BatchTable
-from roadflow.sources.chunks import FILES_PER_BATCH, REJECTED_LINES, ChunkFolder
-from roadflow.sources.workspace import cached, scratch_scope
+from roadflow.sources.chunks import FILES_PER_BATCH, REJECTED_LINES, ChunkBatch, list_chunks
+from roadflow.sources.parquet import write_parquet
+from roadflow.sources.table import literal_rows
+from roadflow.sources.workspace import cached, scratch_folder, scratch_scope
 
 LOADED_READINGS = replace(READINGS, columns={"file_name": "string", **READING_COLUMNS})
 LOADED_FILES = TableSpec("loaded_files", {"file_name": "string", "uri": "string"}, ("file_name",))
@@ -36,37 +39,60 @@ class ChunkLoader:
         With ``max_files`` the run ends early and leaves the other files to the next one. Files
         that are already loaded are not opened.
         """
-        chunks = ChunkFolder(self.spark, folder)
+        present = list_chunks(self.spark, folder)
         number = self.readings.next_number()
         if self.loaded_files.next_number() > number:
-            self._load_claimed(chunks, number)
+            claimed = self.loaded_files.read_batch(number).select("file_name")
+            batch = claimed.join(present, "file_name", "left").collect()
+            if gone := sorted(file.file_name for file in batch if file.uri is None):
+                raise ValueError(f"The job still needs {gone[0]}, which is not in {folder}")
+            self._load_claimed(batch, number)
 
-        present = chunks.listing()
-        due = self._unclaimed(present).count()
+        due = present.join(self.loaded_files.read(), "file_name", "left_anti")
         if max_files is not None:
-            due = min(due, max_files)
-        for remaining in range(due, 0, -files_per_batch):
+            due = due.orderBy("file_name").limit(max_files)
+        loaded = 0
+        for batch in _in_batches(due, files_per_batch):
             number = self.readings.next_number()
-            by_name = self._unclaimed(present).orderBy("file_name")
-            self.loaded_files.write(by_name.limit(min(remaining, files_per_batch)), number)
-            self._load_claimed(chunks, number)
-        return due
-
-    def _unclaimed(self, present: DataFrame) -> DataFrame:
-        return present.join(self.loaded_files.read(), "file_name", "left_anti")
-
-    def _load_claimed(self, chunks: ChunkFolder, number: int) -> None:
-        claimed = self.loaded_files.read_batch(number).select("file_name")
-        # One batch's names, so at most files_per_batch of them.
-        names = [name for (name,) in claimed.collect()]
-        without_bytes = claimed.join(chunks.contents(names), "file_name", "left_anti")
+            self.loaded_files.write(literal_rows(self.spark, batch, LOADED_FILES.ddl).coalesce(1), number)
+            self._load_claimed(batch, number)
+            loaded += len(batch)
+        return loaded
+
+    def _load_claimed(self, batch: list[Row], number: int) -> None:
         with (
             scratch_scope(),
             files.tuned_for_many_files(self.spark),
-            cached(chunks.parse(names)) as lines,
+            cached(ChunkBatch(self.spark, [file.uri for file in batch]).parse()) as lines,
         ):
-            rejects = lines.where("reason IS NOT NULL").unionByName(
-                without_bytes.withColumn("reason", F.lit("empty_file")), allowMissingColumns=True
-            )
-            self.quarantine.write(rejects.hint("rebalance"), number)
+            self.quarantine.write(lines.where("reason IS NOT NULL").hint("rebalance"), number)
             self.readings.write(lines.where("reason IS NULL"), number)
+
+
+def validate_chunk_folder(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """:func:`chunk_checks.validate_chunk_files` for a folder, read just as the loader reads it."""
+    examined = f"{scratch_folder(spark, 'validation')}/files"
+    no_files = examine_contents(literal_rows(spark, [], "file_id string, content string"))
+    write_parquet(no_files, examined)
+    for batch in _in_batches(list_chunks(spark, folder), files_per_batch):
+        with scratch_scope(), files.tuned_for_many_files(spark):
+            chunks = ChunkBatch(spark, [file.uri for file in batch])
+            found = examine_contents(chunks.whole.withColumnRenamed("file_name", "file_id"))
+            if chunks.large:
+                lines = chunks.large_lines().withColumnRenamed("file_name", "file_id")
+                found = found.unionByName(examine_lines(lines))
+            write_parquet(found, examined, "append")
+    return validation_report(spark.read.schema(no_files.schema).parquet(examined))
+
+
+def _in_batches(listing: DataFrame, files_per_batch: int) -> Iterator[list[Row]]:
+    """Assign files to batches once, by name, and fetch one batch's names and URIs at a time."""
+    spark = listing.sparkSession
+    plan = f"{scratch_folder(spark, 'batches')}/files"
+    by_name = listing.select(*LOADED_FILES.columns).orderBy("file_name")
+    by_name.write.option("maxRecordsPerFile", files_per_batch).parquet(plan)
+    for name in files.entry_names(spark, plan, "part-*"):
+        if batch := spark.read.schema(LOADED_FILES.ddl).parquet(f"{plan}/{name}").collect():
+            yield batch

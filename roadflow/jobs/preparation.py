@@ -9,7 +9,7 @@ from roadflow.functions.expressions import named
 from roadflow.functions.validity import LIVE_MINIMUM
 from roadflow.jobs.gated import GatedRun
 from roadflow.jobs.metrics import HOURLY, MetricSettings, ResultTables
-from roadflow.operators.overlay import Period, virtual_sensors
+from roadflow.operators.overlay import VIRTUAL_SENSORS, Period, virtual_sensors
 from roadflow.schemas import READING_COLUMNS
 from roadflow.sources.catalog import Warehouse
 from roadflow.sources.csv import CHUNK_ROWS, read_chunks, read_csv, read_typed_chunks, write_csv
@@ -35,19 +35,20 @@ def prepare_export(
     min_value: float = LIVE_MINIMUM,
     rows_per_file: int = CHUNK_ROWS,
     time_format: str | None = None,
-    **read_options: bool,
+    multiline: bool | None = None,
 ) -> PreparationSummary:
     """Write one outage-free virtual sensor per month of ``period`` as headered CSV chunks.
 
     Rows are counted as they pass, so reporting costs neither a shuffle nor a second scan.
-    ``time_format`` is that of :func:`roadflow.functions.parsing.parse_time`, and ``read_options``
-    are those of :func:`roadflow.sources.csv.read_csv`.
+    ``time_format`` is that of :func:`roadflow.functions.parsing.parse_time`, and ``multiline``
+    that of :func:`roadflow.sources.csv.read_csv`.
     """
-    if period.months != period.max_sensors:
-        log.warning("Got %d months for %d virtual sensors", period.months, period.max_sensors)
+    if not period.months == period.max_sensors == VIRTUAL_SENSORS:
+        unusual = "Got %d months for %d virtual sensors, where %d of each are usual"
+        log.warning(unusual, period.months, period.max_sensors, VIRTUAL_SENSORS)
     read, kept = Observation(), Observation()
     per_sensor = {str(n): f"count_if(sensor_id = {n})" for n in range(1, period.max_sensors + 1)}
-    cells = read_csv(spark, input_path, list(READING_COLUMNS), **read_options)
+    cells = read_csv(spark, input_path, list(READING_COLUMNS), multiline)
     counted = cells.observe(read, *named(rows="count(*)"))
     prepared = virtual_sensors(counted, period, min_value, time_format)
     write_csv(prepared.observe(kept, *named(**per_sensor)), output_folder, rows_per_file)
@@ -67,11 +68,11 @@ def split_csv(
     input_path: str,
     output_folder: str,
     rows_per_file: int = CHUNK_ROWS,
-    **read_options: bool,
+    multiline: bool | None = None,
 ) -> None:
-    """Rewrite CSV, cell for cell, as headered chunks, and log the rows in each written file."""
-    write_csv(read_csv(spark, input_path, **read_options), output_folder, rows_per_file)
-    written = read_chunks(spark, output_folder, read_options.get("multiline", False))
+    """Rewrite CSV, cell for cell, as headered chunks, and log the records in each written file."""
+    write_csv(read_csv(spark, input_path, multiline=multiline), output_folder, rows_per_file)
+    written = read_chunks(spark, output_folder)
     for chunk_file, rows in written.groupBy("chunk_file").count().toLocalIterator():
         log.info("%s has %d rows", chunk_file, rows)
 
@@ -85,7 +86,7 @@ def export_to_results(
     settings: MetricSettings = HOURLY,
     replace: bool = False,
     time_format: str | None = None,
-    **read_options: bool,
+    multiline: bool | None = None,
 ) -> None:
     """Prepare an export, load its chunks into the warehouse and run the audited metrics job.
 
@@ -97,7 +98,7 @@ def export_to_results(
     if not replace and warehouse.readings.read().take(1):
         raise ValueError(f"{warehouse.readings.name} already holds readings")
     prepare_export(
-        spark, input_path, chunk_folder, period, min_value, time_format=time_format, **read_options
+        spark, input_path, chunk_folder, period, min_value, CHUNK_ROWS, time_format, multiline
     )
     warehouse.readings.write(read_typed_chunks(spark, chunk_folder, READING_COLUMNS), replace)
     results = ResultTables(warehouse.aggregates, warehouse.regression)

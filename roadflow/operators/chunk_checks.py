@@ -1,6 +1,6 @@
 """Checking CSV chunks before they are loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.expressions import evaluated_once, named
@@ -16,37 +16,47 @@ def validate_chunk_files(chunk_files: DataFrame) -> DataFrame:
     if it has another number of cells or an unclosed quote. ``file_status`` is empty,
     missing_columns or ok, and ``same_as`` is the smallest lower id with the same content.
 
-    Each file is examined where it is read; only its counts and a SHA-256 digest move on.
+    Each file is examined where it is read; only its counts and a digest move on.
     """
-    required = F.lit(sorted(READING_COLUMNS))
-    width = F.array_size("header")
-
-    def is_ragged(line):
-        return F.coalesce(F.array_size(split_cells(line)) != width, F.lit(True))
-
-    checked = materialize(
-        chunk_files.select(
-            "file_id",
-            evaluated_once(digest="unhex(sha2(content, 256))", lines=split_lines("content")),
-        )
-        .select(
-            "*",
-            *named(
-                header=split_cells(F.get("lines", 0)),
-                body="slice(lines, 2, size(lines))",
-            ),
-        )
-        .select(
-            "file_id",
-            "digest",
-            *named(
-                is_empty="size(lines) = 0",
-                missing=F.coalesce(F.array_except(required, "header"), required),
-                data_lines="bigint(size(body))",
-                ragged_lines=F.size(F.filter("body", is_ragged)).cast("bigint"),
-            ),
-        )
+    return validation_report(examine_contents(chunk_files))
+
+
+def examine_contents(chunk_files: DataFrame) -> DataFrame:
+    """What :func:`validation_report` needs to know about each ``(file_id, content)``."""
+    once = evaluated_once(digest="unhex(sha2(content, 256))", lines=split_lines("content"))
+    parts = named(header=split_cells(F.get("lines", 0)), body="slice(lines, 2, size(lines))")
+    counts = named(
+        is_empty="size(lines) = 0",
+        missing=_missing_columns(),
+        data_lines="bigint(size(body))",
+        ragged_lines=F.size(F.filter("body", _is_ragged)).cast("bigint"),
+    )
+    return chunk_files.select("file_id", once).select("*", *parts).select("file_id", "digest", *counts)
+
+
+def examine_lines(lines: DataFrame) -> DataFrame:
+    """The same for files given as ``(file_id, position, line)``, with a null line for each file.
+
+    Two such files count as identical if they have the same lines, in whatever order.
+    """
+    headers = lines.groupBy("file_id").agg(
+        *named(header_at="min(position)", header="min_by(line, position)")
     )
+    headers = materialize(headers.withColumn("header", split_cells(F.col("header"))))
+    sums = (f"sum(CAST(xxhash64({seed}, line) AS decimal(19)))" for seed in (1, 2))
+    is_data = F.expr("position != header_at")
+    counts = named(
+        digest=f"binary(concat_ws(':', {', '.join(sums)}))",
+        is_empty="count(line) = 0",
+        data_lines=F.count_if(is_data),
+        ragged_lines=F.count_if(is_data & _is_ragged(F.col("line"))),
+    )
+    return lines.join(headers, "file_id").groupBy("file_id", *named(missing=_missing_columns())).agg(*counts)
+
+
+def validation_report(examined: DataFrame) -> DataFrame:
+    """The verdict on each examined file, as :func:`validate_chunk_files` describes it."""
+    checked = materialize(examined)
     originals = checked.groupBy("digest").agg(*named(original="min(file_id)", copies="count(*)"))
     return checked.join(materialize(originals.where("copies > 1")), "digest", "left").select(
         "file_id",
@@ -59,3 +69,12 @@ def validate_chunk_files(chunk_files: DataFrame) -> DataFrame:
             same_as="nullif(original, file_id)",
         ),
     )
+
+
+def _missing_columns() -> Column:
+    required = F.lit(sorted(READING_COLUMNS))
+    return F.coalesce(F.array_except(required, "header"), required)
+
+
+def _is_ragged(line: Column) -> Column:
+    return F.coalesce(F.array_size(split_cells(line)) != F.array_size("header"), F.lit(True))

@@ -33,13 +33,9 @@ def _export_as_csv(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-# Those files share one header and are small enough for one task each, so notes may span lines.
-_READ_OPTIONS = {"multiline": True, "same_header": True}
-
-
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's cells as read from headered CSV."""
-    return read_csv(spark, _export_as_csv(spark, data_dir), **_READ_OPTIONS)
+    return read_csv(spark, _export_as_csv(spark, data_dir))
 
 
 CSV_SCAN_SQL = """
@@ -71,8 +67,8 @@ CSV_CHUNKED_SINK_SQL = f"WITH {shared_sql.DEMO} SELECT * FROM readings"
 def split_csv_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the export into chunk files, and list each row with the file that holds it."""
     chunks = f"{scratch_folder(spark, 'chunks')}/csv"
-    preparation.split_csv(spark, _export_as_csv(spark, data_dir), chunks, **_READ_OPTIONS)
-    return read_chunks(spark, chunks, multiline=True)
+    preparation.split_csv(spark, _export_as_csv(spark, data_dir), chunks)
+    return read_chunks(spark, chunks)
 
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +130,7 @@ def prepare_virtual_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the CSV export into five outage-free virtual sensors, and read the output back."""
     prepared = f"{scratch_folder(spark, 'prepared')}/csv"
     export = _export_as_csv(spark, data_dir)
-    preparation.prepare_export(spark, export, prepared, PERIOD, **_READ_OPTIONS)
+    preparation.prepare_export(spark, export, prepared, PERIOD)
     return read_typed_chunks(spark, prepared, READING_COLUMNS)
 
 
@@ -199,7 +195,7 @@ def export_to_results_run(spark: SparkSession, data_dir: str) -> DataFrame:
     export, chunks = _export_as_csv(spark, data_dir), f"{scratch_folder(spark, 'chunks')}/csv"
     with scratch_warehouse(spark) as warehouse:
         try:
-            preparation.export_to_results(export, chunks, warehouse, PERIOD, **_READ_OPTIONS)
+            preparation.export_to_results(export, chunks, warehouse, PERIOD)
         except CheckFailedError as failure:
             log.warning("Nothing was published: %s", failure)
         results = ResultTables(warehouse.aggregates, warehouse.regression)

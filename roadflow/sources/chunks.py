@@ -57,70 +57,80 @@ _LINE_FAULT = """CASE WHEN cell_count IS NULL THEN 'unclosed_quote'
                       WHEN value IS NULL THEN 'bad_value' END"""
 
 
-class ChunkFolder:
-    """The files that a folder holds now, each known by its name, URL-encoded as Spark reports it.
+def list_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``uri`` of each file in a folder, and the ``file_name``, URL-encoded, that identifies it."""
+    present = files.listing(spark, folder).withColumn("file_name", F.substring_index("uri", "/", -1))
+    if not present.groupBy("file_name").count().where("count > 1").isEmpty():
+        raise ValueError(f"Several files under {folder} have the same name")
+    return present
 
-    A file of up to ``max_whole_bytes`` is read once, by one task. A larger or compressed one is
-    read line by line, by as many tasks as it can be split for, after a pass that finds its header.
+
+class ChunkBatch:
+    """A bounded number of files, opened by their own paths: their folder is never listed.
+
+    A file of up to ``max_whole_bytes`` is read once, by one task, into ``whole``. A larger or
+    compressed one is in ``large`` and is read line by line, by as many tasks as it can be split for.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_BYTES):
+    def __init__(self, spark: SparkSession, uris: Sequence[str], max_whole_bytes: int = MAX_WHOLE_BYTES):
         self.spark = spark
-        self.folder = folder
-        self.max_whole_bytes = max_whole_bytes
-        self._files = spark.read.load(folder, "binaryFile").select(
-            *named(
-                file_name="_metadata.file_name",
-                file_size="_metadata.file_size",
-                content="string(content)",
-            )
+        self._paths = {uri.rpartition("/")[2]: files.literal_path(uri) for uri in uris}
+        with files.tuned_for_many_files(spark):
+            found = spark.read.load(list(self._paths.values()), "binaryFile", _BINARY_FILE)
+        found = found.selectExpr("_metadata.file_name", "_metadata.file_size", "string(content)")
+        is_large = (found.file_size > max_whole_bytes) | found.file_name.rlike(_COMPRESSED)
+        # Spark gives a file without a single byte no row.
+        with_bytes = dict(found.select("file_name", is_large).collect())
+        without_bytes = [(name, "") for name in self._paths if name not in with_bytes]
+        self.large = [name for name, large in with_bytes.items() if large]
+        self.whole = (
+            found.where(~is_large)
+            .drop("file_size")
+            .union(literal_rows(spark, without_bytes, "file_name string, content string").coalesce(1))
         )
-        uris = files.input_files(self._files)
-        self._uris = {uri.rpartition("/")[2]: uri for uri in uris}
-        if len(self._uris) < len(uris):
-            raise ValueError(f"Several files under {folder} have the same name")
-
-    def listing(self) -> DataFrame:
-        """The ``file_name`` and ``uri`` of every file, even one without a single byte."""
-        return literal_rows(self.spark, self._uris.items(), "file_name string, uri string")
 
-    def contents(self, file_names: Sequence[str] | None = None) -> DataFrame:
-        """``file_name`` and ``content`` of the named files, or of all, unless they have no byte."""
-        chosen = self._files if file_names is None else _only(self._files, file_names)
-        return chosen.drop("file_size")
+    def large_lines(self) -> DataFrame:
+        """The ``file_name``, ``position`` and ``line`` of the large files, and a null line each."""
+        lines = with_position(read_lines(self.spark, [self._paths[name] for name in self.large]))
+        names = literal_rows(self.spark, zip(self.large), "file_name string")
+        filled = lines.select("file_name", "position", "line").where("line != ''")
+        return filled.unionByName(names, allowMissingColumns=True)
 
-    def parse(self, file_names: Sequence[str], allow_negative: bool = True) -> DataFrame:
-        """A row for each data line of the named files, and one without a line per refused file.
+    def parse(self, allow_negative: bool = True) -> DataFrame:
+        """A row for each data line, and one without a line per refused file.
 
         Rows have a ``file_name`` and the typed reading columns. Those that must not be loaded
         also have a ``reason`` and the text of their ``line``.
         """
-        if gone := sorted(set(file_names) - set(self._uris)):
-            raise ValueError(f"The job still needs {gone[0]}, which is not in {self.folder}")
-        chosen = _only(self._files, file_names)
-        is_large = (chosen.file_size > self.max_whole_bytes) | chosen.file_name.rlike(_COMPRESSED)
-        lines = _lines_of_whole_files(chosen.where(~is_large))
-        large = chosen.where(is_large).select("file_name")
-        if large_names := [name for (name,) in large.collect()]:
-            in_splits = _only(read_lines(self.spark, self.folder), large_names)
-            lines = lines.unionByName(_lines_of_split_files(large, in_splits))
+        lines = _lines_of_whole_files(self.whole)
+        if self.large:
+            lines = lines.unionByName(_lines_of_split_files(self.large_lines()))
         return _parsed(lines, allow_negative)
 
 
 def arriving_chunks(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A stream with the ``file_name`` of each file that appears in a folder."""
+    """A stream of the files that appear in a folder; :func:`arrived_files` names a batch's."""
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": files.ANY_AGE}
-    arrivals = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options)
-    return arrivals.select("_metadata.file_name")
+    return spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options).select("path")
+
+
+def arrived_files(spark: SparkSession, checkpoint: str, number: int) -> list[str]:
+    """The URIs in one batch of :func:`arriving_chunks`, so at most ``files_per_batch`` of them.
+
+    They are read from the stream's own record, because its rows leave out files without a byte.
+    """
+    record = f"{checkpoint}/sources/0/{{{number},{number}.compact}}"
+    entries = spark.read.json(record, "path string, batchId bigint").where(f"batchId = {number}")
+    return [entry.path for entry in entries.collect()]
 
 
 def unpack_chunk_files(chunk_files: DataFrame, folder: str) -> None:
     """Write each ``(file_id, content)`` row to ``folder`` as ``chunk_<file_id>.csv``.
 
     Tasks write under a hidden name and then rename, so a retried task does no harm and a watcher
-    never sees half a file. Null or empty content becomes one empty line.
+    never sees half a file. Null content makes an empty file.
     """
     spark = chunk_files.sparkSession
     file_system, location = files.locate(spark, folder)
@@ -133,7 +143,7 @@ def unpack_chunk_files(chunk_files: DataFrame, folder: str) -> None:
             for file_id, content in zip(*batch.columns):
                 hidden = f"{root}/.{uuid.uuid4().hex}"
                 with target.open_output_stream(hidden) as stream:
-                    stream.write(content.as_buffer() or b"\n")
+                    stream.write(content.as_buffer() or b"")
                 target.move(hidden, f"{root}/chunk_{file_id}.csv")
             yield batch.select(["file_id"])
 
@@ -141,13 +151,6 @@ def unpack_chunk_files(chunk_files: DataFrame, folder: str) -> None:
     written.write.save(format="noop", mode="append")
 
 
-def _only(rows: DataFrame, file_names: Sequence[str]) -> DataFrame:
-    """The rows of the named files. Spark applies this to its listing and opens no other file."""
-    # URL-encoding leaves the apostrophe as the only character that is special in an SQL literal.
-    literals = ", ".join("'" + name.replace("'", "\\'") + "'" for name in file_names)
-    return rows.where(f"file_name IN ({literals})" if literals else "false")
-
-
 def _lines_of_whole_files(contents: DataFrame) -> DataFrame:
     """Each data ``line`` with its file's layout; a file without any gets one null line."""
     data_lines = "if(file_fault IS NULL, slice(lines, 2, size(lines)), NULL)"
@@ -160,25 +163,23 @@ def _lines_of_whole_files(contents: DataFrame) -> DataFrame:
     )
 
 
-def _lines_of_split_files(file_names: DataFrame, lines: DataFrame) -> DataFrame:
+def _lines_of_split_files(lines: DataFrame) -> DataFrame:
     """Like :func:`_lines_of_whole_files`, but layouts are found first and joined to the lines.
 
     Only lines that could be a usable header are split for that, and only numbers are aggregated,
     so the first pass is a plain hash aggregation without a sort.
     """
-    lines = with_position(lines).select("file_name", "position", "line")
     header = F.when(F.col("line").contains("measured_at"), split_cells(F.col("line")))
     of_first_line = {name: f"min_by({formula}, position)" for name, formula in _LAYOUT.items()}
     layouts = materialize(
-        lines.select("file_name", *named(position="if(line != '', position, NULL)", header=header))
-        .unionByName(file_names, allowMissingColumns=True)
+        lines.select("file_name", "position", header.alias("header"))
         .groupBy("file_name")
         .agg(*named(header_at="min(position)", is_empty="count(position) = 0", **of_first_line))
         .withColumn("file_fault", F.expr(_FILE_FAULT))
     )
     return (
         lines.join(layouts.where("file_fault IS NULL"), "file_name")
-        .where("line != '' AND position != header_at")
+        .where("position != header_at")
         .unionByName(layouts, allowMissingColumns=True)
         .select("file_name", *_LAYOUT, "file_fault", "line")
     )

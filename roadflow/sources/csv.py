@@ -1,17 +1,20 @@
 """Headered CSV files, read by column name and written without altering a cell."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from roadflow.functions.clock import utc_text
 from roadflow.functions.expressions import named
+from roadflow.functions.parsing import has_open_quote
 from roadflow.operators.cleaning import require_columns
 from roadflow.sources import files
-from roadflow.sources.lines import read_lines, with_position
-from roadflow.sources.workspace import materialize
+from roadflow.sources.headers import read_headers
+from roadflow.sources.lines import read_lines
 
 CHUNK_ROWS = 500_000
 
@@ -20,27 +23,37 @@ def read_csv(
     spark: SparkSession,
     path: str,
     columns: Sequence[str] | None = None,
-    *,
-    multiline: bool = False,
-    same_header: bool = False,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read a CSV file or folder with every cell as text, and an empty cell as null.
 
-    Files are matched by column name. If ``columns`` is given, only those are returned and every
-    file must have them. ``same_header`` saves the pass that compares the files' headers; a file
-    that then differs fails the read. ``multiline`` allows line breaks in quoted cells, at the
-    price of one task per file.
+    Files are matched by column name, for which only their first lines are fetched. If ``columns`` is
+    given, only those are returned and every file must have them.
+
+    A line break in a quoted cell never tears its record. Such a file cannot be split among tasks,
+    so the files that Spark would split are first searched for a line that leaves a quote open.
+    Passing ``multiline`` states the outcome for all files and saves that search.
     """
-    groups = [path] if same_header else _files_by_header(spark, path)
-    parts = [_scan(spark, group, multiline) for group in groups]
+    headers = read_headers(spark, sorted(files.input_files(spark.read.text(path))))
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    large = {uri for uri, header in headers.items() if header.file_size > task_bytes}
+    to_split = set() if multiline else large
+    if large and multiline is None:
+        to_split -= _with_quoted_line_breaks(spark, large)
+
+    groups = defaultdict(list)
+    for uri, header in headers.items():
+        groups[uri not in to_split, header.names].append(files.literal_path(uri))
+    parts = [_scan(spark, paths, whole, names) for (whole, names), paths in groups.items() if names]
+    parts = parts or [_scan(spark, path, multiline=False)]
     if columns is not None:
         parts = [require_columns(part, columns) for part in parts]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def read_chunks(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
-    """The rows that :func:`write_csv` left in a folder, each with its ``chunk_file``."""
-    return _scan(spark, folder, multiline).selectExpr("_metadata.file_name AS chunk_file", "*")
+def read_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that :func:`write_csv` left in a folder, each with its ``chunk_file``."""
+    return _scan(spark, folder, multiline=True).selectExpr("_metadata.file_name AS chunk_file", "*")
 
 
 def read_typed_chunks(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> DataFrame:
@@ -48,7 +61,7 @@ def read_typed_chunks(spark: SparkSession, folder: str, columns: Mapping[str, st
 
     Such text is known to be well formed, so plain casts do instead of the strict parsers.
     """
-    cells = _scan(spark, folder, False, schema=", ".join(f"{name} string" for name in columns))
+    cells = _scan(spark, folder, False, list(columns))
     casts = {
         name: f"timestamp({name} || 'Z')" if kind == "timestamp" else f"cast({name} AS {kind})"
         for name, kind in columns.items()
@@ -77,31 +90,16 @@ def write_csv(rows: DataFrame, folder: str, rows_per_file: int = CHUNK_ROWS) ->
 
 
 def _scan(
-    spark: SparkSession, paths: str | list[str], multiline: bool, schema: str | None = None
+    spark: SparkSession, paths: str | list[str], multiline: bool, names: Sequence[str] = ()
 ) -> DataFrame:
+    """Files that share a header, whose column ``names`` may be known already."""
+    schema = StructType([StructField(name, StringType()) for name in names]) if names else None
     with files.tuned_for_many_files(spark):
-        return spark.read.csv(
-            paths, schema, header=True, escape='"', enforceSchema=False, multiLine=multiline
-        )
-
+        return spark.read.csv(paths, schema, header=True, escape='"', multiLine=multiline)
 
-def _files_by_header(spark: SparkSession, path: str) -> list[str | list[str]]:
-    """Group the files by their first line; Spark reads one group's columns by position.
 
-    Files are named one by one only if their headers turn out to differ.
-    """
-    lines = read_lines(spark, path)
-    if len(files.input_files(lines)) <= 1:
-        return [path]
-    headers = materialize(
-        with_position(lines)
-        .where("line != ''")
-        .groupBy("file_path")
-        .agg(F.expr("min_by(xxhash64(line), position) AS header"))
-    )
-    if len(headers.select("header").distinct().take(2)) < 2:
-        return [path]
-    groups: dict[int, list[str]] = {}
-    for file_path, header in headers.orderBy("file_path").toLocalIterator():
-        groups.setdefault(header, []).append(files.literal_path(file_path))
-    return list(groups.values())
+def _with_quoted_line_breaks(spark: SparkSession, uris: set[str]) -> set[str]:
+    lines = read_lines(spark, [*map(files.literal_path, uris)])
+    found = lines.where(has_open_quote(lines.line)).select("file_path").distinct()
+    paths = {urlsplit(uri).path for (uri,) in found.collect()}
+    return {uri for uri in uris if urlsplit(uri).path in paths}

@@ -49,6 +49,17 @@ def input_files(rows: DataFrame) -> list[str]:
     return _as_texts(rows.sparkSession, rows._jdf.inputFiles())
 
 
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """The ``uri`` of every file that Spark finds at ``path``, even one without a single byte.
+
+    The listing goes from Spark's own index straight into a table, without passing through Python.
+    """
+    jvm, found = spark._jvm, spark.read.load(path, "binaryFile")._jdf.inputFiles()
+    as_sequence = getattr(jvm, "scala.Predef").genericWrapArray(found).toSeq()
+    encoder = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(as_sequence, encoder).toDF(), spark).toDF("uri")
+
+
 def literal_path(uri: str) -> str:
     """Turn a file's URI, as Spark reports it, into a path that reads exactly that file."""
     return _without_wildcards(unquote(uri))

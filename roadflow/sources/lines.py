@@ -6,7 +6,7 @@ from roadflow.functions.expressions import named
 from roadflow.functions.parsing import without_carriage_return
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Lines ending in LF or CRLF, without a leading byte-order mark."""
     return spark.read.text(path, lineSep="\n").select(
         *named(

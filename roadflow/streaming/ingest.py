@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from roadflow.jobs.incremental import HourlyResults
 from roadflow.operators.cleaning import invalid_readings, valid_readings
 from roadflow.schemas import AGGREGATES, QUARANTINE, READING_COLUMNS, READINGS
-from roadflow.sources.batches import BatchTable, on_days_of
-from roadflow.sources.chunks import REJECTED_LINES, ChunkFolder
+from roadflow.sources.batches import BatchTable
+from roadflow.sources.chunks import REJECTED_LINES, ChunkBatch, arrived_files
+from roadflow.sources.growing import GrowingTable
 from roadflow.sources.workspace import cached
 from roadflow.streaming.job import StreamJob
 
@@ -20,14 +21,14 @@ class IngestReadings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.readings = BatchTable(spark, folder, READINGS)
+        self.readings = GrowingTable(spark, folder, READINGS)
         self.quarantine = BatchTable(spark, folder, QUARANTINE)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         arrived = valid_readings(batch).select(*READING_COLUMNS)
         new = arrived.distinct()
         if number > 0:
-            stored = self.readings.read(before=number).where(on_days_of(arrived, "measured_at"))
+            stored = self.readings.read_days_of(arrived, before=number)
             # Matching from the stored side lets a small batch be broadcast to the large table.
             known = stored.join(new, arrived.columns, "left_semi")
             new = new.join(known, arrived.columns, "left_anti")
@@ -39,23 +40,20 @@ class IngestReadings(StreamJob):
 
 
 class ChunkFolderStatistics(StreamJob):
-    """Keep hourly flow statistics current as CSV chunks land in ``inbox``.
+    """Keep hourly flow statistics current as CSV chunks land in a folder.
 
     Its stream is :func:`roadflow.sources.chunks.arriving_chunks` of that folder. Refused files and
     bad lines, negative values among them, go to a quarantine.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, inbox: str):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.inbox = inbox
         self.hours = HourlyResults(spark, folder)
         self.quarantine = BatchTable(spark, folder, REJECTED_LINES)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        # The stream's limit of files per batch bounds this list.
-        names = [name for (name,) in batch.collect()]
-        chunks = ChunkFolder(self.spark, self.inbox)
-        with cached(chunks.parse(names, allow_negative=False)) as lines:
+        chunks = ChunkBatch(self.spark, arrived_files(self.spark, self.checkpoint, number))
+        with cached(chunks.parse(allow_negative=False)) as lines:
             self.quarantine.write(lines.where("reason IS NOT NULL").hint("rebalance"), number)
             self.hours.add(lines.where("reason IS NULL"), number)
 

@@ -10,11 +10,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from roadflow.functions.parsing import split_cells
-from roadflow.jobs.loading import ChunkLoader
+from roadflow.jobs.loading import ChunkLoader, validate_chunk_folder
 from roadflow.session import session_setting
+from roadflow.sources import files
 from roadflow.sources.batches import BatchTable
-from roadflow.sources.chunks import ChunkFolder
+from roadflow.sources.chunks import ChunkBatch, arriving_chunks, list_chunks
 from roadflow.sources.table import literal_rows
+from roadflow.streaming.ingest import ChunkFolderStatistics
 from tests.awkward import AWKWARD_ROWS
 from tests.helpers import T0, Stop, assert_rows, rows_of, stop_at
 
@@ -88,30 +90,72 @@ def test_files_that_only_their_subfolder_tells_apart_are_refused(spark, inbox):
         (inbox / day).mkdir()
         (inbox / day / "chunk.csv").write_text(HEADER)
     with pytest.raises(ValueError, match="same name"):
-        ChunkFolder(spark, f"{inbox}/*")
+        list_chunks(spark, f"{inbox}/*")
 
 
 def test_compressed_files_are_read_and_only_the_named_ones_opened(spark, inbox):
     (inbox / "new.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n1,{TIME},5\n".encode()))
     (inbox / "old.csv.gz").write_text("Opening this as gzip would fail.")
-    parsed = ChunkFolder(spark, str(inbox)).parse(["new.csv.gz"])
+    parsed = ChunkBatch(spark, [(inbox / "new.csv.gz").as_uri()]).parse()
     assert rows_of(parsed) == [("new.csv.gz", 1, T0, 5.0, None, None)]
 
 
 def test_a_file_gives_the_same_rows_whether_read_whole_or_in_splits(spark, inbox):
     for file_id, content in AWKWARD_ROWS["chunk_files"]:
         (inbox / f"{file_id}.csv").write_bytes((content or "").encode())
-    names = [path.name for path in inbox.iterdir()]
-    whole = rows_of(ChunkFolder(spark, str(inbox)).parse(names))
+    uris = [path.as_uri() for path in inbox.iterdir()]
+    whole = rows_of(ChunkBatch(spark, uris).parse())
     assert {None, "empty_file", "missing_columns", "unclosed_quote"} < {row[4] for row in whole}
-    assert_rows(ChunkFolder(spark, str(inbox), max_whole_bytes=0).parse(names), whole)
+    assert_rows(ChunkBatch(spark, uris, max_whole_bytes=0).parse(), whole)
+
+
+def test_validation_loading_and_watching_agree_on_empty_and_compressed_files(spark, inbox, tmp_path):
+    contents = {"empty": "", "sound": f"{HEADER}\n1,{TIME},5\n1,2\n", "headless": f"1,{TIME},5\n" * 2}
+    for name, content in contents.items():
+        (inbox / f"{name}.csv").write_text(content)
+        (inbox / f"{name}.csv.gz").write_bytes(gzip.compress(content.encode()))
+    (inbox / "twin.csv.gz").write_bytes(gzip.compress(contents["sound"].encode()))
+    verdicts = {"empty": ("empty", 0, 0), "sound": ("ok", 2, 1), "headless": ("missing_columns", 1, 0)}
+    assert_rows(
+        validate_chunk_folder(spark, str(inbox), files_per_batch=4).drop("missing_columns"),
+        [(name + ending, *verdicts[name], None) for name in contents for ending in (".csv", ".csv.gz")]
+        + [("twin.csv.gz", *verdicts["sound"], "sound.csv.gz")],
+    )
+
+    loader = ChunkLoader(spark, str(tmp_path / "loaded"))
+    loader.load(str(inbox))
+    watcher = ChunkFolderStatistics(spark, str(tmp_path / "watched"))
+    with session_setting(spark, "spark.sql.streaming.fileSource.log.compactInterval", "2"):
+        watcher.catch_up(arriving_chunks(spark, str(inbox), files_per_batch=4))
+    assert_rows(watcher.quarantine.read(), loader.quarantine.read())
+    reasons = loader.quarantine.read().groupBy("reason").count()
+    assert_rows(reasons, [("empty_file", 2), ("missing_columns", 2), ("wrong_cell_count", 3)])
+    assert watcher.read().first().records_count == loader.readings.read().count() == 3
+
+
+def test_a_load_lists_its_folder_once_and_each_batch_opens_only_its_files(
+    spark, inbox, tmp_path, monkeypatch
+):
+    for sensor in range(5):
+        (inbox / f"{sensor}.csv").write_text(f"{HEADER}\n{sensor},{TIME},1\n")
+    listed, opened, listing, parse = [], [], files.listing, ChunkBatch.parse
+
+    def recording_parse(batch):
+        lines = parse(batch)
+        opened.append(sorted(uri[-5] for uri in lines.inputFiles()))
+        return lines
+
+    monkeypatch.setattr(files, "listing", lambda *args: listed.append(args) or listing(*args))
+    monkeypatch.setattr(ChunkBatch, "parse", recording_parse)
+    ChunkLoader(spark, str(tmp_path / "store")).load(str(inbox), files_per_batch=2)
+    assert (len(listed), opened) == (1, [["0", "1"], ["2", "3"], ["4"]])
 
 
 def test_a_large_file_is_parsed_by_many_tasks(spark, inbox):
     lines = ["value,sensor_id,measured_at", *(f"{value},7,{TIME}" for value in range(2000))]
     (inbox / "large.csv").write_text("\n" * 9000 + "\n".join(lines))
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
-        readings = ChunkFolder(spark, str(inbox), max_whole_bytes=4096).parse(["large.csv"])
+        readings = ChunkBatch(spark, [(inbox / "large.csv").as_uri()], max_whole_bytes=4096).parse()
         loaded = rows_of(readings.select("value", F.spark_partition_id()))
     assert sorted(value for value, _ in loaded) == list(range(2000))
     assert len({task for _, task in loaded}) > 10

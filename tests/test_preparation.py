@@ -1,12 +1,16 @@
 """CSV files and the overlay of months. The malformed cells below are made up for the tests."""
 
+import csv
+import gzip
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadflow.jobs.preparation import export_to_results, prepare_export, split_csv
 from roadflow.operators.cleaning import cast_readings
 from roadflow.operators.overlay import Period, preparation_report
+from roadflow.session import session_setting
 from roadflow.sources.catalog import Warehouse
 from roadflow.sources.csv import read_csv
 from roadflow.sources.table import literal_rows
@@ -65,6 +69,40 @@ def test_a_sixth_month_gets_no_sensor_and_a_warning(spark, export, tmp_path, cap
     assert ("no_sensor_left", 0, 1, 11, 4) in rows_of(report)
 
 
+def test_six_months_get_a_warning_even_with_six_sensors(spark, export, tmp_path, caplog):
+    prepare_export(spark, export, str(tmp_path / "out"), Period(date(2023, 2, 1), 6, 6))
+    assert "6 months" in caplog.text
+
+
+@pytest.mark.parametrize("task_bytes", ["1k", "128m"])
+def test_a_quoted_line_break_never_tears_its_record(spark, tmp_path, task_bytes):
+    posing = f'said "so"\n\n{EXPORT_LINES[1]},x\n{EXPORT_LINES[1]},x'
+    records = {
+        name: [(str(n), "2023-02-01 00:00:00", "5", note if n % 7 else None) for n in range(200)]
+        for name, note in (("broken lines", posing), ("plain", 'a "quote", no break'))
+    }
+    (tmp_path / "in").mkdir()
+    for name, rows in records.items():
+        with (tmp_path / "in" / f"{name}.csv").open("w", newline="") as file:
+            csv.writer(file, lineterminator="\n").writerows([[*HEADER.split(","), "note"], *rows])
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", task_bytes):
+        cells = read_csv(spark, str(tmp_path / "in"))
+        tasks = cells.select(F.spark_partition_id()).distinct().count()
+        split_csv(spark, str(tmp_path / "in"), str(tmp_path / "chunks"), rows_per_file=50)
+        summary = prepare_export(spark, str(tmp_path / "chunks"), str(tmp_path / "out"), FEBRUARY)
+        assert_rows(read_csv(spark, str(tmp_path / "chunks")), sum(records.values(), []))
+    assert (summary.rows_read, summary.rows_kept) == (400, 400)
+    assert tasks > 5 if task_bytes == "1k" else tasks <= 2
+
+
+def test_headers_are_found_without_reading_on(spark, tmp_path):
+    """Reading either of these cut-off files to its end would fail."""
+    for name in "ab":
+        lines = "\n".join([f"{HEADER},{name}", *(f"{n},junk,{n},x" for n in range(500_000))])
+        (tmp_path / f"{name}.csv.gz").write_bytes(gzip.compress(lines.encode(), 1)[:-1000])
+    assert read_csv(spark, str(tmp_path)).columns == [*HEADER.split(","), "a", "b"]
+
+
 def test_an_empty_result_replaces_the_earlier_one_with_a_warning(spark, export, tmp_path, caplog):
     prepare_export(spark, export, str(tmp_path / "out"), FEBRUARY)
     summary = prepare_export(spark, export, str(tmp_path / "out"), FEBRUARY, min_value=1000)
