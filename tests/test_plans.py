@@ -59,13 +59,18 @@ def test_bootstrapped_tables_are_described_as_stored(spark, awkward_dir):
     "name",
     [
         "approx_network_coverage",
+        "approx_similar_sensors",
+        "archive_maintenance_run",
+        "coming_hour_outlook",
         "day_shape_clusters",
         "export_to_results_run",
         "history_retention_rollup",
+        "incident_impact",
         "load_chunk_files",
         "long_outage_imputation",
         "next_hour_flow_forecast",
         "sensor_alias_groups",
+        "sensor_availability",
         "stream_chunk_folder",
         "stream_closed_windows",
         "stream_latest_reading",
