@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from roadflow.llm.sampling import bounded_sample
 from roadflow.llm.shared import Shared
 from roadflow.llm.text import Texts, per_segment, with_text_results
-from roadflow.llm.tokenizer import ID_TYPE, MAX_CACHED_BYTES, Tokenizer
+from roadflow.llm.tokenizer import Tokenizer
 
 MISSING = -1
 
 _EXCERPT_CHARS = 2048
+_MAX_KEY_BYTES = 64
 
 
 class LengthTable:
@@ -90,12 +91,12 @@ def _frequent_lengths(
     pretokens, _ = tokenizer.pretokens(Texts.of(sample))
     by_frequency = np.argsort(-np.bincount(pretokens.indices.to_numpy()), kind="stable")
     ranked = pretokens.dictionary.take(by_frequency[:entries])
-    frequent = ranked.filter(pc.less_equal(pc.binary_length(ranked), MAX_CACHED_BYTES))
+    frequent = ranked.filter(pc.less_equal(pc.binary_length(ranked), _MAX_KEY_BYTES))
     return LengthTable(frequent, _encoded_lengths(tokenizer, frequent))
 
 
 def _encoded_lengths(tokenizer: Tokenizer, pretokens: pa.Array) -> np.ndarray:
-    return tokenizer.packed_ids(pretokens).lengths // ID_TYPE.itemsize
+    return tokenizer.pretoken_ids(pretokens).value_lengths().to_numpy()
 
 
 def _hashes(pretokens: pa.Array) -> np.ndarray:

@@ -8,22 +8,20 @@ pre-tokens in order. A corpus has far fewer distinct pre-tokens than words.
 import os
 import re
 from abc import ABC, abstractmethod
-from itertools import chain
+from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tokenizers
+from tokenizers.pre_tokenizers import ByteLevel
 
+from roadflow.llm.pretoken_cache import ID_TYPE, PretokenCache
 from roadflow.llm.text import Texts, offsets_of
 
-CACHE_ENTRIES = 1 << 19
-MAX_CACHED_BYTES = 64
-
-ID_TYPE = np.dtype("<u4")
-
-_ENCODED_AT_ONCE = 8192
+_RUN_PRETOKENS = 64
 _SPACE = ord(" ")
 # Unicode's white space outside ASCII, and SentencePiece's own mark for a space.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -39,18 +37,18 @@ class Tokenizer(ABC):
 
     def __init__(self, model: bytes):
         self._model = model
-        self._library = None
-        self._cache: dict[bytes, bytes] = {}
         self._adds_leading_space = False
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_library": None, "_cache": {}}
+        return {name: held for name, held in vars(self).items() if name not in ("library", "_cache")}
 
-    @property
+    @cached_property
     def library(self):
-        if self._library is None:
-            self._library = self._load()
-        return self._library
+        return self._load()
+
+    @cached_property
+    def _cache(self) -> PretokenCache:
+        return PretokenCache()
 
     @abstractmethod
     def _load(self):
@@ -64,8 +62,9 @@ class Tokenizer(ABC):
     def decode(self, ids: list[int]) -> str:
         """The text that the ids stand for."""
 
-    def _encode_pretokens(self, pretokens: list[str]) -> list[list[int]]:
-        return self.encode_whole(pretokens)
+    def _encode_pretokens(self, pretokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pre-tokens in order, and the offsets of each one's share."""
+        return _end_to_end(self.encode_whole(pretokens))
 
     def pretokens(self, texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The pre-tokens of all texts in order, and the offsets of each text's share."""
@@ -82,35 +81,26 @@ class Tokenizer(ABC):
         pretokens = Texts(texts.data, cuts).to_arrow().dictionary_encode()
         return pretokens, np.searchsorted(cuts, texts.offsets)
 
-    def packed_ids(self, pretokens: pa.Array) -> Texts:
-        """The ids of each pre-token as bytes. Only those not in the cache reach the library."""
-        keys = pretokens.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._cache.get, keys))
-        missed = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missed), _ENCODED_AT_ONCE):
-            places = missed[first : first + _ENCODED_AT_ONCE]
-            self._make_room(len(places))
-            encoded = self._encode_pretokens([keys[at].decode(errors="replace") for at in places])
-            for place, ids in zip(places, _as_bytes(encoded)):
-                packed[place] = ids
-                if len(keys[place]) <= MAX_CACHED_BYTES:
-                    self._cache[keys[place]] = ids
-        return Texts.of(pa.array(packed, pa.large_binary()))
+    def pretoken_ids(self, pretokens: pa.Array) -> pa.LargeListArray:
+        """The ids of each pre-token. Only those that are not in the cache reach the library."""
+        return self._cache.ids(pretokens, self._encode_missed)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and the offsets of each text's share."""
         pretokens, offsets = self.pretokens(texts)
-        packed = Texts.of(self.packed_ids(pretokens.dictionary).to_arrow().take(pretokens.indices))
-        return np.frombuffer(packed.data, ID_TYPE), packed.offsets[offsets] // ID_TYPE.itemsize
+        ids = self.pretoken_ids(pretokens.dictionary).take(pretokens.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[offsets]
 
-    def _make_room(self, entries: int) -> None:
-        """Forget the newest entries first: what is frequent was met early."""
-        if len(self._cache) + entries > CACHE_ENTRIES:
-            for _ in range(len(self._cache) - CACHE_ENTRIES * 3 // 4):
-                self._cache.popitem()
+    def _encode_missed(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        raw = pretokens.to_numpy(zero_copy_only=False)
+        return self._encode_pretokens([pretoken.decode(errors="replace") for pretoken in raw])
 
 
 class _JsonTokenizer(Tokenizer):
+    def __init__(self, model: bytes):
+        super().__init__(model)
+        self._token_bytes = _bytes_per_token(self.library)
+
     def _load(self) -> tokenizers.Tokenizer:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -125,6 +115,20 @@ class _JsonTokenizer(Tokenizer):
     def decode(self, ids: list[int]) -> str:
         return self.library.decode(ids, skip_special_tokens=False)
 
+    def _encode_pretokens(self, pretokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Each call costs the library more than a word does, so where possible words go in runs.
+
+        The ids of a run are then dealt back by the bytes that they stand for.
+        """
+        if self._token_bytes is None:
+            return super()._encode_pretokens(pretokens)
+        pairs = enumerate(pairwise(pretokens), start=1)
+        apart = [at for at, (left, right) in pairs if right[0] != " " or left[-1].isspace()]
+        edges = sorted({*apart, *range(0, len(pretokens), _RUN_PRETOKENS), len(pretokens)})
+        ids, _ = _end_to_end(self.encode_whole(["".join(pretokens[a:b]) for a, b in pairwise(edges)]))
+        byte_offsets = Texts.of(pa.array(pretokens, pa.large_string())).offsets
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), byte_offsets)
+
 
 class _PieceTokenizer(Tokenizer):
     def __init__(self, model: bytes):
@@ -145,12 +149,12 @@ class _PieceTokenizer(Tokenizer):
     def decode(self, ids: list[int]) -> str:
         return self.library.decode(ids)
 
-    def _encode_pretokens(self, pretokens: list[str]) -> list[list[int]]:
+    def _encode_pretokens(self, pretokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if not self._adds_leading_space:
-            return self.encode_whole(pretokens)
+            return super()._encode_pretokens(pretokens)
         # Every pre-token starts with a space, which the library puts back unless nothing follows.
-        encoded = self.encode_whole([pretoken[1:] for pretoken in pretokens])
-        return [self._lone_space if text == " " else ids for text, ids in zip(pretokens, encoded)]
+        encoded = zip(pretokens, self.encode_whole([pretoken[1:] for pretoken in pretokens]))
+        return _end_to_end([self._lone_space if text == " " else ids for text, ids in encoded])
 
 
 def load_tokenizer(file: str, folder: str | None = None) -> Tokenizer:
@@ -175,7 +179,21 @@ def _with_leading_spaces(texts: Texts) -> Texts:
     return Texts(data.tobytes(), offsets_of(texts.lengths + filled))
 
 
-def _as_bytes(encoded: list[list[int]]) -> np.ndarray:
+def _bytes_per_token(library: tokenizers.Tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id stands for, if the ids spell out every text exactly."""
+    splitter, vocabulary = library.pre_tokenizer, library.get_vocab()
+    added = library.get_added_tokens_decoder()
+    if library.normalizer or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space:
+        return None
+    strips_spaces = any(token.lstrip or token.rstrip for token in added.values())
+    if strips_spaces or not set(ByteLevel.alphabet()) <= set(vocabulary):
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    sizes[list(added)] = [len(token.content.encode()) for token in added.values()]
+    return sizes
+
+
+def _end_to_end(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
-    offsets = offsets_of(np.fromiter(map(len, encoded), np.int64)) * ID_TYPE.itemsize
-    return Texts(ids.tobytes(), offsets).to_arrow().to_numpy(zero_copy_only=False)
+    return ids, offsets_of(np.fromiter(map(len, encoded), np.int64))

@@ -12,7 +12,8 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from roadflow.llm import queries, tokenizer
+from roadflow.llm import queries
+from roadflow.llm.pretoken_cache import PretokenCache
 from roadflow.llm.text import Texts, bounded_slices
 from roadflow.llm.token_counts import MISSING, LengthTable, count_tokens
 from roadflow.llm.tokenizer import load_tokenizer
@@ -67,13 +68,19 @@ def test_the_table_tells_pretokens_with_one_hash_apart():
     assert table.lookup(asked).tolist() == [*range(1000), MISSING, MISSING]
 
 
-def test_a_full_cache_stays_bounded_and_right(monkeypatch):
-    monkeypatch.setattr(tokenizer, "CACHE_ENTRIES", 64)
-    monkeypatch.setattr(tokenizer, "_ENCODED_AT_ONCE", 16)
+def test_a_cache_in_which_pretokens_keep_displacing_each_other_stays_right():
     own, encode = load_tokenizer(VOCABULARIES[0]), library_encoder(VOCABULARIES[0])
-    for text in (prose(500, seed) for seed in range(3)):
+    own._cache = PretokenCache(slot_bits=4)
+    similar = " ".join(stem + end for stem in ("", "x" * 21, "🙂🙃") for end in ("a", "a\0", "ab", "ac"))
+    for text in [*(prose(500, seed) for seed in range(3)), similar, similar]:
         assert own.encode(Texts.of(pa.array([text])))[0].tolist() == encode(text)
-        assert len(own._cache) <= 64
+
+
+def test_a_pretoken_that_was_seen_is_not_encoded_again(monkeypatch):
+    own, texts = load_tokenizer(VOCABULARIES[0]), Texts.of(pa.array(["some plain words"]))
+    first, _ = own.encode(texts)
+    monkeypatch.setattr(own, "library", None)
+    assert own.encode(texts)[0].tolist() == first.tolist()
 
 
 def test_slices_are_bounded_unless_one_row_is_larger():
