@@ -322,6 +322,17 @@ def test_gradual_drops_and_stretches_without_history_are_reported(spark):
     )
 
 
+def test_the_incidents_of_the_sample_agree_with_the_control_rooms_log(spark, data_root):
+    """The log lacks about a fifth of the jams, and some of its entries are wrong."""
+    data_dir = str(data_root / "sf0.1")
+    found = materialize(models.traffic_incident_detection(spark, data_dir))
+    logged = dataset.confirmed_incidents(spark, data_dir).where("started_at < ended_at").dropna()
+    same_sensor = found.sensor_id == logged.sensor_id
+    overlap = same_sensor & (found.started_at < logged.ended_at) & (logged.started_at <= found.ended_at)
+    assert logged.join(found, overlap, "semi").count() > 0.88 * logged.count()
+    assert found.join(logged, overlap, "semi").count() > 0.7 * found.count()
+
+
 def test_days_hidden_from_the_sample_are_reconstructed_within_their_bands(spark, data_root):
     history = dataset.history(spark, str(data_root / "sf0.1"))
     is_shown = "pmod(hash(sensor_id, unix_seconds(measured_at) div (60 * 3600)), 10) > 0"
