@@ -29,6 +29,7 @@ from roadflow.llm.text import (
     Texts,
     columns_except,
     per_segment,
+    prefer_small_batches,
     text_bytes,
     text_slices,
     with_text_results,
@@ -155,6 +156,7 @@ def fit_language_model(
     partitioning; counts do not. Repeated rows all count. At most ``broadcast_words`` counts are sent
     to the executors. From no documents at all comes a model to which every token is new.
     """
+    prefer_small_batches(documents.sparkSession)
     texts = documents.select(text_bytes())
     counts = materialize(_word_counts(texts))
     level = F.floor(8 * F.log2("count")).alias("level")

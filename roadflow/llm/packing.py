@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadflow.llm.pretoken_cache import ID_TYPE
 from roadflow.llm.shared import Shared
-from roadflow.llm.text import Texts, offsets_of, text_bytes, text_slices
+from roadflow.llm.text import Texts, offsets_of, prefer_small_batches, text_bytes, text_slices
 from roadflow.llm.tokenizer import Tokenizer
 from roadflow.sources.parquet import write_parquet
 
@@ -38,6 +38,7 @@ def pack_documents(
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}")
+    prefer_small_batches(documents.sparkSession)
     shared = Shared(documents.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.udfs import ship_with_tasks
-from roadflow.llm.text import SPACE, bounded_slices, lowered_words, offsets_of, per_segment
+from roadflow.llm.text import (
+    SPACE,
+    bounded_slices,
+    lowered_words,
+    offsets_of,
+    per_segment,
+    prefer_small_batches,
+)
 from roadflow.operators.graph import smallest_connected
 from roadflow.sources.workspace import materialize
 
@@ -91,6 +98,7 @@ def close_fingerprints(
 
 def _groups(documents: DataFrame, shingle_words: int, max_distance: int, crowd: int) -> DataFrame:
     """Each row with its ``text_hash`` and ``root``, the smallest fingerprint of its group."""
+    prefer_small_batches(documents.sparkSession)
     words = documents.select(
         F.col("doc_id").cast("bigint"),
         F.xxhash64("text").alias("text_hash"),

@@ -9,7 +9,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -20,7 +20,18 @@ from roadflow.functions.udfs import ship_with_tasks
 PUNCTUATION_OR_SPACE = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 SPACE = r"[\x20\x09-\x0D]"
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
+
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session names a size of its own.
+
+    Spark's default of 64 MB is buffered several times over by each task, outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def text_bytes() -> Column:
@@ -124,6 +135,8 @@ def text_slices(column: pa.Array) -> Iterator[tuple[slice, Texts]]:
     """An Arrow batch of texts in parts that are small enough to expand into NumPy arrays."""
     for rows in bounded_slices(pc.binary_length(column).fill_null(0).to_numpy()):
         yield rows, Texts.of(column[rows])
+    # Workers outlive their tasks, and would otherwise keep what Arrow once needed.
+    pa.default_memory_pool().release_unused()
 
 
 def with_text_results(
@@ -135,6 +148,7 @@ def with_text_results(
     columns does not compute them a second time.
     """
     ship_with_tasks()
+    prefer_small_batches(documents.sparkSession)
     result_type = DataType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
