@@ -31,6 +31,7 @@ CROWD = 32
 
 _LARGEST_DISTANCE = 4
 _HASHES_AT_ONCE = 1 << 16
+_ROW_KEY = ["doc_id", "text_hash"]
 
 
 def fingerprint(words: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -65,16 +66,26 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep exactly one row of each group, unchanged: one with its smallest ``doc_id``."""
+    """Keep exactly one row of each group, unchanged: one with its smallest ``doc_id``.
+
+    Only the keys of the rows that go are joined to the texts, so Spark shuffles those at most once.
+    """
     groups = _groups(documents, shingle_words, max_distance, CROWD)
-    firsts = groups.where("doc_id <=> component_id").groupBy("root", "doc_id")
-    keepers = firsts.agg(F.min("text_hash").alias("text_hash"))
-    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), "text_hash").alias("key")
-    rows = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    # Spark applies this limit before the shuffle too, so a much-repeated row makes no hot key.
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    once = rows.select("row", key).withColumn("copy", copy).where("copy = 1")
-    return once.join(keepers.select(key), "key", "semi").select("row.*")
+    keys = groups.groupBy(*_ROW_KEY, "root", F.expr("doc_id <=> component_id AS is_first")).count()
+    keys = materialize(keys)
+    kept_text = F.min("text_hash").alias("kept_text")
+    firsts = keys.where("is_first")
+    firsts = firsts.join(firsts.groupBy("root").agg(kept_text), "root")
+    # Where the smallest id is on several rows, all of them go at first, and one is put back.
+    tied = materialize(firsts.where("text_hash != kept_text OR count > 1"))
+    going = keys.where("NOT is_first").select(*_ROW_KEY).union(tied.select(*_ROW_KEY))
+    put_back = tied.where("text_hash = kept_text")
+
+    rows = documents.select(F.struct("*").alias("row"), *_row_key())
+    kept = _joined_by_key(rows, materialize(going), "anti")
+    if not put_back.isEmpty():
+        kept = kept.union(_joined_by_key(rows, put_back, "semi").dropDuplicates(_ROW_KEY))
+    return kept.select("row.*")
 
 
 def close_fingerprints(
@@ -96,12 +107,21 @@ def close_fingerprints(
     return _variant_links(marked, segments, max_distance).union(_hub_links(crowded, max_distance))
 
 
+def _row_key() -> list[Column]:
+    """Tells rows apart even if their ids are repeated or missing."""
+    return [F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash")]
+
+
+def _joined_by_key(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    others = keys.selectExpr("doc_id AS other_id", "text_hash AS other_hash")
+    return rows.join(others, F.expr("doc_id <=> other_id AND text_hash = other_hash"), how)
+
+
 def _groups(documents: DataFrame, shingle_words: int, max_distance: int, crowd: int) -> DataFrame:
     """Each row with its ``text_hash`` and ``root``, the smallest fingerprint of its group."""
     prefer_small_batches(documents.sparkSession)
     words = documents.select(
-        F.col("doc_id").cast("bigint"),
-        F.xxhash64("text").alias("text_hash"),
+        *_row_key(),
         # As a generator's output, the words are split once and not again for every shingle.
         F.explode(F.array(lowered_words(F.col("text"), SPACE))).alias("words"),
     )
