@@ -10,7 +10,7 @@ them out evenly, however many share a first turn, and each task builds its trees
 """
 
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from itertools import pairwise
 
 import numpy as np
@@ -163,7 +163,7 @@ class _Tree:
             "token_ids": ids,
             "position_ids": positions,
             "loss_mask": mask,
-            "turns": [asdict(node) for node in self.nodes],
+            "turns": [vars(node) for node in self.nodes],
             "conversations": self.conversations,
         }
 
@@ -231,7 +231,7 @@ def _decode(tree: pa.StructScalar, tokenizer: Tokenizer) -> Iterator[dict]:
         if last not in texts:
             seen = np.concatenate([np.arange(at["start"], at["end"]) for at in turns[last]["attends"]])
             texts[last] = {
-                "formatted": tokenizer.decode(ids[seen].tolist()),
-                "masked": tokenizer.decode(ids[seen[mask[seen]]].tolist()),
+                "formatted": tokenizer.decode(ids[seen]),
+                "masked": tokenizer.decode(ids[seen[mask[seen]]]),
             }
         yield {"conv_id": conversation["conv_id"], **texts[last]}

@@ -8,6 +8,7 @@ pre-tokens in order. A corpus has far fewer distinct pre-tokens than words.
 import os
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
@@ -59,7 +60,7 @@ class Tokenizer(ABC):
         """The library's ids for whole texts, with nothing added, cut off or padded."""
 
     @abstractmethod
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Sequence[int] | np.ndarray) -> str:
         """The text that the ids stand for."""
 
     def _encode_pretokens(self, pretokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +100,7 @@ class Tokenizer(ABC):
 class _JsonTokenizer(Tokenizer):
     def __init__(self, model: bytes):
         super().__init__(model)
-        self._token_bytes = _bytes_per_token(self.library)
+        self._spellings = _spellings(self.library)
 
     def _load(self) -> tokenizers.Tokenizer:
         # Spark already runs one task per core.
@@ -112,22 +113,24 @@ class _JsonTokenizer(Tokenizer):
     def encode_whole(self, texts: list[str]) -> list[list[int]]:
         return [one.ids for one in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def decode(self, ids: list[int]) -> str:
-        return self.library.decode(ids, skip_special_tokens=False)
+    def decode(self, ids: Sequence[int] | np.ndarray) -> str:
+        if self._spellings is None:
+            return self.library.decode(list(ids), skip_special_tokens=False)
+        return Texts.of(self._spellings.take(np.asarray(ids, np.int64))).data.decode(errors="replace")
 
     def _encode_pretokens(self, pretokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Each call costs the library more than a word does, so where possible words go in runs.
 
         The ids of a run are then dealt back by the bytes that they stand for.
         """
-        if self._token_bytes is None:
+        if self._spellings is None:
             return super()._encode_pretokens(pretokens)
         pairs = enumerate(pairwise(pretokens), start=1)
         apart = [at for at, (left, right) in pairs if right[0] != " " or left[-1].isspace()]
         edges = sorted({*apart, *range(0, len(pretokens), _RUN_PRETOKENS), len(pretokens)})
         ids, _ = _end_to_end(self.encode_whole(["".join(pretokens[a:b]) for a, b in pairwise(edges)]))
         byte_offsets = Texts.of(pa.array(pretokens, pa.large_string())).offsets
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), byte_offsets)
+        return ids, np.searchsorted(Texts.of(self._spellings.take(ids)).offsets, byte_offsets)
 
 
 class _PieceTokenizer(Tokenizer):
@@ -146,8 +149,8 @@ class _PieceTokenizer(Tokenizer):
     def encode_whole(self, texts: list[str]) -> list[list[int]]:
         return self.library.encode(texts, num_threads=1)
 
-    def decode(self, ids: list[int]) -> str:
-        return self.library.decode(ids)
+    def decode(self, ids: Sequence[int] | np.ndarray) -> str:
+        return self.library.decode(list(map(int, ids)))
 
     def _encode_pretokens(self, pretokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if not self._adds_leading_space:
@@ -179,8 +182,8 @@ def _with_leading_spaces(texts: Texts) -> Texts:
     return Texts(data.tobytes(), offsets_of(texts.lengths + filled))
 
 
-def _bytes_per_token(library: tokenizers.Tokenizer) -> np.ndarray | None:
-    """How many bytes of text each id stands for, if the ids spell out every text exactly."""
+def _spellings(library: tokenizers.Tokenizer) -> pa.Array | None:
+    """The bytes of text that each id stands for, if the ids spell out every text exactly."""
     splitter, vocabulary = library.pre_tokenizer, library.get_vocab()
     added = library.get_added_tokens_decoder()
     if library.normalizer or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space:
@@ -188,10 +191,14 @@ def _bytes_per_token(library: tokenizers.Tokenizer) -> np.ndarray | None:
     strips_spaces = any(token.lstrip or token.rstrip for token in added.values())
     if strips_spaces or not set(ByteLevel.alphabet()) <= set(vocabulary):
         return None
-    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-    sizes[list(added)] = [len(token.content.encode()) for token in added.values()]
-    return sizes
+    # Printable bytes are written as themselves, and the others, in order, as the characters from 256.
+    byte_of = {ord(letter): ord(letter) for letter in ByteLevel.alphabet() if ord(letter) < 256}
+    byte_of |= dict(enumerate(sorted(set(range(256)) - set(byte_of)), start=256))
+    spellings = [b""] * (max(vocabulary.values()) + 1)
+    for token, number in vocabulary.items():
+        is_literal = number in added
+        spellings[number] = token.encode() if is_literal else token.translate(byte_of).encode("latin-1")
+    return pa.array(spellings, pa.large_binary())
 
 
 def _end_to_end(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
