@@ -126,8 +126,7 @@ class VectorIndex:
                     yield _by_region(block, routes, regions)
 
         keyed = queries.withColumn("key", F.monotonically_increasing_id())
-        schema = "vec_id bigint, vector array<double>, key bigint, region int, leaves array<int>"
-        return keyed.mapInArrow(traverse, schema)
+        return keyed.mapInArrow(traverse, f"{keyed.schema.toDDL()}, region int, leaves array<int>")
 
     def _scan(self, queries: pa.Table, k: int) -> DataFrame:
         """The true neighbours of a bounded number of queries among all rows."""
@@ -175,7 +174,7 @@ def build_index(
         for batch in batches:
             yield batch.append_column("leaf", shared.value.assign(_matrix(batch, dimension)))
 
-    filed = usable.mapInArrow(file, "vec_id bigint, vector array<double>, leaf int")
+    filed = usable.mapInArrow(file, f"{usable.schema.toDDL()}, leaf int")
     rows = materialize(filed.withColumn("key", F.monotonically_increasing_id()))
     counts = rows.groupBy("leaf").count().toArrow()
     leaf_sizes = np.zeros(tree.leaf_count, np.int64)
@@ -184,8 +183,9 @@ def build_index(
 
 
 def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
+    """Vectors are stored and shuffled as they come, and widened only to be measured."""
     usable = (
-        vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
+        vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector")
         .where("vec_id IS NOT NULL AND exists(vector, x -> x != 0)")
         .where("forall(vector, x -> x IS NOT NULL AND abs(x) < double('Infinity'))")
     )
@@ -193,7 +193,8 @@ def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch, dimension: int) -> np.ndarray:
-    return pa.table(rows)["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dimension)
+    components = pa.table(rows)["vector"].combine_chunks().flatten()
+    return components.cast(pa.float64()).to_numpy().reshape(-1, dimension)
 
 
 def _route(tree: KMeansTree, sizes: list[int], query: np.ndarray, k: int, visits: int) -> list[int]:
