@@ -2,7 +2,7 @@
 
 Documents are DataFrames with ``doc_id`` and ``text``. Unless an operator says otherwise, a null
 text is an empty one, every row gets its own result even if it repeats another or has no id, and an
-empty table gives an empty result. Where an operator adds columns, they replace any of the same name.
+empty table gives an empty result. Columns that an operator adds replace any of the same name.
 
 Nothing else in the library depends on this package.
 """

@@ -27,8 +27,8 @@ from roadflow.llm.tokenizer import Tokenizer
 
 _TREES = """
     token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
-    turns array<struct<start: int, end: int, parent: int, attends: array<struct<start: int, end: int>>,
-                       conversations: int>>,
+    turns array<struct<start: int, end: int, parent: int,
+                       attends: array<struct<start: int, end: int>>, conversations: int>>,
     conversations array<struct<conv_id: bigint, last_turn: int>>"""
 
 
@@ -203,7 +203,9 @@ def _marked_conversations(rows: DataFrame, template: ChatTemplate, trained_role:
     return grouped.select("conv_id", turns.alias("turns"), "bytes")
 
 
-def _encode(conversations: pa.ListArray, tokenizer: Tokenizer, turn_end: str) -> Iterator[list[_Turn]]:
+def _encode(
+    conversations: pa.ListArray, tokenizer: Tokenizer, turn_end: str
+) -> Iterator[list[_Turn]]:
     """Header, text and end are encoded apart, so that the loss mask falls between tokens."""
 
     def each_encoded(texts: pa.Array) -> list[np.ndarray]:
@@ -213,7 +215,9 @@ def _encode(conversations: pa.ListArray, tokenizer: Tokenizer, turn_end: str) ->
     headers, bodies, trained = conversations.flatten().flatten()
     (end,) = each_encoded(pa.array([turn_end]))
     turns = [
-        _Turn(b"".join((header, body, end)), range(len(header), len(header) + len(body) * is_trained))
+        _Turn(
+            b"".join((header, body, end)), range(len(header), len(header) + len(body) * is_trained)
+        )
         for header, body, is_trained in zip(
             each_encoded(headers), each_encoded(bodies), trained.to_pylist()
         )
@@ -229,7 +233,9 @@ def _decode(tree: pa.StructScalar, tokenizer: Tokenizer) -> Iterator[dict]:
     for conversation in tree["conversations"].as_py():
         last = conversation["last_turn"]
         if last not in texts:
-            seen = np.concatenate([np.arange(at["start"], at["end"]) for at in turns[last]["attends"]])
+            seen = np.concatenate(
+                [np.arange(at["start"], at["end"]) for at in turns[last]["attends"]]
+            )
             texts[last] = {
                 "formatted": tokenizer.decode(ids[seen]),
                 "masked": tokenizer.decode(ids[seen[mask[seen]]]),

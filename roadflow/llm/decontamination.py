@@ -17,17 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.functions.segments import offsets_of, owners, per_segment, places_within
 from roadflow.llm.shared import Shared
 from roadflow.llm.suffix_automaton import ROOT, SuffixAutomaton
-from roadflow.llm.text import (
-    PUNCTUATION_OR_SPACE,
-    Texts,
-    Words,
-    owners,
-    per_segment,
-    true_runs,
-    with_text_results,
-)
+from roadflow.llm.text import PUNCTUATION_OR_SPACE, Texts, Words, true_runs, with_text_results
 from roadflow.sources.workspace import materialize
 
 WINDOW = 13
@@ -36,7 +29,9 @@ SHARD_BYTES = 4 << 20
 
 _SPAN_FIELDS = ("first_word", "end_word", "first_byte", "end_byte")
 _SPANS = f"array<struct<{', '.join(f'{name}: bigint' for name in _SPAN_FIELDS)}>>"
-_MATCHES = f"n_words bigint, n_hit bigint, longest_match bigint, items array<string>, spans {_SPANS}"
+_MATCHES = (
+    f"n_words bigint, n_hit bigint, longest_match bigint, items array<string>, spans {_SPANS}"
+)
 
 
 def find_contamination(
@@ -127,7 +122,7 @@ class _ItemIndex:
         self._holders = _distinct_pairs(self._window_state[states[ends_window]], item[ends_window])
 
     def match(self, words: Words) -> tuple[np.ndarray, np.ndarray, dict[int, set[str]]]:
-        """Per word, the longest match and the longest window that end there; per text, its items."""
+        """Per word, the longest match and window that end there; and per text, its items."""
         automaton = self._automaton
         symbols = pc.index_in(words.values, self._vocabulary).fill_null(-1).to_numpy()
         states, lengths = automaton.longest_matches(symbols, words.offsets)
@@ -149,7 +144,7 @@ class _ItemIndex:
             texts, states = _distinct_pairs(texts, states)
             first, end = np.searchsorted(held, states), np.searchsorted(held, states, "right")
             counts = end - first
-            places = np.repeat(end - np.cumsum(counts), counts) + np.arange(counts.sum())
+            places = np.repeat(first, counts) + places_within(offsets_of(counts))
             pairs = _distinct_pairs(np.repeat(texts, counts), holders[places])
             yield from zip(*(part.tolist() for part in pairs))
             states = self._short_item[self._automaton.link[states]]

@@ -2,15 +2,16 @@
 
 import heapq
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 
 _ROOT = 0
-_LLOYD_ROUNDS = 10
+_LLOYD_STEPS = 10
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Between all rows of ``left`` and of ``right``, as one matrix product; exact up to rounding."""
+    """Between all rows of ``left`` and ``right``, by one matrix product; exact up to rounding."""
     squares = left @ right.T
     squares *= -2
     squares += np.einsum("ij,ij->i", left, left)[:, None]
@@ -55,7 +56,9 @@ class KMeansTree:
                 continue
             first_child, centres = self._branches[node]
             nearest = _nearest(vectors[rows], centres)
-            pending += [(first_child + child, rows[nearest == child]) for child in np.unique(nearest)]
+            pending += [
+                (first_child + child, rows[nearest == child]) for child in np.unique(nearest)
+            ]
         return leaves
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
@@ -70,7 +73,7 @@ class KMeansTree:
             while node in self._branches:
                 first_child, centres = self._branches[node]
                 distances = np.square(centres - query).sum(axis=1).tolist()
-                (_, node), *others = sorted(zip(distances, range(first_child, first_child + len(centres))))
+                (_, node), *others = sorted(zip(distances, count(first_child)))
                 for other in others:
                     heapq.heappush(queue, other)
             yield self._leaves[node]
@@ -85,7 +88,7 @@ def _cluster(points: np.ndarray, clusters: int, random: np.random.Generator) ->
     if clusters < 2:
         return points[:0]
     centres = points[random.choice(len(points), clusters, replace=False)]
-    for _ in range(_LLOYD_ROUNDS):
+    for _ in range(_LLOYD_STEPS):
         nearest = _nearest(points, centres)
         members = nearest == np.unique(nearest)[:, None]
         centres = members @ points / members.sum(axis=1, keepdims=True)

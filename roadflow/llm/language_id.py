@@ -11,10 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.functions.segments import offsets_of, owners, per_segment, places_within
 from roadflow.llm.recurrent import Adam, GatedLayer, Trace, Weights, softmax, softmax_gradients
-from roadflow.llm.sampling import bounded_sample
+from roadflow.llm.sampling import bounded_sample, excerpt
 from roadflow.llm.shared import Shared
-from roadflow.llm.text import Texts, offsets_of, owners, per_segment, with_text_results
+from roadflow.llm.text import Texts, with_text_results
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
@@ -64,7 +65,9 @@ class ByteNetwork:
     def _read(self, windows: np.ndarray, learn: bool) -> tuple[list, list[Trace], np.ndarray]:
         """Both layers, their traces, and the two states of each position side by side."""
         layers = [GatedLayer(self.weights, name, hold=_PADDING) for name in _DIRECTIONS]
-        traces = [layer.run(way, learn=learn) for layer, way in zip(layers, (windows, windows[::-1]))]
+        traces = [
+            layer.run(way, learn=learn) for layer, way in zip(layers, (windows, windows[::-1]))
+        ]
         states = np.concatenate([traces[0].states, traces[1].states[::-1]], axis=2)
         return layers, traces, states.reshape(windows.size, -1)
 
@@ -80,8 +83,9 @@ class LanguageIdentifier:
         """Add ``lang_pred``, the likeliest language of each whole text, and its ``score``.
 
         Only the text is read. One that is null or has no letter gets ``und`` and 0, as do all if
-        there was nothing to learn from. Ties go to the first language by name. With ``label_bytes``,
-        ``byte_languages`` holds for each byte of the text its language's place in ``languages``.
+        there was nothing to learn from. Ties go to the first language by name. With
+        ``label_bytes``, ``byte_languages`` holds for each byte of the text its language's place in
+        ``languages``.
         """
         shared = Shared(documents.sparkSession, self)
 
@@ -113,7 +117,7 @@ class LanguageIdentifier:
         data = np.frombuffer(texts.data.lower(), np.uint8)
         offsets = offsets_of(-(-texts.lengths // WINDOW_BYTES))
         text = owners(offsets)
-        starts = texts.offsets[text] + (np.arange(len(text)) - offsets[text]) * WINDOW_BYTES
+        starts = texts.offsets[text] + places_within(offsets) * WINDOW_BYTES
         sums, labels = np.zeros((len(text), max(1, len(self.languages)))), []
         for first in range(0, len(text), _WINDOWS_AT_ONCE):
             part = slice(first, first + _WINDOWS_AT_ONCE)
@@ -139,9 +143,7 @@ def fit_language_identifier(
     rows, shared evenly among the languages. Rows without a language or a letter are left out, and
     repeated rows count once.
     """
-    room = F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0)) + 1
-    excerpt = F.substring("text", F.pmod(F.hash("text"), room) + 1, _EXCERPT_CHARS)
-    examples = labelled.select(F.col("lang").cast("string"), excerpt.alias("text"))
+    examples = labelled.select(F.col("lang").cast("string"), excerpt(_EXCERPT_CHARS))
     sample = bounded_sample(examples, max_documents, "lang").where(_HAS_LETTER).toArrow()
     languages, targets = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(seed)
@@ -152,7 +154,11 @@ def fit_language_identifier(
 
 
 def _train(
-    network: ByteNetwork, texts: Texts, targets: np.ndarray, updates: int, random: np.random.Generator
+    network: ByteNetwork,
+    texts: Texts,
+    targets: np.ndarray,
+    updates: int,
+    random: np.random.Generator,
 ) -> None:
     data = np.frombuffer(texts.data.lower(), np.uint8)
     rarity = 1 / np.bincount(targets)[targets]

@@ -20,15 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.functions.segments import per_segment
 from roadflow.functions.udfs import ship_with_tasks
 from roadflow.llm.recurrent import Adam
-from roadflow.llm.sampling import bounded_sample
+from roadflow.llm.sampling import bounded_sample, excerpt
 from roadflow.llm.shared import Shared
 from roadflow.llm.text import (
     SPACE,
     Texts,
     columns_except,
-    per_segment,
     prefer_small_batches,
     text_bytes,
     text_slices,
@@ -77,7 +77,9 @@ class _Vocabulary:
         initials = _first_bytes(self.words)
         own = np.bincount(initials[: self.size], weights[: self.size], _FIRST_BYTES)
         rare_weights = initial_weights - own + SMOOTHING
-        symbol_weights = np.concatenate([weights[: self.size], rare_weights, [documents + SMOOTHING]])
+        symbol_weights = np.concatenate(
+            [weights[: self.size], rare_weights, [documents + SMOOTHING]]
+        )
         by_weight = np.argsort(-symbol_weights, kind="stable")
         self.symbol_counts = symbol_weights[by_weight]
         self._symbols = np.argsort(by_weight)
@@ -153,8 +155,8 @@ def fit_language_model(
 
     After a short warm-up on a sample, each task trains a copy of the network on its own documents,
     and the copies are averaged by their numbers of tokens. Scores therefore vary slightly with the
-    partitioning; counts do not. Repeated rows all count. At most ``broadcast_words`` counts are sent
-    to the executors. From no documents at all comes a model to which every token is new.
+    partitioning; counts do not. Repeated rows all count. At most ``broadcast_words`` counts are
+    sent to the executors. From no documents at all comes a model to which every token is new.
     """
     prefer_small_batches(documents.sparkSession)
     texts = documents.select(text_bytes())
@@ -198,7 +200,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 def _warm_up(network: WordNetwork, vocabulary: _Vocabulary, documents: DataFrame) -> None:
     """Give the units their roles, without which separately trained copies cannot be averaged."""
-    excerpts = documents.select(F.substring("text", 1, _WARM_UP_CHARS).alias("text"))
+    excerpts = documents.select(excerpt(_WARM_UP_CHARS))
     sample = bounded_sample(excerpts, _WARM_UP_DOCUMENTS).toArrow()["text"].combine_chunks()
     optimiser = Adam(network.weights)
     for _, texts in text_slices(sample):
@@ -235,12 +237,13 @@ def _partial_scores(texts: Texts, vocabulary: _Vocabulary, network: WordNetwork)
     tokens = vocabulary.tokens(texts)
     log_weights = vocabulary.log_weights[tokens.places]
     shares = log_weights - vocabulary.log_symbol_counts[tokens.symbols]
+    of_symbols = network.log10_probabilities(*tokens.stream(network.end))
     known = per_segment(tokens.places >= 0, tokens.offsets, dtype=np.int64)
     return (
         np.diff(tokens.offsets) + 1,
         known + (vocabulary.documents > 0),
         per_segment(log_weights, tokens.offsets) + vocabulary.log_symbol_counts[vocabulary.end],
-        per_segment(shares, tokens.offsets) + network.log10_probabilities(*tokens.stream(network.end)),
+        per_segment(shares, tokens.offsets) + of_symbols,
         _rare_words(tokens),
     )
 

@@ -120,7 +120,9 @@ def _bands(votes: DataFrame, max_drift: int) -> DataFrame:
     drift = F.col("diagonal") - F.lag("diagonal").over(in_order)
     opened = diagonals.withColumn("opens", F.col("is_phrase") | (drift > max_drift))
     banded = opened.withColumn("band", F.count_if("opens").over(in_order))
-    return banded.groupBy(*pair, "band").agg(*named(votes="sort_array(flatten(collect_list(votes)))"))
+    return banded.groupBy(*pair, "band").agg(
+        *named(votes="sort_array(flatten(collect_list(votes)))")
+    )
 
 
 def _verified(candidates: DataFrame, wording: DataFrame, min_similarity: float) -> DataFrame:

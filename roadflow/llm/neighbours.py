@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadflow.functions.segments import offsets_of, owners
 from roadflow.llm.kmeans_tree import KMeansTree, squared_distances
 from roadflow.llm.sampling import bounded_sample
 from roadflow.llm.shared import Shared
-from roadflow.llm.text import bounded_slices, offsets_of, owners
+from roadflow.llm.text import bounded_slices
 from roadflow.sources.workspace import materialize
 
 CELL_ROWS = 2048
@@ -73,7 +74,7 @@ class VectorIndex:
         cell_rows: int = CELL_ROWS,
         block_queries: int = BLOCK_QUERIES,
     ) -> DataFrame:
-        """Each query's ``k`` nearest in its ``visits`` best leaves, or more if those hold too few."""
+        """Each query's ``k`` nearest in its ``visits`` best leaves, or in more if it needs them."""
         runs = list(bounded_slices(self.leaf_sizes, cell_rows))
         region_of = owners(offsets_of([run.stop - run.start for run in runs]))
         probes = materialize(self._probes(_usable(queries, self.dimension), k, visits, region_of))
@@ -81,9 +82,13 @@ class VectorIndex:
         layout = pa.table(
             {
                 "region": pa.array(range(len(runs)), pa.int32()),
-                "leaves": pa.array([range(run.start, run.stop) for run in runs], pa.list_(pa.int32())),
+                "leaves": pa.array(
+                    [range(run.start, run.stop) for run in runs], pa.list_(pa.int32())
+                ),
                 "cells": [-(-int(self.leaf_sizes[run].sum()) // cell_rows) for run in runs],
-                "blocks": [-(-visitors.get(place, 0) // block_queries) for place in range(len(runs))],
+                "blocks": [
+                    -(-visitors.get(place, 0) // block_queries) for place in range(len(runs))
+                ],
             }
         )
         # One row per region or leaf: the tree's sample bounds these, not the data.
@@ -122,7 +127,9 @@ class VectorIndex:
             for batch in batches:
                 for first in range(0, len(batch), BLOCK_QUERIES):
                     block = batch.slice(first, BLOCK_QUERIES)
-                    routes = [_route(tree, sizes, one, k, visits) for one in _matrix(block, dimension)]
+                    routes = [
+                        _route(tree, sizes, one, k, visits) for one in _matrix(block, dimension)
+                    ]
                     yield _by_region(block, routes, regions)
 
         keyed = queries.withColumn("key", F.monotonically_increasing_id())
@@ -208,7 +215,9 @@ def _route(tree: KMeansTree, sizes: list[int], query: np.ndarray, k: int, visits
     return sorted(leaves)
 
 
-def _by_region(block: pa.RecordBatch, routes: list[list[int]], region_of: np.ndarray) -> pa.RecordBatch:
+def _by_region(
+    block: pa.RecordBatch, routes: list[list[int]], region_of: np.ndarray
+) -> pa.RecordBatch:
     leaves = np.concatenate(routes).astype(np.int32)
     query, region = owners(offsets_of(list(map(len, routes)))), region_of[leaves]
     starts = np.flatnonzero(np.diff(query, prepend=-1) | np.diff(region, prepend=-1))
@@ -230,7 +239,9 @@ def _search_cell(block: pa.Table, cell: pa.Table, dimension: int, k: int) -> pa.
     return _closest(block, cell, squares, dimension, k)
 
 
-def _closest(block: pa.Table, cell: pa.Table, squares: np.ndarray, dimension: int, k: int) -> pa.Table:
+def _closest(
+    block: pa.Table, cell: pa.Table, squares: np.ndarray, dimension: int, k: int
+) -> pa.Table:
     """Each query's ``k`` nearest rows, given rough squared distances, infinite if not compared.
 
     Whatever is within rounding of the ``k``-th is measured again directly, so ties are true ties.
@@ -260,4 +271,6 @@ def _closest(block: pa.Table, cell: pa.Table, squares: np.ndarray, dimension: in
 
 def _ranked(candidates: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("key").orderBy("distance", "vec_id")
-    return candidates.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
+    return candidates.withColumn("rank", F.row_number().over(nearest_first)).where(
+        F.col("rank") <= k
+    )

@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.functions.segments import offsets_of
 from roadflow.llm.pretoken_cache import ID_TYPE
 from roadflow.llm.shared import Shared
-from roadflow.llm.text import Texts, offsets_of, prefer_small_batches, text_bytes, text_slices
+from roadflow.llm.text import Texts, prefer_small_batches, text_bytes, text_slices
 from roadflow.llm.tokenizer import Tokenizer
 from roadflow.sources.parquet import write_parquet
 

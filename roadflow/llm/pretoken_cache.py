@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from roadflow.llm.text import Texts, offsets_of
+from roadflow.functions.segments import offsets_of
+from roadflow.llm.text import Texts
 
 ID_TYPE = np.dtype("<u4")
 
@@ -23,7 +24,7 @@ Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 class PretokenCache:
     """A table of fixed size, in which a pre-token takes the slot that its hash names.
 
-    Whole arrays are looked up at once. The rare pre-token that is too long for a slot is never kept.
+    Whole arrays are looked up at once. A pre-token that is too long for a slot is never kept.
     """
 
     def __init__(self, slot_bits: int = 20):
@@ -32,7 +33,7 @@ class PretokenCache:
         self._entries = np.zeros((1 << slot_bits, 1 + _MAX_IDS), ID_TYPE)
 
     def ids(self, pretokens: pa.Array, encode: Encoder) -> pa.LargeListArray:
-        """The ids of each pre-token. ``encode`` gives those of the missed ones, with their offsets."""
+        """The ids of each pre-token. ``encode`` gives ids and offsets for the missed ones."""
         texts = Texts.of(pretokens)
         keys = _as_keys(texts)
         slots = self._slots(keys)

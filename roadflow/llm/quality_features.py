@@ -4,7 +4,8 @@ from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 
-from roadflow.llm.text import SPACE, Texts, owners, per_segment
+from roadflow.functions.segments import owners, per_segment
+from roadflow.llm.text import SPACE, Texts
 
 # Kinds of bytes. All other ASCII is one more kind: symbols and control characters.
 _BYTE_KINDS = (ascii_lowercase, ascii_uppercase, digits, " ", "\n", ".", ",", "!?")

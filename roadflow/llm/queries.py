@@ -44,11 +44,11 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every token of every document lies in the training sequences."""
-    return packing_manifest(corpus_table(spark, data_dir, "documents"))
+    return training_sequences(corpus_table(spark, data_dir, "documents")).drop("ids")
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """One row per packed piece, with a checksum in place of its ids. Each fills its sequence."""
+def training_sequences(documents: DataFrame) -> DataFrame:
+    """One row per packed piece, with its ids and their checksum. Each piece fills its sequence."""
     return pack_documents(documents, load_tokenizer(TRAINING_VOCABULARY)).selectExpr(
         "doc_id",
         "start",
@@ -57,6 +57,7 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
         "doc_tokens",
         "sequence_id",
         "0L AS offset",
+        "ids",
     )
 
 
@@ -153,7 +154,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of each document, and whether it passes."""
     documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     classifier = quality_classifier(documents, corpus_table(spark, data_dir, "labels"))
-    return classifier.score(documents).select("doc_id", _held_out_of_quality(), "score", "predicted")
+    scored = classifier.score(documents)
+    return scored.select("doc_id", _held_out_of_quality(), "score", "predicted")
 
 
 def quality_classifier(documents: DataFrame, labels: DataFrame) -> QualityClassifier:
@@ -170,5 +172,5 @@ def _held_out_of_quality() -> Column:
 
 
 def _in_fold(fold: int, of: int) -> Column:
-    """Whether a document's id puts it in one of several equal folds; without an id it is in none."""
+    """Whether a document's id puts it in this one of several equal folds; false without an id."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")

@@ -48,7 +48,7 @@ class Adam:
 
     def step(self, gradients: Weights, rate: float) -> None:
         gradient = gradients.flat / max(1.0, float(np.linalg.norm(gradients.flat)))
-        # Without this nudge, moments of unused weights decay into subnormal numbers, which are slow.
+        # Without this nudge, moments of unused weights decay into slow subnormal numbers.
         gradient += 1e-12
         self._steps += 1
         self._mean += 0.1 * (gradient - self._mean)

@@ -1,6 +1,6 @@
 """Repeatable samples of bounded size, for fitting models and indexes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_CLASSES = 255
@@ -24,6 +24,12 @@ def bounded_sample(rows: DataFrame, size: int, balanced_by: str | None = None) -
     return rows.where(place < size).distinct().orderBy(place.cast("double")).limit(size)
 
 
+def excerpt(characters: int) -> Column:
+    """A stretch of ``text`` from a place drawn by hash, which bounds the size of a sampled row."""
+    room = F.greatest(F.length("text") - characters, F.lit(0)) + 1
+    return F.substring("text", F.pmod(F.hash("text"), room) + 1, characters).alias("text")
+
+
 def _class_counts(rows: DataFrame, column: str) -> list:
     classes = rows.where(F.col(column).isNotNull()).groupBy(column).count()
     counts = classes.orderBy(column).limit(MAX_CLASSES + 1).collect()

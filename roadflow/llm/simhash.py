@@ -12,15 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadflow.functions.segments import offsets_of, per_segment
 from roadflow.functions.udfs import ship_with_tasks
-from roadflow.llm.text import (
-    SPACE,
-    bounded_slices,
-    lowered_words,
-    offsets_of,
-    per_segment,
-    prefer_small_batches,
-)
+from roadflow.llm.text import SPACE, bounded_slices, lowered_words, prefer_small_batches
 from roadflow.operators.graph import smallest_connected
 from roadflow.sources.workspace import materialize
 
@@ -94,10 +88,10 @@ def close_fingerprints(
     """Links ``(a, b)`` that connect distinct fingerprints exactly as all close pairs would.
 
     Cut into ``max_distance // 2 + 1`` segments, two close fingerprints differ by at most one bit in
-    some segment, so they agree on a variant of it with one wildcard. Variants are joined by equality
-    and candidates verified. A segment value that over ``crowd`` fingerprints share would make that
-    join quadratic. Such *crowded* fingerprints meet only uncrowded ones in it, and are linked among
-    themselves without forming pairs.
+    some segment, so they agree on a variant of it with one wildcard. Variants are joined by
+    equality and candidates verified. A segment value that over ``crowd`` fingerprints share would
+    make that join quadratic. Such *crowded* fingerprints meet only uncrowded ones in it, and are
+    linked among themselves without forming pairs.
     """
     if not 0 <= max_distance <= _LARGEST_DISTANCE:
         raise ValueError(f"max_distance must lie between 0 and {_LARGEST_DISTANCE}")
@@ -128,8 +122,9 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int, crowd:
     bits = fingerprint(F.col("words"), shingle_words)
     prints = materialize(words.select("doc_id", bits.alias("fingerprint"), "text_hash"))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = smallest_connected(close_fingerprints(distinct.select("fingerprint"), max_distance, crowd))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    links = close_fingerprints(distinct.select("fingerprint"), max_distance, crowd)
+    roots = smallest_connected(links).withColumnRenamed("node", "fingerprint")
+    rooted = distinct.join(roots, "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     names = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
     return prints.join(rooted.join(names, "root"), "fingerprint")
@@ -139,7 +134,8 @@ def _majority_bits(hashes: pa.Array) -> pa.Array:
     counts = hashes.value_lengths().fill_null(0).to_numpy()
     result = np.zeros(len(hashes), np.uint64)
     for rows in bounded_slices(counts, _HASHES_AT_ONCE):
-        values, offsets = hashes[rows].flatten().to_numpy().view(np.uint64), offsets_of(counts[rows])
+        values = hashes[rows].flatten().to_numpy().view(np.uint64)
+        offsets = offsets_of(counts[rows])
         # Each sum counts two bits at once, one in either half of a 64-bit number.
         for bit in range(BITS // 2):
             sums = per_segment(values >> bit & 0x1_0000_0001, offsets).view("<u4").reshape(-1, 2)
@@ -150,7 +146,7 @@ def _majority_bits(hashes: pa.Array) -> pa.Array:
 
 def _with_crowding(fingerprints: DataFrame, segments: list[np.ndarray], crowd: int) -> DataFrame:
     masks = F.explode(_longs([_mask(segment) for segment in segments])).alias("mask")
-    parts = fingerprints.select("fingerprint", masks).withColumn("bits", F.expr("fingerprint & mask"))
+    parts = fingerprints.select("fingerprint", masks).selectExpr("*", "fingerprint & mask AS bits")
     crowds = materialize(parts.groupBy("mask", "bits").count().where(F.col("count") > crowd))
     matched = parts.join(crowds, ["mask", "bits"], "left")
     return matched.groupBy("fingerprint").agg((F.count("count") > 0).alias("is_crowded"))
@@ -169,7 +165,9 @@ def _variant_links(marked: DataFrame, segments: list[np.ndarray], max_distance:
             # Equal segments agree on every variant; only the first one reports them.
             wildcards += [0, *(_mask([bit]) for bit in segment[1:])]
     variants = marked.select("*", F.posexplode(_longs(masks)).alias("variant", "mask"))
-    variants = variants.selectExpr("variant", "fingerprint & mask AS bits", "fingerprint", "is_crowded")
+    variants = variants.selectExpr(
+        "variant", "fingerprint & mask AS bits", "fingerprint", "is_crowded"
+    )
     probes = variants.withColumnRenamed("fingerprint", "a")
     index = variants.where("NOT is_crowded").selectExpr("variant", "bits", "fingerprint AS b")
     difference, wildcard = F.expr("a ^ b"), _longs(wildcards)[F.col("variant")]
@@ -186,7 +184,7 @@ def _hub_links(crowded: DataFrame, max_distance: int) -> DataFrame:
     """Links among crowded fingerprints, in number linear in theirs.
 
     Close fingerprints have a midpoint within half the distance of both. Everything that near to a
-    midpoint is close to its *hub*, the smallest fingerprint on the nearer side, and links only to it.
+    midpoint is close to its *hub*, the smallest fingerprint on the nearer side, and links to that.
     """
     near, far = max_distance // 2, (max_distance + 1) // 2
     flips = [_mask(bits) for size in range(far + 1) for bits in combinations(range(BITS), size)]

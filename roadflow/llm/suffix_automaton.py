@@ -4,7 +4,8 @@ from collections.abc import Iterable
 
 import numpy as np
 
-from roadflow.llm.text import offsets_of, owners, true_runs
+from roadflow.functions.segments import offsets_of, owners, places_within
+from roadflow.llm.text import true_runs
 
 ROOT = 0
 
@@ -56,7 +57,9 @@ class SuffixAutomaton:
             states[at[own]], lengths[at[own]] = state[own], length[own]
             at += moved
             going = np.flatnonzero(at < end)
-            at, first, end, state, length = (part[going] for part in (at, first, end, state, length))
+            at, first, end, state, length = (
+                part[going] for part in (at, first, end, state, length)
+            )
         return states, lengths
 
     def nearest_marked(self, marked: np.ndarray) -> np.ndarray:
@@ -77,7 +80,7 @@ class SuffixAutomaton:
         size = max(_MIN_LANE, 4 * overlap)
         lanes = offsets_of(-(-(ends - starts) // size))
         run = owners(lanes)
-        first = starts[run] + (np.arange(len(run)) - lanes[run]) * size
+        first = starts[run] + places_within(lanes) * size
         return np.maximum(first - overlap, starts[run]), first, np.minimum(first + size, ends[run])
 
 

@@ -11,11 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from roadflow.llm.sampling import bounded_sample
+from roadflow.functions.segments import per_segment
+from roadflow.llm.sampling import bounded_sample, excerpt
 from roadflow.llm.shared import Shared
-from roadflow.llm.text import Texts, per_segment, with_text_results
+from roadflow.llm.text import Texts, with_text_results
 from roadflow.llm.tokenizer import Tokenizer
 
 MISSING = -1
@@ -86,7 +86,7 @@ def count_tokens(
 def _frequent_lengths(
     documents: DataFrame, tokenizer: Tokenizer, entries: int, sample_documents: int
 ) -> LengthTable:
-    excerpts = documents.select(F.substring("text", 1, _EXCERPT_CHARS).alias("text"))
+    excerpts = documents.select(excerpt(_EXCERPT_CHARS))
     sample = bounded_sample(excerpts, sample_documents).toArrow()["text"].combine_chunks()
     pretokens, _ = tokenizer.pretokens(Texts.of(sample))
     by_frequency = np.argsort(-np.bincount(pretokens.indices.to_numpy()), kind="stable")

@@ -19,8 +19,9 @@ import sentencepiece
 import tokenizers
 from tokenizers.pre_tokenizers import ByteLevel
 
+from roadflow.functions.segments import offsets_of
 from roadflow.llm.pretoken_cache import ID_TYPE, PretokenCache
-from roadflow.llm.text import Texts, offsets_of
+from roadflow.llm.text import Texts
 
 _RUN_PRETOKENS = 64
 _SPACE = ord(" ")
@@ -41,7 +42,9 @@ class Tokenizer(ABC):
         self._adds_leading_space = False
 
     def __getstate__(self) -> dict:
-        return {name: held for name, held in vars(self).items() if name not in ("library", "_cache")}
+        return {
+            name: held for name, held in vars(self).items() if name not in ("library", "_cache")
+        }
 
     @cached_property
     def library(self):
@@ -116,7 +119,8 @@ class _JsonTokenizer(Tokenizer):
     def decode(self, ids: Sequence[int] | np.ndarray) -> str:
         if self._spellings is None:
             return self.library.decode(list(ids), skip_special_tokens=False)
-        return Texts.of(self._spellings.take(np.asarray(ids, np.int64))).data.decode(errors="replace")
+        spelled = self._spellings.take(np.asarray(ids, np.int64))
+        return Texts.of(spelled).data.decode(errors="replace")
 
     def _encode_pretokens(self, pretokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Each call costs the library more than a word does, so where possible words go in runs.
@@ -128,7 +132,8 @@ class _JsonTokenizer(Tokenizer):
         pairs = enumerate(pairwise(pretokens), start=1)
         apart = [at for at, (left, right) in pairs if right[0] != " " or left[-1].isspace()]
         edges = sorted({*apart, *range(0, len(pretokens), _RUN_PRETOKENS), len(pretokens)})
-        ids, _ = _end_to_end(self.encode_whole(["".join(pretokens[a:b]) for a, b in pairwise(edges)]))
+        runs = ["".join(pretokens[first:end]) for first, end in pairwise(edges)]
+        ids, _ = _end_to_end(self.encode_whole(runs))
         byte_offsets = Texts.of(pa.array(pretokens, pa.large_string())).offsets
         return ids, np.searchsorted(Texts.of(self._spellings.take(ids)).offsets, byte_offsets)
 
@@ -191,13 +196,15 @@ def _spellings(library: tokenizers.Tokenizer) -> pa.Array | None:
     strips_spaces = any(token.lstrip or token.rstrip for token in added.values())
     if strips_spaces or not set(ByteLevel.alphabet()) <= set(vocabulary):
         return None
-    # Printable bytes are written as themselves, and the others, in order, as the characters from 256.
+    # Printable bytes stand for themselves, and the characters from 256 on for the others.
     byte_of = {ord(letter): ord(letter) for letter in ByteLevel.alphabet() if ord(letter) < 256}
     byte_of |= dict(enumerate(sorted(set(range(256)) - set(byte_of)), start=256))
     spellings = [b""] * (max(vocabulary.values()) + 1)
     for token, number in vocabulary.items():
-        is_literal = number in added
-        spellings[number] = token.encode() if is_literal else token.translate(byte_of).encode("latin-1")
+        if number in added:
+            spellings[number] = token.encode()
+        else:
+            spellings[number] = token.translate(byte_of).encode("latin-1")
     return pa.array(spellings, pa.large_binary())
 
 

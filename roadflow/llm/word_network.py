@@ -4,8 +4,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from roadflow.functions.segments import offsets_of, per_segment
 from roadflow.llm.recurrent import Adam, GatedLayer, Weights, softmax, softmax_gradients
-from roadflow.llm.text import offsets_of, per_segment
 
 TRUNCATION = 16
 
@@ -70,7 +70,10 @@ class WordNetwork:
         d_weight, d_bias = gradients["symbol.weight"], gradients["symbol.bias"]
         for members, rows in self._by_class(targets):
             d_rows, d_weight[members], d_bias[members] = softmax_gradients(
-                states.take(rows, axis=0), weight[members], bias[members], targets[rows] - members.start
+                states.take(rows, axis=0),
+                weight[members],
+                bias[members],
+                targets[rows] - members.start,
             )
             d_states[rows] = d_states.take(rows, axis=0) + d_rows
         layer.backpropagate(trace, d_states.reshape(trace.states.shape), gradients)

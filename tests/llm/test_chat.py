@@ -50,13 +50,17 @@ def test_a_tree_holds_each_turn_once_and_shows_it_only_its_ancestors(spark, toke
     for place, turn in enumerate(tree.turns):
         # In depth-first order a turn's parent is always among the turns still open.
         open_turns = [*open_turns[: open_turns.index(turn.parent) + 1], place]
-        path = [at for up in open_turns[1:] for at in range(tree.turns[up].start, tree.turns[up].end)]
+        path = [
+            at for up in open_turns[1:] for at in range(tree.turns[up].start, tree.turns[up].end)
+        ]
         assert [at for start, end in turn.attends for at in range(start, end)] == path
         assert [tree.position_ids[at] for at in path] == list(range(len(path)))
     for conv_id, last in tree.conversations:
         ids = [i for start, end in tree.turns[last].attends for i in tree.token_ids[start:end]]
         turns = enumerate(conversations[conv_id])
-        assert tokenizer.decode(ids) == "".join(f"[INST]{ROLES[n % 2]}[/INST]{t}</s>" for n, t in turns)
+        assert tokenizer.decode(ids) == "".join(
+            f"[INST]{ROLES[n % 2]}[/INST]{t}</s>" for n, t in turns
+        )
 
 
 def test_no_text_can_pose_as_a_turn_and_all_are_restored(spark, tokenizer):
@@ -74,7 +78,9 @@ def test_no_text_can_pose_as_a_turn_and_all_are_restored(spark, tokenizer):
 
 def test_a_common_opening_is_spread_over_bounded_trees(spark, tokenizer):
     conversations = [["the usual question", f"answer {min(n, 300)}"] for n in range(600)]
-    trees = format_conversations(rows_from(spark, conversations), tokenizer, ChatTemplate(), 400, 50)
+    trees = format_conversations(
+        rows_from(spark, conversations), tokenizer, ChatTemplate(), 400, 50
+    )
     sizes = trees.selectExpr("size(token_ids)", "size(conversations)").collect()
     assert all(tokens <= 400 and members <= 50 for tokens, members in sizes) and len(sizes) < 30
     restored = read_conversations(trees, tokenizer).select("conv_id", "loss_text")

@@ -26,7 +26,9 @@ def plain_matches(rows, items, window: int) -> list[tuple]:
     for item_id, text in items:
         words = alphanumeric_words(text)
         for start in range(max(len(words) - window + 1, bool(words))):
-            holders[tuple(words[start : start + window])].add("" if item_id is None else str(item_id))
+            holders[tuple(words[start : start + window])].add(
+                "" if item_id is None else str(item_id)
+            )
     matches = []
     for doc_id, text in rows:
         words, hit, found = alphanumeric_words(text), set(), set()
@@ -65,7 +67,9 @@ def test_matches_equal_a_search_for_every_window(spark, window, shard_bytes):
     items += [items[0], (5, "twice"), (None, "Twice over"), (30, None), (31, "?!")]
     rows = [*((doc_id, babble(40)) for doc_id in range(300)), (400, babble(3000)), *odd_rows()]
     documents = documents_of(spark, rows, "items", "spans", "n_hit")
-    found = find_contamination(documents, benchmark_of(spark, items), window, shard_bytes=shard_bytes)
+    found = find_contamination(
+        documents, benchmark_of(spark, items), window, shard_bytes=shard_bytes
+    )
     columns = ("doc_id", "n_words", "n_hit", "items", "contaminated")
     assert_rows(found.select(*columns), plain_matches(rows, items, window))
     assert "Exchange" not in plan_of(found)

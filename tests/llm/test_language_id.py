@@ -40,7 +40,10 @@ def test_every_position_is_labelled_and_counts(spark, identifier):
     labels = [identifier.languages[place] for place in found.byte_languages]
     assert len(labels) == len(found.text.encode())
     assert labels[:border].count("south") + labels[border:].count("east") > 0.98 * len(labels)
-    assert (found.lang_pred, found.score) == ("east", pytest.approx(1 - border / len(labels), abs=0.03))
+    assert (found.lang_pred, found.score) == (
+        "east",
+        pytest.approx(1 - border / len(labels), abs=0.03),
+    )
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, identifier):
@@ -53,14 +56,20 @@ def test_only_texts_without_a_letter_are_undetermined(spark, identifier):
 
 
 def test_the_filter_keeps_whole_rows_of_the_wanted_languages(spark, identifier):
-    even_mix = " ".join(prose(2000, 1, lang).encode()[:3000].decode(errors="ignore") for lang in LANGUAGES)
+    even_mix = " ".join(
+        prose(2000, 1, lang).encode()[:3000].decode(errors="ignore") for lang in LANGUAGES
+    )
     rows = [(1, prose(50, 1)), (2, prose(50, 2, "east")), (3, even_mix), (4, None), (5, "kra")]
     documents = documents_of(spark, rows, "score", "row")
     assert_rows(identifier.keep_identified(documents), documents.where("doc_id IN (1, 2, 5)"))
-    assert_rows(identifier.keep_identified(documents, languages=["east"]), documents.where("doc_id = 2"))
+    assert_rows(
+        identifier.keep_identified(documents, languages=["east"]), documents.where("doc_id = 2")
+    )
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], (UNDETERMINED, 0.0)), ([("a", "x")], ("x", 1.0))])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [([], (UNDETERMINED, 0.0)), ([("a", "x")], ("x", 1.0))]
+)
 def test_no_language_or_one_is_enough_to_learn_from(spark, rows, expected):
     learned = fit_language_identifier(literal_rows(spark, rows, LABELLED))
     assert rows_of(learned.identify(documents_of(spark, [(1, "b")]))) == [(1, "b", *expected)]

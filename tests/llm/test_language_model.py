@@ -23,7 +23,12 @@ def plain_scores(training, scored) -> list[tuple]:
     total = counts.total() + 0.5 * (len(counts) + 1)
     seen = [(doc_id, [counts[token] for token in tokens(text)]) for doc_id, text in scored]
     return [
-        (doc_id, len(own), sum(map(bool, own)), math.fsum(math.log10((c + 0.5) / total) for c in own))
+        (
+            doc_id,
+            len(own),
+            sum(map(bool, own)),
+            math.fsum(math.log10((c + 0.5) / total) for c in own),
+        )
         for doc_id, own in seen
     ]
 
@@ -50,7 +55,9 @@ def test_rare_words_share_their_symbol_by_their_counts(spark):
 
 def test_the_model_prefers_the_word_order_that_it_learned(spark):
     sentence = "one two three four five six".split()
-    model = fit_language_model(documents_of(spark, [(n, " ".join(sentence * n)) for n in range(150)]))
+    model = fit_language_model(
+        documents_of(spark, [(n, " ".join(sentence * n)) for n in range(150)])
+    )
     texts = documents_of(spark, enumerate([" ".join(sentence * 9), " ".join(sentence[::-1] * 9)]))
     usual, backwards = sorted(model.score(texts).collect())
     assert usual.base_score == pytest.approx(backwards.base_score)
@@ -60,7 +67,9 @@ def test_the_model_prefers_the_word_order_that_it_learned(spark):
 def test_empty_tables_can_be_learned_from_and_scored(spark):
     model = fit_language_model(documents_of(spark, []))
     rows = [(1, None), (2, "all new")]
-    assert_rows(model.score(documents_of(spark, rows)).select(*BASE_COLUMNS), plain_scores([], rows))
+    assert_rows(
+        model.score(documents_of(spark, rows)).select(*BASE_COLUMNS), plain_scores([], rows)
+    )
     assert model.score(documents_of(spark, [])).collect() == []
 
 

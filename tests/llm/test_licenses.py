@@ -32,7 +32,10 @@ def plain_search(rows) -> list[tuple]:
 def spans_in(spark, texts, **settings) -> list[list[tuple]]:
     scanned = scan_licenses(documents_of(spark, enumerate(texts)), **settings)
     return [
-        [(span.label, span.first_word, span.end_word, round(span.similarity, 6)) for span in row.spans]
+        [
+            (span.label, span.first_word, span.end_word, round(span.similarity, 6))
+            for span in row.spans
+        ]
         for row in sorted(scanned.collect())
     ]
 

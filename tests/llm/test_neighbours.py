@@ -33,7 +33,9 @@ def recall(found, truth) -> float:
 
 def clustered(count: int) -> np.ndarray:
     draw = np.random.default_rng(1)
-    return 3 * draw.normal(size=(40, 16))[draw.integers(0, 40, count)] + draw.normal(size=(count, 16))
+    return 3 * draw.normal(size=(40, 16))[draw.integers(0, 40, count)] + draw.normal(
+        size=(count, 16)
+    )
 
 
 def test_a_traversal_starts_at_the_own_leaf_and_reaches_every_other_once():
@@ -86,7 +88,10 @@ def test_without_another_vector_there_is_no_neighbour(spark, indexed, asking):
 
 def test_the_query_reaches_its_recall_on_the_sample(spark, data_root):
     rows = stored_rows(data_root / "sf0.1", "embeddings", "vec_id", "embedding")
-    found, vector = rows_of(queries.embedding_neighbours(spark, str(data_root / "sf0.1"))), dict(rows)
+    found = rows_of(queries.embedding_neighbours(spark, str(data_root / "sf0.1")))
+    vector = dict(rows)
     assert recall(found, true_neighbours(rows, 100)) >= 0.95
     for query_id, _, vec_id, score in found:
-        assert score == pytest.approx(np.linalg.norm(np.subtract(vector[query_id], vector[vec_id])), 1e-12)
+        assert score == pytest.approx(
+            np.linalg.norm(np.subtract(vector[query_id], vector[vec_id])), 1e-12
+        )

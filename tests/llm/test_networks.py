@@ -5,10 +5,10 @@ from itertools import product
 import numpy as np
 import pytest
 
+from roadflow.functions.segments import offsets_of
 from roadflow.llm import word_network
 from roadflow.llm.language_id import ByteNetwork
 from roadflow.llm.recurrent import Adam
-from roadflow.llm.text import offsets_of
 from roadflow.llm.word_network import WordNetwork
 
 END = 2
@@ -24,7 +24,9 @@ def small_word_network() -> WordNetwork:
 
 
 def scores(network: WordNetwork, documents: list[list[int]]) -> np.ndarray:
-    return network.log10_probabilities(np.concatenate(documents), offsets_of([*map(len, documents)]))
+    return network.log10_probabilities(
+        np.concatenate(documents), offsets_of([*map(len, documents)])
+    )
 
 
 def finite_differences(flat: np.ndarray, loss) -> np.ndarray:

@@ -44,7 +44,9 @@ def test_each_bucket_is_stored_apart(spark, tokenizer, tmp_path):
     twelve_words = " the" * 12
     pieces = pack_documents(documents_of(spark, [(1, twelve_words)]), tokenizer, 8, end_id=7)
     write_buckets(pieces, str(tmp_path / "out"))
-    assert {path.name for path in tmp_path.glob("out/length=*")} == {f"length={n}" for n in (8, 4, 1)}
+    assert {path.name for path in tmp_path.glob("out/length=*")} == {
+        f"length={n}" for n in (8, 4, 1)
+    }
     (last,) = spark.read.parquet(str(tmp_path / "out" / "length=1")).collect()
     assert (last.start, last.ids) == (12, b"\x07\0\0\0")
 

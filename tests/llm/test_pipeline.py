@@ -1,9 +1,12 @@
 """The stages of the corpus pipeline. The planted documents are made up for the tests."""
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
-from roadflow.llm.queries import corpus_table
+from roadflow.llm import __main__ as reports
+from roadflow.llm.queries import TRAINING_VOCABULARY, corpus_table
+from roadflow.llm.tokenizer import load_tokenizer
 from roadflow.sources.table import literal_rows
 from roadflow.sources.workspace import materialize
 from tests.llm.corpus import odd_rows, stored_rows
@@ -17,7 +20,11 @@ def data_dir(data_root):
 
 
 def test_each_stage_removes_what_it_is_for_and_keeps_the_rest(spark, data_dir):
-    good = {doc_id for doc_id, quality in stored_rows(data_dir, "labels", "doc_id", "quality") if quality}
+    good = {
+        doc_id
+        for doc_id, quality in stored_rows(data_dir, "labels", "doc_id", "quality")
+        if quality
+    }
     sample = stored_rows(data_dir, "documents", "doc_id", "text", "lang", "source", "n_chars")
     english = sorted((text for i, text, lang, *_ in sample if i in good and lang == "en"), key=len)
     clean, other = (" ".join(reversed(text.split(" "))) for text in (english[-1], english[100]))
@@ -58,3 +65,21 @@ def test_empty_tables_pass_through_the_whole_run(spark, data_dir, tmp_path):
         empty = corpus_table(spark, str(data_dir), table).limit(0)
         empty.write.parquet(str(tmp_path / f"{table}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_commands_write_sequences_and_reports(spark, data_root, tmp_path):
+    corpus, sequences, report = data_root / "sf0.001", tmp_path / "sequences", tmp_path / "report"
+    corpus_pipeline.main(["--data", str(corpus), "--output", str(sequences)])
+    reports.main(["benchmark_contamination", "--data", str(corpus), "--save", str(report)])
+
+    untouched = spark.read.parquet(str(report)).where("n_hit = 0")
+    pieces = spark.read.parquet(str(sequences)).join(untouched, "doc_id").orderBy("start").collect()
+    texts = dict(stored_rows(corpus, "documents", "doc_id", "text"))
+    tokenizer = load_tokenizer(TRAINING_VOCABULARY)
+    packed = {piece.doc_id for piece in pieces}
+    assert len(packed) > 0.7 * len(texts) and (sequences / "length=1024").is_dir()
+    for doc_id in packed:
+        ids = np.frombuffer(
+            b"".join(piece.ids for piece in pieces if piece.doc_id == doc_id), "<u4"
+        )
+        assert tokenizer.decode(ids[:-1]) == texts[doc_id]

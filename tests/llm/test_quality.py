@@ -88,14 +88,18 @@ def test_without_both_labels_all_documents_share_one_fate(spark, labels, kept):
 
 def test_no_documents_give_no_scores(spark):
     none = documents_of(spark, [])
-    assert fit_quality_classifier(none, labels_of(spark, [(1, 1), (2, 0)])).score(none).collect() == []
+    assert fit_quality_classifier(none, labels_of(spark, [(1, 1), (2, 0)])).score(
+        none
+    ).collect() == []
 
 
 def test_the_query_agrees_with_held_out_labels_that_it_never_reads(spark, data_root, tmp_path):
     truth = dict(stored_rows(data_root / "sf0.01", "labels", "doc_id", "quality"))
     found = rows_of(queries.document_quality(spark, str(data_root / "sf0.01")))
     assert all(held_out == (zlib.crc32(b"%d" % i) % 4 == 2) for i, held_out, *_ in found)
-    hits = {i: predicted == truth[i] for i, held_out, _, predicted in found if held_out and i in truth}
+    hits = {
+        i: predicted == truth[i] for i, held_out, _, predicted in found if held_out and i in truth
+    }
     assert sum(hits.values()) > 0.97 * len(hits)
 
     shutil.copy(data_root / "sf0.01" / "documents.parquet", tmp_path)

@@ -47,7 +47,11 @@ def plain_groups(rows) -> list[tuple]:
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     group = true_components([bits for _, bits in prints], 2)
     return [
-        (doc_id, bits, min((i for i, b in prints if b in group[bits] and i is not None), default=None))
+        (
+            doc_id,
+            bits,
+            min((i for i, b in prints if b in group[bits] and i is not None), default=None),
+        )
         for doc_id, bits in prints
     ]
 

@@ -71,7 +71,9 @@ def test_the_table_tells_pretokens_with_one_hash_apart():
 def test_a_cache_in_which_pretokens_keep_displacing_each_other_stays_right():
     own, encode = load_tokenizer(VOCABULARIES[0]), library_encoder(VOCABULARIES[0])
     own._cache = PretokenCache(slot_bits=4)
-    similar = " ".join(stem + end for stem in ("", "x" * 21, "🙂🙃") for end in ("a", "a\0", "ab", "ac"))
+    similar = " ".join(
+        stem + end for stem in ("", "x" * 21, "🙂🙃") for end in ("a", "a\0", "ab", "ac")
+    )
     for text in [*(prose(500, seed) for seed in range(3)), similar, similar]:
         assert own.encode(Texts.of(pa.array([text])))[0].tolist() == encode(text)
 
