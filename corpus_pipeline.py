@@ -1,20 +1,28 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
-but the last return documents with the columns that they were given, extra ones included. An empty
-table passes through every stage as an empty table.
+but the last return documents with the columns that they were given, extra ones included.
+
+Stages decide by the text alone, so equal texts share their fate and a null in any other column
+costs no row its place; without ``doc_id`` or ``lang`` a row is merely not learned from. Texts of
+any length are read whole, and an empty table passes through every stage as an empty table.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.llm.decontamination import decontaminate
+from roadflow.llm.packing import write_buckets
 from roadflow.llm.queries import (
     corpus_table,
     language_identifier,
-    packing_manifest,
     quality_classifier,
+    training_sequences,
 )
 from roadflow.llm.simhash import drop_near_duplicates
+from roadflow.session import build_session
 from roadflow.sources.workspace import materialize
 
 
@@ -40,7 +48,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each piece of a document, which is a training sequence of its own."""
-    return packing_manifest(docs)
+    return training_sequences(docs)
 
 
 STAGES = [
@@ -58,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="corpus folder")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("roadflow corpus pipeline")
+    write_buckets(run(spark, args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
