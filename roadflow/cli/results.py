@@ -139,7 +139,11 @@ def _show_panels(
     args: Arguments, aggregates: DataFrame, regression: DataFrame, all_trends: DataFrame
 ) -> None:
     """Print each panel, or with ``--save`` write it in full to a subfolder of its name."""
-    charts = {"avg_cars_per_hour": aggregates, "slope_per_second": regression, "r2_score": regression}
+    charts = {
+        "avg_cars_per_hour": aggregates,
+        "slope_per_second": regression,
+        "r2_score": regression,
+    }
     panels = {
         column: serving.time_series(table, column, args.sensors, args.time_from, args.time_to)
         for column, table in charts.items()

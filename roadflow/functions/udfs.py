@@ -34,8 +34,9 @@ def series_udf(function: Callable[..., Sequence], returns: str) -> Callable[[str
         with np.errstate(all="ignore"):
             owner, *results = function(offsets_of(series.value_lengths().to_numpy()), *columns)
         arrays = [pa.array(values, field.type) for values, field in zip(results, fields)]
-        rows = pa.StructArray.from_arrays(arrays, fields=fields).take(np.argsort(owner, kind="stable"))
-        return pa.ListArray.from_arrays(offsets_of(np.bincount(owner, minlength=len(series))), rows)
+        rows = pa.StructArray.from_arrays(arrays, fields=fields)
+        offsets = offsets_of(np.bincount(owner, minlength=len(series)))
+        return pa.ListArray.from_arrays(offsets, rows.take(np.argsort(owner, kind="stable")))
 
     return F.arrow_udf(apply, result_type)
 

@@ -48,7 +48,7 @@ class HourlyResults(KeyedTable):
                 self._store(merge_moments(parts, refreshes="sum(refreshes)"), number, label)
 
     def restate(self, readings: DataFrame, number: int, label: str | None = None) -> None:
-        """Replace the hours that ``readings`` touch with their results from these readings alone."""
+        """Replace the hours that ``readings`` touch with the results of those readings alone."""
         self._store(window_moments(readings, refreshes="0L"), number, label)
 
     def _store(self, moments: DataFrame, number: int, label: str | None) -> None:

@@ -54,7 +54,9 @@ class ChunkLoader:
         loaded = 0
         for batch in _in_batches(due, files_per_batch):
             number = self.readings.next_number()
-            self.loaded_files.write(literal_rows(self.spark, batch, LOADED_FILES.ddl).coalesce(1), number)
+            self.loaded_files.write(
+                literal_rows(self.spark, batch, LOADED_FILES.ddl).coalesce(1), number
+            )
             self._load_claimed(batch, number)
             loaded += len(batch)
         return loaded

@@ -24,7 +24,9 @@ from roadflow.sources.batches import BatchTable
 from roadflow.sources.parquet import MonthlyTable
 
 DELIVERIES = replace(READINGS, name="delivered_readings")
-SUMMARISED_FILES = TableSpec("summarised_files", {"file": "string", "restates": "boolean"}, ("file",))
+SUMMARISED_FILES = TableSpec(
+    "summarised_files", {"file": "string", "restates": "boolean"}, ("file",)
+)
 
 _CUTOFF_LABEL = "before-"
 
@@ -33,9 +35,9 @@ class TieredHistory:
     """Valid readings in two tiers: raw from a cutoff on, and one summary per sensor-hour before it.
 
     The raw tier is the ``archive`` and any ``deliveries`` added since. Before raw files are
-    summarised their names are recorded, and the record counts once the summaries are stored. Readers
-    leave out just the recorded files, and only those are ever emptied. So each reading counts
-    exactly once at every moment, wherever a step stops.
+    summarised their names are recorded, and the record counts once the summaries are stored.
+    Readers leave out just the recorded files, and only those are ever emptied. So each reading
+    counts exactly once at every moment, wherever a step stops.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -85,6 +87,7 @@ class TieredHistory:
         if cutoff != previous or not expiring.isEmpty():
             self._summarise(expiring, cutoff)
         self.summaries.snapshot()
+        self.summaries.expire()
         self._empty_months_before(cutoff)
 
     def raw_readings(self) -> DataFrame:
@@ -125,7 +128,7 @@ class TieredHistory:
         return self._rows_before(tables, cutoff).join(recorded, "file", "left_anti")
 
     def _rows_before(self, tables: list[MonthlyTable], cutoff: date) -> DataFrame:
-        """The rows of the months before ``cutoff``, each with its ``file``: table, month and name."""
+        """The rows of the months before ``cutoff``, with their ``file``: table, month and name."""
         months = [t.month_folder(month) for t in tables for month in t.months() if month < cutoff]
         rows = self.spark.read.schema(READINGS.ddl).parquet(*months)
         return rows.withColumn("file", F.substring_index("_metadata.file_path", "/", -3))
@@ -138,12 +141,16 @@ class TieredHistory:
     def _summarise_recorded_files(self) -> None:
         """Store the summaries of the latest record of files, if they are still missing."""
         number = self.summaries.next_number()
-        for record in (batch for batch in self.summarised_files.batches() if batch.number == number):
-            cutoff = date.fromisoformat(record.label.removeprefix(_CUTOFF_LABEL))
-            names = self.summarised_files.scan([record])
-            readings = self._rows_before(self._raw_tables(), cutoff).join(names, "file", "left_semi")
-            store = self.summaries.add if names.where("restates").isEmpty() else self.summaries.restate
-            store(readings, number, record.label)
+        if self.summarised_files.next_number() <= number:
+            return
+        record = self.summarised_files.batches()[-1]
+        cutoff = date.fromisoformat(record.label.removeprefix(_CUTOFF_LABEL))
+        names = self.summarised_files.scan([record])
+        readings = self._rows_before(self._raw_tables(), cutoff).join(names, "file", "left_semi")
+        if names.where("restates").isEmpty():
+            self.summaries.add(readings, number, record.label)
+        else:
+            self.summaries.restate(readings, number, record.label)
 
     def _empty_months_before(self, cutoff: date) -> None:
         """Months that are empty already are left alone."""

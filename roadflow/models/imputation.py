@@ -46,9 +46,9 @@ def impute_outages(readings: DataFrame, min_gap_hours: int = 7, coverage: float
 
     A sensor is in service from its first to its last valid reading of an era, outage values
     included, so an outage counts however long it lasts and even while it is still open. The band is
-    meant to hold the true flow with probability ``coverage``. ``basis`` tells what the profile rests
-    on: the ``same_kind_of_day``, ``any_day``, just the sensor's ``mean``, or ``nothing`` if it was
-    never live, in which case the three flows are null.
+    meant to hold the true flow with probability ``coverage``. ``basis`` tells what the profile
+    rests on: the ``same_kind_of_day``, ``any_day``, just the sensor's ``mean``, or ``nothing`` if
+    it was never live, in which case the three flows are null.
     """
     heard = valid_readings(readings).groupBy(
         "sensor_id", window_start("measured_at").alias("window_start")

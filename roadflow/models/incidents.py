@@ -184,8 +184,9 @@ def _with_state(minutes: DataFrame, rules: DropRules) -> DataFrame:
 
     def beside(formula: str, rows: int) -> str:
         """``formula`` so many minutes with readings later, or null across a long silence."""
-        there, value = (f"lead({of}, {rows}) OVER ({_ALONG_MINUTES})" for of in ("position", formula))
-        return f"if(abs({there} - position) <= {abs(rows) * rules.max_silent_minutes}, {value}, NULL)"
+        apart = f"abs(lead(position, {rows}) OVER ({_ALONG_MINUTES}) - position)"
+        value = f"lead({formula}, {rows}) OVER ({_ALONG_MINUTES})"
+        return f"if({apart} <= {abs(rows) * rules.max_silent_minutes}, {value}, NULL)"
 
     def is_level_with(neighbour: str) -> str:
         return f"(try_divide(flow, {neighbour}.flow) >= {rules.low_ratio}D) IS TRUE"

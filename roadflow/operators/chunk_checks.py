@@ -31,7 +31,8 @@ def examine_contents(chunk_files: DataFrame) -> DataFrame:
         data_lines="bigint(size(body))",
         ragged_lines=F.size(F.filter("body", _is_ragged)).cast("bigint"),
     )
-    return chunk_files.select("file_id", once).select("*", *parts).select("file_id", "digest", *counts)
+    split = chunk_files.select("file_id", once).select("*", *parts)
+    return split.select("file_id", "digest", *counts)
 
 
 def examine_lines(lines: DataFrame) -> DataFrame:
@@ -51,7 +52,8 @@ def examine_lines(lines: DataFrame) -> DataFrame:
         data_lines=F.count_if(is_data),
         ragged_lines=F.count_if(is_data & _is_ragged(F.col("line"))),
     )
-    return lines.join(headers, "file_id").groupBy("file_id", *named(missing=_missing_columns())).agg(*counts)
+    by_file = lines.join(headers, "file_id").groupBy("file_id", *named(missing=_missing_columns()))
+    return by_file.agg(*counts)
 
 
 def validation_report(examined: DataFrame) -> DataFrame:

@@ -17,9 +17,10 @@ def incident_impact(incidents: DataFrame, readings: DataFrame) -> DataFrame:
     """For each incident, the vehicles that passed its sensor and how many fewer that is than usual.
 
     An incident needs a sensor and must end after it starts; overlapping ones each count in full.
-    It is cut at full hours, and a piece counts if it has a live reading and a usual flow: the median
-    of the sensor's hours at that time on that kind of day, without those that any incident touches.
-    ``covered_hours`` is the length of those pieces. Without any, the other figures are null.
+    It is cut at full hours, and a piece counts if it has a live reading and a usual flow: the
+    median of the sensor's hours at that time on that kind of day, without those that any incident
+    touches. ``covered_hours`` is the length of those pieces. Without any, the other figures are
+    null.
     """
     incidents = incidents.where("sensor_id IS NOT NULL AND started_at < ended_at")
     calendar = named(

@@ -12,7 +12,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roadflow.functions.expressions import named
 from roadflow.functions.udfs import collect_in_order, ship_with_tasks
@@ -58,7 +57,9 @@ def spanning_links(members: DataFrame, min_weight: int, tile_size: int = TILE_SE
     )
     return (
         shared.join(materialize(worthwhile), _TILES)
-        .select(*_TILES, "weight", "bitmap", "other_bitmap", *named(task="pmod(hash(cohort), tasks)"))
+        .select(
+            *_TILES, "weight", "bitmap", "other_bitmap", *named(task="pmod(hash(cohort), tasks)")
+        )
         .groupBy(*_TILES, "task")
         .applyInArrow(count, "tile bigint, other_tile bigint, overlaps binary")
         .join(rosters, "tile")
@@ -81,7 +82,8 @@ def _seats(members: DataFrame, min_weight: int, tile_size: int) -> DataFrame:
         .where(f"held >= {min_weight}")
     )
     place = named(tile=f"total_before div {tile_size}", seat=f"int(total_before % {tile_size})")
-    return running_totals(sensors, [], ["draw", "sensor_id"], "one").select("sensor_id", "twins", *place)
+    ranked = running_totals(sensors, [], ["draw", "sensor_id"], "one")
+    return ranked.select("sensor_id", "twins", *place)
 
 
 def _bitmaps(seated: DataFrame, tile_size: int) -> DataFrame:
@@ -89,7 +91,9 @@ def _bitmaps(seated: DataFrame, tile_size: int) -> DataFrame:
         f"bit_or(if(seat div {_WORD_BITS} = {word}, shiftleft(1L, seat % {_WORD_BITS}), 0L))"
         for word in range(-(-tile_size // _WORD_BITS))
     )
-    return seated.groupBy("cohort", "weight", "tile").agg(*named(bitmap=f"array({', '.join(words)})"))
+    return seated.groupBy("cohort", "weight", "tile").agg(
+        *named(bitmap=f"array({', '.join(words)})")
+    )
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch], tile_size: int, min_weight: int) -> np.ndarray:
@@ -108,7 +112,9 @@ def _overlaps(batches: Iterator[pa.RecordBatch], tile_size: int, min_weight: int
     return np.minimum(overlaps, min_weight).astype(np.min_scalar_type(min_weight))
 
 
-def _links_of_tiles(batches: Iterator[pa.RecordBatch], tile_size: int, min_weight: int) -> pa.RecordBatch:
+def _links_of_tiles(
+    batches: Iterator[pa.RecordBatch], tile_size: int, min_weight: int
+) -> pa.RecordBatch:
     """Add up the partial overlaps of two tiles, and report the links of the sensors in both."""
     overlaps = np.zeros(tile_size * tile_size, np.int64)
     for batch in batches:

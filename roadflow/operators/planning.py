@@ -41,7 +41,11 @@ def average_daily_traffic(hours: DataFrame) -> DataFrame:
         .agg(*named(flow="avg(flow)", observed="count(*)"))
         .withColumn("is_weekend", F.expr("weekday > 5"))
         .groupBy("sensor_id", "month", "is_weekend", "hour_of_day")
-        .agg(*named(flow=f"({vehicles}) / {days_of_kind}", observed="sum(observed)", slots="count(*)"))
+        .agg(
+            *named(
+                flow=f"({vehicles}) / {days_of_kind}", observed="sum(observed)", slots="count(*)"
+            )
+        )
         .groupBy("sensor_id", "month")
         .agg(
             *named(

@@ -170,7 +170,9 @@ def harmonic_model(hours: DataFrame, harmonics: int = 3) -> DataFrame:
         )
         .where(f"size(means) = {HOURS_PER_DAY}")
         .select("*", F.inline(fit("means")))
-        .selectExpr("sensor_id", "hours_count", *terms, "sqrt((spread + misfit) / hours_count) AS rmse")
+        .selectExpr(
+            "sensor_id", "hours_count", *terms, "sqrt((spread + misfit) / hours_count) AS rmse"
+        )
     )
 
 

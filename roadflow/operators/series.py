@@ -61,7 +61,9 @@ def with_overlapping_blocks(
 
     A borrowed row is a copy whose ``is_own`` is false.
     """
-    own, first, last = (f"floor(({position} + {shift}) / {length})" for shift in (0, -after, before))
+    own, first, last = (
+        f"floor(({position} + {shift}) / {length})" for shift in (0, -after, before)
+    )
     blocks = rows.withColumn("block", F.expr(f"explode(sequence({first}, {last}))"))
     return blocks.withColumn("is_own", F.expr(f"block = {own}"))
 

@@ -219,7 +219,8 @@ def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seats = np.cumsum(is_member).reshape(is_member.shape) - 1
             is_closer = _squared_distances(shapes[seats]) <= np.square(reach[seats])[:, :, None]
             is_closer &= is_new[seats][:, :, None] | is_new[seats][:, None, :]
-            is_closer &= is_member[:, :, None] & is_member[:, None, :] & ~np.eye(sizes.max(), dtype=bool)
+            is_closer &= is_member[:, :, None] & is_member[:, None, :]
+            is_closer &= ~np.eye(sizes.max(), dtype=bool)
             circle, one, other = np.nonzero(is_closer)
             who, whom = seats[circle, one], seats[circle, other]
             yield _links(ids[who], ids[whom], shapes[who], shapes[whom])

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,14 +14,18 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of ``(spark, data_dir)`` in this package."""
+    """The queries of all modules in this package."""
     modules = (
         importlib.import_module(module.name)
         for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
     )
+    return {name: query for module in modules for name, query in queries_in(module).items()}
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """Every public function of ``(spark, data_dir)`` in a module."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_")
         and list(inspect.signature(function).parameters) == ["spark", "data_dir"]

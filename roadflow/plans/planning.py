@@ -23,7 +23,8 @@ MONTHLY_AVERAGE_DAILY_TRAFFIC_SQL = f"""
     months AS (
         SELECT sensor_id, month, sum(n)::BIGINT AS hours_observed, count(*) / 168 AS week_coverage
         FROM slots GROUP BY ALL),
-    kinds AS (SELECT sensor_id, month, is_weekend, hour, avg(flow) AS usual FROM slots GROUP BY ALL),
+    kinds AS (
+        SELECT sensor_id, month, is_weekend, hour, avg(flow) AS usual FROM slots GROUP BY ALL),
     calendar AS (
         SELECT *, isodow(month + elapsed) AS weekday, weekday > 5 AS is_weekend,
                unnest(range(24)) AS hour

@@ -79,7 +79,8 @@ class BatchTable:
             order = dict.fromkeys(filter(None, (self.spec.time_column, *self.spec.sort_key)))
             rows = rows.select(*self.spec.columns)
             if self.by_month:
-                month = utc_month(self.spec.time_column) if self.spec.time_column else F.lit(UNDATED)
+                time = self.spec.time_column
+                month = utc_month(time) if time else F.lit(UNDATED)
                 ordered = rows.withColumn(MONTH, month).sortWithinPartitions(MONTH, *order)
                 replace_parquet(ordered, folder, MONTH)
                 self._made_in_this_run.add(folder)
@@ -97,13 +98,13 @@ class BatchTable:
     def expire(self, needed: Sequence[Batch]) -> None:
         """Remove the months that this object itself wrote and that are no longer ``needed``.
 
-        An emptied batch goes too, unless its name is a record: of a label, or of the latest number.
+        An emptied batch goes too, unless its name records a label, the start or the latest number.
         """
         batches = self.batches()
         for batch in (batch for batch in batches if batch.folder in self._made_in_this_run):
             months = self.months_of([batch])
             unneeded = [month for month in months if month not in needed]
-            is_record = batch.label or batch is batches[-1]
+            is_record = batch.label or batch.number == 0 or batch is batches[-1]
             if unneeded == months:
                 self._made_in_this_run.remove(batch.folder)
             for part in [batch] if unneeded == months and not is_record else unneeded:

@@ -58,8 +58,10 @@ _LINE_FAULT = """CASE WHEN cell_count IS NULL THEN 'unclosed_quote'
 
 
 def list_chunks(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``uri`` of each file in a folder, and the ``file_name``, URL-encoded, that identifies it."""
-    present = files.listing(spark, folder).withColumn("file_name", F.substring_index("uri", "/", -1))
+    """The ``uri`` of each file in a folder, and the URL-encoded ``file_name`` it is known by."""
+    present = files.listing(spark, folder).withColumn(
+        "file_name", F.substring_index("uri", "/", -1)
+    )
     if not present.groupBy("file_name").count().where("count > 1").isEmpty():
         raise ValueError(f"Several files under {folder} have the same name")
     return present
@@ -69,10 +71,13 @@ class ChunkBatch:
     """A bounded number of files, opened by their own paths: their folder is never listed.
 
     A file of up to ``max_whole_bytes`` is read once, by one task, into ``whole``. A larger or
-    compressed one is in ``large`` and is read line by line, by as many tasks as it can be split for.
+    compressed one is in ``large`` and is read line by line, by as many tasks as it can be split
+    for.
     """
 
-    def __init__(self, spark: SparkSession, uris: Sequence[str], max_whole_bytes: int = MAX_WHOLE_BYTES):
+    def __init__(
+        self, spark: SparkSession, uris: Sequence[str], max_whole_bytes: int = MAX_WHOLE_BYTES
+    ):
         self.spark = spark
         self._paths = {uri.rpartition("/")[2]: files.literal_path(uri) for uri in uris}
         with files.tuned_for_many_files(spark):
@@ -86,7 +91,9 @@ class ChunkBatch:
         self.whole = (
             found.where(~is_large)
             .drop("file_size")
-            .union(literal_rows(spark, without_bytes, "file_name string, content string").coalesce(1))
+            .union(
+                literal_rows(spark, without_bytes, "file_name string, content string").coalesce(1)
+            )
         )
 
     def large_lines(self) -> DataFrame:

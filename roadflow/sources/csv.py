@@ -27,8 +27,8 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file or folder with every cell as text, and an empty cell as null.
 
-    Files are matched by column name, for which only their first lines are fetched. If ``columns`` is
-    given, only those are returned and every file must have them.
+    Files are matched by column name, for which only their first lines are fetched. If ``columns``
+    is given, only those are returned and every file must have them.
 
     A line break in a quoted cell never tears its record. Such a file cannot be split among tasks,
     so the files that Spark would split are first searched for a line that leaves a quote open.

@@ -57,7 +57,8 @@ def listing(spark: SparkSession, path: str) -> DataFrame:
     jvm, found = spark._jvm, spark.read.load(path, "binaryFile")._jdf.inputFiles()
     as_sequence = getattr(jvm, "scala.Predef").genericWrapArray(found).toSeq()
     encoder = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
-    return DataFrame(spark._jsparkSession.createDataset(as_sequence, encoder).toDF(), spark).toDF("uri")
+    uris = spark._jsparkSession.createDataset(as_sequence, encoder)
+    return DataFrame(uris.toDF(), spark).toDF("uri")
 
 
 def literal_path(uri: str) -> str:

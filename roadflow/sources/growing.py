@@ -3,8 +3,9 @@
 Batches are stored by month, so a lookup opens only the months that it asks about. Every so often
 the batches since the last *snapshot* are merged into a new one, which touches only their months.
 
-What a snapshot supersedes is removed if the same run wrote it. Folders of earlier runs are never
-removed; :meth:`GrowingTable.superseded` lists those that may be.
+What a snapshot supersedes stays for running readers until the next one is due, and is then removed
+if the same run wrote it. Folders of earlier runs are never removed; :meth:`GrowingTable.superseded`
+lists those that may be.
 """
 
 from collections.abc import Sequence
@@ -28,7 +29,11 @@ class GrowingTable:
     """An append-only table. A snapshot packs small batches into large files, each row just once."""
 
     def __init__(
-        self, spark: SparkSession, parent: str, spec: TableSpec, snapshot_every: int = SNAPSHOT_EVERY
+        self,
+        spark: SparkSession,
+        parent: str,
+        spec: TableSpec,
+        snapshot_every: int = SNAPSHOT_EVERY,
     ):
         self.spec = spec
         self.recent = BatchTable(spark, parent, spec, by_month=True)
@@ -43,9 +48,10 @@ class GrowingTable:
         return self.recent.labels()
 
     def write(self, rows: DataFrame, number: int, label: str | None = None) -> None:
-        """Store batch ``number``. It stays out of any snapshot until it can no longer be replayed."""
+        """Store batch ``number``. It stays out of snapshots as long as it may be replayed."""
         self.recent.write(rows, number, label)
         if number and number % self.snapshot_every == 0:
+            self.expire()
             self.snapshot(before=number)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -58,7 +64,8 @@ class GrowingTable:
         if not parts or time not in rows.columns:
             return self.recent.scan(parts)
         # The calendar bounds this list.
-        days = dict(rows.select(window_number(time, DAY), utc_month(time)).dropna().distinct().collect())
+        dated = rows.select(window_number(time, DAY), utc_month(time)).dropna()
+        days = dict(dated.distinct().collect())
         months = set(days.values())
         touched = self.recent.scan([part for part in parts if part.month in months])
         return touched.where(on_any_day(time, sorted(days)))
@@ -70,6 +77,9 @@ class GrowingTable:
             rows, time = self._merge(merged, recent), self.spec.time_column
             rows = gathered_by_month(rows, time) if time else rows.hint("rebalance")
             self.snapshots.write(rows, recent[-1].number)
+
+    def expire(self) -> None:
+        """Remove the superseded folders that this run wrote."""
         needed = self._parts()
         for table in (self.recent, self.snapshots):
             table.expire(needed)
@@ -91,7 +101,9 @@ class GrowingTable:
     def _merged_and_recent(self, before: int | None) -> tuple[list[Batch], list[Batch]]:
         """The months that count of the finished snapshots, and those of the batches since."""
         spark = self.snapshots.spark
-        snapshots = [one for one in self.snapshots.batches(before) if files.is_complete(spark, one.folder)]
+        snapshots = [
+            one for one in self.snapshots.batches(before) if files.is_complete(spark, one.folder)
+        ]
         covered = snapshots[-1].number if snapshots else -1
         batches = [batch for batch in self.recent.batches(before) if batch.number > covered]
         return self.snapshots.months_of(snapshots), self.recent.months_of(batches)
@@ -105,7 +117,11 @@ class KeyedTable(GrowingTable):
     """
 
     def __init__(
-        self, spark: SparkSession, parent: str, spec: TableSpec, snapshot_every: int = SNAPSHOT_EVERY
+        self,
+        spark: SparkSession,
+        parent: str,
+        spec: TableSpec,
+        snapshot_every: int = SNAPSHOT_EVERY,
     ):
         columns = {**spec.columns, "batch_number": "bigint", "is_withdrawn": "boolean"}
         super().__init__(spark, parent, replace(spec, columns=columns), snapshot_every)
@@ -144,12 +160,14 @@ class KeyedTable(GrowingTable):
     def _merged_and_recent(self, before: int | None) -> tuple[list[Batch], list[Batch]]:
         """Only a month's newest snapshot counts. The first batch is as good as a snapshot."""
         merged, recent = super()._merged_and_recent(before)
-        first = self.recent.months_of([one for one in self.recent.batches(before) if one.number == 0])
+        first = self.recent.months_of(
+            [one for one in self.recent.batches(before) if one.number == 0]
+        )
         newest = {part.month: part for part in first + merged}
         return list(newest.values()), [part for part in recent if part.number > 0]
 
     def _current(self, merged: list[Batch], recent: list[Batch]) -> DataFrame:
-        """The bulk is only filtered by the recent keys, which takes no shuffle while those are few."""
+        """The bulk is only filtered by the recent keys, so it is not shuffled if those are few."""
         bulk = self.recent.scan(merged).where("NOT is_withdrawn")
         if not recent:
             return bulk

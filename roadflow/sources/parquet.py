@@ -38,7 +38,9 @@ def write_parquet(
 
 def replace_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Write ``rows`` in place of the folder's earlier output, finished or not."""
-    files.require_replaceable(rows, folder, f"{partition_by}=*" if partition_by else "part-*.parquet")
+    files.require_replaceable(
+        rows, folder, f"{partition_by}=*" if partition_by else "part-*.parquet"
+    )
     write_parquet(rows, folder, "overwrite", partition_by)
 
 

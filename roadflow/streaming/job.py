@@ -61,7 +61,7 @@ class StreamJob(ABC):
         self.run(stream)
 
     def superseded(self) -> list[str]:
-        """The folders that earlier runs left in the job's tables and that nothing reads any more."""
+        """The folders of earlier runs in the job's tables that nothing reads any more."""
         tables = (table for table in vars(self).values() if isinstance(table, GrowingTable))
         return [folder for table in tables for folder in table.superseded()]
 

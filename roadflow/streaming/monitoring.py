@@ -101,7 +101,8 @@ class OutageSessions(StreamJob):
             .agg(*span)
             .select(*OUTAGE_SESSIONS.columns, F.lit(True).alias("is_new"))
         )
-        stored = self._within_reach(self.sessions.lookup(arrived.select("sensor_id"), number), arrived)
+        of_sensors = self.sessions.lookup(arrived.select("sensor_id"), before=number)
+        stored = self._within_reach(of_sensors, arrived)
         changes = self._merged(arrived.union(stored.withColumn("is_new", F.lit(False))))
         self.sessions.upsert(changes, number, withdraw=F.expr("first_at != session_start"))
 
@@ -117,7 +118,8 @@ class OutageSessions(StreamJob):
             return sessions.selectExpr("*", f"explode({days}) AS day")
 
         near = on_days(arrived, self.gap_seconds)
-        return on_days(stored, 0).join(near, ["sensor_id", "day"], "left_semi").drop("day").distinct()
+        touched = on_days(stored, 0).join(near, ["sensor_id", "day"], "left_semi")
+        return touched.drop("day").distinct()
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
         """Sessions that gained readings, under their start and each stored start they absorb."""

@@ -109,16 +109,30 @@ def test_a_file_gives_the_same_rows_whether_read_whole_or_in_splits(spark, inbox
     assert_rows(ChunkBatch(spark, uris, max_whole_bytes=0).parse(), whole)
 
 
-def test_validation_loading_and_watching_agree_on_empty_and_compressed_files(spark, inbox, tmp_path):
-    contents = {"empty": "", "sound": f"{HEADER}\n1,{TIME},5\n1,2\n", "headless": f"1,{TIME},5\n" * 2}
+def test_validation_loading_and_watching_agree_on_empty_and_compressed_files(
+    spark, inbox, tmp_path
+):
+    contents = {
+        "empty": "",
+        "sound": f"{HEADER}\n1,{TIME},5\n1,2\n",
+        "headless": f"1,{TIME},5\n" * 2,
+    }
     for name, content in contents.items():
         (inbox / f"{name}.csv").write_text(content)
         (inbox / f"{name}.csv.gz").write_bytes(gzip.compress(content.encode()))
     (inbox / "twin.csv.gz").write_bytes(gzip.compress(contents["sound"].encode()))
-    verdicts = {"empty": ("empty", 0, 0), "sound": ("ok", 2, 1), "headless": ("missing_columns", 1, 0)}
+    verdicts = {
+        "empty": ("empty", 0, 0),
+        "sound": ("ok", 2, 1),
+        "headless": ("missing_columns", 1, 0),
+    }
     assert_rows(
         validate_chunk_folder(spark, str(inbox), files_per_batch=4).drop("missing_columns"),
-        [(name + ending, *verdicts[name], None) for name in contents for ending in (".csv", ".csv.gz")]
+        [
+            (name + ending, *verdicts[name], None)
+            for name in contents
+            for ending in (".csv", ".csv.gz")
+        ]
         + [("twin.csv.gz", *verdicts["sound"], "sound.csv.gz")],
     )
 

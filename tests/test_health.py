@@ -24,7 +24,11 @@ def test_a_wholly_silent_month_has_a_row_and_a_reset_clock_has_none(spark):
     rows = [(1, 0, 9.0), (1, 60, 0.0), (1, 70 * DAY, 9.0), (1, RESET, 9.0), (2, RESET + 60, 9.0)]
     assert_rows(
         health.monthly_availability(readings_of(spark, rows)),
-        [(1, JANUARY, 1, 0, 743, 1 / 744), (1, FEBRUARY, 0, 0, 696, 0.0), (1, MARCH, 1, 0, 240, 1 / 241)],
+        [
+            (1, JANUARY, 1, 0, 743, 1 / 744),
+            (1, FEBRUARY, 0, 0, 696, 0.0),
+            (1, MARCH, 1, 0, 240, 1 / 241),
+        ],
     )
 
 
@@ -72,8 +76,16 @@ def test_a_gap_is_a_silence_of_over_half_an_hour(spark):
 
 
 def test_lateness_counts_delays_and_overtaken_rows(spark):
-    arrivals = [(1, 10, 1.0, 5), (1, 20, None, 80), (1, 15, 1.0, 80), (1, 0, 1.0, 3601), (1, None, 1.0, 9)]
-    assert_rows(health.lateness_profile(feed_of(spark, arrivals)), [(1, 4, 1, 2, 1, 1, 60.0, 3601.0)])
+    arrivals = [
+        (1, 10, 1.0, 5),
+        (1, 20, None, 80),
+        (1, 15, 1.0, 80),
+        (1, 0, 1.0, 3601),
+        (1, None, 1.0, 9),
+    ]
+    assert_rows(
+        health.lateness_profile(feed_of(spark, arrivals)), [(1, 4, 1, 2, 1, 1, 60.0, 3601.0)]
+    )
 
 
 def test_the_audit_reports_count_repeats_once_and_hide_no_failure(spark):
@@ -85,7 +97,9 @@ def test_the_audit_reports_count_repeats_once_and_hide_no_failure(spark):
         ("success", "total_rows=8, negative_values=0", DAY),
         ("failed", "the table is empty", DAY + 1),
     ]
-    log = literal_rows(spark, [("c", status, text, at(t)) for status, text, t in entries], AUDIT_LOG.ddl)
+    log = literal_rows(
+        spark, [("c", status, text, at(t)) for status, text, t in entries], AUDIT_LOG.ddl
+    )
     assert_rows(
         audit.daily_summary(log),
         [(JANUARY, "c", 3, 2, "failed", 7), (date(2024, 1, 2), "c", 2, 1, "failed", None)],

@@ -149,7 +149,9 @@ def test_later_reviews_never_influence_a_verdict(spark, data_root, tmp_path):
     reviews = dataset.window_reviews(spark, data_dir)
     misleading = reviews.where(is_later).withColumn("verdict", F.explode(F.lit(["stuck"] * 200)))
     assert not misleading.isEmpty()
-    reviews.where(~is_later).union(misleading).write.parquet(str(tmp_path / "window_reviews.parquet"))
+    reviews.where(~is_later).union(misleading).write.parquet(
+        str(tmp_path / "window_reviews.parquet")
+    )
     dataset.history(spark, data_dir).write.parquet(str(tmp_path / "measurements_history.parquet"))
     verdicts = models.window_fault_classifier(spark, data_dir)
     assert_rows(models.window_fault_classifier(spark, str(tmp_path)), verdicts)
@@ -284,23 +286,26 @@ def test_an_incident_is_measured_alike_wherever_it_falls_on_the_clock(spark, arc
 
 
 def minute_by_minute(spark, sensors: int, first_minute: int, share: str):
-    """Three weeks of slightly uneven flow, times the SQL ``share`` of ``sensor_id`` and ``minute``."""
+    """Three weeks of uneven flow, times ``share``, a formula of ``sensor_id`` and ``minute``."""
     minutes = 21 * 1440
     grid = spark.range(sensors * minutes).selectExpr(
         f"id div {minutes} AS sensor_id", f"id % {minutes} + {first_minute} AS minute"
     )
     flow = f"(500 + pmod(hash(sensor_id, minute), 100000) / 1e4) * ({share})"
-    return grid.selectExpr("sensor_id", "timestamp_seconds(minute * 60) AS measured_at", f"{flow} AS value")
+    return grid.selectExpr(
+        "sensor_id", "timestamp_seconds(minute * 60) AS measured_at", f"{flow} AS value"
+    )
 
 
 @pytest.mark.parametrize(
-    ("length", "share", "severity"), [(24, "0.3", "severe"), (20, "if(minute = edge, 1, 0.6)", "minor")]
+    ("length", "share", "severity"),
+    [(24, "0.3", "severe"), (20, "if(minute = edge, 1, 0.6)", "minor")],
 )
 def test_a_short_jam_is_found_exactly_once_at_every_offset(spark, length, share, severity):
     """Each sensor's jam starts a minute later, across a midnight at which a block also ends."""
     edge = 158 * math.lcm(incidents._BLOCK_MINUTES, 1440)
-    start = f"{edge - 30} + sensor_id"
-    jam = f"if(minute - ({start}) BETWEEN 0 AND {length - 1}, {share.replace('edge', str(edge))}, 1)"
+    is_jammed = f"minute - ({edge - 30} + sensor_id) BETWEEN 0 AND {length - 1}"
+    jam = f"if({is_jammed}, {share.replace('edge', str(edge))}, 1)"
     found = incidents.traffic_incidents(minute_by_minute(spark, 36, edge - 10 * 1440, jam))
     expected = []
     for sensor in range(36):
@@ -315,7 +320,9 @@ def test_gradual_drops_and_stretches_without_history_are_reported(spark):
     since_jam = f"(minute - {first + 9 * 1440 + 600})"
     clearing = f"if(sensor_id = 0 AND {since_jam} >= 0, least(0.3 + {since_jam} / 100, 1), 1)"
     readings = minute_by_minute(spark, 2, first, clearing)
-    drops = incidents.flow_drops(readings.where((readings.sensor_id == 0) | (readings.measured_at < hour(48))))
+    drops = incidents.flow_drops(
+        readings.where((readings.sensor_id == 0) | (readings.measured_at < hour(48)))
+    )
     assert_rows(
         drops.selectExpr("sensor_id", "started_at", "hours_count", "cause", "flow_ratio IS NULL"),
         [(0, hour(9 * 24 + 10), 1, "gradual", False), (1, T0, 48, "unjudged", True)],
@@ -328,7 +335,9 @@ def test_the_incidents_of_the_sample_agree_with_the_control_rooms_log(spark, dat
     found = materialize(models.traffic_incident_detection(spark, data_dir))
     logged = dataset.confirmed_incidents(spark, data_dir).where("started_at < ended_at").dropna()
     same_sensor = found.sensor_id == logged.sensor_id
-    overlap = same_sensor & (found.started_at < logged.ended_at) & (logged.started_at <= found.ended_at)
+    overlap = same_sensor & (found.started_at < logged.ended_at) & (
+        logged.started_at <= found.ended_at
+    )
     assert logged.join(found, overlap, "semi").count() > 0.88 * logged.count()
     assert found.join(logged, overlap, "semi").count() > 0.7 * found.count()
 

@@ -47,11 +47,19 @@ def test_a_design_hour_from_a_thinly_covered_year_is_not_reliable(spark):
 def test_the_peak_hour_is_the_busiest_four_consecutive_quarters(spark):
     quarters = [100, 100, 200, 400, 200, 200, 0, 900, 900, 900]
     rows = [(1, quarter * 900, float(flow)) for quarter, flow in enumerate(quarters)]
-    assert_rows(planning.peak_hour_factors(readings_of(spark, rows)), [(1, JANUARY, at(1800), 250.0, 0.625)])
+    assert_rows(
+        planning.peak_hour_factors(readings_of(spark, rows)), [(1, JANUARY, at(1800), 250.0, 0.625)]
+    )
 
 
 def test_a_rate_holds_until_the_next_reading_even_across_midnight(spark):
-    points = [(DAY - 600, 30), (DAY - 600, 90), (DAY + 1200, 0), (DAY + 1300, 7200), (DAY + 3101, 3600)]
+    points = [
+        (DAY - 600, 30),
+        (DAY - 600, 90),
+        (DAY + 1200, 0),
+        (DAY + 1300, 7200),
+        (DAY + 3101, 3600),
+    ]
     rows = [(1, second, float(value)) for second, value in points]
     assert_rows(
         daily_volume(readings_of(spark, rows + INVALID_ROWS)),
@@ -60,17 +68,23 @@ def test_a_rate_holds_until_the_next_reading_even_across_midnight(spark):
 
 
 def test_an_incident_is_measured_piece_by_piece_against_undisturbed_hours(spark):
-    usual = [(1, day * DAY + h * 3600, flow) for day, flow in [(1, 100.0), (2, 140.0)] for h in (8, 9)]
-    weekend, jammed = [(1, 5 * DAY + 8 * 3600, 9.0)], [(8, 500), (8.5, 20), (8.75, 40), (9, 60), (9.25, 500)]
+    usual = [
+        (1, day * DAY + h * 3600, flow) for day, flow in [(1, 100.0), (2, 140.0)] for h in (8, 9)
+    ]
+    weekend = [(1, 5 * DAY + 8 * 3600, 9.0)]
+    jammed = [(8, 500), (8.5, 20), (8.75, 40), (9, 60), (9.25, 500)]
     readings = readings_of(spark, usual + weekend + [(1, h * 3600, float(v)) for h, v in jammed])
     logged = [
         (1, 1, hour(8.5), hour(9.25), "major"),
         (2, 1, hour(8.75), hour(32), None),
         (3, 1, hour(5 * 24), hour(5 * 24 + 9), "minor"),
         (4, 7, hour(8), hour(9), "minor"),
-        *[(5, None, hour(8), hour(9), None), (6, 1, hour(32), hour(32), None), (7, 1, hour(32), None, None)],
+        (5, None, hour(8), hour(9), None),
+        (6, 1, hour(32), hour(32), None),
+        (7, 1, hour(32), None, None),
     ]
-    columns = "incident_id long, sensor_id long, started_at timestamp, ended_at timestamp, severity string"
+    columns = """incident_id bigint, sensor_id bigint, started_at timestamp, ended_at timestamp,
+                 severity string"""
     assert_rows(
         incident_impact(literal_rows(spark, logged, columns), readings),
         [

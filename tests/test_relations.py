@@ -88,7 +88,9 @@ def test_sensors_that_each_hold_a_third_of_the_same_readings_are_counted_exactly
     readings = readings_of(spark, [(*held, 5.0) for held in np.argwhere(holds).tolist()])
     found = np.array(sorted(rows_of(alias_groups(readings))))
     assert found[:, 3].tolist() == linked.sum(axis=1).tolist()
-    assert all(len(set(found[[sensor, *np.flatnonzero(linked[sensor])], 1])) == 1 for sensor in range(5000))
+    assert all(
+        len(set(found[[sensor, *np.flatnonzero(linked[sensor])], 1])) == 1 for sensor in range(5000)
+    )
     assert ((found[:, 2] > 1) == linked.any(axis=1)).all()
 
 
@@ -110,7 +112,9 @@ def test_nearest_sensors_are_the_true_ones(spark, sensors, cell_size):
 
 def share_of_true_neighbours(spark, points: np.ndarray, **settings) -> float:
     """Of 1,000 sensors' neighbours, the share no farther than their true fifth nearest."""
-    shapes = literal_rows(spark, enumerate(points.tolist()), "sensor_id bigint, shape array<double>")
+    shapes = literal_rows(
+        spark, enumerate(points.tolist()), "sensor_id bigint, shape array<double>"
+    )
     found = np.array(sorted(rows_of(nearest_sensors(shapes, **settings))))[:, 3].reshape(-1, 5)
     assert len(found) == len(points)
     fifth = [np.partition(np.linalg.norm(points - own, axis=1), 5)[5] for own in points[:1000]]

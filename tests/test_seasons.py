@@ -20,7 +20,8 @@ def test_the_decomposition_of_a_series_that_spans_several_blocks(spark):
     draw = np.random.default_rng(1)
     numbers = np.sort(draw.choice(6000, 2500, replace=False))
     level = draw.normal(5, 0.3, len(numbers)) + np.sin(numbers * np.pi / 12) + numbers / 6000
-    is_near, is_peer = np.abs(numbers[:, None] - numbers) <= 84, (numbers[:, None] - numbers) % 168 == 0
+    is_near = np.abs(numbers[:, None] - numbers) <= 84
+    is_peer = (numbers[:, None] - numbers) % 168 == 0
     season = np.zeros(len(numbers))
     for _ in range(5):
         trend = is_near @ (level - season) / is_near.sum(axis=1)
@@ -42,7 +43,10 @@ def test_a_profile_weighs_every_week_alike_and_leaves_outages_out(spark):
 
 def test_an_anomaly_lies_over_five_deviations_from_five_peers(spark):
     flows = {24 * day: flow for day, flow in enumerate([100, 102, 98, 111, 90, 500])}
-    assert_rows(seasonality.anomalous_hours(hours_of(spark, flows)), [(1, hour(72), 111.0, 100.0, 2.0, "high")])
+    assert_rows(
+        seasonality.anomalous_hours(hours_of(spark, flows)),
+        [(1, hour(72), 111.0, 100.0, 2.0, "high")],
+    )
 
 
 def test_lags_follow_the_clock_and_not_the_rows(spark):
@@ -52,7 +56,9 @@ def test_lags_follow_the_clock_and_not_the_rows(spark):
 
 
 def test_weeks_are_compared_over_the_hours_that_both_have(spark):
-    changes = seasonality.week_over_week(hours_of(spark, {0: 10, 1: 30, 2: 900, 168: 20, 169: 40, 171: 5}))
+    changes = seasonality.week_over_week(
+        hours_of(spark, {0: 10, 1: 30, 2: 900, 168: 20, 169: 40, 171: 5})
+    )
     assert_rows(changes, [(1, date(2024, 1, 8), 2, 30.0, 20.0, 1.5)])
 
 
@@ -66,8 +72,12 @@ def test_each_half_of_a_day_has_its_earliest_peak(spark):
 def test_a_busy_sensor_that_joins_does_not_move_the_index(spark):
     steady = hours_of(spark, {number: 100 * 4 ** (number // 24) for number in range(48)})
     joining = hours_of(spark, dict.fromkeys(range(24, 48), 9000), sensor=2)
-    first, second = sorted(seasonality.network_index(steady.union(joining), iterations=14).collect())
-    assert_rows([(first.sensors, second.sensors, second.traffic_index / first.traffic_index)], [(1, 2, 4.0)])
+    first, second = sorted(
+        seasonality.network_index(steady.union(joining), iterations=14).collect()
+    )
+    assert_rows(
+        [(first.sensors, second.sensors, second.traffic_index / first.traffic_index)], [(1, 2, 4.0)]
+    )
 
 
 def test_six_missing_hours_are_bridged_but_not_seven(spark):

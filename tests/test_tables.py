@@ -78,13 +78,14 @@ def test_a_batch_opens_and_rewrites_only_its_months_and_storage_stays_bounded(sp
     table.upsert(in_months(spark, range(4), 0.0), 0, "history")
     untouched = set(tmp_path.rglob("utc_month=2024-0[124]/*.parquet"))
     sizes = []
-    for number in range(1, 13):
+    for number in range(1, 16):
         changes = in_months(spark, [2], float(number))
         assert months_opened(table.lookup(changes.drop("value"))) == {"2024-03"}
         table.upsert(changes, number)
         sizes.append(sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")))
     assert set(tmp_path.rglob("utc_month=2024-0[124]/*.parquet")) == untouched
-    assert max(sizes[6:]) <= 1.01 * max(sizes[:6])
+    assert max(sizes[9:]) <= 1.01 * max(sizes[:9])
+    table.expire()
     assert (table.labels(), table.superseded()) == (["history"], [])
     assert len(table.recent.batches()) == 2
     assert_rows(table.read(), in_months(spark, [0, 1, 3], 0.0).union(in_months(spark, [2], 12.0)))
@@ -96,6 +97,7 @@ def test_what_an_earlier_run_wrote_is_listed_but_never_removed(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), READINGS)
     table.upsert(in_months(spark, [1], 2.0), 1, withdraw=F.lit(True))
     table.snapshot()
+    table.expire()
     assert earlier < set(tmp_path.rglob("*.parquet"))
     assert table.superseded() == [f"{table.recent.folder}/batch-0000000000/utc_month=2024-02"]
     assert_rows(table.read(), in_months(spark, [0], 1.0))
@@ -112,6 +114,7 @@ def test_appended_batches_are_packed_once_wherever_a_snapshot_stops(spark, tmp_p
                 table.write(rows, number)
         table.write(rows, number)
     assert_rows(table.read().groupBy("value").count(), [(float(n), 20) for n in range(7)])
+    table.expire()
     assert len(table.read().inputFiles()) == len(list(tmp_path.rglob("*.parquet"))) == 3
 
 

@@ -18,13 +18,18 @@ def series(spark, points, sensor: int = 1):
 
 def hours_with_slopes(spark, slopes: dict[int, float]):
     """Each hour starts at 1,000 and has a second reading half an hour later."""
-    return series(spark, [(h * 3600 + x, 1000 + s * x) for h, s in slopes.items() for x in (0, 1800)])
+    return series(
+        spark, [(h * 3600 + x, 1000 + s * x) for h, s in slopes.items() for x in (0, 1800)]
+    )
 
 
 def test_the_sums_count_whole_seconds_from_the_windows_start(spark):
     assert_rows(
         additive_sums(series(spark, [(2.9, 3), (10, 0), (10, 5), (3600, 4)])),
-        [(1, T0, hour(1), 3, 22.0, 8.0, 56.0, 204.0, 34.0), (1, hour(1), hour(2), 1, 0.0, 4.0, 0.0, 0.0, 16.0)],
+        [
+            (1, T0, hour(1), 3, 22.0, 8.0, 56.0, 204.0, 34.0),
+            (1, hour(1), hour(2), 1, 0.0, 4.0, 0.0, 0.0, 16.0),
+        ],
     )
 
 
@@ -71,7 +76,9 @@ def test_the_steepest_hours_need_half_an_hour_of_readings(spark):
     readings = hours_with_slopes(spark, {0: 0.2, 1: 0.3, 2: 0.2, 3: -0.1, 4: 0.01})
     steepest = trends.steepest_windows(readings.union(series(spark, [(0, 0), (1799, 9000)], 2)), 2)
     ranked = [("growing", 1, 1, 0.3), ("growing", 2, 0, 0.2), ("falling", 1, 3, -0.1)]
-    assert_rows(steepest, [(date(2024, 1, 1), label, n, 1, hour(h), 2, s) for label, n, h, s in ranked])
+    assert_rows(
+        steepest, [(date(2024, 1, 1), label, n, 1, hour(h), 2, s) for label, n, h, s in ranked]
+    )
 
 
 def test_hourly_lines_explain_what_one_line_cannot(spark):
@@ -96,7 +103,9 @@ def test_an_outage_makes_a_steady_hour_look_falling(spark):
 
 
 def test_a_spike_in_the_middle_of_an_hour_is_its_only_outlier(spark):
-    outliers = regression.residual_outliers(series(spark, [(x, 10 + 110 * (x == 5)) for x in range(11)]))
+    outliers = regression.residual_outliers(
+        series(spark, [(x, 10 + 110 * (x == 5)) for x in range(11)])
+    )
     assert_rows(outliers, [(1, at(5), 120.0, 20.0, 100.0, math.sqrt(1000))])
 
 
