@@ -6,7 +6,8 @@ of the queries finds enough of its true neighbours, as a scan of all vectors giv
 
 The search runs in *cells* of bounded size, each with a bounded block of the queries that visit it.
 Neighbouring leaves share a cell and a large leaf is spread over several, so neither many equal
-vectors nor many equal queries overload a task.
+vectors nor many equal queries overload a task. Cells and blocks are as large as memory allows and
+all cores can be kept busy, since each is sent to every task that needs it.
 """
 
 import math
@@ -17,20 +18,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadflow.functions.segments import offsets_of, owners
 from roadflow.llm.kmeans_tree import KMeansTree, squared_distances
 from roadflow.llm.sampling import bounded_sample
 from roadflow.llm.shared import Shared
 from roadflow.llm.text import bounded_slices
+from roadflow.sources.table import literal_rows
 from roadflow.sources.workspace import materialize
 
-CELL_ROWS = 2048
-BLOCK_QUERIES = 1024
+MAX_CELL_COMPONENTS = 1 << 22
 
 _WIDENING = 1.1
+_ROWS_AT_ONCE = 2048
+_QUERIES_AT_ONCE = 1024
 _PAIRS_AT_ONCE = 8192
-_CANDIDATES = "key bigint, query_id bigint, vec_id bigint, leaf int, distance double"
+_REGIONS = "region int, leaves array<int>, cells bigint, blocks bigint"
+_CANDIDATES = pa.schema(
+    {"key": "int64", "query_id": "int64", "vec_id": "int64", "leaf": "int32", "distance": "double"}
+)
 
 
 @dataclass(frozen=True)
@@ -67,32 +74,30 @@ class VectorIndex:
         return Calibration(min(visits, self.tree.leaf_count), float(recall))
 
     def search(
-        self,
-        queries: DataFrame,
-        k: int,
-        visits: int,
-        cell_rows: int = CELL_ROWS,
-        block_queries: int = BLOCK_QUERIES,
+        self, queries: DataFrame, k: int, visits: int, cell_rows: int | None = None
     ) -> DataFrame:
-        """Each query's ``k`` nearest in its ``visits`` best leaves, or in more if it needs them."""
+        """Each query's ``k`` nearest in its ``visits`` best leaves, or in more if it needs them.
+
+        A task gets about ``cell_rows`` vectors, and at most about as many queries.
+        """
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        even_share = max(int(self.leaf_sizes.sum()) // (2 * cores), _ROWS_AT_ONCE)
+        cell_rows = cell_rows or min(even_share, math.ceil(MAX_CELL_COMPONENTS / self.dimension))
         runs = list(bounded_slices(self.leaf_sizes, cell_rows))
         region_of = owners(offsets_of([run.stop - run.start for run in runs]))
         probes = materialize(self._probes(_usable(queries, self.dimension), k, visits, region_of))
         visitors = dict(probes.groupBy("region").count().collect())
-        layout = pa.table(
-            {
-                "region": pa.array(range(len(runs)), pa.int32()),
-                "leaves": pa.array(
-                    [range(run.start, run.stop) for run in runs], pa.list_(pa.int32())
-                ),
-                "cells": [-(-int(self.leaf_sizes[run].sum()) // cell_rows) for run in runs],
-                "blocks": [
-                    -(-visitors.get(place, 0) // block_queries) for place in range(len(runs))
-                ],
-            }
-        )
+        layout = [
+            (
+                region,
+                range(run.start, run.stop),
+                math.ceil(self.leaf_sizes[run].sum() / cell_rows),
+                math.ceil(visitors.get(region, 0) / cell_rows),
+            )
+            for region, run in enumerate(runs)
+        ]
         # One row per region or leaf: the tree's sample bounds these, not the data.
-        regions = queries.sparkSession.createDataFrame(layout).where("cells > 0 AND blocks > 0")
+        regions = literal_rows(queries.sparkSession, layout, _REGIONS).where("cells * blocks > 0")
         leaves = regions.selectExpr("explode(leaves) AS leaf", "region", "cells", "blocks")
         asking = probes.join(F.broadcast(regions.drop("leaves")), "region").selectExpr(
             *probes.columns,
@@ -114,7 +119,7 @@ class VectorIndex:
 
         task = ("region", "cell", "block")
         meetings = asking.groupBy(*task).cogroup(filed.groupBy(*task))
-        nearest = _ranked(meetings.applyInArrow(search_cell, _CANDIDATES), k)
+        nearest = _ranked(meetings.applyInArrow(search_cell, from_arrow_schema(_CANDIDATES)), k)
         return nearest.select("query_id", "rank", "vec_id", "distance")
 
     def _probes(self, queries: DataFrame, k: int, visits: int, region_of: np.ndarray) -> DataFrame:
@@ -124,13 +129,9 @@ class VectorIndex:
 
         def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tree, sizes, regions = shared.value
-            for batch in batches:
-                for first in range(0, len(batch), BLOCK_QUERIES):
-                    block = batch.slice(first, BLOCK_QUERIES)
-                    routes = [
-                        _route(tree, sizes, one, k, visits) for one in _matrix(block, dimension)
-                    ]
-                    yield _by_region(block, routes, regions)
+            for block in (part for batch in batches for part in _parts(batch, _QUERIES_AT_ONCE)):
+                routes = [_route(tree, sizes, one, k, visits) for one in _matrix(block, dimension)]
+                yield _by_region(block, routes, regions)
 
         keyed = queries.withColumn("key", F.monotonically_increasing_id())
         return keyed.mapInArrow(traverse, f"{keyed.schema.toDDL()}, region int, leaves array<int>")
@@ -141,13 +142,11 @@ class VectorIndex:
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             asking = _matrix(shared.value, dimension)
-            for batch in batches:
-                for first in range(0, len(batch), CELL_ROWS):
-                    cell = pa.table(batch.slice(first, CELL_ROWS))
-                    squares = squared_distances(asking, _matrix(cell, dimension))
-                    yield from _closest(shared.value, cell, squares, dimension, k).to_batches()
+            for rows in (part for batch in batches for part in _parts(batch, _ROWS_AT_ONCE)):
+                squares = squared_distances(asking, _matrix(rows, dimension))
+                yield from _closest(shared.value, rows, squares, dimension, k).to_batches()
 
-        return _ranked(self.rows.mapInArrow(scan, _CANDIDATES), k)
+        return _ranked(self.rows.mapInArrow(scan, from_arrow_schema(_CANDIDATES)), k)
 
 
 def nearest_neighbours(
@@ -204,6 +203,10 @@ def _matrix(rows: pa.Table | pa.RecordBatch, dimension: int) -> np.ndarray:
     return components.cast(pa.float64()).to_numpy().reshape(-1, dimension)
 
 
+def _parts(rows: pa.Table | pa.RecordBatch, size: int) -> Iterator[pa.Table | pa.RecordBatch]:
+    return (rows.slice(first, size) for first in range(0, len(rows), size))
+
+
 def _route(tree: KMeansTree, sizes: list[int], query: np.ndarray, k: int, visits: int) -> list[int]:
     """The leaves that a query visits, sorted. They hold ``k`` rows besides its own, if any do."""
     leaves, rows = [], 0
@@ -227,10 +230,26 @@ def _by_region(
 
 
 def _search_cell(block: pa.Table, cell: pa.Table, dimension: int, k: int) -> pa.Table:
-    """Compare each leaf of a cell, which is sorted by leaf, with the queries that visit it."""
-    asking, filed = _matrix(block, dimension), _matrix(cell, dimension)
+    """Go through a cell, which is sorted by leaf, in parts, keeping each query's best so far."""
+    visitor, visited = _visits(block)
+    best = _CANDIDATES.empty_table()
+    for rows in _parts(cell, _ROWS_AT_ONCE):
+        concerned = block.take(np.unique(visitor[np.isin(visited, rows["leaf"].to_numpy())]))
+        found = [_compare(part, rows, dimension, k) for part in _parts(concerned, _QUERIES_AT_ONCE)]
+        best = _best(pa.concat_tables([best, *found]), k)
+    return best
+
+
+def _visits(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query's place in the block and a leaf that it visits."""
     routes = block["leaves"].combine_chunks()
-    visited, visitor = routes.flatten().to_numpy(), owners(offsets_of(routes.value_lengths()))
+    return owners(offsets_of(routes.value_lengths())), routes.flatten().to_numpy()
+
+
+def _compare(block: pa.Table, cell: pa.Table, dimension: int, k: int) -> pa.Table:
+    """Compare each leaf's rows with just the queries that visit it."""
+    asking, filed = _matrix(block, dimension), _matrix(cell, dimension)
+    visitor, visited = _visits(block)
     squares = np.full((len(block), len(cell)), np.inf)
     leaves = np.unique(cell["leaf"].to_numpy(), return_index=True, return_counts=True)
     for leaf, first, size in zip(*leaves):
@@ -256,21 +275,17 @@ def _closest(
     for first in range(0, len(query), _PAIRS_AT_ONCE):
         part = slice(first, first + _PAIRS_AT_ONCE)
         distances[part] = np.sqrt(np.square(asking[query[part]] - filed[row[part]]).sum(axis=1))
-    order = np.lexsort((ids[row], distances, query))
-    best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
-    return pa.table(
-        {
-            "key": block["key"].to_numpy()[query[best]],
-            "query_id": query_ids[query[best]],
-            "vec_id": ids[row[best]],
-            "leaf": cell["leaf"].to_numpy()[row[best]],
-            "distance": distances[best],
-        }
-    )
+    keys, leaves = block["key"].to_numpy(), cell["leaf"].to_numpy()
+    columns = [keys[query], query_ids[query], ids[row], leaves[row], distances]
+    return _best(pa.table(columns, schema=_CANDIDATES), k)
+
+
+def _best(candidates: pa.Table, k: int) -> pa.Table:
+    ordered = candidates.sort_by([(name, "ascending") for name in ("key", "distance", "vec_id")])
+    keys = ordered["key"].to_numpy()
+    return ordered.filter(np.arange(len(keys)) - np.searchsorted(keys, keys) < k)
 
 
 def _ranked(candidates: DataFrame, k: int) -> DataFrame:
-    nearest_first = Window.partitionBy("key").orderBy("distance", "vec_id")
-    return candidates.withColumn("rank", F.row_number().over(nearest_first)).where(
-        F.col("rank") <= k
-    )
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("distance", "vec_id"))
+    return candidates.withColumn("rank", rank).where(F.col("rank") <= k)

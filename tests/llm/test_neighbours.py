@@ -63,13 +63,14 @@ def test_the_calibrated_recall_holds_beyond_the_sampled_queries(spark, points, v
     assert recall(found, true_neighbours(rows, 20)) >= 0.92
 
 
-def test_many_equal_vectors_are_split_over_cells_and_tie_by_id(spark):
-    points = clustered(1500) + 1e4
+@pytest.mark.parametrize(("count", "cell_rows"), [(1500, 40), (7000, 10_000)])
+def test_many_equal_vectors_tie_by_id_however_the_cells_are_cut(spark, count, cell_rows):
+    points = clustered(count) + 1e4
     points[::3] = points[0]
     rows = list(enumerate(points.tolist(), start=-300))
     vectors = vectors_of(spark, rows)
     index = build_index(vectors)
-    found = index.search(vectors.where("vec_id % 10 = 0"), 10, index.tree.leaf_count, 200, 40)
+    found = index.search(vectors.where("vec_id % 10 = 0"), 10, index.tree.leaf_count, cell_rows)
     assert_rows(found, true_neighbours(rows, 10))
 
 
