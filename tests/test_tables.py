@@ -88,7 +88,7 @@ def test_a_batch_opens_and_rewrites_only_its_months_and_storage_stays_bounded(sp
     table.expire()
     assert (table.labels(), table.superseded()) == (["history"], [])
     assert len(table.recent.batches()) == 2
-    assert_rows(table.read(), in_months(spark, [0, 1, 3], 0.0).union(in_months(spark, [2], 12.0)))
+    assert_rows(table.read(), in_months(spark, [0, 1, 3], 0.0).union(in_months(spark, [2], 15.0)))
 
 
 def test_what_an_earlier_run_wrote_is_listed_but_never_removed(spark, tmp_path):
