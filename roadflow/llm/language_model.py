@@ -41,7 +41,7 @@ SMOOTHING = 0.5
 
 _FIRST_BYTES = 256
 _MAX_BROADCAST_WORD_BYTES = 64
-_WARM_UP_DOCUMENTS, _WARM_UP_CHARS = 2000, 2048
+_WARM_UP_CHARS = 2048
 _WARM_UP_LANES, _WARM_UP_RATE = 64, 0.02
 _LANES, _RATE = 512, 0.005
 _SCORES = ("n_tokens", "n_known", "base_score", "score")
@@ -149,14 +149,16 @@ def fit_language_model(
     state_size: int = 16,
     classes: int = 32,
     broadcast_words: int = 1 << 18,
+    warm_up_documents: int = 2000,
     seed: int = 0,
 ) -> LanguageModel:
     """Count all tokens of ``documents`` and train the network on every one of them.
 
-    After a short warm-up on a sample, each task trains a copy of the network on its own documents,
-    and the copies are averaged by their numbers of tokens. Scores therefore vary slightly with the
-    partitioning; counts do not. Repeated rows all count. At most ``broadcast_words`` counts are
-    sent to the executors. From no documents at all comes a model to which every token is new.
+    After a warm-up on excerpts of at most ``warm_up_documents``, each task trains a copy of the
+    network on all its own documents, and the copies are averaged by their numbers of tokens. Scores
+    therefore vary slightly with the partitioning; counts do not. Repeated rows all count. At most
+    ``broadcast_words`` counts are sent to the executors. From no documents at all comes a model to
+    which every token is new.
     """
     prefer_small_batches(documents.sparkSession)
     texts = documents.select(text_bytes())
@@ -179,7 +181,8 @@ def fit_language_model(
     )
     network = WordNetwork(vocabulary.symbol_counts, vocabulary.end, state_size, classes, seed)
     if ends:
-        _warm_up(network, vocabulary, documents)
+        excerpts = documents.select(excerpt(_WARM_UP_CHARS))
+        _warm_up(network, vocabulary, bounded_sample(excerpts, warm_up_documents))
         _train_everywhere(network, vocabulary, texts)
     distinct_tokens = int(words.sum()) + (ends > 0)
     return LanguageModel(counts, int(tokens.sum()) + ends, distinct_tokens, vocabulary, network)
@@ -198,12 +201,10 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _warm_up(network: WordNetwork, vocabulary: _Vocabulary, documents: DataFrame) -> None:
+def _warm_up(network: WordNetwork, vocabulary: _Vocabulary, sample: DataFrame) -> None:
     """Give the units their roles, without which separately trained copies cannot be averaged."""
-    excerpts = documents.select(excerpt(_WARM_UP_CHARS))
-    sample = bounded_sample(excerpts, _WARM_UP_DOCUMENTS).toArrow()["text"].combine_chunks()
     optimiser = Adam(network.weights)
-    for _, texts in text_slices(sample):
+    for _, texts in text_slices(sample.toArrow()["text"].combine_chunks()):
         symbols, _ = vocabulary.tokens(texts, vocabulary.size).stream(network.end)
         network.learn(symbols, optimiser, _WARM_UP_LANES, _WARM_UP_RATE)
 

@@ -7,15 +7,12 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from roadflow.functions.segments import offsets_of
-from roadflow.llm.text import Texts
+from roadflow.llm.pretoken_keys import KEY_WORDS, as_keys, is_whole, slots_of
 
 ID_TYPE = np.dtype("<u4")
 
-# A slot takes 64 bytes: a pre-token and its length, then its ids and their number.
-_KEY_BYTES = 24
+# With this many ids and their number, a slot takes 64 bytes.
 _MAX_IDS = 9
-_KEY_MASKS = (255 * np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8)).view(np.uint64)
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ENCODED_AT_ONCE = 8192
 
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -27,59 +24,35 @@ class PretokenCache:
     Whole arrays are looked up at once. A pre-token that is too long for a slot is never kept.
     """
 
-    def __init__(self, slot_bits: int = 20):
-        self._slot_bits = slot_bits
-        self._keys = np.zeros((1 << slot_bits, _KEY_BYTES // 8), np.uint64)
-        self._entries = np.zeros((1 << slot_bits, 1 + _MAX_IDS), ID_TYPE)
+    def __init__(self, slots: int = 1 << 20):
+        self._keys = np.zeros((slots, KEY_WORDS), np.uint64)
+        self._entries = np.zeros((slots, 1 + _MAX_IDS), ID_TYPE)
 
     def ids(self, pretokens: pa.Array, encode: Encoder) -> pa.LargeListArray:
         """The ids of each pre-token. ``encode`` gives ids and offsets for the missed ones."""
-        texts = Texts.of(pretokens)
-        keys = _as_keys(texts)
-        slots = self._slots(keys)
+        keys = as_keys(pretokens)
+        slots = slots_of(keys, len(self._keys))
         is_hit = (self._keys.take(slots, axis=0) == keys).all(axis=1)
         hits, misses = np.flatnonzero(is_hit), np.flatnonzero(~is_hit)
         entries = self._entries.take(slots[hits], axis=0)
         counts = entries[:, 0]
         parts = [(entries[:, 1:][np.arange(_MAX_IDS) < counts[:, None]], offsets_of(counts))]
-        is_short = texts.lengths < _KEY_BYTES
         for first in range(0, len(misses), _ENCODED_AT_ONCE):
             missed = misses[first : first + _ENCODED_AT_ONCE]
             parts.append(encode(pretokens.take(missed)))
-            self._keep(keys[missed], slots[missed], is_short[missed], *parts[-1])
-        places = np.empty(len(texts), np.int64)
-        places[np.concatenate([hits, misses])] = np.arange(len(texts))
+            self._keep(keys[missed], slots[missed], *parts[-1])
+        places = np.empty(len(keys), np.int64)
+        places[np.concatenate([hits, misses])] = np.arange(len(keys))
         lists = [pa.LargeListArray.from_arrays(offsets, ids) for ids, offsets in parts]
         return pa.concat_arrays(lists).take(places)
 
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        mixed = np.zeros(len(keys), np.uint64)
-        for word in keys.T:
-            mixed = (mixed ^ (mixed >> 29) ^ word) * _ODD_MULTIPLIER
-        return (mixed >> (64 - self._slot_bits)).astype(np.intp)
-
     def _keep(
-        self,
-        keys: np.ndarray,
-        slots: np.ndarray,
-        is_short: np.ndarray,
-        ids: np.ndarray,
-        offsets: np.ndarray,
+        self, keys: np.ndarray, slots: np.ndarray, ids: np.ndarray, offsets: np.ndarray
     ) -> None:
         counts = np.diff(offsets)
-        fitting = np.flatnonzero(is_short & (counts <= _MAX_IDS))
+        fitting = np.flatnonzero(is_whole(keys) & (counts <= _MAX_IDS))
         taken, first_comers = np.unique(slots[fitting], return_index=True)
         kept = fitting[first_comers]
         following = sliding_window_view(np.pad(ids, (0, _MAX_IDS)), _MAX_IDS)
         self._keys[taken] = keys[kept]
         self._entries[taken] = np.column_stack([counts[kept], following[offsets[kept]]])
-
-
-def _as_keys(pretokens: Texts) -> np.ndarray:
-    """The first bytes of each, padded with zeros. The last byte holds the length, capped."""
-    data = np.frombuffer(pretokens.data + bytes(_KEY_BYTES), np.uint8)
-    lengths = np.minimum(pretokens.lengths, _KEY_BYTES)
-    starts = np.ascontiguousarray(sliding_window_view(data, _KEY_BYTES)[pretokens.offsets[:-1]])
-    keys = starts.view(np.uint64) & _KEY_MASKS.take(lengths, axis=0)
-    keys.view(np.uint8)[:, -1] = lengths
-    return keys

@@ -1,75 +1,61 @@
-"""Exact token counts without a shuffle.
+"""Exact token counts, without grouping or joining by pre-token.
 
 Each pre-token's length comes from one of two tiers, both inside the task that reads the document:
 a broadcast hash table of frequent pre-tokens, and for the rest the tokenizer behind its worker's
 cache.
 """
 
-import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from roadflow.functions.segments import per_segment
-from roadflow.llm.sampling import bounded_sample, excerpt
+from roadflow.llm.pretoken_keys import KEY_WORDS, as_keys, as_pretokens, is_whole, slots_of
 from roadflow.llm.shared import Shared
-from roadflow.llm.text import Texts, with_text_results
+from roadflow.llm.text import (
+    Texts,
+    prefer_small_batches,
+    text_bytes,
+    text_slices,
+    with_text_results,
+)
 from roadflow.llm.tokenizer import Tokenizer
 
 MISSING = -1
 
-_EXCERPT_CHARS = 2048
-_MAX_KEY_BYTES = 64
-
 
 class LengthTable:
-    """An open-addressing hash table from pre-tokens to their lengths, in a few flat arrays.
+    """A hash table from pre-tokens to their numbers of tokens, with one key in each slot.
 
-    Keys are compared in full, so two pre-tokens with one hash cost a miss and never a wrong count.
+    Keys are compared in full, so two pre-tokens with one slot cost a miss and never a wrong count.
     """
 
-    def __init__(self, pretokens: pa.Array, lengths: np.ndarray):
-        self._keys = pretokens
-        self._hashes = _hashes(pretokens)
-        self._lengths = lengths.astype(np.int16)
-        self._slots = np.full(2 << len(pretokens).bit_length(), MISSING, np.int32)
-        waiting, slot = np.arange(len(pretokens)), self._hashes % len(self._slots)
-        while len(waiting):
-            free = self._slots[slot] == MISSING
-            self._slots[slot[free]] = waiting[free]
-            displaced = self._slots[slot] != waiting
-            waiting, slot = waiting[displaced], (slot[displaced] + 1) % len(self._slots)
+    def __init__(self, keys: np.ndarray, tokenizer: Tokenizer):
+        self._keys = keys
+        self._lengths = np.zeros(len(keys), np.int16)
+        taken = is_whole(keys)
+        self._lengths[taken] = _encoded_lengths(tokenizer, as_pretokens(keys[taken]))
 
     def lookup(self, pretokens: pa.Array) -> np.ndarray:
         """The length of each pre-token, or ``MISSING``."""
-        hashes, lengths = _hashes(pretokens), np.full(len(pretokens), MISSING)
-        asking, slot = np.arange(len(pretokens)), hashes % len(self._slots)
-        while len(asking):
-            taken = self._slots[slot] != MISSING
-            asking, slot = asking[taken], slot[taken]
-            entry = self._slots[slot]
-            found = self._hashes[entry] == hashes[asking]
-            found[found] = pc.equal(self._keys.take(entry[found]), pretokens.take(asking[found]))
-            lengths[asking[found]] = self._lengths[entry[found]]
-            asking, slot = asking[~found], (slot[~found] + 1) % len(self._slots)
-        return lengths
+        keys = as_keys(pretokens)
+        slots = slots_of(keys, len(self._keys))
+        is_hit = (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        return np.where(is_hit, self._lengths[slots], np.int64(MISSING))
 
 
 def count_tokens(
-    documents: DataFrame,
-    tokenizer: Tokenizer,
-    table_entries: int = 1 << 17,
-    sample_documents: int = 5000,
+    documents: DataFrame, tokenizer: Tokenizer, table: LengthTable | None = None
 ) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens``: the size of each whole text in UTF-8 and in tokens.
 
-    The table holds the ``table_entries`` most frequent pre-tokens in excerpts of at most
-    ``sample_documents`` texts. Both settings affect speed alone; counts always equal the library's.
-    Null and empty texts count 0, repeated rows are each counted, and other columns are kept.
+    Passing the :func:`frequent_lengths` of any earlier corpus as ``table`` saves a pass. It affects
+    speed alone; counts always equal the library's. Null and empty texts count 0, repeated rows are
+    each counted, and other columns are kept.
     """
-    table = _frequent_lengths(documents, tokenizer, table_entries, sample_documents)
+    table = table or frequent_lengths(documents, tokenizer)
     tiers = Shared(documents.sparkSession, (table, tokenizer))
 
     def count(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -83,21 +69,53 @@ def count_tokens(
     return with_text_results(documents, count, "n_bytes bigint, n_tokens bigint")
 
 
-def _frequent_lengths(
-    documents: DataFrame, tokenizer: Tokenizer, entries: int, sample_documents: int
+def frequent_lengths(
+    documents: DataFrame, tokenizer: Tokenizer, slots: int = 1 << 16
 ) -> LengthTable:
-    excerpts = documents.select(excerpt(_EXCERPT_CHARS))
-    sample = bounded_sample(excerpts, sample_documents).toArrow()["text"].combine_chunks()
-    pretokens, _ = tokenizer.pretokens(Texts.of(sample))
-    by_frequency = np.argsort(-np.bincount(pretokens.indices.to_numpy()), kind="stable")
-    ranked = pretokens.dictionary.take(by_frequency[:entries])
-    frequent = ranked.filter(pc.less_equal(pc.binary_length(ranked), _MAX_KEY_BYTES))
-    return LengthTable(frequent, _encoded_lengths(tokenizer, frequent))
+    """Fill each slot with the pre-token that wins its majority vote over all documents.
+
+    Every task holds the vote for its own texts (Boyer and Moore, 1981). Only the outcomes, of a
+    fixed size, are merged. Without a majority the order of reading decides, which changes no count.
+    """
+    prefer_small_batches(documents.sparkSession)
+    shared = Shared(documents.sparkSession, tokenizer)
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = np.zeros((slots, KEY_WORDS + 1), np.uint64)
+        for batch in batches:
+            for _, texts in text_slices(batch["text"]):
+                pretokens, _ = shared.value.pretokens(texts)
+                tally = _merged(tally, _leaders(pretokens, slots))
+        yield pa.record_batch({"tally": [tally.tobytes()]})
+
+    tallies = documents.select(text_bytes()).mapInArrow(vote, "tally binary").rdd
+    arrays = tallies.map(lambda row: np.frombuffer(row.tally, np.uint64).reshape(slots, -1))
+    outcome = arrays.treeAggregate(np.zeros((1, KEY_WORDS + 1), np.uint64), _merged, _merged, 3)
+    return LengthTable(np.ascontiguousarray(outcome[:, :-1]), tokenizer)
+
+
+def _leaders(pretokens: pa.DictionaryArray, slots: int) -> np.ndarray:
+    """A tally: for each slot, its most frequent key and by how much that outvotes all others."""
+    keys = as_keys(pretokens.dictionary)
+    can_be_stored = is_whole(keys)
+    keys, votes = keys[can_be_stored], np.bincount(pretokens.indices.to_numpy())[can_be_stored]
+    slot, most = slots_of(keys, slots), np.zeros(slots, np.int64)
+    np.maximum.at(most, slot, votes)
+    leads = votes == most[slot]
+    tally = np.zeros((slots, KEY_WORDS + 1), np.uint64)
+    tally[slot[leads], :-1] = keys[leads]
+    tally[:, -1] = np.maximum(2 * most - np.bincount(slot, votes, slots), 0)
+    return tally
+
+
+def _merged(tally: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Votes for the same key add up, and votes for different keys cancel."""
+    other_leads = other[:, -1:] > tally[:, -1:]
+    ahead, behind = np.where(other_leads, other, tally), np.where(other_leads, tally, other)
+    agree = (ahead[:, :-1] == behind[:, :-1]).all(axis=1)
+    ahead[:, -1] = np.where(agree, ahead[:, -1] + behind[:, -1], ahead[:, -1] - behind[:, -1])
+    return ahead
 
 
 def _encoded_lengths(tokenizer: Tokenizer, pretokens: pa.Array) -> np.ndarray:
     return tokenizer.pretoken_ids(pretokens).value_lengths().to_numpy()
-
-
-def _hashes(pretokens: pa.Array) -> np.ndarray:
-    return np.fromiter(map(zlib.crc32, pretokens.to_numpy(zero_copy_only=False)), np.uint32)

@@ -1,7 +1,6 @@
 """Token counts against the tokenizers' own libraries."""
 
 import os
-import zlib
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +14,7 @@ from hypothesis import strategies as st
 from roadflow.llm import queries
 from roadflow.llm.pretoken_cache import PretokenCache
 from roadflow.llm.text import Texts, bounded_slices
-from roadflow.llm.token_counts import MISSING, LengthTable, count_tokens
+from roadflow.llm.token_counts import MISSING, count_tokens, frequent_lengths
 from roadflow.llm.tokenizer import load_tokenizer
 from tests.helpers import assert_rows, plan_of
 from tests.llm.corpus import documents_of, odd_rows, prose, stored_rows
@@ -45,11 +44,12 @@ def test_encoding_by_pretokens_equals_encoding_whole_texts(name):
     compare()
 
 
-@pytest.mark.parametrize(("name", "table_entries"), [*zip(VOCABULARIES, (50, 0, 1 << 17))])
-def test_counts_are_exact_whichever_tier_answers(spark, name, table_entries):
+@pytest.mark.parametrize(("name", "slots"), [*zip(VOCABULARIES, (50, 1, 1 << 16))])
+def test_counts_are_exact_whichever_tier_answers(spark, name, slots):
     rows, encode = odd_rows(), library_encoder(name)
     documents = documents_of(spark, rows, "n_tokens", "a.b")
-    counted = count_tokens(documents, load_tokenizer(name), table_entries)
+    tokenizer = load_tokenizer(name)
+    counted = count_tokens(documents, tokenizer, frequent_lengths(documents, tokenizer, slots))
     assert counted.columns == ["doc_id", "text", "a.b", "n_bytes", "n_tokens"]
     assert "Exchange" not in plan_of(counted)
     expected = [(i, "extra", len((t or "").encode()), len(encode(t or ""))) for i, t in rows]
@@ -60,17 +60,18 @@ def test_no_documents_give_no_counts(spark):
     assert count_tokens(documents_of(spark, []), load_tokenizer(VOCABULARIES[0])).collect() == []
 
 
-def test_the_table_tells_pretokens_with_one_hash_apart():
-    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
-    keys = [b"plumless", *(str(number).encode() for number in range(999))]
-    table = LengthTable(pa.array(keys, pa.large_binary()), np.arange(1000))
-    asked = pa.array([*keys, b"buckeroo", b""], pa.large_binary())
-    assert table.lookup(asked).tolist() == [*range(1000), MISSING, MISSING]
+def test_a_slot_goes_to_the_pretoken_that_is_most_frequent_over_all_tasks(spark):
+    long = " " + "x" * 40
+    texts = ["rare " * 5 + "rare", *["usual usual usual" + long * 9] * 3]
+    documents = documents_of(spark, enumerate(texts)).repartition(4)
+    table = frequent_lengths(documents, load_tokenizer(VOCABULARIES[0]), slots=1)
+    asked = pa.array([" usual", " usual\0", " rare", long])
+    assert table.lookup(asked).tolist() == [1, MISSING, MISSING, MISSING]
 
 
 def test_a_cache_in_which_pretokens_keep_displacing_each_other_stays_right():
     own, encode = load_tokenizer(VOCABULARIES[0]), library_encoder(VOCABULARIES[0])
-    own._cache = PretokenCache(slot_bits=4)
+    own._cache = PretokenCache(slots=16)
     similar = " ".join(
         stem + end for stem in ("", "x" * 21, "🙂🙃") for end in ("a", "a\0", "ab", "ac")
     )
