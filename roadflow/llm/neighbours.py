@@ -10,6 +10,7 @@ vectors nor many equal queries overload a task. Cells and blocks are as large as
 all cores can be kept busy, since each is sent to every task that needs it.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ from roadflow.llm.text import bounded_slices
 from roadflow.sources.table import literal_rows
 from roadflow.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 MAX_CELL_COMPONENTS = 1 << 22
 
 _WIDENING = 1.1
@@ -161,7 +164,9 @@ def nearest_neighbours(
     columns are ignored, and with nothing to search the result is empty.
     """
     index = build_index(vectors)
-    return index.search(queries, k, index.calibrate(queries, k, target_recall).visits)
+    calibration = index.calibrate(queries, k, target_recall)
+    log.info("%s of %d leaves", calibration, index.tree.leaf_count)
+    return index.search(queries, k, calibration.visits)
 
 
 def build_index(

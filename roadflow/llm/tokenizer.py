@@ -9,7 +9,6 @@ import os
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -40,19 +39,18 @@ class Tokenizer(ABC):
     def __init__(self, model: bytes):
         self._model = model
         self._adds_leading_space = False
+        self._open()
 
     def __getstate__(self) -> dict:
-        return {
-            name: held for name, held in vars(self).items() if name not in ("library", "_cache")
-        }
+        return vars(self) | {"library": None, "_cache": None}
 
-    @cached_property
-    def library(self):
-        return self._load()
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state)
+        self._open()
 
-    @cached_property
-    def _cache(self) -> PretokenCache:
-        return PretokenCache()
+    def _open(self) -> None:
+        self.library = self._load()
+        self._cache = PretokenCache()
 
     @abstractmethod
     def _load(self):
