@@ -2,7 +2,7 @@
 
 Every batch is a subfolder that counts only once its write has finished. A job that stops can
 simply be run again: finished batches are skipped and an unfinished one is written afresh.
-Finished files are never changed, so readers are undisturbed. A table has one writer at a time.
+Finished files are never changed. A table has one writer at a time.
 """
 
 import re
@@ -83,9 +83,9 @@ class BatchTable:
                 month = utc_month(time) if time else F.lit(UNDATED)
                 ordered = rows.withColumn(MONTH, month).sortWithinPartitions(MONTH, *order)
                 replace_parquet(ordered, folder, MONTH)
-                self._made_in_this_run.add(folder)
             else:
                 replace_parquet(rows.sortWithinPartitions(*order), folder)
+            self._made_in_this_run.add(folder)
 
     def months_of(self, batches: Sequence[Batch]) -> list[Batch]:
         """Each month of each of these batches."""
@@ -108,8 +108,18 @@ class BatchTable:
             if unneeded == months:
                 self._made_in_this_run.remove(batch.folder)
             for part in [batch] if unneeded == months and not is_record else unneeded:
-                file_system, location = files.locate(self.spark, part.folder)
-                file_system.delete(location, True)
+                self._remove(part)
+
+    def write_state(self, rows: DataFrame, number: int, label: str | None = None) -> None:
+        """Write a batch that replaces all earlier ones, of which a replay needs only the last.
+
+        The others are removed if this object itself wrote them.
+        """
+        self.write(rows, number, label)
+        for batch in self.batches(before=number)[:-1]:
+            if batch.folder in self._made_in_this_run:
+                self._made_in_this_run.remove(batch.folder)
+                self._remove(batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         return self.scan(self.batches(before))
@@ -123,3 +133,7 @@ class BatchTable:
         reader = self.spark.read.schema(self.spec.ddl).option("recursiveFileLookup", True)
         with files.tuned_for_many_files(self.spark):
             return reader.parquet(*(batch.folder for batch in batches))
+
+    def _remove(self, part: Batch) -> None:
+        file_system, location = files.locate(self.spark, part.folder)
+        file_system.delete(location, True)

@@ -29,7 +29,10 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_single_process(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="roadflow-"))
+    own = f"file:{tempfile.mkdtemp(prefix='roadflow-')}"
+    file_system, location = files.locate(spark, own)
+    file_system.deleteOnExit(location)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from roadflow.jobs.incremental import HourlyResults
 from roadflow.operators.cleaning import invalid_readings, valid_readings
 from roadflow.schemas import AGGREGATES, QUARANTINE, READING_COLUMNS, READINGS
-from roadflow.sources.batches import BatchTable
 from roadflow.sources.chunks import REJECTED_LINES, ChunkBatch, arrived_files
 from roadflow.sources.growing import GrowingTable
 from roadflow.sources.workspace import cached
@@ -22,7 +21,7 @@ class IngestReadings(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.readings = GrowingTable(spark, folder, READINGS)
-        self.quarantine = BatchTable(spark, folder, QUARANTINE)
+        self.quarantine = GrowingTable(spark, folder, QUARANTINE)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         arrived = valid_readings(batch).select(*READING_COLUMNS)
@@ -49,7 +48,7 @@ class ChunkFolderStatistics(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.hours = HourlyResults(spark, folder)
-        self.quarantine = BatchTable(spark, folder, REJECTED_LINES)
+        self.quarantine = GrowingTable(spark, folder, REJECTED_LINES)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         chunks = ChunkBatch(self.spark, arrived_files(self.spark, self.checkpoint, number))

@@ -68,7 +68,7 @@ class StatusBoard(AggregatingJob):
         newest = changed.where("newest IS NOT NULL").select("sensor_id", "newest.*")
         self.latest.upsert(newest, number)
         heard = changed.select("heard_at").union(self._clock(before=number))
-        self.clock.write(heard.agg(*named(heard_at="max(heard_at)")), number)
+        self.clock.write_state(heard.agg(*named(heard_at="max(heard_at)")), number)
 
     def read(self) -> DataFrame:
         """Each sensor as ``silent``, in ``outage`` or ``live``, as of the last arrival."""

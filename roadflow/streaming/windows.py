@@ -24,7 +24,7 @@ from roadflow.schemas import (
     TableSpec,
 )
 from roadflow.sources.batches import BatchTable
-from roadflow.sources.growing import KeyedTable
+from roadflow.sources.growing import GrowingTable, KeyedTable
 from roadflow.sources.workspace import cached
 from roadflow.streaming.job import StreamJob
 
@@ -74,8 +74,8 @@ class ClosedWindows(StreamJob):
         super().__init__(spark, folder)
         self.threshold = threshold
         self.open = BatchTable(spark, folder, OPEN_WINDOWS)
-        self.closed = BatchTable(spark, folder, CLOSED_WINDOWS)
-        self.late = BatchTable(spark, folder, LATE_READINGS)
+        self.closed = GrowingTable(spark, folder, CLOSED_WINDOWS)
+        self.late = GrowingTable(spark, folder, LATE_READINGS)
         self._deadline = f"unix_micros(window_start) + {(HOUR + grace_seconds) * MICROS}"
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -91,7 +91,7 @@ class ClosedWindows(StreamJob):
         arrived = window_moments(readings.where(is_on_time).select(*READINGS.columns))
         with cached(merge_moments(arrived.unionByName(was_open))) as hours:
             self._publish(hours.where(is_due), number)
-            self.open.write(hours.where(~is_due), number, label=str(now))
+            self.open.write_state(hours.where(~is_due), number, label=str(now))
 
     def close_all(self) -> None:
         """Publish the hours that are still open, once the feed has ended for good."""
@@ -127,4 +127,4 @@ class ClosedWindows(StreamJob):
         return self.open.scan(last), int(last[0].label) if last else _BEFORE_ALL_TIME
 
     def _has_ended(self) -> bool:
-        return any(batch.label == _END_LABEL for batch in self.closed.batches())
+        return _END_LABEL in self.closed.labels()

@@ -10,6 +10,7 @@ from roadflow.plans import streams
 from roadflow.sources import dataset
 from roadflow.sources.batches import BatchTable
 from roadflow.sources.chunks import arriving_chunks
+from roadflow.sources.growing import GrowingTable
 from roadflow.streaming.alerts import BaselineAlerts, ReversalAlerts
 from roadflow.streaming.feed import read_feed, replay
 from roadflow.streaming.ingest import ChunkFolderStatistics, IngestReadings
@@ -65,6 +66,25 @@ def test_more_batches_and_restarts_change_no_result(spark, store, awkward_dir, j
     assert_rows(job.read(), run_sql(statement, awkward_dir)[1])
 
 
+@pytest.mark.parametrize("job_type", [IngestReadings, LiveWindowMetrics, ReversalAlerts])
+def test_a_batch_can_be_replayed_after_the_snapshot_that_it_set_off(
+    spark, tmp_path, deliver, job_type
+):
+    compacting, plain = (job_type(spark, str(tmp_path / name)) for name in ("compacting", "plain"))
+    for table in vars(compacting).values():
+        if isinstance(table, GrowingTable):
+            table.snapshot_every = 1
+    for number in range(4):
+        start, rise = number % 2 * 3600, 10.0 - 20 * (number % 2)
+        rows = [
+            (1, day * 86400 + start + x, 50 + rise * x, number) for day in (0, 40) for x in (0, 1)
+        ]
+        deliver(compacting, rows, fail_after_write=2 if number == 2 else None)
+    plain.catch_up(read_feed(spark, str(tmp_path / "feed")))
+    assert not plain.read().isEmpty()
+    assert_rows(compacting.read(), plain.read())
+
+
 def test_a_redelivery_is_dropped_even_a_year_later(spark, store, deliver):
     job = IngestReadings(spark, store)
     deliver(job, [(1, 0, 5.0, 1), (1, 0, 5.0, 2), (1, 0, NAN, 3)])
@@ -89,6 +109,7 @@ def test_an_hour_is_published_when_its_grace_ends_and_never_revised(spark, store
     deliver(job, [(1, 200, 90.0, 4500), (1, 3600, 3.0, 4500)], fail_after_write=2)
     assert_rows(job.closed.read().select("window_start", "avg_cars_per_hour"), [(T0, 6.0)])
     deliver(job, [(1, 300, 90.0, 4000)])
+    assert [batch.number for batch in job.open.batches()] == [1, 2]
     for _ in range(2):
         job.close_all()
     assert_rows(
