@@ -1,5 +1,6 @@
 """An archive that keeps recent months raw and older ones as hourly summaries."""
 
+import logging
 from dataclasses import replace
 from datetime import date
 from functools import reduce
@@ -23,6 +24,8 @@ from roadflow.sources import files
 from roadflow.sources.batches import BatchTable
 from roadflow.sources.parquet import MonthlyTable
 
+log = logging.getLogger(__name__)
+
 DELIVERIES = replace(READINGS, name="delivered_readings")
 SUMMARISED_FILES = TableSpec(
     "summarised_files", {"file": "string", "restates": "boolean"}, ("file",)
@@ -91,11 +94,14 @@ class TieredHistory:
         self._empty_months_before(cutoff)
 
     def raw_readings(self) -> DataFrame:
-        """The stored readings that no summary covers."""
+        """The stored readings that no summary covers, without months that await restating."""
         tables, cutoff = self._raw_tables(), self.cutoff()
-        kept = [table.read_months(cutoff) for table in tables]
-        waiting = [self._unsummarised(tables, cutoff).drop("file")] if cutoff else []
-        return reduce(DataFrame.unionByName, kept + waiting)
+        parts = [table.read_months(cutoff) for table in tables]
+        if cutoff:
+            parts.append(self._unsummarised(tables[1:], cutoff).drop("file"))
+            if not self._unsummarised([self.archive], cutoff).isEmpty():
+                log.warning("Rewritten months before %s do not count until restated", cutoff)
+        return reduce(DataFrame.unionByName, parts)
 
     def hourly_trends(self) -> DataFrame:
         """Each sensor's flow and slope per hour, the same whichever ``tier`` holds the hour."""

@@ -19,6 +19,8 @@ _PERIOD = 4 * WEEK
 _PERIODS_PER_YEAR = 13
 # An hour in which at most this share of the usual sensors is heard lies outside the archive.
 _STRAY_SHARE = 0.25
+# But if those few fill this many hours of the following week, the network has merely shrunk.
+_SUSTAINED_HOURS = 48
 
 
 def with_era(hours: DataFrame) -> DataFrame:
@@ -41,9 +43,18 @@ def archive_end(hours: DataFrame) -> datetime | None:
     Clocks that run ahead leave hours that few sensors share, or that follow no other such hour.
     """
     heard = materialize(hours.groupBy(window_number("window_start").alias("hour")).count())
+    end = None
+    while (hour := _last_attended_hour(heard)) is not None:
+        end = datetime.fromtimestamp((hour + 1) * HOUR, UTC)
+        heard = heard.where(f"hour > {hour}")
+        if heard.where(f"hour <= {hour + WEEK // HOUR}").count() < _SUSTAINED_HOURS:
+            break
+    return end
+
+
+def _last_attended_hour(heard: DataFrame) -> int | None:
     usual = heard.select(F.percentile("count", 0.5, F.col("count"))).scalar()
     attended = heard.where(F.col("count") > _STRAY_SHARE * usual)
     following = attended.selectExpr("hour + 1 AS hour", "true AS follows")
     last = "coalesce(max(hour) FILTER (WHERE follows), max(hour))"
-    (hour,) = attended.join(following, "hour", "left").selectExpr(last).first()
-    return None if hour is None else datetime.fromtimestamp((hour + 1) * HOUR, UTC)
+    return attended.join(following, "hour", "left").selectExpr(last).first()[0]

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from roadflow.operators import audit, health
 from roadflow.operators.eras import archive_end, with_era
 from roadflow.operators.series import hourly_flow
@@ -44,6 +46,13 @@ def test_a_lone_sensors_archive_ends_before_its_stray_reading(spark):
     assert (archive_end(hours), archive_end(hours.limit(0))) == (hour(3), None)
 
 
+@pytest.mark.parametrize(("lone_hours", "end"), [(14, 200), (100, 300)])
+def test_a_clock_some_hours_ahead_is_told_from_a_network_that_shrank(spark, lone_hours, end):
+    rows = [(sensor, h * 3600, 1.0) for sensor in range(9) for h in range(200)]
+    rows += [(0, (200 + h) * 3600, 1.0) for h in range(lone_hours)]
+    assert archive_end(hourly_flow(readings_of(spark, rows))) == hour(end)
+
+
 def test_the_inventory_counts_all_rows_but_dates_only_valid_ones(spark):
     rows = [(1, 10, 0.5), (1, 10, 2.0), (1, 10.5, 2.0), (1, 200, 1.0), (2, 0, -1.0), *INVALID_ROWS]
     assert_rows(
