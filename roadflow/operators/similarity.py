@@ -4,7 +4,8 @@ Several random-projection trees (Dasgupta and Freund, 2008) each cut the shapes
 size, within which all are compared. What they miss is found by nearest-neighbour descent (Dong et
 al., 2011): the neighbours of a shape are introduced to each other, until hardly any list improves.
 Both steps compare each shape with a fixed number of others, so work grows with the number of
-sensors and not with its square.
+sensors and not with its square. The result is then held against the true neighbours of a few
+shapes, and further trees are added for as long as it falls short.
 """
 
 import math
@@ -32,7 +33,9 @@ _SAMPLE_PER_REGION = 16
 _SPARE_NEIGHBOURS = 15
 # The descent ends with a pass that changes no more than this share of the wanted neighbours.
 _SETTLED_SHARE = 0.03
-_CIRCLES_AT_ONCE = 512
+# The search ends once this share of the neighbours of so many probed shapes are true ones.
+_TARGET_SHARE, _PROBES = 0.95, 512
+_ROWS_AT_ONCE = 512
 
 _LINKS = "sensor_id bigint, neighbour_id bigint, distance double"
 
@@ -55,9 +58,11 @@ def nearest_sensors(
 ) -> DataFrame:
     """For each sensor, the ``count`` others with the nearest shape; ties go to the smaller id.
 
-    Among more than ``cell_size`` distinct shapes, a few neighbours may be replaced by slightly
-    farther ones. The reported distances are always the true ones.
+    Among more than ``cell_size`` distinct shapes, up to about one neighbour in twenty may be
+    replaced by a slightly farther one. The reported distances are always the true ones.
     """
+    if cell_size < 4 or trees < 1:
+        raise ValueError("The search needs a tree, and cells of at least 4 shapes")
     ship_with_tasks()
     shapes = materialize(shapes)
     # Of sensors with the very same shape, the first searches on behalf of all, and only the first
@@ -90,23 +95,56 @@ def _nearest_shapes(points: DataFrame, count: int, cell_size: int, trees: int) -
     """Links from each distinct shape to the ``count`` nearest that are found."""
     size, kept = points.count(), count + _SPARE_NEIGHBOURS
     levels = _levels(size, cell_size)
-    found = _cell_mates(points, levels, cell_size, trees if levels else 1, kept)
-    links = _shortlists(found.withColumn("is_new", F.lit(True)), kept)
-    wanted = f"place <= {count}"
-    while levels and links.where(f"is_new AND {wanted}").count() > _SETTLED_SHARE * count * size:
-        known = links.drop("place").withColumn("is_new", F.lit(False))
-        found = _introductions(links, points, kept).withColumn("is_new", F.lit(True))
-        links = _shortlists(known.unionByName(found), kept)
+    links = _shortlists(
+        _cell_mates(points, levels, cell_size, range(trees if levels else 1), kept), kept
+    )
+    reaches = _true_reaches(points, count) if levels else None
+    wanted, grown = f"place <= {count}", trees
+    while levels:
+        if links.where(f"is_new AND {wanted}").count() > _SETTLED_SHARE * count * size:
+            found = _introductions(links, points, kept)
+        elif _share_within(links.where(wanted), reaches) < _TARGET_SHARE:
+            found = _cell_mates(points, levels, cell_size, range(grown, grown + trees), kept)
+            grown += trees
+        else:
+            break
+        links = _shortlists(found, kept, known=links)
     return links.where(wanted).select("sensor_id", "neighbour_id", "distance")
 
 
-def _shortlists(links: DataFrame, kept: int) -> DataFrame:
-    """Each shape's nearest distinct neighbours. One ``is_new`` unless it was already listed."""
+def _shortlists(found: DataFrame, kept: int, known: DataFrame | None = None) -> DataFrame:
+    """Each shape's nearest distinct neighbours. One ``is_new`` unless it was already ``known``."""
+    links = found.withColumn("is_new", F.lit(True))
+    if known is not None:
+        links = links.union(known.select(*found.columns, F.lit(False)))
     pairs = links.repartition("sensor_id").groupBy("sensor_id", "neighbour_id")
     once = pairs.agg(*named(distance="min(distance)", is_new="bool_and(is_new)"))
     return materialize(_nearest(once, kept))
 
 
+def _true_reaches(points: DataFrame, count: int) -> DataFrame:
+    """For a fixed number of shapes, how many true neighbours they have and within what distance."""
+    probes = points.orderBy(F.xxhash64("sensor_id")).limit(_PROBES).toArrow()
+    ids, shapes = probes["sensor_id"].to_numpy(), _matrix(probes["shape"].combine_chunks())
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            other_ids, others = batch["sensor_id"].to_numpy(), _matrix(batch["shape"])
+            nearness = np.square(others).sum(axis=1) - 2 * shapes @ others.T
+            best = min(count + 1, len(batch))
+            who = np.repeat(np.arange(len(ids)), best)
+            whom = np.argpartition(nearness, best - 1)[:, :best].ravel()
+            yield _links(ids[who], other_ids[whom], shapes[who], others[whom])
+
+    true = _nearest(points.mapInArrow(scan, _LINKS).where("neighbour_id != sensor_id"), count)
+    return materialize(true.groupBy("sensor_id").agg(*named(reach="max(distance)", due="count(*)")))
+
+
+def _share_within(links: DataFrame, reaches: DataFrame) -> float:
+    within = links.join(reaches, "sensor_id").where("distance <= reach * (1 + 1e-9)")
+    return within.count() / reaches.selectExpr("sum(due)").first()[0]
+
+
 def _levels(size: int, cell_size: int) -> int:
     """How often so many shapes must be halved to fit into cells."""
     return math.ceil(math.log2(max(size / cell_size, 1)))
@@ -140,23 +178,27 @@ class _ProjectionTree:
         return node
 
 
-def _cell_mates(points: DataFrame, levels: int, cell_size: int, trees: int, kept: int) -> DataFrame:
-    """Links to the ``kept`` nearest shapes in each shape's cell of each tree."""
+def _cell_mates(
+    points: DataFrame, levels: int, cell_size: int, trees: range, kept: int
+) -> DataFrame:
+    """Links to the ``kept`` nearest shapes in each shape's cell of each of the numbered trees."""
     shared_levels = min(max(levels - _LOCAL_LEVELS, 0), _MAX_SHARED_LEVELS)
     drawn = points.orderBy(F.xxhash64("shape")).limit(_SAMPLE_PER_REGION << shared_levels)
     sample = _matrix(drawn.toArrow()["shape"].combine_chunks())
-    tops = [_ProjectionTree(sample, shared_levels, seed) for seed in range(trees)]
+    tops = [_ProjectionTree(sample, shared_levels, seed) for seed in trees]
 
     def regions(shapes: pa.Array) -> pa.Array:
         leaves = np.column_stack([top.leaves(_matrix(shapes)) for top in tops])
-        return pa.ListArray.from_arrays(np.arange(len(shapes) + 1) * trees, leaves.ravel())
+        return pa.ListArray.from_arrays(np.arange(len(shapes) + 1) * len(trees), leaves.ravel())
 
     def search(key: tuple, region: pa.Table) -> pa.Table:
-        return _search_region(region.sort_by("sensor_id"), key[0].as_py(), cell_size, kept)
+        return _search_region(region.sort_by("sensor_id"), trees[key[0].as_py()], cell_size, kept)
 
     in_trees = F.posexplode(F.arrow_udf(regions, "array<int>")("shape")).alias("tree", "region")
     # Few bytes cause much work here, so the number of tasks is not left to their size.
-    tasks = min(trees << shared_levels, 4 * points.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(
+        len(trees) << shared_levels, 4 * points.sparkSession.sparkContext.defaultParallelism
+    )
     dealt = points.select("*", in_trees).repartition(tasks, "tree", "region")
     return dealt.groupBy("tree", "region").applyInArrow(search, _LINKS)
 
@@ -210,8 +252,8 @@ def _introductions(links: DataFrame, points: DataFrame, kept: int) -> DataFrame:
 def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Circles are padded to one size, so that many are compared in a single matrix product."""
     for batch in batches:
-        for first in range(0, len(batch), _CIRCLES_AT_ONCE):
-            circles = batch["members"][first : first + _CIRCLES_AT_ONCE]
+        for first in range(0, len(batch), _ROWS_AT_ONCE):
+            circles = batch["members"][first : first + _ROWS_AT_ONCE]
             *scalars, shapes = circles.flatten().flatten()
             ids, is_new, reach = (column.to_numpy(zero_copy_only=False) for column in scalars)
             shapes, sizes = _matrix(shapes), circles.value_lengths().to_numpy()

@@ -127,6 +127,12 @@ def test_the_search_stays_exact_when_the_cells_outgrow_the_shared_levels(spark,
     assert share_of_true_neighbours(spark, points, cell_size=8) == 1
 
 
+def test_trees_are_added_where_the_descent_falls_short(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_SETTLED_SHARE", 1)
+    points = np.random.default_rng(4).normal(size=(2000, 24))
+    assert share_of_true_neighbours(spark, points, cell_size=256) > 0.94
+
+
 @pytest.mark.parametrize("spread_of_clusters", [3, 0], ids=["clusters", "noise"])
 def test_nearly_all_true_neighbours_are_found_among_fifty_thousand(spark, spread_of_clusters):
     draw = np.random.default_rng(4)
