@@ -6,8 +6,8 @@ of the queries finds enough of its true neighbours, as a scan of all vectors giv
 
 The search runs in *cells* of bounded size, each with a bounded block of the queries that visit it.
 Neighbouring leaves share a cell and a large leaf is spread over several, so neither many equal
-vectors nor many equal queries overload a task. Cells and blocks are as large as memory allows and
-all cores can be kept busy, since each is sent to every task that needs it.
+vectors nor many equal queries overload a task. Each cell and block is copied to every task that
+needs it, so they are as large as memory allows while still keeping all cores busy.
 """
 
 import logging
@@ -31,6 +31,7 @@ from roadflow.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+MAX_SAMPLE_COMPONENTS = 1 << 25
 MAX_CELL_COMPONENTS = 1 << 22
 
 _WIDENING = 1.1
@@ -111,6 +112,7 @@ class VectorIndex:
             "vec_id",
             "vector",
             "leaf",
+            # Both sides take the region from one table; the alias lets Spark tell them apart.
             "region AS region",
             "pmod(xxhash64(key), cells) AS cell",
             "explode(sequence(0, blocks - 1)) AS block",
@@ -172,11 +174,15 @@ def nearest_neighbours(
 def build_index(
     vectors: DataFrame, sample_size: int = 50_000, branching: int = 16, leaf_size: int = 64
 ) -> VectorIndex:
-    """Fit a tree on at most ``sample_size`` vectors, and file every vector under its leaf."""
+    """Fit a tree on a sample, and file every vector under its leaf.
+
+    The sample has at most ``sample_size`` vectors, and at most ``MAX_SAMPLE_COMPONENTS`` in all.
+    """
     lengths = _usable(vectors).groupBy(F.size("vector").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     dimension = commonest.length if commonest else 1
     usable = _usable(vectors, dimension)
+    sample_size = min(sample_size, math.ceil(MAX_SAMPLE_COMPONENTS / dimension))
     sample = _matrix(bounded_sample(usable, sample_size).toArrow(), dimension)
     tree = KMeansTree(sample, branching, leaf_size)
     shared = Shared(vectors.sparkSession, tree)
