@@ -34,10 +34,13 @@ def fingerprint(words: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     Fewer words than a shingle make one shingle. No words give zero, as does a tie for its bit.
     """
     ship_with_tasks()
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-    hashes = F.transform(
-        starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice(words, start, shingle_words)))
-    )
+
+    def shingle_hash(start: Column) -> Column:
+        shingle = (F.get(words, start + step) for step in range(shingle_words))
+        return F.xxhash64(F.concat_ws(" ", *shingle))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
+    hashes = F.transform(starts, shingle_hash)
     return F.arrow_udf(_majority_bits, "bigint")(F.when(F.size(words) > 0, hashes))
 
 
