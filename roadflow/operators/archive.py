@@ -7,6 +7,7 @@ from roadflow.functions.clock import DAY, HOUR, MINUTE, utc_date, window_start
 from roadflow.functions.expressions import named
 from roadflow.functions.validity import LIVE_MINIMUM
 from roadflow.operators.cleaning import parse_cells, valid_readings
+from roadflow.operators.packs import pack_seconds, unpack_seconds
 from roadflow.schemas import READING_COLUMNS
 
 
@@ -30,11 +31,10 @@ def daily_volume(readings: DataFrame, max_hold: int = 30 * MINUTE) -> DataFrame:
     step = "lead(second) OVER (PARTITION BY sensor_id, day ORDER BY second) - second"
     held = f"CASE WHEN step IS NULL THEN 0 WHEN step <= {max_hold} THEN step ELSE 1 END"
     inside = totals(held, "rate")
+    packs = pack_seconds(valid_readings(readings), rate="avg({value})")
+    by_sensor_day = packs.withColumn("day", F.expr(f"floor(pack_start / {DAY})"))
     days = (
-        valid_readings(readings)
-        .groupBy("sensor_id", *named(second="unix_seconds(measured_at)"))
-        .agg(*named(rate="avg(value)"))
-        .withColumn("day", F.expr(f"floor(second / {DAY})"))
+        unpack_seconds(by_sensor_day.repartition("sensor_id", "day"), "rate")
         .withColumn("step", F.expr(step))
         .groupBy("sensor_id", "day")
         .agg(

@@ -17,6 +17,7 @@ from roadflow.functions.validity import LIVE_MINIMUM, is_valid
 from roadflow.operators.cleaning import require_sensors, valid_readings
 from roadflow.operators.eras import with_era
 from roadflow.operators.ordering import running_maximum, values_at_ranks
+from roadflow.operators.packs import pack_seconds, unpack_seconds
 from roadflow.operators.runs import find_runs
 from roadflow.sources.workspace import materialize
 
@@ -110,12 +111,11 @@ def stuck_runs(readings: DataFrame, min_times: int = 5) -> DataFrame:
 
     Of several values at one time, the greatest counts.
     """
-    points = (
-        valid_readings(readings)
-        .groupBy("sensor_id", *named(position="unix_micros(measured_at)"))
-        .agg(*named(state="max(value)"))
-        .withColumn("block", window_number("timestamp_micros(position)", DAY))
-    )
+    fraction = named(fraction=f"pmod(unix_micros(measured_at), {MICROS})")
+    packs = pack_seconds(valid_readings(readings), *fraction, state="max({value})")
+    blocks = packs.withColumn("block", F.expr(f"floor(pack_start / {DAY})"))
+    seconds = unpack_seconds(blocks.repartition("sensor_id", "block"), "state")
+    points = seconds.withColumn("position", F.expr(f"second * {MICROS} + fraction"))
     runs = find_runs(points, "sensor_id", f"state >= {LIVE_MINIMUM}", min_times)
     return runs.select("sensor_id", *named(**_RUN_SPAN, stuck_value="state"))
 

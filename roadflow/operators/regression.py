@@ -7,6 +7,7 @@ from roadflow.functions.clock import HOUR, MINUTE
 from roadflow.functions.expressions import named
 from roadflow.operators.cleaning import live_readings, valid_readings
 from roadflow.operators.moments import assign_windows, window_moments, with_line
+from roadflow.operators.packs import PACK_SECONDS, pack_seconds, unpack_seconds
 from roadflow.schemas import READING_COLUMNS, WINDOW_KEY
 from roadflow.sources.workspace import materialize
 
@@ -21,10 +22,10 @@ def rolling_regression(readings: DataFrame, frame_seconds: int = HOUR) -> DataFr
     a sliding frame would revisit every row in it, and nothing is ever subtracted. Blocks are
     shuffled in stretches, so nearly all rows are copied for the next block only afterwards.
     """
-    seconds = (
-        valid_readings(readings)
-        .groupBy("sensor_id", *named(second="unix_seconds(measured_at)"))
-        .agg(*named(copies="count(*)", mean="if(min(value) = max(value), min(value), avg(value))"))
+    packs = pack_seconds(
+        valid_readings(readings),
+        mean="if(min({value}) = max({value}), min({value}), sum({value}) / count({value}))",
+        copies="count({value})",
     )
     in_block = "PARTITION BY block, sensor_id, stretch ORDER BY offset"
     whole = f"OVER ({in_block} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
@@ -32,7 +33,9 @@ def rolling_regression(readings: DataFrame, frame_seconds: int = HOUR) -> DataFr
     head = f"OVER ({in_block} ROWS UNBOUNDED PRECEDING)"
     own_block = f"floor(second / {frame_seconds})"
     blocks = (own_block, f"({own_block} + 1)")
-    stretches = (f"floor({block} / {_BLOCKS_PER_STRETCH})" for block in blocks)
+    reach = ("pack_start", f"(pack_start + {PACK_SECONDS - 1 + frame_seconds})")
+    stretches = (f"floor({end} / {frame_seconds * _BLOCKS_PER_STRETCH})" for end in reach)
+    dealt = packs.withColumn("stretch", F.expr(f"explode(sequence({', '.join(stretches)}))"))
     is_own = f"second >= block * {frame_seconds}"
     # Points are measured from the block's first, which is in all its frames, to keep sums small.
     x, y = "double(second - first_second)", "(mean - first_mean)"
@@ -44,8 +47,7 @@ def rolling_regression(readings: DataFrame, frame_seconds: int = HOUR) -> DataFr
     }
     slope = "coalesce(try_divide(n * sum_xy - sum_x * sum_y, n * sum_xx - sum_x * sum_x), 0D)"
     return (
-        seconds.withColumn("stretch", F.expr(f"explode(sequence({', '.join(stretches)}))"))
-        .repartition("sensor_id", "stretch")
+        unpack_seconds(dealt.repartition("sensor_id", "stretch"), "mean", "copies")
         .withColumn("block", F.expr(f"explode(array({', '.join(blocks)}))"))
         .where(f"floor(block / {_BLOCKS_PER_STRETCH}) = stretch")
         .withColumn("offset", F.expr(f"pmod(second, {frame_seconds})"))

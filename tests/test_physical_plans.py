@@ -44,6 +44,7 @@ def plan(spark, data_dir):
         ("daily_vehicle_volume", 3),
         ("outage_episodes", 3),
         ("reporting_gaps", 3),
+        ("stuck_value_runs", 3),
     ],
 )
 def test_one_scan_is_aggregated_before_any_shuffle_and_without_python(plan, name, shuffles):

@@ -5,6 +5,7 @@ import random
 from datetime import date
 
 import numpy as np
+import pytest
 
 from roadflow.operators import regression, trends, tuning
 from roadflow.operators.metrics import window_metrics
@@ -33,15 +34,16 @@ def test_the_sums_count_whole_seconds_from_the_windows_start(spark):
     )
 
 
-def test_the_rolling_line_equals_a_fit_of_each_frame(spark):
+@pytest.mark.parametrize("frame", [1, 7, 60])
+def test_the_rolling_line_equals_a_fit_of_each_frame(spark, frame):
     draw = random.Random(1)
     seconds = [0, 60, 60, *(draw.randrange(-2000, 2000) for _ in range(300))]
     points, expected = np.array([(second, draw.uniform(0, 99)) for second in seconds]), []
     for now in set(seconds):
-        x, y = points[(points[:, 0] > now - 60) & (points[:, 0] <= now)].T
+        x, y = points[(points[:, 0] > now - frame) & (points[:, 0] <= now)].T
         slope, fitted = np.polyfit(x - now, y, 1) if np.ptp(x) else (0.0, y.mean())
         expected.append((1, at(now), len(y), y.mean(), slope, fitted))
-    assert_rows(regression.rolling_regression(series(spark, points.tolist()), 60), expected)
+    assert_rows(regression.rolling_regression(series(spark, points.tolist()), frame), expected)
 
 
 def test_a_trend_is_firm_only_if_its_whole_error_interval_is(spark):
