@@ -7,6 +7,7 @@ tree just what it would for the conversations one by one.
 
 Sorted by their turns, conversations are already in depth-first order. So one range shuffle deals
 them out evenly, however many share a first turn, and each task builds its trees in a single pass.
+Conversations whose first turn no other has are told apart by hashes beforehand, and skip that sort.
 """
 
 from collections.abc import Iterator
@@ -15,15 +16,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from roadflow.llm.chat_template import ChatTemplate
 from roadflow.llm.shared import Shared
-from roadflow.llm.text import Texts, bounded_slices
+from roadflow.llm.text import Texts, bounded_slices, prefer_small_batches
 from roadflow.llm.tokenizer import Tokenizer
+from roadflow.sources.workspace import materialize
 
 _TREES = """
     token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
@@ -54,6 +56,7 @@ def format_conversations(
     text; repeated rows are all kept. Rows without ``conv_id`` form one conversation, other columns
     are ignored, and no rows give no trees.
     """
+    prefer_small_batches(rows.sparkSession)
     shared = Shared(rows.sparkSession, tokenizer)
     schema = to_arrow_schema(DataType.fromDDL(_TREES))
 
@@ -72,9 +75,11 @@ def format_conversations(
         if tree.conversations:
             yield pa.RecordBatch.from_pylist([tree.as_row()], schema)
 
-    conversations = _marked_conversations(rows, template, trained_role)
-    path = F.transform("turns", lambda turn: F.xxhash64(turn))
-    return conversations.orderBy(path, "conv_id").mapInArrow(merge, _TREES)
+    flagged = _with_sharing(_filled(rows))
+    alone = _marked_conversations(flagged.where("NOT may_share"), template, trained_role)
+    sharing = _marked_conversations(flagged.where("may_share"), template, trained_role)
+    depth_first = sharing.orderBy(F.transform("turns", lambda turn: F.xxhash64(turn)), "conv_id")
+    return alone.mapInArrow(merge, _TREES).union(depth_first.mapInArrow(merge, _TREES))
 
 
 def read_conversations(
@@ -185,12 +190,32 @@ class _Tree:
         self.turns.append(turn)
 
 
+def _filled(rows: DataFrame) -> DataFrame:
+    texts = (f"coalesce(string({name}), '') AS {name}" for name in ("role", "text"))
+    return rows.selectExpr("bigint(conv_id) AS conv_id", "turn", *texts)
+
+
+def _with_sharing(rows: DataFrame) -> DataFrame:
+    """Add ``may_share``, which is false only if no other conversation opens with the same turn.
+
+    Every row that ties for the first place counts as an opening, so no text has to be compared.
+    """
+    hashed = rows.select("conv_id", "turn", F.xxhash64("role", "text").alias("opening"))
+    place = F.rank().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn")))
+    firsts = hashed.withColumn("place", place).where("place = 1")
+    openings = materialize(firsts.select("conv_id", "opening"))
+    common = materialize(openings.groupBy("opening").count().where("count > 1"))
+    sharing = openings.join(common, "opening", "semi").selectExpr("conv_id", "true AS may_share")
+    flagged = rows.join(materialize(sharing.distinct()), "conv_id", "left")
+    return flagged.withColumn("may_share", F.coalesce("may_share", F.isnull("conv_id")))
+
+
 def _marked_conversations(rows: DataFrame, template: ChatTemplate, trained_role: str) -> DataFrame:
     """One row per conversation, with its escaped ``turns`` in order and their size in ``bytes``."""
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    row = F.struct(F.isnull("turn"), "turn", role.alias("role"), text.alias("text"))
-    grouped = rows.groupBy(F.col("conv_id").cast("bigint").alias("conv_id")).agg(
-        F.sort_array(F.collect_list(row)).alias("rows"), F.sum(F.octet_length(text)).alias("bytes")
+    row = F.struct(F.isnull("turn"), "turn", "role", "text")
+    grouped = rows.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(row)).alias("rows"),
+        F.sum(F.octet_length("text")).alias("bytes"),
     )
     turns = F.transform(
         "rows",

@@ -10,8 +10,9 @@ from roadflow.llm import queries
 from roadflow.llm.chat import format_conversations, read_conversations
 from roadflow.llm.chat_template import ChatTemplate
 from roadflow.llm.tokenizer import load_tokenizer
+from roadflow.session import session_setting
 from roadflow.sources.table import literal_rows
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, plan_of
 from tests.llm.corpus import ODD_TEXTS, prose, stored_rows
 
 COLUMNS = "conv_id bigint, turn bigint, role string, text string"
@@ -98,6 +99,32 @@ def test_nulls_ties_and_repeats_have_a_defined_place(spark, tokenizer):
     }
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_equal_openings_meet_whatever_their_turn_numbers(spark, tokenizer, broadcast_limit):
+    sharing = [(1, 0, "a"), (2, 7, "a"), (2, None, "b"), (3, None, "a"), (None, 0, "a")]
+    tied = [(4, 0, "z"), (4, 0, "a")]
+    others = [(5, 0, "z"), (6, 0, "y"), (6, 1, "a"), *((i, 0, f"own {i}") for i in range(7, 60))]
+    rows = [(conv_id, turn, "user", text) for conv_id, turn, text in sharing + tied + others]
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        trees = format_conversations(literal_rows(spark, rows, COLUMNS), tokenizer).collect()
+    members = [{conv_id for conv_id, _ in tree.conversations} for tree in trees]
+    assert [ids for ids in members if len(ids) > 1] == [{1, 2, 3, 4, None}]
+    assert len(trees) == 56
+
+
+def test_rows_are_shuffled_by_conversation_once_when_nothing_is_broadcast(
+    spark, tokenizer, tmp_path
+):
+    rows_from(spark, [["hi", "a"], ["hi", "b"], ["other"]]).write.parquet(str(tmp_path / "rows"))
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        plan = plan_of(format_conversations(spark.read.parquet(str(tmp_path / "rows")), tokenizer))
+    # One shuffle for the rows and one for the ids, which both branches then read.
+    assert plan.count("- Exchange hashpartitioning") == plan.count("ReusedExchange") == 2
+
+
 def test_no_rows_give_no_trees_and_ambiguous_markers_are_refused(spark):
     assert queries.conversation_digests(literal_rows(spark, [], COLUMNS)).collect() == []
     with pytest.raises(ValueError, match="overlap"):
