@@ -6,7 +6,7 @@ Every executor can read that folder, so intermediate results outlive the loss of
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -73,10 +73,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     broadcasts them only if they are small; otherwise it shuffles both sides and can split hot
     keys, which it cannot do when one side comes straight out of an aggregation.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'stage')}/rows"
+    return stored(rows, f"{scratch_folder(rows.sparkSession, 'stage')}/rows")
+
+
+def stored(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` into a new folder and read them back."""
     write_parquet(rows, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def run_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the stored result of the one before it.
+
+    Once a result is stored, the scratch data behind it is removed. A chain of any length thus
+    needs room for just two results and the scratch data of one step.
+    """
+    spark, previous = rows.sparkSession, None
+    for step in steps:
+        folder = scratch_folder(spark, "step")
+        with scratch_scope():
+            rows = stored(step(rows), f"{folder}/rows")
+        if previous:
+            file_system, location = files.locate(spark, previous)
+            file_system.delete(location, True)
+        previous = folder
+    return rows
 
 
 @contextmanager

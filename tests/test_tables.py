@@ -161,6 +161,21 @@ def test_scratch_data_goes_to_the_shared_folder_and_ends_with_its_scope(
     assert set(tmp_path.iterdir()) == {lasting, tmp_path / "someone else's"}
 
 
+def test_a_chain_of_steps_keeps_only_its_latest_result(spark, tmp_path, name_shared_folder):
+    given = workspace.stored(spark.range(3), str(tmp_path / "given"))
+    name_shared_folder(str(tmp_path))
+    folders_seen = []
+
+    def double(rows):
+        scratch = workspace.materialize(rows.selectExpr("2 * id AS id"))
+        folders_seen.append(len(list(tmp_path.glob("roadflow-*"))))
+        return scratch
+
+    assert_rows(workspace.run_in_turn(given, [double] * 4), [(0,), (16,), (32,)])
+    assert folders_seen == [2, 3, 3, 3] and len(list(tmp_path.glob("roadflow-*"))) == 1
+    assert_rows(workspace.run_in_turn(given, []), [(0,), (1,), (2,)])
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch, name_shared_folder):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
