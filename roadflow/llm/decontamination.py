@@ -7,9 +7,11 @@ automaton of the items where they are read; they are never shuffled.
 """
 
 import math
+import sys
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +23,12 @@ from roadflow.functions.segments import offsets_of, owners, per_segment, places_
 from roadflow.llm.shared import Shared
 from roadflow.llm.suffix_automaton import ROOT, SuffixAutomaton
 from roadflow.llm.text import PUNCTUATION_OR_SPACE, Texts, Words, true_runs, with_text_results
-from roadflow.sources.workspace import materialize
+from roadflow.sources.workspace import run_in_turn
 
 WINDOW = 13
 MAX_COVERAGE = Fraction(1, 20)
 SHARD_BYTES = 4 << 20
+PASS_BYTES = 128 << 20
 
 _SPAN_FIELDS = ("first_word", "end_word", "first_byte", "end_byte")
 _SPANS = f"array<struct<{', '.join(f'{name}: bigint' for name in _SPAN_FIELDS)}>>"
@@ -40,6 +43,7 @@ def find_contamination(
     window: int = WINDOW,
     max_coverage: Fraction | float = MAX_COVERAGE,
     shard_bytes: int = SHARD_BYTES,
+    pass_bytes: int = PASS_BYTES,
 ) -> DataFrame:
     """Add what each document shares with the items ``(item_id, text)`` of ``benchmark``.
 
@@ -51,13 +55,12 @@ def find_contamination(
 
     Null and empty texts have no words, and an item without words matches nothing. Repeated items
     count once, a null ``item_id`` reads as the empty string, and repeated documents each get a row.
-    A benchmark larger than ``shard_bytes`` is matched shard by shard, with the same result.
+
+    One automaton is built for each ``shard_bytes`` of items. A pass over the documents takes as
+    many automata as fit into ``pass_bytes``, and at least one. Neither size affects the result.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
-    items = benchmark.selectExpr("coalesce(string(item_id), '') AS item_id", "text").distinct()
-    size = items.selectExpr("sum(octet_length(item_id) + octet_length(text))").first()[0]
-    shards = max(1, math.ceil((size or 0) / shard_bytes))
     matched = documents.withColumns(
         {
             "longest_match": F.lit(0),
@@ -65,11 +68,18 @@ def find_contamination(
             "spans": F.array().cast(_SPANS),
         }
     )
-    for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        index = _ItemIndex(own.toArrow(), window)
-        # Storing each pass lets a worker hold one shard at a time.
-        matched = _with_matches(materialize(matched) if shard else matched, index)
+    held: list[_ItemIndex] = []
+
+    def full_passes() -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Leaves the automata of the last pass, which need not be stored, in ``held``."""
+        for index in _item_indexes(benchmark, window, shard_bytes):
+            if held and index.nbytes + sum(other.nbytes for other in held) > pass_bytes:
+                yield partial(_with_matches, indexes=held.copy())
+                held.clear()
+            held.append(index)
+
+    matched = run_in_turn(matched, full_passes())
+    matched = _with_matches(matched, held)
     share = Fraction(max_coverage).limit_denominator()
     covered = F.col("n_hit") * share.denominator >= F.col("n_words") * share.numerator
     return matched.withColumn("contaminated", (F.col("n_hit") > 0) & covered)
@@ -84,7 +94,8 @@ def decontaminate(
     """Drop contaminated documents, and cut each span of ``window`` or more words out of the rest.
 
     The result has the columns of ``documents``. All other texts, null ones too, stay as they are.
-    Where a text is shortened, so is its ``n_chars``, if there is such a column.
+    Where a text is shortened, so is its ``n_chars``, if there is such a column. Words that a cut
+    brings together are not searched again.
     """
     packed = documents.select(F.struct("*").alias("row"), "text")
     kept = find_contamination(packed, benchmark, window, max_coverage).where("NOT contaminated")
@@ -121,6 +132,12 @@ class _ItemIndex:
         self._item_ids = items["item_id"].to_pylist()
         self._holders = _distinct_pairs(self._window_state[states[ends_window]], item[ends_window])
 
+    @property
+    def nbytes(self) -> int:
+        arrays = self._vocabulary, self._window_state, self._short_item, *self._holders
+        ids = sum(map(sys.getsizeof, self._item_ids))
+        return self._automaton.nbytes + sum(array.nbytes for array in arrays) + ids
+
     def match(self, words: Words) -> tuple[np.ndarray, np.ndarray, dict[int, set[str]]]:
         """Per word, the longest match and window that end there; and per text, its items."""
         automaton = self._automaton
@@ -151,19 +168,35 @@ class _ItemIndex:
             texts, states = texts[states != ROOT], states[states != ROOT]
 
 
-def _with_matches(matched: DataFrame, index: _ItemIndex) -> DataFrame:
-    """Merge the matches with one shard of items into those found so far."""
-    shared = Shared(matched.sparkSession, index)
+def _item_indexes(benchmark: DataFrame, window: int, shard_bytes: int) -> Iterator[_ItemIndex]:
+    """Built one by one, since building needs many times the memory of the finished automaton."""
+    items = benchmark.selectExpr("coalesce(string(item_id), '') AS item_id", "text").distinct()
+    size = items.selectExpr("sum(octet_length(item_id) + octet_length(text))").first()[0]
+    shards = max(1, math.ceil((size or 0) / shard_bytes))
+    shard_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
+    for shard in range(shards):
+        yield _ItemIndex(items.where(shard_of_item == shard).toArrow(), window)
+
+
+def _with_matches(matched: DataFrame, indexes: list[_ItemIndex]) -> DataFrame:
+    """Merge the matches with some shards of items into those found so far."""
+    shards = [Shared(matched.sparkSession, index) for index in indexes]
 
     def match(texts: Texts, longest: pa.Array, items: pa.ListArray, spans: pa.ListArray) -> tuple:
         words = texts.words(PUNCTUATION_OR_SPACE)
-        lengths, windows, new_items = shared.value.match(words)
+        lengths, windows = np.zeros((2, len(words.values)), np.int32)
+        found = list(map(set, items.to_pylist()))
+        for shard in shards:
+            new_lengths, new_windows, new_items = shard.value.match(words)
+            lengths, windows = np.maximum(lengths, new_lengths), np.maximum(windows, new_windows)
+            for text, ids in new_items.items():
+                found[text] |= ids
         is_hit = _hit_words(words, windows, spans)
         return (
             np.diff(words.offsets),
             per_segment(is_hit, words.offsets, dtype=np.int64),
             np.maximum(per_segment(lengths, words.offsets, np.maximum), longest.to_numpy()),
-            [sorted(new_items[text].union(old)) for text, old in enumerate(items.to_pylist())],
+            list(map(sorted, found)),
             _spans(texts, words, is_hit),
         )
 

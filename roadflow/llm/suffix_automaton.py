@@ -35,6 +35,10 @@ class SuffixAutomaton:
         order = np.argsort(keys)
         self._keys, self._targets = keys[order], targets[order]
 
+    @property
+    def nbytes(self) -> int:
+        return sum(array.nbytes for array in (self.depth, self.link, self._keys, self._targets))
+
     def longest_matches(
         self, symbols: np.ndarray, offsets: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

@@ -75,6 +75,19 @@ def test_matches_equal_a_search_for_every_window(spark, window, shard_bytes):
     assert "Exchange" not in plan_of(found)
 
 
+def test_shards_share_a_pass_until_it_is_full_and_give_the_same_result(spark):
+    items = [(item_id, prose(4 + 3 * item_id, item_id)) for item_id in range(12)]
+    rows = [(i, f"{items[i][1]} {prose(30, i, 'south')} {items[-i][1][20:]}") for i in range(12)]
+    tables = documents_of(spark, rows + odd_rows()), benchmark_of(spark, items)
+    whole = find_contamination(*tables)
+    in_one_pass = find_contamination(*tables, shard_bytes=600)
+    in_several = find_contamination(*tables, shard_bytes=600, pass_bytes=1)
+    assert not in_one_pass.inputFiles() and in_several.inputFiles()
+    assert whole.where("n_hit > 0").count() >= 12
+    for found in (in_one_pass, in_several):
+        assert sorted(found.collect(), key=repr) == sorted(whole.collect(), key=repr)
+
+
 def test_documents_go_by_coverage_and_spans_by_length(spark):
     item = " ".join(f"Item{number}é" for number in range(13))
     rows = [
