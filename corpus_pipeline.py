@@ -10,6 +10,7 @@ any length are read whole, and an empty table passes through every stage as an e
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +23,10 @@ from roadflow.llm.queries import (
     training_sequences,
 )
 from roadflow.llm.simhash import drop_near_duplicates
+from roadflow.llm.stages import Step, run_resumably
 from roadflow.session import build_session
-from roadflow.sources.workspace import materialize
+from roadflow.sources import files
+from roadflow.sources.workspace import run_in_turn
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,20 +64,36 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the corpus's documents, storing each result in the shared folder."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the corpus's documents.
+
+    Each result lies in the shared folder until the next stage has stored its own.
+    """
+    return run_in_turn(corpus_table(spark, sf_dir, "documents"), _steps(spark, sf_dir).values())
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="corpus folder")
     parser.add_argument("--output", required=True, help="new folder for the sequences")
+    parser.add_argument(
+        "--stages", help="folder that keeps every stage's result; a rerun skips finished stages"
+    )
     args = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session("roadflow corpus pipeline")
-    write_buckets(run(spark, args.data), args.output)
+    if files.exists(spark, args.output):
+        parser.error(f"{args.output} exists already")
+    if args.stages is None:
+        write_buckets(run(spark, args.data), args.output)
+        return
+    documents = corpus_table(spark, args.data, "documents")
+    results = run_resumably(documents, _steps(spark, args.data), args.stages)
+    for name, rows in {"documents": documents, **results}.items():
+        print(f"{name}: {rows.count()} rows")
+    write_buckets(results["packing"], args.output)
+
+
+def _steps(spark: SparkSession, sf_dir: str) -> dict[str, Step]:
+    return {name: partial(stage, spark, sf_dir=sf_dir) for name, stage in STAGES}
 
 
 if __name__ == "__main__":
