@@ -67,6 +67,21 @@ def test_empty_tables_pass_through_the_whole_run(spark, data_dir, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_kept_stages_are_reported_and_serve_a_second_run(spark, data_root, tmp_path, capsys):
+    def run_into(output: str) -> list[str]:
+        folders = ["--stages", str(tmp_path / "stages"), "--output", str(tmp_path / output)]
+        corpus_pipeline.main(["--data", str(data_root / "sf0.001"), *folders])
+        return capsys.readouterr().out.splitlines()
+
+    report = run_into("first")
+    written = set((tmp_path / "stages").rglob("*"))
+    assert [line.split(":")[0] for line in report] == ["documents", *dict(corpus_pipeline.STAGES)]
+    assert run_into("second") == report and set((tmp_path / "stages").rglob("*")) == written
+    assert report[-1] == f"packing: {spark.read.parquet(str(tmp_path / 'second')).count()} rows"
+    with pytest.raises(SystemExit):
+        run_into("second")
+
+
 def test_the_commands_write_sequences_and_reports(spark, data_root, tmp_path):
     corpus, sequences, report = data_root / "sf0.001", tmp_path / "sequences", tmp_path / "report"
     corpus_pipeline.main(["--data", str(corpus), "--output", str(sequences)])
