@@ -235,6 +235,10 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
 def _text_between_spans() -> Column:
     starts = F.concat(F.array(F.lit(0)), "spans.end_byte")
     ends = F.concat("spans.first_byte", F.array(F.octet_length("text")))
-    raw = F.col("text").cast("binary")
-    parts = F.zip_with(starts, ends, lambda start, end: raw.substr(start + 1, end - start))
-    return F.array_join(parts.cast("array<string>"), "")
+
+    def joined(raw: Column) -> Column:
+        parts = F.zip_with(starts, ends, lambda start, end: raw.substr(start + 1, end - start))
+        return F.array_join(parts.cast("array<string>"), "")
+
+    # As a lambda's argument, the text is turned into bytes once and not again for every span.
+    return F.transform(F.array(F.col("text").cast("binary")), joined)[0]
