@@ -2,6 +2,9 @@
 
 A text is read in consecutive windows, forwards and backwards. The two states at each byte give that
 position's probabilities, and their mean over all positions gives the document's.
+
+The network must choose among the languages that it knows, and does so firmly even for a script that
+it has never seen. So a text's score is scaled by the share of it that is in known scripts.
 """
 
 from dataclasses import dataclass
@@ -26,6 +29,10 @@ _EXCERPT_CHARS = 512
 _WINDOWS_PER_UPDATE = 96
 _WINDOWS_AT_ONCE = 512
 _LEARNING_RATE = 0.02
+# A script is known if its characters open this share of the sampled bytes of some language.
+_MIN_SCRIPT_SHARE = 0.001
+# The size of a character outside ASCII by its first byte in UTF-8, which also tells its script.
+_WIDE_CHARACTER_BYTES = np.repeat(np.uint8([0, 2, 3, 4]), [192, 32, 16, 16])
 _HAS_LETTER = r"coalesce(text RLIKE r'\p{L}', false)"
 
 
@@ -74,18 +81,23 @@ class ByteNetwork:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A trained network, and the sorted names of the languages that it tells apart."""
+    """A trained network, and the sorted names of the languages that it tells apart.
+
+    ``foreign_sizes`` maps a byte that opens a character of an unknown script to that character's
+    size, and every other byte to 0.
+    """
 
     languages: list[str]
     network: ByteNetwork
+    foreign_sizes: bytes
 
     def identify(self, documents: DataFrame, label_bytes: bool = False) -> DataFrame:
         """Add ``lang_pred``, the likeliest language of each whole text, and its ``score``.
 
         Only the text is read. One that is null or has no letter gets ``und`` and 0, as do all if
-        there was nothing to learn from. Ties go to the first language by name. With
-        ``label_bytes``, ``byte_languages`` holds for each byte of the text its language's place in
-        ``languages``.
+        there was nothing to learn from. One in an unknown script gets a learned language with a
+        low score. Ties go to the first language by name. With ``label_bytes``, ``byte_languages``
+        holds for each byte of the text its language's place in ``languages``.
         """
         shared = Shared(documents.sparkSession, self)
 
@@ -95,7 +107,8 @@ class LanguageIdentifier:
             decided = has_letter.to_numpy(zero_copy_only=False) & bool(model.languages)
             names = np.array([*model.languages, UNDETERMINED], object)
             best = np.where(decided, chances.argmax(axis=1), -1)
-            return names[best], chances.max(axis=1).clip(0, 1) * decided, labels
+            scores = chances.max(axis=1).clip(0, 1) * model._known_share(texts)
+            return names[best], scores * decided, labels
 
         schema = "lang_pred string, score double" + ", byte_languages binary" * label_bytes
         return with_text_results(documents, predict, schema, F.expr(_HAS_LETTER))
@@ -112,6 +125,12 @@ class LanguageIdentifier:
         is_sure = (F.col("score") >= min_score) | (F.octet_length("text") < WINDOW_BYTES)
         return identified.where(wanted & is_sure).select("row.*")
 
+    def _known_share(self, texts: Texts) -> np.ndarray:
+        sizes = np.frombuffer(texts.data.translate(self.foreign_sizes), np.uint8)
+        places = np.flatnonzero(sizes)
+        foreign = per_segment(sizes[places], np.searchsorted(places, texts.offsets), dtype=np.int64)
+        return (1 - foreign / np.maximum(texts.lengths, 1)).clip(0)
+
     def _label(self, texts: Texts, label_bytes: bool) -> tuple[np.ndarray, pa.Array | None]:
         """The mean probabilities of each text, and if wanted the label of each of its bytes."""
         data = np.frombuffer(texts.data.lower(), np.uint8)
@@ -148,9 +167,20 @@ def fit_language_identifier(
     languages, targets = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(seed)
     network = ByteNetwork(max(1, len(languages)), state_size, random)
+    texts = Texts.of(sample["text"].combine_chunks())
     if len(languages) > 1:
-        _train(network, Texts.of(sample["text"].combine_chunks()), targets, updates, random)
-    return LanguageIdentifier(languages.tolist(), network)
+        _train(network, texts, targets, updates, random)
+    return LanguageIdentifier(languages.tolist(), network, _foreign_sizes(texts, targets))
+
+
+def _foreign_sizes(texts: Texts, targets: np.ndarray) -> bytes:
+    data = np.frombuffer(texts.data, np.uint8)
+    language_of_byte = np.repeat(targets.astype(np.uint8), texts.lengths)
+    sizes = _WIDE_CHARACTER_BYTES.copy()
+    for language in np.unique(targets):
+        counts = np.bincount(data[language_of_byte == language], minlength=len(sizes))
+        sizes[counts >= _MIN_SCRIPT_SHARE * counts.sum()] = 0
+    return sizes.tobytes()
 
 
 def _train(

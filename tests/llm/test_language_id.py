@@ -67,6 +67,23 @@ def test_the_filter_keeps_whole_rows_of_the_wanted_languages(spark, identifier):
     )
 
 
+def test_an_unknown_script_is_rejected_unless_it_is_a_small_part(spark, identifier):
+    # Made up: sentences in scripts that none of the learned languages uses.
+    foreign = ["Αυτό είναι ένα κείμενο. ", "日本語のテキストです。", "هذا نص عن الطقس "]
+    rows = [*((1, text * 9) for text in foreign), *((2, text + prose(99, 1)) for text in foreign)]
+    documents = documents_of(spark, rows)
+    assert_rows(identifier.keep_identified(documents), rows[3:])
+    for found in identifier.identify(documents.where("doc_id = 1")).collect():
+        assert found.lang_pred in LANGUAGES and found.score < 0.2
+
+
+def test_a_stray_character_in_training_does_not_make_its_script_known(spark):
+    rows = [*((prose(40, seed), "north") for seed in range(30)), ("kra α", "north")]
+    learned = fit_language_identifier(literal_rows(spark, rows, LABELLED))
+    found = learned.identify(documents_of(spark, [(1, "αα"), (2, "αα kra"), (3, "kra")]))
+    assert_rows(found.select("doc_id", "score"), [(1, 0.0), (2, 0.5), (3, 1.0)])
+
+
 @pytest.mark.parametrize(
     ("rows", "expected"), [([], (UNDETERMINED, 0.0)), ([("a", "x")], ("x", 1.0))]
 )
