@@ -8,6 +8,7 @@ it has never seen. So a text's score is scaled by the share of it that is in kno
 """
 
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -91,15 +92,18 @@ class LanguageIdentifier:
     network: ByteNetwork
     foreign_sizes: bytes
 
-    def identify(self, documents: DataFrame, label_bytes: bool = False) -> DataFrame:
+    def identify(
+        self, documents: DataFrame, label_bytes: bool = False, runner_up: bool = False
+    ) -> DataFrame:
         """Add ``lang_pred``, the likeliest language of each whole text, and its ``score``.
 
         Only the text is read. One that is null or has no letter gets ``und`` and 0, as do all if
         there was nothing to learn from. One in an unknown script gets a learned language with a
         low score. Ties go to the first language by name. With ``label_bytes``, ``byte_languages``
-        holds for each byte of the text its language's place in ``languages``.
+        holds for each byte of the text its language's place in ``languages``. With ``runner_up``,
+        ``second_score`` is that of the next likeliest language, or 0 if there is none.
         """
-        shared = Shared(documents.sparkSession, self)
+        shared, asked = Shared(documents.sparkSession, self), (label_bytes, runner_up)
 
         def predict(texts: Texts, has_letter: pa.Array) -> tuple:
             model = shared.value
@@ -107,23 +111,32 @@ class LanguageIdentifier:
             decided = has_letter.to_numpy(zero_copy_only=False) & bool(model.languages)
             names = np.array([*model.languages, UNDETERMINED], object)
             best = np.where(decided, chances.argmax(axis=1), -1)
-            scores = chances.max(axis=1).clip(0, 1) * model._known_share(texts)
-            return names[best], scores * decided, labels
+            rising = np.sort(np.pad(chances, ((0, 0), (1, 0)))).clip(0, 1)
+            second, first = rising[:, -2:].T * model._known_share(texts) * decided
+            return names[best], first, *compress((labels, second), asked)
 
-        schema = "lang_pred string, score double" + ", byte_languages binary" * label_bytes
+        extras = compress(("byte_languages binary", "second_score double"), asked)
+        schema = ", ".join(["lang_pred string", "score double", *extras])
         return with_text_results(documents, predict, schema, F.expr(_HAS_LETTER))
 
     def keep_identified(
-        self, documents: DataFrame, min_score: float = 0.5, languages: list[str] | None = None
+        self,
+        documents: DataFrame,
+        min_score: float = 0.5,
+        languages: list[str] | None = None,
+        min_pair_score: float = 0.75,
     ) -> DataFrame:
         """The documents, unchanged, that reach ``min_score`` in one of ``languages``, or in any.
 
+        A bilingual text passes too, if its two likeliest languages add up to ``min_pair_score``.
         A text shorter than a window needs no particular score: it is unsure for want of evidence.
         """
-        identified = self.identify(documents.select(F.struct("*").alias("row"), "text"))
+        packed = documents.select(F.struct("*").alias("row"), "text")
+        identified = self.identify(packed, runner_up=True)
         wanted = F.col("lang_pred").isin(self.languages if languages is None else languages)
         is_sure = (F.col("score") >= min_score) | (F.octet_length("text") < WINDOW_BYTES)
-        return identified.where(wanted & is_sure).select("row.*")
+        is_bilingual = F.col("score") + F.col("second_score") >= min_pair_score
+        return identified.where(wanted & (is_sure | is_bilingual)).select("row.*")
 
     def _known_share(self, texts: Texts) -> np.ndarray:
         sizes = np.frombuffer(texts.data.translate(self.foreign_sizes), np.uint8)

@@ -67,6 +67,15 @@ def test_the_filter_keeps_whole_rows_of_the_wanted_languages(spark, identifier):
     )
 
 
+def test_a_text_split_evenly_between_two_languages_is_kept(spark, identifier):
+    sizes = dict(zip(LANGUAGES, (3000, 3000, 600)))
+    parts = (prose(2000, 1, lang).encode()[:size] for lang, size in sizes.items())
+    documents = documents_of(spark, [(1, b" ".join(parts).decode(errors="ignore"))], "second_score")
+    found = identifier.identify(documents, runner_up=True).first()
+    assert 0.4 < found.second_score <= found.score < 0.5
+    assert_rows(identifier.keep_identified(documents), documents)
+
+
 def test_an_unknown_script_is_rejected_unless_it_is_a_small_part(spark, identifier):
     # Made up: sentences in scripts that none of the learned languages uses.
     foreign = ["Αυτό είναι ένα κείμενο. ", "日本語のテキストです。", "هذا نص عن الطقس "]
