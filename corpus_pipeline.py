@@ -35,7 +35,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not mostly in one learned language."""
+    """Drop texts that are null, letterless, or not mostly in one or two learned languages."""
     return language_identifier(docs).keep_identified(docs)
 
 
