@@ -3,6 +3,9 @@
 Two documents are linked if their 64-bit fingerprints differ in at most ``max_distance`` bits, and
 groups are the connected components of those links. Equal fingerprints act as one throughout, so any
 number of copies costs no more than a single document.
+
+Tables with a row for every document or fingerprint are joined by sorting and merging. Their files
+are small enough for Spark to broadcast them, but in memory they are many times larger.
 """
 
 from itertools import combinations
@@ -130,7 +133,8 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int, crowd:
     rooted = distinct.join(roots, "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     names = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    return prints.join(rooted.join(names, "root"), "fingerprint")
+    components = rooted.join(names.hint("merge"), "root")
+    return prints.join(components.hint("merge"), "fingerprint")
 
 
 def _majority_bits(hashes: pa.Array) -> pa.Array:
@@ -174,8 +178,9 @@ def _variant_links(marked: DataFrame, segments: list[np.ndarray], max_distance:
     probes = variants.withColumnRenamed("fingerprint", "a")
     index = variants.where("NOT is_crowded").selectExpr("variant", "bits", "fingerprint AS b")
     difference, wildcard = F.expr("a ^ b"), _longs(wildcards)[F.col("variant")]
+    # Spark's estimate of size counts one row per fingerprint, not one per variant.
     return (
-        probes.join(index, ["variant", "bits"])
+        probes.join(index.hint("merge"), ["variant", "bits"])
         .where("a < b OR is_crowded")
         .where(F.bit_count(difference) <= max_distance)
         .where(difference.bitwiseAND(wildcard) == wildcard)

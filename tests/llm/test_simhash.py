@@ -1,6 +1,7 @@
 """SimHash groups against a comparison of every pair."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -9,8 +10,9 @@ import xxhash
 
 from roadflow.llm import queries
 from roadflow.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicate_groups
+from roadflow.sources import workspace
 from roadflow.sources.table import literal_rows
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, plan_of, rows_of
 from tests.llm.corpus import documents_of, odd_rows, prose, spaced_words, stored_rows
 
 
@@ -61,6 +63,11 @@ def near_copies(count: int) -> list[tuple]:
     return [(n, " ".join([*words[:n], "changed", *words[n + 1 :]])) for n in range(count)]
 
 
+def broadcast_keys(*plans: str) -> set[str]:
+    """The first key column of every join that broadcasts one of its sides."""
+    return set(re.findall(r"BroadcastHashJoin \[(?:coalesce\()?(\w+)#", "\n".join(plans)))
+
+
 @pytest.mark.parametrize(
     ("max_distance", "crowd"), [(0, 3), (1, 3), (2, 0), (2, 3), (2, 999), (3, 3), (3, 999), (4, 5)]
 )
@@ -85,6 +92,17 @@ def test_a_crowd_that_shares_a_segment_is_never_paired(spark):
     assert close_fingerprints(crowd).distinct().count() == close > 0
 
 
+def test_variants_are_not_broadcast_however_small_the_file_of_fingerprints(spark):
+    prints = workspace.materialize(spark.range(1_000).selectExpr("xxhash64(id) AS fingerprint"))
+    plan = plan_of(close_fingerprints(prints))
+    assert "SortMergeJoin [variant" in plan and not broadcast_keys(plan)
+
+
+def test_documents_get_their_groups_without_a_broadcast(spark):
+    groups = near_duplicate_groups(documents_of(spark, near_copies(3)))
+    assert not broadcast_keys(plan_of(groups))
+
+
 def test_groups_of_odd_rows_equal_a_comparison_of_all_pairs(spark):
     rows = [*odd_rows(), *near_copies(80), (90, "ONE  two"), (91, "one two"), (92, "a b c d")]
     expected = [(doc_id, signed(bits), first) for doc_id, bits, first in plain_groups(rows)]
