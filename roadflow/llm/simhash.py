@@ -75,7 +75,7 @@ def drop_near_duplicates(
     keys = materialize(keys)
     kept_text = F.min("text_hash").alias("kept_text")
     firsts = keys.where("is_first")
-    firsts = firsts.join(firsts.groupBy("root").agg(kept_text), "root")
+    firsts = firsts.join(firsts.groupBy("root").agg(kept_text).hint("merge"), "root")
     # Where the smallest id is on several rows, all of them go at first, and one is put back.
     tied = materialize(firsts.where("text_hash != kept_text OR count > 1"))
     going = keys.where("NOT is_first").select(*_ROW_KEY).union(tied.select(*_ROW_KEY))

@@ -117,6 +117,19 @@ def test_exactly_one_whole_row_of_each_group_stays(spark):
     assert_rows(kept, [(*row, "extra", "extra", "extra") for row in firsts])
 
 
+def test_dropping_copies_broadcasts_neither_variants_nor_a_row_per_group(spark, monkeypatch):
+    plans, store = [], workspace.stored
+
+    def store_and_record(rows, folder):
+        plans.append(plan_of(rows))
+        return store(rows, folder)
+
+    monkeypatch.setattr(workspace, "stored", store_and_record)
+    kept = drop_near_duplicates(documents_of(spark, [(1, "a b c"), (2, "A B C"), (3, "d e f")]))
+    assert_rows(kept, [(1, "a b c"), (3, "d e f")])
+    assert plans and not broadcast_keys(*plans, plan_of(kept)) & {"variant", "root"}
+
+
 def test_no_documents_give_no_groups(spark):
     assert drop_near_duplicates(documents_of(spark, [])).collect() == []
 
