@@ -7,7 +7,7 @@ squares cancel. Each task summarises its own readings, so only summaries are eve
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,46 +102,35 @@ def merge_moments(
 
     A group's centred sum is that of its parts plus the weighted spread of their means.
     """
-    mean_x, mean_y = (f"sum(records_count * mean_{axis}) / sum(records_count)" for axis in "xy")
-
-    def spread(a: str, overall_a: str, b: str) -> str:
-        """The sum of ``n * (a - overall_a) * (b - overall_b)`` over the parts, in one pass.
-
-        The first two factors sum to 0, so ``b`` may be centred anywhere, and Spark's unweighted
-        covariance does that without ever squaring a large value.
-        """
-        weighted = f"covar_pop(records_count * {a}, {b})"
-        return f"count(*) * ({weighted} - {overall_a} * covar_pop(records_count, {b}))"
-
-    return parts.groupBy(*key).agg(
-        *named(
-            records_count="sum(records_count)",
-            mean_x=mean_x,
-            mean_y=mean_y,
-            sxx=f"sum(sxx) + abs({spread('mean_x', mean_x, 'mean_x')})",
-            sxy=f"sum(sxy) + {spread('mean_x', mean_x, 'mean_y')}",
-            syy=f"sum(syy) + abs({spread('mean_y', mean_y, 'mean_y')})",
-            min_y="min(min_y)",
-            max_y="max(max_y)",
-            **extra,
-        )
-    )
+    return parts.groupBy(*key).agg(*named(**_merged(_totals_of_parts()), **extra))
 
 
 def multi_resolution_moments(readings: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """The moments per sensor and window for several ``window_seconds``, from one scan.
 
-    The finest summaries are shuffled once, into blocks that no window crosses, and are copied
-    for each size only after that.
+    The finest summaries, the *panes*, are shuffled into blocks that no window crosses and sorted
+    by time. Wider windows are merged as the panes stream by, so a task holds one window of each
+    size at a time. Sizes that divide one another share a single sort.
     """
+    finest, block = math.gcd(*sizes), math.lcm(*sizes)
+    widest_first = sorted(set(sizes) - {finest} | {block}, reverse=True)
+    numbers = {size: f"number_{size}" for size in widest_first}
     panes = (
-        window_moments(readings, math.gcd(*sizes))
-        .withColumn("block", window_number("window_start", math.lcm(*sizes)))
-        .repartition("sensor_id", "block")
-        .withColumn("window_seconds", F.explode(F.lit(sorted(set(sizes))).cast("array<bigint>")))
+        window_moments(readings, finest)
+        .withColumn(numbers[block], window_number("window_start", block))
+        .repartition("sensor_id", numbers[block])
+        .withColumns({numbers[n]: window_number("window_start", n) for n in widest_first[1:]})
+        .sortWithinPartitions("sensor_id", *numbers.values(), "window_start")
     )
-    parts = move_to_window(panes, window_start("window_start", "window_seconds"))
-    return merge_moments(parts, ("block", "window_seconds", *WINDOW_KEY)).drop("block")
+    windows = {size: f"window_{size}" for size in sorted(set(sizes), reverse=True)}
+    for size, name in windows.items():
+        if size == finest:
+            panes = panes.withColumn(name, _window_struct(size, MOMENT_COLUMNS))
+        else:
+            enclosing = [number for wider, number in numbers.items() if wider % size == 0]
+            panes = _with_merged_window(panes, name, size, ["sensor_id", *enclosing])
+    found = panes.select("sensor_id", F.explode(F.array(*windows.values())).alias("found"))
+    return found.where("found IS NOT NULL").select("sensor_id", "found.*")
 
 
 def flow_statistics() -> list[Column]:
@@ -178,3 +167,65 @@ def with_line(moments: DataFrame) -> DataFrame:
             sse=f"if({unexplained} > {_ROUNDING}, {unexplained}, 0D)",
         ),
     )
+
+
+def _totals_of_parts(mean_x: str = "mean_x") -> dict[str, str]:
+    """SQL for the aggregates over several parts from which their merged moments follow."""
+    return {
+        "parts": "count(*)",
+        "n": "sum(records_count)",
+        "sum_x": f"sum(records_count * {mean_x})",
+        "sum_y": "sum(records_count * mean_y)",
+        "inner_xx": "sum(sxx)",
+        "inner_xy": "sum(sxy)",
+        "inner_yy": "sum(syy)",
+        "weighted_xx": f"covar_pop(records_count * {mean_x}, {mean_x})",
+        "weighted_xy": f"covar_pop(records_count * {mean_x}, mean_y)",
+        "weighted_yy": "covar_pop(records_count * mean_y, mean_y)",
+        "weight_x": f"covar_pop(records_count, {mean_x})",
+        "weight_y": "covar_pop(records_count, mean_y)",
+        "lowest": "min(min_y)",
+        "highest": "max(max_y)",
+    }
+
+
+def _merged(totals: Mapping[str, str]) -> dict[str, str]:
+    """SQL for the merged moments, given SQL for each of :func:`_totals_of_parts`."""
+    means = {axis: f"{totals[f'sum_{axis}']} / {totals['n']}" for axis in "xy"}
+
+    def spread(a: str, b: str) -> str:
+        """The sum of ``n * (a - overall_a) * (b - overall_b)`` over the parts' means, in one pass.
+
+        The first two factors sum to 0, so ``b`` may be centred anywhere, and Spark's unweighted
+        covariance does that without ever squaring a large value.
+        """
+        weighted, weight = totals[f"weighted_{a}{b}"], totals[f"weight_{b}"]
+        return f"{totals['parts']} * ({weighted} - {means[a]} * {weight})"
+
+    return {
+        "records_count": totals["n"],
+        "mean_x": means["x"],
+        "mean_y": means["y"],
+        "sxx": f"{totals['inner_xx']} + abs({spread('x', 'x')})",
+        "sxy": f"{totals['inner_xy']} + {spread('x', 'y')}",
+        "syy": f"{totals['inner_yy']} + abs({spread('y', 'y')})",
+        "min_y": totals["lowest"],
+        "max_y": totals["highest"],
+    }
+
+
+def _with_merged_window(panes: DataFrame, name: str, size: int, key: Sequence[str]) -> DataFrame:
+    """Add the merged window of the panes that share ``key`` to the first of them; else null."""
+    mean_x = f"(mean_x + pmod(unix_seconds(window_start), {size}))"
+    totals = _totals_of_parts(mean_x) | {"first_pane": "min(window_start)"}
+    over = f"OVER (PARTITION BY {', '.join(key)})"
+    summed = panes.select("*", *named(**{total: f"{sql} {over}" for total, sql in totals.items()}))
+    merged = _window_struct(size, named(**_merged({total: total for total in totals})))
+    is_first = F.expr("window_start = first_pane")
+    return summed.select(*panes.columns, F.when(is_first, merged).alias(name))
+
+
+def _window_struct(size: int, moments: Iterable[str | Column]) -> Column:
+    """The window of ``size`` seconds in which a pane lies, with the given moments."""
+    start = window_start("window_start", size)
+    return F.struct(*named(window_seconds=f"{size}L", window_start=start), *moments)

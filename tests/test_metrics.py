@@ -63,6 +63,15 @@ def test_large_nearly_constant_values_keep_their_precision(spark):
         assert_rows(whole_hour, [(1.0, 0.25)])
 
 
+@pytest.mark.parametrize("sizes", [(600,), (3600, 900, 900, 86400), (600, 900), (420, 600, 1800)])
+def test_every_resolution_equals_windows_of_that_size_alone(spark, sizes):
+    seconds = [*range(-4000, 9000, 137), 50, 50, 90_000, -T0.timestamp() - 1, -T0.timestamp()]
+    rows = [(sensor, t, float(sensor * t % 101)) for sensor in (1, 2) for t in seconds]
+    readings = readings_of(spark, rows + INVALID_ROWS)
+    alone = [(size, *row) for size in set(sizes) for row in rows_of(window_metrics(readings, size))]
+    assert_rows(multi_resolution_metrics(readings, sizes), alone)
+
+
 points = st.lists(st.tuples(st.integers(0, 3599), st.integers(0, 80_000)), min_size=1, max_size=12)
 
 

@@ -55,6 +55,12 @@ def test_one_scan_is_aggregated_before_any_shuffle_and_without_python(plan, name
     assert "Python" not in text and "SinglePartition" not in text
 
 
+def test_the_window_sweep_keeps_no_table_of_the_windows_of_every_size(plan):
+    grouping_keys = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan("window_size_sweep"))
+    by_size = [keys for keys in grouping_keys if "window_seconds" in keys]
+    assert by_size and not any("window_start" in keys for keys in by_size)
+
+
 def test_preparation_has_no_shuffle_and_parses_each_time_once(spark, data_dir):
     text = plan_of(virtual_sensors(dataset.export_rows(spark, data_dir), PERIOD))
     assert "Exchange" not in text
