@@ -61,6 +61,12 @@ def test_the_window_sweep_keeps_no_table_of_the_windows_of_every_size(plan):
     assert by_size and not any("window_start" in keys for keys in by_size)
 
 
+def test_all_zoom_levels_are_merged_along_one_sort(plan):
+    after_last_shuffle = plan("multi_resolution_metrics").partition("Exchange")[0]
+    assert after_last_shuffle.count("Sort [") == 1
+    assert "Aggregate" not in after_last_shuffle
+
+
 def test_preparation_has_no_shuffle_and_parses_each_time_once(spark, data_dir):
     text = plan_of(virtual_sensors(dataset.export_rows(spark, data_dir), PERIOD))
     assert "Exchange" not in text
