@@ -21,7 +21,7 @@ _HOUR_PAIRS = """metrics earlier JOIN metrics later
 
 def multi_resolution_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics and trends per quarter of an hour, hour, day and week, for zooming."""
-    return metrics.multi_resolution_metrics(dataset.history(spark, data_dir))
+    return metrics.multi_resolution_metrics(dataset.history_in_small_splits(spark, data_dir))
 
 
 MULTI_RESOLUTION_METRICS_SQL = f"""
@@ -42,7 +42,7 @@ _SLIDING_COLUMNS = (
 
 def sliding_window_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour-long trends renewed every 15 minutes, which catch a rise across the turn of an hour."""
-    windows = metrics.sliding_window_metrics(dataset.history(spark, data_dir))
+    windows = metrics.sliding_window_metrics(dataset.history_in_small_splits(spark, data_dir))
     return windows.select(*_SLIDING_COLUMNS)
 
 

@@ -27,7 +27,7 @@ TREND_THRESHOLD_SWEEP_SQL = f"""
 
 def window_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's expected error under six window sizes, and the size that suits it best."""
-    return tuning.window_size_sweep(dataset.history(spark, data_dir))
+    return tuning.window_size_sweep(dataset.history_in_small_splits(spark, data_dir))
 
 
 WINDOW_SIZE_SWEEP_SQL = f"""

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.schemas import AUDIT_LOG, FEED, READINGS
+from roadflow.sources.parquet import read_in_splits
+
+SMALL_SPLIT_BYTES = 16 << 20
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -10,6 +13,16 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table(spark, data_dir, "measurements_history", READINGS.ddl)
 
 
+def history_in_small_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of :func:`history`, for summing up in windows of only a few readings each.
+
+    A scanning task holds the summaries of its whole split, and for such windows these take
+    about ten times the split's bytes. Small splits keep that from growing with the archive.
+    """
+    path = f"{data_dir}/measurements_history.parquet"
+    return read_in_splits(spark, path, READINGS.ddl, SMALL_SPLIT_BYTES)
+
+
 def demo(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-second readings that the operational database holds."""
     return _table(spark, data_dir, "measurements_demo", READINGS.ddl)

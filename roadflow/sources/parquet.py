@@ -1,9 +1,10 @@
 """Tables kept as folders of Parquet files."""
 
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, suppress
 from datetime import date
 from typing import Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,23 @@ def microsecond_times(spark: SparkSession) -> AbstractContextManager[None]:
     return session_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
+def read_in_splits(spark: SparkSession, path: str, ddl: str, split_bytes: int) -> DataFrame:
+    """Read every row, with about ``split_bytes`` at most in a task; row groups stay whole.
+
+    Spark takes the split size from the session that opened the files, and only when they are
+    scanned. They are therefore opened in a copy of the session, which leaves other scans alone.
+    """
+    reader = spark.newSession()
+    for key, value in spark.conf.getAll.items() - reader.conf.getAll.items():
+        # Settings of the whole application cannot be set per session, and need no copy.
+        with suppress(AnalysisException):
+            reader.conf.set(key, value)
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    reader.conf.set("spark.sql.files.maxPartitionBytes", min(split_bytes, task_bytes))
+    # A union belongs to the session of its first side, and Spark plans the empty side away.
+    return literal_rows(spark, [], ddl).union(reader.read.schema(ddl).parquet(path))
+
+
 def write_parquet(
     rows: DataFrame,
     folder: str,
