rolling_local_regression: hold less in each task

Symptom: On a 1 GB archive, with 1.5 GB of heap a core, the query spilled 1,743 MB to disk.
Evidence: The event log puts 1,704 MB in the scan, which keeps 32 running aggregates for every pack of eight seconds, however few have a reading. The rest is in the window sorts, whose tasks Spark sizes by the compact packs and not by the rows made from them.
Fix: Give each task less to hold: packs of four seconds, and a sorting task for every 4 MB of input. The arithmetic and the results are unchanged.
Effect: at 1 GB of input CPU 1018 -> 939 s, shuffle 4.09 -> 3.74 GB, spill 2.09 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 1107 -> 805 MB; at 6 GB of input CPU 5018 -> 3836 s, shuffle 23.90 -> 22.08 GB, spill 12.31 -> 0.00 GB, read 5.87 -> 5.87 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 1074 -> 805 MB; with hot keys, at 1 GB of input CPU 1196 -> 816 s, shuffle 4.00 -> 3.79 GB, spill 2.03 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 1074 -> 805 MB.

@@ -13,13 +13,17 @@ from roadflow.functions.expressions import named
 PACK_SECONDS = 8
 
 
-def pack_seconds(readings: DataFrame, *keys: Column, **aggregates: str) -> DataFrame:
+def pack_seconds(
+    readings: DataFrame, *keys: Column, width: int = PACK_SECONDS, **aggregates: str
+) -> DataFrame:
     """Per sensor, ``pack_start`` in seconds and ``keys``, an array for each of ``aggregates``.
 
-    In their SQL, ``{value}`` stands for the values of one second.
+    In their SQL, ``{value}`` stands for the values of one second. A pack spans ``width`` seconds,
+    a power of two. Its empty seconds take as much memory as the others, so the more aggregates a
+    second needs, the narrower a pack should be.
     """
-    slot = f"unix_seconds(measured_at) & {PACK_SECONDS - 1}"
-    values = [f"if(slot = {place}, value, NULL)" for place in range(PACK_SECONDS)]
+    slot = f"unix_seconds(measured_at) & {width - 1}"
+    values = [f"if(slot = {place}, value, NULL)" for place in range(width)]
     arrays = {
         name: f"array({', '.join(formula.format(value=value) for value in values)})"
         for name, formula in aggregates.items()

@@ -7,12 +7,19 @@ from roadflow.functions.clock import HOUR, MINUTE
 from roadflow.functions.expressions import named
 from roadflow.operators.cleaning import live_readings, valid_readings
 from roadflow.operators.moments import assign_windows, window_moments, with_line
-from roadflow.operators.packs import PACK_SECONDS, pack_seconds, unpack_seconds
+from roadflow.operators.packs import pack_seconds, unpack_seconds
 from roadflow.schemas import READING_COLUMNS, WINDOW_KEY
+from roadflow.session import partitions_for
 from roadflow.sources.workspace import materialize
 
 _BLOCKS_PER_STRETCH = 24
 
+# A scanning task holds all its packs, with four running aggregates for each of their seconds.
+_PACK_WIDTH = 4
+
+# Rows being sorted take dozens of times the room that they take in Parquet.
+_INPUT_BYTES_PER_SORT = 4 << 20
+
 
 def rolling_regression(readings: DataFrame, frame_seconds: int = HOUR) -> DataFrame:
     """At each second with a reading, the mean and the line of the frame that ends there.
@@ -21,9 +28,13 @@ def rolling_regression(readings: DataFrame, frame_seconds: int = HOUR) -> DataFr
     tail of the block before, and both are running sums. That takes constant work per row where
     a sliding frame would revisit every row in it, and nothing is ever subtracted. Blocks are
     shuffled in stretches, so nearly all rows are copied for the next block only afterwards.
+
+    Spark would size the sorting tasks by the shuffled packs, which are far smaller than the rows
+    made from them. Their number therefore follows the size of the input.
     """
     packs = pack_seconds(
         valid_readings(readings),
+        width=_PACK_WIDTH,
         mean="if(min({value}) = max({value}), min({value}), sum({value}) / count({value}))",
         copies="count({value})",
     )
@@ -33,9 +44,10 @@ def rolling_regression(readings: DataFrame, frame_seconds: int = HOUR) -> DataFr
     head = f"OVER ({in_block} ROWS UNBOUNDED PRECEDING)"
     own_block = f"floor(second / {frame_seconds})"
     blocks = (own_block, f"({own_block} + 1)")
-    reach = ("pack_start", f"(pack_start + {PACK_SECONDS - 1 + frame_seconds})")
+    reach = ("pack_start", f"(pack_start + {_PACK_WIDTH - 1 + frame_seconds})")
     stretches = (f"floor({end} / {frame_seconds * _BLOCKS_PER_STRETCH})" for end in reach)
     dealt = packs.withColumn("stretch", F.expr(f"explode(sequence({', '.join(stretches)}))"))
+    tasks = partitions_for(readings, _INPUT_BYTES_PER_SORT)
     is_own = f"second >= block * {frame_seconds}"
     # Points are measured from the block's first, which is in all its frames, to keep sums small.
     x, y = "double(second - first_second)", "(mean - first_mean)"
@@ -47,7 +59,7 @@ def rolling_regression(readings: DataFrame, frame_seconds: int = HOUR) -> DataFr
     }
     slope = "coalesce(try_divide(n * sum_xy - sum_x * sum_y, n * sum_xx - sum_x * sum_x), 0D)"
     return (
-        unpack_seconds(dealt.repartition("sensor_id", "stretch"), "mean", "copies")
+        unpack_seconds(dealt.repartition(tasks, "sensor_id", "stretch"), "mean", "copies")
         .withColumn("block", F.expr(f"explode(array({', '.join(blocks)}))"))
         .where(f"floor(block / {_BLOCKS_PER_STRETCH}) = stretch")
         .withColumn("offset", F.expr(f"pmod(second, {frame_seconds})"))

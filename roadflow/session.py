@@ -1,9 +1,10 @@
 """Spark session set-up."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "roadflow", web_ui: bool = False) -> SparkSession:
@@ -27,3 +28,17 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.unset(key)
         else:
             spark.conf.set(key, previous)
+
+
+def partitions_for(rows: DataFrame, bytes_each: int) -> int:
+    """A partition for every ``bytes_each`` of the tables behind ``rows``, and one a core at least.
+
+    No row is read. If Spark knows no size, as for a database, the session's setting holds.
+    """
+    spark = rows.sparkSession
+    settings = spark._jsparkSession.sessionState().conf()
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(tables.apply(n).stats().sizeInBytes() for n in range(tables.size()))
+    if size >= settings.defaultSizeInBytes():
+        return settings.numShufflePartitions()
+    return max(math.ceil(size / bytes_each), spark.sparkContext.defaultParallelism)

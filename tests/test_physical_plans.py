@@ -7,8 +7,10 @@ import pytest
 
 from roadflow.jobs.metrics import ResultTables, run_metrics_job
 from roadflow.operators.overlay import virtual_sensors
+from roadflow.operators.regression import rolling_regression
 from roadflow.plans.catalogue import all_queries
 from roadflow.plans.exports import PERIOD
+from roadflow.schemas import READINGS
 from roadflow.sources import dataset
 from tests.helpers import plan_of
 
@@ -67,6 +69,22 @@ def test_all_zoom_levels_are_merged_along_one_sort(plan):
     assert "Aggregate" not in after_last_shuffle
 
 
+def test_the_rolling_line_scans_with_few_running_aggregates_per_pack(plan):
+    scan = plan("rolling_local_regression").rpartition("Exchange")[2]
+    assert scan.count("partial_") <= 16
+
+
+def test_the_rolling_line_sorts_a_larger_input_in_more_tasks(spark):
+    def tasks(readings) -> int:
+        return int(re.search(r"stretch#\w+, (\d+)\)", plan_of(rolling_regression(readings)))[1])
+
+    columns = ("id % 100 AS sensor_id", "timestamp_seconds(id) AS measured_at", "1D AS value")
+    few, many = (tasks(spark.range(rows).selectExpr(*columns)) for rows in (1 << 28, 1 << 31))
+    assert many == 8 * few
+    of_unknown_size = spark.createDataFrame(spark.sparkContext.emptyRDD(), READINGS.ddl)
+    assert tasks(of_unknown_size) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_preparation_has_no_shuffle_and_parses_each_time_once(spark, data_dir):
     text = plan_of(virtual_sensors(dataset.export_rows(spark, data_dir), PERIOD))
     assert "Exchange" not in text

@@ -10,7 +10,7 @@ import pytest
 from roadflow.operators import regression, trends, tuning
 from roadflow.operators.metrics import window_metrics
 from roadflow.operators.moments import additive_sums
-from tests.helpers import INVALID_ROWS, T0, assert_rows, at, feed_of, hour, readings_of
+from tests.helpers import INVALID_ROWS, T0, assert_rows, at, feed_of, hour, readings_of, rows_of
 
 
 def series(spark, points, sensor: int = 1):
@@ -46,6 +46,18 @@ def test_the_rolling_line_equals_a_fit_of_each_frame(spark, frame):
     assert_rows(regression.rolling_regression(series(spark, points.tolist()), frame), expected)
 
 
+def test_the_rolling_line_counts_repeats_exactly_and_skips_invalid_rows(spark):
+    seconds = range(-9, 9)
+    repeated = [(1, second + part, 0.1) for second in seconds for part in (0, 0, 0.5)]
+    conflicting = [(2, 3, 1.0), (2, 3, 3.0), (2, 4, 4.0), (2, 4, 4.0)]
+    readings = readings_of(spark, repeated + conflicting + INVALID_ROWS)
+    expected = [(1, at(second), 3 * (second + 10), 0.1, 0.0, 0.1) for second in seconds]
+    expected += [(2, at(3), 2, 2.0, 0.0, 2.0), (2, at(4), 4, 3.0, 2.0, 4.0)]
+    assert sorted(rows_of(regression.rolling_regression(readings))) == expected
+    for unusable in ([], INVALID_ROWS):
+        assert rows_of(regression.rolling_regression(readings_of(spark, unusable))) == []
+
+
 def test_a_trend_is_firm_only_if_its_whole_error_interval_is(spark):
     values = [(0, 10, 20), (0, 40, 20), (5, 5.3, 5), (9, 1)]
     points = [(h * 3600 + 100 * n, v) for h, own in enumerate(values) for n, v in enumerate(own)]
