archive_maintenance_run: scan expiring months once

Symptom: The run read 35.4 million rows for an input of 8.9 million.
Evidence: The event log shows that every roll-up scanned the expiring readings three times: for their file names, for the summaries, and for the months to empty. Further jobs searched months that were already empty.
Fix: Take file names from Spark's listing and tell empty months by their Parquet footers, so that only the summaries scan the readings. Files are still recorded first and emptied last.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 901 -> 762 s, shuffle 2.53 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.70 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3953 -> 2758 s, shuffle 15.13 -> 15.13 GB, spill 0.00 -> 0.00 GB, read 22.15 -> 22.14 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 654 -> 654 MB; with hot keys, at 1 GB of input CPU 1007 -> 802 s, shuffle 2.54 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.73 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -1,9 +1,11 @@
 """An archive that keeps recent months raw and older ones as hourly summaries."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import replace
 from datetime import date
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,8 @@ from roadflow.operators.moments import (
 from roadflow.schemas import READINGS, WINDOW_KEY, TableSpec
 from roadflow.sources import files
 from roadflow.sources.batches import BatchTable
-from roadflow.sources.parquet import MonthlyTable
+from roadflow.sources.parquet import MonthlyTable, paths_with_rows
+from roadflow.sources.table import literal_rows
 
 log = logging.getLogger(__name__)
 
@@ -98,7 +101,7 @@ class TieredHistory:
         tables, cutoff = self._raw_tables(), self.cutoff()
         parts = [table.read_months(cutoff) for table in tables]
         if cutoff:
-            parts.append(self._unsummarised(tables[1:], cutoff).drop("file"))
+            parts.append(self._unsummarised(tables[1:], cutoff))
             if not self._unsummarised([self.archive], cutoff).isEmpty():
                 log.warning("Rewritten months before %s do not count until restated", cutoff)
         return reduce(DataFrame.unionByName, parts)
@@ -131,16 +134,15 @@ class TieredHistory:
 
     def _unsummarised(self, tables: list[MonthlyTable], cutoff: date) -> DataFrame:
         recorded = self.summarised_files.read(before=self.summaries.next_number())
-        return self._rows_before(tables, cutoff).join(recorded, "file", "left_anti")
+        rows = _scan(self.spark, paths_with_rows(self.spark, _months_before(tables, cutoff)))
+        entries = _file_names(rows).join(recorded, "file", "left_anti").collect()
+        return _only_files(rows, {entry.file for entry in entries})
 
     def _rows_before(self, tables: list[MonthlyTable], cutoff: date) -> DataFrame:
-        """The rows of the months before ``cutoff``, with their ``file``: table, month and name."""
-        months = [t.month_folder(month) for t in tables for month in t.months() if month < cutoff]
-        rows = self.spark.read.schema(READINGS.ddl).parquet(*months)
-        return rows.withColumn("file", F.substring_index("_metadata.file_path", "/", -3))
+        return _scan(self.spark, _months_before(tables, cutoff))
 
     def _summarise(self, rows: DataFrame, cutoff: date, restates: bool = False) -> None:
-        names = rows.select("file", F.lit(restates).alias("restates")).distinct()
+        names = _file_names(rows).withColumn("restates", F.lit(restates)).coalesce(1)
         self.summarised_files.write(names, self.summaries.next_number(), f"{_CUTOFF_LABEL}{cutoff}")
         self._summarise_recorded_files()
 
@@ -151,20 +153,53 @@ class TieredHistory:
             return
         record = self.summarised_files.batches()[-1]
         cutoff = date.fromisoformat(record.label.removeprefix(_CUTOFF_LABEL))
-        names = self.summarised_files.scan([record])
-        readings = self._rows_before(self._raw_tables(), cutoff).join(names, "file", "left_semi")
-        if names.where("restates").isEmpty():
-            self.summaries.add(readings, number, record.label)
-        else:
+        entries = self.summarised_files.scan([record]).collect()
+        rows = self._rows_before(self._raw_tables(), cutoff)
+        readings = _only_files(rows, {entry.file for entry in entries})
+        if any(entry.restates for entry in entries):
             self.summaries.restate(readings, number, record.label)
+        else:
+            self.summaries.add(readings, number, record.label)
 
     def _empty_months_before(self, cutoff: date) -> None:
         """Months that are empty already are left alone."""
-        tables = {table.folder.rpartition("/")[2]: table for table in self._raw_tables()}
-        rows = self._rows_before(list(tables.values()), cutoff)
-        for (folder,) in rows.select(F.substring_index("file", "/", 2)).distinct().collect():
-            month = date.fromisoformat(f"{folder.rpartition('=')[2]}-01")
-            tables[folder.partition("/")[0]].clear_month(month)
+        months = _months_before(self._raw_tables(), cutoff)
+        for table, month in map(months.get, paths_with_rows(self.spark, months)):
+            table.clear_month(month)
+
+
+def _months_before(
+    tables: list[MonthlyTable], cutoff: date
+) -> dict[str, tuple[MonthlyTable, date]]:
+    """Each table's months before ``cutoff``, by their folders."""
+    return {t.month_folder(m): (t, m) for t in tables for m in t.months() if m < cutoff}
+
+
+def _scan(spark: SparkSession, paths: Collection[str]) -> DataFrame:
+    if not paths:
+        return literal_rows(spark, [], READINGS.ddl)
+    return spark.read.schema(READINGS.ddl).parquet(*paths)
+
+
+def _file_name(uri: str) -> str:
+    """What a raw file is recorded as: its table, month and name."""
+    return "/".join(uri.split("/")[-3:])
+
+
+def _file_names(rows: DataFrame) -> DataFrame:
+    """Each ``file`` behind ``rows``, from Spark's listing and without a scan."""
+    names = [(_file_name(uri),) for uri in files.input_files(rows)]
+    return literal_rows(rows.sparkSession, names, "file string")
+
+
+def _only_files(rows: DataFrame, names: Collection[str]) -> DataFrame:
+    """Narrow a scan of raw files to the named ones. It stays as it is if no other holds a row."""
+    listed = files.input_files(rows)
+    others = [unquote(uri) for uri in listed if _file_name(uri) not in names]
+    if not paths_with_rows(rows.sparkSession, others):
+        return rows
+    kept = [files.literal_path(uri) for uri in listed if _file_name(uri) in names]
+    return _scan(rows.sparkSession, kept)
 
 
 def _merged(moments: DataFrame) -> DataFrame:

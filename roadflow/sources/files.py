@@ -44,6 +44,13 @@ def entry_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in _as_texts(spark, paths))
 
 
+def data_files(spark: SparkSession, path: str) -> Iterator:
+    """The Hadoop status of each file at ``path`` that is neither hidden nor without a byte."""
+    file_system, location = locate(spark, path)
+    found = (entry for entry in file_system.listStatus(location) if entry.isFile())
+    return (file for file in found if file.getLen() and file.getPath().getName()[0] not in "_.")
+
+
 def input_files(rows: DataFrame) -> list[str]:
     """The URIs of the files that Spark has listed for ``rows``."""
     return _as_texts(rows.sparkSession, rows._jdf.inputFiles())

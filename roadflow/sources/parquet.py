@@ -1,7 +1,10 @@
 """Tables kept as folders of Parquet files."""
 
-from contextlib import AbstractContextManager, suppress
+from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, closing, suppress
 from datetime import date
+from itertools import compress
 from typing import Self
 
 from pyspark.errors import AnalysisException
@@ -16,6 +19,8 @@ from roadflow.sources.table import Table, literal_rows
 
 MONTH = "utc_month"
 
+_PATHS_AT_ONCE = 32
+
 
 def microsecond_times(spark: SparkSession) -> AbstractContextManager[None]:
     """While active, Parquet times get the statistics that Spark's default INT96 times lack."""
@@ -39,6 +44,23 @@ def read_in_splits(spark: SparkSession, path: str, ddl: str, split_bytes: int) -
     return literal_rows(spark, [], ddl).union(reader.read.schema(ddl).parquet(path))
 
 
+def paths_with_rows(spark: SparkSession, paths: Collection[str]) -> list[str]:
+    """The files or folders that hold any row. Only footers are read, mostly one for each path."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    source = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+
+    def row_count(file) -> int:
+        with closing(reader.open(source.fromStatus(file, settings))) as opened:
+            return opened.getRecordCount()
+
+    def has_rows(path: str) -> bool:
+        return any(map(row_count, files.data_files(spark, path)))
+
+    with ThreadPoolExecutor(_PATHS_AT_ONCE) as threads:
+        return list(compress(paths, threads.map(has_rows, paths)))
+
+
 def write_parquet(
     rows: DataFrame,
     folder: str,

@@ -1,8 +1,8 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -52,6 +52,23 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def files_scanned(spark: SparkSession) -> Iterator[list[str]]:
+    """Lists a file each time that the block collects, counts, caches or writes rows from it."""
+    frames, scanned = type(spark.range(0)), []
+
+    def noting(action):
+        def noted(frame):
+            scanned.extend(frame.inputFiles())
+            return action(frame)
+
+        return noted
+
+    actions = {name: noting(getattr(frames, name)) for name in ("collect", "count", "persist")}
+    with patch.multiple(frames, write=property(noting(frames.write.fget)), **actions):
+        yield scanned
+
+
 class Stop(Exception):
     """Stands for the loss of the whole application."""
 

@@ -22,6 +22,7 @@ from tests.helpers import (
     assert_rows,
     at,
     feed_of,
+    files_scanned,
     readings_of,
     rows_of,
     stop_at,
@@ -128,3 +129,40 @@ def test_a_delivery_counts_once_wherever_it_stops(spark, tmp_path, writes_before
     assert_rows(tiers, [("summary", 1), ("summary", 1), ("raw", 3)])
     assert (new_run().archive.read().count(), new_run().deliveries.read().count()) == (2, 1)
     assert set(tmp_path.glob("measurements_history/utc_month=2024-03/*")) == march
+
+
+def test_a_roll_up_scans_each_expiring_file_once(spark, tmp_path):
+    tiers = TieredHistory(spark, str(tmp_path))
+    tiers.load_history(readings_of(spark, [(1, day * DAY, 1.0) for day in (0, 1, 31, 60)]))
+    raw = tiers.archive.read().inputFiles()
+    with files_scanned(spark) as scanned:
+        tiers.roll_up(date(2024, 2, 1))
+        tiers.roll_up(date(2024, 3, 1))
+    assert [scanned.count(uri) for uri in raw] == [int("=2024-03" not in uri) for uri in raw]
+
+
+def test_emptied_months_are_left_alone_and_odd_deliveries_count_right(spark, tmp_path):
+    tiers = TieredHistory(spark, str(tmp_path))
+    tiers.load_history(readings_of(spark, [(1, 0, 1.0), (1, 31 * DAY, 1.0), *INVALID_ROWS] * 2))
+    tiers.roll_up(date(2024, 3, 1))
+    (tmp_path / "measurements_history" / "utc_month=2024-01" / "part-0.parquet").touch()
+    emptied = set(tmp_path.glob("measurements_history/*/*"))
+    deliveries = {"none": [], "invalid": INVALID_ROWS, "repeated": [(1, 31 * DAY, 3.0)] * 2}
+    for label, rows in deliveries.items():
+        tiers.add(readings_of(spark, rows), label)
+    assert set(tmp_path.glob("measurements_history/*/*")) == emptied
+    assert_rows(
+        tiers.hourly_trends(),
+        [(1, at(0), "summary", 1, 2, 1.0, 0.0), (1, at(31 * DAY), "summary", 1, 4, 2.0, 0.0)],
+    )
+
+
+def test_summarised_files_that_are_not_emptied_yet_stay_out_of_a_delivery(spark, tmp_path):
+    tiers = TieredHistory(spark, str(tmp_path / "100% of it"))
+    tiers.load_history(readings_of(spark, [(1, 0, 1.0)]))
+    tiers.add(readings_of(spark, [(1, 0, 2.0)]), "früh")
+    with stop_at(MonthlyTable, "clear_month"), pytest.raises(Stop):
+        tiers.roll_up(date(2024, 2, 1))
+    tiers.add(readings_of(spark, [(1, 0, 6.0)]), "spät")
+    assert_rows(tiers.hourly_trends(), [(1, at(0), "summary", 1, 3, 3.0, 0.0)])
+    assert tiers.archive.read().isEmpty() and tiers.deliveries.read().isEmpty()
