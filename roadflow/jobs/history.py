@@ -1,14 +1,17 @@
 """Upkeep of the archive of readings: quarantine, compaction and corrections."""
 
 import logging
+from collections import Counter
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.functions.clock import utc_month
 from roadflow.functions.expressions import named
+from roadflow.functions.validity import is_valid
 from roadflow.operators.cleaning import cast_readings, invalid_readings, valid_readings
 from roadflow.schemas import READING_COLUMNS, READING_KEY, READINGS
+from roadflow.sources.batches import Batch
 from roadflow.sources.growing import GrowingTable, KeyedTable
 from roadflow.sources.parquet import MONTH, MonthlyTable
 from roadflow.sources.table import Table
@@ -91,12 +94,17 @@ class CurrentReadings(KeyedTable):
         """Upsert the feed: a key's latest arrival wins, and among those the greatest value.
 
         An arrival never replaces itself or a later one, so merging a feed again changes nothing.
+        The feed is read once: a key's invalid rows are grouped apart, only to be counted.
         """
         number = self.next_number()
-        newest = named(arrival="max(struct(received_at, value))")
+        newest = named(arrival="max(struct(received_at, value))", row_count="count(*)")
         origin = """CASE WHEN value IS NULL THEN 'inserted'
                          WHEN value = arrival.value THEN 'confirmed' ELSE 'updated' END"""
-        with cached(valid_readings(feed).groupBy(*READING_KEY).agg(*newest)) as arrivals:
+        per_key = feed.groupBy(*READING_KEY, is_valid()).agg(*newest)
+        with cached(per_key.select(*READING_KEY, "arrival.*", "row_count")) as latest:
+            arrivals = valid_readings(latest).select(
+                *READING_KEY, *named(arrival="struct(received_at, value)")
+            )
             stored = self.lookup(arrivals.select(*READING_KEY))
             changes = (
                 arrivals.join(stored, list(READING_KEY), "left")
@@ -104,11 +112,30 @@ class CurrentReadings(KeyedTable):
                 .selectExpr(*READING_KEY, "arrival.*", f"{origin} AS origin")
             )
             self.upsert(changes, number)
-        per_origin = dict(self.changes(number).groupBy("origin").count().collect())
-        summary = MergeSummary(**per_origin, rejected=invalid_readings(feed).count())
+            written = self.changes(number).selectExpr("origin", "1L AS row_count")
+            rejected = invalid_readings(latest).selectExpr("'rejected'", "row_count")
+            outcomes = written.union(rejected).groupBy("origin").sum("row_count").collect()
+        summary = MergeSummary(**dict(outcomes))
         log.info("Merged the feed: %s", summary)
         return summary
 
+    def _current(self, merged: list[Batch], recent: list[Batch]) -> DataFrame:
+        """A feed mostly brings new months, and versions can only compete within a month.
+
+        So keys are joined only in months that a feed corrects, and ranked only in those that
+        several feeds have touched.
+        """
+        feeds, stored = Counter(part.month for part in recent), {part.month for part in merged}
+        untouched = [part for part in merged if not feeds[part.month]]
+        corrected = [part for part in merged if feeds[part.month] == 1]
+        fed_once = [part for part in recent if feeds[part.month] == 1]
+        fed_again = ([p for p in parts if feeds[p.month] > 1] for parts in (merged, recent))
+
+        corrections = self.recent.scan([part for part in fed_once if part.month in stored])
+        kept = super()._current(corrected, []).join(corrections, self.key, "left_anti")
+        as_stored = super()._current(untouched, []).unionByName(self.recent.scan(fed_once))
+        return kept.unionByName(as_stored).unionByName(super()._current(*fed_again))
+
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
     """Typed readings from Parquet files, or from a table that a load, stream or upsert keeps."""

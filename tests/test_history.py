@@ -23,6 +23,7 @@ from tests.helpers import (
     at,
     feed_of,
     files_scanned,
+    plan_of,
     readings_of,
     rows_of,
     stop_at,
@@ -78,6 +79,41 @@ def test_the_latest_arrival_wins_however_often_feeds_are_merged(spark, tmp_path)
     )
 
 
+def test_a_merge_scans_the_feed_once_and_counts_every_rejected_row(spark, tmp_path):
+    invalid = [(*row, 99) for row in INVALID_ROWS]
+    feed_of(spark, [(1, 5, 2.0, 10), *invalid] * 2).write.parquet(str(tmp_path / "feed"))
+    feed = spark.read.parquet(str(tmp_path / "feed"))
+    table = CurrentReadings(spark, str(tmp_path))
+    table.load_history(readings_of(spark, INVALID_ROWS))
+    assert table.merge(feed_of(spark, [])) == MergeSummary()
+    assert table.merge(feed_of(spark, invalid)) == MergeSummary(rejected=6)
+    assert rows_of(table.read()) == []
+    with files_scanned(spark) as scanned:
+        assert table.merge(feed) == MergeSummary(inserted=1, rejected=12)
+    assert_rows(table.read(), [(1, at(5), 2.0, at(10), "inserted")])
+    assert {scanned.count(uri) for uri in feed.inputFiles()} == {1}
+
+
+def test_versions_are_ranked_only_in_months_that_several_feeds_touch(spark, tmp_path):
+    january, february, march, april, may = (day * DAY for day in (0, 31, 60, 91, 121))
+    table = CurrentReadings(spark, str(tmp_path))
+    table.load_history(readings_of(spark, [(1, time, 1.0) for time in (january, february, march)]))
+    table.merge(feed_of(spark, [(1, time, 2.0, 10) for time in (february, march, april, may)]))
+    after_one_feed = plan_of(table.read())
+    table.merge(feed_of(spark, [(1, march, 3.0, 20), (1, may, 2.0, 20)]))
+    expected = [
+        (1, at(january), 1.0, None, "history"),
+        (1, at(february), 2.0, at(10), "updated"),
+        (1, at(march), 3.0, at(20), "updated"),
+        (1, at(april), 2.0, at(10), "inserted"),
+        (1, at(may), 2.0, at(20), "confirmed"),
+    ]
+    assert_rows(table.read(), expected)
+    table.snapshot()
+    assert_rows(table.read(), expected)
+    assert "Window" not in after_one_feed
+
+
 def test_daily_statistics_hold_at_every_point_of_a_roll_up(spark, tmp_path):
     rows = [(1, day * DAY + x * 1700, float(x * x)) for day in (0, 31, 60) for x in range(6)]
     tiers = TieredHistory(spark, str(tmp_path))
